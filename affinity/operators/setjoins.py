@@ -29,6 +29,7 @@ _MASKS = ("mask_a", "mask_b")
 
 # Equally popular members are put in order by this many bits of their hash.
 _HASH_BITS = 20
+_BEYOND_ANY_RANK = 2**63 - 1
 
 # Filters on fractional thresholds give way by this much, so that floating-point error never drops a pair.
 _SLACK = 1e-9
@@ -73,11 +74,12 @@ def overlap_join(
     terms = terms or {}
     values = ["value"] if terms else []
     whole_set = f"OVER (PARTITION BY {', '.join([*scope, 'id', 'slice'])})"
+    last_of_prefix = f"max(IF(remaining >= {min_shared}, rank, NULL)) {whole_set}"
     ranked = store(
         _rank_members(sets, scope, whole_masks=True)
         .where(f"size >= {min_shared}")
-        .selectExpr("*", f"max(IF(remaining >= {min_shared}, rank, NULL)) {whole_set} AS prefix_end")
-        .drop("slice", "remaining")
+        .selectExpr("*", f"IF(crowd IS NULL, {last_of_prefix}, {_BEYOND_ANY_RANK}) AS prefix_end")
+        .drop("crowd", "slice", "remaining")
     )
 
     key = [*scope, "member"]
@@ -168,7 +170,7 @@ def _rank_members(sets: Table, scope: Sequence[str], whole_masks: bool) -> DataF
 
     Adds the member's ``popularity`` and ``rank`` (low for rare members), the set's ``size``, the number of
     members ``remaining`` from this one on, and the masks of those members or of the whole set. A set too large
-    for one task is ranked in slices and then treated as all prefix, which prunes less but loses nothing.
+    for one task is ranked in slices, has no masks and is all prefix, which prunes less but loses nothing.
     """
     key = [*scope, "member"]
     rows = balanced_join(with_slices(sets, [*scope, "id"], "member"), sets.aggregate(*key, popularity="count(*)"), key)
@@ -179,11 +181,11 @@ def _rank_members(sets: Table, scope: Sequence[str], whole_masks: bool) -> DataF
     overall = f"OVER ({from_the_end} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     masked = overall if whole_masks else so_far
     return rows.selectExpr("*", rank).selectExpr(
-        "* EXCEPT (crowd)",
+        "*",
         f"coalesce(crowd, count(*) {overall}) AS size",
         f"coalesce(crowd, count(*) {so_far}) AS remaining",
         *(
-            f"IF(crowd IS NULL, bit_or({mask_bit('rank', word, len(_MASKS))}) {masked}, -1) AS {mask}"
+            f"IF(crowd IS NULL, bit_or({mask_bit('rank', word, len(_MASKS))}) {masked}, NULL) AS {mask}"
             for word, mask in enumerate(_MASKS)
         ),
     )
@@ -200,4 +202,4 @@ def _overlap_bound(count: str) -> str:
     def bound(own: int, other: int) -> str:
         return " - ".join([f"{count}_{own}", *(f"bit_count({mask}_{own} & ~{mask}_{other})" for mask in _MASKS)])
 
-    return f"least({bound(1, 2)}, {bound(2, 1)})"
+    return f"least({count}_1, {count}_2, {bound(1, 2)}, {bound(2, 1)})"

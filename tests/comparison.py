@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows, regardless of order and of floating-point noise."""
 
+import math
 from collections.abc import Iterable
 
 import duckdb
@@ -18,6 +19,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _plain(value):
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
