@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from affinity.jobs import graph, itemsets, loading, ratings, reviews
 from affinity.jobs.result import JobResult
 from affinity.operators.evaluation import PREDICTORS
-from affinity.plans.workspace import clear_workspace
 from affinity.sources.lines import read_lines
 
 _LOADERS = {"reviews": loading.load_reviews, "ratings": loading.load_ratings}
@@ -67,11 +66,7 @@ def parse(argv: Sequence[str] | None = None) -> Callable[[SparkSession], JobResu
 
 
 def main() -> None:
-    """Run one job, report how many lines it set aside, and remove its intermediate tables."""
+    """Run one job and report how many lines it set aside."""
     job = parse()
-    spark = SparkSession.builder.appName("affinity").config("spark.ui.enabled", "false").getOrCreate()
-    try:
+    with SparkSession.builder.appName("affinity").config("spark.ui.enabled", "false").getOrCreate() as spark:
         print(f"Done. Invalid lines set aside: {job(spark).rejected_lines}")
-    finally:
-        clear_workspace(spark)
-        spark.stop()

@@ -10,6 +10,7 @@ from affinity.jobs.result import JobResult
 from affinity.operators.baskets import basket_items, large_basket_items
 from affinity.operators.itemsets import frequent_itemsets, son_candidates
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 from affinity.sources import lines
 from affinity.sources.reports import write_itemset_report
 
@@ -17,6 +18,7 @@ from affinity.sources.reports import write_itemset_report
 BASKET_SIDES = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
 
 
+@tidy
 def mine_baskets(
     spark: SparkSession, side: str, support: int, input_path: str, output_path: str, chunks: int = 1
 ) -> JobResult:
@@ -27,6 +29,7 @@ def mine_baskets(
     return JobResult(_report(basket_items(lines.accepted(visits), key, item), support, chunks, output_path), rejected)
 
 
+@tidy
 def mine_large_baskets(
     spark: SparkSession, more_than: int, support: int, input_path: str, output_path: str, chunks: int = 1
 ) -> JobResult:

@@ -6,10 +6,12 @@ from affinity.jobs.result import JobResult
 from affinity.operators.relational import rank_by
 from affinity.operators.reviews import average_stars_by_state, review_summary, with_characters
 from affinity.plans.stored import store
+from affinity.plans.workspace import tidy
 from affinity.sources import lines
 from affinity.sources.reports import write_csv, write_json_report
 
 
+@tidy
 def summarize_reviews(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write one JSON object of review totals, with the twenty most active users and most reviewed businesses."""
     parsed = lines.parse_json_lines(lines.read_lines(spark, input_path), lines.REVIEW)
@@ -20,6 +22,7 @@ def summarize_reviews(spark: SparkSession, input_path: str, output_path: str) ->
     return JobResult(summary, rejected)
 
 
+@tidy
 def rank_states(spark: SparkSession, review_path: str, business_path: str, output_path: str) -> JobResult:
     """Write ``state,stars`` for all states, best first, and the first five again in ``<output_path>/top_five``."""
     reviews = lines.parsed_once(lines.parse_json_lines(lines.read_lines(spark, review_path), lines.REVIEW_STARS))

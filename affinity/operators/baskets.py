@@ -60,7 +60,8 @@ def as_itemsets(df: DataFrame, column: str) -> DataFrame:
 def containing_baskets(itemsets: DataFrame, items: Table) -> DataFrame:
     """Repeat each row of ``itemsets`` for every ``basket`` that holds all of its ``itemset``."""
     given = _stored_itemsets(itemsets)
-    return _containing(given, items).join(given.joinable, "itemset").withColumnRenamed("member", "basket")
+    held = _containing(given, items).withColumnRenamed("member", "basket")
+    return balanced_join(held if given.is_small else store(held).df, given, ["itemset"])
 
 
 def itemset_support(itemsets: DataFrame, items: Table) -> DataFrame:

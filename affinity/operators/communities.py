@@ -26,6 +26,7 @@ from affinity.plans.limits import REMOVAL_EDGES, SEARCH_EDGES
 from affinity.plans.ordering import top_k_per_group, with_position, with_running_totals
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 # Edges that justify a removal task of their own, and the most that one should take.
 _REMOVALS_PER_TASK = (250, 10_000)
@@ -110,6 +111,7 @@ def _in_global_order(graph: Graph) -> DataFrame:
     return with_running_totals(effects.df, ["priority", "turn"], splits="split", total_gain="gain").df
 
 
+@tidy
 def _removals(graph: Graph) -> Table:
     """One row of ``_REMOVAL`` per edge."""
     limit = REMOVAL_EDGES.of(graph.edges.spark)

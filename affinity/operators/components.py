@@ -13,6 +13,7 @@ from affinity.kernels.subgraph import pieces_in_task
 from affinity.plans.limits import CONTRACTED_EDGES
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 
 def arcs(edges: DataFrame, *others: str) -> DataFrame:
@@ -27,6 +28,7 @@ def at_both_ends(edges: DataFrame, values: Table, src_name: str, dst_name: str)
     return edges
 
 
+@tidy
 def connected_components(edges: Table) -> Table:
     """``(vertex, degree, component, component_size, component_edges)``; a component is named by its smallest id.
 

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 from affinity.functions.aggregates import estimated_distinct_count
 from affinity.functions.expressions import named
 from affinity.kernels.eclat import mine_branches
-from affinity.operators.baskets import basket_count, basket_items, filter_by_support, itemset_support
+from affinity.operators.baskets import basket_count, basket_items, containing_baskets, itemset_support
 from affinity.operators.relational import filter_groups
-from affinity.operators.setjoins import overlap_join, shared_members, side
+from affinity.operators.setjoins import cooccurrence_pairs, overlap_join, shared_members
 from affinity.plans.limits import SLICE_ROWS
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 # Rows of branches that justify a mining task of their own.
 _BRANCH_ROWS_PER_TASK = 20_000
 
 
+@tidy
 def frequent_itemsets(
     items: Table, support: int | str, by: Sequence[str] = (), with_candidates: bool = False
 ) -> DataFrame:
@@ -102,13 +104,22 @@ def frequent_pairs(items: Table, support: int) -> DataFrame:
     return overlap_join(items, support).selectExpr("sort_array(array(id_1, id_2)) AS itemset", "shared AS support")
 
 
-def extend_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The A-Priori candidates one size up: the union of every two itemsets that differ only in their last item."""
-    split = store(itemsets.selectExpr("slice(itemset, 1, size(itemset) - 1) AS stem", "element_at(itemset, -1) AS id"))
-    siblings = balanced_join(side(split, 1, ["stem"]).df, side(split, 2, ["stem"]), ["stem"], spread_by=["id_1"])
-    return siblings.where("id_1 < id_2").selectExpr("concat(stem, array(id_1, id_2)) AS itemset")
+def extend_itemsets(itemsets: DataFrame, items: Table) -> DataFrame:
+    """One A-Priori level: the union of every two itemsets that differ only in their last item, with its ``support``.
+
+    A basket holds a union exactly if it holds both parts, so unions are counted where their parts meet. Every
+    itemset is also put into one imaginary basket, in which the unions that no real basket holds are formed.
+    """
+    given = store(itemsets.select("itemset")).df
+    real = containing_baskets(given, items).selectExpr("itemset", "array(basket) AS member")
+    held = real.union(given.selectExpr("itemset", "array()")).selectExpr(
+        "slice(itemset, 1, size(itemset) - 1) AS stem", "element_at(itemset, -1) AS id", "member"
+    )
+    unions = cooccurrence_pairs(store(held), scope=["stem"])
+    return unions.selectExpr("concat(stem, array(id_1, id_2)) AS itemset", "shared - 1 AS support")
 
 
+@tidy
 def apriori(items: Table, support: int, max_size: float = math.inf) -> DataFrame:
     """The frequent itemsets up to ``max_size``, level by level (Agrawal and Srikant, 1994).
 
@@ -120,7 +131,7 @@ def apriori(items: Table, support: int, max_size: float = math.inf) -> DataFrame
         if len(levels) == 1:
             levels.append(store(frequent_pairs(items, support)))
         else:
-            levels.append(store(filter_by_support(extend_itemsets(levels[-1].df), items, support)))
+            levels.append(store(extend_itemsets(levels[-1].df, items).where(f"support >= {support}")))
     found = reduce(DataFrame.unionByName, (level.df for level in levels))
     return found.selectExpr("itemset", "size(itemset) AS size", "support")
 

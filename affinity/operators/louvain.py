@@ -14,11 +14,13 @@ from affinity.operators.components import arcs, at_both_ends
 from affinity.plans.limits import CONTRACTED_EDGES
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 # A level that keeps more than this share of its nodes has converged.
 _CONVERGED = 0.98
 
 
+@tidy
 def louvain(edges: Table, sweeps: int = 2) -> Table:
     """``(vertex, community)``, a community being named by its smallest id. More ``sweeps`` per level polish more."""
     limit, total = CONTRACTED_EDGES.of(edges.spark), 2 * edges.rows

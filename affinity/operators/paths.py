@@ -9,6 +9,7 @@ components are searched level by level with joins (``frontier``).
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from affinity.operators.graph import Graph
 from affinity.plans.limits import SEARCH_EDGES
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import store
+from affinity.plans.workspace import tidy
 
 # Work, in roots times edges, that justifies a task of its own, and the most that one should take.
 _WORK_PER_TASK = (200_000, 500_000_000)
@@ -120,6 +122,7 @@ def edge_betweenness(graph: Graph) -> DataFrame:
     return loads.selectExpr("src", "dst", "component", "(forward + backward) / 2 AS betweenness")
 
 
+@tidy
 def estimated_edge_betweenness(graph: Graph, error: float = 0.02, first_sample: int = 512, seed: int = 0) -> DataFrame:
     """``(src, dst, betweenness)``, estimated without bias from a sample of roots (Brandes and Pich, 2007).
 
@@ -128,21 +131,25 @@ def estimated_edge_betweenness(graph: Graph, error: float = 0.02, first_sample:
     """
     count = graph.vertices.rows
     allowed_variance = (error * count * (count - 1) / 2 / _STANDARD_ERRORS) ** 2
-    sample = first_sample
+    place = f"{uniform_hash('vertex', seed)} * component_size"
+    drawn, wanted, samples = 0, first_sample, []
     while True:
-        roots = graph.vertices.df.where(f"{uniform_hash('vertex', seed)} * component_size < {sample}")
-        estimates = _Search.of(graph, roots).loads().selectExpr(
-            "src",
-            "dst",
-            "(forward + backward) / component_roots AS mean",
-            "mean * component_size / 2 AS betweenness",
-            "(squares / component_roots - mean * mean) / greatest(component_roots - 1, 1)"
-            " * component_size * (component_size - component_roots) / 4 AS variance",
-        )
-        stored = store(estimates, worst="coalesce(max(variance), 0)")
-        if stored.stats["worst"] <= allowed_variance and stored.rows == graph.edges.rows or sample >= count:
-            return stored.df.select("src", "dst", "betweenness")
-        sample = math.ceil(sample * max(2, stored.stats["worst"] / allowed_variance))
+        roots = graph.vertices.df.where(f"{place} >= {drawn} AND {place} < {wanted}")
+        samples.append(store(_Search.of(graph, roots).loads()).df)
+        estimates = store(_estimate(reduce(DataFrame.union, samples)), worst="coalesce(max(variance), 0)")
+        if wanted >= count or estimates.rows == graph.edges.rows and estimates.stats["worst"] <= allowed_variance:
+            return estimates.df.select("src", "dst", "betweenness")
+        drawn, wanted = wanted, math.ceil(wanted * max(2, estimates.stats["worst"] / allowed_variance))
+
+
+def _estimate(loads: DataFrame) -> DataFrame:
+    """Scale the loads of samples of roots, drawn without replacement, up to ``betweenness`` and its ``variance``."""
+    totals = named(
+        size="max(component_size)", roots="sum(component_roots)", total="sum(forward + backward)", squares="sum(squares)"
+    )
+    spread = "(squares - total * total / roots) / greatest(roots - 1, 1)"
+    estimate = named(betweenness="total / 2 * (size / roots)", variance=f"{spread} / roots * size * (size - roots) / 4")
+    return loads.groupBy("src", "dst").agg(*totals).select("src", "dst", *estimate)
 
 
 def remove_top_edge(graph: Graph) -> DataFrame:

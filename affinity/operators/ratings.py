@@ -114,7 +114,7 @@ def similarity_weights(matrix: Table, by: str, min_shared: int = 1, pairs: DataF
     elif min_shared > 1:
         sums = overlap_join(rated, min_shared, terms=COSINE_TERMS)
     else:
-        sums = cooccurrence_pairs(rated, COSINE_TERMS)
+        sums = cooccurrence_pairs(rated, terms=COSINE_TERMS)
     enough = sums.where(f"shared >= {min_shared}")
     return enough.selectExpr(*ordered_pair("id_1", "id_2"), "shared", f"{COSINE} AS weight")
 

@@ -52,15 +52,16 @@ def side(table: Table, number: int, keep: Sequence[str] = ()) -> Table:
 
 
 def cooccurrence_pairs(
-    sets: Table, terms: Mapping[str, str] | None = None, member: Sequence[str] = ("member",)
+    sets: Table, scope: Sequence[str] = (), terms: Mapping[str, str] | None = None, member: Sequence[str] = ("member",)
 ) -> DataFrame:
     """Every two sets with any member in common, lower id first, with ``shared`` and the sums of ``terms``.
 
     With no threshold there is nothing to prune: each pair that is formed is a row of the result. The pairs of a
     popular member are spread over many tasks. ``member`` names the columns that make up a member.
     """
-    matches = balanced_join(side(sets, 1, member).df, side(sets, 2, member), member, spread_by=["id_1"])
-    return matches.where("id_1 < id_2").groupBy("id_1", "id_2").agg(*named(**sums_of(terms or {})))
+    key = [*member, *scope]
+    matches = balanced_join(side(sets, 1, key).df, side(sets, 2, key), key, spread_by=["id_1"])
+    return matches.where("id_1 < id_2").groupBy(*scope, "id_1", "id_2").agg(*named(**sums_of(terms or {})))
 
 
 def overlap_join(

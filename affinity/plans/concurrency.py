@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,7 @@ _MOST_AT_ONCE = 4
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions in threads that keep the caller's job group and tags, and return their results in order."""
+    """Run the actions in threads that keep the caller's job group and context, and return their results."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

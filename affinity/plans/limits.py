@@ -21,14 +21,19 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Rows of a narrow table that may be broadcast. Larger tables are joined by shuffle.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Rows of a narrow table that a task may hold in a hash table, be it a broadcast or one shuffle partition.
 BROADCAST_ROWS = Limit("spark.affinity.broadcastRows", 1_000_000)
 
 # Rows of one key that one task takes. A key with more is cut into slices.
 SLICE_ROWS = Limit("spark.affinity.sliceRows", 200_000)
 
 # Matches that one task produces for one join key. A key with more is cut into a grid of cells.
-SLICE_PAIRS = Limit("spark.affinity.slicePairs", 4_000_000)
+SLICE_PAIRS = Limit("spark.affinity.slicePairs", 1_000_000)
 
 # Ratings of one user or business that may be packed into one value. Longer histories stay as rows.
 PROFILE_ENTRIES = Limit("spark.affinity.profileEntries", 2_000)

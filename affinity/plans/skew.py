@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from affinity.functions.expressions import named
-from affinity.plans.limits import SLICE_PAIRS, SLICE_ROWS
+from affinity.plans.limits import SLICE_PAIRS, SLICE_ROWS, shuffle_partitions
 from affinity.plans.stored import Table, store
 
 # Only the heaviest keys get a grid, which bounds its broadcast. Any other key carries at most 1/10,000 of the load.
@@ -47,11 +47,11 @@ def balanced_join(
 
     grids = store(_grids(left, right.df, on, may_copy_left=how == "inner"))
     if not grids.rows:
-        return left.join(right.df, on, how)
+        return left.join(right.joinable, on, how)
     left_cells = _into_cells(left, grids.df, on, pick="_grid_row", copy="_grid_column")
     right_cells = _into_cells(right.df, grids.df, on, pick="_grid_column", copy="_grid_row")
     cell = ["_grid_row", "_grid_column"]
-    return left_cells.join(right_cells, on + cell, how).drop(*cell)
+    return left_cells.join(Table(right_cells, right.rows).joinable, on + cell, how).drop(*cell)
 
 
 def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool) -> DataFrame:
@@ -59,7 +59,7 @@ def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool
     spark = left.sparkSession
     slice_rows, slice_pairs = SLICE_ROWS.of(spark), SLICE_PAIRS.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    widest = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    widest = 4 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
     load = (

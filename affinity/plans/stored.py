@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
-from affinity.plans.limits import BROADCAST_ROWS
-from affinity.plans.workspace import new_path
+from affinity.plans.limits import BROADCAST_ROWS, shuffle_partitions
+from affinity.plans.workspace import new_table_path
+
+# Without dictionaries a file's size tells the planner how large its rows really are. Nobody looks for a marker.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,15 @@ class Table:
 
     @property
     def joinable(self) -> DataFrame:
-        """The table as the right side of a join: broadcast if small, else shuffled and left to adaptive skew joins."""
-        return F.broadcast(self.df) if self.is_small else self.df
+        """The table as the right side of a join on keys that seldom repeat in it.
+
+        It is broadcast if small, hashed if its shuffle partitions are small, and else sorted and merged. Spark's
+        adaptive skew join splits hot keys of the left side; ``skew.balanced_join`` handles those of both.
+        """
+        limit = BROADCAST_ROWS.of(self.spark)
+        if self.rows <= limit:
+            return F.broadcast(self.df)
+        return self.df.hint("shuffle_hash") if self.rows <= limit * shuffle_partitions(self.spark) else self.df
 
     def where(self, condition: str) -> Table:
         """The rows that meet a SQL condition."""
@@ -65,8 +75,8 @@ def store(df: DataFrame, **stats: str) -> Table:
     The rows are counted, and the named SQL aggregates in ``stats`` computed, in the same pass.
     """
     spark = df.sparkSession
-    path = new_path(spark, "table")
+    path = new_table_path(spark)
     observation = Observation()
-    df.observe(observation, *named(rows="count(*)", **stats)).write.parquet(path)
+    df.observe(observation, *named(rows="count(*)", **stats)).write.options(**_WRITE_OPTIONS).parquet(path)
     observed = observation.get
     return Table(spark.read.schema(df.schema).parquet(path), observed["rows"], observed)

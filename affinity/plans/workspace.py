@@ -1,13 +1,23 @@
-"""The shared folder in which a run keeps its intermediate tables."""
+"""The shared folder in which a run keeps its intermediate tables, and their removal."""
 
+import dataclasses
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 from affinity.sources.filesystem import hadoop_path
 
-_RUN_FOLDER = f"affinity-{uuid.uuid4().hex}"
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
+
+# The tables stored so far by the innermost running ``tidy`` function, as ``(session, path)``.
+_tables_made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_made")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,11 +43,57 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """A path in this run's own part of the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the shared folder, which is removed when the application ends."""
+    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def new_table_path(spark: SparkSession) -> str:
+    """A ``new_path`` for an intermediate table, which an enclosing ``tidy`` function may remove sooner."""
+    path = new_path(spark, "table")
+    _tables_made.get([]).append((spark, path))
+    return path
+
+
+def tidy(function: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Decorate a function so that, when it ends, the tables it stored are removed unless its result scans them.
+
+    The result may be a DataFrame, a dataclass holding some, or nothing. A table that the result reads only in a
+    subquery does not count as scanned, so store such a result before returning it.
+    """
+
+    @wraps(function)
+    def tidied(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        made, result = [], None
+        token = _tables_made.set(made)
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _tables_made.reset(token)
+            scanned = {file.split("/")[-2] for df in _frames_in(result) for file in df.inputFiles()}
+            for spark, path in made:
+                if path.split("/")[-1] in scanned:
+                    _tables_made.get([]).append((spark, path))
+                else:
+                    filesystem, location = hadoop_path(spark.sparkContext, path)
+                    filesystem.delete(location, True)
+
+    return tidied
+
+
+def _frames_in(value: object) -> Iterator[DataFrame]:
+    if isinstance(value, DataFrame):
+        yield value
+    elif dataclasses.is_dataclass(value):
+        for part in vars(value).values():
+            yield from _frames_in(part)
 
 
-def clear_workspace(spark: SparkSession) -> None:
-    """Remove the folder that this process made for its intermediates. DataFrames built on them become invalid."""
-    filesystem, path = hadoop_path(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    filesystem.delete(path, True)
+@cache
+def _run_folder(context: SparkContext, parent: str) -> str:
+    """Make a folder that belongs to this process alone. Only what lies in it is ever removed."""
+    path = f"{parent}/affinity-{uuid.uuid4().hex}"
+    filesystem, location = hadoop_path(context, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path

@@ -45,14 +45,13 @@ def business_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 def candidate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One A-Priori level over business baskets: frequent pairs of users, extended to triples and counted."""
     users = inputs.visited_businesses(spark, data_dir)
-    triples = itemsets.extend_itemsets(itemsets.frequent_pairs(users, inputs.SUPPORT))
-    return baskets.itemset_support(triples, users).selectExpr("itemset", "support", _IS_FREQUENT)
+    triples = itemsets.extend_itemsets(itemsets.frequent_pairs(users, inputs.SUPPORT), users)
+    return triples.selectExpr("itemset", "support", _IS_FREQUENT)
 
 
 def son_candidate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both SON passes over user baskets, which the first character of the user id divides into four chunks."""
-    first_code_point = "coalesce(bigint(conv(hex(encode(left(member, 1), 'UTF-32')), 16, 10)), 0)"
-    found = itemsets.son_candidates(inputs.visitors(spark, data_dir), SON_SUPPORT, f"{first_code_point} % {SON_CHUNKS}")
+    found = itemsets.son_candidates(inputs.visitors(spark, data_dir), SON_SUPPORT, f"ascii(member) % {SON_CHUNKS}")
     return found.selectExpr("itemset", "size", "chunks", "support", f"support >= {SON_SUPPORT} AS is_frequent")
 
 

@@ -1,15 +1,17 @@
 """Access to whichever file system a path names, through the session's Hadoop configuration."""
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders matching a glob pattern that a Spark write has completed."""
-    filesystem, markers = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    filesystem, markers = hadoop_path(spark.sparkContext, f"{pattern}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or []]

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from affinity.plans.workspace import tidy
+
 
 class StreamJob(ABC):
     """Keeps a result under ``path`` up to date as rows arrive.
@@ -20,7 +22,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed on to Spark, for example ``processingTime="1 minute"``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.update)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(tidy(self.update))
         writer.option("checkpointLocation", self._checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -87,6 +87,7 @@ def test_containment(spark, items, any_scale):
     matches = [(n, key) for n, keys in holders.items() for key in keys]
     assert_rows(baskets.containing_baskets(bundles, items).select("n", "basket"), matches)
     assert_rows(baskets.itemset_support(bundles, items).select("n", "support"), [(n, len(k)) for n, k in holders.items()])
+    assert_rows(baskets.filter_by_support(bundles, items, len(holders[1])).select("n"), [(0,), (1,), (2,)])
 
 
 def test_common_itemsets_stay_within_their_error(spark, data_root):

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity.plans import limits
+from affinity.plans.concurrency import concurrently
 from affinity.plans.ordering import top_k_per_group, with_position, with_running_totals
 from affinity.plans.skew import balanced_join, with_slices
 from affinity.plans.stored import store
-from affinity.plans.workspace import clear_workspace, shared_folder
+from affinity.plans.workspace import shared_folder, tidy
 from tests.comparison import assert_rows
 
 
@@ -31,13 +32,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_clearing_the_workspace_spares_everything_else(spark):
-    store(spark.range(1))
-    folder = Path(shared_folder(spark))
-    (folder / "someone-elses").touch()
-    clear_workspace(spark)
-    assert (folder / "someone-elses").exists()
-    assert not list(folder.glob("affinity-*"))
+def test_tidy_removes_only_its_own_unused_tables(spark):
+    def on_disk(table):
+        return all(Path(name.removeprefix("file:")).exists() for name in table.df.inputFiles())
+
+    given, steps = store(spark.range(3)), []
+
+    @tidy
+    def doubled(table):
+        steps.extend(concurrently(spark, lambda: store(table.df.selectExpr("2 * id AS id"))))
+        return store(steps[-1].df)
+
+    result = tidy(lambda: doubled(doubled(given)))()
+    assert_rows(result.df, [(0,), (4,), (8,)])
+    assert on_disk(given)
+    assert not any(map(on_disk, steps))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
