@@ -41,14 +41,14 @@ def analyse_user_graph(
     if betweenness_path == community_path:
         raise ValueError("The two reports need different paths")
     visits = lines.parse_csv_lines(lines.read_lines(spark, input_path), lines.VISIT)
-    rejected = lines.set_aside(f"{betweenness_path or community_path}/rejected", visits)
+    rejected = lines.set_aside(betweenness_path or community_path, visits)
     graph = Graph.of(cooccurrence_graph(sets_of(lines.accepted(visits), "user_id", "business_id"), threshold))
 
     scores = communities = None
     if betweenness_path:
         scores = rank_by(edge_betweenness(graph).drop("component"), score_key("betweenness"), ["src", "dst"])
-        write_edge_scores(scores, f"{betweenness_path}/result")
+        write_edge_scores(scores, betweenness_path)
     if community_path:
         communities = list_communities(girvan_newman(graph))
-        write_communities(communities, f"{community_path}/result")
+        write_communities(communities, community_path)
     return GraphJobResult(scores, communities, rejected)

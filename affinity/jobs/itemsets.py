@@ -25,7 +25,7 @@ def mine_baskets(
     """Report the frequent sets of businesses (side ``user``) or of users (side ``business``)."""
     key, item = BASKET_SIDES[side]
     visits = lines.parse_csv_lines(lines.read_lines(spark, input_path), lines.VISIT)
-    rejected = lines.set_aside(f"{output_path}/rejected", visits)
+    rejected = lines.set_aside(output_path, visits)
     return JobResult(_report(basket_items(lines.accepted(visits), key, item), support, chunks, output_path), rejected)
 
 
@@ -35,7 +35,7 @@ def mine_large_baskets(
 ) -> JobResult:
     """Report the frequent sets of businesses among the users with more than ``more_than`` visits."""
     visits = lines.parse_csv_lines(lines.read_lines(spark, input_path), lines.VISIT)
-    rejected = lines.set_aside(f"{output_path}/rejected", visits)
+    rejected = lines.set_aside(output_path, visits)
     items = large_basket_items(lines.accepted(visits), *BASKET_SIDES["user"], more_than)
     return JobResult(_report(items, support, chunks, output_path), rejected)
 
@@ -47,5 +47,5 @@ def _report(items: Table, support: int, chunks: int, output_path: str) -> DataFr
         counted = frequent_itemsets(items, support, with_candidates=True)
     candidates = store(counted).df
     frequent = candidates.where(f"support >= {support}")
-    write_itemset_report(candidates, frequent, f"{output_path}/result")
+    write_itemset_report(candidates, frequent, output_path)
     return frequent

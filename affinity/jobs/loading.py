@@ -32,7 +32,7 @@ def _load(parsed: DataFrame, output_path: str, strict: bool) -> JobResult:
     if strict:
         lines.require_valid(parsed)
     lines.accepted(parsed).write.parquet(f"{output_path}/result", mode="overwrite")
-    return JobResult(parsed.drop("file_name", "line"), lines.set_aside(f"{output_path}/rejected", parsed))
+    return JobResult(parsed.drop("file_name", "line"), lines.set_aside(output_path, parsed))
 
 
 class RatingStore:
@@ -50,11 +50,12 @@ class RatingStore:
     def apply(self, delivery: DataFrame) -> JobResult:
         """Upsert rating CSV lines and return every pair with its ``outcome``. Only changed pairs are written.
 
-        Applying the same delivery again, also after a stop, leaves the same table.
+        Invalid lines go to ``<path>/deliveries/<number>/rejected``. Applying the same delivery again, also after a
+        stop, leaves the same table.
         """
         batch = self._table.next_batch()
         parsed = lines.parse_csv_lines(delivery, lines.RATING)
-        rejected = lines.set_aside(f"{self._path}/rejected/batch={batch}", parsed)
+        rejected = lines.set_aside(f"{self._path}/deliveries/{batch}", parsed)
         merged = store(merge_ratings(self.read(), with_valid_stars(lines.accepted(parsed)))).df
         self._table.upsert(merged.where("outcome != 'unchanged'").drop("outcome"), batch)
         return JobResult(merged, rejected)

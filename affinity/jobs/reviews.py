@@ -16,9 +16,9 @@ def summarize_reviews(spark: SparkSession, input_path: str, output_path: str) ->
     """Write one JSON object of review totals, with the twenty most active users and most reviewed businesses."""
     parsed = lines.parse_json_lines(lines.read_lines(spark, input_path), lines.REVIEW)
     reviews = lines.parsed_once(with_characters(parsed))
-    rejected = lines.set_aside(f"{output_path}/rejected", reviews)
+    rejected = lines.set_aside(output_path, reviews)
     summary = store(review_summary(lines.accepted(reviews))).df
-    write_json_report(summary, f"{output_path}/result")
+    write_json_report(summary, output_path)
     return JobResult(summary, rejected)
 
 
@@ -27,8 +27,8 @@ def rank_states(spark: SparkSession, review_path: str, business_path: str, outpu
     """Write ``state,stars`` for all states, best first, and the first five again in ``<output_path>/top_five``."""
     reviews = lines.parsed_once(lines.parse_json_lines(lines.read_lines(spark, review_path), lines.REVIEW_STARS))
     businesses = lines.parsed_once(lines.parse_json_lines(lines.read_lines(spark, business_path), lines.BUSINESS))
-    rejected = lines.set_aside(f"{output_path}/rejected", reviews, businesses)
+    rejected = lines.set_aside(output_path, reviews, businesses)
     ranked = rank_by(average_stars_by_state(lines.accepted(reviews), lines.accepted(businesses)), "stars", ["state"])
-    write_csv(ranked, f"{output_path}/result", ["state", "stars"], order_by=["position"])
-    write_csv(ranked.orderBy("position").limit(5), f"{output_path}/top_five", ["state", "stars"])
+    write_csv(ranked, output_path, ["state", "stars"], order_by=["position"])
+    write_csv(ranked.orderBy("position").limit(5), output_path, ["state", "stars"], folder="top_five")
     return JobResult(ranked, rejected)

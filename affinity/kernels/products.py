@@ -1,34 +1,47 @@
-"""The highest dot products between a batch of users and a bounded band of businesses."""
+"""The highest dot products between a bounded slice of users and a bounded band of businesses."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Scores held at once: few enough to stay in the processor's cache.
 _SCORES_PER_BLOCK = 100_000
 
 
-def best_in_band(users: pa.Array, rated: pa.Array, band: pa.Table, k: int) -> pa.Array:
-    """For each user's factors the ``k`` best ``(loss, business_id)`` of the band, where loss is minus the score.
+def best_in_band(users: pa.Table, band: pa.Table, k: int) -> pa.Table:
+    """``(user_id, position, business_id, score)``: each user's ``k`` best of the band, ties by ascending id.
 
-    ``rated`` lists each user's rows of the band that are out of the question. Of equal scores the earlier row wins.
+    Businesses in a user's list ``rated`` are out of the question, as are scores below the user's ``floor``.
     """
-    wishes, offers = _matrix(users), _matrix(band["factors"].combine_chunks()).T.copy()
-    rows, scores = np.zeros((len(users), k), np.int64), np.zeros((len(users), k))
+    band = band.sort_by("business_id")
+    offers = _factors(band).reshape(len(band), -1).T.copy()
+    wishes = _factors(users).reshape(-1, len(offers))
+    rated = users["rated"].combine_chunks()
+    raters = rated.value_parent_indices().to_numpy()
+    banned = pc.index_in(rated.flatten(), band["business_id"]).to_numpy()
+
+    choices, scores = np.zeros((len(users), k), np.int64), np.zeros((len(users), k))
     step = max(1, _SCORES_PER_BLOCK // len(band))
     for start in range(0, len(users), step):
-        block, banned = wishes[start : start + step] @ offers, rated[start : start + step]
-        block[banned.value_parent_indices().to_numpy(), banned.flatten().to_numpy()] = -np.inf
+        block = wishes[start : start + step] @ offers
+        own = slice(*np.searchsorted(raters, [start, start + step]))
+        block[raters[own] - start, banned[own]] = -np.inf
         each = np.arange(len(block))
         for place in range(k):
             best = block.argmax(axis=1)
-            rows[start + each, place], scores[start + each, place] = best, block[each, best]
+            choices[start + each, place], scores[start + each, place] = best, block[each, best]
             block[each, best] = -np.inf
 
-    found = np.isfinite(scores)
-    ids = band["id"].combine_chunks().take(rows[found])
-    entries = pa.StructArray.from_arrays([-scores[found], ids], ["loss", "business_id"])
-    return pa.ListArray.from_arrays(np.r_[0, found.sum(axis=1).cumsum()].astype(np.int32), entries)
+    rows, places = np.nonzero(np.isfinite(scores) & (scores >= users["floor"].to_numpy()[:, None]))
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(rows),
+            "position": (places + 1).astype(np.int32),
+            "business_id": band["business_id"].take(choices[rows, places]),
+            "score": scores[rows, places],
+        }
+    )
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _factors(table: pa.Table) -> np.ndarray:
+    return pc.list_flatten(table["factors"]).to_numpy().astype(np.float64)

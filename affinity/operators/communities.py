@@ -6,7 +6,7 @@ apart side by side, each removal gets a sort key that reproduces the one-at-a-ti
 a running total over that order.
 
 A piece too large for a task loses one edge per series of Spark jobs until its parts fit. This is exact but slow,
-as the method needs a betweenness pass per edge; for a giant component use ``louvain`` instead.
+as the method needs a betweenness pass per edge; for a giant component set ``max_removals`` or use ``louvain``.
 
 Scores are compared at six decimals and ties go to the smallest ``(src, dst)``. Modularity is always measured on
 the original graph, in whole numbers, and of equally good divisions the latest wins.
@@ -34,21 +34,22 @@ _REMOVALS_PER_TASK = (250, 10_000)
 # The same for a task that only labels connected pieces.
 _LABELS_PER_TASK = (50_000, 1_000_000)
 
-# ``priority`` and ``turn`` order the removals. A priority lists, in falling order, the keys of those removals in
-# the chain leading up to this one that no later removal in the chain exceeds.
-_REMOVAL = (
-    *("component", "component_edges", "src", "dst", "betweenness"),
-    *("cut", "src_volume", "dst_volume", "priority", "turn"),
-)
+# What a removal does: the original edges it cuts, if it splits its piece, and the degree totals on either side.
+_EFFECT = ("component", "component_edges", "src", "dst", "betweenness", "cut", "src_volume", "dst_volume")
 
+# The order of the removals. A priority lists, in falling order, the keys of those removals in the chain leading up
+# to this one that no later removal in the chain exceeds. Equal priorities come from one task and go by turn.
+_ORDER = ("priority", "turn")
 
-def removal_trace(graph: Graph) -> DataFrame:
-    """The removals of all edges but the last: ``(step, src, dst, betweenness, communities, modularity)``."""
+
+def removal_trace(graph: Graph, max_removals: int | None = None) -> DataFrame:
+    """``(step, src, dst, betweenness, communities, modularity)`` per removal; by default until one edge is left."""
     m, stats = max(graph.edges.rows, 1), graph.vertices.stats
+    steps = _steps(graph, max_removals)
     uncut = 1 - stats["squared_edges"] / m**2
     return (
-        _in_global_order(graph)
-        .where(f"position < {m}")
+        _in_global_order(graph, steps)
+        .where(f"position <= {steps}")
         .selectExpr(
             "position AS step",
             "src",
@@ -60,11 +61,13 @@ def removal_trace(graph: Graph) -> DataFrame:
     )
 
 
-def girvan_newman(graph: Graph) -> DataFrame:
-    """``(vertex, community)`` for the best division of the whole graph. A community is named by its smallest id."""
-    ordered = _in_global_order(graph)
-    best_step = ordered.where("total_gain >= 0").selectExpr("coalesce(max_by(position, (total_gain, position)), 0)")
-    return _communities(graph, ordered.withColumn("alive", F.col("position") > best_step.scalar()))
+def girvan_newman(graph: Graph, max_removals: int | None = None) -> DataFrame:
+    """``(vertex, community)`` for the best division in the ``removal_trace``, each named by its smallest id."""
+    steps = _steps(graph, max_removals)
+    ordered = _in_global_order(graph, steps)
+    no_worse = ordered.where(f"total_gain >= 0 AND position <= {steps}")
+    best_step = no_worse.selectExpr("coalesce(max_by(position, (total_gain, position)), 0)").scalar()
+    return _communities(graph, ordered.withColumn("alive", F.col("position") > best_step))
 
 
 def girvan_newman_per_component(graph: Graph) -> DataFrame:
@@ -72,14 +75,14 @@ def girvan_newman_per_component(graph: Graph) -> DataFrame:
 
     Modularity over a huge graph cannot see groups that are small beside it; within their own component it can.
     """
-    removals = _removals(graph)
+    removals = _removals(graph, graph.edges.rows)
     # A component was taken apart edge by edge, so its removals are far too few to strain one window partition.
     so_far = "OVER (PARTITION BY component ORDER BY priority, turn ROWS UNBOUNDED PRECEDING)"
     ordered = removals.df.selectExpr(
         "*", f"row_number() {so_far} AS step", f"sum({_gain('component_edges')}) {so_far} AS total_gain"
     )
     best = "max(IF(total_gain >= 0, struct(total_gain, step), NULL)) OVER (PARTITION BY component)"
-    judged = store(
+    marked = store(
         ordered.selectExpr("*", f"{best} AS best").selectExpr(
             "component",
             "src",
@@ -89,8 +92,8 @@ def girvan_newman_per_component(graph: Graph) -> DataFrame:
             "coalesce(best.total_gain, 0) / pow(2 * component_edges, 2) AS modularity",
         )
     )
-    members = _communities(graph, judged.df).join(graph.vertices.select("vertex", "component").joinable, "vertex")
-    return balanced_join(members, judged.where("step = 1").select("component", "modularity"), ["component"])
+    members = _communities(graph, marked.df).join(graph.vertices.select("vertex", "component").joinable, "vertex")
+    return balanced_join(members, marked.where("step = 1").select("component", "modularity"), ["component"])
 
 
 def list_communities(assignment: DataFrame) -> DataFrame:
@@ -99,21 +102,26 @@ def list_communities(assignment: DataFrame) -> DataFrame:
     return with_position(lists.selectExpr("members[0] AS community_id", "members", "size"), ["size", "community_id"]).df
 
 
-def _gain(edges: str) -> str:
+def _gain(edges: int | str) -> str:
     """A removal's change in modularity times ``4 * edges ** 2``, which makes it a whole number."""
     split = f"2 * CAST(src_volume AS DECIMAL(15)) * dst_volume - 4 * CAST({edges} AS DECIMAL(15)) * cut"
     return f"IF(cut > 0, {split}, 0)"
 
 
-def _in_global_order(graph: Graph) -> DataFrame:
+def _steps(graph: Graph, max_removals: int | None) -> int:
+    all_but_one = max(graph.edges.rows - 1, 0)
+    return all_but_one if max_removals is None else min(max_removals, all_but_one)
+
+
+def _in_global_order(graph: Graph, steps: int) -> DataFrame:
     """The removals with their ``position``, and the ``splits`` and ``total_gain`` up to and including each."""
-    effects = _removals(graph).select("*", "int(cut > 0) AS split", f"{_gain(str(graph.edges.rows))} AS gain")
-    return with_running_totals(effects.df, ["priority", "turn"], splits="split", total_gain="gain").df
+    effects = _removals(graph, steps).select("*", "int(cut > 0) AS split", f"{_gain(graph.edges.rows)} AS gain")
+    return with_running_totals(effects.df, _ORDER, splits="split", total_gain="gain").df
 
 
 @tidy
-def _removals(graph: Graph) -> Table:
-    """One row of ``_REMOVAL`` per edge."""
+def _removals(graph: Graph, steps: int) -> Table:
+    """The ``_EFFECT`` and ``_ORDER`` of every edge's removal. Only the first ``steps`` need to be right."""
     limit = REMOVAL_EDGES.of(graph.edges.spark)
     pieces = at_both_ends(graph.edges.df, graph.vertices.select("vertex", "degree"), "src_degree", "dst_degree")
     pieces = pieces.selectExpr(
@@ -124,13 +132,16 @@ def _removals(graph: Graph) -> Table:
         "component_edges AS piece_edges",
     )
     fitting, removed, largest = [], [], graph.vertices.stats["most_edges"]
-    while largest > limit:
+    while largest > limit and len(removed) < steps:
         fitting.append(pieces.where(f"piece_edges <= {limit}"))
         top_edges, remainder = _remove_top_edges(store(pieces.where(f"piece_edges > {limit}")))
         removed.append(top_edges)
         pieces, largest = remainder.df, remainder.stats["largest"]
-    removed.append(_remove_in_tasks(reduce(DataFrame.unionByName, fitting, pieces), graph.edges.rows))
-    return store(reduce(DataFrame.union, (part.select(*_REMOVAL) for part in removed)))
+    if largest > limit:
+        removed.append(_never_reached(pieces.where(f"alive AND piece_edges > {limit}")))
+    fitting.append(pieces.where(f"piece_edges <= {limit}"))
+    removed.append(_remove_in_tasks(reduce(DataFrame.unionByName, fitting), graph.edges.rows))
+    return store(reduce(DataFrame.union, (part.select(*_EFFECT, *_ORDER) for part in removed)))
 
 
 def _after(key: str, src: str, dst: str) -> str:
@@ -139,22 +150,23 @@ def _after(key: str, src: str, dst: str) -> str:
     return f"array_append(filter(priority, earlier -> earlier > {own}), {own})"
 
 
+def _without_effect(pieces: DataFrame) -> DataFrame:
+    return pieces.select("*", *named(betweenness="0D", cut="0L", src_volume="0L", dst_volume="0L", turn="0L"))
+
+
+def _never_reached(pieces: DataFrame) -> DataFrame:
+    """Put edges after all real removals, whose keys are negative."""
+    return _without_effect(pieces).withColumn("priority", F.expr(_after("0D", "src", "dst")))
+
+
 def _remove_in_tasks(pieces: DataFrame, edges: int) -> DataFrame:
     dealt = pieces.repartition(task_count(pieces.sparkSession, edges, *_REMOVALS_PER_TASK), "piece")
-    added = named(
-        betweenness="0D",
-        cut="0L",
-        src_volume="0L",
-        dst_volume="0L",
-        turn="0L",
-        gate_key="0D",
-        gate_src="src",
-        gate_dst="dst",
-    )
-    removals = dealt.mapInArrow(removals_in_task, dealt.select("*", *added).schema.toNullable())
+    schema = _without_effect(dealt).select("*", *named(gate_key="0D", gate_src="src", gate_dst="dst")).schema
+    removals = dealt.mapInArrow(removals_in_task, schema.toNullable())
     return removals.withColumn("priority", F.expr(_after("gate_key", "gate_src", "gate_dst")))
 
 
+@tidy
 def _remove_top_edges(pieces: Table) -> tuple[DataFrame, Table]:
     """Remove the top edge of each oversized piece. Returns these removals and the pieces that remain.
 
@@ -172,7 +184,7 @@ def _remove_top_edges(pieces: Table) -> tuple[DataFrame, Table]:
     sides = connected_components(store(_loops_for_removed(weakened))).select("vertex", "component")
     sided = store(at_both_ends(weakened, sides, "src_side", "dst_side"))
 
-    ends = sided.df.selectExpr("stack(2, src, src_side, src_degree, dst, dst_side, dst_degree) AS (vertex, side, degree)")
+    ends = sided.df.selectExpr("stack(2, src, src_side, src_degree, dst, dst_side, dst_degree) AS (id, side, degree)")
     volumes = store(ends.distinct().groupBy("side").agg(*named(volume="sum(degree)")))
     removals = (
         sided.df.where(is_top)

@@ -22,8 +22,8 @@ from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
-# Rows of branches that justify a mining task of their own.
-_BRANCH_ROWS_PER_TASK = 20_000
+# Rows of branches that justify a mining task of their own, and the most that one should take.
+_BRANCH_ROWS_PER_TASK = (20_000, 1_000_000)
 
 
 @tidy
@@ -85,7 +85,7 @@ def _split_into_branches(pairs: Table, items: Table, scope: list[str], stem: str
 
     packed = (
         rows_of(fitting)
-        .repartition(task_count(pairs.spark, occurrences, _BRANCH_ROWS_PER_TASK, 10 * SLICE_ROWS.default), *branch)
+        .repartition(task_count(pairs.spark, occurrences, *_BRANCH_ROWS_PER_TASK), *branch)
         .groupBy(*branch, "id")
         .agg(*named(baskets="collect_list(member)"))
         .groupBy(*branch)

@@ -4,8 +4,13 @@ Nodes move to the neighbouring community that gains most. They decide at the sam
 so that neighbours do not keep trading places (Hamann et al., 2018). Then each community becomes one node and the
 smaller graph is treated likewise. Once it fits a task the last levels are finished there, and a few more sweeps
 over the original graph let single vertices correct what early merges got wrong.
+
+A level is a table of weighted arcs ``(src, dst, weight)``, in both directions and with loops. Its nodes are
+rows of ``(node, degree, community)``.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named
@@ -23,48 +28,59 @@ _CONVERGED = 0.98
 @tidy
 def louvain(edges: Table, sweeps: int = 2) -> Table:
     """``(vertex, community)``, a community being named by its smallest id. More ``sweeps`` per level polish more."""
-    limit, total = CONTRACTED_EDGES.of(edges.spark), 2 * edges.rows
+    total = 2 * edges.rows
     original = level = Table(arcs(edges.df, "1L AS weight"), total)
-    placed, turn = None, 0
-    while placed is None or level.rows > limit:
-        nodes = level.select("src AS node", "weight").aggregate("node", degree="sum(weight)", community="node")
-        nodes = _sweep(level, nodes, total, range(turn, turn := turn + sweeps))
-        placed = nodes if placed is None else _follow(placed, nodes)
-        ends = at_both_ends(level.df, nodes.select("node", "community"), "tail", "head")
-        merged = ends.groupBy("tail", "head").sum("weight").toDF("src", "dst", "weight")
-        level = store(merged)
-        if level.rows > limit and level.df.select("src").distinct().count() > _CONVERGED * nodes.rows:
+    placed = nodes = level.derive(_each_alone(level))
+    for depth in count():
+        nodes = _move(level, nodes, total, sweeps, seed=depth)
+        placed = _follow(placed, nodes) if depth else nodes
+        level = _contract(level, nodes)
+        if level.rows <= CONTRACTED_EDGES.of(edges.spark):
+            placed = _follow(placed, _finish(level))
+            break
+        before, nodes = nodes.rows, store(_each_alone(level))
+        if nodes.rows > _CONVERGED * before:
             break
-    else:
-        schema = placed.df.select("node", "community").schema.toNullable()
-        placed = _follow(placed, Table(level.df.coalesce(1).mapInArrow(merge_in_task, schema), level.rows))
 
-    placed = _sweep(original, placed, total, range(turn, turn + sweeps))
+    placed = _move(original, placed, total, sweeps, seed=-1)
     names = placed.aggregate("community", name="min(node)")
     return store(balanced_join(placed.df, names, ["community"]).selectExpr("node AS vertex", "name AS community"))
 
 
-def _follow(placed: Table, coarse: Table) -> Table:
-    """Move each node to wherever its community, as a node of the coarser graph, has gone."""
-    moved = balanced_join(placed.df, coarse.select("node AS community", "community AS target"), ["community"])
-    return store(moved.selectExpr("node", "degree", "target AS community"))
+def _each_alone(level: Table) -> DataFrame:
+    return level.df.groupBy("src").agg(*named(degree="sum(weight)", community="src")).withColumnRenamed("src", "node")
 
 
-def _sweep(level: Table, nodes: Table, total: int, turns: range) -> Table:
-    """Let nodes ``(node, degree, community)`` move. In two consecutive turns each node has one chance."""
-    for turn in turns:
+def _move(level: Table, nodes: Table, total: int, sweeps: int, seed: int) -> Table:
+    """Let the nodes choose their communities. In two consecutive sweeps each node has one turn."""
+    gain = f"weight - double(degree) * (volume - IF(own, degree, 0)) / {max(total, 1)}"
+    for sweep in range(sweeps):
         volumes = nodes.aggregate("community", volume="sum(degree)")
-        seated = nodes.derive(balanced_join(nodes.df, volumes, ["community"]))
-        moving = level.df.where(f"src != dst AND pmod(xxhash64(src, {turn // 2}), 2) = {turn % 2}")
-        offers = balanced_join(moving, seated.select("node AS dst", "community", "volume"), ["dst"])
-        options = (
-            seated.df.selectExpr("node", "community", "volume", "0L AS weight", "true AS own")
-            .union(offers.selectExpr("src", "community", "volume", "weight", "false"))
-            .groupBy("node", "community", "volume")
+        seats = nodes.derive(balanced_join(nodes.df, volumes, ["community"]))
+        moving = level.df.where(f"src != dst AND pmod(xxhash64(src, {seed}, {sweep // 2}), 2) = {sweep % 2}")
+        offers = at_both_ends(moving, seats.select("node", "struct(degree, community, volume)"), "mover", "host")
+        nodes = store(
+            seats.df.selectExpr("node", "degree", "community", "volume", "0L AS weight", "true AS own")
+            .union(offers.selectExpr("src", "mover.degree", "host.community", "host.volume", "weight", "false"))
+            .groupBy("node", "degree", "community", "volume")
             .agg(*named(weight="sum(weight)", own="bool_or(own)"))
-            .join(nodes.select("node", "degree").joinable, "node")
+            .groupBy("node", "degree")
+            .agg(*named(community=f"max_by(community, ({gain}, own, xxhash64(community)))"))
         )
-        gain = f"weight - double(degree) * (volume - IF(own, degree, 0)) / {max(total, 1)}"
-        choice = f"max_by(community, ({gain}, own, xxhash64(community)))"
-        nodes = store(options.groupBy("node", "degree").agg(*named(community=choice)))
     return nodes
+
+
+def _contract(level: Table, nodes: Table) -> Table:
+    ends = at_both_ends(level.df, nodes.select("node", "community"), "tail", "head")
+    return store(ends.groupBy("tail", "head").sum("weight").toDF("src", "dst", "weight"))
+
+
+def _finish(level: Table) -> Table:
+    schema = level.df.selectExpr("src AS node", "src AS community").schema
+    return Table(level.df.coalesce(1).mapInArrow(merge_in_task, schema), level.rows)
+
+
+def _follow(placed: Table, coarse: Table) -> Table:
+    """Move each node to wherever its community, as a node of the coarser graph, has gone."""
+    moved = balanced_join(placed.df, coarse.select("node AS community", "community AS target"), ["community"])
+    return store(moved.selectExpr("node", "degree", "target AS community"))

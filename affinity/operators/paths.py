@@ -27,6 +27,9 @@ from affinity.plans.workspace import tidy
 # Work, in roots times edges, that justifies a task of its own, and the most that one should take.
 _WORK_PER_TASK = (200_000, 500_000_000)
 
+# Edges of small components that one task should take at most.
+_EDGES_PER_TASK = 1_000_000
+
 # An estimate is taken to lie within this many standard errors of the truth.
 _STANDARD_ERRORS = 5
 
@@ -63,7 +66,7 @@ class _Search:
         """The components that fit a task, partitioned for searching: their edges, and roots as rows without ``dst``."""
         spark, limit = self.roots.sparkSession, self._limit
         work = min(self.work, self.graph.vertices.rows * limit)
-        tasks = max(task_count(spark, work, *_WORK_PER_TASK), math.ceil(self.graph.edges.rows / SEARCH_EDGES.default))
+        tasks = max(task_count(spark, work, *_WORK_PER_TASK), math.ceil(self.graph.edges.rows / _EDGES_PER_TASK))
         shares = f"least(ceil(double(component_roots) * component_edges / {max(work, 1) / tasks}D), {tasks})"
         fits = f"component_edges <= {limit}"
         edges = self.edges.where(fits).selectExpr(*_EDGE, f"explode(sequence(0, {shares} - 1)) AS share")
@@ -145,7 +148,10 @@ def estimated_edge_betweenness(graph: Graph, error: float = 0.02, first_sample:
 def _estimate(loads: DataFrame) -> DataFrame:
     """Scale the loads of samples of roots, drawn without replacement, up to ``betweenness`` and its ``variance``."""
     totals = named(
-        size="max(component_size)", roots="sum(component_roots)", total="sum(forward + backward)", squares="sum(squares)"
+        size="max(component_size)",
+        roots="sum(component_roots)",
+        total="sum(forward + backward)",
+        squares="sum(squares)",
     )
     spread = "(squares - total * total / roots) / greatest(roots - 1, 1)"
     estimate = named(betweenness="total / 2 * (size / roots)", variance=f"{spread} / roots * size * (size - roots) / 4")

@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame
 
-from affinity.functions.expressions import by_kind, named, ordered_pair, score_key
+from affinity.functions.expressions import by_kind, named, ordered_pair
 from affinity.functions.weights import COSINE, COSINE_TERMS, DEVIATION, LEAVE_ONE_OUT_DEVIATION, sums_of
 from affinity.operators.relational import lookup_or_default, with_both_ids
 from affinity.operators.setjoins import cooccurrence_pairs, overlap_join, shared_members
@@ -94,7 +94,8 @@ def mean_predictions(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = with_both_ids(pairs)
     for kind in ("user", "business"):
         key, known, prediction = f"{kind}_id", f"{kind}_known", f"{kind}_prediction"
-        values = means.where(f"kind = '{kind}'").select(f"id AS {key}", f"true AS {known}", f"mean_stars AS {prediction}")
+        of_kind = means.where(f"kind = '{kind}'")
+        values = of_kind.select(f"id AS {key}", f"true AS {known}", f"mean_stars AS {prediction}")
         pairs = lookup_or_default(pairs, values, [key], {known: False, prediction: NEUTRAL_STARS})
     return pairs
 
@@ -124,19 +125,3 @@ def nearest_neighbours(matrix: Table, by: str, k: int = 10, min_shared: int = 3,
     strong = similarity_weights(matrix, by, min_shared).where(f"weight > {min_weight}D")
     both_ways = strong.selectExpr("stack(2, id_1, id_2, id_2, id_1) AS (id, neighbour_id)", "weight", "shared")
     return top_k_per_group(both_ways, ["id"], "weight DESC, neighbour_id", k)
-
-
-def recommend_from_neighbours(matrix: Table, neighbours: DataFrame, k: int = 5) -> DataFrame:
-    """Each user's ``k`` best unrated businesses among the ``nearest_neighbours`` of those they rated.
-
-    ``score`` is the weighted mean of the user's ratings of the businesses that list the candidate.
-    """
-    lists = store(neighbours.selectExpr("id AS business_id", "neighbour_id", "weight"))
-    suggestions = balanced_join(matrix.df, lists, ["business_id"], spread_by=["user_id"] if matrix.is_small else [])
-    scored = (
-        suggestions.groupBy("user_id", "neighbour_id")
-        .agg(*named(score="sum(weight * stars) / sum(weight)"))
-        .toDF("user_id", "business_id", "score")
-        .join(matrix.joinable, ["user_id", "business_id"], "left_anti")
-    )
-    return top_k_per_group(scored, ["user_id"], f"{score_key('score')} DESC, business_id", k)

@@ -57,7 +57,7 @@ def new_table_path(spark: SparkSession) -> str:
 def tidy(function: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
     """Decorate a function so that, when it ends, the tables it stored are removed unless its result scans them.
 
-    The result may be a DataFrame, a dataclass holding some, or nothing. A table that the result reads only in a
+    The result may be a DataFrame, a tuple or dataclass holding some, or nothing. A table that it reads only in a
     subquery does not count as scanned, so store such a result before returning it.
     """
 
@@ -85,7 +85,9 @@ def _frames_in(value: object) -> Iterator[DataFrame]:
     if isinstance(value, DataFrame):
         yield value
     elif dataclasses.is_dataclass(value):
-        for part in vars(value).values():
+        yield from _frames_in(tuple(vars(value).values()))
+    elif isinstance(value, tuple):
+        for part in value:
             yield from _frames_in(part)
 
 

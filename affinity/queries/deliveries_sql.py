@@ -37,7 +37,9 @@ _NUMBER = "'BIGINT', 'UBIGINT', 'DOUBLE'"
 _VISITS = f"visit_lines AS {_pairs('interaction_lines')}, visits AS (SELECT DISTINCT * FROM visit_lines)"
 
 _TRAIN_AND_TEST = f"""
-train AS (SELECT user_id, business_id, max(stars) AS stars FROM {_fields("rating_lines")} WHERE status = 'ok' GROUP BY ALL),
+train AS (
+    SELECT user_id, business_id, max(stars) AS stars FROM {_fields("rating_lines")} WHERE status = 'ok' GROUP BY ALL
+),
 test AS {_pairs("test_lines")}"""
 
 LOAD_REVIEW_LINES = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.operators import evaluation, neighbours, ratings
+from affinity.operators import evaluation, neighbours, ratings, recommending
 from affinity.operators.dictionary import Dictionaries
 from affinity.operators.factors import FactorModel, factor_model
 from affinity.plans.workspace import new_path
@@ -73,8 +73,7 @@ def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five businesses for each user to try, drawn from the nearest neighbours of those they rated."""
     matrix = inputs.training_matrix(spark, data_dir)
-    recommended = ratings.recommend_from_neighbours(matrix, ratings.nearest_neighbours(matrix, "business"))
-    return recommended.select("user_id", "position", "business_id", "score")
+    return recommending.recommend_from_neighbours(matrix, ratings.nearest_neighbours(matrix, "business"))
 
 
 def jaccard_neighbour_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def factor_model_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     matrix = inputs.training_matrix(spark, data_dir)
     model = factor_model(matrix)
     model.save(new_path(spark, "model"))
-    return model.recommend(matrix)
+    return recommending.recommend_from_factors(matrix, model)
 
 
 def factor_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,8 @@ LEFT JOIN (SELECT business_id, avg(stars) AS mean FROM train GROUP BY ALL) b USI
 
 USER_SIMILARITY_WEIGHTS = f"""
 WITH {TRAIN}, {USER_WEIGHTS}
-SELECT id_1 AS user_id_1, id_2 AS user_id_2, shared AS co_rated, weight FROM weights WHERE id_1 < id_2 AND shared >= 3"""
+SELECT id_1 AS user_id_1, id_2 AS user_id_2, shared AS co_rated, weight
+FROM weights WHERE id_1 < id_2 AND shared >= 3"""
 
 ITEM_SIMILARITY_WEIGHTS = f"""
 WITH {TRAIN}, {ITEM_WEIGHTS}

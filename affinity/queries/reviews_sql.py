@@ -25,7 +25,8 @@ FROM counted"""
 
 USEFUL_FIVE_STAR_REVIEWS = f"""
 WITH {COUNTED_REVIEWS}
-SELECT review_id, user_id, business_id, useful, length(text) AS characters FROM counted WHERE useful > 0 AND stars = 5"""
+SELECT review_id, user_id, business_id, useful, length(text) AS characters
+FROM counted WHERE useful > 0 AND stars = 5"""
 
 REVIEWS_WITH_STATE = """
 SELECT review_id, user_id, business_id, stars, state FROM reviews JOIN businesses USING (business_id)"""

@@ -21,8 +21,8 @@ from affinity.plans.stored import store
 
 _REJECTED = "status NOT IN ('ok', 'header')"
 
-# For each supported field type, a test on the name that schema_of_variant gives to a JSON value's type.
-_JSON_TYPES = {"string": "= 'STRING'", "bigint": "= 'BIGINT'", "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"}
+# For each supported field type, the names that schema_of_variant gives to the JSON values it accepts.
+_JSON_TYPES = {"string": "'STRING'", "bigint": "'BIGINT'", "double": "'BIGINT', 'DECIMAL', 'DOUBLE'"}
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
@@ -72,19 +72,16 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     # the line to its end, and variants keep each value's JSON type.
     record = ", ".join(f"{field.name} variant" for field in schema)
     envelope = f"records array<struct<{record}>>, closed boolean, corrupt string"
-    parsed = lines.selectExpr(
-        "*", f"""from_json(concat('{{"records":[', line, '],"closed":true}}'), '{envelope}', {_STRICT_JSON}) AS _json"""
-    )
+    wrapped = """concat('{"records":[', line, '],"closed":true}')"""
+    parsed = _with_once(lines, f"from_json({wrapped}, '{envelope}', {_STRICT_JSON})", "_json")
     one_object = "_json.corrupt IS NULL AND _json.closed AND size(_json.records) = 1"
     faults = [(f"({one_object} AND get(_json.records, 0) IS NOT NULL) IS NOT TRUE", "malformed")]
     values = {}
     for field in schema:
         value = f"get(_json.records, 0).{field.name}"
-        json_type = f"coalesce(schema_of_variant({value}), 'VOID')"
-        wrong = f"NOT {json_type} {_JSON_TYPES[field.type]}"
-        if not field.required:
-            wrong += f" AND {json_type} != 'VOID'"
-        faults.append((wrong, "missing_id" if field.is_id else "bad_value"))
+        json_type = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '(', 1)"
+        allowed = _JSON_TYPES[field.type] + ("" if field.required else ", 'VOID'")
+        faults.append((f"{json_type} NOT IN ({allowed})", "missing_id" if field.is_id else "bad_value"))
         values[field.name] = f"CAST({value} AS {field.type})"
     return _with_status(parsed, faults, values).drop("_json")
 
@@ -94,7 +91,7 @@ def parse_csv_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
     All fields of the schema are required, and further ones are ignored.
     """
-    parsed = lines.selectExpr("*", f"split(line, ',', {len(schema) + 1}) AS _fields")
+    parsed = _with_once(lines, f"split(line, ',', {len(schema) + 1})", "_fields")
     faults = [(f"_fields[0] = '{schema[0].name}'", "header")]
     values = {}
     for place, field in enumerate(schema):
@@ -105,6 +102,11 @@ def parse_csv_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return _with_status(parsed, faults, values).drop("_fields")
 
 
+def _with_once(lines: DataFrame, expression: str, name: str) -> DataFrame:
+    """Add a costly column. Behind a generator it is computed once, not again in each filter that is pushed down."""
+    return lines.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
+
+
 def _with_status(parsed: DataFrame, faults: list[tuple[str, str]], values: dict[str, str]) -> DataFrame:
     cases = " ".join(f"WHEN {condition} THEN '{status}'" for condition, status in faults)
     return parsed.selectExpr("*", f"CASE {cases} ELSE 'ok' END AS status").selectExpr(
@@ -123,11 +125,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'").drop("file_name", "line", "status")
 
 
-def set_aside(path: str, *parsed: DataFrame) -> int:
-    """Write the invalid lines of the inputs, unchanged, with file name and status. Returns their number."""
+def set_aside(output_path: str, *parsed: DataFrame) -> int:
+    """Write the invalid lines, unchanged, with file name and status to ``<output_path>/rejected``, and count them."""
     rejected = reduce(DataFrame.union, (df.where(_REJECTED).select("file_name", "line", "status") for df in parsed))
     observation = Observation()
-    rejected.observe(observation, *named(lines="count(*)")).write.parquet(path, mode="overwrite")
+    rejected.observe(observation, *named(lines="count(*)")).write.parquet(f"{output_path}/rejected", mode="overwrite")
     return observation.get["lines"]
 
 

@@ -1,7 +1,7 @@
 """Report writers.
 
-Each writes a folder of part files in parallel and replaces what an earlier run left there. Read in the order of
-their names, the parts of a sorted report form one sorted file.
+Each writes part files in parallel to the folder ``<output_path>/result``, replacing an earlier report there and
+leaving the rest of the output path alone. In the order of their names, the parts of a sorted report are sorted.
 """
 
 from collections.abc import Sequence
@@ -9,15 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str] = ()) -> None:
+def write_csv(
+    df: DataFrame, output_path: str, columns: Sequence[str], order_by: Sequence[str] = (), folder: str = "result"
+) -> None:
     """Write the given columns as CSV, with a header in each part. White space in values is kept."""
     ordered = df.orderBy(*order_by) if order_by else df
-    ordered.select(*columns).write.csv(
-        path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = ordered.select(*columns).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(f"{output_path}/{folder}", mode="overwrite", header=True, escape='"')
 
 
-def write_json_report(summary: DataFrame, path: str) -> None:
+def write_json_report(summary: DataFrame, output_path: str) -> None:
     """Write the one row of ``review_summary`` as a JSON object whose top lists hold ``{id, count}`` entries."""
 
     def entries(kind: str) -> str:
@@ -31,10 +32,10 @@ def write_json_report(summary: DataFrame, path: str) -> None:
         f"{entries('user')} AS top_20_users",
         "distinct_businesses AS distinct_business",
         f"{entries('business')} AS top20_business",
-    ).write.json(path, mode="overwrite", ignoreNullFields=False)
+    ).write.json(f"{output_path}/result", mode="overwrite", ignoreNullFields=False)
 
 
-def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
+def write_itemset_report(candidates: DataFrame, frequent: DataFrame, output_path: str) -> None:
     """Write the sections ``Candidates:`` and ``Frequent Itemsets:``, one ``('a', 'b')`` per line, by size, then ids."""
 
     def section(number: int, title: str, itemsets: DataFrame) -> DataFrame:
@@ -43,17 +44,18 @@ def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str)
         return itemsets.selectExpr(f"{number} AS section", "size(itemset) AS size", "itemset", line).union(heading)
 
     report = section(1, "Candidates:", candidates).union(section(2, "Frequent Itemsets:", frequent))
-    _write_lines(report.orderBy("section", "size", "itemset"), "line", path)
+    _write_lines(report.orderBy("section", "size", "itemset"), "line", output_path)
 
 
-def write_edge_scores(scores: DataFrame, path: str) -> None:
+def write_edge_scores(scores: DataFrame, output_path: str) -> None:
     """Write one line ``('a', 'b'), score`` per edge, in ``position`` order."""
-    _write_lines(scores.orderBy("position"), f"concat('(', {_quoted('array(src, dst)')}, '), ', betweenness)", path)
+    line = f"concat('(', {_quoted('array(src, dst)')}, '), ', betweenness)"
+    _write_lines(scores.orderBy("position"), line, output_path)
 
 
-def write_communities(communities: DataFrame, path: str) -> None:
+def write_communities(communities: DataFrame, output_path: str) -> None:
     """Write one line ``'a', 'b', ...`` per community, in ``position`` order."""
-    _write_lines(communities.orderBy("position"), _quoted("members"), path)
+    _write_lines(communities.orderBy("position"), _quoted("members"), output_path)
 
 
 def _quoted(ids: str) -> str:
@@ -62,5 +64,5 @@ def _quoted(ids: str) -> str:
     return f"""array_join(transform({ids}, id -> concat("'", {escaped}, "'")), ', ')"""
 
 
-def _write_lines(df: DataFrame, line: str, path: str) -> None:
-    df.selectExpr(line).write.mode("overwrite").text(path)
+def _write_lines(df: DataFrame, line: str, output_path: str) -> None:
+    df.selectExpr(line).write.mode("overwrite").text(f"{output_path}/result")

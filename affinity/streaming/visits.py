@@ -84,7 +84,9 @@ class BundleSupportStream(StreamJob):
         self._table.upsert(supports.where("gained > 0").drop("gained"), batch)
 
     def read(self) -> DataFrame:
-        return self._table.read() if self._table.next_batch() else self._bundles.selectExpr("bundle_id", "0L AS support")
+        if self._table.next_batch() == 0:
+            return self._bundles.selectExpr("bundle_id", "0L AS support")
+        return self._table.read()
 
 
 class UserGraphStream(StreamJob):

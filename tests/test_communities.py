@@ -33,7 +33,12 @@ def random_islands(seed):
 
 @pytest.mark.parametrize(
     "edges, expected",
-    [("AB AC BC BD DE DF DG EF FG", "ABC DEFG"), ("AB BC CD AD", "AD BC"), ("AB AC BC DE DF EF", "ABC DEF"), ("AB", "AB")],
+    [
+        ("AB AC BC BD DE DF DG EF FG", "ABC DEFG"),
+        ("AB BC CD AD", "AD BC"),
+        ("AB AC BC DE DF EF", "ABC DEF"),
+        ("AB", "AB"),
+    ],
     ids=["bridge", "later division wins a tie", "uncut graph is best", "single edge"],
 )
 def test_known_divisions(spark, edges, expected):
@@ -68,6 +73,14 @@ def test_oversized_pieces_give_the_same_order(spark, configure):
     assert_rows(communities.removal_trace(graph_of(spark, edges)), naive.girvan_newman(edges)[0])
 
 
+def test_the_search_can_stop_after_a_few_removals(spark, configure):
+    edges = [tuple(edge) for edge in "AB AC BC CD DE DF EF FG GH GI HI xy".split()]
+    configure(limits.REMOVAL_EDGES.key, 2)
+    whole = graph_of(spark, edges)
+    assert_rows(communities.removal_trace(whole, max_removals=1), naive.girvan_newman(edges)[0][:1])
+    assert_rows(communities.girvan_newman(whole, max_removals=1), zip("ABCDEFGHIxy", "AAADDDDDDxx"))
+
+
 def test_a_component_beyond_every_limit(spark, tight, configure):
     edges = [tuple(edge) for edge in "AB AC BC BD DE DF DG EF FG".split()]
     configure(limits.REMOVAL_EDGES.key, 8)

@@ -5,6 +5,7 @@ import pytest
 
 from affinity.operators import evaluation
 from affinity.operators.factors import FactorModel, factor_model
+from affinity.operators.recommending import recommend_from_factors
 from affinity.plans.stored import store
 from affinity.queries import inputs
 from affinity.sources.tables import read_table
@@ -32,8 +33,8 @@ def test_it_fits_the_training_ratings(matrix, model):
 
 
 def test_it_predicts_held_out_ratings(matrix, model, held_out):
-    judged = model.predict(held_out).where("basis = 'factors' AND stars IS NOT NULL")
-    correlation, error, error_of_the_mean = judged.selectExpr(
+    scored = model.predict(held_out).where("basis = 'factors' AND stars IS NOT NULL")
+    correlation, error, error_of_the_mean = scored.selectExpr(
         "corr(prediction, stars)", "avg(abs(prediction - stars))", f"avg(abs({matrix.stats['mean_stars']} - stars))"
     ).first()
     assert correlation > 0.6
@@ -52,8 +53,8 @@ def test_a_saved_model_scores_the_same(spark, model, held_out, tmp_path):
     assert_rows(FactorModel.load(spark, str(tmp_path)).predict(held_out), model.predict(held_out).collect())
 
 
-@pytest.mark.parametrize("first_band", [2, 1_000])
-def test_recommendations_equal_scoring_everything(spark, first_band):
+@pytest.mark.parametrize("band_size", [2, 1_000])
+def test_recommendations_equal_scoring_everything(spark, band_size):
     # Whole-number factors make many exact ties. One user has a zero vector, and one has rated all but two businesses.
     chance = np.random.default_rng(5)
     users = {f"u{n}": chance.integers(-3, 4, 3) * bool(n) for n in range(25)}
@@ -62,14 +63,15 @@ def test_recommendations_equal_scoring_everything(spark, first_band):
     rated |= {("u1", b) for b in list(businesses)[2:]}
     rows = [("user", id_, 1, list(map(float, factors))) for id_, factors in users.items()]
     rows += [("business", id_, 1, list(map(float, factors))) for id_, factors in businesses.items()]
-    model = FactorModel.of(spark.createDataFrame(rows, "kind string, id string, rating_count long, factors array<float>"))
+    schema = "kind string, id string, rating_count long, factors array<float>"
+    model = FactorModel.of(spark.createDataFrame(rows, schema))
 
     expected = []
     for user, wishes in users.items():
         scores = sorted((-float(wishes @ offer), b) for b, offer in businesses.items() if (user, b) not in rated)
         expected += [(user, place + 1, business, -loss) for place, (loss, business) in enumerate(scores[:4])]
     matrix = store(spark.createDataFrame(sorted(rated), "user_id string, business_id string"))
-    assert_rows(model.recommend(matrix, k=4, first_band=first_band), expected)
+    assert_rows(recommend_from_factors(matrix, model, k=4, band_size=band_size), expected)
 
 
 def test_tuning_marks_the_lowest_error(matrix, held_out):

@@ -74,7 +74,8 @@ def test_estimated_betweenness_stays_within_its_error(spark, data_root):
     businesses = Graph.of(graph.cooccurrence_graph(inputs.visitors(spark, f"{data_root}/sf0.1"), 5))
     exact = paths.edge_betweenness(businesses).withColumnRenamed("betweenness", "exact")
     both = paths.estimated_edge_betweenness(businesses).join(exact, ["src", "dst"])
-    edges, worst, ratio = both.selectExpr("count(*)", "max(abs(betweenness - exact))", "sum(betweenness) / sum(exact)").first()
+    errors = both.selectExpr("count(*)", "max(abs(betweenness - exact))", "sum(betweenness) / sum(exact)")
+    edges, worst, ratio = errors.first()
     count = businesses.vertices.rows
     assert edges == businesses.edges.rows
     assert 0 < worst <= 0.02 * count * (count - 1) / 2

@@ -6,8 +6,8 @@ import pytest
 
 from affinity.operators import baskets, itemsets
 from affinity.plans import limits
-from affinity.queries.itemsets import approx_frequent_itemsets
 from affinity.queries.inputs_sql import VISITS
+from affinity.queries.itemsets import approx_frequent_itemsets
 from affinity.queries.itemsets_sql import frequent_in
 from tests import naive
 from tests.comparison import assert_rows, duckdb_over
@@ -47,7 +47,8 @@ def test_oversized_branches_are_split_again(items, configure):
 
 def test_groups_are_mined_separately_with_integer_ids(spark, any_scale):
     rows = [(int(basket[1:]) % 2, int(basket[1:]) // 2, int(item[1:]) * 5) for basket, item in ROWS]
-    items = baskets.basket_items(spark.createDataFrame(rows, "part int, basket int, item int"), "basket", "item", ["part"])
+    df = spark.createDataFrame(rows, "part int, basket int, item int")
+    items = baskets.basket_items(df, "basket", "item", ["part"])
     expected = [
         (part, *found)
         for part in (0, 1)
@@ -57,7 +58,8 @@ def test_groups_are_mined_separately_with_integer_ids(spark, any_scale):
 
 
 def test_candidates_carry_exact_supports_and_include_all_frequent_sets(items):
-    counted = {tuple(row.itemset): row.support for row in itemsets.frequent_itemsets(items, 4, with_candidates=True).collect()}
+    candidates = itemsets.frequent_itemsets(items, 4, with_candidates=True)
+    counted = {tuple(row.itemset): row.support for row in candidates.collect()}
     supports = naive.itemsets(BASKETS.values(), 1)
     assert all(support == supports.get(itemset, 0) for itemset, support in counted.items())
     assert naive.itemsets(BASKETS.values(), 4).keys() < counted.keys()
@@ -83,10 +85,12 @@ def test_son_lists_what_is_frequent_in_some_chunk(items):
 def test_containment(spark, items, any_scale):
     lists = [["m0"], ["m1", "m0"], ["m0", "m1", "m1", None], ["m2", "m5", "m0"], ["m0", "unknown"], [None], [], None]
     bundles = baskets.as_itemsets(spark.createDataFrame(enumerate(lists), "n int, ids array<string>"), "ids")
-    holders = {n: [key for key, held in BASKETS.items() if set(ids) - {None} <= held] for n, ids in enumerate(lists[:5])}
+    wanted = [set(ids) - {None} for ids in lists[:5]]
+    holders = {n: [key for key, held in BASKETS.items() if ids <= held] for n, ids in enumerate(wanted)}
     matches = [(n, key) for n, keys in holders.items() for key in keys]
     assert_rows(baskets.containing_baskets(bundles, items).select("n", "basket"), matches)
-    assert_rows(baskets.itemset_support(bundles, items).select("n", "support"), [(n, len(k)) for n, k in holders.items()])
+    supports = [(n, len(keys)) for n, keys in holders.items()]
+    assert_rows(baskets.itemset_support(bundles, items).select("n", "support"), supports)
     assert_rows(baskets.filter_by_support(bundles, items, len(holders[1])).select("n"), [(0,), (1,), (2,)])
 
 

@@ -78,7 +78,7 @@ def data_dir(request, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """Every query's columns, rows and executed plan. On tables this small, several must run at once to fill the cores."""
+    """Every query's columns, rows and executed plan. Several run at once, to fill the cores on tables this small."""
 
     def run(query):
         df = query(spark, data_dir)

@@ -5,7 +5,7 @@ from affinity.operators.dictionary import Dictionaries, decode_ids, encode_ids,
 from affinity.plans.stored import store
 from tests.comparison import assert_rows
 
-VISITS = [("b", "x"), ("b", "x"), ("b", "y"), ("a", "x"), ("a", "z"), ("C", "y"), ("C", "b"), ("0x10", "x"), ("0x2", "x")]
+VISITS = [tuple(visit.split(":")) for visit in "b:x b:x b:y a:x a:z C:y C:b 0x10:x 0x2:x".split()]
 
 
 def visits(spark):
@@ -30,7 +30,8 @@ def test_lookup_falls_back_for_unknown_and_null_keys(spark):
 
 
 def test_ties_go_to_the_lower_id(spark):
-    assert_rows(relational.top_by_count(visits(spark), "user_id", 4), [("b", 3, 1), ("C", 2, 2), ("a", 2, 3), ("0x10", 1, 4)])
+    top = relational.top_by_count(visits(spark), "user_id", 4)
+    assert_rows(top, [("b", 3, 1), ("C", 2, 2), ("a", 2, 3), ("0x10", 1, 4)])
 
 
 def test_integer_ids_survive_encoding_and_decoding(spark):

@@ -30,15 +30,16 @@ def test_overlap_join(sets, any_scale, min_shared):
 
 def test_overlap_join_sums_terms_over_shared_members_only(spark, any_scale):
     value = {row: float(place % 5) for place, row in enumerate(ROWS)}
-    valued = store(spark.createDataFrame([(*row, value[row]) for row in ROWS], "id string, member string, value double"))
-    found = overlap_join(valued, 3, terms={"first": "value_1", "second": "value_2"})
+    valued = spark.createDataFrame([(*row, value[row]) for row in ROWS], "id string, member string, value double")
+    found = overlap_join(store(valued), 3, terms={"first": "value_1", "second": "value_2"})
     members = naive.as_sets(ROWS)
     expected = [
         (a, b, *(sum(value[id_, member] for member in members[a] & members[b]) for id_ in (a, b)))
         for a, b, shared, _ in naive.overlaps(ROWS)
         if shared >= 3
     ]
-    assert_rows(found.selectExpr(*ORDERED, "IF(id_1 < id_2, first, second)", "IF(id_1 < id_2, second, first)"), expected)
+    lower_id_first = found.selectExpr(*ORDERED, "IF(id_1 < id_2, first, second)", "IF(id_1 < id_2, second, first)")
+    assert_rows(lower_id_first, expected)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.6, 1.0])

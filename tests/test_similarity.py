@@ -59,7 +59,8 @@ def test_impossible_settings_are_refused(sets):
 def test_given_pairs_may_repeat_or_be_unknown(spark, sets, any_scale):
     a, b, shared, exact = SIMILAR[0]
     pairs = spark.createDataFrame([(a, b), (a, b), (b, a), (a, "x"), ("x", "y")], "id_1 string, id_2 string")
-    expected = [(a, b, shared, exact), (a, b, shared, exact), (b, a, shared, exact), (a, "x", 0, 0.0), ("x", "y", 0, None)]
+    expected = [(a, b, shared, exact), (a, b, shared, exact), (b, a, shared, exact)]
+    expected += [(a, "x", 0, 0.0), ("x", "y", 0, None)]
     assert_rows(similarity.jaccard(pairs, sets).select("id_1", "id_2", "shared", "similarity"), expected)
 
 

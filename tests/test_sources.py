@@ -63,7 +63,7 @@ def test_json_statuses(spark):
 
 
 def test_json_values_are_decoded_but_not_altered(spark):
-    line = '{"text":" a\\n\\u00e9\\ud83d\\ude00 ","useful":3,"stars":4,"business_id":"b","user_id":"old","user_id":"007"}'
+    line = '{"text":" a\\n\\u00e9\\ud83d\\ude00 ","useful":3,"stars":4,' + IDS + ',"user_id":"007"}'
     parsed = lines.parse_json_lines(delivery(spark, [line]), lines.REVIEW)
     assert_rows(lines.accepted(parsed), [("007", "b", 4.0, 3, " a\né😀 ")])
 
@@ -89,7 +89,8 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert_rows(table.read(), [])
     table.write(spark.range(2), 0)
-    spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/batch=1")
+    unmarked = spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{tmp_path}/batch=1")
     assert_rows(table.read(), [(0,), (1,)])
     for _ in range(2):
         table.write(spark.range(2, 3), 1)
