@@ -116,7 +116,7 @@ def _steps(graph: Graph, max_removals: int | None) -> int:
 def _in_global_order(graph: Graph, steps: int) -> DataFrame:
     """The removals with their ``position``, and the ``splits`` and ``total_gain`` up to and including each."""
     effects = _removals(graph, steps).select("*", "int(cut > 0) AS split", f"{_gain(graph.edges.rows)} AS gain")
-    return with_running_totals(effects.df, _ORDER, splits="split", total_gain="gain").df
+    return with_running_totals(effects.df, _ORDER, splits="split", total_gain="gain")
 
 
 @tidy

@@ -15,7 +15,7 @@ from affinity.plans.stored import Table, store
 
 _COLUMNS = ("user_id", "position", "business_id", "score")
 
-# Each pass over the catalogue reaches this many times as far as the last.
+# Each pass reaches at least this many times as far into the catalogue as the last, and further if few users are left.
 _GROWTH = 4
 
 # Meetings of a user and a band that justify a scoring task of their own, and the most that one should take.
@@ -50,29 +50,29 @@ def recommend_from_factors(matrix: Table, model: FactorModel, k: int = 10, band_
     catalogue = by_length.select("business_id", "factors", "length", f"(position - 1) DIV {band_size} AS band")
     band_count = math.ceil(catalogue.rows / band_size)
 
-    waiting = model.vectors("user").select("*", length, "double('-Infinity') AS floor")
-    bands = range(1)
-    found = [_score_bands(waiting, catalogue, bands, matrix, k)]
-    while bands.stop < band_count:
-        bands = range(bands.stop, min(bands.stop * _GROWTH, band_count))
-        waiting = _unsettled(waiting, found[-1], catalogue.df.where(f"band = {bands.start}"), k)
+    waiting = everyone = model.vectors("user").select("*", length, "double('-Infinity') AS floor")
+    found, done = [_score_bands(everyone, catalogue, range(1), matrix.df, k)], 1
+    while done < band_count:
+        waiting = _unsettled(waiting, found[-1], catalogue.df.where(f"band = {done}"), k)
         if not waiting.rows:
             break
-        matrix = matrix.derive(balanced_join(matrix.df, waiting.select("user_id"), ["user_id"], "left_semi"))
-        found.append(_score_bands(waiting, catalogue, bands, matrix, k))
+        reach = min(max(done * _GROWTH, everyone.rows // waiting.rows), band_count)
+        rated = balanced_join(matrix.df, waiting.select("user_id"), ["user_id"], "left_semi")
+        found.append(_score_bands(waiting, catalogue, range(done, reach), rated, k))
+        done = reach
     if len(found) == 1:
         return found[0]
     contenders = reduce(DataFrame.union, found).drop("position")
     return top_k_per_group(contenders, ["user_id"], "score DESC, business_id", k).select(*_COLUMNS)
 
 
-def _score_bands(users: Table, catalogue: Table, bands: range, matrix: Table, k: int) -> DataFrame:
+def _score_bands(users: Table, catalogue: Table, bands: range, ratings: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best of each of the bands. Users are cut into slices, and each slice meets each band."""
     tasks = task_count(users.spark, users.rows * len(bands), *_MEETINGS_PER_TASK)
     slices = math.ceil(tasks / len(bands))
     offered = catalogue.derive(catalogue.df.where(f"band >= {bands.start} AND band < {bands.stop}"))
     rated = (
-        balanced_join(matrix.df, offered.select("business_id", "band"), ["business_id"])
+        balanced_join(ratings, offered.select("business_id", "band"), ["business_id"])
         .groupBy("user_id", "band")
         .agg(*named(rated="collect_list(business_id)"))
     )
@@ -85,7 +85,7 @@ def _score_bands(users: Table, catalogue: Table, bands: range, matrix: Table, k:
         meetings = side.selectExpr(f"int((band - {bands.start}) * {slices} + slice) AS meeting", "factors", *columns)
         return meetings.repartitionById(tasks, "meeting").groupBy("meeting")
 
-    ids = dict(matrix.df.dtypes)
+    ids = dict(ratings.dtypes)
     schema = f"user_id {ids['user_id']}, position int, business_id {ids['business_id']}, score double"
     met = by_meeting(askers, "user_id", "floor", "rated").cogroup(by_meeting(offers, "business_id"))
     return store(met.applyInArrow(lambda some_users, band: best_in_band(some_users, band, k), schema)).df

@@ -1,9 +1,9 @@
 """Positions, running totals and top-k lists, without ever sorting a table or a hot group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.plans.stored import Table, store
@@ -15,45 +15,45 @@ _PLACE_BITS = 33
 def with_position(df: DataFrame, order: Sequence[Column | str], **stats: str) -> Table:
     """Number the rows from 1, in the column ``position``, by an order that has no ties."""
     ranges = _sorted_ranges(df, order, **stats)
-    return Table(_add_offsets(ranges).drop("_range"), ranges.rows, ranges.stats)
+    before = _totals_before(ranges, position="1")
+    numbered = ranges.df.selectExpr("* EXCEPT (_range, _place)", f"{before['position']} + _place AS position")
+    return Table(numbered, ranges.rows, ranges.stats)
 
 
-def with_running_totals(df: DataFrame, order: Sequence[Column | str], **totals: str) -> Table:
-    """Like ``with_position``, and add for each ``name=column`` the column's sum up to and including the row."""
+def with_running_totals(df: DataFrame, order: Sequence[Column | str], **totals: str) -> DataFrame:
+    """Add ``position`` and, for each ``name=column`` of whole numbers, the sum up to and including the row."""
     ranges = _sorted_ranges(df, order)
-    so_far = "OVER (PARTITION BY _range ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    sums = {name: f"_before_{name} + sum({column}) {so_far}" for name, column in totals.items()}
-    summed = _add_offsets(ranges, **totals).select("*", *named(**sums))
-    return Table(summed.drop("_range", *(f"_before_{name}" for name in totals)), ranges.rows)
+    totals = {"position": "1", **totals}
+    before = _totals_before(ranges, **totals)
+    so_far = "OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    sums = (f"{before[name]} + sum({column}) {so_far} AS {name}" for name, column in totals.items())
+    return ranges.df.selectExpr("* EXCEPT (_range, _place)", *sums)
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[Column | str], **stats: str) -> Table:
     """Sort by ranges and note each row's range and place. Range bounds are sampled, so the result is stored."""
-    placed = df.orderBy(*order).selectExpr(
-        "*",
-        "spark_partition_id() AS _range",
-        f"(monotonically_increasing_id() & {2**_PLACE_BITS - 1}) + 1 AS position",
-    )
-    return store(placed, last_range="max(_range)", **stats)
-
-
-def _add_offsets(ranges: Table, **totals: str) -> DataFrame:
-    """Shift positions by the rows of all earlier ranges, and attach those ranges' totals as ``_before_<name>``."""
-    if not ranges.stats["last_range"]:
-        return ranges.df.selectExpr("*", *(f"0 AS _before_{name}" for name in totals))
-    totals = {"position": "1", **totals}
-    earlier = "OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    # One row per shuffle partition, which bounds both the unpartitioned window and the broadcast.
-    offsets = (
-        ranges.df.groupBy("_range")
-        .agg(*named(**{name: f"sum({column})" for name, column in totals.items()}))
-        .selectExpr("_range", *(f"coalesce(sum({name}) {earlier}, 0) AS _before_{name}" for name in totals))
-    )
-    return (
-        ranges.df.join(F.broadcast(offsets), "_range")
-        .withColumn("position", F.expr("position + _before_position"))
-        .drop("_before_position")
-    )
+    place = f"(monotonically_increasing_id() & {2**_PLACE_BITS - 1}) + 1"
+    placed = df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", f"{place} AS _place")
+    return store(placed, last_range="coalesce(max(_range), 0)", **stats)
+
+
+def _totals_before(ranges: Table, **totals: str) -> dict[str, str]:
+    """For each named column, SQL for its sum over all ranges before a row's own.
+
+    Only one subtotal per range, that is per shuffle partition, leaves the executors.
+    """
+    last_range = ranges.stats["last_range"]
+    if not last_range:
+        return dict.fromkeys(totals, "0")
+    per_range = ranges.df.groupBy("_range").agg(*named(**{name: f"sum({column})" for name, column in totals.items()}))
+    subtotals, types = {row["_range"]: row for row in per_range.collect()}, dict(per_range.dtypes)
+
+    def lookup(name: str) -> str:
+        amounts = (int(subtotals[number][name]) if number in subtotals else 0 for number in range(last_range))
+        offsets = ",".join(map(str, accumulate(amounts, initial=0)))
+        return f"CAST(split('{offsets}', ',') AS array<{types[name]}>)[_range]"
+
+    return {name: lookup(name) for name in totals}
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:

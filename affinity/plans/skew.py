@@ -55,10 +55,10 @@ def balanced_join(
 
 
 def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool) -> DataFrame:
-    """The grid shape of each key that is too heavy for one task. The sample steers placement only."""
+    """The grid shape of each key that is too heavy for one task."""
     spark = left.sparkSession
     slice_rows, slice_pairs = SLICE_ROWS.of(spark), SLICE_PAIRS.of(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+    fraction = _sample_fraction(slice_rows)
     widest = 4 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
@@ -111,8 +111,17 @@ def with_slices(table: Table, keys: Sequence[str], by: str) -> DataFrame:
     """
     slice_rows = SLICE_ROWS.of(table.spark)
     if table.rows > slice_rows:
-        crowds = store(table.df.groupBy(*keys).agg(*named(crowd="count(*)")).where(f"crowd > {slice_rows}"))
-        if crowds.rows:
+        fraction = _sample_fraction(slice_rows)
+        sampled = table.df.sample(fraction, seed=0).groupBy(*keys).count()
+        crowded = store(sampled.where(f"count > {slice_rows * fraction}"))
+        if crowded.rows:
+            members = balanced_join(table.df, crowded, keys, "left_semi")
+            sizes = store(members.groupBy(*keys).agg(*named(crowd="count(*)")))
             slices = f"coalesce(pmod(xxhash64({by}), ceil(crowd / {slice_rows})), 0) AS slice"
-            return balanced_join(table.df, crowds, keys, "left").selectExpr("*", slices)
+            return balanced_join(table.df, sizes, keys, "left").selectExpr("*", slices)
     return table.df.selectExpr("*", "bigint(NULL) AS crowd", "0L AS slice")
+
+
+def _sample_fraction(slice_rows: int) -> float:
+    """The share of rows from which to estimate load. An estimate steers where rows go, never whether they count."""
+    return min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)

@@ -88,7 +88,7 @@ def test_positions_and_running_totals_continue_across_ranges(spark, configure, m
     totals = accumulate(n % 7 - 3 for n in order)
     expected = [(n, n % 7 - 3, place + 1, total) for place, (n, total) in enumerate(zip(order, totals))]
     assert_rows(with_position(df, [F.desc("amount"), "id"]).df, [row[:3] for row in expected])
-    assert_rows(with_running_totals(df, [F.desc("amount"), "id"], total="amount").df, expected)
+    assert_rows(with_running_totals(df, [F.desc("amount"), "id"], total="amount"), expected)
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):

@@ -93,3 +93,19 @@ def test_predictions_equal_brute_force(spark, any_scale, build, brute_force):
 def test_predictions_need_no_profiles(spark, configure, build, brute_force):
     configure(limits.PROFILE_ENTRIES.key, 0)
     assert_predicts_every_pair(spark, build, brute_force)
+
+
+@pytest.mark.parametrize(
+    "build, columns",
+    [(neighbours.user_based, ["user_id", "business_id"]), (neighbours.item_based, ["business_id", "user_id"])],
+    ids=["everyone rates one business", "one user rates everything"],
+)
+def test_a_crowd_votes_without_being_paired(spark, build, columns):
+    # 60,000 ids ask about the member -1 that they all have, which would make 3.6 billion pairs. Even ids give it
+    # 5 stars and their one other member 4; odd ids give it 3 stars and theirs 4.
+    ids = spark.range(60_000)
+    rated = ids.selectExpr("id", "stack(2, -1L, 5D - id % 2 * 2, id, 4D)").toDF(*columns, "stars")
+    predicted = build(ratings.rating_matrix(rated)).predict(rated.where(f"{columns[1]} = -1"))
+    counts = predicted.selectExpr("stars", "round(prediction, 6) AS prediction").groupBy("stars", "prediction").count()
+    expected = {neighbours.user_based: 2.5, neighbours.item_based: 3.0}[build]
+    assert_rows(counts, [(5.0, 5.0, 30_000), (3.0, expected, 30_000)])
