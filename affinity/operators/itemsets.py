@@ -15,8 +15,8 @@ from affinity.functions.aggregates import estimated_distinct_count
 from affinity.functions.expressions import named
 from affinity.kernels.eclat import mine_branches
 from affinity.operators.baskets import basket_count, basket_items, containing_baskets, itemset_support
-from affinity.operators.relational import filter_groups
-from affinity.operators.setjoins import cooccurrence_pairs, overlap_join, shared_members
+from affinity.operators.relational import count_by, filter_groups
+from affinity.operators.setjoins import matches, overlap_join, shared_members
 from affinity.plans.limits import SLICE_ROWS
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import Table, store
@@ -115,7 +115,7 @@ def extend_itemsets(itemsets: DataFrame, items: Table) -> DataFrame:
     held = real.union(given.selectExpr("itemset", "array()")).selectExpr(
         "slice(itemset, 1, size(itemset) - 1) AS stem", "element_at(itemset, -1) AS id", "member"
     )
-    unions = cooccurrence_pairs(store(held), scope=["stem"])
+    unions = count_by(matches(store(held), ["member", "stem"]), ["stem", "id_1", "id_2"], "shared")
     return unions.selectExpr("concat(stem, array(id_1, id_2)) AS itemset", "shared - 1 AS support")
 
 

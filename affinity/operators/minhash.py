@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from affinity.functions.expressions import named
 from affinity.functions.hashing import affine_hashes, salted_hashes
 from affinity.operators.dictionary import encode_ids, id_dictionary
-from affinity.operators.relational import filter_groups
-from affinity.operators.setjoins import cooccurrence_pairs, side
+from affinity.operators.relational import count_by, filter_groups
+from affinity.operators.setjoins import matches, side
 from affinity.plans.skew import balanced_join, task_count, with_slices
 from affinity.plans.stored import Table, store
 
@@ -82,7 +82,7 @@ class Signatures:
 
     def candidates(self, rows: int = 2) -> DataFrame:
         """The pairs that share a bucket, lower id first, with their number of ``shared_bands``."""
-        return cooccurrence_pairs(self.bands(rows), member=_bucket(rows)).withColumnRenamed("shared", "shared_bands")
+        return count_by(matches(self.bands(rows), _bucket(rows)), ["id_1", "id_2"], "shared_bands")
 
     def agreement(self, pairs: DataFrame) -> DataFrame:
         """Add ``signature_agreement``, the share of equal values, which estimates a pair's Jaccard similarity."""

@@ -7,10 +7,13 @@ into collections that are joined separately.
 The joins with a threshold use prefix filtering (Chaudhuri et al., 2006; Xiao et al., 2008). Put every set's
 members in one global order, rarest first. Two sets that share ``t`` members share one outside the last ``t - 1``
 of each, so only these prefixes need to meet. The most popular members come last, and their crowds are not paired.
+For a large ``t`` the prefixes are made longer and must meet several times, which weeds out chance meetings before
+the costly check of the rest (Wang et al., 2012).
 
-Pairs come out once each as ``(id_1, id_2)``, in no particular order of the two ids.
+These joins give each pair once as ``(id_1, id_2)``, in no particular order of the two ids.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from affinity.functions.expressions import named
 from affinity.functions.hashing import mask_bit
 from affinity.functions.weights import JACCARD, sums_of
-from affinity.plans.skew import balanced_join, with_slices
+from affinity.plans.limits import SLICE_PAIRS
+from affinity.plans.skew import balanced_join, crowded_groups, with_slices
 from affinity.plans.stored import Table, store
 
 PAIR = ("id_1", "id_2", "size_1", "size_2")
@@ -31,6 +35,15 @@ _MASKS = ("mask_a", "mask_b")
 _HASH_BITS = 20
 _BEYOND_ANY_RANK = 2**63 - 1
 
+# The most members that an overlap join leaves out of a set's prefix, and so has to look up for each candidate.
+_LONGEST_SUFFIX = 16
+
+# The part of the least possible overlap by which a Jaccard join lengthens a prefix.
+_EXTRA_PREFIX = 0.1
+
+# A member whose matches fill this many slices is worth the extra passes that keep them out of an aggregation.
+_SLICES_WORTH_A_HOME = 10
+
 # Filters on fractional thresholds give way by this much, so that floating-point error never drops a pair.
 _SLACK = 1e-9
 
@@ -51,17 +64,44 @@ def side(table: Table, number: int, keep: Sequence[str] = ()) -> Table:
     return table.select(*(name if name in keep else f"{name} AS {name}_{number}" for name in table.df.columns))
 
 
-def cooccurrence_pairs(
-    sets: Table, scope: Sequence[str] = (), terms: Mapping[str, str] | None = None, member: Sequence[str] = ("member",)
-) -> DataFrame:
-    """Every two sets with any member in common, lower id first, with ``shared`` and the sums of ``terms``.
+def matches(rows: Table, on: Sequence[str], partners: Table | None = None) -> DataFrame:
+    """Pair each row with every row of a higher id, in ``partners`` or its own table, that agrees on some columns.
+
+    A crowd's pairs are spread over many tasks. This is for results that list every such pair; where there is a
+    threshold, use the prefix-filtered joins.
+    """
+    spread = ["id_1"] if rows.is_small else []
+    paired = balanced_join(side(rows, 1, on).df, side(partners or rows, 2, on), on, spread_by=spread)
+    return paired.where("id_1 < id_2")
 
-    With no threshold there is nothing to prune: each pair that is formed is a row of the result. The pairs of a
-    popular member are spread over many tasks. ``member`` names the columns that make up a member.
+
+def cooccurrence_pairs(sets: Table, terms: Mapping[str, str] | None = None) -> DataFrame:
+    """Every two sets with any member in common, lower id first, with ``shared`` and ``terms`` as in ``overlap_join``.
+
+    A crowded member brings most rows of the result, and nearly all of its pairs share nothing else. So each set
+    that has crowded members makes the largest its ``home``. Two sets with the same home are listed straight from
+    the join on it, and only what else they share is aggregated.
     """
-    key = [*member, *scope]
-    matches = balanced_join(side(sets, 1, key).df, side(sets, 2, key), key, spread_by=["id_1"])
-    return matches.where("id_1 < id_2").groupBy(*scope, "id_1", "id_2").agg(*named(**sums_of(terms or {})))
+    terms = terms or {}
+
+    def summed(matched: DataFrame) -> DataFrame:
+        return matched.groupBy("id_1", "id_2").agg(*named(**sums_of(terms)))
+
+    crowded = crowded_groups(sets, ["member"], math.isqrt(_SLICES_WORTH_A_HOME * SLICE_PAIRS.of(sets.spark)))
+    if crowded is None:
+        return summed(matches(sets, ["member"]))
+
+    in_crowds = balanced_join(sets.df, crowded, ["member"])
+    homes = store(in_crowds.groupBy("id").agg(*named(home="max_by(member, (crowd, member))")))
+    housed = sets.derive(balanced_join(sets.df, homes, ["id"], "left"))
+    at_home = Table(housed.df.where("member = home"), homes.rows)
+    away = housed.where("member IS DISTINCT FROM home")
+    not_both_at_home = matches(housed, ["member"], away).unionByName(matches(away, ["member"], at_home))
+    apart = summed(not_both_at_home.where("(home_1 = home_2) IS NOT TRUE"))
+    besides = store(summed(matches(away.where("home IS NOT NULL"), ["member", "home"])))
+    together = matches(at_home, ["member"]).join(besides.joinable, ["id_1", "id_2"], "left")
+    totals = (f"{term} + nvl({name}, 0) AS {name}" for name, term in {"shared": "1", **terms}.items())
+    return apart.union(together.selectExpr("id_1", "id_2", *totals))
 
 
 def overlap_join(
@@ -75,7 +115,7 @@ def overlap_join(
     terms = terms or {}
     values = ["value"] if terms else []
     whole_set = f"OVER (PARTITION BY {', '.join([*scope, 'id', 'slice'])})"
-    last_of_prefix = f"max(IF(remaining >= {min_shared}, rank, NULL)) {whole_set}"
+    last_of_prefix = f"max(IF(remaining > least({min_shared} - 1, {_LONGEST_SUFFIX}), rank, NULL)) {whole_set}"
     ranked = store(
         _rank_members(sets, scope, whole_masks=True)
         .where(f"size >= {min_shared}")
@@ -92,6 +132,7 @@ def overlap_join(
         .where(f"{_comes_first('prefix_end')} AND {_overlap_bound('size')} >= {min_shared}")
         .groupBy(*scope, *PAIR)
         .agg(*named(**sums_of(terms)))
+        .where(f"shared + {_LONGEST_SUFFIX} >= {min_shared}")
     )
 
     # The first set's prefix ends no later than the second's, so whatever else they share lies in its suffix.
@@ -120,16 +161,19 @@ def jaccard_join(sets: Table, threshold: float, min_size: int = 1) -> DataFrame:
 
     prefixes = store(
         _rank_members(sets, (), whole_masks=False)
-        .where(f"size >= {min_size} AND remaining >= {least}D * size AND popularity > 1")
-        .select("member", "id", "size", "remaining", *_MASKS)
+        .selectExpr("*", f"floor({_EXTRA_PREFIX * least}D * size) AS extra")
+        .where(f"size >= {min_size} AND remaining + extra >= {least}D * size AND popularity > 1")
+        .select("member", "id", "size", "remaining", "extra", *_MASKS)
     )
     # The smaller set of a pair must share a larger part of itself, so a shorter prefix of it will do.
-    smaller = side(prefixes.where(f"remaining >= {2 * part}D * size"), 1, ["member"])
+    smaller = side(prefixes.where(f"remaining + extra >= {2 * part}D * size"), 1, ["member"])
     candidates = (
         balanced_join(side(prefixes, 2, ["member"]).df, smaller, ["member"], spread_by=["id_2"])
-        .where(f"{_comes_first('size')} AND {_overlap_bound('remaining')} >= {part}D * (size_1 + size_2)")
+        .where(f"{_comes_first('size')} AND {_overlap_bound('remaining')} + extra_1 >= {part}D * (size_1 + size_2)")
+        .groupBy(*PAIR, "extra_1")
+        .count()
+        .where("count > extra_1")
         .select(*PAIR)
-        .distinct()
     )
     return measure_pairs(candidates, sets).where(f"similarity >= {threshold}D")
 

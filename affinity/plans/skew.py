@@ -14,11 +14,13 @@ from affinity.plans.stored import Table, store
 # Only the heaviest keys get a grid, which bounds its broadcast. Any other key carries at most 1/10,000 of the load.
 _GRID_KEYS = 10_000
 
-# Load is measured on a sample in which a key that just fills a slice appears about this often.
+# Load is estimated from a sample in which a key at the limit appears about this often. A join needs the finer
+# sample, as a key with moderate rows can have many matches. Estimates steer where rows go, never whether they count.
+_SAMPLED_ROWS_PER_CROWD = 100
 _SAMPLED_ROWS_PER_SLICE = 4_000
 
 # Input rows that justify a task of their own in a join that multiplies rows.
-_FAN_OUT_ROWS = 5_000
+_FAN_OUT_ROWS = 1_000
 
 
 def task_count(spark: SparkSession, amount: float, least_each: float, most_each: float = math.inf) -> int:
@@ -36,8 +38,8 @@ def balanced_join(
     every cell of one grid row and a right row to every cell of one grid column, so any two meet exactly once
     (Okcan and Riedewald, 2011). Finding the hot keys reads the key columns of both sides one more time.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For a join that multiplies rows, ``spread_by``
-    names left columns by which to spread a broadcast join over the cores, as a small input would else be one task.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If two small tables multiply into many rows,
+    ``spread_by`` names left columns by which to spread that work over the cores; it would else be a single task.
     """
     on = list(on)
     if right.is_small:
@@ -58,7 +60,7 @@ def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool
     """The grid shape of each key that is too heavy for one task."""
     spark = left.sparkSession
     slice_rows, slice_pairs = SLICE_ROWS.of(spark), SLICE_PAIRS.of(spark)
-    fraction = _sample_fraction(slice_rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     widest = 4 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
@@ -104,24 +106,26 @@ def _into_cells(side: DataFrame, grids: DataFrame, on: list[str], pick: str, cop
     )
 
 
+def crowded_groups(table: Table, keys: Sequence[str], rows: int) -> Table | None:
+    """The groups of more than about ``rows`` rows with their estimated ``crowd``, or ``None`` if there are none."""
+    if table.rows <= rows:
+        return None
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / rows)
+    estimates = table.df.sample(fraction, seed=0).groupBy(*keys).agg(*named(crowd=f"count(*) / {fraction}D"))
+    crowded = store(estimates.where(f"crowd > {rows}"))
+    return crowded if crowded.rows else None
+
+
 def with_slices(table: Table, keys: Sequence[str], by: str) -> DataFrame:
     """Add ``slice``, which cuts each crowded group by a hash of ``by`` into parts that fit a task.
 
     ``crowd`` is the exact size of a crowded group. All other groups have a null ``crowd`` and the one slice 0.
     """
     slice_rows = SLICE_ROWS.of(table.spark)
-    if table.rows > slice_rows:
-        fraction = _sample_fraction(slice_rows)
-        sampled = table.df.sample(fraction, seed=0).groupBy(*keys).count()
-        crowded = store(sampled.where(f"count > {slice_rows * fraction}"))
-        if crowded.rows:
-            members = balanced_join(table.df, crowded, keys, "left_semi")
-            sizes = store(members.groupBy(*keys).agg(*named(crowd="count(*)")))
-            slices = f"coalesce(pmod(xxhash64({by}), ceil(crowd / {slice_rows})), 0) AS slice"
-            return balanced_join(table.df, sizes, keys, "left").selectExpr("*", slices)
-    return table.df.selectExpr("*", "bigint(NULL) AS crowd", "0L AS slice")
-
-
-def _sample_fraction(slice_rows: int) -> float:
-    """The share of rows from which to estimate load. An estimate steers where rows go, never whether they count."""
-    return min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+    crowded = crowded_groups(table, keys, slice_rows)
+    if crowded is None:
+        return table.df.selectExpr("*", "bigint(NULL) AS crowd", "0L AS slice")
+    members = balanced_join(table.df, crowded, keys, "left_semi")
+    sizes = store(members.groupBy(*keys).agg(*named(crowd="count(*)")))
+    slices = f"coalesce(pmod(xxhash64({by}), ceil(crowd / {slice_rows})), 0) AS slice"
+    return balanced_join(table.df, sizes, keys, "left").selectExpr("*", slices)

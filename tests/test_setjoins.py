@@ -1,9 +1,12 @@
 """The set joins against all-pairs brute force, on input with hot sets and hot members."""
 
+import random
+
 import pytest
 
 from affinity.functions.expressions import ordered_pair
 from affinity.operators.setjoins import cooccurrence_pairs, jaccard_join, overlap_join, sets_of
+from affinity.plans import limits
 from affinity.plans.stored import store
 from tests import naive
 from tests.comparison import assert_rows
@@ -22,6 +25,18 @@ def test_cooccurrence_pairs(sets, any_scale):
     assert_rows(cooccurrence_pairs(sets), [pair[:3] for pair in naive.overlaps(ROWS)])
 
 
+@pytest.mark.parametrize("slice_pairs", [1, 20], ids=["most members are crowded", "two members are crowded"])
+def test_pairs_of_crowded_members_are_listed_once(spark, configure, slice_pairs):
+    configure(limits.SLICE_PAIRS.key, slice_pairs)
+    sets = store(spark.createDataFrame(ROWS, "id string, member string")).select("*", "int(substr(member, 2)) AS value")
+    members = naive.as_sets(ROWS)
+    expected = [
+        (a, b, shared, sum(int(member[1:]) for member in members[a] & members[b]))
+        for a, b, shared, _ in naive.overlaps(ROWS)
+    ]
+    assert_rows(cooccurrence_pairs(sets, {"total": "value_1"}), expected)
+
+
 @pytest.mark.parametrize("min_shared", [1, 3, 5])
 def test_overlap_join(sets, any_scale, min_shared):
     found = overlap_join(sets, min_shared).selectExpr(*ORDERED, "shared")
@@ -51,6 +66,22 @@ def test_jaccard_join_includes_the_threshold(spark, any_scale, threshold):
     assert_rows(jaccard_join(sets, threshold).selectExpr(*ORDERED, "shared", "similarity"), expected)
 
 
+def test_large_sets_and_thresholds(spark):
+    chance = random.Random(8)
+    rows = [(i, m) for i in range(40) for m in range(3 * i, 5 * i + 120) if chance.random() < 0.8]
+    sets, pairs = sets_of(spark.createDataFrame(rows, "a int, b int"), "a", "b"), naive.overlaps(rows)
+    assert_rows(overlap_join(sets, 60).selectExpr(*ORDERED, "shared"), [pair[:3] for pair in pairs if pair[2] >= 60])
+    assert_rows(jaccard_join(sets, 0.5).selectExpr(*ORDERED), [pair[:2] for pair in pairs if pair[3] >= 0.5])
+
+
+def test_pairs_that_share_only_their_most_popular_members(spark):
+    # Every set has 40 members of its own and the same 80 others: exactly the least overlap, and as late as can be.
+    rows = spark.range(4 * 120).selectExpr("id % 4 AS a", "IF(id < 4 * 80, id DIV 4, id) AS b")
+    sets = sets_of(rows, "a", "b")
+    assert [overlap_join(sets, least).count() for least in (80, 81)] == [6, 0]
+    assert [jaccard_join(sets, least).count() for least in (0.5, 0.501)] == [6, 0]
+
+
 def test_a_member_of_every_set_is_not_expanded_into_pairs(spark):
     # 100,000 sets all hold -1, which would make five billion pairs. Each shares two more members with one twin.
     rows = spark.range(100_000).selectExpr("id AS a", "explode(array(-1, id DIV 2 * 2, id DIV 2 * 2 + 1)) AS b")
