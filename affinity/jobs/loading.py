@@ -5,9 +5,10 @@ archive. Further columns, such as a line id, are carried along.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from affinity.jobs.result import JobResult
-from affinity.operators.ratings import merge_ratings, one_rating_per_pair, with_valid_stars
+from affinity.operators.ratings import VALID_STARS, merge_ratings, one_rating_per_pair, with_valid_stars
 from affinity.plans.stored import store
 from affinity.sources import lines
 from affinity.sources.tables import SCHEMAS
@@ -54,9 +55,10 @@ class RatingStore:
         stop, leaves the same table.
         """
         batch = self._table.next_batch()
-        parsed = lines.parse_csv_lines(delivery, lines.RATING)
+        off_the_scale = F.expr(f"IF(NOT {VALID_STARS}, 'bad_stars', status)")
+        parsed = lines.parse_csv_lines(delivery, lines.RATING).withColumn("status", off_the_scale)
         rejected = lines.set_aside(f"{self._path}/deliveries/{batch}", parsed)
-        merged = store(merge_ratings(self.read(), with_valid_stars(lines.accepted(parsed)))).df
+        merged = store(merge_ratings(self.read(), lines.accepted(parsed))).df
         self._table.upsert(merged.where("outcome != 'unchanged'").drop("outcome"), batch)
         return JobResult(merged, rejected)
 

@@ -19,7 +19,7 @@ from affinity.kernels.subgraph import number_vertices, task_table
 def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove all ``alive`` edges of rows ``(src, dst, src_degree, dst_degree, alive, ...)`` and describe each removal.
 
-    The columns added are those of ``_take_apart``, the removal's ``turn``, and its gate as explained in ``_schedule``.
+    It adds the columns of ``_take_apart``, the ``turn`` of the removal, and its gate as told in ``_in_sequence``.
     """
     if edges := task_table(batches):
         edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
@@ -30,7 +30,7 @@ def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
         effects, waits_for = _take_apart(src, dst, degree, alive)
         key = _sort_key(effects["betweenness"])
-        order, gates = _schedule(np.flatnonzero(alive).tolist(), key.tolist(), waits_for.tolist())
+        order, gates = _in_sequence(np.flatnonzero(alive).tolist(), key.tolist(), waits_for.tolist())
         added = {name: values[order] for name, values in effects.items()}
         added |= {"turn": np.arange(len(order)), "gate_key": key[gates]}
         added |= {"gate_src": ids.take(src[gates]), "gate_dst": ids.take(dst[gates])}
@@ -71,7 +71,7 @@ def _take_apart(
     return {"betweenness": betweenness, "cut": cut, "src_volume": src_volume, "dst_volume": dst_volume}, waits_for
 
 
-def _schedule(edges: list[int], key: list[float], waits_for: list[int]) -> tuple[list[int], list[int]]:
+def _in_sequence(edges: list[int], key: list[float], waits_for: list[int]) -> tuple[list[int], list[int]]:
     """The removals in order, always the lowest key among those not waiting, and the gate of each.
 
     A gate is the removal of highest key in the chain that leads up to a removal, itself included. A piece elsewhere

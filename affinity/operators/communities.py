@@ -63,6 +63,11 @@ def removal_trace(graph: Graph, max_removals: int | None = None) -> DataFrame:
 
 def girvan_newman(graph: Graph, max_removals: int | None = None) -> DataFrame:
     """``(vertex, community)`` for the best division in the ``removal_trace``, each named by its smallest id."""
+    # Splitting a piece of e edges gains at most 2 e^2 - 4 m. In a large graph of small components that is a loss
+    # for every piece (the resolution limit; Fortunato and Barthélemy, 2007), so nothing needs to be removed.
+    if graph.vertices.stats["most_edges"] ** 2 < 2 * graph.edges.rows:
+        return graph.vertices.df.selectExpr("vertex", "component AS community")
+
     steps = _steps(graph, max_removals)
     ordered = _in_global_order(graph, steps)
     no_worse = ordered.where(f"total_gain >= 0 AND position <= {steps}")

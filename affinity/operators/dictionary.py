@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from affinity.functions.expressions import by_kind
 from affinity.operators.relational import count_by
 from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import Table
+from affinity.plans.stored import Table, measured
 
 
 def id_dictionary(df: DataFrame, column: str) -> Table:
@@ -47,9 +47,19 @@ class Dictionaries:
 
         return cls(of_kind("user", businesses + 1, numbered.rows - businesses), of_kind("business", 1, businesses))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Dictionaries":
+        """Read what ``save`` wrote."""
+        both = spark.read.parquet(f"{path}/dictionaries")
+        return cls(measured(both.where("kind = 'user'")), measured(both.where("kind = 'business'")))
+
+    def save(self, path: str) -> None:
+        """Write both dictionaries to ``<path>/dictionaries``, so that a later run can decode the numbers."""
+        self.entries().write.parquet(f"{path}/dictionaries", mode="overwrite")
+
     def entries(self) -> DataFrame:
-        """Both dictionaries as one table of ``(kind, id, idx)``."""
-        return self.users.df.union(self.businesses.df).drop("row_count")
+        """Both dictionaries as one table."""
+        return self.users.df.union(self.businesses.df)
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace ``user_id`` and ``business_id`` by ``user_idx`` and ``business_idx``."""

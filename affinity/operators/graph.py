@@ -1,8 +1,8 @@
 """Undirected, unweighted graphs. Edges are distinct rows ``(src, dst)`` with ``src < dst``."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named, ordered_pair
@@ -41,17 +41,13 @@ class Graph:
 
     @classmethod
     def of(cls, edges: DataFrame) -> "Graph":
-        """Store the edges and find their components."""
-        stored = store(edges.select("src", "dst"))
+        """Store edges ``(src, dst)`` and find their components. Direction, repeats and loops are ignored."""
+        links = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        stored = store(links.distinct())
         labelled = connected_components(stored)
         at_src = labelled.select("vertex AS src", "component", "component_size", "component_edges")
         return cls(labelled, stored.derive(balanced_join(stored.df, at_src, ["src"])))
 
-    def components_where(self, condition: Column | str) -> "Graph":
-        """The components that meet a condition. Row counts and statistics stay those of the whole, as bounds."""
-        kept = (replace(table, df=table.df.where(condition)) for table in (self.vertices, self.edges))
-        return Graph(*kept)
-
     def hubs(self) -> DataFrame:
         """``(component, vertex)``: each component's vertex of highest degree, ties by smallest id."""
         return self.vertices.df.groupBy("component").agg(*named(vertex="min_by(vertex, (-degree, vertex))"))
@@ -62,22 +58,25 @@ class Graph:
         return self.edges.df.where(F.col("component") == giant).select("src", "dst")
 
 
-def modularity(edges: Table, assignment: Table) -> DataFrame:
+def modularity(edges: DataFrame, assignment: Table) -> DataFrame:
     """Score a grouping ``(vertex, community)`` of all vertices (Newman and Girvan, 2004).
 
     One row per ``community``: its ``size``, ``inner_edges``, ``degree_total`` and ``contribution``, and the
     ``modularity`` that all contributions add up to.
     """
-    m = max(edges.rows, 1)
-    ends = at_both_ends(arcs(edges.df), assignment.select("vertex", "community"), "community", "other")
+    ends = at_both_ends(arcs(edges), assignment.select("vertex", "community"), "community", "other")
     per_community = ends.groupBy("community").agg(
         *named(size="count(DISTINCT src)", inner_edges="count_if(community = other) DIV 2", degree_total="count(*)")
     )
-    scored = store(
-        per_community.selectExpr("*", f"inner_edges / {m} - pow(degree_total / {2 * m}, 2) AS contribution"),
-        modularity="coalesce(sum(contribution), 0)",
+    totals = store(
+        per_community, edges="sum(degree_total) DIV 2", inner="sum(inner_edges)", squares="sum(pow(degree_total, 2))"
+    )
+    m, inner, squares = totals.stats["edges"] or 1, totals.stats["inner"] or 0, totals.stats["squares"] or 0
+    return totals.df.selectExpr(
+        "*",
+        f"inner_edges / {m} - pow(degree_total / {2 * m}, 2) AS contribution",
+        f"{inner / m - squares / (2 * m) ** 2}D AS modularity",
     )
-    return scored.df.withColumn("modularity", F.lit(scored.stats["modularity"]))
 
 
 def favourite_members(sets: Table, components: Table, k: int = 5) -> DataFrame:

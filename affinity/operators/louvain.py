@@ -2,8 +2,7 @@
 
 Nodes move to the neighbouring community that gains most. They decide at the same time, half of them per sweep
 so that neighbours do not keep trading places (Hamann et al., 2018). Then each community becomes one node and the
-smaller graph is treated likewise. Once it fits a task the last levels are finished there, and a few more sweeps
-over the original graph let single vertices correct what early merges got wrong.
+smaller graph is treated likewise. Once it fits a task the last levels are finished there.
 
 A level is a table of weighted arcs ``(src, dst, weight)``, in both directions and with loops. Its nodes are
 rows of ``(node, degree, community)``.
@@ -26,11 +25,11 @@ _CONVERGED = 0.98
 
 
 @tidy
-def louvain(edges: Table, sweeps: int = 2) -> Table:
-    """``(vertex, community)``, a community being named by its smallest id. More ``sweeps`` per level polish more."""
-    total = 2 * edges.rows
-    original = level = Table(arcs(edges.df, "1L AS weight"), total)
-    placed = nodes = level.derive(_each_alone(level))
+def louvain(edges: Table, sweeps: int = 4) -> Table:
+    """``(vertex, community)``, a community being named by its smallest id. Each level gets ``sweeps`` sweeps."""
+    level = Table(arcs(edges.df, "1L AS weight"), 2 * edges.rows)
+    placed = nodes = store(_each_alone(level), total="sum(degree)")
+    total = nodes.stats["total"] or 1
     for depth in count():
         nodes = _move(level, nodes, total, sweeps, seed=depth)
         placed = _follow(placed, nodes) if depth else nodes
@@ -42,7 +41,6 @@ def louvain(edges: Table, sweeps: int = 2) -> Table:
         if nodes.rows > _CONVERGED * before:
             break
 
-    placed = _move(original, placed, total, sweeps, seed=-1)
     names = placed.aggregate("community", name="min(node)")
     return store(balanced_join(placed.df, names, ["community"]).selectExpr("node AS vertex", "name AS community"))
 
@@ -53,7 +51,7 @@ def _each_alone(level: Table) -> DataFrame:
 
 def _move(level: Table, nodes: Table, total: int, sweeps: int, seed: int) -> Table:
     """Let the nodes choose their communities. In two consecutive sweeps each node has one turn."""
-    gain = f"weight - double(degree) * (volume - IF(own, degree, 0)) / {max(total, 1)}"
+    gain = f"weight - double(degree) * (volume - IF(own, degree, 0)) / {total}"
     for sweep in range(sweeps):
         volumes = nodes.aggregate("community", volume="sum(degree)")
         seats = nodes.derive(balanced_join(nodes.df, volumes, ["community"]))

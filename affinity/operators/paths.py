@@ -24,7 +24,10 @@ from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import store
 from affinity.plans.workspace import tidy
 
-# Work, in roots times edges, that justifies a task of its own, and the most that one should take.
+# The work of searching from some roots: each walks the edges of its component.
+_WORK = "coalesce(sum(double(component_edges)), 0)"
+
+# Work that justifies a task of its own, and the most that one should take.
 _WORK_PER_TASK = (200_000, 500_000_000)
 
 # Edges of small components that one task should take at most.
@@ -35,6 +38,9 @@ _STANDARD_ERRORS = 5
 
 _EDGE = ("src", "dst", "component", "component_size", "component_roots")
 
+# With every vertex as a root, each pair is counted from both its ends.
+_BETWEENNESS = "(forward + backward) / 2"
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -50,10 +56,7 @@ class _Search:
         if roots is None:
             marked = (t.df.selectExpr("*", "component_size AS component_roots") for t in (graph.vertices, graph.edges))
             return cls(graph, *marked, graph.vertices.stats["size_times_edges"])
-        chosen = store(
-            graph.vertices.df.join(roots.select("vertex"), "vertex", "left_semi"),
-            work="coalesce(sum(double(component_edges)), 0)",
-        )
+        chosen = store(graph.vertices.df.join(roots.select("vertex"), "vertex", "left_semi"), work=_WORK)
         counts = chosen.aggregate("component", component_roots="count(*)")
         marked = (balanced_join(table.df, counts, ["component"]) for table in (chosen, graph.edges))
         return cls(graph, *marked, chosen.stats["work"])
@@ -62,13 +65,16 @@ class _Search:
     def _limit(self) -> int:
         return SEARCH_EDGES.of(self.roots.sparkSession)
 
+    @property
+    def _all_fit(self) -> bool:
+        return self.graph.vertices.stats["most_edges"] <= self._limit
+
     def dealt_to_tasks(self) -> DataFrame:
         """The components that fit a task, partitioned for searching: their edges, and roots as rows without ``dst``."""
-        spark, limit = self.roots.sparkSession, self._limit
-        work = min(self.work, self.graph.vertices.rows * limit)
+        spark, fits = self.roots.sparkSession, f"component_edges <= {self._limit}"
+        work = self.work if self._all_fit else self.roots.where(fits).selectExpr(_WORK).first()[0]
         tasks = max(task_count(spark, work, *_WORK_PER_TASK), math.ceil(self.graph.edges.rows / _EDGES_PER_TASK))
         shares = f"least(ceil(double(component_roots) * component_edges / {max(work, 1) / tasks}D), {tasks})"
-        fits = f"component_edges <= {limit}"
         edges = self.edges.where(fits).selectExpr(*_EDGE, f"explode(sequence(0, {shares} - 1)) AS share")
         roots = self.roots.where(fits).selectExpr("vertex", "NULL", *_EDGE[2:], f"pmod(hash(vertex), {shares})")
         task = F.expr(f"int(pmod(hash(component) + share, {tasks}))")
@@ -76,10 +82,9 @@ class _Search:
 
     def oversized(self) -> tuple[DataFrame, DataFrame] | None:
         """The edges and the roots of the components that do not fit a task, if there are any."""
-        limit = self._limit
-        if self.graph.vertices.stats["most_edges"] <= limit:
+        if self._all_fit:
             return None
-        return tuple(store(df.where(f"component_edges > {limit}")).df for df in (self.edges, self.roots))
+        return tuple(store(df.where(f"component_edges > {self._limit}")).df for df in (self.edges, self.roots))
 
     def loads(self) -> DataFrame:
         """Every edge with its credits ``forward`` and ``backward``, and the sum of ``squares`` of each root's part."""
@@ -121,8 +126,7 @@ def edge_credits(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
 
 def edge_betweenness(graph: Graph) -> DataFrame:
     """``(src, dst, component, betweenness)``: over all unordered pairs, the share of shortest paths on the edge."""
-    loads = _Search.of(graph, None).loads()
-    return loads.selectExpr("src", "dst", "component", "(forward + backward) / 2 AS betweenness")
+    return _Search.of(graph, None).loads().selectExpr("src", "dst", "component", f"{_BETWEENNESS} AS betweenness")
 
 
 @tidy
@@ -167,9 +171,10 @@ def remove_top_edge(graph: Graph) -> DataFrame:
     before = store(edge_betweenness(graph), **{name: f"{top_edge}.{name}" for name in ("src", "dst", "component")})
     is_removed = (F.col("src") == before.stats["src"]) & (F.col("dst") == before.stats["dst"])
 
-    affected = graph.components_where(F.col("component") == before.stats["component"])
-    cut = replace(affected, edges=replace(affected.edges, df=affected.edges.df.where(~is_removed)))
-    after = edge_betweenness(cut).selectExpr("src", "dst", "betweenness AS changed")
+    affected = F.col("component") == before.stats["component"]
+    whole = _Search.of(graph, None)
+    cut = replace(whole, roots=whole.roots.where(affected), edges=whole.edges.where(affected & ~is_removed))
+    after = cut.loads().selectExpr("src", "dst", f"{_BETWEENNESS} AS changed")
     return (
         before.df.join(after, ["src", "dst"], "left")
         .withColumn("is_removed", is_removed)

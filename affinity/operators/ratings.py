@@ -15,6 +15,7 @@ from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
+VALID_STARS = f"stars BETWEEN {LOWEST_STARS} AND {HIGHEST_STARS}"
 
 # The guess of the mean-based and neighbour-based predictors for an id that has no ratings.
 NEUTRAL_STARS = 3.0
@@ -24,7 +25,7 @@ OTHER_KIND = {"user": "business", "business": "user"}
 
 def with_valid_stars(df: DataFrame) -> DataFrame:
     """The rows whose stars lie on the rating scale."""
-    return df.where(f"stars BETWEEN {LOWEST_STARS} AND {HIGHEST_STARS}")
+    return df.where(VALID_STARS)
 
 
 def one_rating_per_pair(ratings: DataFrame, keep: str = "max") -> DataFrame:

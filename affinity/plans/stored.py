@@ -21,7 +21,7 @@ _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommi
 class Table:
     """A DataFrame that is cheap to read again, with a proven upper bound on its number of rows.
 
-    The bound is the only ground on which the library broadcasts anything.
+    The bound is exact for a table fresh from ``store``. It is the only ground on which anything is broadcast.
     """
 
     df: DataFrame
@@ -80,3 +80,9 @@ def store(df: DataFrame, **stats: str) -> Table:
     df.observe(observation, *named(rows="count(*)", **stats)).write.options(**_WRITE_OPTIONS).parquet(path)
     observed = observation.get
     return Table(spark.read.schema(df.schema).parquet(path), observed["rows"], observed)
+
+
+def measured(df: DataFrame, **stats: str) -> Table:
+    """Like ``store``, for a DataFrame that already is a plain scan of durable files and need not be copied."""
+    observed = df.select(*named(rows="count(*)", **stats)).first().asDict()
+    return Table(df, observed["rows"], observed)

@@ -83,7 +83,7 @@ def home_state_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = home_states(visits.df.toDF("user_id", "business_id"), read_table(spark, data_dir, "businesses"))
     placed = graph.vertices(edges.df).join(homes.toDF("vertex", "state"), "vertex", "left")
     groups = store(placed.selectExpr("vertex", "coalesce(state, 'unknown') AS community"))
-    return graph.modularity(edges, groups).withColumnsRenamed({"community": "state", "size": "users"})
+    return graph.modularity(edges.df, groups).withColumnsRenamed({"community": "state", "size": "users"})
 
 
 def edge_removal_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def giant_component_communities(spark: SparkSession, data_dir: str) -> DataFrame
     """Louvain communities of the business graph's largest component, with their sizes and the overall modularity."""
     edges = store(Graph.of(_business_edges(spark, data_dir)).giant_component())
     assignment = louvain(edges)
-    scores = Table(graph.modularity(edges, assignment), assignment.rows)
+    scores = Table(graph.modularity(edges.df, assignment), assignment.rows)
     return balanced_join(assignment.df, scores, ["community"]).selectExpr(
         "vertex AS business_id", "community AS community_id", "size AS community_size", "modularity"
     )

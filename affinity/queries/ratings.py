@@ -18,13 +18,15 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense number for every user and every business of the training and test data."""
-    return Dictionaries.of(_train_and_test(spark, data_dir)).entries()
+    return Dictionaries.of(_train_and_test(spark, data_dir)).entries().drop("row_count")
 
 
 def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test rows with numbers for ids. ``Dictionaries.decode`` turns them back."""
+    """The training and test rows with numbers for ids. The dictionaries that turn them back are saved."""
     rows = _train_and_test(spark, data_dir)
-    return Dictionaries.of(rows).encode(rows).select("source", "user_idx", "business_idx", "stars")
+    ids = Dictionaries.of(rows)
+    ids.save(new_path(spark, "ids"))
+    return ids.encode(rows).select("source", "user_idx", "business_idx", "stars")
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,14 @@ def test_several_components_share_one_order_and_one_cut(spark):
     assert_rows(communities.girvan_newman(whole), best.items())
 
 
+@pytest.mark.parametrize("lone_edges", [1, 2], ids=["a split still gains", "no split can gain"])
+def test_the_resolution_limit(spark, lone_edges):
+    edges = [("a", "b"), ("b", "c"), ("c", "d")] + [(f"x{n}", f"y{n}") for n in range(lone_edges)]
+    best = naive.girvan_newman(edges)[1]
+    assert (best["a"] == best["d"]) == (lone_edges == 2)
+    assert_rows(communities.girvan_newman(graph_of(spark, edges)), best.items())
+
+
 def test_each_component_can_have_its_own_cut(spark):
     edges = random_islands(seed=7) + [("x", "y")]
     label, expected = naive.components(edges), []

@@ -32,7 +32,7 @@ def test_a_deep_path_and_a_hub_are_one_component_each(spark, any_scale):
 
 
 def test_paths_credits_and_betweenness(spark, any_scale):
-    whole = Graph.of(frame(spark, EDGES))
+    whole = Graph.of(frame(spark, [*EDGES, ("B", "A"), ("A", "A"), ("A", None)]))
     expected = [
         (root, vertex, len(found[0]) - 1, float(len(found)), sorted({path[-2] for path in found if path[1:]}))
         for (root, vertex), found in naive.all_shortest_paths(EDGES).items()
@@ -65,7 +65,7 @@ def test_removing_the_top_edge(spark, edges):
 def test_modularity(spark, any_scale):
     label = {vertex: "first" if vertex in "ABCpq" else "second" for vertex in naive.components(EDGES)}
     assignment = store(spark.createDataFrame(label.items(), "vertex string, community string"))
-    scored = graph.modularity(store(frame(spark, EDGES)), assignment).drop("contribution")
+    scored = graph.modularity(frame(spark, EDGES), assignment).drop("contribution")
     total = float(naive.modularity(EDGES, label))
     assert_rows(scored, [("first", 5, 4, 11, total), ("second", 8, 7, 17, total)])
 

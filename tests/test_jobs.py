@@ -129,7 +129,7 @@ def test_a_delivery_can_be_applied_twice(spark, run, tmp_path):
     outcome = run("merge", ["u,a,1", "u,a,2", "u,b,3", "u,c,9", "u,d,4", "u,e,?"], ...)
     expected = [("a", 2.0, "updated"), ("b", 3.0, "unchanged"), ("c", 2.0, "unchanged"), ("d", 4.0, "inserted")]
     assert_rows(outcome.rows.drop("user_id"), expected)
-    assert outcome.rejected_lines == 1
+    assert outcome.rejected_lines == 2
 
     again = ratings.apply(read_lines(spark, f"{tmp_path}/input-1"))
     assert_rows(again.rows.select("outcome").distinct(), [("unchanged",)])

@@ -41,9 +41,11 @@ def test_integer_ids_survive_encoding_and_decoding(spark):
     assert_rows(decode_ids(encode_ids(df, dictionary, "key", "n"), dictionary, "n", "key"), df.collect())
 
 
-def test_both_kinds_are_numbered_from_zero_and_decode_exactly(spark, any_scale):
+def test_both_kinds_are_numbered_from_zero_and_decode_exactly(spark, any_scale, tmp_path):
     ids = Dictionaries.of(visits(spark))
     expected = [("user", id_, idx) for idx, id_ in enumerate(["0x10", "0x2", "C", "a", "b"])]
     expected += [("business", id_, idx) for idx, id_ in enumerate("bxyz")]
-    assert_rows(ids.entries(), expected)
-    assert_rows(ids.decode(ids.encode(visits(spark))).select("user_id", "business_id"), VISITS)
+    assert_rows(ids.entries().drop("row_count"), expected)
+    ids.save(str(tmp_path))
+    decoded = Dictionaries.load(spark, str(tmp_path)).decode(ids.encode(visits(spark)))
+    assert_rows(decoded.select("user_id", "business_id"), VISITS)
