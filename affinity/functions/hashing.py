@@ -22,6 +22,6 @@ def uniform_hash(value: str, seed: int) -> str:
     return f"(shiftrightunsigned(xxhash64({value}, {seed}), 11) / {2**53}D)"
 
 
-def mask_bit(hashed: str, word: int, words: int) -> str:
-    """One 64-bit word of a mask of ``words`` words in which a non-negative hash sets a single bit."""
-    return f"IF(shiftright({hashed}, 6) % {words} = {word}, shiftleft(1L, int({hashed} & 63)), 0L)"
+def mask_bit(value: str, word: int, words: int) -> str:
+    """One 64-bit word of a mask of ``words`` words in which a value's hash sets a single bit."""
+    return f"IF(pmod(shiftright(hash({value}), 6), {words}) = {word}, shiftleft(1L, hash({value}) & 63), 0L)"

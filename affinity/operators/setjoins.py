@@ -31,8 +31,9 @@ PAIR = ("id_1", "id_2", "size_1", "size_2")
 # Each set carries a Bloom mask of its members in these 64-bit columns.
 _MASKS = ("mask_a", "mask_b")
 
-# Equally popular members are put in order by this many bits of their hash.
-_HASH_BITS = 20
+# A member's rank is unique and rises with its popularity: a logarithmic class above a serial number.
+_RANK = "shiftleft(bigint(4 * log2(popularity)), 55) + monotonically_increasing_id()"
+_HELD_TWICE = f"rank >= {1 << 55}"
 _BEYOND_ANY_RANK = 2**63 - 1
 
 # The most members that an overlap join leaves out of a set's prefix, and so has to look up for each candidate.
@@ -114,7 +115,7 @@ def overlap_join(
     """
     terms = terms or {}
     values = ["value"] if terms else []
-    whole_set = f"OVER (PARTITION BY {', '.join([*scope, 'id', 'slice'])})"
+    whole_set = f"OVER (PARTITION BY {', '.join(['id', 'slice', *scope])})"
     last_of_prefix = f"max(IF(remaining > least({min_shared} - 1, {_LONGEST_SUFFIX}), rank, NULL)) {whole_set}"
     ranked = store(
         _rank_members(sets, scope, whole_masks=True)
@@ -123,12 +124,10 @@ def overlap_join(
         .drop("crowd", "slice", "remaining")
     )
 
-    key = [*scope, "member"]
-    prefixes = ranked.where("rank <= prefix_end AND popularity > 1").select(
-        *key, "id", "size", "prefix_end", *_MASKS, *values
-    )
+    prefixes = ranked.where(f"rank <= prefix_end AND {_HELD_TWICE}")
+    first, second = side(prefixes, 1, [*scope, "rank"]), side(prefixes, 2, ["rank"])
     in_prefixes = (
-        balanced_join(side(prefixes, 1, key).df, side(prefixes, 2, key), key, spread_by=["id_1"])
+        balanced_join(first.df, second, ["rank"], spread_by=["id_1"])
         .where(f"{_comes_first('prefix_end')} AND {_overlap_bound('size')} >= {min_shared}")
         .groupBy(*scope, *PAIR)
         .agg(*named(**sums_of(terms)))
@@ -136,12 +135,12 @@ def overlap_join(
     )
 
     # The first set's prefix ends no later than the second's, so whatever else they share lies in its suffix.
-    suffixes = side(ranked.where("rank > prefix_end").select(*key, "id", *values), 1, key)
-    members = side(ranked.select(*key, "id", "true AS found", *values), 2, key)
+    suffixes = side(ranked.where("rank > prefix_end").select(*scope, "rank", "id", *values), 1, [*scope, "rank"])
+    members = side(ranked.select("rank", "id", "true AS found", *values), 2, ["rank"])
     totals = {name: f"max({name}) + nvl(sum({term}) FILTER (WHERE found_2), 0)" for name, term in terms.items()}
     return (
         in_prefixes.join(suffixes.joinable, [*scope, "id_1"], "left")
-        .join(members.joinable, [*key, "id_2"], "left")
+        .join(members.joinable, ["rank", "id_2"], "left")
         .groupBy(*scope, *PAIR)
         .agg(*named(shared="max(shared) + count(found_2)", **totals))
         .where(f"shared >= {min_shared}")
@@ -162,13 +161,13 @@ def jaccard_join(sets: Table, threshold: float, min_size: int = 1) -> DataFrame:
     prefixes = store(
         _rank_members(sets, (), whole_masks=False)
         .selectExpr("*", f"floor({_EXTRA_PREFIX * least}D * size) AS extra")
-        .where(f"size >= {min_size} AND remaining + extra >= {least}D * size AND popularity > 1")
-        .select("member", "id", "size", "remaining", "extra", *_MASKS)
+        .where(f"size >= {min_size} AND remaining + extra >= {least}D * size AND {_HELD_TWICE}")
+        .select("rank", "id", "size", "remaining", "extra", *_MASKS)
     )
     # The smaller set of a pair must share a larger part of itself, so a shorter prefix of it will do.
-    smaller = side(prefixes.where(f"remaining + extra >= {2 * part}D * size"), 1, ["member"])
+    smaller = side(prefixes.where(f"remaining + extra >= {2 * part}D * size"), 1, ["rank"])
     candidates = (
-        balanced_join(side(prefixes, 2, ["member"]).df, smaller, ["member"], spread_by=["id_2"])
+        balanced_join(side(prefixes, 2, ["rank"]).df, smaller, ["rank"], spread_by=["id_2"])
         .where(f"{_comes_first('size')} AND {_overlap_bound('remaining')} + extra_1 >= {part}D * (size_1 + size_2)")
         .groupBy(*PAIR, "extra_1")
         .count()
@@ -213,20 +212,20 @@ def shared_members(pairs: DataFrame, sets: Table, scope: Sequence[str] = ()) ->
 def _rank_members(sets: Table, scope: Sequence[str], whole_masks: bool) -> DataFrame:
     """Put the members of each set in the global order.
 
-    Adds the member's ``popularity`` and ``rank`` (low for rare members), the set's ``size``, the number of
-    members ``remaining`` from this one on, and the masks of those members or of the whole set. A set too large
-    for one task is ranked in slices, has no masks and is all prefix, which prunes less but loses nothing.
+    Replaces the member by its ``rank``, and adds the set's ``size``, the number of members ``remaining`` from this
+    one on, and the masks of those members or of the whole set. A set too large for one task is ranked in slices,
+    has no masks and is all prefix, which prunes less but loses nothing.
     """
     key = [*scope, "member"]
-    rows = balanced_join(with_slices(sets, [*scope, "id"], "member"), sets.aggregate(*key, popularity="count(*)"), key)
-    rank = f"shiftleft(popularity, {_HASH_BITS}) + pmod(xxhash64(member), {2**_HASH_BITS}) AS rank"
+    ranks = store(sets.df.groupBy(*key).agg(*named(popularity="count(*)")).select(*key, *named(rank=_RANK)))
+    rows = balanced_join(with_slices(sets, [*scope, "id"], "member"), ranks, key)
 
-    from_the_end = f"PARTITION BY {', '.join([*scope, 'id', 'slice'])} ORDER BY rank DESC, member ROWS"
+    from_the_end = f"PARTITION BY {', '.join(['id', 'slice', *scope])} ORDER BY rank DESC ROWS"
     so_far = f"OVER ({from_the_end} UNBOUNDED PRECEDING)"
     overall = f"OVER ({from_the_end} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     masked = overall if whole_masks else so_far
-    return rows.selectExpr("*", rank).selectExpr(
-        "*",
+    return rows.selectExpr(
+        "* EXCEPT (member)",
         f"coalesce(crowd, count(*) {overall}) AS size",
         f"coalesce(crowd, count(*) {so_far}) AS remaining",
         *(

@@ -2,9 +2,11 @@
 
 import importlib
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,3 +100,8 @@ def test_query(results, data_dir, name):
         expected = duckdb_over(data_dir).execute(STATEMENTS[name])
         assert columns == [column[0] for column in expected.description]
         assert_rows(rows, expected.fetchall())
+
+
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parent.parent / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == QUERIES.keys()
