@@ -5,6 +5,7 @@ For mining, baskets stay rows: ``basket_items`` keeps each item as the set of th
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from affinity.operators.setjoins import set_sizes, sets_of
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 
+# Itemsets are joined and grouped by a 128-bit fingerprint, so that a long one is not copied for each of its items.
+_FINGERPRINT = {"_hash_1": "xxhash64(1, itemset)", "_hash_2": "xxhash64(2, itemset)"}
+
 
 def basket_items(df: DataFrame, key: str, item: str, by: Sequence[str] = ()) -> Table:
     """The miners' input: distinct rows with the item as ``id`` and the basket as ``member``, within groups ``by``."""
@@ -61,14 +65,14 @@ def containing_baskets(itemsets: DataFrame, items: Table) -> DataFrame:
     """Repeat each row of ``itemsets`` for every ``basket`` that holds all of its ``itemset``."""
     given = _stored_itemsets(itemsets)
     held = _containing(given, items).withColumnRenamed("member", "basket")
-    return balanced_join(held if given.is_small else store(held).df, given, ["itemset"])
+    return balanced_join(held if given.is_small else store(held).df, given, list(_FINGERPRINT)).drop(*_FINGERPRINT)
 
 
 def itemset_support(itemsets: DataFrame, items: Table) -> DataFrame:
     """Add ``support``, the exact number of baskets that hold a row's ``itemset``, zero included."""
     given = _stored_itemsets(itemsets)
-    supports = given.derive(_containing(given, items).groupBy("itemset").agg(*named(support="count(*)")))
-    return lookup_or_default(given.df, supports, ["itemset"], {"support": 0})
+    supports = given.derive(_containing(given, items).groupBy(*_FINGERPRINT).agg(*named(support="count(*)")))
+    return lookup_or_default(given.df, supports, list(_FINGERPRINT), {"support": 0}).drop(*_FINGERPRINT)
 
 
 def filter_by_support(itemsets: DataFrame, items: Table, support: int) -> DataFrame:
@@ -78,25 +82,30 @@ def filter_by_support(itemsets: DataFrame, items: Table, support: int) -> DataFr
 
 def _stored_itemsets(itemsets: DataFrame) -> Table:
     """Store itemsets, bounded by their number of items, which is what broadcasting or exploding them costs."""
-    stored = store(itemsets, items="coalesce(sum(size(itemset)), 0)")
+    stored = store(itemsets.select("*", *named(**_FINGERPRINT)), items="coalesce(sum(size(itemset)), 0)")
     return Table(stored.df, stored.stats["items"])
 
 
 def _containing(itemsets: Table, items: Table) -> DataFrame:
-    """``(itemset, member)`` for each distinct itemset and each basket that holds it.
+    """The fingerprint of each distinct itemset, with each basket that holds it as ``member``.
 
     Only the baskets of an itemset's rarest item are tried, so a popular item does not drag in its crowd.
     """
-    wanted = itemsets.df.selectExpr("itemset", "explode(itemset) AS id")
-    supported = lookup_or_default(wanted, set_sizes(items), ["id"], {"size": 0})
-    rarest = itemsets.derive(supported.groupBy("itemset").agg(*named(id="min_by(id, (size, id))")))
-    tried = balanced_join(items.df, rarest, ["id"])
+    wanted = itemsets.df.selectExpr(*_FINGERPRINT, "itemset", "posexplode(itemset) AS (place, id)")
+    wanted = wanted.withColumn("itemset", F.expr("IF(place = 0, itemset, NULL)"))
+    rarest = (
+        lookup_or_default(wanted, set_sizes(items), ["id"], {"size": 0})
+        .groupBy(*_FINGERPRINT)
+        .agg(*named(id="min_by(id, (size, id))", itemset="max(itemset)"))
+    )
     return (
-        tried.selectExpr("itemset", "member", "explode_outer(array_remove(itemset, id)) AS id")
+        balanced_join(items.df, replace(itemsets.derive(rarest), rows=itemsets.rows), ["id"])
+        .selectExpr(*_FINGERPRINT, "member", "size(itemset) - 1 AS needed", "array_remove(itemset, id) AS others")
+        .selectExpr("* EXCEPT (others)", "explode_outer(others) AS id")
         .join(items.select("id", "member", "true AS found").joinable, ["id", "member"], "left")
-        .where("found OR id IS NULL")
-        .groupBy("itemset", "member")
-        .agg(*named(others="count(found)"))
-        .where("others = size(itemset) - 1")
-        .drop("others")
+        .where("found OR needed = 0")
+        .groupBy(*_FINGERPRINT, "member", "needed")
+        .agg(*named(found="count(found)"))
+        .where("found = needed")
+        .drop("needed", "found")
     )

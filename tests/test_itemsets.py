@@ -94,6 +94,13 @@ def test_containment(spark, items, any_scale):
     assert_rows(baskets.filter_by_support(bundles, items, len(holders[1])).select("n"), [(0,), (1,), (2,)])
 
 
+def test_a_very_long_itemset(spark):
+    rows = spark.range(1, 60_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    everything = spark.sql("SELECT sequence(0L, 29999L) AS itemset")
+    holders = baskets.containing_baskets(everything, baskets.basket_items(rows, "basket", "item"))
+    assert_rows(holders.select("basket"), [(1,)])
+
+
 def test_common_itemsets_stay_within_their_error(spark, data_root):
     connection = duckdb_over(f"{data_root}/sf0.1")
     (users,) = connection.execute(f"WITH {VISITS} SELECT count(DISTINCT user_id) FROM visits").fetchone()
