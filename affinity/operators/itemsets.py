@@ -25,6 +25,12 @@ from affinity.plans.workspace import tidy
 # Rows of branches that justify a mining task of their own, and the most that one should take.
 _BRANCH_ROWS_PER_TASK = (20_000, 1_000_000)
 
+# Infrequent items are removed in a pass of their own if that leaves less than this share of the rows.
+_WORTH_FILTERING = 0.5
+
+# Baskets are counted in this many disjoint shards, whose sketches merge in parallel and whose errors average out.
+_SKETCH_SHARDS = 64
+
 
 @tidy
 def frequent_itemsets(
@@ -49,8 +55,12 @@ def frequent_itemsets(
         itemset = f"sort_array(concat(array({', '.join(stem)}), {tail}))"
         return df.selectExpr(*by, f"{itemset} AS itemset", f"size({itemset}) AS size", f"{count} AS support")
 
-    singles = items.df.groupBy(*by, "min_support", "id").count().where("count >= min_support")
-    found = [as_result(singles, "array(id)", "count")]
+    counts = items.df.groupBy(*by, "min_support", "id").count()
+    singles = store(counts.where("count >= min_support"), held="coalesce(sum(count), 0)")
+    if singles.stats["held"] < _WORTH_FILTERING * items.rows:
+        items = store(balanced_join(items.df, singles, [*by, "id"], "left_semi"))
+
+    found = [as_result(singles.df, "array(id)", "count")]
     while items is not None:
         scope = [*by, "min_support", *stem]
         pairs = store(overlap_join(items, "min_support", scope), occurrences="coalesce(sum(shared), 0)")
@@ -154,11 +164,12 @@ def son_candidates(items: Table, support: int, chunk: str) -> DataFrame:
 def common_itemsets(df: DataFrame, key: str, item: str, min_share: float) -> DataFrame:
     """The itemsets held by about ``min_share`` of all baskets or more, with their estimated ``share``.
 
-    The number of baskets comes from a sketch with a standard error of 0.1%, and items with too few rows are
+    The number of baskets comes from sketches with a standard error of 0.1%, and items with too few rows are
     dropped before repeats are removed. So only the rows of the few popular items are ever shuffled.
     """
     rows = df.select(key, item).dropna()
-    total = max(rows.select(estimated_distinct_count(key, "baskets", precision=20)).first().baskets, 1)
+    shards = rows.groupBy(F.expr(f"pmod(hash({key}), {_SKETCH_SHARDS})")).agg(estimated_distinct_count(key, "baskets"))
+    total = shards.selectExpr("sum(baskets)").first()[0] or 1
     support = max(math.ceil(min_share * total), 1)
     popular = basket_items(filter_groups(rows, [item], support), key, item)
     return frequent_itemsets(popular, support).selectExpr("itemset", "size", f"least(support / {total}, 1) AS share")

@@ -50,9 +50,9 @@ _SLACK = 1e-9
 
 
 def sets_of(df: DataFrame, set_col: str, member_col: str, scope: Sequence[str] = ()) -> Table:
-    """The distinct ``(id, member)`` rows of two columns, without nulls."""
+    """The distinct ``(id, member)`` rows of two columns, with their scope. Rows with any null drop out."""
     rows = df.select(*scope, set_col, member_col).toDF(*scope, "id", "member")
-    return store(rows.where("id IS NOT NULL AND member IS NOT NULL").distinct())
+    return store(rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns)).distinct())
 
 
 def set_sizes(sets: Table) -> Table:

@@ -35,7 +35,7 @@ def test_repeated_rows_count_towards_a_large_basket(spark):
     assert_rows(baskets.large_basket_items(df, "basket", "item", more_than=2).df, [("a", "u4"), ("d", "u4")])
 
 
-@pytest.mark.parametrize("support", [1, 4, 31])
+@pytest.mark.parametrize("support", [1, 4, 20, 31])
 def test_frequent_itemsets(items, support):
     assert_rows(itemsets.frequent_itemsets(items, support), expected_itemsets(BASKETS.values(), support))
 
