@@ -138,8 +138,9 @@ def top_states(reviews: DataFrame, businesses: DataFrame, k: int = 5) -> DataFra
 
 def summary_by_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """The totals of ``review_summary`` for each state."""
+    narrow = with_characters(with_both_ids(reviews)).select("user_id", "business_id", "stars", "useful", "characters")
     return (
-        in_each_state(with_characters(with_both_ids(reviews)), businesses)
+        in_each_state(narrow, businesses)
         .groupBy("state")
         .agg(
             aggregates.review_count(),

@@ -92,14 +92,15 @@ def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool
 def _into_cells(side: DataFrame, grids: DataFrame, on: list[str], pick: str, copy: str) -> DataFrame:
     """Place rows along one grid axis and copy them along the other.
 
-    The place is a hash of the row, not a random number, so a task that is run again sends it to the same cell.
+    The place is a hash of the row and its input partition. That spreads even exact copies, and unlike a random
+    number it sends a row to the same cell when its task is run again.
     """
     content = ", ".join(f"`{field.name}`" for field in side.schema if not isinstance(field.dataType, MapType))
     return (
         side.join(F.broadcast(grids), on, "left")
         .selectExpr(
             "*",
-            f"int(pmod(xxhash64({content}), coalesce({pick}s, 1))) AS {pick}",
+            f"int(pmod(xxhash64({content}, spark_partition_id()), coalesce({pick}s, 1))) AS {pick}",
             f"explode(sequence(0, coalesce({copy}s, 1) - 1)) AS {copy}",
         )
         .drop("_grid_rows", "_grid_columns")

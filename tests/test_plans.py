@@ -56,12 +56,13 @@ def test_balanced_join_equals_a_plain_join(spark, any_scale, how):
     assert_rows(balanced_join(left, store(right), ["key"], how), left.join(right, "key", how).collect())
 
 
-def test_balanced_join_spreads_a_hot_key(spark, configure):
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
+def test_balanced_join_spreads_a_hot_key(spark, configure, payload):
     configure(limits.BROADCAST_ROWS.key, 0)
     configure(limits.SLICE_ROWS.key, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
-    left = spark.range(6_000).selectExpr("IF(id % 10 = 0, id, -1) AS key", "id")
+    left = spark.range(6_000, numPartitions=60).selectExpr("IF(id % 10 = 0, id, -1) AS key", payload)
     joined = balanced_join(left, store(spark.range(-1, 6_000).toDF("key")), ["key"])
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 6_000
