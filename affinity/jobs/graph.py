@@ -9,7 +9,7 @@ from affinity.operators.communities import girvan_newman, list_communities
 from affinity.operators.graph import Graph, cooccurrence_graph
 from affinity.operators.paths import edge_betweenness
 from affinity.operators.relational import rank_by
-from affinity.operators.setjoins import sets_of
+from affinity.operators.sets import sets_of
 from affinity.plans.workspace import tidy
 from affinity.sources import lines
 from affinity.sources.reports import write_communities, write_edge_scores

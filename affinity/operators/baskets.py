@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.operators.relational import lookup_or_default
-from affinity.operators.setjoins import set_sizes, sets_of
+from affinity.operators.sets import set_sizes, sets_of
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 

@@ -14,7 +14,7 @@ from affinity.plans.stored import Table, store
 
 
 def cooccurrence_graph(sets: Table, min_shared: int) -> DataFrame:
-    """``(src, dst, shared)``: link two ids of ``setjoins.sets_of`` that share at least ``min_shared`` members."""
+    """``(src, dst, shared)``: link two ids of ``sets.sets_of`` that share at least ``min_shared`` members."""
     return overlap_join(sets, min_shared).selectExpr(*ordered_pair("src", "dst"), "shared")
 
 

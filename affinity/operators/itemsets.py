@@ -15,8 +15,10 @@ from affinity.functions.aggregates import estimated_distinct_count
 from affinity.functions.expressions import named
 from affinity.kernels.eclat import mine_branches
 from affinity.operators.baskets import basket_count, basket_items, containing_baskets, itemset_support
+from affinity.operators.cooccurrence import matches
 from affinity.operators.relational import count_by, filter_groups
-from affinity.operators.setjoins import matches, overlap_join, shared_members
+from affinity.operators.setjoins import overlap_join
+from affinity.operators.sets import shared_members
 from affinity.plans.limits import SLICE_ROWS
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import Table, store

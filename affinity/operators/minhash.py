@@ -1,6 +1,6 @@
 """MinHash signatures (Broder, 1997) and locality-sensitive hashing by bands (Indyk and Motwani, 1998).
 
-Sets are the ``(id, member)`` rows of ``setjoins.sets_of``.
+Sets are the ``(id, member)`` rows of ``sets.sets_of``.
 """
 
 from dataclasses import dataclass
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named
 from affinity.functions.hashing import affine_hashes, salted_hashes
+from affinity.operators.cooccurrence import matches
 from affinity.operators.dictionary import encode_ids, id_dictionary
 from affinity.operators.relational import count_by, filter_groups
-from affinity.operators.setjoins import matches, side
+from affinity.operators.sets import side
 from affinity.plans.skew import balanced_join, task_count, with_slices
 from affinity.plans.stored import Table, store
 

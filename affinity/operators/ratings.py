@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import by_kind, named, ordered_pair
 from affinity.functions.weights import COSINE, COSINE_TERMS, DEVIATION, LEAVE_ONE_OUT_DEVIATION, sums_of
+from affinity.operators.cooccurrence import cooccurrence_pairs
 from affinity.operators.relational import lookup_or_default, with_both_ids
-from affinity.operators.setjoins import cooccurrence_pairs, overlap_join, shared_members
-from affinity.operators.similarity import with_sizes
+from affinity.operators.setjoins import overlap_join
+from affinity.operators.sets import shared_members, with_sizes
 from affinity.plans.ordering import top_k_per_group
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store

@@ -1,33 +1,25 @@
-"""Joins between sets, the common ground of itemset mining, similarity, rating weights and graph building.
+"""Exact self-joins of ``sets`` by a threshold on their overlap or on their Jaccard similarity.
 
-A collection of sets is a ``Table`` of distinct ``(id, member)`` rows, perhaps with a ``value``. Sets are never
-packed into arrays, so one may hold any share of all rows. ``scope`` names further columns that divide the rows
-into collections that are joined separately.
-
-The joins with a threshold use prefix filtering (Chaudhuri et al., 2006; Xiao et al., 2008). Put every set's
-members in one global order, rarest first. Two sets that share ``t`` members share one outside the last ``t - 1``
-of each, so only these prefixes need to meet. The most popular members come last, and their crowds are not paired.
-For a large ``t`` the prefixes are made longer and must meet several times, which weeds out chance meetings before
-the costly check of the rest (Wang et al., 2012).
+Both use prefix filtering (Chaudhuri et al., 2006; Xiao et al., 2008). Put every set's members in one global order,
+rarest first. Two sets that share ``t`` members share one outside the last ``t - 1`` of each, so only these prefixes
+need to meet. The most popular members come last, and their crowds are not paired. For a large ``t`` the prefixes
+are made longer and must meet several times, which weeds out chance meetings before the costly check of the rest
+(Wang et al., 2012).
 
 These joins give each pair once as ``(id_1, id_2)``, in no particular order of the two ids.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.functions.hashing import mask_bit
-from affinity.functions.weights import JACCARD, sums_of
-from affinity.plans.limits import SLICE_PAIRS
-from affinity.plans.skew import balanced_join, crowded_groups, with_slices
+from affinity.functions.weights import sums_of
+from affinity.operators.sets import PAIR, measure_pairs, side
+from affinity.plans.skew import balanced_join, with_slices
 from affinity.plans.stored import Table, store
 
-PAIR = ("id_1", "id_2", "size_1", "size_2")
-
 # Each set carries a Bloom mask of its members in these 64-bit columns.
 _MASKS = ("mask_a", "mask_b")
 
@@ -42,69 +34,10 @@ _LONGEST_SUFFIX = 16
 # The part of the least possible overlap by which a Jaccard join lengthens a prefix.
 _EXTRA_PREFIX = 0.1
 
-# A member whose matches fill this many slices is worth the extra passes that keep them out of an aggregation.
-_SLICES_WORTH_A_HOME = 10
-
 # Filters on fractional thresholds give way by this much, so that floating-point error never drops a pair.
 _SLACK = 1e-9
 
 
-def sets_of(df: DataFrame, set_col: str, member_col: str, scope: Sequence[str] = ()) -> Table:
-    """The distinct ``(id, member)`` rows of two columns, with their scope. Rows with any null drop out."""
-    rows = df.select(*scope, set_col, member_col).toDF(*scope, "id", "member")
-    return store(rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns)).distinct())
-
-
-def set_sizes(sets: Table) -> Table:
-    """``(id, size)`` for every set."""
-    return sets.aggregate("id", size="count(*)")
-
-
-def side(table: Table, number: int, keep: Sequence[str] = ()) -> Table:
-    """The table as one side of a pair: all columns but those in ``keep`` get the suffix ``_1`` or ``_2``."""
-    return table.select(*(name if name in keep else f"{name} AS {name}_{number}" for name in table.df.columns))
-
-
-def matches(rows: Table, on: Sequence[str], partners: Table | None = None) -> DataFrame:
-    """Pair each row with every row of a higher id, in ``partners`` or its own table, that agrees on some columns.
-
-    A crowd's pairs are spread over many tasks. This is for results that list every such pair; where there is a
-    threshold, use the prefix-filtered joins.
-    """
-    spread = ["id_1"] if rows.is_small else []
-    paired = balanced_join(side(rows, 1, on).df, side(partners or rows, 2, on), on, spread_by=spread)
-    return paired.where("id_1 < id_2")
-
-
-def cooccurrence_pairs(sets: Table, terms: Mapping[str, str] | None = None) -> DataFrame:
-    """Every two sets with any member in common, lower id first, with ``shared`` and ``terms`` as in ``overlap_join``.
-
-    A crowded member brings most rows of the result, and nearly all of its pairs share nothing else. So each set
-    that has crowded members makes the largest its ``home``. Two sets with the same home are listed straight from
-    the join on it, and only what else they share is aggregated.
-    """
-    terms = terms or {}
-
-    def summed(matched: DataFrame) -> DataFrame:
-        return matched.groupBy("id_1", "id_2").agg(*named(**sums_of(terms)))
-
-    crowded = crowded_groups(sets, ["member"], math.isqrt(_SLICES_WORTH_A_HOME * SLICE_PAIRS.of(sets.spark)))
-    if crowded is None:
-        return summed(matches(sets, ["member"]))
-
-    in_crowds = balanced_join(sets.df, crowded, ["member"])
-    homes = store(in_crowds.groupBy("id").agg(*named(home="max_by(member, (crowd, member))")))
-    housed = sets.derive(balanced_join(sets.df, homes, ["id"], "left"))
-    at_home = Table(housed.df.where("member = home"), homes.rows)
-    away = housed.where("member IS DISTINCT FROM home")
-    not_both_at_home = matches(housed, ["member"], away).unionByName(matches(away, ["member"], at_home))
-    apart = summed(not_both_at_home.where("(home_1 = home_2) IS NOT TRUE"))
-    besides = store(summed(matches(away.where("home IS NOT NULL"), ["member", "home"])))
-    together = matches(at_home, ["member"]).join(besides.joinable, ["id_1", "id_2"], "left")
-    totals = (f"{term} + nvl({name}, 0) AS {name}" for name, term in {"shared": "1", **terms}.items())
-    return apart.union(together.selectExpr("id_1", "id_2", *totals))
-
-
 def overlap_join(
     sets: Table, min_shared: int | str, scope: Sequence[str] = (), terms: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -177,38 +110,6 @@ def jaccard_join(sets: Table, threshold: float, min_size: int = 1) -> DataFrame:
     return measure_pairs(candidates, sets).where(f"similarity >= {threshold}D")
 
 
-def measure_pairs(pairs: DataFrame, sets: Table) -> DataFrame:
-    """``shared`` and the Jaccard ``similarity`` for distinct ``PAIR`` rows. Pairs that share nothing drop out."""
-    counted = shared_members(pairs, sets).groupBy(*PAIR).agg(*named(shared="count(*)"))
-    return counted.selectExpr("*", f"{JACCARD} AS similarity")
-
-
-def shared_members(pairs: DataFrame, sets: Table, scope: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row of ``pairs``, which has the ``PAIR`` columns, for every ``member`` of both its sets.
-
-    The smaller set is walked and looked up in the larger, so a huge set costs only what its partner holds. If
-    the sets have values, these come along as ``value_1`` and ``value_2``.
-    """
-    values = ["value"] if "value" in sets.df.columns else []
-    sets = sets.select(*scope, "id", "member", *values)
-    first_is_smaller = "size_1 <= size_2"
-    smaller = pairs.selectExpr("*", f"IF({first_is_smaller}, id_1, id_2) AS id")
-    if sets.is_small:
-        walked = smaller.join(sets.joinable, [*scope, "id"])
-    else:
-        walked = balanced_join(sets.df, store(smaller), [*scope, "id"])
-
-    key = [*scope, "id", "member"]
-    probes = walked.withColumn("id", F.expr(f"IF({first_is_smaller}, id_2, id_1)"))
-    if not values:
-        return probes.join(sets.joinable, key, "left_semi").drop("id")
-    return probes.join(sets.select(*key, "value AS found").joinable, key).selectExpr(
-        "* EXCEPT (id, value, found)",
-        f"IF({first_is_smaller}, value, found) AS value_1",
-        f"IF({first_is_smaller}, found, value) AS value_2",
-    )
-
-
 def _rank_members(sets: Table, scope: Sequence[str], whole_masks: bool) -> DataFrame:
     """Put the members of each set in the global order.
 

@@ -1,6 +1,6 @@
 """Jaccard similarity between sets, such as the raters of businesses or the businesses of users.
 
-Sets are the ``(id, member)`` rows of ``setjoins.sets_of``.
+Sets are the ``(id, member)`` rows of ``sets.sets_of``.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from affinity.functions.weights import JACCARD
 from affinity.operators.components import connected_components
 from affinity.operators.minhash import Signatures
 from affinity.operators.relational import lookup_or_default
-from affinity.operators.setjoins import PAIR, jaccard_join, measure_pairs, set_sizes, side
+from affinity.operators.setjoins import jaccard_join
+from affinity.operators.sets import PAIR, measure_pairs, side, with_sizes
 from affinity.plans.concurrency import concurrently
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
@@ -39,14 +40,6 @@ def lsh_similar_pairs(sets: Table, threshold: float = 0.5, bands: int = 51, rows
     return measured.where(f"similarity >= {threshold}D").select("id_1", "id_2", "shared", "similarity")
 
 
-def with_sizes(pairs: DataFrame, sets: Table) -> DataFrame:
-    """Add ``size_1`` and ``size_2`` to rows with ``id_1`` and ``id_2``. An unknown id is an empty set."""
-    sizes = set_sizes(sets)
-    for number in (1, 2):
-        pairs = lookup_or_default(pairs, side(sizes, number), [f"id_{number}"], {f"size_{number}": 0})
-    return pairs
-
-
 def jaccard(pairs: DataFrame, sets: Table) -> DataFrame:
     """Add the sizes, ``shared`` and ``similarity`` to every given row with ``id_1`` and ``id_2``."""
     sized = store(with_sizes(pairs, sets))

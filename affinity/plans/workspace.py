@@ -11,7 +11,7 @@ from typing import ParamSpec, TypeVar
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.sources.filesystem import hadoop_path
+from affinity.plans.filesystem import hadoop_path
 
 _Arguments = ParamSpec("_Arguments")
 _Result = TypeVar("_Result")

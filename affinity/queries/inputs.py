@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from affinity.operators.baskets import as_itemsets, basket_items
 from affinity.operators.ratings import rating_matrix, with_valid_stars
-from affinity.operators.setjoins import sets_of
+from affinity.operators.sets import sets_of
 from affinity.plans.stored import Table
 from affinity.sources.tables import read_table
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.operators import baskets, itemsets
+from affinity.operators.cooccurrence import cooccurrence_pairs
 from affinity.operators.relational import distinct_interactions, filter_groups
 from affinity.operators.reviews import in_each_state
-from affinity.operators.setjoins import cooccurrence_pairs
 from affinity.plans.stored import store
 from affinity.queries import inputs
 from affinity.sources.tables import read_table

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from affinity.functions.expressions import named
+from affinity.plans.filesystem import finished_folders
 from affinity.plans.stored import store
-from affinity.sources.filesystem import finished_folders
 
 
 class AppendTable:

@@ -5,7 +5,9 @@ import random
 import pytest
 
 from affinity.functions.expressions import ordered_pair
-from affinity.operators.setjoins import cooccurrence_pairs, jaccard_join, overlap_join, sets_of
+from affinity.operators.cooccurrence import cooccurrence_pairs
+from affinity.operators.setjoins import jaccard_join, overlap_join
+from affinity.operators.sets import sets_of
 from affinity.plans import limits
 from affinity.plans.stored import store
 from tests import naive

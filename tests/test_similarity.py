@@ -5,7 +5,7 @@ import pytest
 from affinity.functions.hashing import AFFINE_MULTIPLIERS
 from affinity.operators import similarity
 from affinity.operators.minhash import Signatures, minhash
-from affinity.operators.setjoins import sets_of
+from affinity.operators.sets import sets_of
 from tests import naive
 from tests.comparison import assert_rows
 
