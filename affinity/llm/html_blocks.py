@@ -32,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe a page's layout or topic, such as has-sidebar, and not the element that bears them.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,11 +58,12 @@ class Block:
 
 
 def parse_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page in order. Unclosed and stray tags are tolerated as browsers do."""
+    """The non-empty blocks of a page in order. Unclosed, stray and cut-off tags are tolerated as browsers do."""
     parser = _BlockParser()
     # Browsers read a marked section as a comment, while some versions of the standard parser fail on it.
     parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     return parser.finish()
 
 
