@@ -83,7 +83,7 @@ def filter_by_support(itemsets: DataFrame, items: Table, support: int) -> DataFr
 def _stored_itemsets(itemsets: DataFrame) -> Table:
     """Store itemsets, bounded by their number of items, which is what broadcasting or exploding them costs."""
     stored = store(itemsets.select("*", *named(**_FINGERPRINT)), items="coalesce(sum(size(itemset)), 0)")
-    return Table(stored.df, stored.stats["items"])
+    return replace(stored, rows=stored.stats["items"])
 
 
 def _containing(itemsets: Table, items: Table) -> DataFrame:

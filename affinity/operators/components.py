@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from affinity.functions.expressions import named, ordered_pair
 from affinity.kernels.subgraph import pieces_in_task
 from affinity.plans.limits import CONTRACTED_EDGES
-from affinity.plans.skew import balanced_join
+from affinity.plans.skew import balanced_join, balanced_lookups
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
@@ -23,15 +23,16 @@ def arcs(edges: DataFrame, *others: str) -> DataFrame:
 
 def at_both_ends(edges: DataFrame, values: Table, src_name: str, dst_name: str) -> DataFrame:
     """Look up both ends of each edge in a table whose two columns are a vertex and its value."""
-    for end, name in (("src", src_name), ("dst", dst_name)):
-        edges = balanced_join(edges, Table(values.df.toDF(end, name), values.rows), [end])
-    return edges
+    names = {"src": src_name, "dst": dst_name}
+    return balanced_lookups(edges, {end: values.like(values.df.toDF(end, name)) for end, name in names.items()})
 
 
 @tidy
-def connected_components(edges: Table) -> Table:
+def connected_components(edges: Table, vertices: DataFrame | None = None) -> Table:
     """``(vertex, degree, component, component_size, component_edges)``; a component is named by its smallest id.
 
+    Each ``vertex`` in ``vertices`` that has no edge is a component by itself, of degree 0.
+
     ``stats`` holds the number of ``components``, the ``most_edges`` in one, and the sums over all components of
     ``size_times_edges`` and of ``squared_edges``.
     """
@@ -42,13 +43,17 @@ def connected_components(edges: Table) -> Table:
         steps.append(leaders)
         merged = at_both_ends(edges.df, leaders.select("vertex", "leader"), "id_1", "id_2")
         contracted = merged.where("id_1 != id_2").selectExpr(*ordered_pair("src", "dst")).distinct()
-        edges = Table(contracted, edges.rows) if edges.rows <= limit else store(contracted)
+        edges = edges.like(contracted) if edges.rows <= limit else store(contracted)
 
-    labels = Table(label_within_partitions(edges.df.coalesce(1)), 2 * edges.rows)
+    labels = edges.like(label_within_partitions(edges.df.coalesce(1)), times=2)
     for leaders in reversed(steps):
         followed = balanced_join(leaders.df, labels.select("vertex AS leader", "label"), ["leader"], "left")
         labels = leaders.derive(followed.selectExpr("vertex", "degree", "coalesce(label, leader) AS label"))
 
+    if vertices is not None:
+        isolated = vertices.select("vertex").dropna().distinct().join(labels.joinable, "vertex", "left_anti")
+        labels = store(labels.df.union(isolated.selectExpr("vertex", "0L", "vertex")))
+
     totals = labels.aggregate(
         "label", component="min(vertex)", component_size="count(*)", component_edges="sum(degree) DIV 2"
     )

@@ -45,7 +45,7 @@ def cooccurrence_pairs(sets: Table, terms: Mapping[str, str] | None = None) -> D
     in_crowds = balanced_join(sets.df, crowded, ["member"])
     homes = store(in_crowds.groupBy("id").agg(*named(home="max_by(member, (crowd, member))")))
     housed = sets.derive(balanced_join(sets.df, homes, ["id"], "left"))
-    at_home = Table(housed.df.where("member = home"), homes.rows)
+    at_home = homes.like(housed.df.where("member = home"))
     away = housed.where("member IS DISTINCT FROM home")
     not_both_at_home = matches(housed, ["member"], away).unionByName(matches(away, ["member"], at_home))
     apart = summed(not_both_at_home.where("(home_1 = home_2) IS NOT TRUE"))

@@ -1,13 +1,13 @@
 """Dense numbers for ids: 0 to n-1 in ascending id order, assigned by a distributed sort."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.functions.expressions import by_kind
 from affinity.operators.relational import count_by
 from affinity.plans.ordering import with_position
-from affinity.plans.skew import balanced_join
+from affinity.plans.skew import balanced_join, balanced_lookups
 from affinity.plans.stored import Table, measured
 
 
@@ -42,8 +42,8 @@ class Dictionaries:
         businesses = numbered.stats["businesses"]
 
         def of_kind(kind: str, first: int, count: int) -> Table:
-            rows = numbered.df.where(f"kind = '{kind}'")
-            return Table(rows.selectExpr("kind", "id", f"position - {first} AS idx", "row_count"), count)
+            rows = numbered.where(f"kind = '{kind}'").select("kind", "id", f"position - {first} AS idx", "row_count")
+            return replace(rows, rows=count)
 
         return cls(of_kind("user", businesses + 1, numbered.rows - businesses), of_kind("business", 1, businesses))
 
@@ -63,10 +63,15 @@ class Dictionaries:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace ``user_id`` and ``business_id`` by ``user_idx`` and ``business_idx``."""
-        with_users = encode_ids(df, self.users, "user_id", "user_idx")
-        return encode_ids(with_users, self.businesses, "business_id", "business_idx")
+        return self._translate(df, "id", "idx")
 
     def decode(self, df: DataFrame) -> DataFrame:
         """Undo ``encode``."""
-        with_users = decode_ids(df, self.users, "user_idx", "user_id")
-        return decode_ids(with_users, self.businesses, "business_idx", "business_id")
+        return self._translate(df, "idx", "id")
+
+    def _translate(self, df: DataFrame, given: str, wanted: str) -> DataFrame:
+        tables = {
+            f"{kind}_{given}": table.select(f"{given} AS {kind}_{given}", f"{wanted} AS {kind}_{wanted}")
+            for kind, table in (("user", self.users), ("business", self.businesses))
+        }
+        return balanced_lookups(df, tables).drop(*tables)

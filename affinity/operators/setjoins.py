@@ -17,8 +17,10 @@ from affinity.functions.expressions import named
 from affinity.functions.hashing import mask_bit
 from affinity.functions.weights import sums_of
 from affinity.operators.sets import PAIR, measure_pairs, side
+from affinity.plans.ordering import top_k_per_group
 from affinity.plans.skew import balanced_join, with_slices
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 # Each set carries a Bloom mask of its members in these 64-bit columns.
 _MASKS = ("mask_a", "mask_b")
@@ -38,6 +40,7 @@ _EXTRA_PREFIX = 0.1
 _SLACK = 1e-9
 
 
+@tidy
 def overlap_join(
     sets: Table, min_shared: int | str, scope: Sequence[str] = (), terms: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -72,7 +75,7 @@ def overlap_join(
     members = side(ranked.select("rank", "id", "true AS found", *values), 2, ["rank"])
     totals = {name: f"max({name}) + nvl(sum({term}) FILTER (WHERE found_2), 0)" for name, term in terms.items()}
     return (
-        in_prefixes.join(suffixes.joinable, [*scope, "id_1"], "left")
+        balanced_join(in_prefixes if suffixes.is_small else store(in_prefixes).df, suffixes, [*scope, "id_1"], "left")
         .join(members.joinable, ["rank", "id_2"], "left")
         .groupBy(*scope, *PAIR)
         .agg(*named(shared="max(shared) + count(found_2)", **totals))
@@ -80,6 +83,29 @@ def overlap_join(
     )
 
 
+def overlaps_of(chosen: Table, sets: DataFrame, min_shared: int, terms: Mapping[str, str]) -> DataFrame:
+    """Like ``overlap_join``, but only between a few ``chosen`` sets, as ``id_1``, and any other of all ``sets``.
+
+    Both have ``(id, member, value)``. A chosen set meets others through all but its most popular members, and only
+    those meetings are completed by lookups. While the chosen are few, ``sets`` is scanned but never shuffled.
+    """
+    members = store(chosen.df.select("member").distinct())
+    popularity = store(balanced_join(sets, members, ["member"], "left_semi").groupBy("member").count())
+    by_popularity = balanced_join(chosen.df, popularity, ["member"])
+    suffixes = store(top_k_per_group(by_popularity, ["id"], "count DESC, member", min_shared - 1))
+    prefixes = chosen.derive(chosen.df.join(suffixes.joinable, ["id", "member"], "left_anti"))
+
+    others, sums = sets.selectExpr("id AS id_2", "member", "value AS value_2"), sums_of(terms)
+    met = balanced_join(others, side(prefixes, 1, ["member"]), ["member"]).where("id_1 != id_2")
+    met = store(met.groupBy("id_1", "id_2").agg(*named(**sums))).df
+    suffixes = side(suffixes.select("id", "member", "value"), 1, ["member"])
+    lookups = store(balanced_join(met.select("id_1", "id_2"), suffixes, ["id_1"]))
+    found = balanced_join(others, lookups, ["id_2", "member"]).groupBy("id_1", "id_2").agg(*named(**sums))
+    totals = met.union(found).groupBy("id_1", "id_2").agg(*named(**{name: f"sum({name})" for name in sums}))
+    return totals.where(f"shared >= {min_shared}")
+
+
+@tidy
 def jaccard_join(sets: Table, threshold: float, min_size: int = 1) -> DataFrame:
     """Exactly the pairs of sets, of ``min_size`` members or more, whose Jaccard similarity reaches the threshold.
 

@@ -29,6 +29,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 # Rows of a narrow table that a task may hold in a hash table, be it a broadcast or one shuffle partition.
 BROADCAST_ROWS = Limit("spark.affinity.broadcastRows", 1_000_000)
 
+# The same bound in bytes, which is what limits tables of long texts or arrays.
+BROADCAST_BYTES = Limit("spark.affinity.broadcastBytes", 128 * 2**20)
+
 # Rows of one key that one task takes. A key with more is cut into slices.
 SLICE_ROWS = Limit("spark.affinity.sliceRows", 200_000)
 
@@ -41,8 +44,12 @@ PROFILE_ENTRIES = Limit("spark.affinity.profileEntries", 2_000)
 # Edges of a component that a task may hold to search it. Larger components are searched by joins.
 SEARCH_EDGES = Limit("spark.affinity.searchEdges", 2_000_000)
 
-# Edges of a component that one task takes apart edge by edge. Larger ones lose their edges in Spark jobs.
-REMOVAL_EDGES = Limit("spark.affinity.removalEdges", 20_000)
+# Roots times edges that a search by joins has on disk at once. More roots take turns.
+SEARCH_STEPS = Limit("spark.affinity.searchSteps", 2_000_000_000)
+
+# Edges of a piece that one task takes apart, which is work for the cube of this number: a few minutes. Larger pieces
+# lose their edges in Spark jobs that share out the searches.
+REMOVAL_EDGES = Limit("spark.affinity.removalEdges", 3_000)
 
 # Edges left in a contracted graph at which one task finishes. Above it, contraction goes on.
 CONTRACTED_EDGES = Limit("spark.affinity.contractedEdges", 100_000)

@@ -1,6 +1,7 @@
 """Positions, running totals and top-k lists, without ever sorting a table or a hot group in one task."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], **stats: str) ->
     ranges = _sorted_ranges(df, order, **stats)
     before = _totals_before(ranges, position="1")
     numbered = ranges.df.selectExpr("* EXCEPT (_range, _place)", f"{before['position']} + _place AS position")
-    return Table(numbered, ranges.rows, ranges.stats)
+    return replace(ranges, df=numbered)
 
 
 def with_running_totals(df: DataFrame, order: Sequence[Column | str], **totals: str) -> DataFrame:

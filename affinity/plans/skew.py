@@ -1,7 +1,7 @@
 """Joins and groupings that stay balanced when one key holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from affinity.functions.expressions import named
 from affinity.plans.limits import SLICE_PAIRS, SLICE_ROWS, shuffle_partitions
 from affinity.plans.stored import Table, store
 
-# Only the heaviest keys get a grid, which bounds its broadcast. Any other key carries at most 1/10,000 of the load.
-_GRID_KEYS = 10_000
+# The grids of this many hot keys are always broadcast, whatever the session's limit.
+_FEW_GRIDS = 10_000
 
 # Load is estimated from a sample in which a key at the limit appears about this often. A join needs the finer
 # sample, as a key with moderate rows can have many matches. Estimates steer where rows go, never whether they count.
@@ -30,13 +30,19 @@ def task_count(spark: SparkSession, amount: float, least_each: float, most_each:
 
 
 def balanced_join(
-    left: DataFrame, right: Table, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    left: DataFrame,
+    right: Table,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join in which no task gets all rows, or all matches, of a hot key.
 
     A small right side is broadcast. Otherwise each hot key is cut into a grid of cells: a left row goes to
     every cell of one grid row and a right row to every cell of one grid column, so any two meet exactly once
-    (Okcan and Riedewald, 2011). Finding the hot keys reads the key columns of both sides one more time.
+    (Okcan and Riedewald, 2011). Finding the hot keys reads the key columns of both sides one more time. If the left
+    side is costly, such as another join, ``keys_from`` is a cheaper DataFrame whose keys are spread alike.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If two small tables multiply into many rows,
     ``spread_by`` names left columns by which to spread that work over the cores; it would else be a single task.
@@ -47,13 +53,22 @@ def balanced_join(
             left = left.repartition(task_count(right.spark, right.rows, _FAN_OUT_ROWS), *spread_by)
         return left.join(F.broadcast(right.df), on, how)
 
-    grids = store(_grids(left, right.df, on, may_copy_left=how == "inner"))
+    grids = store(_grids(left if keys_from is None else keys_from, right.df, on, may_copy_left=how == "inner"))
     if not grids.rows:
         return left.join(right.joinable, on, how)
-    left_cells = _into_cells(left, grids.df, on, pick="_grid_row", copy="_grid_column")
-    right_cells = _into_cells(right.df, grids.df, on, pick="_grid_column", copy="_grid_row")
+    shapes = F.broadcast(grids.df) if grids.rows <= _FEW_GRIDS else grids.joinable
+    left_cells = _into_cells(left, shapes, on, pick="_grid_row", copy="_grid_column")
+    right_cells = _into_cells(right.df, shapes, on, pick="_grid_column", copy="_grid_row")
     cell = ["_grid_row", "_grid_column"]
-    return left_cells.join(Table(right_cells, right.rows).joinable, on + cell, how).drop(*cell)
+    return left_cells.join(right.like(right_cells).joinable, on + cell, how).drop(*cell)
+
+
+def balanced_lookups(rows: DataFrame, tables: Mapping[str, Table], how: str = "inner") -> DataFrame:
+    """A ``balanced_join`` with each table on the column it is listed under. No join runs twice to find hot keys."""
+    joined = rows
+    for column, table in tables.items():
+        joined = balanced_join(joined, table, [column], how, keys_from=rows)
+    return joined
 
 
 def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool) -> DataFrame:
@@ -83,8 +98,6 @@ def _grids(left: DataFrame, right: DataFrame, on: list[str], may_copy_left: bool
         load.withColumn("_grid_columns", F.expr(f"int(least(ceil({columns}), {widest}))"))
         .withColumn("_grid_rows", F.expr(f"int(least(ceil({rows}), {widest}))"))
         .where("_grid_rows > 1 OR _grid_columns > 1")
-        .orderBy(F.desc("_cells"))
-        .limit(_GRID_KEYS)
         .select(*on, "_grid_rows", "_grid_columns")
     )
 
@@ -97,7 +110,7 @@ def _into_cells(side: DataFrame, grids: DataFrame, on: list[str], pick: str, cop
     """
     content = ", ".join(f"`{field.name}`" for field in side.schema if not isinstance(field.dataType, MapType))
     return (
-        side.join(F.broadcast(grids), on, "left")
+        side.join(grids, on, "left")
         .selectExpr(
             "*",
             f"int(pmod(xxhash64({content}, spark_partition_id()), coalesce({pick}s, 1))) AS {pick}",

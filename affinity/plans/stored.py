@@ -8,25 +8,30 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from affinity.functions.expressions import named
-from affinity.plans.limits import BROADCAST_ROWS, shuffle_partitions
+from affinity.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS, shuffle_partitions
 from affinity.plans.workspace import new_table_path
 
 # Without dictionaries a file's size tells the planner how large its rows really are. Nobody looks for a marker.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
+_SLOT_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Table:
-    """A DataFrame that is cheap to read again, with a proven upper bound on its number of rows.
+    """A DataFrame that is cheap to read again, with a proven upper bound on its number of rows, and its ``size``.
 
-    The bound is exact for a table fresh from ``store``. It is the only ground on which anything is broadcast.
+    Both are measured for a table fresh from ``store``, the size in uncompressed bytes. They are the only ground on
+    which anything is broadcast. A table of a few numbers per row may leave its size out.
     """
 
     df: DataFrame
     rows: int
     stats: Mapping[str, Any] = field(default_factory=dict)
+    size: int = 0
 
     @property
     def spark(self) -> SparkSession:
@@ -35,7 +40,11 @@ class Table:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.rows <= BROADCAST_ROWS.of(self.spark)
+        return self._fits(1)
+
+    def _fits(self, tasks: int) -> bool:
+        most_rows, most_bytes = BROADCAST_ROWS.of(self.spark), BROADCAST_BYTES.of(self.spark)
+        return self.rows <= tasks * most_rows and self.size <= tasks * most_bytes
 
     @property
     def joinable(self) -> DataFrame:
@@ -44,25 +53,32 @@ class Table:
         It is broadcast if small, hashed if its shuffle partitions are small, and else sorted and merged. Spark's
         adaptive skew join splits hot keys of the left side; ``skew.balanced_join`` handles those of both.
         """
-        limit = BROADCAST_ROWS.of(self.spark)
-        if self.rows <= limit:
+        if self.is_small:
             return F.broadcast(self.df)
-        return self.df.hint("shuffle_hash") if self.rows <= limit * shuffle_partitions(self.spark) else self.df
+        return self.df.hint("shuffle_hash") if self._fits(shuffle_partitions(self.spark)) else self.df
 
     def where(self, condition: str) -> Table:
         """The rows that meet a SQL condition."""
-        return Table(self.df.where(condition), self.rows)
+        return self.like(self.df.where(condition))
 
     def select(self, *expressions: str) -> Table:
         """A projection by SQL expressions, none of which may add rows."""
-        return Table(self.df.selectExpr(*expressions), self.rows)
+        return self.like(self.df.selectExpr(*expressions))
+
+    def like(self, df: DataFrame, times: int = 1) -> Table:
+        """Wrap a DataFrame that has at most ``times`` rows, about as wide, for each row of this table."""
+        return Table(df, times * self.rows, size=times * self.size)
+
+    def union(self, other: Table) -> Table:
+        """The rows of both tables, whose columns are matched by name."""
+        return Table(self.df.unionByName(other.df), self.rows + other.rows, size=self.size + other.size)
 
     def derive(self, df: DataFrame) -> Table:
         """Wrap an aggregate or lookup of this table that has no more rows than it.
 
         A small table passes its bound on for free; otherwise the result is stored to learn its real size.
         """
-        return Table(df, self.rows) if self.is_small else store(df)
+        return self.like(df) if self.is_small else store(df)
 
     def aggregate(self, *keys: str, **measures: str) -> Table:
         """Group by the keys and compute the named SQL aggregates."""
@@ -77,12 +93,39 @@ def store(df: DataFrame, **stats: str) -> Table:
     spark = df.sparkSession
     path = new_table_path(spark)
     observation = Observation()
-    df.observe(observation, *named(rows="count(*)", **stats)).write.options(**_WRITE_OPTIONS).parquet(path)
+    df.observe(observation, *named(**_measures(df), **stats)).write.options(**_WRITE_OPTIONS).parquet(path)
     observed = observation.get
-    return Table(spark.read.schema(df.schema).parquet(path), observed["rows"], observed)
+    return Table(spark.read.schema(df.schema).parquet(path), observed["_rows"], observed, observed["_size"])
 
 
 def measured(df: DataFrame, **stats: str) -> Table:
     """Like ``store``, for a DataFrame that already is a plain scan of durable files and need not be copied."""
-    observed = df.select(*named(rows="count(*)", **stats)).first().asDict()
-    return Table(df, observed["rows"], observed)
+    observed = df.select(*named(**_measures(df), **stats)).first().asDict()
+    return Table(df, observed["_rows"], observed, observed["_size"])
+
+
+def _measures(df: DataFrame) -> dict[str, str]:
+    contents = (_content_bytes(_quoted(column.name), column.dataType) for column in df.schema)
+    sums = (f"coalesce(sum({content}), 0)" for content in contents if content)
+    return {"_rows": "count(*)", "_size": " + ".join([f"count(*) * {_SLOT_BYTES * len(df.schema)}", *sums])}
+
+
+def _content_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for the bytes that a value needs beyond its slot in a row or array, or ``None`` if it never needs any."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0L)"
+    if isinstance(kind, StructType):
+        contents = (_content_bytes(f"{value}.{_quoted(part.name)}", part.dataType) for part in kind)
+        return " + ".join([f"{_SLOT_BYTES * len(kind)}L", *filter(None, contents)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _content_bytes(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        slots, content = f"{_SLOT_BYTES}L * array_size({value})", _content_bytes("element", kind.elementType)
+        total = f"aggregate({value}, {slots}, (total, element) -> total + {content})" if content else slots
+        return f"coalesce({total}, 0)"
+    return None
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -4,6 +4,7 @@ import dataclasses
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import ParamSpec, TypeVar
@@ -63,24 +64,51 @@ def tidy(function: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Resul
 
     @wraps(function)
     def tidied(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
-        made, result = [], None
-        token = _tables_made.set(made)
-        try:
-            result = function(*args, **kwargs)
-            return result
-        finally:
-            _tables_made.reset(token)
-            scanned = {file.split("/")[-2] for df in _frames_in(result) for file in df.inputFiles()}
-            for spark, path in made:
-                if path.split("/")[-1] in scanned:
-                    _tables_made.get([]).append((spark, path))
-                else:
-                    filesystem, location = hadoop_path(spark.sparkContext, path)
-                    filesystem.delete(location, True)
+        with scratch() as kept:
+            kept.append(function(*args, **kwargs))
+        return kept[0]
 
     return tidied
 
 
+@contextmanager
+def scratch() -> Iterator[list]:
+    """Remove the tables stored within the block when it ends, except those scanned by results put in the given list.
+
+    A long-lived session should write or collect an operator's result inside such a block. Otherwise the tables
+    behind that result stay until the application ends.
+    """
+    made, kept = [], []
+    token = _tables_made.set(made)
+    try:
+        yield kept
+    finally:
+        _tables_made.reset(token)
+        scanned = _scanned_folders(tuple(kept)) if made else set()
+        for spark, path in made:
+            if path.split("/")[-1] in scanned:
+                _tables_made.get([]).append((spark, path))
+            else:
+                _remove(spark, path)
+
+
+def discard(result: object) -> None:
+    """Remove at once the tables that a loop's outdated state scans, if the running ``tidy`` function made them."""
+    made, scanned = _tables_made.get([]), _scanned_folders(result)
+    for spark, path in [table for table in made if table[1].split("/")[-1] in scanned]:
+        made.remove((spark, path))
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    filesystem, location = hadoop_path(spark.sparkContext, path)
+    filesystem.delete(location, True)
+
+
+def _scanned_folders(result: object) -> set[str]:
+    return {file.split("/")[-2] for df in _frames_in(result) for file in df.inputFiles()}
+
+
 def _frames_in(value: object) -> Iterator[DataFrame]:
     if isinstance(value, DataFrame):
         yield value

@@ -10,7 +10,7 @@ from affinity.operators.graph import Graph
 from affinity.operators.louvain import louvain
 from affinity.operators.reviews import home_states
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import Table, store
+from affinity.plans.stored import store
 from affinity.queries import inputs
 from affinity.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def edge_credits_from_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the shortest paths from each component's best-connected user load its edges."""
     users = Graph.of(_user_edges(spark, data_dir))
     hubs = store(users.hubs())
-    credits = paths.edge_credits(users, hubs.df).join(hubs.joinable, "component")
+    credits = balanced_join(paths.edge_credits(users, hubs.df), hubs, ["component"], keys_from=users.edges.df)
     return credits.selectExpr("vertex AS root_id", "parent AS parent_id", "child AS child_id", "credit")
 
 
@@ -110,7 +110,7 @@ def giant_component_communities(spark: SparkSession, data_dir: str) -> DataFrame
     """Louvain communities of the business graph's largest component, with their sizes and the overall modularity."""
     edges = store(Graph.of(_business_edges(spark, data_dir)).giant_component())
     assignment = louvain(edges)
-    scores = Table(graph.modularity(edges.df, assignment), assignment.rows)
+    scores = assignment.like(graph.modularity(edges.df, assignment))
     return balanced_join(assignment.df, scores, ["community"]).selectExpr(
         "vertex AS business_id", "community AS community_id", "size AS community_size", "modularity"
     )

@@ -6,6 +6,7 @@ from affinity.operators import baskets, itemsets
 from affinity.operators.cooccurrence import cooccurrence_pairs
 from affinity.operators.relational import distinct_interactions, filter_groups
 from affinity.operators.reviews import in_each_state
+from affinity.plans.skew import balanced_join
 from affinity.plans.stored import store
 from affinity.queries import inputs
 from affinity.sources.tables import read_table
@@ -77,7 +78,8 @@ def bundle_matching_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who visited all businesses of each bundle, and how many others they visited."""
     items = inputs.visitors(spark, data_dir)
     sizes = items.select("member AS basket").aggregate("basket", basket_size="count(*)")
-    matches = baskets.containing_baskets(inputs.bundles(spark, data_dir), items).join(sizes.joinable, "basket")
+    matches = baskets.containing_baskets(inputs.bundles(spark, data_dir), items)
+    matches = balanced_join(matches if sizes.is_small else store(matches).df, sizes, ["basket"])
     return matches.selectExpr("bundle_id", "basket AS user_id", "basket_size - size(itemset) AS other_businesses")
 
 

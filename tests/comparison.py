@@ -1,11 +1,13 @@
 """Comparing Spark results with expected rows, regardless of order and of floating-point noise."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from affinity.sources.tables import SCHEMAS
 
@@ -18,6 +20,22 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the rows which each of the block's stages wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        stages = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        written += [statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 def _plain(value):
     if isinstance(value, float) and math.isnan(value):
         return "NaN"

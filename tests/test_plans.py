@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from affinity.plans import limits
+from affinity.operators.setjoins import overlap_join
+from affinity.plans import limits, skew
 from affinity.plans.concurrency import concurrently
 from affinity.plans.ordering import top_k_per_group, with_position, with_running_totals
 from affinity.plans.skew import balanced_join, with_slices
 from affinity.plans.stored import store
-from affinity.plans.workspace import shared_folder, tidy
+from affinity.plans.workspace import scratch, shared_folder, tidy
 from tests.comparison import assert_rows
 
 
@@ -76,6 +77,33 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     assert "BroadcastHashJoin" not in plan_of(balanced_join(spark.range(50), store(spark.range(11)), ["id"]))
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 200)", "sequence(1, 50)", "array(struct(map(1, repeat('x', 200))))"])
+def test_few_but_wide_rows_are_not_broadcast(spark, configure, wide):
+    configure(limits.BROADCAST_BYTES.key, 1_000)
+    assert store(spark.range(10)).is_small
+    assert not store(spark.range(10).selectExpr("id", wide)).where("id > 0").is_small
+
+
+def test_a_chain_of_lookups_finds_hot_keys_without_running_a_join(spark, tight, monkeypatch):
+    plans = []
+    monkeypatch.setattr(skew, "store", lambda df: plans.append(plan_of(df)) or store(df))
+    tables = {name: store(spark.range(3).selectExpr(f"id AS {name}", f"-id AS minus_{name}")) for name in "ab"}
+    joined = skew.balanced_lookups(spark.range(60).selectExpr("id % 2 AS a", "id % 3 AS b"), tables)
+    assert joined.where("a = -minus_a AND b = -minus_b").count() == 60
+    assert len(plans) == 2 and "Join" not in "".join(plans)
+
+
+def test_a_scratch_block_leaves_nothing_behind(spark):
+    def tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+
+    before = tables()
+    with scratch():
+        assert overlap_join(store(spark.range(4).selectExpr("id % 2 AS id", "id DIV 2 AS member")), 2).count() == 1
+        assert tables() > before
+    assert tables() == before
+
+
 def test_only_crowded_groups_are_sliced(spark, tight):
     sliced = with_slices(store(spark.range(105).selectExpr("id < 100 AS hot", "id")), ["hot"], "id")
     assert_rows(sliced.groupBy("hot", "crowd").agg(F.count_distinct("slice")), [(True, 100, 9), (False, None, 1)])
