@@ -1,51 +1,98 @@
-"""The last levels of the Louvain method, once contraction has left a graph of bounded size."""
+"""The rules of the Louvain method, and its last levels once contraction has left a graph of bounded size.
 
-from collections import Counter, deque
-from collections.abc import Iterator
+``climb`` drives a level whether that lies in Spark tables or in one task's arrays, so both divide a graph alike.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
+from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
 
 from affinity.kernels.subgraph import number_vertices, task_table
 
+_PRIME = 2**31 - 1
+
+# Node numbers as a Spark column or a NumPy array. The rules use only operators that both have.
+_Nodes = TypeVar("_Nodes")
+
+
+class Division(Protocol):
+    """Nodes in communities, each with the move that would gain most if it alone moved.
+
+    Of equal gains staying wins, and then the lowest community.
+    """
+
+    # Modularity times the squared total weight, a whole number.
+    score: int
+    # The node whose move gains most, the lowest of equals, or None if no move gains.
+    keenest: int | None
+
+    def after(self, may_move: Callable[[_Nodes], _Nodes]) -> Division:
+        """The division once the chosen nodes have all made their move."""
+
+
+def climb(division: Division, depth: int) -> Division:
+    """Let a changing half of the nodes move for as long as that raises modularity.
 
-def merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(node, community)`` for arcs ``(src, dst, weight)`` that come in both directions and include loops."""
+    Simultaneous moves can cancel out. If the very first ones do, the keenest node moves alone, which must gain.
+    """
+    for sweep in count():
+        trial = division.after(partial(_has_turn, depth, sweep))
+        if trial.score <= division.score:
+            if sweep:
+                return division
+            trial = division.after(lambda nodes: nodes == division.keenest)
+        division = trial
+        if division.keenest is None:
+            return division
+
+
+def _has_turn(depth: int, sweep: int, nodes: _Nodes) -> _Nodes:
+    mixed = (nodes % _PRIME * 48_271 + pow(16_807, 1 + sweep + 1_000 * depth, _PRIME)) % _PRIME
+    return mixed * mixed % _PRIME % 2 == 0
+
+
+def merge_in_task(batches: Iterator[pa.RecordBatch], first_depth: int = 0) -> Iterator[pa.RecordBatch]:
+    """``(node, community)`` for arcs ``(src, dst, weight)`` of numbered nodes, in both directions and with loops."""
     if arcs := task_table(batches):
-        arcs = arcs.sort_by([("src", "ascending"), ("dst", "ascending")])
         ids, src, dst = number_vertices(arcs)
-        weights = arcs["weight"].to_pylist()
-        community, count = np.arange(len(ids)), len(ids)
-        while True:
-            links = [Counter() for _ in range(count)]
-            for tail, head, weight in zip(community[src].tolist(), community[dst].tolist(), weights):
-                links[tail][head] += weight
-            kept, merged = np.unique(_move_nodes(links), return_inverse=True)
-            if len(kept) == count:
+        numbers, weight, placed = ids.to_numpy(), arcs["weight"].to_numpy(), np.arange(len(ids))
+        for depth in count(first_depth):
+            level = _ArrayDivision(numbers, placed[src], placed[dst], weight, np.arange(len(ids)))
+            if level.keenest is None:
                 break
-            community, count = merged[community], len(kept)
-        first_nodes = np.unique(community, return_index=True)[1]
-        yield pa.record_batch({"node": ids, "community": ids.take(first_nodes[community])})
-
-
-def _move_nodes(links: list[Counter]) -> list[int]:
-    """Move single nodes to the neighbouring community that gains most, until none gains."""
-    degree = [sum(weights.values()) for weights in links]
-    total, volume, community = sum(degree), list(degree), list(range(len(links)))
-    queue, queued = deque(community), set(community)
-    while queue:
-        node = queue.popleft()
-        queued.remove(node)
-        own = community[node]
-        volume[own] -= degree[node]
-        ties = Counter({own: 0})
-        for neighbour, weight in links[node].items():
-            if neighbour != node:
-                ties[community[neighbour]] += weight
-        best = community[node] = max(ties, key=lambda option: ties[option] * total - degree[node] * volume[option])
-        volume[best] += degree[node]
-        if best != own:
-            stirred = [other for other in links[node] if community[other] != best and other not in queued]
-            queue.extend(stirred)
-            queued.update(stirred)
-    return community
+            placed = climb(level, depth).community[placed]
+        yield pa.record_batch({"node": ids, "community": ids.take(placed)})
+
+
+class _ArrayDivision:
+    """A ``Division`` of nodes that are places in the ascending ``numbers``."""
+
+    def __init__(
+        self, numbers: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray, community: np.ndarray
+    ):
+        self._graph, self.community, size = (numbers, src, dst, weight), community, len(numbers)
+        total, degree = int(weight.sum()), np.bincount(src, weight, size)
+        volume, inside = np.bincount(community, degree, size), community[src] == community[dst]
+        self.score = total * int(weight[inside].sum()) - sum(int(amount) ** 2 for amount in volume[volume > 0])
+
+        options, option = np.unique(src[~inside] * size + community[dst[~inside]], return_inverse=True)
+        node, host = np.divmod(options, size)
+        own_ties = np.bincount(src, weight * (inside & (src != dst)), size)
+        staying = own_ties * total - degree * (volume[community] - degree)
+        joining = np.bincount(option, weight[~inside]) * total - degree[node] * volume[host]
+        ranking = np.lexsort((-joining, node))
+        best = ranking[np.unique(node[ranking], return_index=True)[1]]
+        best = best[joining[best] > staying[node[best]]]
+        self._target = community.copy()
+        self._target[node[best]] = host[best]
+        gains = joining[best] - staying[node[best]]
+        self.keenest = int(numbers[node[best[gains.argmax()]]]) if len(best) else None
+
+    def after(self, may_move: Callable[[np.ndarray], np.ndarray]) -> _ArrayDivision:
+        return _ArrayDivision(*self._graph, np.where(may_move(self._graph[0]), self._target, self.community))

@@ -1,84 +1,101 @@
 """Communities of high modularity for graphs of any size, by the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring community that gains most. They decide at the same time, half of them per sweep
-so that neighbours do not keep trading places (Hamann et al., 2018). Then each community becomes one node and the
-smaller graph is treated likewise. Once it fits a task the last levels are finished there.
+so that neighbours do not keep trading places (Hamann et al., 2018), until modularity stops rising. Then each
+community becomes one node and the smaller graph is treated likewise, until no two communities gain by merging.
+Once the graph fits a task the last levels are finished there, by the same rules and with the same result.
 
-A level is a table of weighted arcs ``(src, dst, weight)``, in both directions and with loops. Its nodes are
-rows of ``(node, degree, community)``.
+A level is a table of weighted arcs ``(src, dst, weight)`` between numbered nodes, in both directions and with loops.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
-from affinity.kernels.merging import merge_in_task
+from affinity.kernels.merging import climb, merge_in_task
 from affinity.operators.components import arcs, at_both_ends
+from affinity.operators.dictionary import id_dictionary
 from affinity.plans.limits import CONTRACTED_EDGES
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
-# A level that keeps more than this share of its nodes has converged.
-_CONVERGED = 0.98
-
 
 @tidy
-def louvain(edges: Table, sweeps: int = 4) -> Table:
-    """``(vertex, community)``, a community being named by its smallest id. Each level gets ``sweeps`` sweeps."""
-    level = Table(arcs(edges.df, "1L AS weight"), 2 * edges.rows)
-    placed = nodes = store(_each_alone(level), total="sum(degree)")
-    total = nodes.stats["total"] or 1
+def louvain(edges: Table) -> Table:
+    """``(vertex, community)``, a community being named by its smallest id."""
+    placed = id_dictionary(arcs(edges.df), "src").select("id AS vertex", "idx AS community")
+    numbered = at_both_ends(edges.df, placed, "tail", "head").selectExpr("tail AS src", "head AS dst")
+    level = store(arcs(numbered, "1L AS weight"))
+    total = level.rows
     for depth in count():
-        nodes = _move(level, nodes, total, sweeps, seed=depth)
-        placed = _follow(placed, nodes) if depth else nodes
-        level = _contract(level, nodes)
-        if level.rows <= CONTRACTED_EDGES.of(edges.spark):
-            placed = _follow(placed, _finish(level))
+        if depth and level.rows <= CONTRACTED_EDGES.of(edges.spark):
+            finish = partial(merge_in_task, first_depth=depth)
+            placed = _follow(placed, level.like(level.df.coalesce(1).mapInArrow(finish, "node long, community long")))
             break
-        before, nodes = nodes.rows, store(_each_alone(level))
-        if nodes.rows > _CONVERGED * before:
+        nodes = _divide(level, total, depth)
+        if nodes is None:
             break
+        placed, level = _follow(placed, nodes), _contract(level, nodes)
 
-    names = placed.aggregate("community", name="min(node)")
-    return store(balanced_join(placed.df, names, ["community"]).selectExpr("node AS vertex", "name AS community"))
-
+    names = placed.aggregate("community", name="min(vertex)")
+    return store(balanced_join(placed.df, names, ["community"]).selectExpr("vertex", "name AS community"))
 
-def _each_alone(level: Table) -> DataFrame:
-    return level.df.groupBy("src").agg(*named(degree="sum(weight)", community="src")).withColumnRenamed("src", "node")
 
+class _TableDivision:
+    """A ``merging.Division`` of the ``(node, degree, community)`` rows of a level."""
 
-def _move(level: Table, nodes: Table, total: int, sweeps: int, seed: int) -> Table:
-    """Let the nodes choose their communities. In two consecutive sweeps each node has one turn."""
-    gain = f"weight - double(degree) * (volume - IF(own, degree, 0)) / {total}"
-    for sweep in range(sweeps):
+    def __init__(self, level: Table, total: int, nodes: Table):
+        self._level, self._total = level, total
         volumes = nodes.aggregate("community", volume="sum(degree)")
         seats = nodes.derive(balanced_join(nodes.df, volumes, ["community"]))
-        moving = level.df.where(f"src != dst AND pmod(xxhash64(src, {seed}, {sweep // 2}), 2) = {sweep % 2}")
-        offers = at_both_ends(moving, seats.select("node", "struct(degree, community, volume)"), "mover", "host")
-        nodes = store(
-            seats.df.selectExpr("node", "degree", "community", "volume", "0L AS weight", "true AS own")
-            .union(offers.selectExpr("src", "mover.degree", "host.community", "host.volume", "weight", "false"))
-            .groupBy("node", "degree", "community", "volume")
-            .agg(*named(weight="sum(weight)", own="bool_or(own)"))
+        offers = at_both_ends(level.df, seats.select("node", "struct(degree, community, volume)"), "mover", "host")
+        ties = "IF(src = dst, 0, weight)"
+        worth = f"double(sum(ties)) * {total} - double(degree) * (volume - IF(bool_or(own), degree, 0))"
+        choices = (
+            seats.df.selectExpr("node", "degree", "community", "volume", "0L AS weight", "0L AS ties", "true AS own")
+            .union(offers.selectExpr("src", "mover.degree", "host.community", "host.volume", "weight", ties, "false"))
+            .groupBy("node", "degree", F.col("community").alias("option"), "volume")
+            .agg(*named(weight="sum(weight)", own="bool_or(own)", worth=worth))
             .groupBy("node", "degree")
-            .agg(*named(community=f"max_by(community, ({gain}, own, xxhash64(community)))"))
+            .agg(
+                *named(
+                    community="max_by(option, own)",
+                    target="max_by(option, (worth, own, -option))",
+                    gain="max(worth) - max_by(worth, own)",
+                    score=f"max_by(weight::decimal(18) * {total}L - degree::decimal(18) * volume, own)",
+                )
+            )
         )
-    return nodes
+        self.nodes = store(choices, score="sum(score)", keenest="max_by(IF(gain > 0, node, NULL), (gain, -node))")
+        self.score, self.keenest = int(self.nodes.stats["score"] or 0), self.nodes.stats["keenest"]
 
+    def after(self, may_move: Callable[[Column], Column]) -> _TableDivision:
+        community = F.when(may_move(F.col("node")), F.col("target")).otherwise(F.col("community")).alias("community")
+        moved = self.nodes.like(self.nodes.df.select("node", "degree", community))
+        return _TableDivision(self._level, self._total, moved)
 
-def _contract(level: Table, nodes: Table) -> Table:
-    ends = at_both_ends(level.df, nodes.select("node", "community"), "tail", "head")
-    return store(ends.groupBy("tail", "head").sum("weight").toDF("src", "dst", "weight"))
+
+@tidy
+def _divide(level: Table, total: int, depth: int) -> Table | None:
+    """``(node, community)`` for a level, or ``None`` if its nodes are best left alone."""
+    alone = level.aggregate("src", degree="sum(weight)").select("src AS node", "degree", "src AS community")
+    division = _TableDivision(level, total, alone)
+    return None if division.keenest is None else climb(division, depth).nodes.select("node", "community")
 
 
-def _finish(level: Table) -> Table:
-    schema = level.df.selectExpr("src AS node", "src AS community").schema
-    return Table(level.df.coalesce(1).mapInArrow(merge_in_task, schema), level.rows)
+def _contract(level: Table, nodes: Table) -> Table:
+    ends = at_both_ends(level.df, nodes, "tail", "head")
+    return store(ends.groupBy("tail", "head").sum("weight").toDF("src", "dst", "weight"))
 
 
 def _follow(placed: Table, coarse: Table) -> Table:
-    """Move each node to wherever its community, as a node of the coarser graph, has gone."""
+    """Move each vertex to wherever its community, as a node of the coarser graph, has gone."""
     moved = balanced_join(placed.df, coarse.select("node AS community", "community AS target"), ["community"])
-    return store(moved.selectExpr("node", "degree", "target AS community"))
+    return store(moved.selectExpr("vertex", "target AS community"))
