@@ -1,7 +1,7 @@
 """Breadth-first search as a series of joins, for components of any size.
 
-Each distance is one Spark job and one stored table, and all roots advance together. The search runs until no
-vertex is new; there is no limit on depth.
+Each distance is one Spark job and one stored table, and all given roots advance together. The search runs
+until no vertex is new; there is no limit on depth.
 """
 
 from functools import reduce
@@ -54,8 +54,7 @@ def _levels(edges: DataFrame, roots: DataFrame, list_parents: bool) -> list[Tabl
     levels = [store(start)]
     while True:
         # In an undirected graph a neighbour that is not new lies at one of the last two distances.
-        recent = levels[-2:]
-        seen = Table(reduce(DataFrame.union, (level.df for level in recent)), sum(level.rows for level in recent))
+        seen = reduce(Table.union, levels[-2:])
         reached = (
             balanced_join(onward, levels[-1].select("root", "vertex AS src", "path_count"), ["src"])
             .groupBy("root", "vertex")

@@ -2,12 +2,13 @@
 
 Searches are independent per root and never leave a component. Components that fit a task are dealt out to tasks:
 many small ones share a task, and a costly one goes to several tasks that each take some of its roots. Larger
-components are searched level by level with joins (``frontier``).
+components are searched level by level with joins (``frontier``), a bounded batch of roots at a time.
 
 ``roots`` is a DataFrame with a ``vertex`` column; ``None`` means every vertex.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -19,10 +20,11 @@ from affinity.functions.hashing import uniform_hash
 from affinity.kernels.brandes import credits_in_task, paths_in_task
 from affinity.operators.frontier import breadth_first, credits_by_levels, root_rows
 from affinity.operators.graph import Graph
-from affinity.plans.limits import SEARCH_EDGES
+from affinity.plans.limits import SEARCH_EDGES, SEARCH_STEPS
+from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import store
-from affinity.plans.workspace import tidy
+from affinity.plans.workspace import discard, tidy
 
 # The work of searching from some roots: each walks the edges of its component.
 _WORK = "coalesce(sum(double(component_edges)), 0)"
@@ -37,6 +39,7 @@ _EDGES_PER_TASK = 1_000_000
 _STANDARD_ERRORS = 5
 
 _EDGE = ("src", "dst", "component", "component_size", "component_roots")
+_UNLOADED = (*_EDGE, "0D AS forward", "0D AS backward", "0D AS squares")
 
 # With every vertex as a root, each pair is counted from both its ends.
 _BETWEENNESS = "(forward + backward) / 2"
@@ -80,38 +83,57 @@ class _Search:
         task = F.expr(f"int(pmod(hash(component) + share, {tasks}))")
         return edges.union(roots).repartitionById(tasks, task).drop("share")
 
-    def oversized(self) -> tuple[DataFrame, DataFrame] | None:
-        """The edges and the roots of the components that do not fit a task, if there are any."""
+    def oversized(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The edges of the components that do not fit a task, with one bounded batch of their roots after another."""
         if self._all_fit:
-            return None
-        return tuple(store(df.where(f"component_edges > {self._limit}")).df for df in (self.edges, self.roots))
-
+            return
+        too_large = f"component_edges > {self._limit}"
+        edges = store(self.edges.where(too_large)).df
+        roots = with_position(self.roots.where(too_large), ["component", "vertex"])
+        size = max(1, SEARCH_STEPS.of(edges.sparkSession) // self.graph.vertices.stats["most_edges"])
+        for first in range(0, roots.rows, size):
+            yield edges, roots.df.where(f"position > {first} AND position <= {first + size}")
+
+    @tidy
     def loads(self) -> DataFrame:
         """Every edge with its credits ``forward`` and ``backward``, and the sum of ``squares`` of each root's part."""
         dealt = self.dealt_to_tasks()
-        unloaded = [*_EDGE, "0D AS forward", "0D AS backward", "0D AS squares"]
-        parts = dealt.mapInArrow(credits_in_task, dealt.selectExpr(*unloaded).schema.toNullable())
-        if oversized := self.oversized():
-            credits = credits_by_levels(*oversized).selectExpr(
-                "least(parent, child) AS src",
-                "greatest(parent, child) AS dst",
-                "IF(parent < child, credit, 0) AS forward",
-                "IF(parent > child, credit, 0) AS backward",
-                "credit * credit AS squares",
-            )
-            parts = parts.union(oversized[0].selectExpr(*unloaded)).unionByName(credits, allowMissingColumns=True)
-        marks = {name: f"max({name})" for name in _EDGE[2:]}
-        sums = {name: f"sum({name})" for name in ("forward", "backward", "squares")}
-        return parts.groupBy("src", "dst").agg(*named(**marks, **sums))
+        in_tasks = _summed(dealt.mapInArrow(credits_in_task, dealt.selectExpr(*_UNLOADED).schema.toNullable()))
+        totals = None
+        for edges, roots in self.oversized():
+            added = _add_credits(edges.selectExpr(*_UNLOADED) if totals is None else totals, edges, roots)
+            discard(totals)
+            totals = added
+        return in_tasks if totals is None else in_tasks.union(totals)
+
+
+@tidy
+def _add_credits(totals: DataFrame, edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add one batch of roots to the loads of the edges. Its levels are gone when this returns."""
+    credits = credits_by_levels(edges, roots).selectExpr(
+        "least(parent, child) AS src",
+        "greatest(parent, child) AS dst",
+        "IF(parent < child, credit, 0) AS forward",
+        "IF(parent > child, credit, 0) AS backward",
+        "credit * credit AS squares",
+    )
+    return store(_summed(totals.unionByName(credits, allowMissingColumns=True))).df
+
 
+def _summed(loads: DataFrame) -> DataFrame:
+    marks = {name: f"max({name})" for name in _EDGE[2:]}
+    sums = {name: f"sum({name})" for name in ("forward", "backward", "squares")}
+    return loads.groupBy("src", "dst").agg(*named(**marks, **sums))
 
+
+@tidy
 def shortest_paths(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
     """``(root, vertex, distance, path_count, parents)`` for each root and every vertex of its component."""
     search = _Search.of(graph, roots)
     own = root_rows(search.roots)
     paths = own.union(search.dealt_to_tasks().select("src", "dst").mapInArrow(paths_in_task, own.schema.toNullable()))
-    if oversized := search.oversized():
-        paths = paths.union(breadth_first(*oversized, list_parents=True).where("distance > 0"))
+    for edges, some_roots in search.oversized():
+        paths = paths.union(breadth_first(edges, some_roots, list_parents=True).where("distance > 0"))
     return paths
 
 

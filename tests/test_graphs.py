@@ -1,6 +1,7 @@
 """Components, paths and betweenness, on both the in-task and the level-by-level route."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from affinity.operators import graph, paths
 from affinity.operators.components import connected_components
 from affinity.operators.frontier import breadth_first
 from affinity.operators.graph import Graph
+from affinity.plans import limits
 from affinity.plans.stored import store
 from affinity.queries import inputs
 from tests import naive
@@ -48,6 +50,28 @@ def test_paths_credits_and_betweenness(spark, any_scale):
     assert_rows(paths.edge_betweenness(whole).drop("component"), expected)
 
 
+def test_isolated_vertices_are_components_of_their_own(spark):
+    vertices = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "vertex string")
+    found = connected_components(store(frame(spark, [("a", "b")])), vertices)
+    expected = [("a", 1, "a", 2), ("b", 1, "a", 2), ("c", 0, "c", 1)]
+    assert_rows(found.df.select("vertex", "degree", "component", "component_size"), expected)
+
+
+def test_roots_take_turns_and_only_one_batch_is_on_disk(spark, configure, monkeypatch):
+    edges, tables, search = [tuple(edge) for edge in "DE DF DG EF FG".split()], [], paths.credits_by_levels
+
+    def watched(some_edges, roots):
+        tables.append(len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))))
+        return search(some_edges, roots)
+
+    configure(limits.SEARCH_EDGES.key, 2)
+    configure(limits.SEARCH_STEPS.key, len(edges))
+    monkeypatch.setattr(paths, "credits_by_levels", watched)
+    scores = paths.edge_betweenness(Graph.of(frame(spark, edges))).drop("component")
+    assert_rows(scores, [(*edge, float(score)) for edge, score in naive.betweenness(edges).items()])
+    assert tables[1:] == [tables[0] + 1] * 3
+
+
 def test_breadth_first_counts_parents(spark):
     reached = breadth_first(frame(spark, EDGES), spark.sql("SELECT 'p' AS vertex")).drop("root")
     assert_rows(reached, [("p", 0, 1.0, 0), ("q", 1, 1.0, 1), ("s", 1, 1.0, 1), ("r", 2, 2.0, 2)])
