@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from affinity.functions.expressions import SCORE_HALF, SCORE_SCALE
 from affinity.kernels.brandes import Searcher
-from affinity.kernels.subgraph import number_vertices, task_table
+from affinity.kernels.subgraph import label_pieces, number_vertices, task_table
 
 
 def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,6 +37,28 @@ def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from pa.table(dict(zip(edges.column_names, edges.take(order).columns)) | added).to_batches()
 
 
+def sides_in_task(edges: pa.Table, tops: pa.Table) -> pa.Table:
+    """Add to one piece's edges which ends the ``src`` of its ``top`` edge reaches without it, and the ``split``."""
+    ids, src, dst = number_vertices(edges)
+    degree = np.zeros(len(ids), np.int64)
+    degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
+    top = tops["top"][0]
+    top_src, top_dst = (ids.index(top[end]).as_py() for end in ("src", "dst"))
+    alive = edges["alive"].to_numpy() & ((src != top_src) | (dst != top_dst))
+    label = label_pieces(len(ids), src[alive], dst[alive])
+    near = label == label[top_src]
+    split = {
+        "cut": np.sum(near[src] != near[dst]),
+        "near_volume": degree[near].sum(),
+        "far_volume": degree[~near].sum(),
+        "near_edges": np.sum(alive & near[src]),
+        "far_edges": np.sum(alive & ~near[src]),
+    }
+    splits = pa.record_batch({name: np.full(len(edges), value) for name, value in split.items()}).to_struct_array()
+    added = {"src_near": near[src], "dst_near": near[dst], "split": splits, "top": pa.repeat(top, len(edges))}
+    return pa.table(dict(zip(edges.column_names, edges.columns)) | added)
+
+
 def _sort_key(betweenness: np.ndarray) -> np.ndarray:
     return -np.floor(betweenness * SCORE_SCALE + SCORE_HALF)
 

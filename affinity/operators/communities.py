@@ -5,28 +5,30 @@ modularity. That sounds sequential, but a removal affects only its own connected
 apart side by side, each removal gets a sort key that reproduces the one-at-a-time order, and modularity becomes
 a running total over that order.
 
-A piece too large for a task loses one edge per series of Spark jobs until its parts fit. This is exact but slow,
-as the method needs a betweenness pass per edge; for a giant component set ``max_removals`` or use ``louvain``.
+Taking a piece apart is work for the cube of its edges. A piece with too much for a task loses one edge per Spark
+job, with its searches spread over tasks, until its parts are light enough. This is exact but slow, as the method
+needs a betweenness pass per edge; for a giant component use ``louvain``.
 
 Scores are compared at six decimals and ties go to the smallest ``(src, dst)``. Modularity is always measured on
 the original graph, in whole numbers, and of equally good divisions the latest wins.
 """
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named, score_key
-from affinity.kernels.removal import removals_in_task
+from affinity.kernels.removal import removals_in_task, sides_in_task
 from affinity.operators.components import at_both_ends, connected_components, label_within_partitions
+from affinity.operators.frontier import breadth_first
 from affinity.operators.graph import Graph
 from affinity.operators.paths import edge_betweenness
 from affinity.plans.limits import REMOVAL_EDGES, SEARCH_EDGES
-from affinity.plans.ordering import top_k_per_group, with_position, with_running_totals
-from affinity.plans.skew import balanced_join, task_count
+from affinity.plans.ordering import with_position, with_running_totals
+from affinity.plans.skew import balanced_join, balanced_lookups, task_count
 from affinity.plans.stored import Table, store
-from affinity.plans.workspace import tidy
+from affinity.plans.workspace import discard, tidy
 
 # Edges that justify a removal task of their own, and the most that one should take.
 _REMOVALS_PER_TASK = (250, 10_000)
@@ -41,6 +43,10 @@ _EFFECT = ("component", "component_edges", "src", "dst", "betweenness", "cut", "
 # to this one that no later removal in the chain exceeds. Equal priorities come from one task and go by turn.
 _ORDER = ("priority", "turn")
 
+# How a removal leaves its piece: the original edges between the side of its ``src`` and any other, and each side's
+# degree total and remaining edges.
+_SPLIT = "struct<cut: long, near_volume: long, far_volume: long, near_edges: long, far_edges: long>"
+
 
 def removal_trace(graph: Graph, max_removals: int | None = None) -> DataFrame:
     """``(step, src, dst, betweenness, communities, modularity)`` per removal; by default until one edge is left."""
@@ -80,25 +86,21 @@ def girvan_newman_per_component(graph: Graph) -> DataFrame:
 
     Modularity over a huge graph cannot see groups that are small beside it; within their own component it can.
     """
-    removals = _removals(graph, graph.edges.rows)
-    # A component was taken apart edge by edge, so its removals are far too few to strain one window partition.
-    so_far = "OVER (PARTITION BY component ORDER BY priority, turn ROWS UNBOUNDED PRECEDING)"
-    ordered = removals.df.selectExpr(
-        "*", f"row_number() {so_far} AS step", f"sum({_gain('component_edges')}) {so_far} AS total_gain"
-    )
-    best = "max(IF(total_gain >= 0, struct(total_gain, step), NULL)) OVER (PARTITION BY component)"
-    marked = store(
-        ordered.selectExpr("*", f"{best} AS best").selectExpr(
+    gains = _removals(graph, graph.edges.rows).select("*", f"{_gain('component_edges')} AS gain")
+    ordered = gains.derive(with_running_totals(gains.df, ["component", *_ORDER], total_gain="gain"))
+    # The totals run on from component to component, so each is compared with where it stood before its first removal.
+    start = "min_by(struct(total_gain - gain AS total_gain, position - 1 AS position), position)"
+    cuts = ordered.aggregate("component", "component_edges", start=start, best="max(struct(total_gain, position))")
+    cuts = store(
+        cuts.df.selectExpr(
             "component",
-            "src",
-            "dst",
-            "step",
-            "step > coalesce(best.step, 0) AS alive",
-            "coalesce(best.total_gain, 0) / pow(2 * component_edges, 2) AS modularity",
+            "IF(best.total_gain >= start.total_gain, best.position, start.position) AS last_removed",
+            "greatest(best.total_gain - start.total_gain, 0) / pow(2 * component_edges, 2) AS modularity",
         )
     )
-    members = _communities(graph, marked.df).join(graph.vertices.select("vertex", "component").joinable, "vertex")
-    return balanced_join(members, marked.where("step = 1").select("component", "modularity"), ["component"])
+    marked = balanced_join(ordered.df, cuts, ["component"]).selectExpr("*", "position > last_removed AS alive")
+    scored = balanced_join(graph.vertices.df, cuts, ["component"]).select("vertex", "component", "modularity")
+    return _communities(graph, marked).join(graph.vertices.like(scored).joinable, "vertex")
 
 
 def list_communities(assignment: DataFrame) -> DataFrame:
@@ -128,25 +130,29 @@ def _in_global_order(graph: Graph, steps: int) -> DataFrame:
 def _removals(graph: Graph, steps: int) -> Table:
     """The ``_EFFECT`` and ``_ORDER`` of every edge's removal. Only the first ``steps`` need to be right."""
     limit = REMOVAL_EDGES.of(graph.edges.spark)
+    is_heavy, is_light = f"piece_edges > {limit}", f"piece_edges BETWEEN 1 AND {limit}"
     pieces = at_both_ends(graph.edges.df, graph.vertices.select("vertex", "degree"), "src_degree", "dst_degree")
-    pieces = pieces.selectExpr(
-        "* EXCEPT (component_size)",
-        "true AS alive",
-        "slice(array(struct(0D AS key, src, dst)), 1, 0) AS priority",
-        "component AS piece",
-        "component_edges AS piece_edges",
+    pieces = pieces.drop("component_size").select(
+        "*",
+        *named(alive="true", priority="slice(array(struct(0D AS key, src, dst)), 1, 0)"),
+        *named(piece="component", piece_edges="component_edges"),
+        *named(betweenness="0D", cut="0L", src_volume="0L", dst_volume="0L", turn="0L"),
     )
-    fitting, removed, largest = [], [], graph.vertices.stats["most_edges"]
-    while largest > limit and len(removed) < steps:
-        fitting.append(pieces.where(f"piece_edges <= {limit}"))
-        top_edges, remainder = _remove_top_edges(store(pieces.where(f"piece_edges > {limit}")))
-        removed.append(top_edges)
-        pieces, largest = remainder.df, remainder.stats["largest"]
-    if largest > limit:
-        removed.append(_never_reached(pieces.where(f"alive AND piece_edges > {limit}")))
-    fitting.append(pieces.where(f"piece_edges <= {limit}"))
-    removed.append(_remove_in_tasks(reduce(DataFrame.unionByName, fitting), graph.edges.rows))
-    return store(reduce(DataFrame.union, (part.select(*_EFFECT, *_ORDER) for part in removed)))
+    if graph.vertices.stats["most_edges"] <= limit:
+        return store(_remove_in_tasks(pieces, graph))
+
+    measures = {"most_edges": "max(piece_edges)", "size_times_edges": f"sum(IF(alive AND {is_heavy}, piece_edges, 0D))"}
+    state, removed = store(pieces.where(is_heavy), **measures), 0
+    while state.stats["most_edges"] > limit and removed < steps:
+        weakened = _remove_top_edges(state, is_heavy).unionByName(state.df.where(f"NOT {is_heavy}"))
+        state, removed = store(weakened, **measures), removed + 1
+        discard(weakened)
+
+    # Edges of pieces that are still heavy come after all real removals, whose keys are negative.
+    never_reached = F.expr(f"IF(alive, {_after('0D', 'src', 'dst')}, priority)")
+    settled = state.df.where(f"NOT alive OR {is_heavy}").withColumn("priority", never_reached)
+    in_tasks = _remove_in_tasks(pieces.unionByName(state.df).where(is_light), graph)
+    return store(in_tasks.union(settled.select(*_EFFECT, *_ORDER)))
 
 
 def _after(key: str, src: str, dst: str) -> str:
@@ -155,67 +161,82 @@ def _after(key: str, src: str, dst: str) -> str:
     return f"array_append(filter(priority, earlier -> earlier > {own}), {own})"
 
 
-def _without_effect(pieces: DataFrame) -> DataFrame:
-    return pieces.select("*", *named(betweenness="0D", cut="0L", src_volume="0L", dst_volume="0L", turn="0L"))
-
-
-def _never_reached(pieces: DataFrame) -> DataFrame:
-    """Put edges after all real removals, whose keys are negative."""
-    return _without_effect(pieces).withColumn("priority", F.expr(_after("0D", "src", "dst")))
-
-
-def _remove_in_tasks(pieces: DataFrame, edges: int) -> DataFrame:
-    dealt = pieces.repartition(task_count(pieces.sparkSession, edges, *_REMOVALS_PER_TASK), "piece")
-    schema = _without_effect(dealt).select("*", *named(gate_key="0D", gate_src="src", gate_dst="dst")).schema
-    removals = dealt.mapInArrow(removals_in_task, schema.toNullable())
-    return removals.withColumn("priority", F.expr(_after("gate_key", "gate_src", "gate_dst")))
+def _remove_in_tasks(pieces: DataFrame, graph: Graph) -> DataFrame:
+    """Take light pieces apart. A task gets no more work, on average, than the heaviest piece that is allowed."""
+    spark, stats = pieces.sparkSession, graph.vertices.stats
+    limit = max(1, REMOVAL_EDGES.of(spark))
+    heaviest = min(stats["most_edges"], limit)
+    work = min(stats["squared_edges"], graph.edges.rows * heaviest) * heaviest
+    tasks = max(task_count(spark, graph.edges.rows, *_REMOVALS_PER_TASK), math.ceil(work / max(limit, 1_000) ** 3))
+    schema = pieces.select("*", *named(gate_key="0D", gate_src="src", gate_dst="dst")).schema
+    removals = pieces.repartition(tasks, "piece").mapInArrow(removals_in_task, schema.toNullable())
+    return removals.withColumn("priority", F.expr(_after("gate_key", "gate_src", "gate_dst"))).select(*_EFFECT, *_ORDER)
 
 
 @tidy
-def _remove_top_edges(pieces: Table) -> tuple[DataFrame, Table]:
-    """Remove the top edge of each oversized piece. Returns these removals and the pieces that remain.
+def _remove_top_edges(state: Table, is_heavy: str) -> DataFrame:
+    """The rows of the heavy pieces after each has lost its top edge, which notes what its removal did.
 
     A piece keeps its removed edges, marked as not ``alive``, for as long as both their ends lie in it: they still
-    count as inner edges of the original graph.
+    count as inner edges of the original graph. Whether it splits is settled by one search from the edge's ``src``.
     """
-    scores = edge_betweenness(Graph.of(pieces.df.where("alive")))
-    keyed = scores.selectExpr("component AS piece", "*", f"-{score_key('betweenness')} AS key")
-    tops = top_k_per_group(keyed, ["piece"], "key, src, dst", 1)
-    tops = store(tops.selectExpr("piece", "struct(key, src, dst, betweenness) AS top"))
-    is_top = "src = top.src AND dst = top.dst"
-    weakened = balanced_join(pieces.df, tops, ["piece"]).withColumns(
-        {"alive": F.expr(f"alive AND NOT ({is_top})"), "priority": F.expr(_after("top.key", "top.src", "top.dst"))}
-    )
-    sides = connected_components(store(_loops_for_removed(weakened))).select("vertex", "component")
-    sided = store(at_both_ends(weakened, sides, "src_side", "dst_side"))
-
-    ends = sided.df.selectExpr("stack(2, src, src_side, src_degree, dst, dst_side, dst_degree) AS (id, side, degree)")
-    volumes = store(ends.distinct().groupBy("side").agg(*named(volume="sum(degree)")))
-    removals = (
-        sided.df.where(is_top)
-        .join(sided.aggregate("piece", cut="count_if(src_side != dst_side)").joinable, "piece")
-        .join(volumes.select("side AS src_side", "volume AS src_volume").joinable, "src_side")
-        .join(volumes.select("side AS dst_side", "volume AS dst_volume").joinable, "dst_side")
-        .selectExpr("*", "top.betweenness", "0L AS turn")
-    )
+    heavy = state.where(is_heavy)
+    marks = ("piece AS component", "piece_edges AS component_size", "piece_edges AS component_edges")
+    edges = heavy.where("alive").select("src", "dst", *marks)
+    vertices = heavy.df.where("alive").selectExpr("explode(array(src, dst)) AS vertex", *marks).distinct()
+    scores = edge_betweenness(Graph(Table(vertices, 2 * state.rows, state.stats), edges))
+    top = f"min(struct(-{score_key('betweenness')} AS key, src, dst, betweenness))"
+    tops = scores.groupBy(F.col("component").alias("piece")).agg(*named(top=top))
+
+    if state.stats["most_edges"] <= SEARCH_EDGES.of(state.spark):
+        added = named(src_near="true", dst_near="true", split=f"CAST(NULL AS {_SPLIT})")
+        schema = heavy.df.select("*", *added).schema.add(tops.schema["top"]).toNullable()
+        sided = heavy.df.groupBy("piece").cogroup(tops.groupBy("piece")).applyInArrow(sides_in_task, schema)
+    else:
+        sided = _sides_by_joins(heavy, store(tops))
 
-    inner = sided.where("src_side = dst_side").select(
-        "* EXCEPT (piece, piece_edges, top, src_side, dst_side)", "src_side AS piece"
+    is_top = "src = top.src AND dst = top.dst"
+    noted = {"betweenness": "top.betweenness", "cut": "split.cut"}
+    noted |= {"src_volume": "split.near_volume", "dst_volume": "split.far_volume"}
+    changes = {
+        **{name: f"IF({is_top}, {value}, {name})" for name, value in noted.items()},
+        "alive": f"alive AND NOT ({is_top})",
+        "priority": f"IF(alive, {_after('top.key', 'top.src', 'top.dst')}, priority)",
+        "piece": "IF(src_near, top.src, top.dst)",
+        "piece_edges": "IF(src_near != dst_near, 0, IF(src_near, split.near_edges, split.far_edges))",
+    }
+    return sided.select(*named(**{name: changes.get(name, name) for name in state.df.columns}))
+
+
+def _sides_by_joins(pieces: Table, tops: Table) -> DataFrame:
+    """What ``sides_in_task`` adds, for pieces of any size."""
+    edges = store(balanced_join(pieces.df, tops, ["piece"])).df
+    remaining = edges.where("alive AND NOT (src = top.src AND dst = top.dst)")
+    reached = store(breadth_first(remaining, tops.df.selectExpr("top.src AS vertex")).select("vertex"))
+    ends = {end: reached.select(f"vertex AS {end}", f"true AS {end}_near") for end in ("src", "dst")}
+    sided = store(balanced_lookups(edges, ends, "left").fillna(False, ["src_near", "dst_near"])).df
+
+    both = "stack(2, src, src_near, src_degree, dst, dst_near, dst_degree) AS (vertex, near, degree)"
+    volumes = named(near_volume="sum(IF(near, degree, 0))", far_volume="sum(IF(near, 0, degree))")
+    counts = named(
+        cut="count_if(src_near != dst_near)",
+        near_edges="count_if(alive AND src_near) - 1",
+        far_edges="count_if(alive AND NOT src_near)",
     )
-    remainder = balanced_join(inner.df, inner.aggregate("piece", piece_edges="count(*)"), ["piece"])
-    return store(removals).df, store(remainder, largest="coalesce(max(piece_edges), 0)")
-
-
-def _loops_for_removed(edges: DataFrame, *others: str) -> DataFrame:
-    """Keep the ``alive`` edges and turn each other into a loop at either end, so that no vertex disappears."""
-    either = "stack(2, src, IF(alive, dst, src), dst, IF(alive, NULL, dst)) AS (src, dst)"
-    return edges.selectExpr(either, *others).where("dst IS NOT NULL")
+    per_side = sided.selectExpr("piece", both).distinct().groupBy("piece").agg(*volumes)
+    splits = sided.groupBy("piece").agg(*counts).join(per_side, "piece")
+    splits = splits.selectExpr("piece", "struct(cut, near_volume, far_volume, near_edges, far_edges) AS split")
+    return balanced_join(sided, store(splits), ["piece"])
 
 
 def _communities(graph: Graph, edges: DataFrame) -> DataFrame:
     """``(vertex, community)`` for the pieces that the ``alive`` edges hold together."""
-    spark, links = edges.sparkSession, _loops_for_removed(edges, "component")
+    spark = edges.sparkSession
     if graph.vertices.stats["most_edges"] > SEARCH_EDGES.of(spark):
-        return connected_components(store(links)).df.selectExpr("vertex", "component AS community")
+        pieces = connected_components(store(edges.where("alive").select("src", "dst")), graph.vertices.df)
+        return pieces.df.selectExpr("vertex", "component AS community")
+    # A removed edge becomes a loop at either end, so that no vertex disappears.
+    either = "stack(2, src, IF(alive, dst, src), dst, IF(alive, NULL, dst)) AS (src, dst)"
+    links = edges.selectExpr(either, "component").where("dst IS NOT NULL")
     by_component = links.repartition(task_count(spark, graph.edges.rows, *_LABELS_PER_TASK), "component")
     return label_within_partitions(by_component).withColumnRenamed("label", "community")

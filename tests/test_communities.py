@@ -1,14 +1,16 @@
 """Girvan-Newman against one-edge-at-a-time brute force, and Louvain against planted communities."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
 
-from affinity.operators import communities
+from affinity.operators import communities, paths
 from affinity.operators.graph import Graph
 from affinity.operators.louvain import louvain
 from affinity.plans import limits
+from affinity.plans.concurrency import concurrently
 from affinity.plans.stored import store
 from affinity.queries import graphs as queries
 from affinity.queries.graphs_sql import BUSINESS_GRAPH, SHARED_BUSINESS_EDGES
@@ -89,6 +91,21 @@ def test_the_search_can_stop_after_a_few_removals(spark, configure):
     assert_rows(communities.girvan_newman(whole, max_removals=1), zip("ABCDEFGHIxy", "AAADDDDDDxx"))
 
 
+def test_a_heavy_piece_shares_its_searches_and_needs_no_new_components(spark, configure, monkeypatch):
+    path, tasks, deal = Graph.of(spark.range(999).selectExpr("id src", "id + 1 dst")), [], paths._Search.dealt_to_tasks
+
+    def watched(search):
+        tasks.append(deal(search).selectExpr("spark_partition_id()").distinct().count())
+        return deal(search)
+
+    configure(limits.REMOVAL_EDGES.key, 100)
+    monkeypatch.setattr(paths._Search, "dealt_to_tasks", watched)
+    monkeypatch.delattr("affinity.operators.graph.connected_components")
+    monkeypatch.delattr(communities, "connected_components")
+    assert communities.removal_trace(path, max_removals=1).first()[:5] == (1, 499, 500, 250_000, 2)
+    assert min(tasks) > 1
+
+
 def test_a_component_beyond_every_limit(spark, tight, configure):
     edges = [tuple(edge) for edge in "AB AC BC BD DE DF DG EF FG".split()]
     configure(limits.REMOVAL_EDGES.key, 8)
@@ -109,6 +126,22 @@ def test_louvain_finds_planted_cliques(spark, configure, contracted_edges):
     assert_rows(found.df, [(vertex, vertex // 6 * 6) for vertex in range(36)])
 
 
+def test_louvain_divides_a_graph_without_cliques_alike_under_every_limit(spark):
+    chance = random.Random(3)
+    edges = [(a, b) for a, b in combinations(range(70), 2) if chance.random() < 0.5 / (b - a)]
+
+    def divide(contracted_edges):
+        session = spark.newSession()
+        session.conf.set(limits.CONTRACTED_EDGES.key, contracted_edges)
+        return dict(louvain(store(session.createDataFrame(edges, "src int, dst int"))).df.collect())
+
+    in_a_task, partly, by_joins = concurrently(spark, *(partial(divide, limit) for limit in (100_000, 90, 0)))
+    assert in_a_task == partly == by_joins
+    for a, b in edges:
+        joined = {vertex: by_joins[a] if label == by_joins[b] else label for vertex, label in by_joins.items()}
+        assert naive.modularity(edges, joined) <= naive.modularity(edges, by_joins)
+
+
 def test_the_giant_component_is_divided_well(spark, data_root):
     statement = f"WITH RECURSIVE {VISITS}, {BUSINESS_GRAPH} SELECT src, dst FROM edges"
     edges = duckdb_over(f"{data_root}/sf0.01").execute(statement).fetchall()
