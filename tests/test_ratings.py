@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from affinity.operators import neighbours, ratings
+from affinity.operators import neighbours, ratings, votes
 from affinity.plans import limits
 from tests import naive
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffled_rows
 
 HISTORIES = {"u1": "a5 b3 c4", "u2": "a4 b2 c3 d5", "u3": "a1 b5 d2", "u4": "b1 c2 e3", "u5": "f4"}
 WORKED = [(user, business, float(stars)) for user, history in HISTORIES.items() for business, stars in history.split()]
@@ -77,10 +77,10 @@ def test_formulas_and_fallbacks(spark, build, column):
     assert_rows(predicted.selectExpr("user_id", "business_id", "round(prediction, 6)"), expected)
 
 
-def assert_predicts_every_pair(spark, build, brute_force):
-    users, businesses = (sorted({row[side] for row in SKEWED}) for side in (0, 1))
-    expected = [(user, business, brute_force(SKEWED, user, business)) for user in users for business in businesses]
-    predicted = build(ratings.rating_matrix(frame(spark, SKEWED))).predict(frame(spark, expected).drop("stars"))
+def assert_predicts_every_pair(spark, build, brute_force, rows=SKEWED):
+    users, businesses = (sorted({row[side] for row in rows}) for side in (0, 1))
+    expected = [(user, business, brute_force(rows, user, business)) for user in users for business in businesses]
+    predicted = build(ratings.rating_matrix(frame(spark, rows))).predict(frame(spark, expected).drop("stars"))
     assert_rows(predicted.select("user_id", "business_id", "prediction"), expected)
 
 
@@ -109,3 +109,27 @@ def test_a_crowd_votes_without_being_paired(spark, build, columns):
     counts = predicted.selectExpr("stars", "round(prediction, 6) AS prediction").groupBy("stars", "prediction").count()
     expected = {neighbours.user_based: 2.5, neighbours.item_based: 3.0}[build]
     assert_rows(counts, [(5.0, 5.0, 30_000), (3.0, expected, 30_000)])
+
+
+@pytest.mark.parametrize("landmarks", [2, 3])
+def test_overlapping_landmarks_equal_brute_force(spark, configure, landmarks):
+    chance = random.Random(landmarks)
+    pairs = [(u, b) for u in range(40) for b in range(10) if chance.random() < (0.7 if b < landmarks else 0.12)]
+    for limit, value in {limits.PROFILE_ENTRIES: 12, limits.SLICE_ROWS: 30, limits.SLICE_PAIRS: 60}.items():
+        configure(limit.key, value)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [(f"u{u}", f"b{b}", float(chance.randint(1, 5))) for u, b in pairs]
+    assert_predicts_every_pair(spark, neighbours.user_based, naive.user_based, rows)
+
+
+@pytest.mark.parametrize("raters", [2_000, 2_500], ids=["as many voters as a cell holds", "two crowded landmarks"])
+def test_millions_of_neighbours_are_spread_over_tasks_and_never_shuffled(spark, monkeypatch, raters):
+    cells, compare = [], votes._compare
+    monkeypatch.setattr(votes, "_compare", lambda rows: cells.append(rows) or compare(rows))
+    rated = spark.range(raters).selectExpr("id", "stack(2, -1L, 1D + id % 5, -2L, 1D + id % 3)")
+    rated = rated.toDF("user_id", "business_id", "stars")
+    with shuffled_rows(spark) as shuffles:
+        predicted = neighbours.user_based(ratings.rating_matrix(rated)).predict(rated.where("business_id = -1"))
+        assert predicted.selectExpr("sum(neighbours)").first()[0] > raters**2 / 2
+    assert 0 < max(shuffles) < 30 * raters
+    assert cells[-1].selectExpr("spark_partition_id()").distinct().count() > 1
