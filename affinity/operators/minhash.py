@@ -3,24 +3,30 @@
 Sets are the ``(id, member)`` rows of ``sets.sets_of``.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from affinity.functions.expressions import named
+from affinity.functions.expressions import named, ordered_pair
 from affinity.functions.hashing import affine_hashes, salted_hashes
-from affinity.operators.cooccurrence import matches
+from affinity.kernels.cells import signature_matches
 from affinity.operators.dictionary import encode_ids, id_dictionary
 from affinity.operators.relational import count_by, filter_groups
 from affinity.operators.sets import side
-from affinity.plans.skew import balanced_join, task_count, with_slices
+from affinity.plans.limits import SLICE_PAIRS
+from affinity.plans.skew import balanced_join, balanced_lookups, task_count, with_slices
 from affinity.plans.stored import Table, store
 
 # Rows that justify a hashing task of their own, and the most that one should take.
 _HASHED_ROWS_PER_TASK = (10_000, 2_000_000)
 
-# A row of a narrow table weighs about as much as this many signature values.
-_VALUES_PER_NARROW_ROW = 8
+# Pairs of signatures that justify a comparing task of their own, and the most that one should take. Moving a
+# signature to its bucket counts for several pairs.
+_PAIRS_PER_TASK = (100_000, 10_000_000)
+_PAIRS_PER_ROW = 40
 
 
 def number_members(sets: Table) -> tuple[Table, int]:
@@ -70,32 +76,54 @@ class Signatures:
 
     def bands(self, rows: int) -> Table:
         """Cut each signature into consecutive bands: ``(id, band, value_1, ..., value_<rows>)``."""
-        if rows < 1 or self.length % rows:
-            raise ValueError(f"A signature of {self.length} values cannot be cut into bands of {rows}")
-        count = self.length // rows
-        values = (f"signature[band * {rows} + {place}] AS value_{place + 1}" for place in range(rows))
-        numbered = self.table.df.selectExpr("*", f"explode(sequence(0, {count - 1})) AS band")
-        return Table(numbered.selectExpr("id", "band", *values), self.table.rows * count)
+        return self.table.like(self._banded(rows).drop("signature"), times=self.length // rows)
 
     def buckets(self, rows: int = 2) -> DataFrame:
         """The bands whose bucket holds more than one set, with that ``bucket_size``."""
         return filter_groups(self.bands(rows).df, _bucket(rows), 2, "bucket_size")
 
     def candidates(self, rows: int = 2) -> DataFrame:
-        """The pairs that share a bucket, lower id first, with their number of ``shared_bands``."""
-        return count_by(matches(self.bands(rows), _bucket(rows)), ["id_1", "id_2"], "shared_bands")
+        """The pairs that share a bucket, lower id first, with their ``shared_bands`` and ``signature_agreement``.
+
+        Signatures travel to their shared buckets, and a pair is measured and reported in the first that it shares.
+        So no pair is ever shuffled. A crowded bucket is cut into slices, and each two slices meet in a cell.
+        """
+        banded, bucket, spark = self._banded(rows), _bucket(rows), self.table.spark
+        slices = f"ceil(count / {math.isqrt(SLICE_PAIRS.of(spark))}) AS slices"
+        shared = count_by(banded, bucket).where("count > 1").selectExpr("*", slices)
+        shared = store(shared, load=f"coalesce(sum(count * (count / 2 + {_PAIRS_PER_ROW} * slices)), 0)")
+        met = (
+            balanced_join(banded, shared.select(*bucket, "slices"), bucket)
+            .selectExpr("*", "pmod(xxhash64(id), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+            .selectExpr(
+                f"struct({', '.join(bucket)}, least(own, other), greatest(own, other)) AS cell",
+                "own <= other AS waits",
+                "own = other AS home",
+                "band",
+                "id",
+                "signature",
+            )
+            .repartition(task_count(spark, shared.stats["load"], *_PAIRS_PER_TASK), "cell")
+            .sortWithinPartitions(F.xxhash64("cell"), "cell", F.desc("waits"))
+        )
+        measures = ("shared_bands", "signature_agreement")
+        schema = met.selectExpr("id", "id", "0L", "0D").toDF("id_1", "id_2", *measures).schema.toNullable()
+        found = met.mapInArrow(partial(signature_matches, band_length=rows), schema)
+        return found.selectExpr(*ordered_pair("id_1", "id_2"), *measures)
 
     def agreement(self, pairs: DataFrame) -> DataFrame:
-        """Add ``signature_agreement``, the share of equal values, which estimates a pair's Jaccard similarity."""
-        weighed = Table(self.table.df, self.table.rows * (1 + self.length // _VALUES_PER_NARROW_ROW))
-        if not weighed.is_small:
-            pairs = store(pairs).df
+        """Give any pairs their ``signature_agreement``, the share of equal values, which estimates similarity."""
         equal = "size(filter(signature_1, (value, place) -> value = signature_2[place]))"
-        return (
-            balanced_join(pairs, side(weighed, 1), ["id_1"])
-            .join(side(weighed, 2).joinable, "id_2")
-            .selectExpr("* EXCEPT (signature_1, signature_2)", f"{equal} / {self.length} AS signature_agreement")
-        )
+        signed = balanced_lookups(pairs, {"id_1": side(self.table, 1), "id_2": side(self.table, 2)})
+        measured = signed.withColumn("signature_agreement", F.expr(f"{equal} / {self.length}"))
+        return measured.drop("signature_1", "signature_2")
+
+    def _banded(self, rows: int) -> DataFrame:
+        if rows < 1 or self.length % rows:
+            raise ValueError(f"A signature of {self.length} values cannot be cut into bands of {rows}")
+        values = (f"signature[band * {rows} + {place}] AS value_{place + 1}" for place in range(rows))
+        numbered = self.table.df.selectExpr("*", f"explode(sequence(0, {self.length // rows - 1})) AS band")
+        return numbered.selectExpr("id", "band", *values, "signature")
 
 
 def _bucket(rows: int) -> list[str]:

@@ -6,8 +6,9 @@ from affinity.functions.hashing import AFFINE_MULTIPLIERS
 from affinity.operators import similarity
 from affinity.operators.minhash import Signatures, minhash
 from affinity.operators.sets import sets_of
+from affinity.plans import limits
 from tests import naive
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffled_rows
 
 ROWS = naive.skewed_rows(seed=3)
 ROWS += [(f"{id_} copy {n}", member) for id_, member in ROWS if id_ in ("i4", "i9") for n in range(3)]
@@ -34,9 +35,20 @@ def test_affine_signatures_and_their_candidates(sets, any_scale):
     signatures = Signatures.of(sets, family="affine")
     assert_rows(signatures.table.df, [(id_, affine_signature(id_)) for id_ in SETS])
     pairs = [(a, b) for a in SETS for b in SETS if a < b and equal_bands(a, b, 6)]
-    found = signatures.agreement(signatures.candidates(rows=6))
+    found = signatures.candidates(rows=6)
     expected = [(a, b, equal_bands(a, b, 6), equal_bands(a, b, 1) / 102) for a, b in pairs]
     assert_rows(found.select("id_1", "id_2", "shared_bands", "signature_agreement"), expected)
+    assert_rows(signatures.agreement(found.drop("signature_agreement")).select(*found.columns), expected)
+
+
+def test_a_crowded_bucket_is_sliced_and_its_pairs_are_not_shuffled(spark, configure):
+    configure(limits.SLICE_PAIRS.key, 200**2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    signatures = Signatures.of(sets_of(spark.range(700).selectExpr("id", "0 AS member"), "id", "member"), num_hashes=4)
+    with shuffled_rows(spark) as shuffles:
+        totals = signatures.candidates().selectExpr("count(*)", "sum(id_2 - id_1)", "min(shared_bands)").first()
+    assert totals == (700 * 699 // 2, 701 * 700 * 699 // 6, 2)
+    assert max(shuffles) == 700 * 2 * 4
 
 
 def test_salted_signatures_estimate_jaccard(spark, sets):
