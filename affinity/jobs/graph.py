@@ -40,9 +40,9 @@ def analyse_user_graph(
         raise ValueError("Give a betweenness path, a community path, or both")
     if betweenness_path == community_path:
         raise ValueError("The two reports need different paths")
-    visits = lines.parse_csv_lines(lines.read_lines(spark, input_path), lines.VISIT)
-    rejected = lines.set_aside(betweenness_path or community_path, visits)
-    graph = Graph.of(cooccurrence_graph(sets_of(lines.accepted(visits), "user_id", "business_id"), threshold))
+    parsed = lines.parse_csv_files(spark, input_path, lines.VISIT)
+    (visits,), rejected = lines.sift(betweenness_path or community_path, parsed)
+    graph = Graph.of(cooccurrence_graph(sets_of(visits, "user_id", "business_id"), threshold))
 
     scores = communities = None
     if betweenness_path:

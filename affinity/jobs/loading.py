@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from affinity.jobs.result import JobResult
 from affinity.operators.ratings import VALID_STARS, merge_ratings, one_rating_per_pair, with_valid_stars
 from affinity.plans.stored import store
+from affinity.plans.workspace import tidy
 from affinity.sources import lines
 from affinity.sources.tables import SCHEMAS
 from affinity.sources.versioned import KeyedTable
@@ -48,6 +49,7 @@ class RatingStore:
         if self._table.next_batch() == 0:
             self._table.upsert(one_rating_per_pair(with_valid_stars(ratings)), 0)
 
+    @tidy
     def apply(self, delivery: DataFrame) -> JobResult:
         """Upsert rating CSV lines and return every pair with its ``outcome``. Only changed pairs are written.
 
@@ -57,8 +59,8 @@ class RatingStore:
         batch = self._table.next_batch()
         off_the_scale = F.expr(f"IF(NOT {VALID_STARS}, 'bad_stars', status)")
         parsed = lines.parse_csv_lines(delivery, lines.RATING).withColumn("status", off_the_scale)
-        rejected = lines.set_aside(f"{self._path}/deliveries/{batch}", parsed)
-        merged = store(merge_ratings(self.read(), lines.accepted(parsed))).df
+        (delivered,), rejected = lines.sift(f"{self._path}/deliveries/{batch}", parsed)
+        merged = store(merge_ratings(self.read(), delivered)).df
         self._table.upsert(merged.where("outcome != 'unchanged'").drop("outcome"), batch)
         return JobResult(merged, rejected)
 

@@ -1,10 +1,13 @@
 """Reports on review JSON lines."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from affinity.jobs.result import JobResult
 from affinity.operators.relational import rank_by
 from affinity.operators.reviews import average_stars_by_state, review_summary, with_characters
+from affinity.plans.concurrency import concurrently
 from affinity.plans.stored import store
 from affinity.plans.workspace import tidy
 from affinity.sources import lines
@@ -15,9 +18,8 @@ from affinity.sources.reports import write_csv, write_json_report
 def summarize_reviews(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write one JSON object of review totals, with the twenty most active users and most reviewed businesses."""
     parsed = lines.parse_json_lines(lines.read_lines(spark, input_path), lines.REVIEW)
-    reviews = lines.parsed_once(with_characters(parsed))
-    rejected = lines.set_aside(output_path, reviews)
-    summary = store(review_summary(lines.accepted(reviews))).df
+    (reviews,), rejected = lines.sift(output_path, with_characters(parsed))
+    summary = store(review_summary(reviews)).df
     write_json_report(summary, output_path)
     return JobResult(summary, rejected)
 
@@ -25,10 +27,13 @@ def summarize_reviews(spark: SparkSession, input_path: str, output_path: str) ->
 @tidy
 def rank_states(spark: SparkSession, review_path: str, business_path: str, output_path: str) -> JobResult:
     """Write ``state,stars`` for all states, best first, and the first five again in ``<output_path>/top_five``."""
-    reviews = lines.parsed_once(lines.parse_json_lines(lines.read_lines(spark, review_path), lines.REVIEW_STARS))
-    businesses = lines.parsed_once(lines.parse_json_lines(lines.read_lines(spark, business_path), lines.BUSINESS))
-    rejected = lines.set_aside(output_path, reviews, businesses)
-    ranked = rank_by(average_stars_by_state(lines.accepted(reviews), lines.accepted(businesses)), "stars", ["state"])
-    write_csv(ranked, output_path, ["state", "stars"], order_by=["position"])
-    write_csv(ranked.orderBy("position").limit(5), output_path, ["state", "stars"], folder="top_five")
+    (reviews, businesses), rejected = lines.sift(
+        output_path,
+        lines.parse_json_lines(lines.read_lines(spark, review_path), lines.REVIEW_STARS),
+        lines.parse_json_lines(lines.read_lines(spark, business_path), lines.BUSINESS),
+    )
+    ranked = rank_by(average_stars_by_state(reviews, businesses), "stars", ["state"])
+    write = partial(write_csv, output_path=output_path, columns=["state", "stars"], quoted=True)
+    top_five = ranked.orderBy("position").limit(5)
+    concurrently(spark, partial(write, ranked, order_by=["position"]), partial(write, top_five, folder="top_five"))
     return JobResult(ranked, rejected)

@@ -11,12 +11,15 @@ A parser keeps the columns of its input and adds ``status`` and the declared fie
 ``ok``          the fields hold the line's values; for every other status they are null
 """
 
+import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from affinity.functions.expressions import named
+from affinity.plans.concurrency import concurrently
 from affinity.plans.stored import store
 
 _REJECTED = "status NOT IN ('ok', 'header')"
@@ -26,6 +29,8 @@ _JSON_TYPES = {"string": "'STRING'", "bigint": "'BIGINT'", "double": "'BIGINT',
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_MOST_DECIMALS = 325
 _CSV_NUMBER = r"r'^[0-9]+(\.[0-9]+)?\z'"
 
 
@@ -62,23 +67,25 @@ RATING = (*VISIT, Field("stars", "double"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a folder or a glob pattern, as ``(file_name, line)``."""
-    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
+    """The lines of a file, a folder or a glob pattern, as ``(file_name, line)``.
+
+    A file may also come in parts, in a folder ``file_name=<its name>``.
+    """
+    text = spark.read.text(path)
+    name = "string(file_name)" if "file_name" in text.columns else "_metadata.file_name"
+    return text.selectExpr(f"{name} AS file_name", "value AS line")
 
 
 def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Validate and decode one JSON object per line. Keys outside the schema are ignored, whatever they hold."""
-    # Spark's parser stops after the first value and coerces any value to a string. The envelope makes it read
-    # the line to its end, and variants keep each value's JSON type.
-    record = ", ".join(f"{field.name} variant" for field in schema)
-    envelope = f"records array<struct<{record}>>, closed boolean, corrupt string"
-    wrapped = """concat('{"records":[', line, '],"closed":true}')"""
-    parsed = _with_once(lines, f"from_json({wrapped}, '{envelope}', {_STRICT_JSON})", "_json")
-    one_object = "_json.corrupt IS NULL AND _json.closed AND size(_json.records) = 1"
-    faults = [(f"({one_object} AND get(_json.records, 0) IS NOT NULL) IS NOT TRUE", "malformed")]
+    # A variant cannot hold an object with a repeated key. That makes its field wrong, but not its line malformed.
+    each_alone = (f"coalesce({_json_object([f])}.{f.name}, parse_json('{{}}')) AS {f.name}" for f in schema)
+    rescued = f"IF({_json_object([])} IS NULL, NULL, struct(true AS {_SEAL}, {', '.join(each_alone)}))"
+    parsed = _with_once(lines, f"coalesce({_json_object(schema)}, {rescued})", "_json")
+    faults = [("_json IS NULL", "malformed")]
     values = {}
     for field in schema:
-        value = f"get(_json.records, 0).{field.name}"
+        value = f"_json.{field.name}"
         json_type = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '(', 1)"
         allowed = _JSON_TYPES[field.type] + ("" if field.required else ", 'VOID'")
         faults.append((f"{json_type} NOT IN ({allowed})", "missing_id" if field.is_id else "bad_value"))
@@ -86,6 +93,19 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return _with_status(parsed, faults, values).drop("_json")
 
 
+def _json_object(fields: Sequence[Field]) -> str:
+    """SQL for a struct of these fields as variants, which keep their JSON types, or null unless the line is one object.
+
+    Spark's parser stops after the first value, so the line is read as the first of two elements of an array. The
+    second element and the array's name are a seal that no line can know: one that leaves its place breaks it.
+    """
+    record = ", ".join([f"{_SEAL} boolean", *(f"{field.name} variant" for field in fields)])
+    wrapped = f"""concat('{{"{_SEAL}":[', line, ',{{"{_SEAL}":true}}]}}')"""
+    envelope = f"from_json({wrapped}, '{_SEAL} array<struct<{record}>>, corrupt string', {_STRICT_JSON})"
+    sealed = f"parsed.corrupt IS NULL AND size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}, 1).{_SEAL}"
+    return f"transform(array({envelope}), parsed -> IF({sealed}, parsed.{_SEAL}[0], NULL))[0]"
+
+
 def parse_csv_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Validate and decode comma-separated fields by position, without quoting or trimming.
 
@@ -102,6 +122,16 @@ def parse_csv_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return _with_status(parsed, faults, values).drop("_fields")
 
 
+def parse_csv_files(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """``parse_csv_lines`` for the lines under a path."""
+    return parse_csv_lines(read_lines(spark, path), schema)
+
+
+def csv_number(value: str) -> str:
+    """SQL for a non-negative double in the form that ``parse_csv_lines`` accepts: all its digits, and no exponent."""
+    return f"format_number({value}, '0.0{'#' * _MOST_DECIMALS}')"
+
+
 def _with_once(lines: DataFrame, expression: str, name: str) -> DataFrame:
     """Add a costly column. Behind a generator it is computed once, not again in each filter that is pushed down."""
     return lines.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
@@ -133,6 +163,12 @@ def set_aside(output_path: str, *parsed: DataFrame) -> int:
     return observation.get["lines"]
 
 
+def sift(output_path: str, *parsed: DataFrame) -> tuple[list[DataFrame], int]:
+    """Parse each input once and ``set_aside`` its invalid lines. Returns their ``accepted`` rows, and that count."""
+    stored = concurrently(parsed[0].sparkSession, *(partial(parsed_once, df) for df in parsed))
+    return list(map(accepted, stored)), set_aside(output_path, *stored)
+
+
 def require_valid(parsed: DataFrame) -> None:
     """Raise ``InvalidLineError`` if any line is invalid."""
     invalid = parsed.where(_REJECTED).select("file_name", "line", "status").first()
@@ -149,6 +185,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read CSV files strictly, dropping every header: the declared fields, or ``InvalidLineError``."""
-    parsed = parse_csv_lines(read_lines(spark, path), schema)
+    parsed = parsed_once(parse_csv_files(spark, path, schema))
     require_valid(parsed)
     return accepted(parsed)

@@ -10,12 +10,29 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(
-    df: DataFrame, output_path: str, columns: Sequence[str], order_by: Sequence[str] = (), folder: str = "result"
+    df: DataFrame,
+    output_path: str,
+    columns: Sequence[str],
+    order_by: Sequence[str] = (),
+    folder: str = "result",
+    quoted: bool = False,
 ) -> None:
-    """Write the given columns as CSV, with a header in each part. White space in values is kept."""
+    """Write the given columns as CSV, with a header in each part. White space in values is kept.
+
+    Values are written as they are, which is how ``lines.parse_csv_lines`` reads them. If they may hold a comma or a
+    line break, as those from JSON may, ask for ``quoted`` output.
+    """
     ordered = df.orderBy(*order_by) if order_by else df
     writer = ordered.select(*columns).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(f"{output_path}/{folder}", mode="overwrite", header=True, escape='"')
+    # Spark guards a leading comment mark even without a quote character, so that mark is one no value starts with.
+    dialect = {"escape": '"'} if quoted else {"quote": "", "escapeQuotes": False, "comment": ","}
+    writer.options(**dialect).csv(f"{output_path}/{folder}", mode="overwrite", header=True)
+
+
+def write_table(df: DataFrame, output_path: str, folder: str = "result") -> DataFrame:
+    """Write rows as a Parquet table, and return them as read from it."""
+    df.write.parquet(f"{output_path}/{folder}", mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{output_path}/{folder}")
 
 
 def write_json_report(summary: DataFrame, output_path: str) -> None:

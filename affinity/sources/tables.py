@@ -39,5 +39,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 def restore_delivery(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write an archived delivery (a ``*_lines`` table) back to text files, unchanged, and return their folder."""
     path = new_path(spark, name)
-    read_table(spark, data_dir, name).select("line").write.text(path)
+    read_table(spark, data_dir, name).select("file_name", "line").write.partitionBy("file_name").text(path)
     return path

@@ -3,27 +3,32 @@
 Batch ``n`` is the folder ``batch=n`` and counts once Spark has marked it complete. A batch is computed only from
 the batches before it; running it again after a stop therefore writes the same rows to the same place.
 One writer at a time is assumed.
+
+With ``expire``, a writer removes those of its own folders that neither the latest state nor the one before it needs.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from affinity.functions.expressions import named
-from affinity.plans.filesystem import finished_folders
+from affinity.plans.filesystem import finished_folders, hadoop_path
 from affinity.plans.stored import store
 
+_MERGED_AT_ONCE = 8
 
-class AppendTable:
-    """A table that grows by whole batches of rows."""
+
+class BatchFolders:
+    """The numbered folders of one table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: set[int] = set()
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -35,10 +40,14 @@ class AppendTable:
         writer = rows.to(StructType.fromDDL(self.schema)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        self._written.add(batch)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self.scan(self.batches(before)).drop("batch")
+    def expire(self, needed: Container[int]) -> None:
+        """Remove the folders that this object wrote, but for the needed ones. Those of earlier runs are left alone."""
+        for batch in [batch for batch in self._written if batch not in needed]:
+            filesystem, folder = hadoop_path(self.spark.sparkContext, f"{self.path}/batch={batch}")
+            filesystem.delete(folder, True)
+            self._written.remove(batch)
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows that the given batches wrote, each with its ``batch``."""
@@ -50,16 +59,67 @@ class AppendTable:
         return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
 
 
+class AppendTable:
+    """A table that grows by whole batches of rows.
+
+    Every eighth batch also takes in the rows of the seven before it, every 64th those of the 63 before it, and so on.
+    A reader thus opens only a few folders, and a row is rewritten only a few times. Batch numbers must run from 0
+    without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, expire: bool = False):
+        self._log = BatchFolders(spark, path, schema)
+        self._expire = expire
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch, replacing any earlier attempt at it."""
+        earlier = _folders_before(batch)
+        if taken_in := [folder for folder in earlier if folder > batch - _batches_held(batch)]:
+            rows = rows.to(StructType.fromDDL(self._log.schema)).union(self._log.scan(taken_in).drop("batch"))
+        self._log.write(rows, batch)
+        if self._expire:
+            self._log.expire([*earlier, batch])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given batch."""
+        before = max(self._log.batches(), default=-1) + 1 if before is None else before
+        return self._log.scan(_folders_before(before)).drop("batch")
+
+
+def _batches_held(batch: int) -> int:
+    held = 1
+    while (batch + 1) % (held * _MERGED_AT_ONCE) == 0:
+        held *= _MERGED_AT_ONCE
+    return held
+
+
+def _folders_before(batch: int) -> list[int]:
+    """The folders that between them hold each batch before this one exactly once."""
+    folders, last = [], batch - 1
+    while last >= 0:
+        folders.append(last)
+        last -= _batches_held(last)
+    return folders
+
+
 class KeyedTable:
     """A table with one row per key, updated by upserts.
 
     A batch holds only the rows that changed, except that every ``snapshot_every``-th holds the whole table. A
-    reader starts at the latest such snapshot, and the batches before it can be expired. Batch numbers must run
-    from 0 without gaps.
+    reader starts at the latest such snapshot. Batch numbers must run from 0 without gaps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
-        self._log = AppendTable(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        expire: bool = False,
+    ):
+        self._log = BatchFolders(spark, path, schema)
+        self._expire = expire
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -73,6 +133,8 @@ class KeyedTable:
             changes = store(changes).df
             changes = self.read(before=batch).join(changes, self._keys, "left_anti").unionByName(changes)
         self._log.write(changes, batch)
+        if self._expire:
+            self._log.expire(range((batch - 1) // self._snapshot_every * self._snapshot_every, batch + 1))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""

@@ -7,7 +7,7 @@ from affinity.functions.expressions import named
 from affinity.operators.relational import with_both_ids
 from affinity.operators.reviews import business_states, most_reviewed, stars_by_state, summary_row, with_characters
 from affinity.plans.stored import store
-from affinity.sources.versioned import AppendTable, KeyedTable
+from affinity.sources.versioned import BatchFolders, KeyedTable
 from affinity.streaming.job import StreamJob
 
 _SUMMARY = (
@@ -29,7 +29,7 @@ class ReviewSummaryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, k: int = 20):
         super().__init__(path)
-        self._reports = AppendTable(spark, f"{path}/reports", _SUMMARY)
+        self._reports = BatchFolders(spark, f"{path}/reports", _SUMMARY)
         self._k = k
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -61,6 +61,7 @@ class ReviewSummaryStream(StreamJob):
         latest = contenders.groupBy("kind", "id").agg(*named(review_count="max(review_count)"))
         parts = totals.unionByName(most_reviewed(latest, self._k), allowMissingColumns=True)
         self._reports.write(summary_row(parts), batch)
+        self._reports.expire([batch - 1, batch])
 
     def read(self) -> DataFrame:
         latest = self._reports.batches()[-1:]
@@ -79,7 +80,7 @@ class StateStarsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, businesses: DataFrame):
         super().__init__(path)
         schema = "state string, review_count bigint, star_total double"
-        self._table = KeyedTable(spark, f"{path}/states", schema, ["state"])
+        self._table = KeyedTable(spark, f"{path}/states", schema, ["state"], expire=True)
         self._states = store(business_states(businesses)).df
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ class DailyCountsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 24):
         super().__init__(path)
         schema = "review_date date, review_count bigint, useful_count bigint, five_star_count bigint, late_count bigint"
-        self._table = KeyedTable(spark, f"{path}/days", schema, ["review_date"])
+        self._table = KeyedTable(spark, f"{path}/days", schema, ["review_date"], expire=True)
         self._is_late = f"received_at > posted_at + INTERVAL {late_after_hours} HOURS"
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ class ScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, model: NeighbourModel | FactorModel):
         super().__init__(path)
-        self._table = AppendTable(spark, f"{path}/predictions", "user_id string, business_id string, prediction double")
+        schema = "user_id string, business_id string, prediction double"
+        self._table = AppendTable(spark, f"{path}/predictions", schema, expire=True)
         self._model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:

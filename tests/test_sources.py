@@ -1,8 +1,11 @@
 """Line parsing, strict readers and versioned tables. All lines here are made up, many deliberately corrupt."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.sources import lines
+from affinity.sources.reports import write_csv
+from affinity.sources.tables import read_table, restore_delivery
 from affinity.sources.versioned import AppendTable, KeyedTable
 from tests.comparison import assert_rows
 
@@ -26,6 +29,14 @@ JSON_STATUSES = {
     f'{{{IDS},"stars":NaN}}': "malformed",
     f'{{{IDS},"text":"\\q"}}': "malformed",
     "{'user_id':'u','business_id':'b'}": "malformed",
+    f'{{{IDS}}}],"x":[1': "malformed",
+    f'{{{IDS}}}],"closed":true}} junk': "malformed",
+    f'{{{IDS}}},{{"x":': "malformed",
+    f'{{{IDS},"text":{{"k":1,"k":2}}}} junk': "malformed",
+    '{"user_id":{"k":1,"k":2},"business_id":"b"}': "missing_id",
+    '{"text":{"k":1,"k":2},"user_id":7,"business_id":"b"}': "missing_id",
+    f'{{{IDS},"text":{{"k":1,"k":2}}}}': "bad_value",
+    f'{{"stars":[{{"k":1,"k":2}}],{IDS}}}': "bad_value",
     "{}": "missing_id",
     '{"user_id":7,"business_id":"b","stars":"five"}': "missing_id",
     '{"USER_ID":"u","business_id":"b"}': "missing_id",
@@ -85,6 +96,25 @@ def test_strict_readers(spark, tmp_path):
         lines.read_json_lines(spark, f"{tmp_path}/a.json", lines.REVIEW)
 
 
+@pytest.mark.parametrize("rest", ['}],"x":[1', '}],"closed":true} junk', ',"text":{"k":1,"k":2}}'])
+def test_a_strict_read_cannot_be_fooled(spark, tmp_path, rest):
+    (tmp_path / "a.json").write_text("{" + IDS + rest)
+    with pytest.raises(lines.InvalidLineError):
+        lines.read_json_lines(spark, str(tmp_path), lines.REVIEW)
+
+
+def test_written_csv_reads_back_unchanged(spark, tmp_path):
+    rows = [('a"b', '"c"', 4.5), ("#d", "e\\f", 1e22), (" g ", "'h'", 1.25e-9)]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    write_csv(ratings.withColumn("stars", F.expr(lines.csv_number("stars"))), str(tmp_path), ratings.columns)
+    assert sorted(lines.read_csv(spark, f"{tmp_path}/result", lines.RATING).collect()) == sorted(rows)
+
+
+def test_a_restored_delivery_keeps_its_file_names(spark, data_root):
+    restored = lines.read_lines(spark, restore_delivery(spark, f"{data_root}/sf0.001", "rating_lines"))
+    assert_rows(restored, read_table(spark, f"{data_root}/sf0.001", "rating_lines").drop("line_id").collect())
+
+
 def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert_rows(table.read(), [])
@@ -97,6 +127,23 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_a_long_log_is_read_from_a_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch in range(18):
+        table.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_rows(table.read(), [(n,) for n in range(18)])
+    assert_rows(table.read(before=11), [(n,) for n in range(11)])
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {f"batch={n}" for n in (7, 15, 16, 17)}
+
+
+def test_expiry_keeps_what_a_repeated_batch_needs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=2, expire=True)
+    for batch in (0, 1, 2, 3, 4, 4):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    assert_rows(table.read(), [(n,) for n in range(5)])
+    assert {folder.name for folder in tmp_path.iterdir()} == {"batch=2", "batch=3", "batch=4"}
+
+
 def test_upserts_survive_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=2)
     for batch in range(4):
