@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.functions.expressions import named
-from affinity.operators.baskets import as_itemsets, itemset_support, large_baskets
+from affinity.functions.expressions import named, ordered_pair
+from affinity.operators.baskets import as_itemsets, containing_baskets, itemset_support, large_baskets
 from affinity.operators.graph import cooccurrence_graph
 from affinity.operators.relational import with_both_ids
+from affinity.operators.setjoins import overlaps_of
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 from affinity.sources.versioned import AppendTable, KeyedTable
@@ -20,7 +21,7 @@ class LargeBasketsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, more_than: int):
         super().__init__(path)
         schema = "user_id string, user_rows bigint, business_ids array<string>"
-        self._table = KeyedTable(spark, f"{path}/baskets", schema, ["user_id"])
+        self._table = KeyedTable(spark, f"{path}/baskets", schema, ["user_id"], expire=True)
         self._more_than = more_than
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -37,51 +38,60 @@ class LargeBasketsStream(StreamJob):
 class _History:
     """The distinct ``(id, member)`` rows seen so far. They are kept as a table because batches must join with them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, f"{path}/history", "id string, member string")
+    def __init__(self, spark: SparkSession, path: str, user_column: str):
+        self.table = AppendTable(spark, f"{path}/history", "id string, member string", expire=True)
+        self._user = user_column
 
-    def add(self, rows: DataFrame, batch: int) -> tuple[Table, DataFrame | None]:
-        """Record a batch. Returns its rows that are new, and the rows from before it unless it is the first."""
-        earlier = self._table.read(before=batch) if batch else None
-        new = rows.distinct()
-        new = store(new if earlier is None else new.join(earlier, ["id", "member"], "left_anti"))
-        self._table.write(new.df, batch)
-        return new, earlier
+    def add(self, rows: DataFrame, batch: int) -> Table:
+        """Record a batch, and return all visits of the users in it, each marked as ``is_new`` or not.
 
-
-def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The ``(id, member)`` rows whose value in the column also occurs in ``others``."""
-    return balanced_join(rows, store(others.select(column).distinct()), [column], "left_semi").select("id", "member")
+        The history is scanned once, and only those users' rows are shuffled.
+        """
+        visits = rows.selectExpr("id", "member", "true AS is_new")
+        if batch:
+            visits = store(visits).df
+            users = store(visits.select(self._user).distinct())
+            earlier = balanced_join(self.table.read(before=batch), users, [self._user], "left_semi")
+            visits = visits.union(earlier.selectExpr("id", "member", "false"))
+        touched = store(visits.groupBy("id", "member").agg(*named(is_new="bool_and(is_new)")))
+        self.table.write(touched.df.where("is_new"), batch)
+        return touched
 
 
 class BundleSupportStream(StreamJob):
-    """``(bundle_id, support)`` for fixed bundles, updated by bundle. A batch recounts only the users it touches."""
+    """``(bundle_id, support)`` for fixed bundles, updated by bundle.
+
+    A batch looks only at the bundles that hold a newly visited business, and only in the baskets that it touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, bundles: DataFrame):
         super().__init__(path)
-        self._table = KeyedTable(spark, f"{path}/supports", "bundle_id bigint, support bigint", ["bundle_id"])
-        self._history = _History(spark, path)
+        schema = "bundle_id bigint, support bigint"
+        self._table = KeyedTable(spark, f"{path}/supports", schema, ["bundle_id"], expire=True)
+        self._history = _History(spark, path, "member")
         self._bundles = as_itemsets(bundles.select("bundle_id", "business_ids"), "business_ids")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_both_ids(stream).selectExpr("business_id AS id", "user_id AS member")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        new, earlier = self._history.add(rows, batch)
-        if earlier is None:
-            self._table.upsert(itemset_support(self._bundles, new).drop("itemset"), batch)
+        touched = self._history.add(rows, batch)
+        baskets, new = touched.select("id", "member"), touched.where("is_new").select("id", "member AS basket")
+        if not batch:
+            self._table.upsert(itemset_support(self._bundles, baskets).drop("itemset"), batch)
             return
-        before = store(_sharing(earlier, new.df, "member"))
-        after = Table(before.df.union(new.df), before.rows + new.rows)
-        supports = (
-            itemset_support(self._bundles, after)
-            .selectExpr("bundle_id", "support AS gained", "0L AS had")
-            .union(itemset_support(self._bundles, before).selectExpr("bundle_id", "-support", "0L"))
-            .union(self._table.read(before=batch).selectExpr("bundle_id", "0L", "support"))
+        listed = self._bundles.selectExpr("bundle_id", "explode(itemset) AS id")
+        affected = store(balanced_join(listed, new.derive(new.df.select("id").distinct()), ["id"], "left_semi"))
+        held = store(containing_baskets(self._bundles.join(affected.joinable, "bundle_id", "left_semi"), baskets))
+        # A basket holds a bundle for the first time exactly if one of the visits that it takes is new.
+        gains = (
+            held.df.selectExpr("bundle_id", "basket", "explode(itemset) AS id")
+            .join(new.joinable, ["id", "basket"], "left_semi")
             .groupBy("bundle_id")
-            .agg(*named(support="sum(had + gained)", gained="sum(gained)"))
+            .agg(*named(gained="count(DISTINCT basket)"))
         )
-        self._table.upsert(supports.where("gained > 0").drop("gained"), batch)
+        raised = self._table.read(before=batch).join(held.derive(gains).joinable, "bundle_id")
+        self._table.upsert(raised.selectExpr("bundle_id", "support + gained AS support"), batch)
 
     def read(self) -> DataFrame:
         if self._table.next_batch() == 0:
@@ -92,25 +102,28 @@ class BundleSupportStream(StreamJob):
 class UserGraphStream(StreamJob):
     """``(src, dst)``: each pair of users, appended once when they come to share ``min_shared`` businesses.
 
-    A new edge has an end that the batch touched, so only visits to those users' businesses are joined.
+    A new edge has an end that the batch touched, so two untouched users are never paired.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_shared: int):
         super().__init__(path)
-        self._edges = AppendTable(spark, f"{path}/edges", "src string, dst string")
-        self._history = _History(spark, path)
+        self._edges = AppendTable(spark, f"{path}/edges", "src string, dst string", expire=True)
+        self._history = _History(spark, path, "id")
         self._min_shared = min_shared
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_both_ids(stream).selectExpr("user_id AS id", "business_id AS member")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        visits, earlier = self._history.add(rows, batch)
-        if earlier is not None:
-            of_touched_users = _sharing(earlier, visits.df, "id").union(visits.df)
-            visits = store(_sharing(earlier, of_touched_users, "member").union(visits.df))
-        linked = cooccurrence_graph(visits, self._min_shared).drop("shared")
-        self._edges.write(linked.join(self._edges.read(before=batch), ["src", "dst"], "left_anti"), batch)
+        touched = self._history.add(rows, batch).select("id", "member", "is_new AS value")
+        if not batch:
+            self._edges.write(cooccurrence_graph(touched.select("id", "member"), self._min_shared), batch)
+            return
+        everyone = self._history.table.read(before=batch).selectExpr("*", "false AS value")
+        everyone = everyone.union(touched.df.where("value"))
+        linked = overlaps_of(touched, everyone, self._min_shared, {"shared_before": "int(NOT value_1 AND NOT value_2)"})
+        crossed = linked.where(f"shared_before < {self._min_shared}")
+        self._edges.write(crossed.selectExpr(*ordered_pair("src", "dst")).distinct(), batch)
 
     def read(self) -> DataFrame:
         return self._edges.read()

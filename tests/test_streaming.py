@@ -1,17 +1,24 @@
 """Each streaming job gets its table in three parts, is stopped mid-batch, and must still end up with the SQL result."""
 
+import random
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from affinity.operators import setjoins
 from affinity.operators.neighbours import item_based
 from affinity.operators.ratings import with_valid_stars
+from affinity.plans.concurrency import concurrently
+from affinity.plans.stored import store
 from affinity.queries import inputs, streams_sql
 from affinity.sources.tables import read_table, stream_table
 from affinity.streaming.reviews import DailyCountsStream, ReviewSummaryStream, StateStarsStream
 from affinity.streaming.scoring import ScoringStream
 from affinity.streaming.visits import BundleSupportStream, LargeBasketsStream, UserGraphStream
-from tests.comparison import assert_rows, duckdb_over
+from tests import naive
+from tests.comparison import assert_rows, duckdb_over, shuffled_rows
 
 
 @pytest.fixture
@@ -83,3 +90,46 @@ def test_user_graph(check):
 def test_scoring(check, spark, data_dir):
     model = item_based(inputs.training_matrix(spark, data_dir))
     check(ScoringStream, [model], "test_pairs", streams_sql.STREAM_ITEM_BASED_SCORING)
+
+
+def test_twenty_batches_with_a_stop_while_history_is_merged(spark, tmp_path):
+    visits = naive.skewed_rows(seed=2, density=0.3)
+    arriving = random.Random(0).sample(visits + visits[::3], len(visits) + len(visits[::3]))
+    (tmp_path / "interactions.parquet").mkdir()
+    for part in range(20):
+        rows = pa.table(dict(zip(("user_id", "business_id"), zip(*arriving[part::20]))))
+        pq.write_table(rows, tmp_path / f"interactions.parquet/{part}.parquet")
+    bundles = [(n, [f"m{n % 3}", f"m{n % 5}", f"m{n % 7}"]) for n in range(30)]
+
+    def run(job_type, argument):
+        stream = stream_table(spark, str(tmp_path), "interactions", batch_bytes=1)
+        doomed, resumed = (job_type(spark, str(tmp_path / job_type.__name__), argument) for _ in range(2))
+        finish_batch = doomed.update
+
+        def write_then_stop(batch_rows, batch):
+            finish_batch(batch_rows, batch)
+            if batch == 7:
+                raise RuntimeError("stopped after writing")
+
+        doomed.update = write_then_stop
+        with pytest.raises(StreamingQueryException, match="stopped after writing"):
+            doomed.catch_up(stream)
+        return resumed.catch_up(stream)
+
+    listed = spark.createDataFrame(pa.table(dict(zip(("bundle_id", "business_ids"), zip(*bundles)))))
+    edges, supports = concurrently(spark, lambda: run(UserGraphStream, 3), lambda: run(BundleSupportStream, listed))
+    assert_rows(edges, [(a, b) for a, b, shared, _ in naive.overlaps(visits) if shared >= 3])
+    baskets = naive.as_sets(visits).values()
+    assert_rows(supports, [(n, sum(basket >= set(items) for basket in baskets)) for n, items in bundles])
+    # The second run has merged and removed its own early folders, and has left those of the first run alone.
+    folders = {int(folder.name.removeprefix("batch=")) for folder in (tmp_path / "UserGraphStream/history").iterdir()}
+    assert folders == {*range(7), *range(15, 20)}
+
+
+def test_untouched_users_are_neither_paired_nor_shuffled(spark):
+    # Everyone visits the two landmarks. Only a third business can link two users.
+    visits = spark.range(20_000).selectExpr("id", "explode(array(-1, -2, id DIV 3)) AS member", "true AS value")
+    touched = store(visits.where("id = 7"))
+    with shuffled_rows(spark) as shuffles:
+        assert_rows(setjoins.overlaps_of(touched, visits, 3, {}), [(7, 6, 3), (7, 8, 3)])
+    assert max(shuffles) < 100
