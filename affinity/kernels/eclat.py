@@ -1,24 +1,26 @@
-"""Depth-first search for the itemsets of one branch, by intersecting sets of baskets (Eclat; Zaki, 2000)."""
+"""Depth-first search for the itemsets of one branch, by intersecting bitsets of baskets (Eclat; Zaki, 2000)."""
 
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 
 _ROWS_PER_BATCH = 20_000
 
 
-def search(extensions: list[tuple[object, set]], min_support: int, stem: tuple = ()) -> Iterator[tuple[tuple, int]]:
+def search(extensions: list[tuple[object, int]], min_support: int, stem: tuple = ()) -> Iterator[tuple[tuple, int]]:
     """Yield ``(items, support)`` for each union of two frequent sets that differ only in their last item.
 
-    ``extensions`` are the items that are frequent together with ``stem``, each with the baskets that hold both.
+    ``extensions`` are the items that are frequent together with ``stem``, each with a bit per basket that holds both.
     """
     for place, (item, held) in enumerate(extensions):
         frequent = []
         for other, also_held in extensions[place + 1 :]:
             both = held & also_held
-            yield (*stem, item, other), len(both)
-            if len(both) >= min_support:
+            support = both.bit_count()
+            yield (*stem, item, other), support
+            if support >= min_support:
                 frequent.append((other, both))
         if len(frequent) > 1:
             yield from search(frequent, min_support, (*stem, item))
@@ -38,12 +40,25 @@ def mine_branches(batches: Iterator[pa.RecordBatch], keep_infrequent: bool) -> I
 
 def _search_rows(batch: pa.RecordBatch, keep_infrequent: bool) -> Iterator[tuple[int, tuple, int]]:
     flat = batch["extensions"].flatten()
-    baskets = iter(flat.field("baskets").flatten().dictionary_encode().indices.to_numpy().tolist())
-    held = (set(islice(baskets, count)) for count in flat.field("baskets").value_lengths().to_pylist())
-    extensions = zip(flat.field("id").to_pylist(), held)
+    extensions = zip(flat.field("id").to_pylist(), _bitsets(batch["extensions"]))
     branches = zip(batch["extensions"].value_lengths().to_pylist(), batch["min_support"].to_pylist())
     for row, (count, min_support) in enumerate(branches):
-        rarest_first = sorted(islice(extensions, count), key=lambda extension: (len(extension[1]), extension[0]))
+        rarest_first = sorted(islice(extensions, count), key=lambda extension: (extension[1].bit_count(), extension[0]))
         for tail, support in search(rarest_first, min_support):
             if keep_infrequent or support >= min_support:
                 yield row, tail, support
+
+
+def _bitsets(branches: pa.Array) -> Iterator[int]:
+    """Each extension's baskets as the bits of a number. Baskets are numbered within their branch, to keep it short."""
+    lists, branch = branches.flatten().field("baskets"), branches.value_parent_indices().to_numpy()
+    extension, basket = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
+    distinct, number = np.unique(branch[extension] * len(basket) + basket, return_inverse=True)
+    sizes = np.bincount(distinct // len(basket))
+    number -= (sizes.cumsum() - sizes)[branch[extension]]
+
+    widths = (sizes[branch] + 7) // 8
+    starts = widths.cumsum() - widths
+    packed = np.zeros(widths.sum(), np.uint8)
+    np.add.at(packed, starts[extension] + number // 8, (1 << number % 8).astype(np.uint8))
+    return (int.from_bytes(packed.data[start : start + width], "little") for start, width in zip(starts, widths))

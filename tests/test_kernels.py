@@ -82,6 +82,7 @@ def test_no_two_merged_communities_gain_by_joining(edges):
 @given(st.lists(st.sets(st.integers(0, 6)), max_size=15), st.integers(1, 4))
 def test_branch_search(baskets, support):
     holders = naive.as_sets((item, place) for place, basket in enumerate(baskets) for item in basket)
-    counted = eclat.search([entry for entry in holders.items() if len(entry[1]) >= support], support)
+    bitsets = [(item, sum(1 << place for place in held)) for item, held in holders.items() if len(held) >= support]
+    counted = eclat.search(bitsets, support)
     expected = [entry for entry in naive.itemsets(baskets, support).items() if len(entry[0]) > 1]
     assert_rows([(sorted(items), count) for items, count in counted if count >= support], expected)
