@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from affinity.jobs import graph, itemsets, loading, ratings, reviews
+from affinity.jobs import graph, itemsets, loading, ratings, recommendations, reviews
 from affinity.jobs.result import JobResult
 from affinity.operators.evaluation import PREDICTORS
 from affinity.sources.lines import read_lines
@@ -18,6 +18,9 @@ _ARGUMENTS = {
     "support": {"type": int},
     "more_than": {"type": int},
     "threshold": {"type": int},
+    "length": {"type": int},
+    "confidence": {"type": float},
+    "similarity": {"type": float},
     "method": {"choices": PREDICTORS},
     "kind": {"choices": _LOADERS},
     "--chunks": {"type": int},
@@ -37,13 +40,28 @@ def _merge(spark: SparkSession, input_path: str, store_path: str) -> JobResult:
     return loading.RatingStore(spark, store_path).apply(read_lines(spark, input_path))
 
 
+def _trends(spark: SparkSession, support: int, input_path: str, output_path: str) -> JobResult:
+    """Follow each year's frequent sets of businesses through a Parquet table of reviews."""
+    return itemsets.follow_itemsets(spark.read.parquet(input_path), support, output_path)
+
+
+def _judge(spark: SparkSession, length: int, train_path: str, test_path: str, output_path: str) -> JobResult:
+    """Compare three recommenders on Parquet tables of training ratings and later ratings."""
+    return recommendations.judge_recommenders(*map(spark.read.parquet, (train_path, test_path)), length, output_path)
+
+
 _JOBS: dict[str, tuple[Callable, str]] = {
     "summary": (reviews.summarize_reviews, "input_path output_path"),
     "states": (reviews.rank_states, "review_path business_path output_path"),
     "itemsets": (itemsets.mine_baskets, "side support input_path output_path --chunks"),
     "large-itemsets": (itemsets.mine_large_baskets, "more_than support input_path output_path --chunks"),
+    "rules": (recommendations.recommend_by_rules, "support confidence length input_path output_path"),
+    "trends": (_trends, "support input_path output_path"),
     "similar": (ratings.find_similar_businesses, "input_path output_path --threshold --method"),
+    "lookalikes": (ratings.merge_lookalikes, "similarity input_path output_path"),
     "predict": (ratings.predict_ratings, "train_path test_path method output_path"),
+    "blend": (ratings.blend_predictions, "train_path test_path output_path"),
+    "judge": (_judge, "length train_path test_path output_path"),
     "communities": (graph.analyse_user_graph, "threshold input_path betweenness_path community_path"),
     "load": (_load, "kind input_path output_path --strict"),
     "merge": (_merge, "input_path store_path"),

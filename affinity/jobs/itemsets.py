@@ -1,4 +1,4 @@
-"""Frequent-itemset reports on visit CSV files.
+"""Frequent-itemset reports on visit CSV files, and trends in a table of reviews.
 
 The report lists candidates, then frequent itemsets. With ``chunks`` above 1 the candidates are those of SON over
 that many chunks of baskets. With 1 a single search suffices, and they are the sets which that search counted.
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from affinity.jobs.result import JobResult
 from affinity.operators.baskets import basket_items, large_basket_items
-from affinity.operators.itemsets import frequent_itemsets, son_candidates
+from affinity.operators.itemsets import frequent_itemsets, itemset_trends, son_candidates
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 from affinity.sources import lines
-from affinity.sources.reports import write_itemset_report
+from affinity.sources.reports import write_itemset_report, write_table
 
 # For each side, the column that names a basket and the column that names its items.
 BASKET_SIDES = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
@@ -24,9 +24,8 @@ def mine_baskets(
 ) -> JobResult:
     """Report the frequent sets of businesses (side ``user``) or of users (side ``business``)."""
     key, item = BASKET_SIDES[side]
-    visits = lines.parse_csv_lines(lines.read_lines(spark, input_path), lines.VISIT)
-    rejected = lines.set_aside(output_path, visits)
-    return JobResult(_report(basket_items(lines.accepted(visits), key, item), support, chunks, output_path), rejected)
+    (visits,), rejected = lines.sift(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT))
+    return JobResult(_report(basket_items(visits, key, item), support, chunks, output_path), rejected)
 
 
 @tidy
@@ -34,12 +33,19 @@ def mine_large_baskets(
     spark: SparkSession, more_than: int, support: int, input_path: str, output_path: str, chunks: int = 1
 ) -> JobResult:
     """Report the frequent sets of businesses among the users with more than ``more_than`` visits."""
-    visits = lines.parse_csv_lines(lines.read_lines(spark, input_path), lines.VISIT)
-    rejected = lines.set_aside(output_path, visits)
-    items = large_basket_items(lines.accepted(visits), *BASKET_SIDES["user"], more_than)
+    (visits,), rejected = lines.sift(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT))
+    items = large_basket_items(visits, *BASKET_SIDES["user"], more_than)
     return JobResult(_report(items, support, chunks, output_path), rejected)
 
 
+@tidy
+def follow_itemsets(reviews: DataFrame, support: int, output_path: str) -> JobResult:
+    """Write, as a table, how each set of businesses that is frequent in some year's reviews fares in every year."""
+    dated = reviews.selectExpr("user_id", "business_id", "year(posted_at) AS review_year")
+    items = basket_items(dated, "user_id", "business_id", by=["review_year"])
+    return JobResult(write_table(itemset_trends(items, "review_year", support), output_path), 0)
+
+
 def _report(items: Table, support: int, chunks: int, output_path: str) -> DataFrame:
     if chunks > 1:
         counted = son_candidates(items, support, f"pmod(xxhash64(member), {chunks})").drop("chunks")

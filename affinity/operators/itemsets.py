@@ -132,11 +132,17 @@ def extend_itemsets(itemsets: DataFrame, items: Table) -> DataFrame:
 
 
 @tidy
-def apriori(items: Table, support: int, max_size: float = math.inf) -> DataFrame:
+def apriori(items: Table, support: int, max_size: float = math.inf, by: Sequence[str] = ()) -> DataFrame:
     """The frequent itemsets up to ``max_size``, level by level (Agrawal and Srikant, 1994).
 
     It makes a pass over the baskets for each size, so it beats ``frequent_itemsets`` only for a small ``max_size``.
+    Each group of the columns ``by`` is mined separately.
     """
+    if by:
+        # With its group attached, an item or a basket has nothing in common with those of other groups.
+        apart = items.select(*(f"struct({', '.join(by)}, {column}) AS {column}" for column in ("id", "member")))
+        groups = (f"itemset[0].{column} AS {column}" for column in by)
+        return apriori(apart, support, max_size).selectExpr(*groups, "itemset.id AS itemset", "size", "support")
     singles = items.df.groupBy("id").count().where(f"count >= {support}")
     levels = [store(singles.selectExpr("array(id) AS itemset", "count AS support"))]
     while levels[-1].rows > 1 and len(levels) < max_size:
@@ -177,6 +183,28 @@ def common_itemsets(df: DataFrame, key: str, item: str, min_share: float) -> Dat
     return frequent_itemsets(popular, support).selectExpr("itemset", "size", f"least(support / {total}, 1) AS share")
 
 
+@tidy
+def itemset_trends(items: Table, period: str, support: int) -> DataFrame:
+    """Follow each itemset that is frequent in some period through all periods, which are a few whole numbers.
+
+    ``items`` are grouped by the column ``period``. Per itemset and period with any basket: the exact ``support``, its
+    ``share`` of the period's baskets, and its ``growth`` over the period before, null if it had no share there.
+    """
+    followed = store(frequent_itemsets(items, support, by=[period]).select("itemset").distinct()).df
+    held = containing_baskets(followed, items.select("id", f"struct({period}, member) AS member"))
+    supports = held.groupBy("itemset", f"basket.{period}").count()
+    sizes = items.df.groupBy(period).agg(*named(baskets="count(DISTINCT member)"))
+    periods = sizes.selectExpr("collect_list(struct(*))").scalar()
+    before = f"max(share) OVER (PARTITION BY itemset ORDER BY {period} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    trends = (
+        followed.select("itemset", periods.alias("periods"))
+        .selectExpr("itemset", "inline(periods)")
+        .join(supports, ["itemset", period], "left")
+        .selectExpr("itemset", period, "coalesce(count, 0) AS support", "coalesce(count, 0) / baskets AS share")
+    )
+    return store(trends.selectExpr("*", f"try_divide(share, {before}) AS growth")).df
+
+
 def maximal_itemsets(frequent: DataFrame) -> DataFrame:
     """The frequent itemsets that no larger one contains. It is enough to check those with one more item."""
     frequent = store(frequent).df

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named, score_key
 from affinity.kernels.products import best_in_band
+from affinity.operators.baskets import containing_baskets
 from affinity.operators.factors import FactorModel
+from affinity.operators.relational import count_by
 from affinity.plans.ordering import top_k_per_group, with_position
-from affinity.plans.skew import balanced_join, task_count
+from affinity.plans.skew import balanced_join, task_count, with_slices
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 _COLUMNS = ("user_id", "position", "business_id", "score")
 
+# Ratings that justify a task of their own for summing suggestions, and the most that one should take.
+_RATINGS_PER_TASK = (2_000, 100_000)
+
 # Each pass reaches at least this many times as far into the catalogue as the last, and further if few users are left.
 _GROWTH = 4
 
@@ -25,19 +31,60 @@ _MEETINGS_PER_TASK = (2_000, 100_000)
 def recommend_from_neighbours(matrix: Table, neighbours: DataFrame, k: int = 5) -> DataFrame:
     """Each user's ``k`` best among the ``ratings.nearest_neighbours`` of the businesses they rated.
 
-    ``score`` is the weighted mean of the user's ratings of the businesses that list the candidate.
+    ``score`` is the weighted mean of the user's ratings of the businesses that list the candidate. A rating travels
+    to its user with its business's whole list, so suggestions are summed, checked and ranked without a shuffle. Only
+    a history too long for a task is cut into slices, whose sums are then merged.
+    """
+    listed = neighbours.groupBy("id").agg(*named(listed="collect_list(struct(neighbour_id AS business_id, weight))"))
+    lists = store(listed.withColumnRenamed("id", "business_id"))
+    ratings = with_slices(matrix, ["user_id"], "business_id")
+    ratings = balanced_join(ratings, lists, ["business_id"], "left", keys_from=matrix.df)
+    tasks = task_count(matrix.spark, matrix.rows, *_RATINGS_PER_TASK)
+
+    def best(some_ratings: DataFrame) -> DataFrame:
+        # The rated business joins its own list with a null weight, which rules it out for this user.
+        suggestions = "inline(array_append(coalesce(listed, array()), struct(business_id, double(NULL) AS weight)))"
+        scored = (
+            some_ratings.selectExpr("user_id", "stars", suggestions)
+            .groupBy("user_id", "business_id")
+            .agg(*named(score="sum(weight * stars) / sum(weight)", rated="bool_or(weight IS NULL)"))
+            .where("NOT rated")
+        )
+        return top_k_per_group(scored, ["user_id"], f"{score_key('score')} DESC, business_id", k).select(*_COLUMNS)
+
+    ordinary = best(ratings.where("crowd IS NULL").repartition(tasks, "user_id"))
+    return ordinary.union(best(ratings.where("crowd IS NOT NULL")))
+
+
+def recommend_from_rules(rules: DataFrame, items: Table, k: int = 5) -> DataFrame:
+    """Each user's ``k`` best consequents of the ``itemsets.association_rules`` whose antecedent their basket holds.
+
+    In place of a score they have the highest ``confidence`` and the ``rule_count``, and rank by those and then by id.
     """
-    lists = store(neighbours.selectExpr("id AS business_id", "neighbour_id", "weight"))
-    suggestions = balanced_join(matrix.df, lists, ["business_id"], spread_by=["user_id"] if matrix.is_small else [])
-    scored = (
-        suggestions.groupBy("user_id", "neighbour_id")
-        .agg(*named(score="sum(weight * stars) / sum(weight)"))
-        .toDF("user_id", "business_id", "score")
-        .join(matrix.joinable, ["user_id", "business_id"], "left_anti")
+    fired = containing_baskets(rules.selectExpr("antecedent AS itemset", "consequent", "confidence"), items)
+    proposed = (
+        fired.groupBy(F.col("basket").alias("user_id"), F.col("consequent").alias("business_id"))
+        .agg(*named(confidence="max(confidence)", rule_count="count(*)"))
+        .join(items.select("member AS user_id", "id AS business_id").joinable, ["user_id", "business_id"], "left_anti")
     )
-    return top_k_per_group(scored, ["user_id"], f"{score_key('score')} DESC, business_id", k).select(*_COLUMNS)
+    best = top_k_per_group(proposed, ["user_id"], "confidence DESC, rule_count DESC, business_id", k)
+    return best.select(*_COLUMNS[:-1], "confidence", "rule_count")
+
+
+def recommend_popular(matrix: Table, users: Table, k: int = 5) -> DataFrame:
+    """For each ``user_id`` the ``k`` most rated businesses that they have not rated, ties by id, scored by count.
+
+    A user with ``n`` ratings finds these among the first ``n + k``, so the work is linear in the ratings.
+    """
+    counts = count_by(matrix.df, ["business_id"], "score")
+    ranking = with_position(counts, [F.desc("score"), "business_id"]).select("position place", "business_id", "score")
+    own = matrix.derive(balanced_join(matrix.df, users, ["user_id"], "left_semi"))
+    places = count_by(own.df, ["user_id"]).selectExpr("user_id", f"explode(sequence(1, count + {k})) AS place")
+    offered = balanced_join(places, ranking, ["place"]).join(own.joinable, ["user_id", "business_id"], "left_anti")
+    return top_k_per_group(offered, ["user_id"], "place", k).select(*_COLUMNS)
 
 
+@tidy
 def recommend_from_factors(matrix: Table, model: FactorModel, k: int = 10, band_size: int = 2_048) -> DataFrame:
     """Exactly each user's ``k`` highest dot products under the model, ties by id, without scoring every pair.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named, ordered_pair
 from affinity.functions.weights import JACCARD
-from affinity.operators.components import connected_components
+from affinity.operators.components import arcs, connected_components
 from affinity.operators.minhash import Signatures
 from affinity.operators.relational import lookup_or_default
 from affinity.operators.setjoins import jaccard_join
@@ -19,6 +19,7 @@ from affinity.operators.sets import PAIR, measure_pairs, side, with_sizes
 from affinity.plans.concurrency import concurrently
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
+from affinity.plans.workspace import tidy
 
 _FINGERPRINT = ("size", "hash_1", "hash_2")
 
@@ -69,11 +70,6 @@ class Copies:
         originals = store(balanced_join(sets.df, groups.select("original AS id"), ["id"], "left_semi"))
         return cls(fingerprints, groups, originals)
 
-    def links(self) -> DataFrame:
-        """One row ``(original, id)`` for every set that repeats another."""
-        grouped = balanced_join(self.fingerprints.df, self.groups.where("copies > 1"), _FINGERPRINT)
-        return grouped.where("id != original").select("original", "id")
-
     def counted(self, table: Table) -> Table:
         """A table of originals with each ``id`` turned into the struct ``(id, copies)``."""
         joined = balanced_join(table.df, self.groups.select("original AS id", "copies"), ["id"])
@@ -82,10 +78,26 @@ class Copies:
 
 def lookalike_groups(sets: Table, threshold: float = 0.5) -> DataFrame:
     """``(id, group_id, group_size)`` for the sets that chains of similar pairs connect to any other."""
+    return lookalike_mapping(sets, threshold).df.where("links > 0").drop("links")
+
+
+@tidy
+def lookalike_mapping(sets: Table, threshold: float = 0.5) -> Table:
+    """``(id, group_id, group_size, links)`` for every set, where ``links`` counts the sets that are similar to it.
+
+    Only distinct sets are joined, and a link between two of them counts for all their copies.
+    """
     copies = Copies.of(sets)
-    links = jaccard_join(copies.originals, threshold).select("id_1", "id_2").union(copies.links())
-    components = connected_components(store(links.toDF("src", "dst")))
-    return components.df.selectExpr("vertex AS id", "component AS group_id", "component_size AS group_size")
+    similar = store(jaccard_join(copies.originals, threshold).selectExpr("id_1 AS src", "id_2 AS dst"))
+    members = store(balanced_join(copies.fingerprints.df, copies.groups, _FINGERPRINT).drop(*_FINGERPRINT))
+    partners = balanced_join(arcs(similar.df), copies.groups.select("original AS dst", "copies"), ["dst"])
+    partners = members.derive(partners.groupBy("src").sum("copies").toDF("original", "partners"))
+
+    repeats = members.where("id != original").select("original AS src", "id AS dst")
+    groups = connected_components(similar.union(repeats), members.df.selectExpr("id AS vertex"))
+    groups = groups.select("vertex AS id", "component AS group_id", "component_size AS group_size")
+    counted = lookup_or_default(members.df, partners, ["original"], {"partners": 0}).join(groups.joinable, "id")
+    return store(counted.selectExpr("id", "group_id", "group_size", "copies - 1 + partners AS links"))
 
 
 def banding_quality(

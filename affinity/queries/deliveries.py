@@ -1,12 +1,12 @@
 """The file jobs, run on the archived deliveries.
 
-Each function restores the delivered files from a ``*_lines`` table, runs the whole job on them with its output in
-the run's workspace, and returns the rows behind the report.
+Each function restores the delivered files from a ``*_lines`` table, unless its job reads tables, runs the whole job
+with its output in the run's workspace, and returns the rows behind the report.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.jobs import graph, itemsets, loading, ratings, reviews
+from affinity.jobs import graph, itemsets, loading, ratings, recommendations, reviews
 from affinity.plans.workspace import new_path
 from affinity.queries import inputs
 from affinity.sources.tables import read_table, restore_delivery
@@ -14,6 +14,9 @@ from affinity.sources.tables import read_table, restore_delivery
 # Active users are few, so their baskets are mined at a lower support.
 ACTIVE_SUPPORT = 5
 
+# A rule must hold for this share of the users it applies to, and a user is offered this many businesses.
+CONFIDENCE, LIST_LENGTH = 0.5, 5
+
 
 def review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review totals with the twenty most active users and most reviewed businesses, as one row."""
@@ -46,6 +49,23 @@ def large_basket_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets.mine_large_baskets(spark, inputs.ACTIVE_VISITS, ACTIVE_SUPPORT, files, output).rows
 
 
+def rule_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five businesses for each user to visit next, by the association rules that their basket meets."""
+    files, output = restore_delivery(spark, data_dir, "interaction_lines"), new_path(spark, "rules")
+    return recommendations.recommend_by_rules(spark, inputs.SUPPORT, CONFIDENCE, LIST_LENGTH, files, output).rows
+
+
+def itemset_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, every set of businesses that ten or more users all reviewed within some year."""
+    return itemsets.follow_itemsets(read_table(spark, data_dir, "reviews"), 10, new_path(spark, "trends")).rows
+
+
+def lookalike_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training ratings after businesses with largely the same raters have been merged."""
+    files = restore_delivery(spark, data_dir, "rating_lines")
+    return ratings.merge_lookalikes(spark, inputs.SIMILARITY, files, new_path(spark, "merged")).rows
+
+
 def similar_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses that share at least half of their combined raters."""
     files = restore_delivery(spark, data_dir, "rating_lines")
@@ -72,6 +92,18 @@ def item_based_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, "item_based").drop("is_fallback")
 
 
+def blended_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating for every test line that weighs the three predictors as held-out ratings suggest."""
+    train, test = (restore_delivery(spark, data_dir, name) for name in ("rating_lines", "test_lines"))
+    return ratings.blend_predictions(spark, train, test, new_path(spark, "blend")).rows
+
+
+def recommendation_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, ranking quality and coverage of the popular, item-based and factor-model top fives."""
+    train, test = (read_table(spark, data_dir, name) for name in ("ratings", "test_pairs"))
+    return recommendations.judge_recommenders(train, test, LIST_LENGTH, new_path(spark, "quality")).rows
+
+
 def edge_betweenness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link between users, ranked by its betweenness."""
     files, output = restore_delivery(spark, data_dir, "interaction_lines"), new_path(spark, "betweenness")

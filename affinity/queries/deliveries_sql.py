@@ -1,8 +1,8 @@
 """The results of the file jobs in DuckDB SQL, straight from the archived lines."""
 
 from affinity.queries.graphs_sql import USER_GRAPH
-from affinity.queries.inputs_sql import TRAIN
-from affinity.queries.itemsets_sql import frequent_in
+from affinity.queries.inputs_sql import BOTH_IDS, TRAIN
+from affinity.queries.itemsets_sql import RULES_OF_VISITS, frequent_in
 from affinity.queries.ratings_sql import ITEM_BASED, USER_BASED
 from affinity.queries.reviews_sql import SUMMARY_OF_COUNTED
 from affinity.queries.similarity_sql import ALIKE_BUSINESSES
@@ -100,6 +100,53 @@ active AS (SELECT user_id FROM visit_lines GROUP BY user_id HAVING count(*) > 10
 {frequent_in("SELECT 0, 5, user_id, business_id FROM visits JOIN active USING (user_id)")}
 SELECT itemset, size, support FROM frequent"""
 
+RULE_RECOMMENDATION_JOB = f"""
+WITH {_VISITS},
+fired AS (
+    SELECT user_id, antecedent, consequent, confidence
+    FROM (SELECT *, unnest(antecedent) AS business_id FROM ({RULES_OF_VISITS})) JOIN visits USING (business_id)
+    GROUP BY ALL HAVING count(*) = len(antecedent)
+),
+proposed AS (
+    SELECT user_id, consequent AS business_id, max(confidence) AS confidence, count(*) AS rule_count
+    FROM fired GROUP BY ALL
+)
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY confidence DESC, rule_count DESC, business_id)::INT AS position,
+    business_id, confidence, rule_count
+FROM proposed ANTI JOIN visits USING (user_id, business_id) QUALIFY position <= 5"""
+
+ITEMSET_TREND_JOB = f"""
+WITH RECURSIVE reviewed AS (
+    SELECT DISTINCT year(posted_at)::INT AS review_year, user_id, business_id
+    FROM reviews WHERE {BOTH_IDS} AND posted_at IS NOT NULL
+),
+{frequent_in("SELECT review_year, 10, user_id, business_id FROM reviewed")},
+followed AS (SELECT DISTINCT itemset FROM frequent),
+years AS (SELECT review_year, count(DISTINCT user_id) AS baskets FROM reviewed GROUP BY ALL),
+holders AS (
+    SELECT itemset, review_year, user_id
+    FROM (SELECT itemset, unnest(itemset) AS business_id FROM followed) JOIN reviewed USING (business_id)
+    GROUP BY ALL HAVING count(*) = len(itemset)
+),
+shares AS (
+    SELECT itemset, review_year, count(user_id) AS support, count(user_id) / max(baskets) AS share
+    FROM followed CROSS JOIN years LEFT JOIN holders USING (itemset, review_year) GROUP BY ALL
+)
+SELECT later.*, later.share / nullif(earlier.share, 0) AS growth
+FROM shares later LEFT JOIN shares earlier
+    ON earlier.itemset = later.itemset AND earlier.review_year = later.review_year - 1"""
+
+LOOKALIKE_MERGE_JOB = f"""
+WITH RECURSIVE {_TRAIN_AND_TEST}, raters AS (SELECT user_id, business_id FROM train), {ALIKE_BUSINESSES},
+links(src, dst) AS (SELECT id_1, id_2 FROM alike UNION ALL SELECT id_2, id_1 FROM alike),
+reached(root, vertex) AS (
+    SELECT business_id, business_id FROM train UNION SELECT root, dst FROM reached JOIN links ON src = vertex
+),
+merged AS (SELECT root, min(vertex) AS merged_id, count(*) AS size FROM reached GROUP BY root)
+SELECT user_id, merged_id AS business_id, max(stars) AS stars, count(*) AS merged_ratings, max(size) AS group_size
+FROM train JOIN merged ON root = train.business_id GROUP BY user_id, merged_id"""
+
 SIMILAR_BUSINESSES_JOB = f"""
 WITH raters AS (SELECT DISTINCT * FROM {_pairs("rating_lines")}), {ALIKE_BUSINESSES}
 SELECT id_1 AS business_id_1, id_2 AS business_id_2, similarity FROM alike"""

@@ -89,8 +89,8 @@ WITH {VISITS}, {BUNDLE_SETS}, {MATCHES}
 SELECT bundle_id, user_id, visited - size AS other_businesses
 FROM matches JOIN (SELECT user_id, count(*) AS visited FROM visits GROUP BY user_id) USING (user_id)"""
 
-ASSOCIATION_RULES = f"""
-WITH RECURSIVE {VISITS}, {_FREQUENT},
+RULES_OF_VISITS = f"""
+WITH RECURSIVE {_FREQUENT},
 rules AS (
     SELECT list_filter(itemset, lambda other: other != consequent) AS antecedent, consequent, support
     FROM (SELECT *, unnest(itemset) AS consequent FROM frequent WHERE size > 1)
@@ -100,6 +100,8 @@ SELECT antecedent, consequent, r.support, r.support / a.support AS confidence,
 FROM rules r JOIN frequent a ON a.itemset = antecedent JOIN frequent c ON c.itemset = [consequent]
 WHERE r.support / a.support >= 0.5"""
 
+ASSOCIATION_RULES = f"WITH {VISITS} SELECT * FROM ({RULES_OF_VISITS})"
+
 MAXIMAL_ITEMSETS = f"""
 WITH RECURSIVE {VISITS}, {_FREQUENT},
 members AS (SELECT itemset, size, unnest(itemset) AS item FROM frequent)

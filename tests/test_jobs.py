@@ -1,13 +1,16 @@
 """The file jobs from command line to report. All input lines are made up, some deliberately corrupt."""
 
 import json
+from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from affinity import cli
 from affinity.jobs.loading import RatingStore
-from affinity.sources.lines import InvalidLineError, read_lines
+from affinity.sources.lines import RATING, InvalidLineError, accepted, parse_csv_files, read_csv, read_lines
+from affinity.sources.tables import restore_delivery
 from tests.comparison import assert_rows
 
 REVIEWS = [
@@ -105,6 +108,45 @@ def test_prediction_report(run, written, method, unknown):
     assert written().count(f"new,new,{unknown}") == 2
 
 
+def test_rule_recommendations(spark, run, tmp_path):
+    for _ in range(2):
+        found = run("rules", 2, 0.6, 1, VISITS, ...)
+    assert_rows(found.rows, [("u2", 1, "it's", 2 / 3, 1), ("u3", 1, "b", 2 / 3, 1)])
+    assert (found.rejected_lines, spark.read.parquet(f"{tmp_path}/out/rules").count()) == (1, 4)
+
+
+def test_trends_skip_a_year_without_reviews(spark, run, tmp_path):
+    reviewed = {2019: "ua va", 2020: "ua vb", 2021: "ub vb", 2023: "ub"}
+    rows = [(*pair, datetime(year, 12, 31)) for year, pairs in reviewed.items() for pair in pairs.split()]
+    schema = "user_id string, business_id string, posted_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/reviews")
+    a = [(2019, 2, 1.0, None), (2020, 1, 0.5, 0.5), (2021, 0, 0.0, 0.0), (2023, 0, 0.0, None)]
+    b = [(2019, 0, 0.0, None), (2020, 1, 0.5, None), (2021, 2, 1.0, 2.0), (2023, 1, 1.0, None)]
+    expected = [(["a"], *year) for year in a] + [(["b"], *year) for year in b]
+    assert_rows(run("trends", 2, tmp_path / "reviews", ...).rows, expected)
+
+
+def test_merged_lookalikes_can_be_read_again(spark, run, tmp_path):
+    # a and b have the same raters, c half of theirs, and d a third.
+    merged = run("lookalikes", 0.5, [*RATINGS, "u1,d,1", 'u"4,d,0.0001'], ...)
+    expected = [("u1", "a", 5.0, 2, 3), ("u2", "a", 4.0, 3, 3), ("u1", "d", 1.0, 1, 1), ('u"4', "d", 0.0001, 1, 1)]
+    assert_rows(merged.rows, expected)
+    assert_rows(read_csv(spark, f"{tmp_path}/out/result", RATING), [row[:3] for row in expected])
+    mapping = [*((business, "a", 3, 2) for business in "abc"), ("d", "d", 1, 0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/mapping"), mapping)
+
+
+def test_the_blend_is_saved_and_at_least_as_good_as_its_parts(spark, run, data_root, tmp_path):
+    train, test = (restore_delivery(spark, f"{data_root}/sf0.01", name) for name in ("rating_lines", "test_lines"))
+    predicted = {row[:2]: row[2:] for row in run("blend", train, test, ...).rows.collect()}
+    judged = accepted(parse_csv_files(spark, test, RATING)).collect()
+    guesses, stars = np.array([predicted[row[:2]] for row in judged]), np.array([[row.stars] for row in judged])
+    constant, *weights = spark.read.parquet(f"{tmp_path}/out/weights").first()
+    assert guesses[:, 3] == pytest.approx(np.clip(constant + guesses[:, :3] @ weights, 1, 5))
+    *single_errors, error = np.sqrt(((guesses - stars) ** 2).mean(axis=0))
+    assert error <= 1.02 * min(single_errors)
+
+
 def test_graph_reports(run, written, tmp_path):
     edges = [*combinations("abc", 2), ("c", "d"), ("d", "e")]
     visits = [f"{user},{a}{b}{n}" for a, b in edges for user in (a, b) for n in range(2)] + ["a,ae", "e,ae", "e,ae"]
