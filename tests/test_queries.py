@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+import math
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -11,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from affinity.sources.tables import SCHEMAS
 from tests.comparison import assert_rows, duckdb_over
@@ -24,6 +26,90 @@ for topic in ("deliveries", "reviews", "itemsets", "similarity", "ratings", "gra
             QUERIES[query_name] = function
             STATEMENTS[query_name] = statements.get(query_name.upper())
 
+# For the queries that SQL cannot state: their columns, their key, and what every row must satisfy.
+PROMISES = {
+    "factor_model_prediction_job": (
+        "user_id string, business_id string, prediction double, is_fallback boolean",
+        "",
+        lambda row: math.isfinite(row.prediction) and (row.prediction == 3.7 or not row.is_fallback),
+    ),
+    "blended_prediction_job": (
+        "user_id string, business_id string, factor_model double, user_based double, item_based double, "
+        "prediction double",
+        "",
+        lambda row: math.isfinite(row.factor_model) and 1 <= row.prediction <= 5,
+    ),
+    "recommendation_quality_job": (
+        "recommender string, users bigint, hits bigint, precision_at_5 double, recall_at_5 double, ndcg_at_5 double, "
+        "coverage double",
+        "recommender",
+        lambda row: row.hits <= 5 * row.users and all(0 <= r <= 1 if row.users else r is None for r in row[3:]),
+    ),
+    "community_detection_job": (
+        "community_id string, members array<string>, size bigint, position bigint",
+        "community_id",
+        lambda row: row.members == sorted(set(row.members)) and (row.members[0], len(row.members)) == row[:3:2],
+    ),
+    "approx_distinct_per_state": (
+        "state string, review_count bigint, distinct_users bigint, distinct_businesses bigint",
+        "state",
+        lambda row: all(1 <= estimate <= 1.05 * row.review_count + 2 for estimate in row[2:]),
+    ),
+    "approx_most_reviewed": (
+        "kind string, id string, review_count bigint",
+        "kind id",
+        lambda row: row.kind in ("user", "business") and row.review_count > 0,
+    ),
+    "approx_frequent_itemsets": (
+        "itemset array<string>, size int, share double",
+        "itemset",
+        lambda row: row.itemset == sorted(set(row.itemset)) and row.size == len(row.itemset) and 0.03 <= row.share <= 1,
+    ),
+    "factor_model_fit": (
+        "kind string, id string, rating_count bigint, factors array<float>",
+        "kind id",
+        lambda row: row.rating_count > 0 and len(row.factors) == 5 and all(map(math.isfinite, row.factors)),
+    ),
+    "factor_model_recommendations": (
+        "user_id string, position int, business_id string, score double",
+        "user_id position",
+        lambda row: 1 <= row.position <= 10 and math.isfinite(row.score),
+    ),
+    "factor_model_tuning": (
+        "factor_count int, regularization double, test_rows bigint, baseline_rmse double, rmse double, is_best boolean",
+        "factor_count regularization",
+        lambda row: row[:2] in product((5, 10), (0.1, 0.3)) and (row.rmse is None) == (row.test_rows == 0),
+    ),
+    "predictor_comparison": (
+        "predictor string, test_rows bigint, rmse double, mae double, fallback_share double, "
+        "rmse_without_fallbacks double",
+        "predictor",
+        lambda row: not row.test_rows or 0 < row.mae <= row.rmse and 0 <= row.fallback_share <= 1,
+    ),
+    "approx_edge_betweenness": (
+        "src string, dst string, betweenness double",
+        "src dst",
+        lambda row: row.src < row.dst and 0 <= row.betweenness < math.inf,
+    ),
+    "edge_removal_trace": (
+        "step bigint, src string, dst string, betweenness double, communities bigint, modularity double",
+        "step",
+        lambda row: row.src < row.dst and row.betweenness > 0.999 and -0.5 <= row.modularity < 1,
+    ),
+    "communities_per_component": (
+        "user_id string, component_id string, community_id string, modularity double",
+        "user_id",
+        lambda row: row.component_id <= row.community_id <= row.user_id and 0 <= row.modularity < 1,
+    ),
+    "giant_component_communities": (
+        "business_id string, community_id string, community_size bigint, modularity double",
+        "business_id",
+        lambda row: row.community_id <= row.business_id and row.community_size > 1 and 0 <= row.modularity < 1,
+    ),
+}
+
+SLOW_PATHS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 # Ids that trip up anything that trims, folds case, reads numbers, or compares UTF-16 units instead of code points.
 ODD_IDS = ["", " ", "007", "7", "a", "A", "é", "￿", "😀", "it's"]
 ODD_STARS = [1.0, 2.5, 5.0, 4.0, 0.0, 3.0, float("nan"), 4.5, None, 2.0, 6.0]
@@ -49,6 +135,9 @@ def odd_rows() -> dict[str, list[dict]]:
         "{'user_id':'a','business_id':'a'}",
         '[{"user_id":"a","business_id":"a"}]',
         "null",
+        '{"user_id":"a","business_id":"a","stars":1,"state":"X"}],"x":[1',
+        '{"user_id":"a","business_id":"a","stars":1,"state":"X"}],"closed":true} junk',
+        '{"user_id":"a","business_id":"a","stars":1,"state":"X","text":{"k":1,"k":2}}',
     ]
 
     def archived(lines):
@@ -80,26 +169,44 @@ def data_dir(request, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """Every query's columns, rows and executed plan. Several run at once, to fill the cores on tables this small."""
+    """Every query's types and rows, once its last plan and the plan of each table it writes have been checked.
+
+    Several run at once, to fill the cores on tables this small.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked(df):
+        assert not re.findall(SLOW_PATHS, df._jdf.queryExecution().sparkPlan().toString())
+        return df
+
+    def write_checked(writer, *arguments, **options):
+        checked(writer._df)
+        write(writer, *arguments, **options)
 
     def run(query):
-        df = query(spark, data_dir)
-        return df.columns, df.collect(), df._jdf.queryExecution().executedPlan().toString()
+        df = checked(query(spark, data_dir))
+        return df.dtypes, df.collect()
 
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, query) for name, query in QUERIES.items()}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_checked)
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(run, query) for name, query in QUERIES.items()}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(results, data_dir, name):
-    columns, rows, plan = results[name].result()
-    for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in plan
+    types, rows = results[name].result()
     if STATEMENTS[name]:
         expected = duckdb_over(data_dir).execute(STATEMENTS[name])
-        assert columns == [column[0] for column in expected.description]
+        assert [column for column, _ in types] == [column[0] for column in expected.description]
         assert_rows(rows, expected.fetchall())
+    else:
+        schema, key, holds = PROMISES[name]
+        assert ", ".join(map(" ".join, types)) == schema
+        assert [row for row in rows if not holds(row)] == []
+        assert not key or len({repr([row[column] for column in key.split()]) for row in rows}) == len(rows)
+        assert rows or Path(data_dir).name.startswith("empty")
 
 
 def test_the_catalogue_describes_every_query():
