@@ -71,6 +71,13 @@ def test_apriori_agrees_and_can_stop_early(items):
     assert_rows(itemsets.apriori(items, 5, max_size=2), [row for row in expected if row[1] <= 2])
 
 
+def test_apriori_mines_groups_separately(items):
+    grouped = items.select("abs(hash(member)) % 2 AS half", "id", "member")
+    expected = itemsets.frequent_itemsets(grouped, 3, by=["half"]).collect()
+    assert max(row.size for row in expected) > 2
+    assert_rows(itemsets.apriori(grouped, 3, by=["half"]), expected)
+
+
 def test_son_lists_what_is_frequent_in_some_chunk(items):
     chunks = Counter()
     for chunk in range(3):

@@ -121,9 +121,9 @@ def test_twenty_batches_with_a_stop_while_history_is_merged(spark, tmp_path):
     assert_rows(edges, [(a, b) for a, b, shared, _ in naive.overlaps(visits) if shared >= 3])
     baskets = naive.as_sets(visits).values()
     assert_rows(supports, [(n, sum(basket >= set(items) for basket in baskets)) for n, items in bundles])
-    # The second run has merged and removed its own early folders, and has left those of the first run alone.
+    # Folders 7 and 15 hold eight batches each. The second run has removed 8 to 14, and left the first run's alone.
     folders = {int(folder.name.removeprefix("batch=")) for folder in (tmp_path / "UserGraphStream/history").iterdir()}
-    assert folders == {*range(7), *range(15, 20)}
+    assert folders == {*range(8), *range(15, 20)}
 
 
 def test_untouched_users_are_neither_paired_nor_shuffled(spark):
