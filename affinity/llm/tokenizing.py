@@ -8,12 +8,12 @@ the same as from encoding whole texts, at a fraction of the cost.
 from __future__ import annotations
 
 import os
-from array import array
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from tokenizers import Tokenizer
 
 from affinity.llm import arrays
 
-# A worker remembers this many words, none longer than this many characters: under 100 MB.
-_REMEMBERED_WORDS = 500_000
+# A worker remembers the first words it meets, about a million, up to these bytes in all and per word.
+_MEMORY_BYTES = 32 * 2**20
 _LONGEST_REMEMBERED = 32
 
-_WORDS_PER_CALL = 1_000
+_TEXTS_PER_CALL = 1_000
 
 # Bytes that cannot start white space in UTF-8. The four lead bytes are those of U+0085 to U+3000.
 _STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -40,7 +40,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer that tasks can use, and the id that ends every document. It adds no other special tokens."""
 
-    shared: Broadcast[tuple[Tokenizer, dict[str, bytes]]]
+    shared: Broadcast[tuple[Tokenizer, dict[str, pa.Array]]]
     end_id: int
     dtype: type
     by_words: bool
@@ -57,30 +57,50 @@ class Encoder:
         dtype = np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32
         by_words = _treats_words_apart(tokenizer) if by_words is None else by_words
         # A worker keeps its copy of a broadcast value from task to task, and with it the words it has met.
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), end_id, dtype, by_words)
+        memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+        return cls(spark.sparkContext.broadcast((tokenizer, memory)), end_id, dtype, by_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds. A null text counts as empty."""
-        tokenizer, remembered = self.shared.value
-        texts = texts.fill_null("")
-        words, word_bounds = _split(texts) if self.by_words else (texts, np.arange(len(texts) + 1))
-        distinct, places = arrays.number_values(words)
-        distinct = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(remembered.get, distinct))
-
-        new, typecode = [place for place, ids in enumerate(encoded) if ids is None], np.dtype(self.dtype).char
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            asked = distinct[some].tolist()
-            for place, word, found in zip(some, asked, tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                encoded[place] = array(typecode, found.ids).tobytes()
-                if len(remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                    remembered[word] = encoded[place]
-
-        ids, bounds = arrays.from_binary(pa.array(encoded, pa.large_binary()).take(places), self.dtype)
-        bounds = bounds[word_bounds]
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        texts = texts.fill_null("").cast(pa.string())
+        if self.by_words:
+            words, word_bounds = _split(texts)
+            distinct, places = arrays.number_values(words)
+            ids, bounds = arrays.from_binary(self._recall(distinct).take(places), self.dtype)
+            bounds = bounds[word_bounds]
+        else:
+            ids, bounds = arrays.from_binary(self._ask(texts), self.dtype)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The tokenizer sees only those that are not remembered."""
+        memory = self.shared.value[1]
+        # Searching the few for the many spares building a hash table of all remembered words.
+        places = pc.index_in(memory["words"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._ask(new_words)
+        found = pa.concat_arrays([memory["ids"].filter(places.is_valid()), new_ids])
+
+        if memory["words"].nbytes + memory["ids"].nbytes < _MEMORY_BYTES:
+            short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+            more = {"words": new_words.filter(short), "ids": new_ids.filter(short)}
+            memory.update({name: pa.concat_arrays([memory[name], values]) for name, values in more.items()})
+        return found.take(np.argsort(np.concatenate((known, new))))
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, from the tokenizer."""
+        tokenizer, ids, bounds = self.shared.value[0], [], [0]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                bounds.append(len(ids))
+        return arrays.to_binary(np.array(ids, self.dtype), np.array(bounds))
+
 
 def ids_as_bytes(ids: Column | str) -> Column:
     """An array of token ids as little-endian unsigned 32-bit integers, for checksums and raw output."""
@@ -93,13 +113,15 @@ def ids_as_bytes(ids: Column | str) -> Column:
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into words with their leading white space, never inside a run that a tokenizer would keep together."""
+    """Cut texts into words with their leading white space, and without a full stop or comma after them."""
     data, text_bounds = arrays.from_binary(texts)
     spaces = np.flatnonzero(~arrays.NOT_SPACE.take(data[1:-1])) + 1
     after_visible = (data[spaces - 1] > 0x20) & (data[spaces - 1] < 0x7F)
     before_visible = (data[spaces] == 0x20) & _STARTS_VISIBLE[data[spaces + 1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_visible | before_visible]] = is_cut[text_bounds] = True
+    is_cut[spaces[after_visible | before_visible]] = is_cut[stops[after_letter]] = is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
 
@@ -107,8 +129,8 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _treats_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether cutting at white space changes no id, on every pairing of different word ends, gaps and word starts."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    edges = ["the", "New", "42", ".", "'s", "é", "́", "字", *special[:4]]
-    gaps = [" ", "  ", "\n", "\n\n", "\r\n", " \n ", "\t", "\xa0 ", " 　"]
+    edges = ["the", "New", "42", ".", "it,", "e.g.", "www.com", "'s", "é", "\u0301", "字", *special[:4]]
+    gaps = [" ", "  ", "\n", "\n\n", "\r\n", " \n ", "\t", "\xa0 ", " \u3000"]
     trial = " ".join(["".join(parts) for parts in product(edges, gaps, edges)] + special)
     words = tokenizer.encode_batch_fast(_split(pa.array([trial]))[0].to_pylist(), add_special_tokens=False)
     return [token for word in words for token in word.ids] == tokenizer.encode(trial, add_special_tokens=False).ids
