@@ -1,5 +1,8 @@
 """The corpus tables, and ways to name, sample and drop documents that several operators share."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """An array constant that is one node in the plan, however long it is. A struct is given as a dictionary."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def with_whole_row(docs: DataFrame, **columns: Column) -> DataFrame:
     """The input packed into the struct ``row`` beside working columns, whose names thus never clash with its own."""
     return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

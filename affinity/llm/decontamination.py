@@ -56,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     passages. Null and empty texts match nothing, on either side, and neither does an empty table. Repeated rows give
     one result. Other columns are ignored.
     """
-    answer = "answer" if "answer" in benchmark.columns else "string(NULL)"
+    answer = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
     items = benchmark.selectExpr("bigint(item_id)", "coalesce(text, '') AS text", f"coalesce({answer}, '') AS answer")
     cut = items.mapInArrow(partial(_item_passages, settings), "item_id bigint, terms binary, answer binary")
     passages = with_position(cut.distinct(), cut.columns)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.corpus import array_literal
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
@@ -57,11 +58,12 @@ def close_pairs(fingerprints: Table, max_distance: int, bucket_size: int = 128)
     segments = 2 * max_distance + 1
     budgets = [length * max_distance // segments for length in range(1, segments + 1)]
 
-    chains, members, found = [_Chain()], fingerprints.select("fingerprint", "0L AS parent"), []
+    chains, members, found = [_Chain()], fingerprints.select("fingerprint", "0 AS parent"), []
     while not found or members.rows:
         chains = list(_next_ring(chains, members.df, budgets))
         described = F.broadcast(fingerprints.spark.createDataFrame(_describe(chains)))
-        bucketed = members.df.join(described, "parent").selectExpr("chain", "fingerprint & key bucket", "fingerprint")
+        keyed = members.df.select("fingerprint", F.inline(_keys_by_parent(chains)[F.col("parent")]))
+        bucketed = keyed.selectExpr("chain", "fingerprint & key AS bucket", "fingerprint")
         sizes = store(bucketed.groupBy("chain", "bucket").count().where("count > 1"))
         # With fewer free bits than segments there is no further ring, and no room for a large bucket either.
         last = [number for number, chain in enumerate(chains) if len(_free_bits(chain)) < segments]
@@ -89,9 +91,16 @@ def _next_ring(chains: list[_Chain], members: DataFrame, budgets: list[int]) ->
             yield _Chain(parent, key, (*chain.path, prefixes), (*chain.earlier, *starts[:start]))
 
 
+def _keys_by_parent(chains: list[_Chain]) -> Column:
+    children = [[] for _ in range(chains[-1].parent + 1)]
+    for number, chain in enumerate(chains):
+        children[chain.parent].append({"chain": number, "key": chain.key})
+    return array_literal(children, "array<struct<chain: int, key: bigint>>")
+
+
 def _describe(chains: list[_Chain]) -> pa.Table:
-    numbers = [(name, pa.int64()) for name in ("chain", "parent", "key")]
-    schema = pa.schema([*numbers, *((name, pa.list_(pa.list_(pa.int64()))) for name in ("path", "earlier"))])
+    starts = pa.list_(pa.list_(pa.int64()))
+    schema = pa.schema({"chain": pa.int32(), "path": starts, "earlier": starts})
     return pa.Table.from_pylist([{"chain": number, **vars(chain)} for number, chain in enumerate(chains)], schema)
 
 

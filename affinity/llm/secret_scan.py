@@ -7,7 +7,6 @@ an entropy cutoff this leaves ``AbstractSingletonProxyFactory`` alone. The scan
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections import Counter
@@ -18,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.corpus import sample_texts, with_whole_row
+from affinity.llm.corpus import array_literal, sample_texts, with_whole_row
 
 
 @dataclass(frozen=True)
@@ -81,7 +80,7 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio in bits per character: above 0, "random" is the better explanation."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = array_literal(self.log_ratios, "double")
         bits = F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
         return bits / F.greatest(F.length(token), F.lit(1))
 

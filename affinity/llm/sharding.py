@@ -6,7 +6,6 @@ range by range, so no task ever holds a whole shard. Like Spark's own range part
 keys and one load per range, and nothing else.
 """
 
-import json
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -16,7 +15,7 @@ from itertools import accumulate, count, groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.llm.corpus import LAST_ID, id_or_last, text_or_empty, with_whole_row
+from affinity.llm.corpus import LAST_ID, array_literal, id_or_last, text_or_empty, with_whole_row
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
@@ -74,8 +73,8 @@ def assign_shards(
     placed = (
         F.col("row")
         .withField("size", F.col("size"))
-        .withField("shard", _constant(shard_of, "int")[F.col("range")])
-        .withField("slot", _constant(first_slot, "bigint")[F.col("range")] + in_range)
+        .withField("shard", array_literal(shard_of, "int")[F.col("range")])
+        .withField("slot", array_literal(first_slot, "bigint")[F.col("range")] + in_range)
     )
     ranged = rows.withColumn("range", _range_number([part.first for part in ranges[1:]]))
     return ranged.select(placed.alias("row")).select("row.*")
@@ -151,15 +150,10 @@ def _shard_cuts(ranges: list[_Range], shards: int, slack: float) -> list[int]:
 
 def _range_number(splitters: list[Position]) -> Column:
     """How many of the ascending splitters are at or below the row's ``position``, by binary search."""
-    bounds = _constant([{"key": key, "id": doc_id} for key, doc_id in splitters], _POSITION_TYPE)
-    steps = _constant([2**bit for bit in reversed(range(len(splitters).bit_length()))], "int")
+    bounds = array_literal([{"key": key, "id": doc_id} for key, doc_id in splitters], _POSITION_TYPE)
+    steps = array_literal([2**bit for bit in reversed(range(len(splitters).bit_length()))], "int")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(bounds, passed + step - 1) <= F.col("position"), passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
-
-
-def _constant(values: list, element_type: str) -> Column:
-    """An array literal that is one node in the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
