@@ -136,10 +136,11 @@ class Words:
         words = distinct.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[places]
 
-    def window_starts(self, length: int) -> np.ndarray:
-        """The words from which ``length`` words fit in their text."""
-        text_ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
-        return np.flatnonzero(np.arange(length, length + len(text_ends)) <= text_ends)
+
+def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
+    """The positions from which ``length`` elements fit in their row."""
+    row_ends = np.repeat(bounds[1:], np.diff(bounds))
+    return np.flatnonzero(np.arange(length, length + len(row_ends)) <= row_ends)
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

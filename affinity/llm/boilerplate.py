@@ -4,24 +4,35 @@ A site's menus, notices and footers recur from page to page, and its articles do
 pages are put end to end, a suffix array finds the long runs that distinct pages share, and blocks covered by such
 runs are removed. Repeats cannot reveal a reader's comment, or anything on a host with one page, so what the markup
 itself marks as furniture goes too.
+
+A host too large for one suffix array is dealt into slices. A run that is common in the host must be fairly common in
+many of them, so the slices' suffix arrays name candidates, which are then counted exactly over the whole host. Pages
+are parsed and shuffled once, and all three steps read that one shuffle.
 """
 
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from affinity.functions.expressions import named
 from affinity.llm import arrays
-from affinity.llm.html_blocks import Block, parse_blocks
+from affinity.llm.html_blocks import parse_page
 from affinity.llm.suffix_array import pages_sharing
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import store
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
+_RUN_COUNTS = "host string, slices long, host_pages long, run long, pages long"
+
+# A page's token stream has a line per block: its tag, its words, and this mark.
+_BLOCK_END = " </>"
 
 
 @dataclass(frozen=True)
@@ -31,103 +42,181 @@ class Settings:
     # A shared run has this many tokens, which are words and the tags around blocks. It covers this share of a block.
     run_tokens: int = 8
     covered_share: float = 0.8
-    # A run is repeated if this share of the distinct pages has it, and two at least.
+    # A run is repeated if this share of the host's pages has it, and two at least.
     repeated_share: float = 0.01
     # It belongs to the template, and is removed even from an article, on this share of them and this many at least.
     template_share: float = 0.6
     template_pages: int = 4
-    # Outside a marked article, a block with over this share of link text is a menu.
-    link_share: float = 0.5
-    # A larger host is dealt by hash into slices of about this size. Thresholds are shares, so they mean the same there.
-    slice_pages: int = 500
-    slice_bytes: int = 16 * 2**20
+    # The usual size of a slice. It has no effect on the result.
+    slice_pages: int = 1_000
+    slice_bytes: int = 32 * 2**20
+
+
+class _Block(NamedTuple):
+    tag: str
+    text: str
+    parent: int
+    is_repeated: bool
+    is_template: bool
 
 
 def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For each row of ``(page_id, url, html)``, one of ``(page_id, url, text, n_blocks, n_repeated_blocks)``.
 
     The text is the kept blocks in page order, joined by empty lines. The counts are of all the page's blocks and of
-    those found on other pages too. An article that several pages carry stays on each of them.
+    those that repeated runs cover. An article that several pages carry stays on each of them.
 
-    Null or empty HTML gives the empty text. A page without a host in its URL is judged alone. Pages with the same
-    blocks count as one and get the same text, and so do repeated rows. Other columns are ignored.
+    Null or empty HTML gives the empty text. A page without a host in its URL is judged alone. Rows with the same
+    host and HTML count as one page, and each gets its text. Other columns are ignored.
     """
-    page_hash = F.xxhash64("page_id", "url", "html")
-    host = F.coalesce(F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")), page_hash.cast("string"))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-
-    load = F.greatest(F.count("*") / settings.slice_pages, F.sum(F.octet_length("html")) / settings.slice_bytes)
-    large_hosts = store(hosted.groupBy("host").agg(F.ceil(load).alias("slices")).where("slices > 1"))
-    sliced = balanced_join(hosted, large_hosts, ["host"], "left")
-    sliced = sliced.withColumn("slice", F.pmod(page_hash, F.coalesce("slices", F.lit(1)))).drop("slices")
+    sliced = _in_slices(pages, settings)
+    parsed = sliced.selectExpr("* EXCEPT (html)", "'' AS stream", "X'' AS parents", "true AS marks_article").schema
+    slices = sliced.mapInArrow(_parse_pages, parsed.toNullable()).groupBy("host", "slice")
 
-    schema = hosted.selectExpr("page_id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks").schema
-    return sliced.groupBy("host", "slice").applyInArrow(lambda group: _extract(group, settings), schema.toNullable())
+    # Slices in which a run has under half the wanted share hold under half of the pages it needs.
+    nominated = slices.applyInArrow(lambda rows: _nominate_runs(rows, settings), _RUN_COUNTS)
+    candidates = _common_runs(nominated, f"{settings.repeated_share / 2}D * host_pages")
+    counted = slices.cogroup(candidates).applyInArrow(lambda rows, runs: _count_runs(rows, runs, settings), _RUN_COUNTS)
+    repeated = _common_runs(counted, f"{settings.repeated_share}D * host_pages")
 
+    result = sliced.selectExpr("page_id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks").schema
+    return slices.cogroup(repeated).applyInArrow(lambda rows, runs: _extract(rows, runs, settings), result.toNullable())
 
-def _extract(group: pa.Table, settings: Settings) -> pa.Table:
-    pages = [parse_blocks(html.as_py() or "") for html in group["html"]]
-    streams = [tuple(f"<{block.element.tag}> {block.text} </>" for block in blocks) for blocks in pages]
-    distinct = list(dict.fromkeys(streams))
-    coverage = dict(zip(distinct, _coverage(distinct, settings)))
-    kept = (_main_blocks(blocks, *coverage[stream], settings) for blocks, stream in zip(pages, streams))
-    texts = ["\n\n".join(block.text for block in blocks) for blocks in kept]
-    counts = {"n_blocks": list(map(len, pages)), "n_repeated_blocks": [sum(coverage[stream][0]) for stream in streams]}
-    return pa.table({"page_id": group["page_id"], "url": group["url"], "text": texts, **counts})
 
+def _in_slices(pages: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``host``, the hash ``page``, its ``slice``, and for a large host ``slices`` and ``host_pages``.
 
-def _coverage(pages: list[tuple[str, ...]], settings: Settings) -> list[tuple[list[bool], list[bool]]]:
-    """For each page, which of its blocks are covered by repeated runs, and which by runs of the template."""
-    words = arrays.Words.of(pa.array([block for page in pages for block in page], pa.large_string()))
-    first_blocks = arrays.bounds_of([len(page) for page in pages])
-    sharing = pages_sharing(arrays.number_values(words.values)[1], words.bounds[first_blocks], settings.run_tokens)
+    Copies of a page share a slice. If they would overfill it they are spread out, and only one ``is_counted``.
+    """
+    row = F.xxhash64("page_id", "url", "html")
+    host = F.coalesce(F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")), row.cast("string"))
+    hosted = pages.select("page_id", "url", "html").withColumns({"row": row, "host": host, "page": F.xxhash64("html")})
+    per_page = named(copies="count(*)", bytes="sum(octet_length(html))", first_row="min(row)")
+    distinct = store(hosted.groupBy("host", "page").agg(*per_page)).df
+
+    load = f"greatest(sum(copies) / {settings.slice_pages}, sum(bytes) / {settings.slice_bytes})"
+    hosts = distinct.groupBy("host").agg(*named(slices=f"ceil({load})", host_pages="count(*)"))
+    crowds = distinct.where(f"copies > {settings.slice_pages}").select("host", "page", "first_row")
+    marked = balanced_join(hosted, store(hosts.where("slices > 1")), ["host"], "left")
+    return balanced_join(marked, store(crowds), ["host", "page"], "left", keys_from=hosted).selectExpr(
+        "* EXCEPT (row, first_row)",
+        "pmod(nvl2(first_row, row, page), nvl(slices, 1)) AS slice",
+        "slices IS NOT NULL AND nvl(row = first_row, true) AS is_counted",
+    )
+
+
+def _common_runs(counts: DataFrame, least_pages: str) -> GroupedData:
+    """Add up the slices' counts, and give each slice the runs of its host that reach so many pages."""
+    totals = counts.groupBy("host", "slices", "host_pages", "run").agg(*named(pages="sum(pages)"))
+    dealt = named(host="host", slice="explode(sequence(0, slices - 1))", run="run", pages="pages")
+    return totals.where(f"pages >= {least_pages}").select(*dealt).groupBy("host", "slice")
+
+
+def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``html`` by its token ``stream``, and each block's parent element or -1 if the markup rules it out."""
+    for rows in (batch[part] for batch in batches for part in arrays.slices(batch["html"])):
+        pages = [parse_page(html or "") for html in rows["html"].to_pylist()]
+        added = {
+            "stream": ["\n".join(f"<{block.tag}> {block.text}{_BLOCK_END}" for block in page.blocks) for page in pages],
+            "parents": [np.int32([b.parent if b.is_content else -1 for b in page.blocks]).tobytes() for page in pages],
+            "marks_article": [page.marks_article for page in pages],
+        }
+        yield pa.record_batch({name: rows[name] for name in rows.schema.names if name != "html"} | added)
+
+
+class _Slice:
+    """The token streams of a slice's distinct pages, end to end."""
+
+    def __init__(self, rows: pa.Table, run_tokens: int):
+        _, firsts, self.page_of_row = np.unique(rows["page"].to_numpy(), return_index=True, return_inverse=True)
+        self.pages, self._run_tokens = rows.take(firsts), run_tokens
+        self.parents, self.first_blocks = arrays.from_binary(self.pages["parents"], np.int32)
+        lines = pc.split_pattern(self.pages["stream"].combine_chunks(), "\n").flatten()
+        self.lines = lines.filter(pc.not_equal(lines, ""))
+        self.words = arrays.Words.of(self.lines)
+        self.page_bounds = self.words.bounds[self.first_blocks]
+
+    def pages_sharing(self) -> np.ndarray:
+        """For each token, on how many of these pages the run from it occurs."""
+        return pages_sharing(arrays.number_values(self.words.values)[1], self.page_bounds, self._run_tokens)
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens from which a run fits in its page, and the hashes by which other slices know those runs."""
+        starts = arrays.window_starts(self.page_bounds, self._run_tokens)
+        return starts, arrays.window_hashes(self.words.hashes(), self._run_tokens)[starts].view(np.int64)
+
+
+def _nominate_runs(rows: pa.Table, settings: Settings) -> pa.Table:
+    part = _Slice(rows.filter(rows["is_counted"]), settings.run_tokens)
+    starts, hashes = part.runs()
+    sharing = part.pages_sharing()[starts]
+    common = sharing >= settings.repeated_share / 2 * len(part.pages)
+    runs, firsts = np.unique(hashes[common], return_index=True)
+    return _run_counts(rows, runs, sharing[common][firsts])
+
+
+def _count_runs(rows: pa.Table, candidates: pa.Table, settings: Settings) -> pa.Table:
+    part = _Slice(rows.filter(rows["is_counted"]) if len(candidates) else rows[:0], settings.run_tokens)
+    starts, hashes = part.runs()
+    run = pc.index_in(hashes, candidates["run"]).fill_null(-1).to_numpy()
+    on_pages = np.unique((arrays.rows_of(part.page_bounds)[starts] * len(candidates) + run)[run >= 0])
+    found, pages = np.unique(on_pages % len(candidates), return_counts=True)
+    return _run_counts(rows, candidates["run"].to_numpy()[found], pages)
+
+
+def _run_counts(rows: pa.Table, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
+    host = rows.select(["host", "slices", "host_pages"]).take(np.zeros(len(runs), int))
+    return host.append_column("run", pa.array(runs)).append_column("pages", pa.array(pages))
+
+
+def _extract(rows: pa.Table, host_runs: pa.Table, settings: Settings) -> pa.Table:
+    part = _Slice(rows, settings.run_tokens)
+    if host_pages := pc.max(rows["host_pages"]).as_py():
+        starts, hashes = part.runs()
+        sharing = np.ones(len(part.words.starts), np.int64)
+        sharing[starts] = host_runs["pages"].take(pc.index_in(hashes, host_runs["run"])).fill_null(1).to_numpy()
+    else:
+        host_pages, sharing = len(part.pages), part.pages_sharing()
 
     def blocks_covered(least_pages: float) -> list[bool]:
         tokens = arrays.covered(np.flatnonzero(sharing >= max(2, least_pages)), settings.run_tokens, len(sharing))
-        return (arrays.row_sums(tokens, words.bounds) >= settings.covered_share * np.diff(words.bounds)).tolist()
-
-    repeated = blocks_covered(settings.repeated_share * len(pages))
-    template = blocks_covered(max(settings.template_pages, settings.template_share * len(pages)))
-    return [(repeated[first:end], template[first:end]) for first, end in pairwise(first_blocks)]
-
-
-def _main_blocks(blocks: list[Block], repeated: list[bool], template: list[bool], settings: Settings) -> list[Block]:
+        bounds = part.words.bounds
+        return (arrays.row_sums(tokens, bounds) >= settings.covered_share * np.diff(bounds)).tolist()
+
+    repeated = blocks_covered(settings.repeated_share * host_pages)
+    template = blocks_covered(max(settings.template_pages, settings.template_share * host_pages))
+    labelled = (line.removesuffix(_BLOCK_END).split(" ", 1) for line in part.lines.to_pylist())
+    blocks = [_Block(*words, *facts) for words, *facts in zip(labelled, part.parents.tolist(), repeated, template)]
+    pages = zip(pairwise(part.first_blocks), part.pages["marks_article"].to_pylist())
+    texts = ["\n\n".join(b.text for b in _main_blocks(blocks[first:end], marked)) for (first, end), marked in pages]
+    return pa.table(
+        {
+            "page_id": rows["page_id"],
+            "url": rows["url"],
+            "text": pa.array(texts, pa.string()).take(part.page_of_row),
+            "n_blocks": np.diff(part.first_blocks)[part.page_of_row],
+            "n_repeated_blocks": arrays.row_sums(repeated, part.first_blocks)[part.page_of_row],
+        }
+    )
+
+
+def _main_blocks(blocks: list[_Block], marks_article: bool) -> list[_Block]:
     """The unique runs of a page, with the repeats that belong to them, such as a quotation between two paragraphs."""
-    places = [place for place, block in enumerate(blocks) if not block.element.is_furniture]
-    in_article = _article_places(blocks, places)
-    places = in_article or [place for place in places if blocks[place].link_share <= settings.link_share]
-    own = [blocks[place] for place in places if not template[place]]
-    unique = [blocks[place] for place in places if not repeated[place]]
-
-    if in_article:
+    content = [block for block in blocks if block.parent >= 0]
+    own = [block for block in content if not block.is_template]
+    unique = [block for block in own if not block.is_repeated]
+    if marks_article:
         # An article that is mostly template is one that most pages carry.
-        whole = [blocks[place] for place in places]
-        return own if 2 * _length(own) >= _length(whole) else whole
+        return own if 2 * _length(own) >= _length(content) else content
+    if not own:
+        # The same holds for a page that is all template, if it has a heading.
+        return content if any(block.tag == "<h1>" for block in content) else []
     if 10 * _length(unique) < _length(own):
         # Next to nothing is unique to a page whose article another page carries too.
         return own
-    runs = {(block.element.parent, tag) for block in unique for tag in ("h1", block.element.tag) if tag != "div"}
-    kept = (place for place in places if not template[place])
-    return [
-        blocks[place]
-        for place in kept
-        if not repeated[place] or (blocks[place].element.parent, blocks[place].element.tag) in runs
-    ]
-
-
-def _article_places(blocks: list[Block], places: list[int]) -> list[int]:
-    """Those of the places that lie in the marked article: the one with the page's heading, or else the most text."""
-    lengths, headed = Counter(), set()
-    for block in (blocks[place] for place in places if blocks[place].element.article):
-        lengths[block.element.article] += len(block.text)
-        if block.element.tag == "h1" and block.element.article.tag == "article":
-            headed.add(block.element.article)
-    if not lengths:
-        return []
-    article = max(lengths, key=lambda element: (element in headed, lengths[element]))
-    titles = set() if article in headed else {place for place in places if blocks[place].element.tag == "h1"}
-    return [place for place in places if blocks[place].element.article is article or place in titles]
-
-
-def _length(blocks: list[Block]) -> int:
+    runs = {(block.parent, tag) for block in unique for tag in ("<h1>", block.tag) if tag != "<div>"}
+    return [block for block in own if not block.is_repeated or (block.parent, block.tag) in runs]
+
+
+def _length(blocks: list[_Block]) -> int:
     return sum(len(block.text) for block in blocks)

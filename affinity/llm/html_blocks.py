@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # HTML elements: those without content, those that end a block, and those that the next of their kind closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,30 +36,43 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Outside a marked article, a block with over this share of link text is a menu.
+_MOST_LINK_TEXT = 0.5
 
-@dataclass(eq=False)
-class Element:
-    """An element, the ``article`` or ``main`` element around it if any, and whether it is marked as furniture."""
 
+class Block(NamedTuple):
+    """Text with references decoded and white space collapsed, and the tag of its element.
+
+    Blocks in sibling elements have the same ``parent``. A block ``is_content`` unless the markup tells otherwise.
+    """
+
+    text: str
     tag: str
-    parent: Element | None = None
-    container: Element | None = None
-    article: Element | None = None
-    is_furniture: bool = False
-    is_unread: bool = False
+    parent: int
+    is_content: bool
 
 
-@dataclass(frozen=True)
-class Block:
-    """Text with references decoded and white space collapsed, the element it stands in, and its share of link text."""
+class Page(NamedTuple):
+    """A page's non-empty blocks in order, and whether its markup says where the article is."""
+
+    blocks: list[Block]
+    marks_article: bool
 
-    text: str
-    element: Element
-    link_share: float
+
+@dataclass(eq=False)
+class _Element:
+    """An element, with the nearest block-level one and the ``article`` or ``main`` one that it is or lies in."""
+
+    tag: str
+    parent: _Element | None = None
+    container: _Element | None = None
+    article: _Element | None = None
+    is_furniture: bool = False
+    is_unread: bool = False
 
 
-def parse_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page in order. Unclosed, stray and cut-off tags are tolerated as browsers do."""
+def parse_page(html: str) -> Page:
+    """Cut a page into blocks. Unclosed, stray and cut-off tags are tolerated as browsers do."""
     parser = _BlockParser()
     # Browsers read a marked section as a comment, while some versions of the standard parser fail on it.
     parser.feed(html.replace("<![", "<! ["))
@@ -70,7 +84,7 @@ def parse_blocks(html: str) -> list[Block]:
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        root = Element("html")
+        root = _Element("html")
         root.container = root
         self._elements, self._open, self._open_tags = [], [root], Counter()
         self._blocks, self._pieces, self._link_length = [], [], 0
@@ -103,9 +117,36 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._link_length += len(data.strip()) if self._open_tags["a"] else 0
 
-    def finish(self) -> list[Block]:
-        """Pass furniture marks down, except from elements that wrap the main content or were left open around it."""
+    def finish(self) -> Page:
         self._end_block()
+        self._spread_furniture()
+        article, has_heading = self._main_article()
+
+        def is_content(element: _Element, link_share: float) -> bool:
+            if element.is_furniture or article is None:
+                return not element.is_furniture and link_share <= _MOST_LINK_TEXT
+            return element.article is article or (element.tag == "h1" and not has_heading)
+
+        numbers = {}
+        blocks = [
+            Block(text, element.tag, numbers.setdefault(element.parent, len(numbers)), is_content(element, link_share))
+            for text, element, link_share in self._blocks
+        ]
+        return Page(blocks, article is not None)
+
+    def _main_article(self) -> tuple[_Element | None, bool]:
+        """Of the marked articles, the one with a heading or else with the most text, and whether it has a heading."""
+        lengths, headed = Counter(), set()
+        for text, element, _ in (block for block in self._blocks if not block[1].is_furniture):
+            lengths[element.article] += len(text)
+            if element.tag == "h1":
+                headed.add(element.article)
+        marked = (element for element in self._elements if element.article is element and not element.is_furniture)
+        main = max(marked, key=lambda it: (it.tag == "article" and it in headed, lengths[it]), default=None)
+        return main, main in headed
+
+    def _spread_furniture(self) -> None:
+        """Pass furniture marks down, except from elements that wrap the main content or were left open around it."""
         wrappers = set()
         for element in reversed(self._elements):
             if element.tag == "h1" and element.article and element.article.tag == "article":
@@ -114,16 +155,15 @@ class _BlockParser(HTMLParser):
                 wrappers.update((element, element.parent))
         for element in self._elements:
             element.is_furniture = element not in wrappers and (element.is_furniture or element.parent.is_furniture)
-        return self._blocks
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._blocks.append(Block(text, self._open[-1].container, self._link_length / len(text)))
+            self._blocks.append((text, self._open[-1].container, self._link_length / len(text)))
         self._pieces, self._link_length = [], 0
 
 
-def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, parent, parent.container, parent.article, tag in _FURNITURE_TAGS, parent.is_unread)
+def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+    element = _Element(tag, parent, parent.container, parent.article, tag in _FURNITURE_TAGS, parent.is_unread)
     words = {tag}
     if attributes and tag not in ("html", "body"):
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))

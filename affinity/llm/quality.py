@@ -172,7 +172,7 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_repeats(words: arrays.Words) -> np.ndarray:
-    starts = words.window_starts(_REPEAT_WORDS)
+    starts = arrays.window_starts(words.bounds, _REPEAT_WORDS)
     text_of = arrays.rows_of(words.bounds)[starts].astype(np.uint64)
     _, window = arrays.number_values(arrays.window_hashes(words.hashes(), _REPEAT_WORDS)[starts] + text_of)
     return arrays.covered(starts[np.bincount(window)[window] > 1], _REPEAT_WORDS, len(words.starts))

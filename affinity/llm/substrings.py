@@ -136,7 +136,7 @@ def _count_level(blocks: DataFrame, replies: DataFrame, shorter: _Level | None,
 def _ask(block: pa.Table, replies: pa.Table, shorter: _Level | None, level: _Level) -> pa.Table:
     """A block's candidates by hash range: each at most twice, or at the last level once with its first owner."""
     words = arrays.Words.of(block["text"])
-    hashes, starts = words.hashes(), words.window_starts(level.length)
+    hashes, starts = words.hashes(), arrays.window_starts(words.bounds, level.length)
     if shorter:
         repeats = shorter.confirmed(shorter.keys(hashes), replies)
         starts = starts[repeats[starts] & repeats[starts + level.length - shorter.length]]
@@ -179,7 +179,7 @@ def _answer(questions: pa.Table, level: _Level) -> pa.Table:
 
 def _remove(block: pa.Table, replies: pa.Table, level: _Level) -> pa.Table:
     words = arrays.Words.of(block["text"])
-    starts = words.window_starts(level.length)
+    starts = arrays.window_starts(words.bounds, level.length)
     keys, owners = level.keys(words.hashes())[starts], _owners(block, words)[starts]
     _, places, first = _first_owners(keys, owners)
     seen_before = (first[places] < owners) | level.confirmed(keys, replies)

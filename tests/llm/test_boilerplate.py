@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from affinity.llm import arrays
 from affinity.llm.boilerplate import Settings, extract_main_text
 from affinity.llm.corpus import SCHEMAS
-from affinity.llm.html_blocks import parse_blocks
+from affinity.llm.html_blocks import parse_page
 from affinity.llm.suffix_array import pages_sharing, suffix_array
 from tests.comparison import assert_rows
 from tests.llm.samples import prose, with_clashing_columns
@@ -43,7 +43,7 @@ def test_runs_are_counted_once_per_page(pages, length):
     ids=range(5),
 )
 def test_blocks(html, blocks):
-    assert [block.text for block in parse_blocks(html)] == blocks
+    assert [block.text for block in parse_page(html).blocks] == blocks
 
 
 def article(seed):
@@ -73,6 +73,20 @@ def test_repeats_alone_reveal_the_boilerplate(spark, slice_pages):
     assert found == {n: "\n\n".join(story) for n, story in enumerate(stories)}
 
 
+@pytest.mark.parametrize("slice_pages", [1, 7, 60])
+def test_slices_change_nothing_even_right_at_a_threshold(spark, slice_pages):
+    # Advert k stands on k of the 120 pages, and counts as repeated from 12 pages on.
+    adverts = [k for k in range(16) for _ in range(k)]
+    rows = [(n, "http://a.example", unmarked_page(article(n), k)) for n, k in enumerate(adverts)]
+    expected = [(n, "\n\n".join([prose(("advert", k), 12)] * (k < 12) + article(n))) for n, k in enumerate(adverts)]
+    rows += [*rows[60:70], *((n, *rows[60][1:]) for n in range(200, 230))]
+    expected += [*expected[60:70], *((n, expected[60][1]) for n in range(200, 230))]
+    found = texts_of(spark, rows, Settings(repeated_share=0.1, slice_pages=slice_pages))
+    assert_rows(found, expected)
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("MapInArrow") == 1
+
+
 def test_one_host_s_template_is_another_s_content(spark):
     rows = [(n, f"http://a.example/{n}", unmarked_page(article(n), 0)) for n in range(2)]
     rows.append((2, "http://b.example/", f"<p>{prose('notice', 25)}"))
@@ -95,8 +109,8 @@ def test_markup_decides_on_a_lone_page(spark):
         <section class="comments"><article><p>A long comment, longer than all the rest</p></article></section></article>
         <article><p>A teaser for another story, also long</p></article></main><aside>More</aside></form>"""
     unmarked = "<div><a href=/>Home</a> | <a href=/a>About</a></div><p>Some <a href=/b>linked</a> prose."
-    expected = [(1, "Title\n\nFirst\n\nSecond"), (2, "Some linked prose.")]
-    assert_rows(texts_of(spark, [(1, "http://a.example", html), (2, None, unmarked)]), expected)
+    rows = [(1, "http://a.example", html), (2, None, unmarked), (3, None, "<div>Welcome</div><article></article>")]
+    assert_rows(texts_of(spark, rows), [(1, "Title\n\nFirst\n\nSecond"), (2, "Some linked prose."), (3, "")])
 
 
 def test_odd_rows(spark, any_scale):
