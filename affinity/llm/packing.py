@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.llm import arrays
-from affinity.llm.tokenizing import Encoder
+from affinity.llm.tokenizing import Encoder, id_rows, id_rows_type
 from affinity.plans.stored import Table, store
 
 # The lengths of the pieces in a sequence, descending, and how many sequences are filled that way.
@@ -37,12 +37,14 @@ _SLICE_BYTES = 4 * 2**20
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``, all numbers from 0.
+    """One row per piece: ``doc_id, piece, start, length, ids, raw_ids, sequence_id, offset``, all numbers from 0.
 
     A document is its token ids and the end id. Only one longer than ``capacity`` is cut, into full pieces after a
     first one that holds the remainder; ``start`` is the piece's place in the document and ``offset`` its place in the
-    sequence. A null or empty text is the end id alone. Repeated rows and null ids are packed like any others. Pieces
-    of equal length are seated by a hash of their content, so partitioning has no effect. Other columns are ignored.
+    sequence. ``raw_ids`` are the ``ids`` as little-endian unsigned 32-bit integers.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are packed like any others. Pieces of equal
+    length are seated by a hash of their content, so partitioning has no effect. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -59,7 +61,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFram
         "piece",
         "start",
         "length",
-        _as_array("ids", encoder.dtype).alias("ids"),
+        _widened(encoder.dtype, raw=False).alias("ids"),
+        _widened(encoder.dtype, raw=True).alias("raw_ids"),
         F.expr("first_sequence + (number - first_number) DIV per_sequence AS sequence_id"),
         F.expr("first_offset + (number - first_number) % per_sequence * length AS offset"),
     )
@@ -162,11 +165,10 @@ def _cut_pieces(encoder: Encoder, capacity: int, batches: Iterator[pa.RecordBatc
         )
 
 
-def _as_array(ids: str, dtype: type) -> Column:
-    """Token ids travel as narrow binary values, at half the bytes of an array. This turns them into one."""
+def _widened(dtype: type, raw: bool) -> Column:
+    """Token ids travel as narrow binary values, at half the bytes of an array. This turns them into ``id_rows``."""
 
-    def widened(rows: pa.Array) -> pa.Array:
-        values, bounds = arrays.from_binary(rows, dtype)
-        return arrays.to_lists(values.astype(np.int32), bounds)
+    def widen(rows: pa.Array) -> pa.Array:
+        return id_rows(*arrays.from_binary(rows, dtype), raw)
 
-    return F.arrow_udf(widened, "array<int>")(ids)
+    return F.arrow_udf(widen, id_rows_type(raw))("ids")

@@ -14,7 +14,7 @@ from affinity.llm.sharding import assign_shards
 from affinity.llm.simhash import simhash_groups
 from affinity.llm.substrings import remove_repeated_passages
 from affinity.llm.token_files import read_token_files, write_token_files
-from affinity.llm.tokenizing import Encoder, ids_as_bytes, tokenizer_path
+from affinity.llm.tokenizing import Encoder, tokenizer_path
 from affinity.plans.workspace import new_path
 
 
@@ -44,7 +44,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 1,024 byte-level tokens, one row per piece with its ids and their checksum."""
     encoder = Encoder.load(docs.sparkSession, tokenizer_path("byte_bpe_50k.json"), end_id=2)
-    pieces = pack_documents(docs, encoder, capacity=1024).withColumn("ids_crc32", F.crc32(ids_as_bytes("ids")))
+    pieces = pack_documents(docs, encoder, capacity=1024).withColumn("ids_crc32", F.crc32("raw_ids"))
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
@@ -103,8 +103,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as Arrow token files, and each document's place and checksum as read back from them."""
     path, encoder = new_path(spark, "tokens"), Encoder.load(spark, tokenizer_path("word_bpe_49k.json"), end_id=1)
     write_token_files(read_table(spark, data_dir, "documents"), encoder, path)
-    digest = {"n_tokens": F.size("ids").cast("bigint"), "ids_crc32": F.crc32(ids_as_bytes("ids"))}
-    return read_token_files(spark, path).withColumns(digest).drop("ids")
+    written = read_token_files(spark, path, raw=True)
+    return written.selectExpr("doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm import arrays
 from affinity.llm.corpus import id_or_last
-from affinity.llm.tokenizing import Encoder
+from affinity.llm.tokenizing import Encoder, id_rows, id_rows_type
 from affinity.plans.filesystem import hadoop_path
 from affinity.plans.ordering import with_running_totals
 from affinity.plans.skew import task_count
@@ -69,12 +69,15 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents in the files: ``(doc_id, start, ids)``, where ``start`` counts the tokens of all earlier ones."""
+def read_token_files(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
+    """The documents in the files: ``(doc_id, start, ids)``, where ``start`` counts the tokens of all earlier ones.
+
+    The ids are an array or, if ``raw``, little-endian unsigned 32-bit integers in one binary value.
+    """
     files = measured(read_manifest(spark, path), tokens="coalesce(sum(tokens), 0)")
     tasks = task_count(spark, files.stats["tokens"], _BATCH_TOKENS, _TOKENS_PER_READER)
-    read = partial(_read_documents, _data_uri(spark, path))
-    return files.df.repartition(tasks).mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    read = partial(_read_documents, _data_uri(spark, path), raw)
+    return files.df.repartition(tasks).mapInArrow(read, f"doc_id bigint, start bigint, ids {id_rows_type(raw)}")
 
 
 class TokenFile:
@@ -168,7 +171,7 @@ def _write_file(uri: str, sequences: pa.RecordBatch, per_batch: int) -> None:
             writer.write_batch(sequences.slice(first, per_batch))
 
 
-def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(folder: str, raw: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in (row for batch in batches for row in batch.to_pylist()):
         doc_ids, tokens, bounds = TokenFile(f"{folder}/{listed['file']}").documents()
         if (len(doc_ids), len(tokens)) != (listed["documents"], listed["tokens"]):
@@ -176,6 +179,6 @@ def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         firsts = np.flatnonzero(arrays.run_starts(bounds[:-1] // _BATCH_TOKENS))
         for first, end in zip(firsts, [*firsts[1:], len(doc_ids)]):
             cuts = bounds[first : end + 1]
-            ids = arrays.to_lists(tokens[cuts[0] : cuts[-1]].astype(np.int32), cuts - cuts[0])
+            ids = id_rows(tokens[cuts[0] : cuts[-1]], cuts - cuts[0], raw)
             starts = listed["first_token"] + cuts[:-1]
             yield pa.record_batch({"doc_id": doc_ids[first:end], "start": starts, "ids": ids})

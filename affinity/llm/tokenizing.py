@@ -15,8 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from affinity.llm import arrays
@@ -102,14 +101,14 @@ class Encoder:
         return arrays.to_binary(np.array(ids, self.dtype), np.array(bounds))
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers, for checksums and raw output."""
+def id_rows(ids: np.ndarray, bounds: np.ndarray, raw: bool) -> pa.Array:
+    """Token ids as one array per row or, if ``raw``, as one binary value of little-endian unsigned 32-bit integers."""
+    return arrays.to_binary(ids.astype("<u4"), bounds) if raw else arrays.to_lists(ids.astype(np.int32), bounds)
 
-    def little_endian(lists: pa.Array) -> pa.Array:
-        bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return arrays.to_binary(lists.flatten().to_numpy().astype("<u4"), bounds)
 
-    return F.arrow_udf(little_endian, "binary")(ids)
+def id_rows_type(raw: bool) -> str:
+    """The Spark type of ``id_rows``."""
+    return "binary" if raw else "array<int>"
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
