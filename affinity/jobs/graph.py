@@ -41,8 +41,8 @@ def analyse_user_graph(
     if betweenness_path == community_path:
         raise ValueError("The two reports need different paths")
     parsed = lines.parse_csv_files(spark, input_path, lines.VISIT)
-    (visits,), rejected = lines.sift(betweenness_path or community_path, parsed)
-    graph = Graph.of(cooccurrence_graph(sets_of(visits, "user_id", "business_id"), threshold))
+    with lines.sifted(betweenness_path or community_path, parsed) as (visits, rejected):
+        graph = Graph.of(cooccurrence_graph(sets_of(visits, "user_id", "business_id"), threshold))
 
     scores = communities = None
     if betweenness_path:
@@ -51,4 +51,4 @@ def analyse_user_graph(
     if community_path:
         communities = list_communities(girvan_newman(graph))
         write_communities(communities, community_path)
-    return GraphJobResult(scores, communities, rejected)
+    return GraphJobResult(scores, communities, rejected.result())

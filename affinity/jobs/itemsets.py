@@ -24,8 +24,9 @@ def mine_baskets(
 ) -> JobResult:
     """Report the frequent sets of businesses (side ``user``) or of users (side ``business``)."""
     key, item = BASKET_SIDES[side]
-    (visits,), rejected = lines.sift(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT))
-    return JobResult(_report(basket_items(visits, key, item), support, chunks, output_path), rejected)
+    with lines.sifted(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT)) as (visits, rejected):
+        items = basket_items(visits, key, item)
+    return JobResult(_report(items, support, chunks, output_path), rejected.result())
 
 
 @tidy
@@ -33,9 +34,9 @@ def mine_large_baskets(
     spark: SparkSession, more_than: int, support: int, input_path: str, output_path: str, chunks: int = 1
 ) -> JobResult:
     """Report the frequent sets of businesses among the users with more than ``more_than`` visits."""
-    (visits,), rejected = lines.sift(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT))
-    items = large_basket_items(visits, *BASKET_SIDES["user"], more_than)
-    return JobResult(_report(items, support, chunks, output_path), rejected)
+    with lines.sifted(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT)) as (visits, rejected):
+        items = large_basket_items(visits, *BASKET_SIDES["user"], more_than)
+    return JobResult(_report(items, support, chunks, output_path), rejected.result())
 
 
 @tidy

@@ -59,10 +59,10 @@ class RatingStore:
         batch = self._table.next_batch()
         off_the_scale = F.expr(f"IF(NOT {VALID_STARS}, 'bad_stars', status)")
         parsed = lines.parse_csv_lines(delivery, lines.RATING).withColumn("status", off_the_scale)
-        (delivered,), rejected = lines.sift(f"{self._path}/deliveries/{batch}", parsed)
-        merged = store(merge_ratings(self.read(), delivered)).df
+        with lines.sifted(f"{self._path}/deliveries/{batch}", parsed) as (delivered, rejected):
+            merged = store(merge_ratings(self.read(), delivered)).df
         self._table.upsert(merged.where("outcome != 'unchanged'").drop("outcome"), batch)
-        return JobResult(merged, rejected)
+        return JobResult(merged, rejected.result())
 
     def read(self) -> DataFrame:
         """``(user_id, business_id, stars)``, one row per pair."""

@@ -24,10 +24,11 @@ def recommend_by_rules(
     spark: SparkSession, support: int, confidence: float, length: int, input_path: str, output_path: str
 ) -> JobResult:
     """Mine rules from visit CSV files into ``<output_path>/rules``, and write each user's best businesses by them."""
-    (visits,), rejected = lines.sift(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT))
-    items = basket_items(visits, "user_id", "business_id")
+    with lines.sifted(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT)) as (visits, rejected):
+        items = basket_items(visits, "user_id", "business_id")
     rules = write_table(association_rules(frequent_itemsets(items, support), items, confidence), output_path, "rules")
-    return JobResult(write_table(recommending.recommend_from_rules(rules, items, length), output_path), rejected)
+    recommended = write_table(recommending.recommend_from_rules(rules, items, length), output_path)
+    return JobResult(recommended, rejected.result())
 
 
 @tidy

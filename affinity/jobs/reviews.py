@@ -18,22 +18,20 @@ from affinity.sources.reports import write_csv, write_json_report
 def summarize_reviews(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write one JSON object of review totals, with the twenty most active users and most reviewed businesses."""
     parsed = lines.parse_json_lines(lines.read_lines(spark, input_path), lines.REVIEW)
-    (reviews,), rejected = lines.sift(output_path, with_characters(parsed))
-    summary = store(review_summary(reviews)).df
+    with lines.sifted(output_path, with_characters(parsed)) as (reviews, rejected):
+        summary = store(review_summary(reviews)).df
     write_json_report(summary, output_path)
-    return JobResult(summary, rejected)
+    return JobResult(summary, rejected.result())
 
 
 @tidy
 def rank_states(spark: SparkSession, review_path: str, business_path: str, output_path: str) -> JobResult:
     """Write ``state,stars`` for all states, best first, and the first five again in ``<output_path>/top_five``."""
-    (reviews, businesses), rejected = lines.sift(
-        output_path,
-        lines.parse_json_lines(lines.read_lines(spark, review_path), lines.REVIEW_STARS),
-        lines.parse_json_lines(lines.read_lines(spark, business_path), lines.BUSINESS),
-    )
-    ranked = rank_by(average_stars_by_state(reviews, businesses), "stars", ["state"])
+    review_lines = lines.parse_json_lines(lines.read_lines(spark, review_path), lines.REVIEW_STARS)
+    business_lines = lines.parse_json_lines(lines.read_lines(spark, business_path), lines.BUSINESS)
+    with lines.sifted(output_path, review_lines, business_lines) as (reviews, businesses, rejected):
+        ranked = rank_by(average_stars_by_state(reviews, businesses), "stars", ["state"])
     write = partial(write_csv, output_path=output_path, columns=["state", "stars"], quoted=True)
     top_five = ranked.orderBy("position").limit(5)
     concurrently(spark, partial(write, ranked, order_by=["position"]), partial(write, top_five, folder="top_five"))
-    return JobResult(ranked, rejected)
+    return JobResult(ranked, rejected.result())

@@ -1,7 +1,8 @@
 """Independent Spark actions side by side, so that one's narrow stages do not leave the cluster idle."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -12,7 +13,13 @@ _MOST_AT_ONCE = 4
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions in threads that keep the caller's job group and context, and return their results."""
-    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    """Run the actions side by side and return their results."""
+    with meanwhile(spark, *actions) as futures:
         return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run the actions beside the block, in threads that keep the caller's job group and context, and wait for them."""
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]

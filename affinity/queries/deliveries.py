@@ -4,9 +4,12 @@ Each function restores the delivered files from a ``*_lines`` table, unless its
 with its output in the run's workspace, and returns the rows behind the report.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.jobs import graph, itemsets, loading, ratings, recommendations, reviews
+from affinity.plans.concurrency import concurrently
 from affinity.plans.workspace import new_path
 from affinity.queries import inputs
 from affinity.sources.tables import read_table, restore_delivery
@@ -18,6 +21,10 @@ ACTIVE_SUPPORT = 5
 CONFIDENCE, LIST_LENGTH = 0.5, 5
 
 
+def _restore_both(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    return concurrently(spark, *(partial(restore_delivery, spark, data_dir, name) for name in names))
+
+
 def review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review totals with the twenty most active users and most reviewed businesses, as one row."""
     files = restore_delivery(spark, data_dir, "review_lines")
@@ -26,8 +33,7 @@ def review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_average_stars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All states, ranked by the average stars of their reviews."""
-    review_files = restore_delivery(spark, data_dir, "review_lines")
-    business_files = restore_delivery(spark, data_dir, "business_lines")
+    review_files, business_files = _restore_both(spark, data_dir, "review_lines", "business_lines")
     return reviews.rank_states(spark, review_files, business_files, new_path(spark, "states")).rows
 
 
@@ -73,7 +79,7 @@ def similar_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    train, test = (restore_delivery(spark, data_dir, name) for name in ("rating_lines", "test_lines"))
+    train, test = _restore_both(spark, data_dir, "rating_lines", "test_lines")
     return ratings.predict_ratings(spark, train, test, method, new_path(spark, "predictions")).rows
 
 
@@ -94,7 +100,7 @@ def item_based_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating for every test line that weighs the three predictors as held-out ratings suggest."""
-    train, test = (restore_delivery(spark, data_dir, name) for name in ("rating_lines", "test_lines"))
+    train, test = _restore_both(spark, data_dir, "rating_lines", "test_lines")
     return ratings.blend_predictions(spark, train, test, new_path(spark, "blend")).rows
 
 

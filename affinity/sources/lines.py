@@ -12,14 +12,15 @@ A parser keeps the columns of its input and adds ``status`` and the declared fie
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from affinity.functions.expressions import named
-from affinity.plans.concurrency import concurrently
+from affinity.plans.concurrency import concurrently, meanwhile
 from affinity.plans.stored import store
 
 _REJECTED = "status NOT IN ('ok', 'header')"
@@ -163,10 +164,16 @@ def set_aside(output_path: str, *parsed: DataFrame) -> int:
     return observation.get["lines"]
 
 
-def sift(output_path: str, *parsed: DataFrame) -> tuple[list[DataFrame], int]:
-    """Parse each input once and ``set_aside`` its invalid lines. Returns their ``accepted`` rows, and that count."""
-    stored = concurrently(parsed[0].sparkSession, *(partial(parsed_once, df) for df in parsed))
-    return list(map(accepted, stored)), set_aside(output_path, *stored)
+@contextmanager
+def sifted(output_path: str, *parsed: DataFrame) -> Iterator[tuple]:
+    """Parse each input once, and ``set_aside`` the invalid lines while the block works on the others.
+
+    Gives the ``accepted`` rows of each input, followed by a future for the number of invalid lines.
+    """
+    spark = parsed[0].sparkSession
+    stored = concurrently(spark, *(partial(parsed_once, df) for df in parsed))
+    with meanwhile(spark, partial(set_aside, output_path, *stored)) as (rejected,):
+        yield *map(accepted, stored), rejected
 
 
 def require_valid(parsed: DataFrame) -> None:
