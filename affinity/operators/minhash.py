@@ -14,7 +14,7 @@ from affinity.functions.expressions import named, ordered_pair
 from affinity.functions.hashing import affine_hashes, salted_hashes
 from affinity.kernels.cells import signature_matches
 from affinity.operators.dictionary import encode_ids, id_dictionary
-from affinity.operators.relational import count_by, filter_groups
+from affinity.operators.relational import filter_groups
 from affinity.operators.sets import side
 from affinity.plans.limits import SLICE_PAIRS
 from affinity.plans.skew import balanced_join, balanced_lookups, task_count, with_slices
@@ -26,7 +26,7 @@ _HASHED_ROWS_PER_TASK = (10_000, 2_000_000)
 # Pairs of signatures that justify a comparing task of their own, and the most that one should take. Moving a
 # signature to its bucket counts for several pairs.
 _PAIRS_PER_TASK = (100_000, 10_000_000)
-_PAIRS_PER_ROW = 40
+_PAIRS_PER_ROW = 10
 
 
 def number_members(sets: Table) -> tuple[Table, int]:
@@ -76,7 +76,12 @@ class Signatures:
 
     def bands(self, rows: int) -> Table:
         """Cut each signature into consecutive bands: ``(id, band, value_1, ..., value_<rows>)``."""
-        return self.table.like(self._banded(rows).drop("signature"), times=self.length // rows)
+        if rows < 1 or self.length % rows:
+            raise ValueError(f"A signature of {self.length} values cannot be cut into bands of {rows}")
+        count = self.length // rows
+        values = (f"signature[band * {rows} + {place}] AS value_{place + 1}" for place in range(rows))
+        numbered = self.table.df.selectExpr("*", f"explode(sequence(0, {count - 1})) AS band")
+        return Table(numbered.selectExpr("id", "band", *values), self.table.rows * count, size=self.table.size)
 
     def buckets(self, rows: int = 2) -> DataFrame:
         """The bands whose bucket holds more than one set, with that ``bucket_size``."""
@@ -85,26 +90,25 @@ class Signatures:
     def candidates(self, rows: int = 2) -> DataFrame:
         """The pairs that share a bucket, lower id first, with their ``shared_bands`` and ``signature_agreement``.
 
-        Signatures travel to their shared buckets, and a pair is measured and reported in the first that it shares.
-        So no pair is ever shuffled. A crowded bucket is cut into slices, and each two slices meet in a cell.
+        Signatures travel to their shared buckets, and a pair is measured and reported in the first that it shares, so
+        no pair is ever shuffled. Buckets with the same lowest member have much the same members, and form one cell
+        that gets each signature once. A crowded bucket is cut into slices, and each two slices meet in a cell.
         """
-        banded, bucket, spark = self._banded(rows), _bucket(rows), self.table.spark
-        slices = f"ceil(count / {math.isqrt(SLICE_PAIRS.of(spark))}) AS slices"
-        shared = count_by(banded, bucket).where("count > 1").selectExpr("*", slices)
-        shared = store(shared, load=f"coalesce(sum(count * (count / 2 + {_PAIRS_PER_ROW} * slices)), 0)")
+        bands, bucket, spark = self.bands(rows).df, _bucket(rows), self.table.spark
+        slices = f"ceil(count(*) / {math.isqrt(SLICE_PAIRS.of(spark))})"
+        buckets = bands.groupBy(*bucket).agg(*named(size="count(*)", slices=slices, anchor="min(xxhash64(id))"))
+        load = f"coalesce(sum(size * (size / 2 + {_PAIRS_PER_ROW} * slices)), 0)"
+        shared = store(buckets.where("size > 1"), load=load)
+        seat = named(cell="struct(anchor, least(own, other), greatest(own, other))", waits="own <= other")
         met = (
-            balanced_join(banded, shared.select(*bucket, "slices"), bucket)
+            balanced_join(bands, shared, bucket)
+            .repartition("id")
             .selectExpr("*", "pmod(xxhash64(id), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-            .selectExpr(
-                f"struct({', '.join(bucket)}, least(own, other), greatest(own, other)) AS cell",
-                "own <= other AS waits",
-                "own = other AS home",
-                "band",
-                "id",
-                "signature",
-            )
+            .groupBy("id", *seat, *named(home="own = other"))
+            .agg(*named(bands="collect_list(band)"))
+            .join(self.table.joinable, "id")
             .repartition(task_count(spark, shared.stats["load"], *_PAIRS_PER_TASK), "cell")
-            .sortWithinPartitions(F.xxhash64("cell"), "cell", F.desc("waits"))
+            .sortWithinPartitions("cell.anchor", "cell", F.desc("waits"))
         )
         measures = ("shared_bands", "signature_agreement")
         schema = met.selectExpr("id", "id", "0L", "0D").toDF("id_1", "id_2", *measures).schema.toNullable()
@@ -118,13 +122,6 @@ class Signatures:
         measured = signed.withColumn("signature_agreement", F.expr(f"{equal} / {self.length}"))
         return measured.drop("signature_1", "signature_2")
 
-    def _banded(self, rows: int) -> DataFrame:
-        if rows < 1 or self.length % rows:
-            raise ValueError(f"A signature of {self.length} values cannot be cut into bands of {rows}")
-        values = (f"signature[band * {rows} + {place}] AS value_{place + 1}" for place in range(rows))
-        numbered = self.table.df.selectExpr("*", f"explode(sequence(0, {self.length // rows - 1})) AS band")
-        return numbered.selectExpr("id", "band", *values, "signature")
-
 
 def _bucket(rows: int) -> list[str]:
     """The columns that name a bucket. The most selective come first, which speeds up sorting by them."""

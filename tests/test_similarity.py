@@ -48,7 +48,7 @@ def test_a_crowded_bucket_is_sliced_and_its_pairs_are_not_shuffled(spark, config
     with shuffled_rows(spark) as shuffles:
         totals = signatures.candidates().selectExpr("count(*)", "sum(id_2 - id_1)", "min(shared_bands)").first()
     assert totals == (700 * 699 // 2, 701 * 700 * 699 // 6, 2)
-    assert max(shuffles) == 700 * 2 * 4
+    assert max(shuffles) == 700 * 4
 
 
 def test_salted_signatures_estimate_jaccard(spark, sets):
