@@ -8,6 +8,7 @@ from affinity.operators.factors import FactorModel, factor_model
 from affinity.operators.recommending import recommend_from_factors
 from affinity.plans.stored import store
 from affinity.queries import inputs
+from affinity.queries import ratings as queries
 from affinity.sources.tables import read_table
 from tests.comparison import assert_rows
 
@@ -81,6 +82,20 @@ def test_tuning_marks_the_lowest_error(matrix, held_out):
     assert best.rmse == min(trial.rmse for trial in trials) < best.baseline_rmse
 
 
+def test_the_registered_grid_has_one_best_setting_that_beats_the_mean(spark, data_root):
+    trials = sorted(queries.factor_model_tuning(spark, f"{data_root}/sf0.01").collect(), key=lambda trial: trial.rmse)
+    assert sorted(trial[:2] for trial in trials) == [(5, 0.1), (5, 0.3), (10, 0.1), (10, 0.3)]
+    assert [trial.is_best for trial in trials] == [True, False, False, False]
+    assert len({trial.test_rows for trial in trials}) == 1
+    assert trials[0].rmse < trials[0].baseline_rmse
+
+
+def test_recommended_businesses_are_rated_above_average(matrix, model):
+    means = matrix.df.groupBy("business_id").avg("stars").toDF("business_id", "mean_stars")
+    averages = recommend_from_factors(matrix, model).join(means, "business_id").groupBy().avg("score", "mean_stars")
+    assert min(averages.first()) > matrix.stats["mean_stars"]
+
+
 def test_all_predictors_beat_the_mean_on_the_same_rows(matrix, held_out):
     rows, spread = held_out.dropna().selectExpr("count(*)", "std(stars)").first()
     compared = evaluation.compare_predictors(matrix, held_out).collect()

@@ -73,6 +73,13 @@ def test_state_report(run, written):
     assert written() == written("out/top_five") == ["state,stars", "NV,5.0", "AZ ,4.5"]
 
 
+def test_both_review_jobs_set_aside_lines_that_only_begin_as_json(run):
+    cheats = [REVIEWS[0] + rest for rest in ('],"x":[1', '],"closed":true} junk')]
+    assert run("summary", [REVIEWS[1], *cheats], ...).rejected_lines == 2
+    states = run("states", [REVIEWS[1], *cheats], ['{"business_id":"b1","state":"AZ"}'], ...)
+    assert (states.rejected_lines, states.rows.first().stars) == (2, 4.0)
+
+
 @pytest.mark.parametrize("chunks", [1, 2])
 def test_itemset_report(run, written, configure, chunks):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
