@@ -23,6 +23,8 @@ from affinity.plans.workspace import tidy
 # The seed of XXH64, the same as in Spark's own xxhash64.
 SEED = 42
 
+_SHINGLES_AT_ONCE = 20_000
+
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """A text's 64-bit fingerprint: each bit is set if it is set in over half of the XXH64 hashes of its shingles.
@@ -88,11 +90,18 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     bounds = arrays.bounds_of(shingles)
     text = arrays.rows_of(bounds)
     first, end = np.arange(len(text)) - bounds[text] + words.bounds[text], words.bounds[text + 1]
-    parts = [words.values.take(pa.array(first + step, mask=first + step >= end)) for step in range(shingle_words)]
-    joined = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").to_numpy(zero_copy_only=False)
-    hashes = np.array([xxhash.xxh64_intdigest(shingle, SEED) for shingle in joined], "<u8")
 
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
     votes = np.zeros((len(texts), 64), np.int64)
-    votes[shingles > 0] = np.add.reduceat(bits, bounds[:-1][shingles > 0], dtype=np.int32)
+    for part in (slice(start, start + _SHINGLES_AT_ONCE) for start in range(0, len(text), _SHINGLES_AT_ONCE)):
+        hashes = _shingle_hashes(words.values, first[part], end[part], shingle_words)
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        heads = np.flatnonzero(arrays.run_starts(text[part]))
+        votes[text[part][heads]] += np.add.reduceat(bits, heads, dtype=np.int32)
     return pa.array(np.packbits(2 * votes > shingles[:, None], bitorder="little").view("<i8"))
+
+
+def _shingle_hashes(words: pa.Array, first: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` words from each ``first``, or of those that come before its ``end``."""
+    parts = [words.take(pa.array(first + step, mask=first + step >= end)) for step in range(length)]
+    shingles = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").to_numpy(zero_copy_only=False)
+    return np.array([xxhash.xxh64_intdigest(shingle, SEED) for shingle in shingles], "<u8")
