@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from affinity.llm import arrays
@@ -78,25 +78,37 @@ def remove_repeated_passages(
     A null text counts as empty. A null id counts as the largest. Rows with one id never remove from each other, and
     neither does a document from itself. Other columns are ignored.
     """
-    if min(window, first_length) < 1:
-        raise ValueError("window and first_length must be at least 1")
-    blocks, text_bytes = _store_blocks(docs, block_bytes)
-    hash_ranges = task_count(docs.sparkSession, text_bytes, block_bytes, _RANGE_BYTES)
-    range_bits = max(1, math.ceil(math.log2(hash_ranges)))
+    blocks, range_bits = _store_blocks(docs, block_bytes)
+    *_, (_, replies) = _levels(blocks, range_bits, first_length, window)
+    last = _Level(window, range_bits, True)
+    return _beside(blocks, replies.df).applyInArrow(lambda block, heard: _remove(block, heard, last), _RESULT)
+
 
-    replies = Table(docs.sparkSession.range(0).selectExpr("id AS block", "id AS hash_range", "X'' AS keys"), 0)
-    level, length = None, first_length
+@tidy
+def repeated_lengths(docs: DataFrame, first_length: int = 4, block_bytes: int = 4 * 2**20) -> list[int]:
+    """The lengths, doubling from ``first_length`` until no candidate survives, at which some window occurs twice.
+
+    The corpus's longest repeat is shorter than twice the last of them, which helps to choose a ``window``.
+    """
+    levels = _levels(*_store_blocks(docs, block_bytes), first_length, math.inf)
+    return [level.length for level, replies in levels if replies.rows]
+
+
+def _levels(blocks: DataFrame, range_bits: int, length: int, window: float) -> Iterator[tuple[_Level, Table]]:
+    """Each level with its replies, doubling from ``length`` until there are none or ``window`` is reached."""
+    if min(length, window) < 1:
+        raise ValueError("window and first_length must be at least 1")
+    replies = Table(blocks.sparkSession.range(0).selectExpr("id AS block", "id AS hash_range", "X'' AS keys"), 0)
+    level = None
     while level is None or (replies.rows and not level.is_last):
         shorter, level = level, _Level(min(length, window), range_bits, length >= window)
         replies = _count_level(blocks, replies.df, shorter, level)
+        yield level, replies
         length *= 2
 
-    last = _Level(window, range_bits, True)
-    return _beside(blocks, replies.df).applyInArrow(lambda block, heard: _remove(block, heard, last), _RESULT)
-
 
 def _store_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """``(doc_id, text, block)``, bucketed by block so that replies can be brought to it, and its bytes of text."""
+    """``(doc_id, text, block)``, bucketed by block so that replies can be brought to it, and its ``range_bits``."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, seen = TaskContext.get().partitionId() << 32, 0
@@ -117,10 +129,10 @@ def _store_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     blocks = spark.table(name)
     # The DataFrame has what it needs from the catalog, and dropping a table with its own path leaves the files.
     spark.sql(f"DROP TABLE {name}")
-    return blocks, text_bytes
+    return blocks, max(1, math.ceil(math.log2(task_count(spark, text_bytes, block_bytes, _RANGE_BYTES))))
 
 
-def _beside(blocks: DataFrame, replies: DataFrame):
+def _beside(blocks: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
     return blocks.groupBy("block").cogroup(replies.groupBy("block"))
 
 

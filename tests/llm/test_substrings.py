@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from affinity.llm.substrings import remove_repeated_passages
+from affinity.llm.substrings import remove_repeated_passages, repeated_lengths
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
@@ -48,6 +48,11 @@ def test_nothing_repeats(spark, rows):
     assert_rows(summary(remove_repeated_passages(documents(spark, rows))), brute_force(rows, 13))
 
 
+def test_doubling_ends_when_no_candidate_survives(spark):
+    rows = [(n, f"{prose(n, 40)} before{n} {prose('shared', 31)} after{n}") for n in range(3)]
+    assert repeated_lengths(documents(spark, rows), block_bytes=300) == [4, 8, 16]
+
+
 def test_texts_are_not_shuffled_and_the_catalog_is_left_clean(spark):
     result = remove_repeated_passages(documents(spark, [(n, prose(0, 40)) for n in range(9)]), block_bytes=300)
     plan = result._jdf.queryExecution().executedPlan().toString()
