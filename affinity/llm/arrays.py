@@ -91,9 +91,14 @@ def to_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows into consecutive slices of about ``size`` bytes of text. No text is ever cut."""
+    """Cut rows into consecutive slices of about ``size`` bytes of text. No text is ever cut.
+
+    Afterwards freed memory goes back to the system. Workers outlive their tasks, and would each keep their peak.
+    """
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)[:-1]
-    return (slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(starts // size)), len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(starts // size)), len(texts)]))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(

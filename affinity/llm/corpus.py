@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 8 MB at a time, unless the session says otherwise.
+
+    Spark's default of 64 MB suits narrow rows. Texts fill it, and a task holds each batch several times off the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 8_000_000)
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null read as the empty text."""
     return F.coalesce("text", F.lit(""))
