@@ -146,12 +146,20 @@ class _BlockParser(HTMLParser):
         return main, main in headed
 
     def _spread_furniture(self) -> None:
-        """Pass furniture marks down, except from elements that wrap the main content or were left open around it."""
-        wrappers = set()
+        """Pass furniture marks down, except from elements that wrap the main content or were left open around it.
+
+        A wrapper holds a ``main`` element, an article with a heading, or a heading and most of the page's prose.
+        """
+        prose, headed, wrappers = Counter(), set(), set()
+        for text, element, link_share in self._blocks:
+            prose[element] += len(text) * (element.tag == "p" and link_share <= _MOST_LINK_TEXT)
+        most_prose = prose.total() / 2
         for element in reversed(self._elements):
-            if element.tag == "h1" and element.article and element.article.tag == "article":
-                wrappers.add(element.article)
-            if element.tag == "main" or element in wrappers:
+            prose[element.parent] += prose[element]
+            if element.tag == "h1" or element in headed:
+                headed.add(element.parent)
+            holds_story = element in headed and (element.tag == "article" or prose[element] > most_prose)
+            if element.tag == "main" or element in wrappers or (holds_story and element.tag != "header"):
                 wrappers.update((element, element.parent))
         for element in self._elements:
             element.is_furniture = element not in wrappers and (element.is_furniture or element.parent.is_furniture)

@@ -46,6 +46,19 @@ def test_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<form><div class="layout-sidebar"><h1>Title</h1><p>Story</div><div class="sidebar"><p>Ad</div></form>',
+        "<header><h1>Site</h1><p>A long motto</p></header><h1>Title</h1><p>Story",
+        '<div class="ad">Left open<article><h1>Title</h1><p>Story</article>',
+    ],
+    ids=range(3),
+)
+def test_what_wraps_the_story_is_no_furniture(html):
+    assert [block.text for block in parse_page(html).blocks if block.is_content] == ["Title", "Story"]
+
+
 def article(seed):
     return [prose((seed, "title"), 6), *(prose((seed, n), 40) for n in range(3))]
 
