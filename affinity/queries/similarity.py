@@ -30,8 +30,7 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of businesses that share a bucket, with the similarity that their signatures suggest."""
     signatures = minhash.Signatures.of(inputs.raters(spark, data_dir), family="affine")
-    pairs = signatures.agreement(signatures.candidates())
-    return pairs.selectExpr(*_BUSINESS_PAIR, "int(shared_bands)", "signature_agreement")
+    return signatures.candidates().selectExpr(*_BUSINESS_PAIR, "int(shared_bands)", "signature_agreement")
 
 
 def lsh_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
