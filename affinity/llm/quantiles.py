@@ -7,7 +7,7 @@ partial aggregation keeps a hot group as cheap as any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A quantile is off by at most this share of its value.
@@ -28,13 +28,8 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
-    """Per sketch its number of values ``n`` and, for each ``name=share``, the least value that this share reaches."""
-    whole = Window.partitionBy(*keys)
-    ranked = sketches.select(
-        *keys,
-        "n",
-        F.coalesce(2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1), F.lit(0.0)).alias("value"),
-        (F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole)).alias("reached"),
-    )
-    wanted = (F.min(F.when(F.col("reached") >= share, F.col("value"))).alias(name) for name, share in shares.items())
-    return ranked.groupBy(*keys).agg(F.sum("n").alias("n"), *wanted)
+    """Per sketch its number of values ``n`` and, for each ``name=share``, that quantile, linearly interpolated."""
+    value = F.coalesce(2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1), F.lit(0.0))
+    found = F.percentile(value, list(shares.values()), F.col("n")).alias("found")
+    grouped = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), found)
+    return grouped.select(*keys, "n", *(F.col("found")[place].alias(name) for place, name in enumerate(shares)))

@@ -79,7 +79,7 @@ def test_merged_sketches_keep_their_error_bound(spark):
     merged = quantiles.merge(quantiles.sketch(df, ["g", "part"]), ["g"])
     assert_rows(merged, quantiles.sketch(df, ["g"]).collect())
     found = quantiles.quantiles(merged, ["g"], low=0.05, middle=0.5, high=0.99).first()
-    exact = np.quantile(values, [0.05, 0.5, 0.99], method="inverted_cdf")
+    exact = np.quantile(values, [0.05, 0.5, 0.99])
     assert found[2:] == pytest.approx(exact, rel=quantiles.RELATIVE_ERROR)
 
 
