@@ -56,6 +56,7 @@ _CLASS_SHARE = 0.5
 
 _LONGEST_SAMPLE = 200
 _SUMMED_AT_ONCE = 256
+_CHUNK_CHARACTERS = 128
 
 
 @dataclass(frozen=True)
@@ -148,17 +149,8 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[REDACT
     """
     text = F.col("text")
 
-    def copy_up_to(done: Column, span: Column) -> Column:
-        gap = F.concat(F.substr(text, done["end"] + 1, span["start"] - done["end"]), F.lit(mark))
-        copied = F.concat(done["text"], F.when(span["start"] >= done["end"], gap).otherwise(""))
-        return _struct(text=copied, end=F.greatest(done["end"], span["end"]))
-
-    def copy_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
     def redacted(spans: Column) -> Column:
-        nothing = _struct(text=F.lit(""), end=F.lit(0))
-        return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, copy_up_to, copy_rest))
+        return F.when(F.size(spans) > 0, F.array_join(_uncovered(text, spans), mark))
 
     changed = with_whole_row(docs, new=_let(secret_spans(text, model), redacted))
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
@@ -167,6 +159,26 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[REDACT
     return changed.select(F.inline(F.array(row)))
 
 
+def _uncovered(text: Column, spans: Column) -> Column:
+    """The text before, between and after spans in order of their starts, with null where two of them overlap.
+
+    With the ends sorted too, a gap lies exactly between one end and the next start. Spark finds a position by
+    reading a text from its beginning, so each gap is cut from the few short chunks that hold it.
+    """
+    gap_starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    gap_ends = F.array_append(spans["start"], F.length(text))
+
+    def gaps(chunks: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            places = F.sequence((start / _CHUNK_CHARACTERS).cast("int"), (end / _CHUNK_CHARACTERS).cast("int"))
+            nearby = F.array_join(F.transform(places, lambda place: F.get(chunks, place)), "")
+            return F.when(start <= end, F.substr(nearby, start % _CHUNK_CHARACTERS + 1, end - start))
+
+        return F.zip_with(gap_starts, gap_ends, gap)
+
+    return _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}"), 0), gaps)
+
+
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
     """A rule's secrets as ``(start, rank, kind, end, value)``. Spark gives no positions, so lengths are added up."""
 
