@@ -9,19 +9,22 @@ keys and one load per range, and nothing else.
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, count, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.llm.corpus import LAST_ID, array_literal, id_or_last, text_or_empty, with_whole_row
+from affinity.plans.ordering import with_position
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
-# A place in the order of rows: the key, then the document's id. The rows with one key are a group.
-Position = tuple[int, int]
-_POSITION_TYPE = "struct<key: bigint, id: bigint>"
+# A place in the order of rows: the key, the document's id, and a number that tells repeats apart if they are many.
+# The rows with one key are a group.
+Position = tuple[int, int, int]
+_POSITION_FIELDS = ("key", "id", "copy")
+_POSITION_TYPE = "struct<key: bigint, id: bigint, copy: bigint>"
 _GROUP_START = -LAST_ID - 1
 
 _RANGES_PER_SHARD = 128
@@ -52,18 +55,21 @@ def assign_shards(
     the text, which mixes the corpus and puts copies side by side. Rows with one key stay in one shard unless that
     would move a boundary by more than ``slack`` times a shard's size. A task sorts about ``range_bytes`` at most.
 
-    A null text counts as empty. Rows that agree in key and id share a shard, with consecutive slots. With very few
-    or very long documents a shard may stay empty.
+    A null text counts as empty. Rows that agree in key and id follow each other in any order, and very many of them
+    are divided like any other group. With very few or very long documents a shard may stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     key = F.xxhash64(text_or_empty()) if key is None else F.coalesce(key.cast("bigint"), F.lit(LAST_ID))
     size = F.octet_length(text_or_empty()).cast("bigint") + 1
-    rows = with_whole_row(docs, position=F.struct(key.alias("key"), id_or_last().alias("id")), size=size)
+    rows = with_whole_row(docs, position=F.struct(key, id_or_last(), F.lit(0)).cast(_POSITION_TYPE), size=size)
 
     sizes = store(rows.drop("row"), size="coalesce(sum(size), 0)")
     intended = max(1.0, min(range_bytes, sizes.stats["size"] / (shards * _RANGES_PER_SHARD)))
     ranges = _balanced_ranges(sizes, intended)
+    if crowded := [place for place, part in enumerate(ranges) if part.rows > 1 and part.size > _OVERFULL * intended]:
+        rows, sizes = _number_copies(rows, sizes, _place_among(ranges).isin(crowded))
+        ranges = _balanced_ranges(sizes, intended)
     cuts = _shard_cuts(ranges, shards, slack)
     shard_of = [bisect_right(cuts, place) for place in range(len(ranges))]
     rows_before = [0, *accumulate(part.rows for part in ranges)]
@@ -76,8 +82,7 @@ def assign_shards(
         .withField("shard", array_literal(shard_of, "int")[F.col("range")])
         .withField("slot", array_literal(first_slot, "bigint")[F.col("range")] + in_range)
     )
-    ranged = rows.withColumn("range", _range_number([part.first for part in ranges[1:]]))
-    return ranged.select(placed.alias("row")).select("row.*")
+    return rows.withColumn("range", _place_among(ranges)).select(placed.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -85,12 +90,20 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _number_copies(rows: DataFrame, sizes: Table, is_crowded: Column) -> tuple[DataFrame, Table]:
+    """The rows and their sizes again, with a position of its own for each row of a position that overfills a range."""
+    repeats = rows.where(is_crowded).selectExpr("row", "position.*", "size", "monotonically_increasing_id() AS serial")
+    numbered = with_position(store(repeats).df, ["key", "id", "serial"]).df
+    apart = numbered.selectExpr("row", "struct(key, id, position AS copy) AS position", "size")
+    return rows.where(~is_crowded).union(apart), replace(sizes, df=sizes.df.where(~is_crowded).union(apart.drop("row")))
+
+
 def _balanced_ranges(sizes: Table, intended: float) -> list[_Range]:
     """Divide all positions until no range is overfull, except those with a single position."""
     if not sizes.rows:
         return []
     splitters: list[Position] = []
-    overfull = [_Range(0, sizes.rows, sizes.stats["size"], (_GROUP_START, _GROUP_START), (LAST_ID, LAST_ID))]
+    overfull = [_Range(0, sizes.rows, sizes.stats["size"], (_GROUP_START,) * 3, (LAST_ID,) * 3)]
     for seed in count():
         ranged = sizes.df.withColumn("range", _range_number(splitters))
         samples = _weighted_samples(ranged, overfull, intended / _SAMPLES_PER_RANGE, seed)
@@ -121,9 +134,9 @@ def _splitters(part: _Range, sample: list[tuple[Position, float]], intended: flo
     pieces, reached = math.ceil(part.size / intended), list(accumulate(weight for _, weight in sample))
     places = (bisect_left(reached, reached[-1] * piece / pieces) for piece in range(1, pieces) if sample)
     previous_key = part.first[0]
-    for key, doc_id in sorted({sample[place][0] for place in places} - {part.first}) or [part.last]:
-        yield key, (doc_id if key == previous_key else _GROUP_START)
-        previous_key = key
+    for position in sorted({sample[place][0] for place in places} - {part.first}) or [part.last]:
+        yield position if position[0] == previous_key else (position[0], _GROUP_START, 0)
+        previous_key = position[0]
 
 
 def _measure(ranged: DataFrame) -> list[_Range]:
@@ -148,9 +161,14 @@ def _shard_cuts(ranges: list[_Range], shards: int, slack: float) -> list[int]:
     return sorted(cut(before[-1] * shard / shards) for shard in range(1, shards))
 
 
+def _place_among(ranges: list[_Range]) -> Column:
+    """The place in the list of the range that holds the row."""
+    return _range_number([part.first for part in ranges[1:]])
+
+
 def _range_number(splitters: list[Position]) -> Column:
     """How many of the ascending splitters are at or below the row's ``position``, by binary search."""
-    bounds = array_literal([{"key": key, "id": doc_id} for key, doc_id in splitters], _POSITION_TYPE)
+    bounds = array_literal([dict(zip(_POSITION_FIELDS, splitter)) for splitter in splitters], _POSITION_TYPE)
     steps = array_literal([2**bit for bit in reversed(range(len(splitters).bit_length()))], "int")
 
     def advance(passed: Column, step: Column) -> Column:

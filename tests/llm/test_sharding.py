@@ -30,6 +30,15 @@ def test_a_group_larger_than_a_shard_is_divided(spark):
     assert loads(sharded) == pytest.approx([1] * 8, abs=0.05)
 
 
+def test_one_row_that_is_a_third_of_the_table_is_divided_under_any_partitioning(spark):
+    docs = generated(spark, "md5(string(IF(id % 3 = 0, 0, id)))")
+    docs = docs.withColumn("doc_id", F.expr("IF(doc_id % 3 = 0, NULL, doc_id)"))
+    sharded = assign_shards(docs, 8)
+    assert loads(sharded) == pytest.approx([1] * 8, abs=0.05)
+    assert_rows(sharded.select(*docs.columns), docs.collect())
+    assert_rows(assign_shards(docs.repartition(7), 8), sharded.collect())
+
+
 def test_a_lopsided_key_gives_ordered_shards_under_any_partitioning(spark):
     docs = generated(spark, "repeat('x', id DIV 100)")
     sharded = assign_shards(docs, 5, key=F.expr("-pow(doc_id, 4)"))
@@ -48,4 +57,4 @@ def test_odd_rows_survive_a_round_trip(spark, tmp_path):
 
 def test_an_empty_table_and_one_row_many_times(spark):
     assert assign_shards(documents(spark, []), 8).count() == 0
-    assert loads(assign_shards(documents(spark, [(1, "same")] * 50), 8)) == [1]
+    assert loads(assign_shards(documents(spark, [(1, "same")] * 48), 8)) == [1] * 8
