@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm import arrays
 from affinity.llm.tokenizing import Encoder, id_rows, id_rows_type
+from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 
 # The lengths of the pieces in a sequence, descending, and how many sequences are filled that way.
@@ -50,7 +51,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFram
         raise ValueError("capacity must be at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    pieces = store(texts.mapInArrow(partial(_cut_pieces, encoder, capacity), schema))
+    marks = {"content": F.xxhash64("doc_id", "piece", "ids"), "serial": F.monotonically_increasing_id()}
+    pieces = store(texts.mapInArrow(partial(_cut_pieces, encoder, capacity), schema).withColumns(marks))
     plan = plan_packing(dict(pieces.df.groupBy("length").count().collect()), capacity)
 
     # The plan has a few fillings per length, since each one all but uses a length up.
@@ -136,10 +138,22 @@ def _seats(plan: list[Filling]) -> pa.Table:
     return pa.Table.from_pylist(seats, pa.schema([(name, pa.int64()) for name in names]))
 
 
+def _in_lanes(pieces: Table) -> DataFrame:
+    """Deal pieces into lanes by their ``content``. One that repeats so often as to overfill a lane goes by ``serial``.
+
+    Its copies are interchangeable and get consecutive lanes of their own, so the serials have no effect on the result.
+    """
+    lanes = max(_LEAST_LANES, pieces.rows // _LANE_PIECES)
+    crowds = store(pieces.df.groupBy("content").agg(F.count("*").alias("copies")).where(f"copies > {_LANE_PIECES}"))
+    own_lane = f"struct(content AS major, pmod(xxhash64(serial), ceil(copies / {_LANE_PIECES})) AS minor)"
+    shared_lane = f"struct(pmod(content, {lanes}) AS major, -1L AS minor)"
+    marked = balanced_join(pieces.df, crowds, ["content"], "left")
+    return marked.selectExpr("* EXCEPT (content, serial, copies)", f"nvl2(copies, {own_lane}, {shared_lane}) AS lane")
+
+
 def _number_within_length(pieces: Table) -> DataFrame:
     """Add ``number``, which counts the pieces of each length from 0 without bringing them into one task."""
-    lanes = max(_LEAST_LANES, pieces.rows // _LANE_PIECES)
-    laned = pieces.df.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes)))
+    laned = _in_lanes(pieces)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lane_starts = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("lane_start"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "ids")) - 1

@@ -9,7 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from affinity.llm import packing
 from affinity.llm.packing import assemble_sequences, best_two_fit, pack_documents, plan_packing
+from affinity.plans.stored import store
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -69,6 +71,23 @@ def test_every_token_is_packed_once(spark, encoder, plain_ids):
     assert_rows(pack_documents(documents(spark, rows[::-1], 1), encoder, 64), placed)
 
 
+def test_a_piece_that_repeats_very_often_is_spread_over_lanes(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_LANE_PIECES", 100)
+    pieces = store(spark.range(6_000).selectExpr("xxhash64(IF(id % 3 = 0, 0, id)) AS content", "id AS serial"))
+    loads = [count for _, count in packing._in_lanes(pieces).groupBy("lane").count().collect()]
+    assert sum(loads) == 6_000 and max(loads) < 150
+
+
+def test_spread_copies_are_seated_alike_under_any_partitioning(spark, encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(packing, "_LANE_PIECES", 10)
+    rows = [(n, prose(n, n % 9)) if n % 3 else (None, "the same row") for n in range(300)]
+    placed = pack_documents(documents(spark, rows), encoder, 32).collect()
+    seats = {(row.sequence_id, row.offset + place) for row in placed for place in range(row.length)}
+    assert len(seats) == sum(len(plain_ids(text)) for _, text in rows)
+    assert all(place < 32 and (sequence, max(place - 1, 0)) in seats for sequence, place in seats)
+    assert_rows(pack_documents(documents(spark, rows[::-1], 1), encoder, 32), placed)
+
+
 def test_nothing_to_pack(spark, encoder):
     assert pack_documents(documents(spark, []), encoder, 8).count() == 0
     with pytest.raises(ValueError):
