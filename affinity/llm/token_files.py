@@ -54,8 +54,10 @@ def write_token_files(
     if filesystem.exists(manifest):
         raise FileExistsError(f"{path} already holds token files")
 
-    order = [id_or_last(), F.xxhash64("text")]
-    ordered = docs.selectExpr("bigint(doc_id)", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Where a row comes from orders only its exact repeats, which lets a great many of them go to several tasks.
+    order = [id_or_last(), F.xxhash64("text"), "origin"]
+    texts = docs.selectExpr("bigint(doc_id)", "text", "spark_partition_id() AS origin")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     write = partial(_write_partition, encoder, _data_uri(docs.sparkSession, path), sequence_length, file_tokens)
     schema = "task int, number int, file string, documents bigint, sequences bigint, tokens bigint"
     files = store(ordered.mapInArrow(write, schema))

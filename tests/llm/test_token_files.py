@@ -56,6 +56,15 @@ def test_only_the_manifest_says_what_belongs(spark, path, encoder):
         read_token_files(spark, path).count()
 
 
+def test_one_row_many_times_is_written_by_several_tasks(spark, encoder, plain_ids, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(800, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", "'the same row' AS text")
+    write_token_files(docs, encoder, str(tmp_path))
+    assert max(row.documents for row in read_manifest(spark, str(tmp_path)).collect()) <= 200
+    ids = plain_ids("the same row")
+    assert_rows(read_token_files(spark, str(tmp_path)), [(None, n * len(ids), ids) for n in range(800)])
+
+
 def test_an_empty_table(spark, encoder, tmp_path):
     write_token_files(documents(spark, []), encoder, str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0
