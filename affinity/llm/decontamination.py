@@ -19,6 +19,7 @@ from affinity.llm import arrays
 from affinity.llm.corpus import document_key, text_or_empty, without
 from affinity.llm.latent import PASSAGE_TERMS, LatentSpace, Vocabulary, cut_rows, fit_latent_space, term_hashes
 from affinity.plans.ordering import with_position
+from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
@@ -40,7 +41,7 @@ class Settings:
     min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.4
     # A leak shares at least this many terms, or all of a shorter item. An item below ``min_item_terms`` is so short
-    # that clean texts would contain it, and is not searched for.
+    # that clean texts would contain it. It is searched for together with its answer, if the two are long enough.
     min_shared_terms: int = 8
     min_item_terms: int = 5
     # Where an item has no answer of its own, this many closing terms stand for it.
@@ -53,8 +54,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``. The evidence is a struct of ``overlap``,
     ``answer_found`` and ``cosine``. Case and punctuation do not matter. An item of over 64 terms leaks with any of its
-    passages. Null and empty texts match nothing, on either side, and neither does an empty table. Repeated rows give
-    one result. Other columns are ignored.
+    passages, and an answer of over 32, such as a worked solution, leaks without its question too. Null and empty texts
+    match nothing, on either side, and neither does an empty table. Repeated rows give one result. Other columns are
+    ignored.
     """
     answer = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
     items = benchmark.selectExpr("bigint(item_id)", "coalesce(text, '') AS text", f"coalesce({answer}, '') AS answer")
@@ -79,7 +81,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: Settings
     """
     leaks = find_leaks(docs, benchmark, settings)
     per_document = leaks.aggregate("key", item_ids="sort_array(collect_list(item_id))", best="max(evidence)")
-    joined = docs.select(document_key().alias("key")).join(per_document.df, "key", "left")
+    joined = balanced_join(docs.select(document_key().alias("key")), per_document, ["key"], "left")
     return joined.selectExpr(
         "key.doc_id",
         "best IS NOT NULL AS contaminated",
@@ -185,17 +187,28 @@ def _contains(region: np.ndarray, run: np.ndarray) -> bool:
 
 
 def _item_passages(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut items into overlapping passages. Of a long answer the end is kept, where the conclusion stands."""
+    """Rows of ``(item_id, text, answer)`` as rows of ``(item_id, terms, answer)``, one for each passage."""
     for items in (batch[rows] for batch in batches for rows in arrays.slices(batch["text"])):
         texts, answers = (np.split(hashes, bounds[1:-1]) for hashes, bounds in map(term_hashes, items.columns[1:]))
-        answers = [given if len(given) else text[-settings.closing_terms :] for text, given in zip(texts, answers)]
         rows = [
-            (item, text[start : start + PASSAGE_TERMS], answer[-_STRIDE:])
+            (item, passage.tobytes(), conclusion.tobytes())
             for item, (text, answer) in enumerate(zip(texts, answers))
-            if len(text) >= max(1, settings.min_item_terms)
-            for start in (*range(0, len(text) - PASSAGE_TERMS, _STRIDE), max(0, len(text) - PASSAGE_TERMS))
+            for passage, conclusion in _passages(text, answer, settings)
         ]
         if rows:
-            places, terms, closings = zip(*rows)
-            packed = {"terms": [part.tobytes() for part in terms], "answer": [part.tobytes() for part in closings]}
-            yield pa.record_batch({"item_id": items["item_id"].take(list(places)), **packed})
+            places, terms, conclusions = map(list, zip(*rows))
+            yield pa.record_batch({"item_id": items["item_id"].take(places), "terms": terms, "answer": conclusions})
+
+
+def _passages(text: np.ndarray, answer: np.ndarray, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """An item's overlapping passages, each with the run of terms that the answer check looks for nearby.
+
+    An answer too long to be that run is searched for in passages of its own, and the check looks for its conclusion.
+    """
+    conclusion = answer[-_STRIDE:] if len(answer) else text[-min(settings.closing_terms, _STRIDE) :]
+    wanted = [np.concatenate((text, answer)) if 0 < len(text) < settings.min_item_terms else text]
+    if len(answer) > _STRIDE:
+        wanted.append(answer)
+    for terms in (terms for terms in wanted if len(terms) >= max(1, settings.min_item_terms)):
+        for start in (*range(0, len(terms) - PASSAGE_TERMS, _STRIDE), max(0, len(terms) - PASSAGE_TERMS)):
+            yield terms[start : start + PASSAGE_TERMS], conclusion
