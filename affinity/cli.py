@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from affinity.jobs import graph, itemsets, loading, ratings, recommendations, reviews
 from affinity.jobs.result import JobResult
 from affinity.operators.evaluation import PREDICTORS
+from affinity.session import session_builder
 from affinity.sources.lines import read_lines
 
 _LOADERS = {"reviews": loading.load_reviews, "ratings": loading.load_ratings}
@@ -86,5 +87,5 @@ def parse(argv: Sequence[str] | None = None) -> Callable[[SparkSession], JobResu
 def main() -> None:
     """Run one job and report how many lines it set aside."""
     job = parse()
-    with SparkSession.builder.appName("affinity").config("spark.ui.enabled", "false").getOrCreate() as spark:
+    with session_builder().getOrCreate() as spark:
         print(f"Done. Invalid lines set aside: {job(spark).rejected_lines}")

@@ -1,9 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from affinity.plans import limits
+from affinity.session import session_builder
 
 # So small that a few dozen rows already take the routes meant for hot keys and huge inputs.
 TIGHT_LIMITS = {
@@ -15,25 +15,16 @@ TIGHT_LIMITS = {
     limits.CONTRACTED_EDGES: 6,
 }
 
-# On tiny tables most time goes into compiling and describing plans. These settings change no plan.
-MANY_SMALL_JOBS = {
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
-        .config(map=MANY_SMALL_JOBS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
