@@ -1,9 +1,12 @@
 """Finding benchmark items in training documents, word for word or reworded, by latent semantic retrieval.
 
 Every document is read in overlapping passages, which are embedded in the latent space and compared by cosine with
-the passages of the benchmark. A candidate is confirmed by its longest common subsequence with the benchmark passage,
-with terms weighted by IDF so that shared function words prove nothing. Less overlap is enough where the item's
-answer stands nearby. The benchmark travels to the documents in bounded blocks, and no text is shuffled.
+the passages of the benchmark. The words around a short item can drown it there, so a passage that shares a run of
+terms with the benchmark's is a candidate too, and no word-for-word copy depends on the cosine.
+
+A candidate is confirmed by its longest common subsequence with the benchmark passage, with terms weighted by IDF so
+that shared function words prove nothing. Less overlap is enough where the item's answer stands nearby. The benchmark
+travels to the documents in bounded blocks, and no text is shuffled.
 """
 
 from collections.abc import Iterator
@@ -12,6 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +40,7 @@ class Settings:
     sample_documents: int = 2_000
     # Benchmark passages searched in one scan of the corpus. It bounds what is collected and broadcast.
     block_passages: int = 10_000
-    # A candidate needs this cosine. A leak needs this share of a benchmark passage's weight, in order.
+    # A candidate needs this cosine or a shared run. A leak needs this share of a benchmark passage's weight, in order.
     min_cosine: float = 0.3
     min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.4
@@ -47,6 +51,11 @@ class Settings:
     # Where an item has no answer of its own, this many closing terms stand for it.
     closing_terms: int = 4
 
+    @property
+    def seed_terms(self) -> int:
+        """The length of a shared run that makes a candidate. Even the shortest passage holds one."""
+        return max(1, min(self.min_item_terms, PASSAGE_TERMS))
+
 
 @tidy
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> Table:
@@ -106,9 +115,36 @@ def heaviest_common_subsequence(first: np.ndarray, weights: np.ndarray, second:
     return best[:, -1]
 
 
+@dataclass(frozen=True)
+class _RunIndex:
+    """The distinct hashes of all runs of ``length`` terms in benchmark passages, and a row of passages for each."""
+
+    length: int
+    hashes: np.ndarray
+    passages: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, bounds: np.ndarray, length: int) -> "_RunIndex":
+        starts = arrays.window_starts(bounds, length)
+        runs = arrays.window_hashes(hashes, length)[starts]
+        distinct, counts = np.unique(runs, return_counts=True)
+        return cls(length, distinct, arrays.rows_of(bounds)[starts[np.argsort(runs)]], arrays.bounds_of(counts))
+
+    def find(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each term of some texts, the number of the run that starts there, or -1 if no passage has that run."""
+        starts, found = arrays.window_starts(bounds, self.length), np.full(len(hashes), -1, np.int32)
+        runs = arrays.window_hashes(hashes, self.length)[starts]
+        found[starts] = pc.index_in(runs, pa.array(self.hashes)).fill_null(-1).to_numpy()
+        return found
+
+    def passages_with(self, run: int) -> np.ndarray:
+        return self.passages[self.bounds[run] : self.bounds[run + 1]]
+
+
 @dataclass(frozen=True)
 class _Search:
-    """A block of benchmark passages: their items, padded term numbers, answers and latent vectors."""
+    """A block of benchmark passages: their items, padded term numbers, answers, latent vectors and runs."""
 
     settings: Settings
     space: LatentSpace
@@ -116,6 +152,7 @@ class _Search:
     terms: np.ndarray
     answers: list[np.ndarray]
     vectors: np.ndarray
+    runs: _RunIndex
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The confirmed matches in rows of ``(key, text)``."""
@@ -126,6 +163,7 @@ class _Search:
         """A passage is two consecutive halves of a document, and is checked with one more half on either side."""
         hashes, bounds = term_hashes(docs["text"])
         halves, half_bounds = cut_rows(self.space.vocabulary.numbers(hashes), bounds, _STRIDE, 0)
+        runs, _ = cut_rows(self.runs.find(hashes, bounds), bounds, _STRIDE, -1)
         doc = arrays.rows_of(half_bounds)
         around = np.arange(len(halves))[:, None] + np.arange(-1, 3)
         around[(around < half_bounds[doc, None]) | (around >= half_bounds[doc + 1, None])] = len(halves)
@@ -133,9 +171,12 @@ class _Search:
         embedded = self.space.embed(halves)
 
         for first in range(0, len(around), _PASSAGES_AT_ONCE):
-            part = around[first : first + _PASSAGES_AT_ONCE]
+            part, part_runs = around[first : first + _PASSAGES_AT_ONCE], runs[first : first + _PASSAGES_AT_ONCE]
             cosines = self._cosines(embedded[part[:, 1]] + embedded[part[:, 2]])
-            candidates = np.argwhere(cosines >= self.settings.min_cosine)
+            is_candidate = cosines >= self.settings.min_cosine
+            for half, place in np.argwhere(part_runs >= 0):
+                is_candidate[half, self.runs.passages_with(part_runs[half, place])] = True
+            candidates = np.argwhere(is_candidate)
             for start in range(0, len(candidates), _PASSAGES_AT_ONCE):
                 passage, wanted = candidates[start : start + _PASSAGES_AT_ONCE].T
                 leaks, overlap, answer_found = self._confirm(wanted, halves[part[passage]].reshape(len(passage), -1))
@@ -179,7 +220,8 @@ def _prepare_search(docs: DataFrame, block: pa.Table, settings: Settings) -> _Se
     terms, _ = cut_rows(vocabulary.numbers(hashes), bounds, PASSAGE_TERMS, 0)
     answers = np.split(vocabulary.numbers(answer_hashes), answer_bounds[1:-1])
     space = fit_latent_space(docs, vocabulary, terms, settings.rank, settings.sample_documents)
-    return _Search(settings, space, block["item_id"].combine_chunks(), terms, answers, space.embed(terms))
+    runs = _RunIndex.of(hashes, bounds, settings.seed_terms)
+    return _Search(settings, space, block["item_id"].combine_chunks(), terms, answers, space.embed(terms), runs)
 
 
 def _contains(region: np.ndarray, run: np.ndarray) -> bool:
