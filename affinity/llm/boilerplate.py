@@ -5,9 +5,9 @@ pages are put end to end, a suffix array finds the long runs that distinct pages
 runs are removed. Repeats cannot reveal a reader's comment, or anything on a host with one page, so what the markup
 itself marks as furniture goes too.
 
-A host too large for one suffix array is dealt into slices. A run that is common in the host must be fairly common in
-many of them, so the slices' suffix arrays name candidates, which are then counted exactly over the whole host. Pages
-are parsed and shuffled once, and all three steps read that one shuffle.
+A host too large for one suffix array is dealt into slices. A run may stand once in each of two slices, so every slice
+reports the hashes of all its runs. They are added up exactly over the whole host, and each slice gets back the totals
+of its own shared runs. Pages are parsed and shuffled once, and both steps read that one shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
@@ -29,7 +29,9 @@ from affinity.plans.skew import balanced_join
 from affinity.plans.stored import store
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
-_RUN_COUNTS = "host string, slices long, host_pages long, run long, pages long"
+
+# A row packs a slice's runs in one range of hashes, and on how many pages each of them stands.
+_RUN_COUNTS = "host string, slice long, hash_range long, runs binary, pages binary"
 
 # A page's token stream has a line per block: its tag, its words, and this mark.
 _BLOCK_END = " </>"
@@ -42,8 +44,8 @@ class Settings:
     # A shared run has this many tokens, which are words and the tags around blocks. It covers this share of a block.
     run_tokens: int = 8
     covered_share: float = 0.8
-    # A run is repeated if this share of the host's pages has it, and two at least.
-    repeated_share: float = 0.01
+    # A run is repeated if two distinct pages have it, on a host of any size. Set this to demand a share of its pages.
+    repeated_share: float = 0.0
     # It belongs to the template, and is removed even from an article, on this share of them and this many at least.
     template_share: float = 0.6
     template_pages: int = 4
@@ -56,6 +58,7 @@ class _Block(NamedTuple):
     tag: str
     text: str
     parent: int
+    pages: int
     is_repeated: bool
     is_template: bool
 
@@ -73,11 +76,8 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
     parsed = sliced.selectExpr("* EXCEPT (html)", "'' AS stream", "X'' AS parents", "true AS marks_article").schema
     slices = sliced.mapInArrow(_parse_pages, parsed.toNullable()).groupBy("host", "slice")
 
-    # Slices in which a run has under half the wanted share hold under half of the pages it needs.
-    nominated = slices.applyInArrow(lambda rows: _nominate_runs(rows, settings), _RUN_COUNTS)
-    candidates = _common_runs(nominated, f"{settings.repeated_share / 2}D * host_pages")
-    counted = slices.cogroup(candidates).applyInArrow(lambda rows, runs: _count_runs(rows, runs, settings), _RUN_COUNTS)
-    repeated = _common_runs(counted, f"{settings.repeated_share}D * host_pages")
+    counted = slices.applyInArrow(lambda rows: _count_runs(rows, settings), _RUN_COUNTS)
+    repeated = counted.groupBy("host", "hash_range").applyInArrow(_shared_runs, _RUN_COUNTS).groupBy("host", "slice")
 
     result = sliced.selectExpr("page_id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks").schema
     return slices.cogroup(repeated).applyInArrow(lambda rows, runs: _extract(rows, runs, settings), result.toNullable())
@@ -105,13 +105,6 @@ def _in_slices(pages: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _common_runs(counts: DataFrame, least_pages: str) -> GroupedData:
-    """Add up the slices' counts, and give each slice the runs of its host that reach so many pages."""
-    totals = counts.groupBy("host", "slices", "host_pages", "run").agg(*named(pages="sum(pages)"))
-    dealt = named(host="host", slice="explode(sequence(0, slices - 1))", run="run", pages="pages")
-    return totals.where(f"pages >= {least_pages}").select(*dealt).groupBy("host", "slice")
-
-
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``html`` by its token ``stream``, and each block's parent element or -1 if the markup rules it out."""
     for rows in (batch[part] for batch in batches for part in arrays.slices(batch["html"])):
@@ -146,47 +139,67 @@ class _Slice:
         return starts, arrays.window_hashes(self.words.hashes(), self._run_tokens)[starts].view(np.int64)
 
 
-def _nominate_runs(rows: pa.Table, settings: Settings) -> pa.Table:
+def _count_runs(rows: pa.Table, settings: Settings) -> pa.Table:
+    """All runs in a slice of a large host. Those of a copy that another slice counts are listed too, with no pages."""
+    rows = rows.filter(rows["slices"].is_valid())
+    if not len(rows):
+        return _run_counts(rows, *np.zeros((3, 0), np.int64), np.zeros(1, np.int64))
     part = _Slice(rows.filter(rows["is_counted"]), settings.run_tokens)
     starts, hashes = part.runs()
-    sharing = part.pages_sharing()[starts]
-    common = sharing >= settings.repeated_share / 2 * len(part.pages)
-    runs, firsts = np.unique(hashes[common], return_index=True)
-    return _run_counts(rows, runs, sharing[common][firsts])
-
-
-def _count_runs(rows: pa.Table, candidates: pa.Table, settings: Settings) -> pa.Table:
-    part = _Slice(rows.filter(rows["is_counted"]) if len(candidates) else rows[:0], settings.run_tokens)
-    starts, hashes = part.runs()
-    run = pc.index_in(hashes, candidates["run"]).fill_null(-1).to_numpy()
-    on_pages = np.unique((arrays.rows_of(part.page_bounds)[starts] * len(candidates) + run)[run >= 0])
-    found, pages = np.unique(on_pages % len(candidates), return_counts=True)
-    return _run_counts(rows, candidates["run"].to_numpy()[found], pages)
-
-
-def _run_counts(rows: pa.Table, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
-    host = rows.select(["host", "slices", "host_pages"]).take(np.zeros(len(runs), int))
-    return host.append_column("run", pa.array(runs)).append_column("pages", pa.array(pages))
-
-
-def _extract(rows: pa.Table, host_runs: pa.Table, settings: Settings) -> pa.Table:
+    _, of_copies = _Slice(rows.filter(pc.invert(rows["is_counted"])), settings.run_tokens).runs()
+    runs, firsts = np.unique(np.append(hashes, of_copies), return_index=True)
+    pages = np.pad(part.pages_sharing()[starts], (0, len(of_copies)))[firsts]
+    # With as many ranges as slices, a range gathers about as many runs as one slice has.
+    ranges, sizes = np.unique(((runs >> 32) + 2**31) * rows["slices"][0].as_py() >> 32, return_counts=True)
+    senders = rows.select(["host", "slice"]).take(np.zeros(len(ranges), int))
+    return _run_counts(senders, ranges, runs, pages, arrays.bounds_of(sizes))
+
+
+def _shared_runs(counts: pa.Table) -> pa.Table:
+    """Add up the slices' counts in one range of hashes, and keep in each row the runs that several pages have."""
+    runs, bounds = arrays.from_binary(counts["runs"], np.int64)
+    _, run = arrays.number_values(runs)
+    pages = np.bincount(run, arrays.from_binary(counts["pages"], np.uint32)[0])[run]
+    shared = pages > 1
+    bounds = arrays.bounds_of(shared)[bounds]
+    return _run_counts(counts, counts["hash_range"].to_numpy(), runs[shared], pages[shared], bounds)
+
+
+def _run_counts(
+    slices: pa.Table, ranges: np.ndarray, runs: np.ndarray, pages: np.ndarray, bounds: np.ndarray
+) -> pa.Table:
+    packed = {"runs": arrays.to_binary(runs, bounds), "pages": arrays.to_binary(pages.astype(np.uint32), bounds)}
+    counts = pa.table({"host": slices["host"], "slice": slices["slice"], "hash_range": ranges} | packed)
+    return counts.filter(np.diff(bounds) > 0)
+
+
+def _pages_of_blocks(sharing: np.ndarray, bounds: np.ndarray, settings: Settings) -> np.ndarray:
+    """For each block, the greatest number of pages such that runs on at least so many cover enough of its tokens."""
+    widest = sharing.copy()
+    for offset in range(1, settings.run_tokens):
+        np.maximum(widest[offset:], sharing[:-offset], out=widest[offset:])
+    radix = sharing.max(initial=0) + 1
+    ascending = np.sort(arrays.rows_of(bounds) * radix + widest)
+    needed = np.ceil(settings.covered_share * np.diff(bounds)).astype(int)
+    return ascending[bounds[1:] - needed.clip(1, np.diff(bounds))] % radix
+
+
+def _extract(rows: pa.Table, shared: pa.Table, settings: Settings) -> pa.Table:
     part = _Slice(rows, settings.run_tokens)
     if host_pages := pc.max(rows["host_pages"]).as_py():
         starts, hashes = part.runs()
+        run = pc.index_in(hashes, pa.array(arrays.from_binary(shared["runs"], np.int64)[0])).fill_null(-1).to_numpy()
         sharing = np.ones(len(part.words.starts), np.int64)
-        sharing[starts] = host_runs["pages"].take(pc.index_in(hashes, host_runs["run"])).fill_null(1).to_numpy()
+        sharing[starts] = np.append(arrays.from_binary(shared["pages"], np.uint32)[0], 1)[run]
     else:
         host_pages, sharing = len(part.pages), part.pages_sharing()
 
-    def blocks_covered(least_pages: float) -> list[bool]:
-        tokens = arrays.covered(np.flatnonzero(sharing >= max(2, least_pages)), settings.run_tokens, len(sharing))
-        bounds = part.words.bounds
-        return (arrays.row_sums(tokens, bounds) >= settings.covered_share * np.diff(bounds)).tolist()
-
-    repeated = blocks_covered(settings.repeated_share * host_pages)
-    template = blocks_covered(max(settings.template_pages, settings.template_share * host_pages))
+    on_pages = _pages_of_blocks(sharing, part.words.bounds, settings)
+    repeated = on_pages >= max(2, settings.repeated_share * host_pages)
+    template = on_pages >= max(2, settings.template_pages, settings.template_share * host_pages)
     labelled = (line.removesuffix(_BLOCK_END).split(" ", 1) for line in part.lines.to_pylist())
-    blocks = [_Block(*words, *facts) for words, *facts in zip(labelled, part.parents.tolist(), repeated, template)]
+    columns = (column.tolist() for column in (part.parents, on_pages, repeated, template))
+    blocks = [_Block(*words, *facts) for words, *facts in zip(labelled, *columns)]
     pages = zip(pairwise(part.first_blocks), part.pages["marks_article"].to_pylist())
     texts = ["\n\n".join(b.text for b in _main_blocks(blocks[first:end], marked)) for (first, end), marked in pages]
     return pa.table(
@@ -211,12 +224,24 @@ def _main_blocks(blocks: list[_Block], marks_article: bool) -> list[_Block]:
     if not own:
         # The same holds for a page that is all template, if it has a heading.
         return content if any(block.tag == "<h1>" for block in content) else []
-    if 10 * _length(unique) < _length(own):
-        # Next to nothing is unique to a page whose article another page carries too.
-        return own
+    headed = {block.parent for block in own if block.tag == "<h1>" and block.is_repeated}
+    copied = [block for block in own if block.is_repeated and block.parent in headed]
+    if 10 * _length(unique) < _length(own) or 2 * _length(copied) > _length(own):
+        # Another page carries this article too: next to nothing is unique, or most of the text recurs with its
+        # heading. Only what stands on more pages than the article can be told from it.
+        article_pages = _median_pages(own)
+        own = [block._replace(is_repeated=block.is_repeated and block.pages > article_pages) for block in own]
+        unique = [block for block in own if not block.is_repeated]
     runs = {(block.parent, tag) for block in unique for tag in ("<h1>", block.tag) if tag != "<div>"}
     return [block for block in own if not block.is_repeated or (block.parent, block.tag) in runs]
 
 
+def _median_pages(blocks: list[_Block]) -> int:
+    """The least number of pages that more than half of the blocks' text does not exceed."""
+    ordered = sorted(blocks, key=lambda block: block.pages)
+    lengths = np.cumsum([len(block.text) for block in ordered])
+    return ordered[np.argmax(2 * lengths > lengths[-1])].pages
+
+
 def _length(blocks: list[_Block]) -> int:
     return sum(len(block.text) for block in blocks)

@@ -100,6 +100,25 @@ def test_slices_change_nothing_even_right_at_a_threshold(spark, slice_pages):
     assert final_plan.count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("slice_pages", [1_000, 40], ids=["whole host", "host in slices"])
+def test_an_advert_on_two_pages_of_a_large_host_is_removed(spark, slice_pages):
+    pages = [*range(600), *[0] * 60]
+    rows = [(place, "http://a.example", unmarked_page(article(n), n // 2)) for place, n in enumerate(pages)]
+    found = dict(texts_of(spark, rows, Settings(slice_pages=slice_pages)).collect())
+    assert sum(found[place] == "\n\n".join(article(n)) for place, n in enumerate(pages)) == len(rows)
+
+
+@pytest.mark.parametrize("slice_pages", [1_000, 40], ids=["whole host", "host in slices"])
+def test_a_copied_article_stays_without_its_adverts(spark, slice_pages):
+    stories = [article(n // 2) for n in range(600)]
+    # Readers' comments made up for the test.
+    comments = [[prose(("comment", n), 30)] * (n % 5 == 0) for n in range(600)]
+    pages = [unmarked_page(stories[n], n % 120) + "".join(f"<div>{c}</div>" for c in comments[n]) for n in range(600)]
+    rows = [(n, "http://a.example", page) for n, page in enumerate(pages)]
+    found = dict(texts_of(spark, rows, Settings(slice_pages=slice_pages)).collect())
+    assert sum(found[n] == "\n\n".join(stories[n] + comments[n]) for n in range(600)) == len(rows)
+
+
 def test_one_host_s_template_is_another_s_content(spark):
     rows = [(n, f"http://a.example/{n}", unmarked_page(article(n), 0)) for n in range(2)]
     rows.append((2, "http://b.example/", f"<p>{prose('notice', 25)}"))
