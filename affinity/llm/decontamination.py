@@ -5,8 +5,8 @@ the passages of the benchmark. The words around a short item can drown it there,
 terms with the benchmark's is a candidate too, and no word-for-word copy depends on the cosine.
 
 A candidate is confirmed by its longest common subsequence with the benchmark passage, with terms weighted by IDF so
-that shared function words prove nothing. Less overlap is enough where the item's answer stands nearby. The benchmark
-travels to the documents in bounded blocks, and no text is shuffled.
+that shared function words prove nothing. Less overlap is enough where the item's answer stands nearby, and a long
+unbroken run is enough by itself. The benchmark travels to the documents in bounded blocks, and no text is shuffled.
 """
 
 from collections.abc import Iterator
@@ -50,11 +50,13 @@ class Settings:
     min_item_terms: int = 5
     # Where an item has no answer of its own, this many closing terms stand for it.
     closing_terms: int = 4
+    # An unbroken run of this many of an item's terms is a leak, however small a share of the item it is.
+    min_run_terms: int = 13
 
     @property
     def seed_terms(self) -> int:
         """The length of a shared run that makes a candidate. Even the shortest passage holds one."""
-        return max(1, min(self.min_item_terms, PASSAGE_TERMS))
+        return max(1, min(self.min_item_terms, self.min_run_terms, _STRIDE))
 
 
 @tidy
@@ -115,6 +117,15 @@ def heaviest_common_subsequence(first: np.ndarray, weights: np.ndarray, second:
     return best[:, -1]
 
 
+def longest_common_run(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Row by row, the most consecutive terms of ``first`` that are consecutive in ``second`` too. 0 matches nothing."""
+    ending, longest = np.zeros((len(second), second.shape[1] + 1), np.int32), np.zeros(len(second), np.int32)
+    for terms in first.T:
+        ending[:, 1:] = (ending[:, :-1] + 1) * ((second == terms[:, None]) & (terms[:, None] > 0))
+        longest = np.maximum(longest, ending.max(axis=1))
+    return longest
+
+
 @dataclass(frozen=True)
 class _RunIndex:
     """The distinct hashes of all runs of ``length`` terms in benchmark passages, and a row of passages for each."""
@@ -173,13 +184,14 @@ class _Search:
         for first in range(0, len(around), _PASSAGES_AT_ONCE):
             part, part_runs = around[first : first + _PASSAGES_AT_ONCE], runs[first : first + _PASSAGES_AT_ONCE]
             cosines = self._cosines(embedded[part[:, 1]] + embedded[part[:, 2]])
-            is_candidate = cosines >= self.settings.min_cosine
+            shares_run = np.zeros(cosines.shape, bool)
             for half, place in np.argwhere(part_runs >= 0):
-                is_candidate[half, self.runs.passages_with(part_runs[half, place])] = True
-            candidates = np.argwhere(is_candidate)
+                shares_run[half, self.runs.passages_with(part_runs[half, place])] = True
+            candidates = np.argwhere(shares_run | (cosines >= self.settings.min_cosine))
             for start in range(0, len(candidates), _PASSAGES_AT_ONCE):
                 passage, wanted = candidates[start : start + _PASSAGES_AT_ONCE].T
-                leaks, overlap, answer_found = self._confirm(wanted, halves[part[passage]].reshape(len(passage), -1))
+                regions = halves[part[passage]].reshape(len(passage), -1)
+                leaks, overlap, answer_found = self._confirm(wanted, regions, shares_run[passage, wanted])
                 yield pa.record_batch(
                     {
                         "key": docs["key"].take(doc[first + passage[leaks]]),
@@ -198,18 +210,22 @@ class _Search:
         lengths, wanted_lengths = np.linalg.norm(passages, axis=1), np.linalg.norm(self.vectors, axis=1)
         return passages @ self.vectors.T / (wanted_lengths * np.maximum(lengths[:, None], wanted_lengths))
 
-    def _confirm(self, wanted: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _confirm(
+        self, wanted: np.ndarray, regions: np.ndarray, shares_run: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which candidates are leaks, with the overlap of each and whether its answer was found."""
         terms, settings = self.terms[wanted], self.settings
         weights = self.space.idf[Vocabulary.columns(terms)].astype(float)
         overlap = (heaviest_common_subsequence(terms, weights, regions) / weights.sum(axis=1)).round(6)
-        close = np.flatnonzero(overlap >= min(settings.min_overlap, settings.min_overlap_with_answer))
+        quoted = shares_run.copy()
+        quoted[shares_run] = longest_common_run(terms[shares_run], regions[shares_run]) >= settings.min_run_terms
+        close = np.flatnonzero(quoted | (overlap >= min(settings.min_overlap, settings.min_overlap_with_answer)))
 
         is_term = terms[close] > 0
         shared = heaviest_common_subsequence(terms[close], is_term, regions[close])
-        close = close[shared >= np.minimum(is_term.sum(axis=1), settings.min_shared_terms)]
+        close = close[quoted[close] | (shared >= np.minimum(is_term.sum(axis=1), settings.min_shared_terms))]
         answered = np.array([_contains(regions[place], self.answers[wanted[place]]) for place in close], bool)
-        confirmed = answered | (overlap[close] >= settings.min_overlap)
+        confirmed = quoted[close] | answered | (overlap[close] >= settings.min_overlap)
         return close[confirmed], overlap[close[confirmed]], answered[confirmed]
 
 
