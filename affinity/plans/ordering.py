@@ -5,8 +5,10 @@ from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
@@ -21,6 +23,19 @@ def with_position(df: DataFrame, order: Sequence[Column | str], **stats: str) ->
     return replace(ranges, df=numbered)
 
 
+def with_position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Table:
+    """Number each group's rows from 1, in ``position``. Unlike a window, this spreads a large group over many tasks.
+
+    Adds ``group_rows``, and ``rows_before`` for all groups with lower keys. ``stats["largest_group"]`` is the greatest
+    ``group_rows``. No key may be null, though a key that is a struct may hold nulls.
+    """
+    placed = with_position(df, [*keys, *order])
+    extents = placed.df.groupBy(*keys).agg(*named(rows_before="min(position) - 1", group_rows="count(*)"))
+    groups = store(extents, largest_group="coalesce(max(group_rows), 0)")
+    numbered = balanced_join(placed.df, groups, keys).withColumn("position", F.expr("position - rows_before"))
+    return replace(placed, df=numbered, stats=groups.stats)
+
+
 def with_running_totals(df: DataFrame, order: Sequence[Column | str], **totals: str) -> DataFrame:
     """Add ``position`` and, for each ``name=column`` of whole numbers, the sum up to and including the row."""
     ranges = _sorted_ranges(df, order)
