@@ -5,7 +5,7 @@ nearly all occurrences. Those are looked up where the text is read. Only the rar
 sums are exact and the hot keys never reach a join.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +30,26 @@ def count_keys(docs: DataFrame, keys_of: KeysOf) -> Table:
     """``(key, n)`` over all texts. ``stats["total"]`` is the sum of all counts."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for texts in (batch["text"][rows] for batch in batches for rows in arrays.slices(batch["text"], _SLICE_BYTES)):
-            keys, places = arrays.number_values(keys_of(texts)[0])
-            pending.append((keys.to_numpy(), np.bincount(places)))
-            if sum(len(keys) for keys, _ in pending) > _PENDING_COUNTS:
-                yield _merged(pending)
-                pending = []
-        if pending:
-            yield _merged(pending)
+        parts = (batch["text"][rows] for batch in batches for rows in arrays.slices(batch["text"], _SLICE_BYTES))
+        return partial_counts(keys_of(texts)[0] for texts in parts)
 
     counts = docs.select(text_or_empty().alias("text")).mapInArrow(count_partition, "key bigint, n bigint")
     return store(counts.groupBy("key").agg(F.sum("n").alias("n")), total="coalesce(sum(n), 0)")
 
 
+def partial_counts(occurrences: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``(key, n)`` that add up to how often a task met each key. Memory is bounded, so a key may recur."""
+    pending = []
+    for some in occurrences:
+        keys, places = arrays.number_values(some)
+        pending.append((keys.to_numpy(), np.bincount(places)))
+        if sum(len(keys) for keys, _ in pending) > _PENDING_COUNTS:
+            yield _merged(pending)
+            pending = []
+    if pending:
+        yield _merged(pending)
+
+
 def most_frequent(counts: Table, limit: int) -> Table:
     """At most ``limit`` rows of ``count_keys``: all that reach the lowest power of two which allows it."""
     if counts.rows <= limit:

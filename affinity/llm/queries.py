@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from affinity.llm.boilerplate import extract_main_text
 from affinity.llm.corpus import WORD, read_table, text_or_empty
 from affinity.llm.decontamination import flag_contamination
+from affinity.llm.language_id import train_language_filter
 from affinity.llm.packing import pack_documents
 from affinity.llm.quality import assess_quality
 from affinity.llm.scoring import LanguageModel
@@ -112,3 +113,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a filter that has not seen a third of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = train_language_filter(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")

@@ -27,7 +27,7 @@ from tests.llm.test_simhash import groups
 
 QUERIES = (
     "secret_findings sequence_packing quality_verdicts shard_assignment passage_removal language_model_scores "
-    "benchmark_contamination near_duplicate_groups token_file_contents page_texts"
+    "benchmark_contamination near_duplicate_groups token_file_contents page_texts language_predictions"
 ).split()
 
 
@@ -127,6 +127,13 @@ def test_page_texts(results, data_dir):
     assert_rows([row[:4] for row in results["page_texts"]], map(expected, pages))
 
 
+def test_language_predictions(results, data_dir):
+    labels = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    rows = results["language_predictions"]
+    assert_rows([row[:2] for row in rows], [(n, zlib.crc32(str(n).encode()) % 3 == 1) for n in labels])
+    assert np.mean([row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]) > 0.97
+
+
 @pytest.mark.parametrize("query", [queries.secret_findings, queries.shard_assignment])
 def test_no_python_runs_on_the_executors(spark, data_root, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
