@@ -63,7 +63,7 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     "predict": (ratings.predict_ratings, "train_path test_path method output_path"),
     "blend": (ratings.blend_predictions, "train_path test_path output_path"),
     "judge": (_judge, "length train_path test_path output_path"),
-    "communities": (graph.analyse_user_graph, "threshold input_path betweenness_path community_path"),
+    "communities": (graph.analyse_user_graph, "threshold input_path betweenness_path community_path --progress"),
     "load": (_load, "kind input_path output_path --strict"),
     "merge": (_merge, "input_path store_path"),
 }

@@ -22,6 +22,12 @@ def uniform_hash(value: str, seed: int) -> str:
     return f"(shiftrightunsigned(xxhash64({value}, {seed}), 11) / {2**53}D)"
 
 
+def table_fingerprint(*columns: str) -> str:
+    """An aggregate that names a set of distinct rows by 128 bits, in hexadecimal, whatever their order."""
+    halves = (f"lpad(hex(nvl(bit_xor(xxhash64({half}, {', '.join(columns)})), 0)), 16, '0')" for half in (1, 2))
+    return f"lower(concat({', '.join(halves)}))"
+
+
 def mask_bit(value: str, word: int, words: int) -> str:
     """One 64-bit word of a mask of ``words`` words in which a value's hash sets a single bit."""
     return f"IF(pmod(shiftright(hash({value}), 6), {words}) = {word}, shiftleft(1L, hash({value}) & 63), 0L)"

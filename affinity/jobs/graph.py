@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.functions.expressions import score_key
+from affinity.operators.betweenness import edge_betweenness
 from affinity.operators.communities import girvan_newman, list_communities
 from affinity.operators.graph import Graph, cooccurrence_graph
-from affinity.operators.paths import edge_betweenness
 from affinity.operators.relational import rank_by
 from affinity.operators.sets import sets_of
 from affinity.plans.workspace import tidy
@@ -31,10 +31,12 @@ def analyse_user_graph(
     input_path: str,
     betweenness_path: str | None = None,
     community_path: str | None = None,
+    progress: str | None = None,
 ) -> GraphJobResult:
     """Link users who share ``threshold`` businesses; write each link's betweenness, the communities, or both.
 
-    Invalid lines go beside the first report.
+    Invalid lines go beside the first report. Long searches and removals are saved in the folder ``progress``, if one
+    is given, so that the job goes on from there after a stop.
     """
     if not betweenness_path and not community_path:
         raise ValueError("Give a betweenness path, a community path, or both")
@@ -46,9 +48,10 @@ def analyse_user_graph(
 
     scores = communities = None
     if betweenness_path:
-        scores = rank_by(edge_betweenness(graph).drop("component"), score_key("betweenness"), ["src", "dst"])
+        scores = edge_betweenness(graph, progress).drop("component")
+        scores = rank_by(scores, score_key("betweenness"), ["src", "dst"])
         write_edge_scores(scores, betweenness_path)
     if community_path:
-        communities = list_communities(girvan_newman(graph))
+        communities = list_communities(girvan_newman(graph, progress=progress))
         write_communities(communities, community_path)
     return GraphJobResult(scores, communities, rejected.result())

@@ -33,9 +33,15 @@ class Sweep(NamedTuple):
 
 
 class Searcher:
-    """An undirected graph whose arcs are grouped by the vertex they leave."""
+    """An undirected graph whose arcs are grouped by the vertex they leave.
 
-    def __init__(self, count: int, src: np.ndarray, dst: np.ndarray):
+    A vertex may stand for several ``copies``, each of which is a way through it, and for a ``mass`` of paths' ends.
+    """
+
+    def __init__(
+        self, count: int, src: np.ndarray, dst: np.ndarray, copies: np.ndarray | int = 1, mass: np.ndarray | int = 1
+    ):
+        self._copies, self._mass = np.ones(count) * copies, np.ones(count) * mass
         tails, heads = np.r_[src, dst], np.r_[dst, src]
         self._origin = np.argsort(tails, kind="stable")
         self.tails, self.heads = tails[self._origin], heads[self._origin]
@@ -45,8 +51,14 @@ class Searcher:
         sizes = np.bincount(self.piece)
         self._piece_size = sizes[self.piece]
         self._piece_arcs = np.bincount(self.piece, self.degree)[self.piece]
-        self._slot = np.argsort(np.argsort(self.piece, kind="stable")) - (sizes.cumsum() - sizes)[self.piece]
-        self._slot_step = self._slot[self.heads] - self._slot[self.tails]
+        self._by_piece = np.argsort(self.piece, kind="stable")
+        self._piece_end = sizes.cumsum()[self.piece]
+        self.slot = np.argsort(self._by_piece) - (self._piece_end - self._piece_size)
+        self._slot_step = self.slot[self.heads] - self.slot[self.tails]
+
+    def work(self, roots: np.ndarray) -> float:
+        """The arcs that the searches from these roots follow."""
+        return float(self._piece_arcs[roots].sum())
 
     def sweeps(self, roots: np.ndarray) -> Iterator[Sweep]:
         """Breadth-first searches from the roots, a bounded group at a time."""
@@ -57,7 +69,7 @@ class Searcher:
 
     def _sweep(self, roots: np.ndarray) -> Sweep:
         ends = self._piece_size[roots].cumsum()
-        vertices, slots = roots, ends - self._piece_size[roots] + self._slot[roots]
+        vertices, slots = roots, ends - self._piece_size[roots] + self.slot[roots]
         paths, claim, levels = np.zeros(ends[-1]), np.empty(ends[-1], np.int64), []
         unseen = np.ones(ends[-1], bool)
         paths[slots] = 1
@@ -76,15 +88,20 @@ class Searcher:
             claim[children] = onward
             once = np.flatnonzero(claim[children] == onward)
             vertices, slots = self.heads[arcs[once]], children[once]
+            paths[slots] *= self._copies[vertices]
         return Sweep(roots, ends, paths, levels)
 
     def credits(self, roots: np.ndarray, squared: bool = False) -> np.ndarray:
         """Per edge, the roots' credits from ``src`` to ``dst`` and back; if ``squared``, their squares as well."""
         sums = np.zeros((1 + squared, len(self.tails)))
         for sweep in self.sweeps(roots):
-            credit_per_path = 1 / sweep.paths
+            sizes = self._piece_size[sweep.roots]
+            shift = np.repeat(self._piece_end[sweep.roots] - sweep.ends, sizes)
+            vertex = self._by_piece[shift + np.arange(len(shift))]
+            credit_per_path = np.repeat(self._mass[sweep.roots], sizes) * self._mass[vertex] / sweep.paths
+            copies = self._copies[vertex]
             for arcs, parents, children in reversed(sweep.levels):
-                passed_on = credit_per_path[children]
+                passed_on = credit_per_path[children] * copies[children]
                 np.add.at(credit_per_path, parents, passed_on)
                 share = passed_on * sweep.paths[parents]
                 np.add.at(sums[0], arcs, share)
@@ -92,7 +109,7 @@ class Searcher:
                     np.add.at(sums[1], arcs, share * share)
         in_edge_order = np.empty_like(sums)
         in_edge_order[:, self._origin] = sums
-        return in_edge_order.reshape(2 * len(sums), -1)
+        return in_edge_order.reshape(2 * len(sums), len(self.tails) // 2)
 
 
 def _unpack(rows: pa.Table) -> tuple[pa.Table, pa.Array, Searcher, np.ndarray]:

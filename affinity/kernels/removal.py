@@ -2,95 +2,200 @@
 
 A removal changes betweenness only within its own connected piece. So each pass removes the top edge of every
 piece at once, and the order in which one-at-a-time removal would have taken them is worked out afterwards.
+
+Unless it splits the piece, a removal even changes betweenness only within its own biconnected block. Only that block
+is then cut into new blocks and searched again.
 """
 
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from affinity.functions.expressions import SCORE_HALF, SCORE_SCALE
-from affinity.kernels.brandes import Searcher
-from affinity.kernels.subgraph import label_pieces, number_vertices, task_table
+from affinity.kernels.blocks import find_blocks
+from affinity.kernels.reduction import Reduced
+from affinity.kernels.subgraph import label_pieces, number_vertices, places, task_table
+
+# The kinds of note about an edge that a round leaves for the next. It has been removed; it has a score that still
+# holds, and no edge of its block without such a note comes before it; or its piece has more edges to lose.
+REMOVED, SCORED, OPEN = "removed", "scored", "open"
+
+# What a pass costs besides its searches, counted in arcs followed: once, and for each edge that the task holds.
+_PASS_WORK, _EDGE_WORK = 100_000, 5
+
+
+class Budget(NamedTuple):
+    """When a task leaves a heavy piece alone."""
+
+    # The piece has no more than this many edges, or the removals that led to it number this many.
+    light_edges: int
+    steps: int
+    # Its next search would follow more arcs than this, or the task has already followed this many.
+    search_work: int
+    task_work: int
+
+
+class _Pieces:
+    """Edges sorted by their ends, with their pieces, blocks and scores while they are taken apart.
+
+    A removed edge keeps its last ``score``, the original edges that it ``cut``, the degree totals on both sides of that
+    cut as ``volumes``, and the removal that it ``waits_for``, or a negative number. An unknown score is NaN.
+    """
+
+    def __init__(self, edges: pa.Table, removed: pa.Table | None = None):
+        self.rows = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
+        self.ids, self.src, self.dst = number_vertices(self.rows)
+        self._ends, self._degree = np.array([self.src, self.dst]), np.zeros(len(self.ids))
+        self._degree[self._ends] = self.rows["src_degree"].to_numpy(), self.rows["dst_degree"].to_numpy()
+        self.alive = self.rows["alive"].to_numpy().copy()
+        if removed:
+            self.alive[self.find(removed)] = False
+
+        self.score, self._weights = np.zeros(len(edges)), np.ones((2, len(edges)))
+        self.block, self.waits_for = np.full((2, len(edges)), -1)
+        self.cut, self.volumes = np.zeros(len(edges), np.int64), np.zeros((2, len(edges)), np.int64)
+        self._piece = label_pieces(len(self.ids), *self._ends[:, self.alive])
+        self._cut_into_blocks(np.flatnonzero(self.alive))
+
+    def find(self, edges: pa.Table) -> np.ndarray:
+        """The places of some of the edges."""
+        src, dst = (places(edges[end], self.ids) for end in ("src", "dst"))
+        return np.searchsorted(self.src * len(self.ids) + self.dst, src * len(self.ids) + dst)
+
+    def piece_of(self, edges: np.ndarray) -> np.ndarray:
+        return self._piece[self.src[edges]]
+
+    def unscored(self, edges: np.ndarray) -> tuple[np.ndarray, Reduced]:
+        """Those of the edges that need a search, which are whole blocks, and the graph to search for them."""
+        edges = edges[np.isnan(self.score[edges])]
+        return edges, Reduced(self._ends[:, edges], self.block[edges], self._weights[:, edges])
+
+    def tops(self, edges: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """For each of the edges, the one of highest score in its group, or the first of several such."""
+        key, groups = _sort_key(self.score[edges]), group.max(initial=0) + 1
+        lowest, first = np.zeros(groups), np.full(groups, len(self.src))
+        np.minimum.at(lowest, group, key)
+        tied = key == lowest[group]
+        np.minimum.at(first, group[tied], edges[tied])
+        return first[group]
+
+    def remove_tops(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Remove the top edge of each piece that the scored edges make up. Returns those removed and the rest."""
+        top = self.tops(edges, self.piece_of(edges))
+        removed, rest, top = edges[top == edges], edges[top != edges], top[top != edges]
+        self.alive[removed], self.waits_for[rest] = False, top
+        is_beside_top, is_bridge = self.block[rest] == self.block[top], np.ones(len(self.src), bool)
+        is_bridge[top[is_beside_top]] = False
+        if is_bridge[removed].any():
+            self._split(removed[is_bridge[removed]], rest[is_bridge[top]])
+        self._cut_into_blocks(rest[is_beside_top | is_bridge[top]])
+        return removed, rest
+
+    def _split(self, bridges: np.ndarray, rest: np.ndarray) -> None:
+        """The pieces of these bridges fall in two, so that none of their weights holds any longer."""
+        before, broken, count = self._piece, self.piece_of(bridges), len(self.ids)
+        self._piece = after = np.where(np.isin(before, broken), label_pieces(count, *self._ends[:, rest]), before)
+        severed = (before[self.src] == before[self.dst]) & (after[self.src] != after[self.dst])
+        self.cut[bridges] = np.bincount(before[self.src[severed]], minlength=count)[broken]
+        self.volumes[:, bridges] = np.bincount(after, self._degree)[after[self._ends[:, bridges]]]
+        self._weights[:, rest] = 1
+
+    def _cut_into_blocks(self, edges: np.ndarray) -> None:
+        """A block is named by one of its edges, which keeps it apart from the blocks that are not cut again."""
+        if len(edges):
+            block, self._weights[:, edges] = find_blocks(self._ends[:, edges], self._weights[:, edges])
+            names = np.empty(len(self.ids), np.int64)
+            names[block] = edges
+            self.block[edges], self.score[edges] = names[block], np.nan
 
 
 def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove all ``alive`` edges of rows ``(src, dst, src_degree, dst_degree, alive, ...)`` and describe each removal.
 
-    It adds the columns of ``_take_apart``, the ``turn`` of the removal, and its gate as told in ``_in_sequence``.
+    It adds the ``betweenness`` at that time, the ``cut`` and volumes, the ``turn``, and the gate of ``_in_sequence``.
     """
     if edges := task_table(batches):
-        edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
-        ids, src, dst = number_vertices(edges)
-        degree = np.zeros(len(ids))
-        degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
-        alive = edges["alive"].to_numpy()
-
-        effects, waits_for = _take_apart(src, dst, degree, alive)
-        key = _sort_key(effects["betweenness"])
-        order, gates = _in_sequence(np.flatnonzero(alive).tolist(), key.tolist(), waits_for.tolist())
-        added = {name: values[order] for name, values in effects.items()}
+        pieces = _Pieces(edges)
+        given = live = np.flatnonzero(pieces.alive)
+        while len(live):
+            unscored, graph = pieces.unscored(live)
+            pieces.score[unscored] = graph.scores()
+            _, live = pieces.remove_tops(live)
+
+        key = _sort_key(pieces.score)
+        order, gates = _in_sequence(given.tolist(), key.tolist(), pieces.waits_for.tolist())
+        added = {name: values[order] for name, values in _effects(pieces).items()}
         added |= {"turn": np.arange(len(order)), "gate_key": key[gates]}
-        added |= {"gate_src": ids.take(src[gates]), "gate_dst": ids.take(dst[gates])}
-        yield from pa.table(dict(zip(edges.column_names, edges.take(order).columns)) | added).to_batches()
-
-
-def sides_in_task(edges: pa.Table, tops: pa.Table) -> pa.Table:
-    """Add to one piece's edges which ends the ``src`` of its ``top`` edge reaches without it, and the ``split``."""
-    ids, src, dst = number_vertices(edges)
-    degree = np.zeros(len(ids), np.int64)
-    degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
-    top = tops["top"][0]
-    top_src, top_dst = (ids.index(top[end]).as_py() for end in ("src", "dst"))
-    alive = edges["alive"].to_numpy() & ((src != top_src) | (dst != top_dst))
-    label = label_pieces(len(ids), src[alive], dst[alive])
-    near = label == label[top_src]
-    split = {
-        "cut": np.sum(near[src] != near[dst]),
-        "near_volume": degree[near].sum(),
-        "far_volume": degree[~near].sum(),
-        "near_edges": np.sum(alive & near[src]),
-        "far_edges": np.sum(alive & ~near[src]),
-    }
-    splits = pa.record_batch({name: np.full(len(edges), value) for name, value in split.items()}).to_struct_array()
-    added = {"src_near": near[src], "dst_near": near[dst], "split": splits, "top": pa.repeat(top, len(edges))}
-    return pa.table(dict(zip(edges.column_names, edges.columns)) | added)
+        added |= {"gate_src": pieces.ids.take(pieces.src[gates]), "gate_dst": pieces.ids.take(pieces.dst[gates])}
+        yield from pa.table(dict(zip(edges.column_names, pieces.rows.take(order).columns)) | added).to_batches()
 
 
-def _sort_key(betweenness: np.ndarray) -> np.ndarray:
-    return -np.floor(betweenness * SCORE_SCALE + SCORE_HALF)
+def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Table:
+    """Go on taking a heavy piece apart from where the notes say, as far as the budget allows, and write new notes.
 
+    Parts that have become light are left for ``removals_in_task``. One ``OPEN`` note has the ``work`` of the next search.
+    """
+    pieces, live, chains = _resume(edges, notes)
+    written, spent, turns = [], 0, np.zeros(len(edges), np.int64)
 
-def _take_apart(
-    src: np.ndarray, dst: np.ndarray, degree: np.ndarray, alive: np.ndarray
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Per edge: its ``betweenness`` when removed, the original edges this ``cut``, the degree totals at its ends.
+    def note(edge: int, kind: str, **facts: object) -> None:
+        src, dst = (pieces.rows[end][edge].as_py() for end in ("src", "dst"))
+        written.append({"piece": edges["piece"][0].as_py(), "src": src, "dst": dst, "kind": kind} | facts)
 
-    Also returns the removal that each one waits for, or -1. Edges must be sorted, as the first of a tie goes.
-    """
-    count, live = len(degree), np.flatnonzero(alive)
-    betweenness, waits_for = np.zeros(len(src)), np.full(len(src), -1)
-    cut, src_volume, dst_volume = np.zeros((3, len(src)), np.int64)
-    graph = Searcher(count, src[live], dst[live])
     while len(live):
-        before = graph.piece
-        roots = np.flatnonzero(graph.degree)
-        scores = graph.credits(roots[np.argsort(before[roots], kind="stable")]).sum(axis=0) / 2
-        ranking = np.lexsort((_sort_key(scores), before[src[live]]))
-        pieces, firsts = np.unique(before[src[live[ranking]]], return_index=True)
-        top = ranking[firsts]
-        removed, live = live[top], np.delete(live, top)
-        betweenness[removed] = scores[top]
-        waits_for[live] = removed[np.searchsorted(pieces, before[src[live]])]
-
-        graph = Searcher(count, src[live], dst[live])
-        severed = (before[src] == before[dst]) & (graph.piece[src] != graph.piece[dst])
-        cut[removed] = np.bincount(before[src[severed]], minlength=count)[pieces]
-        volume = np.bincount(graph.piece, degree)[graph.piece]
-        src_volume[removed], dst_volume[removed] = volume[src[removed]], volume[dst[removed]]
-    return {"betweenness": betweenness, "cut": cut, "src_volume": src_volume, "dst_volume": dst_volume}, waits_for
+        unscored, graph = pieces.unscored(live)
+        if graph.work > budget.search_work or spent > budget.task_work:
+            scored = live[~np.isnan(pieces.score[live])]
+            for edge in np.flatnonzero(np.bincount(pieces.tops(scored, pieces.block[scored])) > 1):
+                note(edge, SCORED, betweenness=pieces.score[edge])
+            for place, edge in enumerate(live[np.unique(pieces.piece_of(live), return_index=True)[1]]):
+                note(edge, OPEN, **chains[pieces.waits_for[edge]], work=None if place else graph.work)
+            break
+        pieces.score[unscored] = graph.scores()
+        spent += graph.work + _PASS_WORK + _EDGE_WORK * len(edges)
+        removed, live = pieces.remove_tops(live)
+        for edge in removed:
+            before = chains[pieces.waits_for[edge]]
+            own = (_sort_key(pieces.score[edge]), *(pieces.rows[end][edge].as_py() for end in ("src", "dst")))
+            turns[edge] = before["turn"] + 1
+            chains[edge] = {"priority": [*(key for key in before["priority"] if key > own), own], "turn": turns[edge]}
+            note(edge, REMOVED, **chains[edge], **{name: values[edge] for name, values in _effects(pieces).items()})
+        piece = pieces.piece_of(live)
+        live = live[(np.bincount(piece)[piece] > budget.light_edges) & (turns[pieces.waits_for[live]] < budget.steps)]
+    return pa.Table.from_pylist(written, notes.schema)
+
+
+def share_in_task(edges: pa.Table, notes: pa.Table) -> pa.Table:
+    """One ``share`` of the ``betweenness`` of those edges whose search ``advance_in_task`` has left to several tasks."""
+    pieces, live, _ = _resume(edges, notes)
+    unscored, graph = pieces.unscored(live)
+    scores = graph.scores(edges["share"][0].as_py(), edges["shares"][0].as_py())
+    return pieces.rows.select(["piece", "src", "dst"]).take(unscored).append_column("betweenness", [scores])
+
+
+def _resume(edges: pa.Table, notes: pa.Table) -> tuple[_Pieces, np.ndarray, dict[int, dict]]:
+    """The state that notes describe, the edges of its open pieces, and the priority and turn that each waits for."""
+    removed, scored, opened = (notes.filter(notes["kind"].to_numpy() == kind) for kind in (REMOVED, SCORED, OPEN))
+    pieces, chains = _Pieces(edges, removed), {}
+    known, live = pieces.find(scored), np.flatnonzero(pieces.alive)
+    pieces.score[np.isin(pieces.block, pieces.block[known])] = 0
+    pieces.score[known] = scored["betweenness"].to_numpy()
+    for piece, last in zip(pieces.piece_of(pieces.find(opened)), opened.to_pylist()):
+        pieces.waits_for[live[pieces.piece_of(live) == piece]] = earlier = -2 - len(chains)
+        chains[earlier] = {"priority": [tuple(key.values()) for key in last["priority"]], "turn": last["turn"]}
+    return pieces, np.flatnonzero(pieces.waits_for < -1), chains
+
+
+def _effects(pieces: _Pieces) -> dict[str, np.ndarray]:
+    return dict(zip(("betweenness", "cut", "src_volume", "dst_volume"), (pieces.score, pieces.cut, *pieces.volumes)))
+
+
+def _sort_key(betweenness: np.ndarray) -> np.ndarray:
+    return -np.floor(betweenness * SCORE_SCALE + SCORE_HALF)
 
 
 def _in_sequence(edges: list[int], key: list[float], waits_for: list[int]) -> tuple[list[int], list[int]]:

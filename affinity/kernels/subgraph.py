@@ -24,6 +24,12 @@ def places(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:
     return pc.index_in(values, ids).drop_null().to_numpy().astype(np.int64)
 
 
+def renumbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and each value's place among them, in the shape given."""
+    distinct, place = np.unique(values, return_inverse=True)
+    return distinct, place.reshape(values.shape)
+
+
 def label_pieces(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For each vertex the lowest vertex of its connected piece, by hooking and pointer jumping."""
     label = np.arange(count)
@@ -34,6 +40,20 @@ def label_pieces(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return label
 
 
+def spanning_forest(count: int, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of ``label_pieces``, and the edges along which it hooks: those of a tree in every piece."""
+    label, hook, edges = np.arange(count), np.full(count, -1), np.arange(len(src))
+    while len(edges := edges[label[src[edges]] != label[dst[edges]]]):
+        first, second = label[src[edges]], label[dst[edges]]
+        higher, lower = np.maximum(first, second), np.minimum(first, second)
+        np.minimum.at(label, higher, lower)
+        won = label[higher] == lower
+        hook[higher[won]] = edges[won]
+        while ((higher_up := label[label]) != label).any():
+            label = higher_up
+    return label, hook[hook >= 0]
+
+
 def pieces_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(vertex, label)`` for a task's edges, where the label is the smallest id of the vertex's piece."""
     if edges := task_table(batches):

@@ -5,56 +5,38 @@ modularity. That sounds sequential, but a removal affects only its own connected
 apart side by side, each removal gets a sort key that reproduces the one-at-a-time order, and modularity becomes
 a running total over that order.
 
-Taking a piece apart is work for the cube of its edges. A piece with too much for a task loses one edge per Spark
-job, with its searches spread over tasks, until its parts are light enough. This is exact but slow, as the method
-needs a betweenness pass per edge; for a giant component use ``louvain``.
+``removals`` finds that order. It needs a betweenness pass over one biconnected block per edge, which is out of reach
+if a single block has millions of edges; for such a giant component use ``louvain``.
+
+``progress`` names a folder that outlives the run. A run that was stopped goes on from the removals saved there.
 
 Scores are compared at six decimals and ties go to the smallest ``(src, dst)``. Modularity is always measured on
 the original graph, in whole numbers, and of equally good divisions the latest wins.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.expressions import named, score_key
-from affinity.kernels.removal import removals_in_task, sides_in_task
-from affinity.operators.components import at_both_ends, connected_components, label_within_partitions
-from affinity.operators.frontier import breadth_first
+from affinity.functions.expressions import named
+from affinity.operators.components import connected_components, label_within_partitions
 from affinity.operators.graph import Graph
-from affinity.operators.paths import edge_betweenness
-from affinity.plans.limits import REMOVAL_EDGES, SEARCH_EDGES
+from affinity.operators.removals import ORDER, edge_removals
+from affinity.plans.limits import SEARCH_EDGES
 from affinity.plans.ordering import with_position, with_running_totals
-from affinity.plans.skew import balanced_join, balanced_lookups, task_count
-from affinity.plans.stored import Table, store
-from affinity.plans.workspace import discard, tidy
-
-# Edges that justify a removal task of their own, and the most that one should take.
-_REMOVALS_PER_TASK = (250, 10_000)
+from affinity.plans.skew import balanced_join, task_count
+from affinity.plans.stored import store
 
-# The same for a task that only labels connected pieces.
+# Edges that justify a task of their own for labelling connected pieces, and the most that one should take.
 _LABELS_PER_TASK = (50_000, 1_000_000)
 
-# What a removal does: the original edges it cuts, if it splits its piece, and the degree totals on either side.
-_EFFECT = ("component", "component_edges", "src", "dst", "betweenness", "cut", "src_volume", "dst_volume")
-
-# The order of the removals. A priority lists, in falling order, the keys of those removals in the chain leading up
-# to this one that no later removal in the chain exceeds. Equal priorities come from one task and go by turn.
-_ORDER = ("priority", "turn")
-
-# How a removal leaves its piece: the original edges between the side of its ``src`` and any other, and each side's
-# degree total and remaining edges.
-_SPLIT = "struct<cut: long, near_volume: long, far_volume: long, near_edges: long, far_edges: long>"
 
-
-def removal_trace(graph: Graph, max_removals: int | None = None) -> DataFrame:
+def removal_trace(graph: Graph, max_removals: int | None = None, progress: str | None = None) -> DataFrame:
     """``(step, src, dst, betweenness, communities, modularity)`` per removal; by default until one edge is left."""
     m, stats = max(graph.edges.rows, 1), graph.vertices.stats
     steps = _steps(graph, max_removals)
     uncut = 1 - stats["squared_edges"] / m**2
     return (
-        _in_global_order(graph, steps)
+        _in_global_order(graph, steps, progress)
         .where(f"position <= {steps}")
         .selectExpr(
             "position AS step",
@@ -67,7 +49,7 @@ def removal_trace(graph: Graph, max_removals: int | None = None) -> DataFrame:
     )
 
 
-def girvan_newman(graph: Graph, max_removals: int | None = None) -> DataFrame:
+def girvan_newman(graph: Graph, max_removals: int | None = None, progress: str | None = None) -> DataFrame:
     """``(vertex, community)`` for the best division in the ``removal_trace``, each named by its smallest id."""
     # Splitting a piece of e edges gains at most 2 e^2 - 4 m. In a large graph of small components that is a loss
     # for every piece (the resolution limit; Fortunato and Barthélemy, 2007), so nothing needs to be removed.
@@ -75,19 +57,19 @@ def girvan_newman(graph: Graph, max_removals: int | None = None) -> DataFrame:
         return graph.vertices.df.selectExpr("vertex", "component AS community")
 
     steps = _steps(graph, max_removals)
-    ordered = _in_global_order(graph, steps)
+    ordered = _in_global_order(graph, steps, progress)
     no_worse = ordered.where(f"total_gain >= 0 AND position <= {steps}")
     best_step = no_worse.selectExpr("coalesce(max_by(position, (total_gain, position)), 0)").scalar()
     return _communities(graph, ordered.withColumn("alive", F.col("position") > best_step))
 
 
-def girvan_newman_per_component(graph: Graph) -> DataFrame:
+def girvan_newman_per_component(graph: Graph, progress: str | None = None) -> DataFrame:
     """``(vertex, component, community, modularity)``, with each component divided as if it were the whole graph.
 
     Modularity over a huge graph cannot see groups that are small beside it; within their own component it can.
     """
-    gains = _removals(graph, graph.edges.rows).select("*", f"{_gain('component_edges')} AS gain")
-    ordered = gains.derive(with_running_totals(gains.df, ["component", *_ORDER], total_gain="gain"))
+    gains = edge_removals(graph, graph.edges.rows, progress).select("*", f"{_gain('component_edges')} AS gain")
+    ordered = gains.derive(with_running_totals(gains.df, ["component", *ORDER], total_gain="gain"))
     # The totals run on from component to component, so each is compared with where it stood before its first removal.
     start = "min_by(struct(total_gain - gain AS total_gain, position - 1 AS position), position)"
     cuts = ordered.aggregate("component", "component_edges", start=start, best="max(struct(total_gain, position))")
@@ -120,113 +102,11 @@ def _steps(graph: Graph, max_removals: int | None) -> int:
     return all_but_one if max_removals is None else min(max_removals, all_but_one)
 
 
-def _in_global_order(graph: Graph, steps: int) -> DataFrame:
+def _in_global_order(graph: Graph, steps: int, progress: str | None) -> DataFrame:
     """The removals with their ``position``, and the ``splits`` and ``total_gain`` up to and including each."""
-    effects = _removals(graph, steps).select("*", "int(cut > 0) AS split", f"{_gain(graph.edges.rows)} AS gain")
-    return with_running_totals(effects.df, _ORDER, splits="split", total_gain="gain")
-
-
-@tidy
-def _removals(graph: Graph, steps: int) -> Table:
-    """The ``_EFFECT`` and ``_ORDER`` of every edge's removal. Only the first ``steps`` need to be right."""
-    limit = REMOVAL_EDGES.of(graph.edges.spark)
-    is_heavy, is_light = f"piece_edges > {limit}", f"piece_edges BETWEEN 1 AND {limit}"
-    pieces = at_both_ends(graph.edges.df, graph.vertices.select("vertex", "degree"), "src_degree", "dst_degree")
-    pieces = pieces.drop("component_size").select(
-        "*",
-        *named(alive="true", priority="slice(array(struct(0D AS key, src, dst)), 1, 0)"),
-        *named(piece="component", piece_edges="component_edges"),
-        *named(betweenness="0D", cut="0L", src_volume="0L", dst_volume="0L", turn="0L"),
-    )
-    if graph.vertices.stats["most_edges"] <= limit:
-        return store(_remove_in_tasks(pieces, graph))
-
-    measures = {"most_edges": "max(piece_edges)", "size_times_edges": f"sum(IF(alive AND {is_heavy}, piece_edges, 0D))"}
-    state, removed = store(pieces.where(is_heavy), **measures), 0
-    while state.stats["most_edges"] > limit and removed < steps:
-        weakened = _remove_top_edges(state, is_heavy).unionByName(state.df.where(f"NOT {is_heavy}"))
-        state, removed = store(weakened, **measures), removed + 1
-        discard(weakened)
-
-    # Edges of pieces that are still heavy come after all real removals, whose keys are negative.
-    never_reached = F.expr(f"IF(alive, {_after('0D', 'src', 'dst')}, priority)")
-    settled = state.df.where(f"NOT alive OR {is_heavy}").withColumn("priority", never_reached)
-    in_tasks = _remove_in_tasks(pieces.unionByName(state.df).where(is_light), graph)
-    return store(in_tasks.union(settled.select(*_EFFECT, *_ORDER)))
-
-
-def _after(key: str, src: str, dst: str) -> str:
-    """The priority of a removal with this key, given the ``priority`` of the removal that it waited for."""
-    own = f"struct({key} AS key, {src} AS src, {dst} AS dst)"
-    return f"array_append(filter(priority, earlier -> earlier > {own}), {own})"
-
-
-def _remove_in_tasks(pieces: DataFrame, graph: Graph) -> DataFrame:
-    """Take light pieces apart. A task gets no more work, on average, than the heaviest piece that is allowed."""
-    spark, stats = pieces.sparkSession, graph.vertices.stats
-    limit = max(1, REMOVAL_EDGES.of(spark))
-    heaviest = min(stats["most_edges"], limit)
-    work = min(stats["squared_edges"], graph.edges.rows * heaviest) * heaviest
-    tasks = max(task_count(spark, graph.edges.rows, *_REMOVALS_PER_TASK), math.ceil(work / max(limit, 1_000) ** 3))
-    schema = pieces.select("*", *named(gate_key="0D", gate_src="src", gate_dst="dst")).schema
-    removals = pieces.repartition(tasks, "piece").mapInArrow(removals_in_task, schema.toNullable())
-    return removals.withColumn("priority", F.expr(_after("gate_key", "gate_src", "gate_dst"))).select(*_EFFECT, *_ORDER)
-
-
-@tidy
-def _remove_top_edges(state: Table, is_heavy: str) -> DataFrame:
-    """The rows of the heavy pieces after each has lost its top edge, which notes what its removal did.
-
-    A piece keeps its removed edges, marked as not ``alive``, for as long as both their ends lie in it: they still
-    count as inner edges of the original graph. Whether it splits is settled by one search from the edge's ``src``.
-    """
-    heavy = state.where(is_heavy)
-    marks = ("piece AS component", "piece_edges AS component_size", "piece_edges AS component_edges")
-    edges = heavy.where("alive").select("src", "dst", *marks)
-    vertices = heavy.df.where("alive").selectExpr("explode(array(src, dst)) AS vertex", *marks).distinct()
-    scores = edge_betweenness(Graph(Table(vertices, 2 * state.rows, state.stats), edges))
-    top = f"min(struct(-{score_key('betweenness')} AS key, src, dst, betweenness))"
-    tops = scores.groupBy(F.col("component").alias("piece")).agg(*named(top=top))
-
-    if state.stats["most_edges"] <= SEARCH_EDGES.of(state.spark):
-        added = named(src_near="true", dst_near="true", split=f"CAST(NULL AS {_SPLIT})")
-        schema = heavy.df.select("*", *added).schema.add(tops.schema["top"]).toNullable()
-        sided = heavy.df.groupBy("piece").cogroup(tops.groupBy("piece")).applyInArrow(sides_in_task, schema)
-    else:
-        sided = _sides_by_joins(heavy, store(tops))
-
-    is_top = "src = top.src AND dst = top.dst"
-    noted = {"betweenness": "top.betweenness", "cut": "split.cut"}
-    noted |= {"src_volume": "split.near_volume", "dst_volume": "split.far_volume"}
-    changes = {
-        **{name: f"IF({is_top}, {value}, {name})" for name, value in noted.items()},
-        "alive": f"alive AND NOT ({is_top})",
-        "priority": f"IF(alive, {_after('top.key', 'top.src', 'top.dst')}, priority)",
-        "piece": "IF(src_near, top.src, top.dst)",
-        "piece_edges": "IF(src_near != dst_near, 0, IF(src_near, split.near_edges, split.far_edges))",
-    }
-    return sided.select(*named(**{name: changes.get(name, name) for name in state.df.columns}))
-
-
-def _sides_by_joins(pieces: Table, tops: Table) -> DataFrame:
-    """What ``sides_in_task`` adds, for pieces of any size."""
-    edges = store(balanced_join(pieces.df, tops, ["piece"])).df
-    remaining = edges.where("alive AND NOT (src = top.src AND dst = top.dst)")
-    reached = store(breadth_first(remaining, tops.df.selectExpr("top.src AS vertex")).select("vertex"))
-    ends = {end: reached.select(f"vertex AS {end}", f"true AS {end}_near") for end in ("src", "dst")}
-    sided = store(balanced_lookups(edges, ends, "left").fillna(False, ["src_near", "dst_near"])).df
-
-    both = "stack(2, src, src_near, src_degree, dst, dst_near, dst_degree) AS (vertex, near, degree)"
-    volumes = named(near_volume="sum(IF(near, degree, 0))", far_volume="sum(IF(near, 0, degree))")
-    counts = named(
-        cut="count_if(src_near != dst_near)",
-        near_edges="count_if(alive AND src_near) - 1",
-        far_edges="count_if(alive AND NOT src_near)",
-    )
-    per_side = sided.selectExpr("piece", both).distinct().groupBy("piece").agg(*volumes)
-    splits = sided.groupBy("piece").agg(*counts).join(per_side, "piece")
-    splits = splits.selectExpr("piece", "struct(cut, near_volume, far_volume, near_edges, far_edges) AS split")
-    return balanced_join(sided, store(splits), ["piece"])
+    removals = edge_removals(graph, steps, progress)
+    effects = removals.select("*", "int(cut > 0) AS split", f"{_gain(graph.edges.rows)} AS gain")
+    return with_running_totals(effects.df, ORDER, splits="split", total_gain="gain")
 
 
 def _communities(graph: Graph, edges: DataFrame) -> DataFrame:

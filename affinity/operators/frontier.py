@@ -1,66 +1,111 @@
 """Breadth-first search as a series of joins, for components of any size.
 
 Each distance is one Spark job and one stored table, and all given roots advance together. The search runs
-until no vertex is new; there is no limit on depth.
+until no vertex is new; there is no limit on depth. The edges are laid out once, and only the frontier moves.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named
 from affinity.operators.components import arcs
+from affinity.plans.limits import SLICE_PAIRS, SLICE_ROWS
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import Table, store
+from affinity.plans.stored import Table, store, store_in_buckets
+from affinity.plans.workspace import tidy
+
+_NO_PARENTS = "slice(array(vertex), 1, 0)"
+
+
+@dataclass(frozen=True)
+class Adjacency:
+    """Both directions of a graph's edges, ready for any number of levels and batches of roots.
+
+    Too many arcs to broadcast lie in buckets by the vertex they leave. The arcs of the ``hubs`` are cut into slices,
+    which fall into different buckets.
+    """
+
+    arcs: Table
+    hubs: Table | None = None
+
+    @classmethod
+    @tidy
+    def of(cls, edges: DataFrame, roots_at_once: int = 1, vertices: Table | None = None) -> Adjacency:
+        """Lay out edges ``(src, dst)``. In ``vertices`` each may stand for several ``copies``, of a total ``mass``."""
+        if vertices is None:
+            both = store(arcs(edges, "1L AS copies", "1D AS mass"))
+        else:
+            both = store(balanced_join(arcs(edges), vertices.select("vertex AS dst", "copies", "mass"), ["dst"]))
+        if both.is_small:
+            return cls(both)
+        rows = max(1, min(SLICE_ROWS.of(both.spark), SLICE_PAIRS.of(both.spark) // max(1, roots_at_once)))
+        hubs = store(both.df.groupBy("src").agg(*named(slices=f"ceil(count(*) / {rows})")).where("slices > 1"))
+        sliced = balanced_join(both.df, hubs, ["src"], "left")
+        sliced = sliced.selectExpr("* EXCEPT (slices)", "pmod(xxhash64(dst), nvl(slices, 1)) AS slice")
+        return cls(both.like(store_in_buckets(sliced, ["src", "slice"])), hubs)
+
+    def leaving(self, frontier: Table) -> DataFrame:
+        """Repeat each row of the frontier for every arc from its ``src``. The arcs stay where they lie."""
+        if self.hubs is None or frontier.is_small:
+            return balanced_join(self.arcs.df, frontier, ["src"]).drop("slice")
+        marked = frontier.df.join(self.hubs.joinable, "src", "left")
+        copied = marked.selectExpr("* EXCEPT (slices)", "explode(sequence(0L, nvl(slices, 1) - 1)) AS slice")
+        return self.arcs.df.join(copied.hint("merge"), ["src", "slice"]).drop("slice")
 
 
 def root_rows(roots: DataFrame) -> DataFrame:
     """The row that each root ``vertex`` has in its own search."""
-    return roots.selectExpr(
-        "vertex AS root", "vertex", "0 AS distance", "1D AS path_count", "slice(array(vertex), 1, 0) AS parents"
-    )
+    return roots.selectExpr("vertex AS root", "vertex", "0 AS distance", "1D AS path_count", f"{_NO_PARENTS} parents")
 
 
-def breadth_first(edges: DataFrame, roots: DataFrame, list_parents: bool = False) -> DataFrame:
+def breadth_first(graph: DataFrame | Adjacency, roots: DataFrame, list_parents: bool = False) -> DataFrame:
     """``(root, vertex, distance, path_count)`` for all that each root reaches, with ``parents`` or ``parent_count``."""
-    return reduce(DataFrame.union, (level.df for level in _levels(edges, roots, list_parents)))
+    adjacency = graph if isinstance(graph, Adjacency) else Adjacency.of(graph)
+    if list_parents:
+        found = levels(adjacency, roots, parents=(_NO_PARENTS, "sort_array(collect_list(src))"))
+    else:
+        found = levels(adjacency, roots, parent_count=("0L", "count(*)"))
+    return reduce(DataFrame.union, (level.df for level in found))
 
 
-def credits_by_levels(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def credits_by_levels(adjacency: Adjacency, roots: DataFrame) -> DataFrame:
     """``(root, parent, child, credit)``: the share of a root's shortest paths that each step away from it carries.
 
-    Deepest level first, a vertex passes one plus all it received to its parents, in proportion to their paths.
+    Deepest level first, a vertex passes its mass plus all it received to its parents, in proportion to their paths.
     """
-    levels = _levels(edges, roots, list_parents=False)
-    passed = [levels[0].df.selectExpr("root", "vertex AS parent", "vertex AS child", "0D AS credit").limit(0)]
-    for level, nearer in zip(levels[:0:-1], levels[-2::-1]):
-        own = level.df.selectExpr("root", "vertex AS dst", "1D AS credit", "path_count")
+    found = levels(adjacency, roots, mass=("0D", "max(mass)"), arriving=("0D", "sum(path_count)"))
+    passed = [found[0].df.selectExpr("root", "vertex AS parent", "vertex AS child", "0D AS credit").limit(0)]
+    for level, nearer in zip(found[:0:-1], found[-2::-1]):
+        own = level.df.selectExpr("root", "vertex AS src", "mass AS credit", "arriving")
         received = passed[-1].selectExpr("root", "parent", "credit", "NULL")
-        held = own.union(received).groupBy("root", "dst").agg(*named(per_path="sum(credit) / max(path_count)"))
-        parents = nearer.select("root", "vertex AS src", "path_count")
-        steps = balanced_join(arcs(edges), level.derive(held), ["dst"]).join(parents.joinable, ["src", "root"])
-        credits = steps.selectExpr("root", "src AS parent", "dst AS child", "per_path * path_count AS credit")
+        held = own.union(received).groupBy("root", "src").agg(*named(per_path="sum(credit) / max(arriving)"))
+        parents = nearer.select("root", "vertex AS dst", "path_count")
+        steps = adjacency.leaving(level.derive(held)).join(parents.joinable, ["dst", "root"])
+        credits = steps.selectExpr("root", "dst AS parent", "src AS child", "per_path * path_count AS credit")
         passed.append(store(credits).df)
     return reduce(DataFrame.union, passed)
 
 
-def _levels(edges: DataFrame, roots: DataFrame, list_parents: bool) -> list[Table]:
-    start = root_rows(roots)
-    if list_parents:
-        parents = {"parents": "sort_array(collect_list(src))"}
-    else:
-        start, parents = start.selectExpr("* EXCEPT (parents)", "0L AS parent_count"), {"parent_count": "count(*)"}
-    onward = arcs(edges).toDF("src", "vertex")
-    levels = [store(start)]
+def levels(adjacency: Adjacency, roots: DataFrame, **facts: tuple[str, str]) -> list[Table]:
+    """For each distance from 0 on, ``(root, vertex, distance, path_count)`` and further named ``facts``.
+
+    A fact is given as SQL twice: for a root, and as an aggregate over the arcs from a vertex's parents ``src``.
+    """
+    at_roots, gathered = ({name: both[side] for name, both in facts.items()} for side in (0, 1))
+    found = [store(root_rows(roots).drop("parents").select("*", *named(**at_roots)))]
     while True:
         # In an undirected graph a neighbour that is not new lies at one of the last two distances.
-        seen = reduce(Table.union, levels[-2:])
+        seen = reduce(Table.union, found[-2:])
         reached = (
-            balanced_join(onward, levels[-1].select("root", "vertex AS src", "path_count"), ["src"])
-            .groupBy("root", "vertex")
-            .agg(*named(distance=str(len(levels)), path_count="sum(path_count)", **parents))
+            adjacency.leaving(found[-1].select("root", "vertex AS src", "path_count"))
+            .groupBy("root", *named(vertex="dst"))
+            .agg(*named(distance=str(len(found)), path_count="sum(path_count * copies)", **gathered))
         )
         level = store(reached.join(seen.joinable, ["root", "vertex"], "left_anti"))
         if not level.rows:
-            return levels
-        levels.append(level)
+            return found
+        found.append(level)

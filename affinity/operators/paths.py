@@ -1,4 +1,4 @@
-"""Shortest paths, edge credits and edge betweenness.
+"""Shortest paths, edge credits and estimated edge betweenness, from any chosen roots.
 
 Searches are independent per root and never leave a component. Components that fit a task are dealt out to tasks:
 many small ones share a task, and a costly one goes to several tasks that each take some of its roots. Larger
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from affinity.functions.expressions import named, score_key
 from affinity.functions.hashing import uniform_hash
 from affinity.kernels.brandes import credits_in_task, paths_in_task
-from affinity.operators.frontier import breadth_first, credits_by_levels, root_rows
+from affinity.operators.betweenness import EDGES_PER_TASK, WORK_PER_TASK, edge_betweenness
+from affinity.operators.frontier import Adjacency, breadth_first, credits_by_levels, root_rows
 from affinity.operators.graph import Graph
 from affinity.plans.limits import SEARCH_EDGES, SEARCH_STEPS
 from affinity.plans.ordering import with_position
@@ -29,12 +30,6 @@ from affinity.plans.workspace import discard, tidy
 # The work of searching from some roots: each walks the edges of its component.
 _WORK = "coalesce(sum(double(component_edges)), 0)"
 
-# Work that justifies a task of its own, and the most that one should take.
-_WORK_PER_TASK = (200_000, 500_000_000)
-
-# Edges of small components that one task should take at most.
-_EDGES_PER_TASK = 1_000_000
-
 # An estimate is taken to lie within this many standard errors of the truth.
 _STANDARD_ERRORS = 5
 
@@ -76,41 +71,41 @@ class _Search:
         """The components that fit a task, partitioned for searching: their edges, and roots as rows without ``dst``."""
         spark, fits = self.roots.sparkSession, f"component_edges <= {self._limit}"
         work = self.work if self._all_fit else self.roots.where(fits).selectExpr(_WORK).first()[0]
-        tasks = max(task_count(spark, work, *_WORK_PER_TASK), math.ceil(self.graph.edges.rows / _EDGES_PER_TASK))
+        tasks = max(task_count(spark, work, *WORK_PER_TASK), math.ceil(self.graph.edges.rows / EDGES_PER_TASK))
         shares = f"least(ceil(double(component_roots) * component_edges / {max(work, 1) / tasks}D), {tasks})"
         edges = self.edges.where(fits).selectExpr(*_EDGE, f"explode(sequence(0, {shares} - 1)) AS share")
         roots = self.roots.where(fits).selectExpr("vertex", "NULL", *_EDGE[2:], f"pmod(hash(vertex), {shares})")
         task = F.expr(f"int(pmod(hash(component) + share, {tasks}))")
         return edges.union(roots).repartitionById(tasks, task).drop("share")
 
-    def oversized(self) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The edges of the components that do not fit a task, with one bounded batch of their roots after another."""
+    def oversized(self) -> Iterator[tuple[Adjacency, DataFrame]]:
+        """The components that do not fit a task, with one bounded batch of their roots after another."""
         if self._all_fit:
             return
         too_large = f"component_edges > {self._limit}"
-        edges = store(self.edges.where(too_large)).df
         roots = with_position(self.roots.where(too_large), ["component", "vertex"])
-        size = max(1, SEARCH_STEPS.of(edges.sparkSession) // self.graph.vertices.stats["most_edges"])
+        size = max(1, SEARCH_STEPS.of(roots.spark) // self.graph.vertices.stats["most_edges"])
+        adjacency = Adjacency.of(self.edges.where(too_large), min(size, roots.rows))
         for first in range(0, roots.rows, size):
-            yield edges, roots.df.where(f"position > {first} AND position <= {first + size}")
+            yield adjacency, roots.df.where(f"position > {first} AND position <= {first + size}")
 
     @tidy
     def loads(self) -> DataFrame:
         """Every edge with its credits ``forward`` and ``backward``, and the sum of ``squares`` of each root's part."""
         dealt = self.dealt_to_tasks()
         in_tasks = _summed(dealt.mapInArrow(credits_in_task, dealt.selectExpr(*_UNLOADED).schema.toNullable()))
-        totals = None
-        for edges, roots in self.oversized():
-            added = _add_credits(edges.selectExpr(*_UNLOADED) if totals is None else totals, edges, roots)
+        totals, unloaded = None, self.edges.where(f"component_edges > {self._limit}").selectExpr(*_UNLOADED)
+        for adjacency, roots in self.oversized():
+            added = _add_credits(unloaded if totals is None else totals, adjacency, roots)
             discard(totals)
             totals = added
         return in_tasks if totals is None else in_tasks.union(totals)
 
 
 @tidy
-def _add_credits(totals: DataFrame, edges: DataFrame, roots: DataFrame) -> DataFrame:
+def _add_credits(totals: DataFrame, adjacency: Adjacency, roots: DataFrame) -> DataFrame:
     """Add one batch of roots to the loads of the edges. Its levels are gone when this returns."""
-    credits = credits_by_levels(edges, roots).selectExpr(
+    credits = credits_by_levels(adjacency, roots).selectExpr(
         "least(parent, child) AS src",
         "greatest(parent, child) AS dst",
         "IF(parent < child, credit, 0) AS forward",
@@ -132,8 +127,8 @@ def shortest_paths(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
     search = _Search.of(graph, roots)
     own = root_rows(search.roots)
     paths = own.union(search.dealt_to_tasks().select("src", "dst").mapInArrow(paths_in_task, own.schema.toNullable()))
-    for edges, some_roots in search.oversized():
-        paths = paths.union(breadth_first(edges, some_roots, list_parents=True).where("distance > 0"))
+    for adjacency, some_roots in search.oversized():
+        paths = paths.union(breadth_first(adjacency, some_roots, list_parents=True).where("distance > 0"))
     return paths
 
 
@@ -146,11 +141,6 @@ def edge_credits(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
     return _Search.of(graph, roots).loads().selectExpr("component", both_ways).where("credit > 0")
 
 
-def edge_betweenness(graph: Graph) -> DataFrame:
-    """``(src, dst, component, betweenness)``: over all unordered pairs, the share of shortest paths on the edge."""
-    return _Search.of(graph, None).loads().selectExpr("src", "dst", "component", f"{_BETWEENNESS} AS betweenness")
-
-
 @tidy
 def estimated_edge_betweenness(graph: Graph, error: float = 0.02, first_sample: int = 512, seed: int = 0) -> DataFrame:
     """``(src, dst, betweenness)``, estimated without bias from a sample of roots (Brandes and Pich, 2007).

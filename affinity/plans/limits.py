@@ -41,15 +41,27 @@ SLICE_PAIRS = Limit("spark.affinity.slicePairs", 1_000_000)
 # Ratings of one user or business that may be packed into one value. Longer histories stay as rows.
 PROFILE_ENTRIES = Limit("spark.affinity.profileEntries", 2_000)
 
-# Edges of a component that a task may hold to search it. Larger components are searched by joins.
+# Edges of a component or block that a task may hold to search it. Larger ones are searched by joins.
 SEARCH_EDGES = Limit("spark.affinity.searchEdges", 2_000_000)
 
 # Roots times edges that a search by joins has on disk at once. More roots take turns.
 SEARCH_STEPS = Limit("spark.affinity.searchSteps", 2_000_000_000)
 
-# Edges of a piece that one task takes apart, which is work for the cube of this number: a few minutes. Larger pieces
-# lose their edges in Spark jobs that share out the searches.
+# Edges of a piece that one task takes apart in one go, which at worst is work for the cube of this number: a few
+# minutes. Larger pieces lose their edges in rounds, after each of which the removals are saved.
 REMOVAL_EDGES = Limit("spark.affinity.removalEdges", 3_000)
 
+# Arcs that a task follows in one such round: a minute or two.
+ROUND_ARCS = Limit("spark.affinity.roundArcs", 5_000_000_000)
+
+# Arcs that a task follows alone for one removal. A longer search is worth a Spark job that shares out its roots.
+REMOVAL_ARCS = Limit("spark.affinity.removalArcs", 100_000_000)
+
 # Edges left in a contracted graph at which one task finishes. Above it, contraction goes on.
 CONTRACTED_EDGES = Limit("spark.affinity.contractedEdges", 100_000)
+
+# Rows in one file of a stream's history. Looking up a key reads about one such file in each of a few folders.
+LOOKUP_ROWS = Limit("spark.affinity.lookupRows", 250_000)
+
+# Baskets that an itemset's rarest item must be in before the itemset may be counted with bitmaps.
+BITMAP_BASKETS = Limit("spark.affinity.bitmapBaskets", 256)

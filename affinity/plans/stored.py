@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -98,6 +99,18 @@ def store(df: DataFrame, **stats: str) -> Table:
     return Table(spark.read.schema(df.schema).parquet(path), observed["_rows"], observed, observed["_size"])
 
 
+def store_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``store``, but partitioned and sorted by the keys, so that no later join on them shuffles these rows."""
+    spark = df.sparkSession
+    path, name, buckets = new_table_path(spark), f"affinity_{uuid.uuid4().hex}", shuffle_partitions(spark)
+    writer = df.repartition(buckets, *keys).write.options(path=path, **_WRITE_OPTIONS).format("parquet")
+    writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    # Only the catalog can tell a scan about buckets. Once the scan knows, the entry can go, and the files stay.
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
+
+
 def measured(df: DataFrame, **stats: str) -> Table:
     """Like ``store``, for a DataFrame that already is a plain scan of durable files and need not be copied."""
     observed = df.select(*named(**_measures(df), **stats)).first().asDict()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import communities, graph, paths
+from affinity.operators.blocks import cut_vertices
 from affinity.operators.components import connected_components
 from affinity.operators.frontier import breadth_first
 from affinity.operators.graph import Graph
@@ -39,6 +40,12 @@ def user_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.df.selectExpr("vertex AS user_id", "component AS component_id", "component_size")
 
 
+def user_graph_cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who alone hold their component together, and how much of it would be cut off without each."""
+    found = cut_vertices(Graph.of(_user_edges(spark, data_dir)))
+    return found.withColumnsRenamed({"vertex": "user_id", "component": "component_id"})
+
+
 def business_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree and the connected component of each business that shares five or more visitors with another."""
     components = connected_components(store(_business_edges(spark, data_dir)))

@@ -59,6 +59,20 @@ SELECT src AS user_id, list(dst ORDER BY dst) AS neighbours, count(*) AS degree
 
 USER_GRAPH_COMPONENTS = f"{_USERS} SELECT vertex AS user_id, component_id, component_size FROM components"
 
+USER_GRAPH_CUT_VERTICES = f"""{_USERS},
+reached(gone, neighbour, vertex) AS (
+    SELECT src, dst, dst FROM arcs
+    UNION
+    SELECT gone, neighbour, dst FROM reached JOIN arcs ON src = vertex WHERE dst != gone
+),
+sides AS (
+    SELECT gone, count(*) AS size FROM (SELECT gone, vertex, min(neighbour) AS side FROM reached GROUP BY ALL)
+    GROUP BY gone, side
+)
+SELECT gone AS user_id, component_id, count(*) AS parts, (sum(size) - max(size))::BIGINT AS stranded,
+    ((sum(size) * sum(size) - sum(size * size)) // 2)::BIGINT AS separated_pairs
+FROM sides JOIN components ON vertex = gone GROUP BY gone, component_id HAVING count(*) > 1"""
+
 BUSINESS_GRAPH_COMPONENTS = f"""{_BUSINESSES}
 SELECT vertex AS business_id, degree, component_id, component_size FROM components JOIN degrees USING (vertex)"""
 

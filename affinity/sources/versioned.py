@@ -71,6 +71,10 @@ class AppendTable:
         self._log = BatchFolders(spark, path, schema)
         self._expire = expire
 
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self._log.batches(), default=-1) + 1
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write a batch, replacing any earlier attempt at it."""
         earlier = _folders_before(batch)
@@ -82,7 +86,7 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        before = max(self._log.batches(), default=-1) + 1 if before is None else before
+        before = self.next_batch() if before is None else before
         return self._log.scan(_folders_before(before)).drop("batch")
 
 

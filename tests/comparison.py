@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import duckdb
 import pytest
@@ -21,19 +21,24 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """Gives a list that, after the block, holds the rows which each of the block's stages wrote to a shuffle."""
-    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+def stage_figures(spark: SparkSession, figure: str) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds one of Spark's figures, such as ``inputBytes``, for each of its stages."""
+    context, group, figures = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield written
+        yield figures
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
         stages = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
-        written += [statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+        figures += [getattr(statuses.lastStageAttempt(stage), figure)() for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """The rows which each of the block's stages wrote to a shuffle."""
+    return stage_figures(spark, "shuffleWriteRecords")
 
 
 def _plain(value):

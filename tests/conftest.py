@@ -52,6 +52,25 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def watch(monkeypatch):
+    """Record the arguments of every call to a function, and perhaps stop the program at one of those calls."""
+
+    def apply(owner, name, stop_at=None):
+        calls, function = [], getattr(owner, name)
+
+        def watched(*arguments):
+            calls.append(arguments)
+            if len(calls) == stop_at:
+                raise InterruptedError("stopped for the test")
+            return function(*arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+        return calls
+
+    return apply
+
+
 @pytest.fixture
 def tight(configure):
     """Make small inputs behave like huge, skewed ones."""

@@ -152,3 +152,33 @@ def girvan_newman(edges) -> tuple[list[tuple], dict]:
         if score >= modularity(edges, best):
             best = label
     return trace, best
+
+
+def without_vertex(edges, vertex) -> dict:
+    """The ``components`` of all other vertices once this one is gone."""
+    return components([edge for edge in edges if vertex not in edge], components(edges).keys() - {vertex})
+
+
+def blocks(edges) -> list[tuple]:
+    """``(src, dst, first edge of the block, src_weight, dst_weight)``. No vertex separates two edges of a block."""
+    whole = components(edges)
+    apart = {vertex: without_vertex(edges, vertex) for vertex in whole}
+    sides = {(a, b): [apart[vertex][b if vertex == a else a] for vertex in whole] for a, b in edges}
+
+    def weight(vertex, neighbour):
+        return list(whole.values()).count(whole[vertex]) - list(apart[vertex].values()).count(apart[vertex][neighbour])
+
+    return [(a, b, min(e for e in edges if sides[e] == sides[a, b]), weight(a, b), weight(b, a)) for a, b in edges]
+
+
+def clustered_edges(seed: int, clusters: int, size: int = 6, density: float = 0.6) -> list[tuple[int, int]]:
+    """Random clusters under shuffled ids, each tied to an earlier one by a shared vertex, one edge or two."""
+    chance, edges = random.Random(seed), set()
+    ids = chance.sample(range(clusters * size), clusters * size)
+    for first in range(0, len(ids), size):
+        own, ties = ids[first : first + size], chance.choice([0, 1, 1, 2])
+        if first:
+            own += [chance.choice(ids[:first])] * (not ties)
+            edges |= {(chance.choice(ids[first - size : first]), chance.choice(own)) for _ in range(ties)}
+        edges |= {*zip(own, own[1:]), *(edge for edge in combinations(own, 2) if chance.random() < density)}
+    return sorted({tuple(sorted(edge)) for edge in edges})

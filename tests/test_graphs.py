@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from affinity.operators import graph, paths
+from affinity.operators.betweenness import edge_betweenness
 from affinity.operators.components import connected_components
 from affinity.operators.frontier import breadth_first
 from affinity.operators.graph import Graph
@@ -47,7 +48,7 @@ def test_paths_credits_and_betweenness(spark, any_scale):
 
     scores = {"BD": 12, "AB": 5, "BC": 5, "DE": 4.5, "DG": 4.5, "DF": 4, "EF": 1.5, "FG": 1.5, "AC": 1, "yz": 1}
     expected = [(a, b, float(scores.get(a + b, 2))) for a, b in EDGES]
-    assert_rows(paths.edge_betweenness(whole).drop("component"), expected)
+    assert_rows(edge_betweenness(whole).drop("component"), expected)
 
 
 def test_isolated_vertices_are_components_of_their_own(spark):
@@ -60,15 +61,15 @@ def test_isolated_vertices_are_components_of_their_own(spark):
 def test_roots_take_turns_and_only_one_batch_is_on_disk(spark, configure, monkeypatch):
     edges, tables, search = [tuple(edge) for edge in "DE DF DG EF FG".split()], [], paths.credits_by_levels
 
-    def watched(some_edges, roots):
+    def watched(adjacency, roots):
         tables.append(len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))))
-        return search(some_edges, roots)
+        return search(adjacency, roots)
 
     configure(limits.SEARCH_EDGES.key, 2)
     configure(limits.SEARCH_STEPS.key, len(edges))
     monkeypatch.setattr(paths, "credits_by_levels", watched)
-    scores = paths.edge_betweenness(Graph.of(frame(spark, edges))).drop("component")
-    assert_rows(scores, [(*edge, float(score)) for edge, score in naive.betweenness(edges).items()])
+    credits = paths.edge_credits(Graph.of(frame(spark, edges))).drop("component")
+    assert_rows(credits, [(*step, float(credit)) for step, credit in naive.credits(edges).items()])
     assert tables[1:] == [tables[0] + 1] * 3
 
 
@@ -96,7 +97,7 @@ def test_modularity(spark, any_scale):
 
 def test_estimated_betweenness_stays_within_its_error(spark, data_root):
     businesses = Graph.of(graph.cooccurrence_graph(inputs.visitors(spark, f"{data_root}/sf0.1"), 5))
-    exact = paths.edge_betweenness(businesses).withColumnRenamed("betweenness", "exact")
+    exact = edge_betweenness(businesses).withColumnRenamed("betweenness", "exact")
     both = paths.estimated_edge_betweenness(businesses).join(exact, ["src", "dst"])
     errors = both.selectExpr("count(*)", "max(abs(betweenness - exact))", "sum(betweenness) / sum(exact)")
     edges, worst, ratio = errors.first()

@@ -1,10 +1,14 @@
 """Properties of the in-task routines on generated inputs. These need no Spark session."""
 
+from itertools import combinations, product
+
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinity.kernels import brandes, eclat, merging, removal, subgraph
+from affinity.kernels import blocks, brandes, eclat, merging, reduction, removal, subgraph
 from tests import naive
 from tests.comparison import assert_rows
 
@@ -55,6 +59,63 @@ def test_credits(edges):
     assert_rows([(row["src"], row["dst"], row["forward"], row["backward"]) for row in found], expected)
 
 
+@repeatable
+@given(graphs() | st.integers().map(lambda seed: naive.clustered_edges(seed, 6, 4, 0.3)))
+def test_blocks(edges):
+    found = run(blocks.blocks_in_task, edges, "src", "dst")
+    first = {row["block"]: (row["src"], row["dst"]) for row in reversed(found)}
+    assert_rows([tuple({**row, "block": first[row["block"]]}.values()) for row in found], naive.blocks(edges))
+
+
+@st.composite
+def graphs_with_twins(draw):
+    """A small graph in which each vertex has become up to three, all linked to each other or none."""
+    edges = draw(graphs())[:9]
+    copies = {vertex: range(3 * vertex, 3 * vertex + draw(st.integers(1, 3))) for vertex in naive.components(edges)}
+    inner = [edge for twins in copies.values() if draw(st.booleans()) for edge in combinations(twins, 2)]
+    return sorted([*inner, *(edge for a, b in edges for edge in product(copies[a], copies[b]))])
+
+
+@repeatable
+@given(graphs() | graphs_with_twins(), st.integers(1, 3))
+def test_the_shares_of_a_reduced_graph_add_up_to_the_betweenness(edges, shares):
+    names, totals = "src dst component block src_weight dst_weight share shares".split(), np.zeros(len(edges))
+    for share in range(shares):
+        found = run(reduction.scores_in_task, [(*edge, 0, 0, 1, 1, share, shares) for edge in edges], *names)
+        totals += [row["betweenness"] for row in found]
+    assert dict(zip(edges, totals)) == pytest.approx(naive.betweenness(edges))
+
+
+@pytest.mark.parametrize(
+    "edges, roots",
+    [
+        ([(n // 3, n) for n in range(1, 500)], 0),
+        (list(combinations(range(30), 2)), 0),
+        (list(product(range(20), range(20, 60))), 2),
+        ([(n, (n + 1) % 7) for n in range(7)] + [(n - 7, n) for n in range(7, 200)], 7),
+    ],
+    ids=["tree", "clique", "two classes of twins", "ring with tails"],
+)
+def test_peeled_vertices_and_twins_are_no_roots(edges, roots):
+    ends = np.array(edges).T
+    assert len(reduction.Reduced(ends, *blocks.find_blocks(ends, np.ones(ends.shape))).roots) == roots
+
+
+def test_a_removal_searches_only_its_own_block_again(monkeypatch):
+    # Four rings of different lengths meet in vertex 0. The longest loses the first edge.
+    rings = [[0, *range(100 * length, 101 * length - 1), 0] for length in (5, 6, 7, 20)]
+    rows = [(min(edge), max(edge), 2, 2, True) for ring in rings for edge in zip(ring, ring[1:])]
+    searched = []
+
+    def watched(ends, *described):
+        searched.append(ends.shape[1])
+        return reduction.Reduced(ends, *described)
+
+    monkeypatch.setattr(removal, "Reduced", watched)
+    run(removal.removals_in_task, rows, "src", "dst", "src_degree", "dst_degree", "alive")
+    assert searched[:2] == [38, 19]
+
+
 @repeatable
 @given(graphs())
 def test_removals_from_separate_tasks_merge_into_the_sequential_order(edges):
