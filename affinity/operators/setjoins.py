@@ -83,26 +83,19 @@ def overlap_join(
     )
 
 
-def overlaps_of(chosen: Table, sets: DataFrame, min_shared: int, terms: Mapping[str, str]) -> DataFrame:
-    """Like ``overlap_join``, but only between a few ``chosen`` sets, as ``id_1``, and any other of all ``sets``.
+def probing_members(grown: Table, popularity: Table, min_shared: int) -> DataFrame:
+    """``(id, member)`` through which each set meets all with whom a new member of its own may be one of ``min_shared``.
 
-    Both have ``(id, member, value)``. A chosen set meets others through all but its most popular members, and only
-    those meetings are completed by lookups. While the chosen are few, ``sets`` is scanned but never shuffled.
+    ``grown`` holds whole sets, with ``is_new`` for each member, and ``popularity`` each member's number of ``holders``.
+    Either a set's new members will do, or all but its most popular ones. It takes those with fewer holders in all.
     """
-    members = store(chosen.df.select("member").distinct())
-    popularity = store(balanced_join(sets, members, ["member"], "left_semi").groupBy("member").count())
-    by_popularity = balanced_join(chosen.df, popularity, ["member"])
-    suffixes = store(top_k_per_group(by_popularity, ["id"], "count DESC, member", min_shared - 1))
-    prefixes = chosen.derive(chosen.df.join(suffixes.joinable, ["id", "member"], "left_anti"))
-
-    others, sums = sets.selectExpr("id AS id_2", "member", "value AS value_2"), sums_of(terms)
-    met = balanced_join(others, side(prefixes, 1, ["member"]), ["member"]).where("id_1 != id_2")
-    met = store(met.groupBy("id_1", "id_2").agg(*named(**sums))).df
-    suffixes = side(suffixes.select("id", "member", "value"), 1, ["member"])
-    lookups = store(balanced_join(met.select("id_1", "id_2"), suffixes, ["id_1"]))
-    found = balanced_join(others, lookups, ["id_2", "member"]).groupBy("id_1", "id_2").agg(*named(**sums))
-    totals = met.union(found).groupBy("id_1", "id_2").agg(*named(**{name: f"sum({name})" for name in sums}))
-    return totals.where(f"shared >= {min_shared}")
+    rated = store(balanced_join(grown.df, popularity, ["member"]))
+    suffixes = top_k_per_group(rated.df, ["id"], "holders DESC, member", min_shared - 1)
+    suffixes = rated.derive(suffixes.selectExpr("id", "member", "true AS in_suffix"))
+    marked = rated.like(rated.df.join(suffixes.joinable, ["id", "member"], "left"))
+    by_new = "sum(IF(is_new, holders, 0)) <= sum(IF(in_suffix, 0, holders))"
+    choices = marked.aggregate("id", by_new=by_new, size="count(*)").where(f"size >= {min_shared}")
+    return balanced_join(marked.df, choices, ["id"]).where("IF(by_new, is_new, in_suffix IS NULL)").select("id", "member")
 
 
 @tidy

@@ -1,5 +1,8 @@
 """Access to whichever file system a path names, through the session's Hadoop configuration."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -15,3 +18,25 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders matching a glob pattern that a Spark write has completed."""
     filesystem, markers = hadoop_path(spark.sparkContext, f"{pattern}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or []]
+
+
+def names_in(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob pattern."""
+    filesystem, location = hadoop_path(spark.sparkContext, pattern)
+    return [status.getPath().getName() for status in filesystem.globStatus(location) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    filesystem, location = hadoop_path(spark.sparkContext, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    filesystem, draft = hadoop_path(spark.sparkContext, f"{path}.{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not filesystem.rename(draft, hadoop_path(spark.sparkContext, path)[1]):
+        raise OSError(f"Could not create {path}")

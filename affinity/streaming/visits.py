@@ -1,14 +1,20 @@
 """Baskets, bundle supports and the user graph over a stream of visits ``(user_id, business_id)``."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.functions.expressions import named, ordered_pair
 from affinity.operators.baskets import as_itemsets, containing_baskets, itemset_support, large_baskets
 from affinity.operators.graph import cooccurrence_graph
 from affinity.operators.relational import with_both_ids
-from affinity.operators.setjoins import overlaps_of
+from affinity.operators.setjoins import probing_members
+from affinity.operators.sets import shared_members, side, with_sizes
+from affinity.plans.concurrency import concurrently
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
+from affinity.sources.lookup import LookupTable
 from affinity.sources.versioned import AppendTable, KeyedTable
 from affinity.streaming.job import StreamJob
 
@@ -35,48 +41,51 @@ class LargeBasketsStream(StreamJob):
         return self._table.read()
 
 
-class _History:
-    """The distinct ``(id, member)`` rows seen so far. They are kept as a table because batches must join with them."""
+class _HistoryStream(StreamJob):
+    """A job that keeps every distinct visit, with the batch ``since`` which it is known, where it is found by user.
 
-    def __init__(self, spark: SparkSession, path: str, user_column: str):
-        self.table = AppendTable(spark, f"{path}/history", "id string, member string", expire=True)
-        self._user = user_column
+    A batch reads only the files that hold its own keys, so its cost does not grow with the history.
+    """
 
-    def add(self, rows: DataFrame, batch: int) -> Table:
-        """Record a batch, and return all visits of the users in it, each marked as ``is_new`` or not.
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(path)
+        self._baskets = LookupTable(spark, f"{path}/by_user", "id string, member string, since bigint", "id")
+        self._history = [self._baskets]
 
-        The history is scanned once, and only those users' rows are shuffled.
-        """
-        visits = rows.selectExpr("id", "member", "true AS is_new")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_both_ids(stream).selectExpr("user_id AS id", "business_id AS member")
+
+    def expired_paths(self) -> list[str]:
+        """What earlier runs left of the history and no run will read again. See ``LookupTable.expired_paths``."""
+        return [path for table in self._history for path in table.expired_paths()]
+
+    def _touched(self, rows: DataFrame, batch: int) -> tuple[Table, Table]:
+        """All visits of the users in a batch, and those of them that are new."""
+        visits = rows.selectExpr("id", "member", f"{batch}L AS since")
         if batch:
-            visits = store(visits).df
-            users = store(visits.select(self._user).distinct())
-            earlier = balanced_join(self.table.read(before=batch), users, [self._user], "left_semi")
-            visits = visits.union(earlier.selectExpr("id", "member", "false"))
-        touched = store(visits.groupBy("id", "member").agg(*named(is_new="bool_and(is_new)")))
-        self.table.write(touched.df.where("is_new"), batch)
-        return touched
+            arrived = store(visits)
+            visits = arrived.df.union(self._baskets.look_up(arrived, before=batch))
+        first_seen = visits.groupBy("id", "member").agg(*named(since="min(since)"))
+        touched = store(first_seen, new=f"count_if(since = {batch})")
+        return touched, replace(touched.where(f"since = {batch}"), rows=touched.stats["new"])
 
 
-class BundleSupportStream(StreamJob):
+class BundleSupportStream(_HistoryStream):
     """``(bundle_id, support)`` for fixed bundles, updated by bundle.
 
     A batch looks only at the bundles that hold a newly visited business, and only in the baskets that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, bundles: DataFrame):
-        super().__init__(path)
+        super().__init__(spark, path)
         schema = "bundle_id bigint, support bigint"
         self._table = KeyedTable(spark, f"{path}/supports", schema, ["bundle_id"], expire=True)
-        self._history = _History(spark, path, "member")
         self._bundles = as_itemsets(bundles.select("bundle_id", "business_ids"), "business_ids")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_both_ids(stream).selectExpr("business_id AS id", "user_id AS member")
-
     def update(self, rows: DataFrame, batch: int) -> None:
-        touched = self._history.add(rows, batch)
-        baskets, new = touched.select("id", "member"), touched.where("is_new").select("id", "member AS basket")
+        touched, new = self._touched(rows, batch)
+        self._baskets.append(new, batch)
+        baskets, new = touched.select("member AS id", "id AS member"), new.select("member AS id", "id AS basket")
         if not batch:
             self._table.upsert(itemset_support(self._bundles, baskets).drop("itemset"), batch)
             return
@@ -99,31 +108,44 @@ class BundleSupportStream(StreamJob):
         return self._table.read()
 
 
-class UserGraphStream(StreamJob):
+class UserGraphStream(_HistoryStream):
     """``(src, dst)``: each pair of users, appended once when they come to share ``min_shared`` businesses.
 
-    A new edge has an end that the batch touched, so two untouched users are never paired.
+    A new edge rests on a new visit, so two untouched users are never paired. Visits are kept by business as well, and so
+    is their number, from which a user's partners are sought where the fewest others have been.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_shared: int):
-        super().__init__(path)
+        super().__init__(spark, path)
         self._edges = AppendTable(spark, f"{path}/edges", "src string, dst string", expire=True)
-        self._history = _History(spark, path, "id")
+        self._visitors = LookupTable(spark, f"{path}/by_business", "member string, id string", "member")
+        self._popularity = LookupTable(spark, f"{path}/popularity", "member string, holders bigint", "member", "holders")
+        self._history += [self._visitors, self._popularity]
         self._min_shared = min_shared
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_both_ids(stream).selectExpr("user_id AS id", "business_id AS member")
-
     def update(self, rows: DataFrame, batch: int) -> None:
-        touched = self._history.add(rows, batch).select("id", "member", "is_new AS value")
-        if not batch:
+        touched, new = self._touched(rows, batch)
+        added = (new, new, new.aggregate("member", holders="count(*)"))
+        concurrently(new.spark, *(partial(table.append, some, batch) for table, some in zip(self._history, added)))
+        if batch:
+            self._edges.write(self._new_edges(touched, batch), batch)
+        else:
             self._edges.write(cooccurrence_graph(touched.select("id", "member"), self._min_shared), batch)
-            return
-        everyone = self._history.table.read(before=batch).selectExpr("*", "false AS value")
-        everyone = everyone.union(touched.df.where("value"))
-        linked = overlaps_of(touched, everyone, self._min_shared, {"shared_before": "int(NOT value_1 AND NOT value_2)"})
-        crossed = linked.where(f"shared_before < {self._min_shared}")
-        self._edges.write(crossed.selectExpr(*ordered_pair("src", "dst")).distinct(), batch)
 
     def read(self) -> DataFrame:
         return self._edges.read()
+
+    def _new_edges(self, touched: Table, batch: int) -> DataFrame:
+        popularity = touched.derive(self._popularity.look_up(touched, before=batch + 1))
+        grown = touched.select("id", "member", f"since = {batch} AS is_new")
+        probes = store(probing_members(grown, popularity, self._min_shared))
+        others = self._visitors.look_up(probes, before=batch + 1).withColumnRenamed("id", "id_2")
+        met = balanced_join(others, side(probes, 1, ["member"]), ["member"]).where("id_1 != id_2")
+        pairs = store(met.selectExpr(*ordered_pair("id_1", "id_2")).distinct())
+
+        ends = pairs.like(pairs.df.selectExpr("explode(array(id_1, id_2)) AS id"), times=2)
+        baskets = self._baskets.look_up(ends, before=batch + 1)
+        baskets = store(baskets.selectExpr("id", "member", f"since < {batch} AS value"))
+        shared = shared_members(with_sizes(pairs.df, baskets), baskets).groupBy(*named(src="id_1", dst="id_2"))
+        counts = shared.agg(*named(now="count(*)", before="count_if(value_1 AND value_2)"))
+        return counts.where(f"before < {self._min_shared} AND now >= {self._min_shared}")

@@ -1,6 +1,7 @@
 """Each streaming job gets its table in three parts, is stopped mid-batch, and must still end up with the SQL result."""
 
 import random
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from affinity.operators import setjoins
 from affinity.operators.neighbours import item_based
 from affinity.operators.ratings import with_valid_stars
+from affinity.plans import limits
 from affinity.plans.concurrency import concurrently
 from affinity.plans.stored import store
 from affinity.queries import inputs, streams_sql
@@ -18,7 +20,7 @@ from affinity.streaming.reviews import DailyCountsStream, ReviewSummaryStream, S
 from affinity.streaming.scoring import ScoringStream
 from affinity.streaming.visits import BundleSupportStream, LargeBasketsStream, UserGraphStream
 from tests import naive
-from tests.comparison import assert_rows, duckdb_over, shuffled_rows
+from tests.comparison import assert_rows, duckdb_over, stage_figures
 
 
 @pytest.fixture
@@ -121,15 +123,44 @@ def test_twenty_batches_with_a_stop_while_history_is_merged(spark, tmp_path):
     assert_rows(edges, [(a, b) for a, b, shared, _ in naive.overlaps(visits) if shared >= 3])
     baskets = naive.as_sets(visits).values()
     assert_rows(supports, [(n, sum(basket >= set(items) for basket in baskets)) for n, items in bundles])
-    # Folders 7 and 15 hold eight batches each. The second run has removed 8 to 14, and left the first run's alone.
-    folders = {int(folder.name.removeprefix("batch=")) for folder in (tmp_path / "UserGraphStream/history").iterdir()}
-    assert folders == {*range(8), *range(15, 20)}
-
-
-def test_untouched_users_are_neither_paired_nor_shuffled(spark):
-    # Everyone visits the two landmarks. Only a third business can link two users.
-    visits = spark.range(20_000).selectExpr("id", "explode(array(-1, -2, id DIV 3)) AS member", "true AS value")
-    touched = store(visits.where("id = 7"))
-    with shuffled_rows(spark) as shuffles:
-        assert_rows(setjoins.overlaps_of(touched, visits, 3, {}), [(7, 6, 3), (7, 8, 3)])
-    assert max(shuffles) < 100
+
+
+def town_visits(spark, users):
+    """Everyone visits two landmarks and the five businesses of their own town of four users."""
+    places = "explode(array('landmark', 'other landmark') || transform(sequence(1, 5), n -> id DIV 4 || '/' || n))"
+    return spark.range(users).selectExpr("string(id) AS id", f"{places} AS member")
+
+
+@pytest.mark.parametrize("job_type", [UserGraphStream, BundleSupportStream])
+def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, configure, tmp_path, job_type):
+    configure(limits.LOOKUP_ROWS.key, 2_000)
+    # Vectored reads bypass the file system's count of bytes.
+    configure("parquet.hadoop.vectored.io.enabled", False)
+    bundles = spark.sql("SELECT 1L AS bundle_id, array('landmark', '7/1', '9/1') AS business_ids")
+    visits = [("new", business) for business in ("landmark", "other landmark", "3/1", "3/2", "3/3")] + [("29", "9/1")]
+    batch = spark.createDataFrame(pa.table(dict(zip(("id", "member"), zip(*visits)))))
+
+    def bytes_read(users):
+        job = job_type(spark, str(tmp_path / str(users)), 5 if job_type is UserGraphStream else bundles)
+        job.update(town_visits(spark, users), 0)
+        with stage_figures(spark, "inputBytes") as read:
+            job.update(batch, 1)
+        if job_type is UserGraphStream:
+            assert_rows(job.read().where("dst = 'new'"), [(str(user), "new") for user in range(12, 16)])
+            assert job.read().count() == users // 4 * 6 + 4
+        else:
+            assert_rows(job.read(), [(1, 1)])
+        return sum(read)
+
+    short, long = concurrently(spark, partial(bytes_read, 8_000), partial(bytes_read, 80_000))
+    assert 0 < long < 1.5 * short
+
+
+def test_a_set_is_probed_through_whichever_members_have_fewer_holders(spark):
+    # Capitals are new members. The first three letters are landmarks.
+    sets = {"new to a landmark": "aBxy", "landmark in the prefix": "abcX", "unchanged": "axyz", "too small": "XY"}
+    rows = [(name, letter.lower(), letter.isupper()) for name, letters in sets.items() for letter in letters]
+    grown = store(spark.createDataFrame(rows, "id string, member string, is_new boolean"))
+    popularity = grown.aggregate("member", holders="IF(member < 'd', 1000, 5)")
+    expected = [("new to a landmark", "x"), ("new to a landmark", "y"), ("landmark in the prefix", "x")]
+    assert_rows(setjoins.probing_members(grown, popularity, 3), expected)
