@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.operators.bitmaps import Intersections
 from affinity.operators.relational import lookup_or_default
 from affinity.operators.sets import set_sizes, sets_of
+from affinity.plans.limits import BITMAP_BASKETS
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 
 # Itemsets are joined and grouped by a 128-bit fingerprint, so that a long one is not copied for each of its items.
 _FINGERPRINT = {"_hash_1": "xxhash64(1, itemset)", "_hash_2": "xxhash64(2, itemset)"}
 
+# An item with one of this many rows of all baskets sets at least 64 bits of an average bitmap.
+_ROWS_PER_DENSE_HOLDER = 512
+
 
 def basket_items(df: DataFrame, key: str, item: str, by: Sequence[str] = ()) -> Table:
     """The miners' input: distinct rows with the item as ``id`` and the basket as ``member``, within groups ``by``."""
@@ -64,15 +69,22 @@ def as_itemsets(df: DataFrame, column: str) -> DataFrame:
 def containing_baskets(itemsets: DataFrame, items: Table) -> DataFrame:
     """Repeat each row of ``itemsets`` for every ``basket`` that holds all of its ``itemset``."""
     given = _stored_itemsets(itemsets)
-    held = _containing(given, items).withColumnRenamed("member", "basket")
+    sparse, dense = _by_route(given, items)
+    held = _probed(sparse, items)
+    if dense:
+        held = held.union(Intersections.of(dense, items).members())
+    held = held.withColumnRenamed("member", "basket")
     return balanced_join(held if given.is_small else store(held).df, given, list(_FINGERPRINT)).drop(*_FINGERPRINT)
 
 
 def itemset_support(itemsets: DataFrame, items: Table) -> DataFrame:
     """Add ``support``, the exact number of baskets that hold a row's ``itemset``, zero included."""
     given = _stored_itemsets(itemsets)
-    supports = given.derive(_containing(given, items).groupBy(*_FINGERPRINT).agg(*named(support="count(*)")))
-    return lookup_or_default(given.df, supports, list(_FINGERPRINT), {"support": 0}).drop(*_FINGERPRINT)
+    sparse, dense = _by_route(given, items)
+    supports = _probed(sparse, items).groupBy(*_FINGERPRINT).agg(*named(support="count(*)"))
+    if dense:
+        supports = supports.union(Intersections.of(dense, items).sizes())
+    return lookup_or_default(given.df, given.derive(supports), list(_FINGERPRINT), {"support": 0}).drop(*_FINGERPRINT)
 
 
 def filter_by_support(itemsets: DataFrame, items: Table, support: int) -> DataFrame:
@@ -86,20 +98,35 @@ def _stored_itemsets(itemsets: DataFrame) -> Table:
     return replace(stored, rows=stored.stats["items"])
 
 
-def _containing(itemsets: Table, items: Table) -> DataFrame:
-    """The fingerprint of each distinct itemset, with each basket that holds it as ``member``.
+def _by_route(itemsets: Table, items: Table) -> tuple[Table, Table | None]:
+    """The distinct itemsets with their rarest item as ``id``: those to probe, and those to count with bitmaps, if any.
 
-    Only the baskets of an itemset's rarest item are tried, so a popular item does not drag in its crowd.
+    A bitmap takes 4 KB for 32,768 baskets however few are set, so it suits itemsets whose rarest item is still common.
+    Making bitmaps costs a pass over the items, which must spare more rows than it reads.
     """
     wanted = itemsets.df.selectExpr(*_FINGERPRINT, "itemset", "posexplode(itemset) AS (place, id)")
     wanted = wanted.withColumn("itemset", F.expr("IF(place = 0, itemset, NULL)"))
     rarest = (
         lookup_or_default(wanted, set_sizes(items), ["id"], {"size": 0})
         .groupBy(*_FINGERPRINT)
-        .agg(*named(id="min_by(id, (size, id))", itemset="max(itemset)"))
+        .agg(*named(id="min_by(id, (size, id))", itemset="max(itemset)", holders="min(size)"))
     )
+    least = max(BITMAP_BASKETS.of(items.spark), items.rows // _ROWS_PER_DENSE_HOLDER)
+    is_dense = f"(holders >= {least} AND size(itemset) > 1)"
+    routed = store(rarest, spared=f"nvl(sum(IF({is_dense}, double(holders) * size(itemset), 0)), 0)")
+    routed = replace(routed, rows=itemsets.rows)
+    if routed.stats["spared"] <= 2 * items.rows:
+        return routed, None
+    return routed.where(f"NOT {is_dense}"), routed.where(is_dense).select(*_FINGERPRINT, "itemset")
+
+
+def _probed(itemsets: Table, items: Table) -> DataFrame:
+    """The fingerprint of each itemset, with each basket that holds it as ``member``.
+
+    Only the baskets of an itemset's rarest item are tried, so a popular item does not drag in its crowd.
+    """
     return (
-        balanced_join(items.df, replace(itemsets.derive(rarest), rows=itemsets.rows), ["id"])
+        balanced_join(items.df, itemsets, ["id"])
         .selectExpr(*_FINGERPRINT, "member", "size(itemset) - 1 AS needed", "array_remove(itemset, id) AS others")
         .selectExpr("* EXCEPT (others)", "explode_outer(others) AS id")
         .join(items.select("id", "member", "true AS found").joinable, ["id", "member"], "left")
