@@ -7,7 +7,7 @@ import pytest
 from affinity.operators import neighbours, ratings, votes
 from affinity.plans import limits
 from tests import naive
-from tests.comparison import assert_rows, shuffled_rows
+from tests.comparison import assert_rows, shuffled_rows, stage_figures
 
 HISTORIES = {"u1": "a5 b3 c4", "u2": "a4 b2 c3 d5", "u3": "a1 b5 d2", "u4": "b1 c2 e3", "u5": "f4"}
 WORKED = [(user, business, float(stars)) for user, history in HISTORIES.items() for business, stars in history.split()]
@@ -133,3 +133,15 @@ def test_millions_of_neighbours_are_spread_over_tasks_and_never_shuffled(spark,
         assert predicted.selectExpr("sum(neighbours)").first()[0] > raters**2 / 2
     assert 0 < max(shuffles) < 30 * raters
     assert cells[-1].selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_long_histories_store_a_row_per_pair_and_not_per_meeting(spark, configure):
+    # Forty users have each rated the same 150 businesses and ask about all of them: 240,000 meetings of 1,600 pairs.
+    configure(limits.PROFILE_ENTRIES.key, 45)
+    configure(limits.SLICE_ROWS.key, 100)
+    rows = [(f"u{u}", f"b{b}", float(1 + u * b % 7 % 5)) for u in range(40) for b in range(150)]
+    with stage_figures(spark, "outputRecords") as stored:
+        predicted = neighbours.user_based(ratings.rating_matrix(frame(spark, rows))).predict(frame(spark, rows))
+        found = {row[:2]: row.prediction for row in predicted.collect()}
+    assert max(stored) == len(rows)
+    assert all(found[row[:2]] == pytest.approx(naive.user_based(rows, *row[:2])) for row in rows[::499])
