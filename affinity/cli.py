@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from affinity.jobs import graph, itemsets, loading, ratings, recommendations, reviews
+from affinity.jobs import export, graph, itemsets, loading, ratings, recommendations, reviews
 from affinity.jobs.result import JobResult
 from affinity.operators.evaluation import PREDICTORS
 from affinity.session import session_builder
@@ -54,6 +54,7 @@ def _judge(spark: SparkSession, length: int, train_path: str, test_path: str, ou
 _JOBS: dict[str, tuple[Callable, str]] = {
     "summary": (reviews.summarize_reviews, "input_path output_path"),
     "states": (reviews.rank_states, "review_path business_path output_path"),
+    "export": (export.export_reviews, "review_path business_path output_path"),
     "itemsets": (itemsets.mine_baskets, "side support input_path output_path --chunks"),
     "large-itemsets": (itemsets.mine_large_baskets, "more_than support input_path output_path --chunks"),
     "rules": (recommendations.recommend_by_rules, "support confidence length input_path output_path"),
@@ -62,6 +63,7 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     "lookalikes": (ratings.merge_lookalikes, "similarity input_path output_path"),
     "predict": (ratings.predict_ratings, "train_path test_path method output_path"),
     "blend": (ratings.blend_predictions, "train_path test_path output_path"),
+    "update-model": (ratings.update_factor_model, "model_path input_path output_path"),
     "judge": (_judge, "length train_path test_path output_path"),
     "communities": (graph.analyse_user_graph, "threshold input_path betweenness_path community_path --progress"),
     "load": (_load, "kind input_path output_path --strict"),

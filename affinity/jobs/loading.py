@@ -37,6 +37,11 @@ def _load(parsed: DataFrame, output_path: str, strict: bool) -> JobResult:
     return JobResult(parsed.drop("file_name", "line"), lines.set_aside(output_path, parsed))
 
 
+def on_the_scale(parsed: DataFrame) -> DataFrame:
+    """Give parsed rating lines the status ``bad_stars`` if their stars lie outside the rating scale."""
+    return parsed.withColumn("status", F.expr(f"IF(NOT {VALID_STARS}, 'bad_stars', status)"))
+
+
 class RatingStore:
     """The current stars of every pair of user and business, kept under one path and updated by deliveries."""
 
@@ -57,8 +62,7 @@ class RatingStore:
         stop, leaves the same table.
         """
         batch = self._table.next_batch()
-        off_the_scale = F.expr(f"IF(NOT {VALID_STARS}, 'bad_stars', status)")
-        parsed = lines.parse_csv_lines(delivery, lines.RATING).withColumn("status", off_the_scale)
+        parsed = on_the_scale(lines.parse_csv_lines(delivery, lines.RATING))
         with lines.sifted(f"{self._path}/deliveries/{batch}", parsed) as (delivered, rejected):
             merged = store(merge_ratings(self.read(), delivered)).df
         self._table.upsert(merged.where("outcome != 'unchanged'").drop("outcome"), batch)

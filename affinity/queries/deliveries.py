@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.jobs import graph, itemsets, loading, ratings, recommendations, reviews
+from affinity.jobs import export, graph, itemsets, loading, ratings, recommendations, reviews
+from affinity.operators.factors import factor_model
 from affinity.plans.concurrency import concurrently
 from affinity.plans.workspace import new_path
 from affinity.queries import inputs
@@ -37,6 +38,12 @@ def state_average_stars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.rank_states(spark, review_files, business_files, new_path(spark, "states")).rows
 
 
+def review_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's reviews per user and business, written as the CSV files that the other jobs read."""
+    review_files, business_files = _restore_both(spark, data_dir, "review_lines", "business_lines")
+    return export.export_reviews(spark, review_files, business_files, new_path(spark, "export")).rows
+
+
 def user_basket_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of businesses that six or more users have all visited."""
     files = restore_delivery(spark, data_dir, "interaction_lines")
@@ -88,6 +95,13 @@ def factor_model_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame
     return _predictions(spark, data_dir, "factors")
 
 
+def factor_model_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor model of the stored ratings, extended by the delivery's new users and businesses."""
+    saved, restore = new_path(spark, "model"), partial(restore_delivery, spark, data_dir, "rating_lines")
+    files, _ = concurrently(spark, restore, lambda: factor_model(inputs.training_matrix(spark, data_dir)).save(saved))
+    return ratings.update_factor_model(spark, saved, files, new_path(spark, "extended-model")).rows
+
+
 def user_based_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating for every test line, predicted from similar users who rated the business."""
     return _predictions(spark, data_dir, "user_based").drop("is_fallback")

@@ -86,6 +86,21 @@ SELECT state, avg(given) AS stars, count(*) AS review_count,
     row_number() OVER (ORDER BY avg(given) DESC, state) AS position
 FROM rated JOIN listed USING (business_id) GROUP BY state"""
 
+REVIEW_EXPORT_JOB = rf"""
+WITH written AS (
+    SELECT doc ->> '$.user_id' AS user_id, doc ->> '$.business_id' AS business_id,
+        IF({_type("stars")} IN ({_NUMBER}), try_cast(doc ->> '$.stars' AS DOUBLE), NULL) AS given
+    FROM {_objects("review_lines")} WHERE {_type("user_id")} = 'VARCHAR' AND {_type("business_id")} = 'VARCHAR'
+),
+listed AS (
+    SELECT DISTINCT doc ->> '$.business_id' AS business_id, doc ->> '$.state' AS state
+    FROM {_objects("business_lines")} WHERE {_type("business_id")} = 'VARCHAR' AND {_type("state")} = 'VARCHAR'
+)
+SELECT state, user_id, business_id, count(*) AS review_count, max(given) FILTER (given BETWEEN 1 AND 5) AS stars
+FROM written JOIN listed USING (business_id)
+WHERE user_id NOT IN ('', 'user_id') AND business_id != '' AND NOT regexp_matches(user_id || business_id, '[,"\r\n]')
+GROUP BY ALL"""
+
 USER_BASKET_ITEMSETS_JOB = f"""
 WITH RECURSIVE {_VISITS}, {frequent_in("SELECT 0, 6, user_id, business_id FROM visits")}
 SELECT itemset, size, support FROM frequent"""

@@ -41,11 +41,15 @@ class InvalidLineError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """A declared field of type ``string``, ``bigint`` or ``double``. Fields named ``*_id`` are ids."""
+    """A declared field of type ``string``, ``bigint`` or ``double``. Fields named ``*_id`` are ids.
+
+    A JSON field that is not ``strict`` is read as null if it has another type, and never makes its line invalid.
+    """
 
     name: str
     type: str = "string"
     required: bool = True
+    strict: bool = True
 
     @property
     def is_id(self) -> bool:
@@ -89,7 +93,10 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
         value = f"_json.{field.name}"
         json_type = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '(', 1)"
         allowed = _JSON_TYPES[field.type] + ("" if field.required else ", 'VOID'")
-        faults.append((f"{json_type} NOT IN ({allowed})", "missing_id" if field.is_id else "bad_value"))
+        if field.strict:
+            faults.append((f"{json_type} NOT IN ({allowed})", "missing_id" if field.is_id else "bad_value"))
+        else:
+            value = f"IF({json_type} IN ({allowed}), {value}, NULL)"
         values[field.name] = f"CAST({value} AS {field.type})"
     return _with_status(parsed, faults, values).drop("_json")
 

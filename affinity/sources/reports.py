@@ -6,7 +6,9 @@ leaving the rest of the output path alone. In the order of their names, the part
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from affinity.functions.expressions import named
 
 
 def write_csv(
@@ -23,10 +25,28 @@ def write_csv(
     line break, as those from JSON may, ask for ``quoted`` output.
     """
     ordered = df.orderBy(*order_by) if order_by else df
-    writer = ordered.select(*columns).write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    _csv_writer(ordered.select(*columns), quoted).csv(f"{output_path}/{folder}", mode="overwrite", header=True)
+
+
+def write_csv_folders(df: DataFrame, path: str, by: str, where: str | None = None) -> None:
+    """Replace ``path`` by one folder of unquoted CSV, ``<by>=<value>``, for each value of a column.
+
+    Only rows that meet the SQL condition ``where`` are written, but a value without any still gets a header.
+    """
+    columns = [name for name in df.columns if name != by]
+    # Rebalancing gives a small value one file, and a large one as many tasks as it needs.
+    writer = _csv_writer(df.where(where or "true").hint("rebalance", by)).option("partitionOverwriteMode", "static")
+    writer.partitionBy(by).csv(path, mode="overwrite", header=True)
+    if where:
+        empty = df.groupBy(by).agg(*named(rows=f"count_if({where})")).where("rows = 0")
+        headers = empty.select(by, *named(**{name: f"'{name}'" for name in columns}))
+        _csv_writer(headers).partitionBy(by).csv(path, mode="append")
+
+
+def _csv_writer(df: DataFrame, quoted: bool = False) -> DataFrameWriter:
     # Spark guards a leading comment mark even without a quote character, so that mark is one no value starts with.
     dialect = {"escape": '"'} if quoted else {"quote": "", "escapeQuotes": False, "comment": ","}
-    writer.options(**dialect).csv(f"{output_path}/{folder}", mode="overwrite", header=True)
+    return df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
 
 
 def write_table(df: DataFrame, output_path: str, folder: str = "result") -> DataFrame:

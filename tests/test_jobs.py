@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from affinity import cli
+from affinity.jobs.export import state_path
 from affinity.jobs.loading import RatingStore
+from affinity.operators.factors import FactorModel
 from affinity.sources.lines import RATING, InvalidLineError, accepted, parse_csv_files, read_csv, read_lines
 from affinity.sources.tables import restore_delivery
 from tests.comparison import assert_rows
@@ -183,3 +185,50 @@ def test_a_delivery_can_be_applied_twice(spark, run, tmp_path):
     again = ratings.apply(read_lines(spark, f"{tmp_path}/input-1"))
     assert_rows(again.rows.select("outcome").distinct(), [("unchanged",)])
     assert_rows(ratings.read().drop("user_id"), [row[:2] for row in expected])
+
+
+def test_each_state_s_export_feeds_the_other_jobs(spark, run, written, tmp_path):
+    def review(user, business, stars):
+        return json.dumps({"user_id": user, "business_id": business, "stars": stars, "useful": "any"})
+
+    states = ["NV", "nv", "NV ", "", "a/{b,c}*é"]
+    businesses = [json.dumps({"business_id": "a", "state": state}) for state in states * 2]
+    businesses += ['{"business_id":"b","state":"AZ"}', '{"business_id":"c","state":null}']
+    reviews = [review("#u 1", "a", stars) for stars in (2, 4.5, 7, "5")] + [review("u2", "b", [5]), review("u2", "c", 3)]
+    reviews += [review(user, "a", 3) for user in ("", "user_id", "x,y", 'x"y', "x\n", "x\r")] + ["{"]
+    result, out = run("export", reviews, businesses, ...), str(tmp_path / "out")
+    assert_rows(result.rows, [*((state, "#u 1", "a", 4, 4.5) for state in states), ("AZ", "u2", "b", 1, None)])
+    reasons = spark.read.parquet(f"{out}/rejected").groupBy("status").count()
+    assert_rows(reasons, [("unwritable_id", 6), ("no_state", 1), ("malformed", 1), ("bad_value", 1)])
+    assert result.rejected_lines == 9
+    for state in states:
+        assert written(state_path(out, "visits", state)) == ["user_id,business_id", *["#u 1,a"] * 4]
+    assert_rows(read_csv(spark, state_path(out, "ratings", states[-1]), RATING), [("#u 1", "a", 4.5)])
+    assert written(state_path(out, "ratings", "AZ")) == ["user_id,business_id,stars"]
+    assert_rows(run("itemsets", "user", 1, state_path(out, "visits", "NV"), tmp_path / "sets").rows, [(["a"], 1, 1)])
+
+    run("export", reviews[4:5], businesses, ...)
+    assert [folder.name for folder in (tmp_path / "out").glob("*/state=*")] == ["state=AZ"] * 2
+
+
+def test_newcomers_get_the_factors_that_fit_their_ratings_best(spark, run, tmp_path):
+    factors = dict(zip(["u1", "u2", "a", "b", "c"], np.random.default_rng(0).normal(size=(5, 5)).astype(np.float32)))
+    saved = [("user" if id_[1:] else "business", id_, 9, vector.tolist()) for id_, vector in factors.items()]
+    schema = "kind string, id string, rating_count long, factors array<float>"
+    FactorModel.of(spark.createDataFrame(saved, schema)).save(str(tmp_path / "model"))
+
+    def best_fit(**stars):
+        known = np.vstack([*(factors[other] for other in stars), np.sqrt(0.1 * len(stars)) * np.eye(5)])
+        return pytest.approx(np.linalg.lstsq(known, [*stars.values(), *[0] * 5], rcond=None)[0], abs=1e-5)
+
+    # The new user "a" shares an id with a known business.
+    delivery = ["user_id,x", "a,a,2", "a,a,5", "a,b,1", "a,c,6", "a,z,3", "u1,z,4", "u2,z,2.5", "u1,a,1", "u9,y,3"]
+    for _ in range(2):
+        result = run("update-model", tmp_path / "model", delivery, ...)
+    expected = {(kind, id_): ("kept", *rest) for kind, id_, *rest in saved}
+    expected |= {("user", "a"): ("added", 2, best_fit(a=5, b=1)), ("business", "z"): ("added", 2, best_fit(u1=4, u2=2.5))}
+    expected |= dict.fromkeys([("user", "u9"), ("business", "y")], ("waiting", 0, None))
+    assert {row[:2]: row[2:] for row in result.rows.collect()} == expected and result.rejected_lines == 1
+    pairs = spark.createDataFrame([("a", "z"), ("u9", "a")], "user_id string, business_id string")
+    scored = FactorModel.load(spark, str(tmp_path / "out")).predict(pairs)
+    assert_rows(scored.select("user_id", "basis"), [("a", "factors"), ("u9", "default")])

@@ -70,6 +70,11 @@ PROMISES = {
         "kind id",
         lambda row: row.rating_count > 0 and len(row.factors) == 5 and all(map(math.isfinite, row.factors)),
     ),
+    "factor_model_update_job": (
+        "kind string, id string, status string, rating_count bigint, factors array<float>",
+        "kind id",
+        lambda row: row[2:] == ("waiting", 0, None) or row.rating_count > 0 and len(row.factors) == 5,
+    ),
     "factor_model_recommendations": (
         "user_id string, position int, business_id string, score double",
         "user_id position",
