@@ -1,9 +1,8 @@
 """The main text of web pages, found by what the pages of one host have in common.
 
 A site's menus, notices and footers recur from page to page, and its articles do not. The token streams of a host's
-pages are put end to end, a suffix array finds the long runs that distinct pages share, and blocks covered by such
-runs are removed. Repeats cannot reveal a reader's comment, or anything on a host with one page, so what the markup
-itself marks as furniture goes too.
+pages are put end to end, and a suffix array finds the long runs that distinct pages share. That gives each block the
+number of pages it stands on, by which ``page_story`` finds the article and clears it of boilerplate.
 
 A host too large for one suffix array is dealt into slices. A run may stand once in each of two slices, so every slice
 reports the hashes of all its runs. They are added up exactly over the whole host, and each slice gets back the totals
@@ -13,7 +12,6 @@ of its own shared runs. Pages are parsed and shuffled once, and both steps read
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,8 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.llm import arrays
-from affinity.llm.html_blocks import parse_page
+from affinity.llm.html_blocks import Block, parse_page
+from affinity.llm.page_story import Counted, StoryRules
 from affinity.llm.suffix_array import pages_sharing
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import store
@@ -44,36 +43,30 @@ class Settings:
     # A shared run has this many tokens, which are words and the tags around blocks. It covers this share of a block.
     run_tokens: int = 8
     covered_share: float = 0.8
-    # A run is repeated if two distinct pages have it, on a host of any size. Set this to demand a share of its pages.
-    repeated_share: float = 0.0
-    # It belongs to the template, and is removed even from an article, on this share of them and this many at least.
-    template_share: float = 0.6
-    template_pages: int = 4
+    story: StoryRules = StoryRules()
     # The usual size of a slice. It has no effect on the result.
     slice_pages: int = 1_000
     slice_bytes: int = 32 * 2**20
 
-
-class _Block(NamedTuple):
-    tag: str
-    text: str
-    parent: int
-    pages: int
-    is_repeated: bool
-    is_template: bool
+    def template_pages(self, host_pages: int) -> float:
+        """From how many pages on a block cannot pass for a quotation: half of a host's, or all of a small host's."""
+        return max(2, min(host_pages, 2 * self.story.notice_pages), host_pages / 2)
 
 
 def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For each row of ``(page_id, url, html)``, one of ``(page_id, url, text, n_blocks, n_repeated_blocks)``.
 
     The text is the kept blocks in page order, joined by empty lines. The counts are of all the page's blocks and of
-    those that repeated runs cover. An article that several pages carry stays on each of them.
+    those that runs on other pages cover. Around the story, such a block goes if one other page has it. An article
+    that several pages carry stays on each of them.
 
-    Null or empty HTML gives the empty text. A page without a host in its URL is judged alone. Rows with the same
-    host and HTML count as one page, and each gets its text. Other columns are ignored.
+    Of two articles that weigh the same the first is kept. Where exactly half of a story's words are repeated, it counts
+    as a copy and keeps them. Null or empty HTML gives the empty text, and a page of any length is read whole. A page
+    without a host in its URL is judged alone. Rows with the same host and HTML count as one page, and each gets its
+    text. An empty table gives no rows, and other columns are ignored.
     """
     sliced = _in_slices(pages, settings)
-    parsed = sliced.selectExpr("* EXCEPT (html)", "'' AS stream", "X'' AS parents", "true AS marks_article").schema
+    parsed = sliced.selectExpr("* EXCEPT (html)", "'' AS stream", "X'' AS markup").schema
     slices = sliced.mapInArrow(_parse_pages, parsed.toNullable()).groupBy("host", "slice")
 
     counted = slices.applyInArrow(lambda rows: _count_runs(rows, settings), _RUN_COUNTS)
@@ -106,13 +99,12 @@ def _in_slices(pages: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``html`` by its token ``stream``, and each block's parent element or -1 if the markup rules it out."""
+    """Replace ``html`` by its token ``stream``, and what the ``markup`` says about each block."""
     for rows in (batch[part] for batch in batches for part in arrays.slices(batch["html"])):
         pages = [parse_page(html or "") for html in rows["html"].to_pylist()]
         added = {
-            "stream": ["\n".join(f"<{block.tag}> {block.text}{_BLOCK_END}" for block in page.blocks) for page in pages],
-            "parents": [np.int32([b.parent if b.is_content else -1 for b in page.blocks]).tobytes() for page in pages],
-            "marks_article": [page.marks_article for page in pages],
+            "stream": ["\n".join(f"<{block.tag}> {block.text}{_BLOCK_END}" for block in page) for page in pages],
+            "markup": [np.int32([block[2:] for block in page]).tobytes() for page in pages],
         }
         yield pa.record_batch({name: rows[name] for name in rows.schema.names if name != "html"} | added)
 
@@ -123,7 +115,9 @@ class _Slice:
     def __init__(self, rows: pa.Table, run_tokens: int):
         _, firsts, self.page_of_row = np.unique(rows["page"].to_numpy(), return_index=True, return_inverse=True)
         self.pages, self._run_tokens = rows.take(firsts), run_tokens
-        self.parents, self.first_blocks = arrays.from_binary(self.pages["parents"], np.int32)
+        markup, bounds = arrays.from_binary(self.pages["markup"], np.int32)
+        self.markup = markup.reshape(-1, len(Block._fields) - 2)
+        self.first_blocks = bounds // self.markup.shape[1]
         lines = pc.split_pattern(self.pages["stream"].combine_chunks(), "\n").flatten()
         self.lines = lines.filter(pc.not_equal(lines, ""))
         self.words = arrays.Words.of(self.lines)
@@ -195,13 +189,13 @@ def _extract(rows: pa.Table, shared: pa.Table, settings: Settings) -> pa.Table:
         host_pages, sharing = len(part.pages), part.pages_sharing()
 
     on_pages = _pages_of_blocks(sharing, part.words.bounds, settings)
-    repeated = on_pages >= max(2, settings.repeated_share * host_pages)
-    template = on_pages >= max(2, settings.template_pages, settings.template_share * host_pages)
-    labelled = (line.removesuffix(_BLOCK_END).split(" ", 1) for line in part.lines.to_pylist())
-    columns = (column.tolist() for column in (part.parents, on_pages, repeated, template))
-    blocks = [_Block(*words, *facts) for words, *facts in zip(labelled, *columns)]
-    pages = zip(pairwise(part.first_blocks), part.pages["marks_article"].to_pylist())
-    texts = ["\n\n".join(b.text for b in _main_blocks(blocks[first:end], marked)) for (first, end), marked in pages]
+    repeated, template = on_pages > 1, on_pages >= settings.template_pages(host_pages)
+    labelled = (line[1:].removesuffix(_BLOCK_END).split("> ", 1) for line in part.lines.to_pylist())
+    blocks = [Block(text, tag, *markup) for (tag, text), markup in zip(labelled, part.markup.tolist())]
+    facts, texts = zip(*(column.tolist() for column in (np.diff(part.words.bounds) - 2, on_pages, template))), []
+    for first, end in pairwise(part.first_blocks):
+        counted = [Counted(block, place, *next(facts)) for place, block in enumerate(blocks[first:end])]
+        texts.append("\n\n".join(kept.block.text for kept in settings.story.main_blocks(counted)))
     return pa.table(
         {
             "page_id": rows["page_id"],
@@ -211,37 +205,3 @@ def _extract(rows: pa.Table, shared: pa.Table, settings: Settings) -> pa.Table:
             "n_repeated_blocks": arrays.row_sums(repeated, part.first_blocks)[part.page_of_row],
         }
     )
-
-
-def _main_blocks(blocks: list[_Block], marks_article: bool) -> list[_Block]:
-    """The unique runs of a page, with the repeats that belong to them, such as a quotation between two paragraphs."""
-    content = [block for block in blocks if block.parent >= 0]
-    own = [block for block in content if not block.is_template]
-    unique = [block for block in own if not block.is_repeated]
-    if marks_article:
-        # An article that is mostly template is one that most pages carry.
-        return own if 2 * _length(own) >= _length(content) else content
-    if not own:
-        # The same holds for a page that is all template, if it has a heading.
-        return content if any(block.tag == "<h1>" for block in content) else []
-    headed = {block.parent for block in own if block.tag == "<h1>" and block.is_repeated}
-    copied = [block for block in own if block.is_repeated and block.parent in headed]
-    if 10 * _length(unique) < _length(own) or 2 * _length(copied) > _length(own):
-        # Another page carries this article too: next to nothing is unique, or most of the text recurs with its
-        # heading. Only what stands on more pages than the article can be told from it.
-        article_pages = _median_pages(own)
-        own = [block._replace(is_repeated=block.is_repeated and block.pages > article_pages) for block in own]
-        unique = [block for block in own if not block.is_repeated]
-    runs = {(block.parent, tag) for block in unique for tag in ("<h1>", block.tag) if tag != "<div>"}
-    return [block for block in own if not block.is_repeated or (block.parent, block.tag) in runs]
-
-
-def _median_pages(blocks: list[_Block]) -> int:
-    """The least number of pages that more than half of the blocks' text does not exceed."""
-    ordered = sorted(blocks, key=lambda block: block.pages)
-    lengths = np.cumsum([len(block.text) for block in ordered])
-    return ordered[np.argmax(2 * lengths > lengths[-1])].pages
-
-
-def _length(blocks: list[_Block]) -> int:
-    return sum(len(block.text) for block in blocks)

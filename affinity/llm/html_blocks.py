@@ -1,4 +1,4 @@
-"""Cutting one HTML page into blocks of text, with what its markup says about each."""
+"""Cutting one HTML page into blocks of text, with what its markup says about each. Nothing readable is dropped here."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML elements: those without content, those that end a block, and those that the next of their kind closes.
+# HTML elements: those without content, those that only group others, those that end a block, and those that the next
+# of their kind closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCK_LEVEL = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td "
-    "tfoot th thead tr ul".split()
+_BOXES = frozenset("article aside body center dialog div footer form header html main menu nav section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCK_LEVEL = (_BOXES | HEADINGS).union(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr li ol p pre summary table tbody "
+    "td tfoot th thead tr ul".split()
 )
 _SELF_ENDING = frozenset("dd dt li p td th tr".split())
 
@@ -22,63 +24,71 @@ _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
-# Elements, ARIA roles, and words in a class or id, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+# Elements and ARIA roles that by definition surround an article.
+_SIDE_TAGS = frozenset("aside dialog footer menu nav".split())
+_SIDE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu navigation search".split())
+
+# Words in a class or id: for what readers add, for other furniture, and for mere position or shape.
+_COMMENT_WORDS = frozenset("comment commentlist comments replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS.union(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies copyright dialog footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
+    "sponsor sponsored subscribe".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry form global inline inner item "
+    "layout left links list main media page panel post posts primary reader right secondary section signup site slot "
+    "sticky stories text thread top unit user widget wrap wrapper".split()
 )
 
-# Class names that describe a page's layout or topic, such as has-sidebar, and not the element that bears them.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Outside a marked article, a block with over this share of link text is a menu.
-_MOST_LINK_TEXT = 0.5
+# How firmly the markup sets a region apart from the story. Names and forms only hint, for they also wrap whole pages.
+OPEN, HINTED, ASIDE = range(3)
 
 
 class Block(NamedTuple):
     """Text with references decoded and white space collapsed, and the tag of its element.
 
-    Blocks in sibling elements have the same ``parent``. A block ``is_content`` unless the markup tells otherwise.
+    ``box`` numbers the nearest grouping element, such as a ``div``. ``region`` numbers the nearest element that the
+    markup calls an article or furniture, or is 0. ``is_article`` and ``apart`` describe that region.
     """
 
     text: str
     tag: str
-    parent: int
-    is_content: bool
-
-
-class Page(NamedTuple):
-    """A page's non-empty blocks in order, and whether its markup says where the article is."""
+    is_link: bool
+    box: int
+    region: int
+    is_article: bool
+    apart: int
 
-    blocks: list[Block]
-    marks_article: bool
 
-
-@dataclass(eq=False)
+@dataclass(slots=True)
 class _Element:
-    """An element, with the nearest block-level one and the ``article`` or ``main`` one that it is or lies in."""
+    """An open element, with the nearest block-level one as ``container`` and what a block in it would be told."""
 
     tag: str
-    parent: _Element | None = None
     container: _Element | None = None
-    article: _Element | None = None
-    is_furniture: bool = False
     is_unread: bool = False
+    box: int = 0
+    region: tuple[int, bool, int] = (0, False, OPEN)
+    within: str | None = None
 
 
-def parse_page(html: str) -> Page:
-    """Cut a page into blocks. Unclosed, stray and cut-off tags are tolerated as browsers do."""
+def parse_page(html: str) -> list[Block]:
+    """A page's non-empty blocks in order. Unclosed, stray and cut-off tags are tolerated as browsers do."""
     parser = _BlockParser()
     # Browsers read a marked section as a comment, while some versions of the standard parser fail on it.
     parser.feed(html.replace("<![", "<! ["))
     if not _MARKUP_START.match(parser.rawdata):
         parser.close()
-    return parser.finish()
+    parser.end_block()
+    if parser.has_article and not any(block.is_article for block in parser.blocks):
+        # An empty article hints that the page has no story.
+        return [block._replace(apart=max(block.apart, HINTED)) for block in parser.blocks]
+    return parser.blocks
 
 
 class _BlockParser(HTMLParser):
@@ -86,28 +96,30 @@ class _BlockParser(HTMLParser):
         super().__init__()
         root = _Element("html")
         root.container = root
-        self._elements, self._open, self._open_tags = [], [root], Counter()
-        self._blocks, self._pieces, self._link_length = [], [], 0
+        self._open, self._open_tags, self._containers = [root], Counter(), 0
+        self.blocks, self._pieces, self._link_length = [], [], 0
+
+    @property
+    def has_article(self) -> bool:
+        return "article" in self._open_tags or "main" in self._open_tags
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_LEVEL and not self._open[-1].is_unread:
-            self._end_block()
+            self.end_block()
             enclosing = self._open[-1].container.tag
             if enclosing == "p" or enclosing == tag in _SELF_ENDING:
                 self.handle_endtag(enclosing)
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            element = _describe(tag, dict(attributes), self._open[-1])
-            self._elements.append(element)
-            self._open.append(element)
+            self._open.append(self._describe(tag, dict(attributes)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
             element = self._open[-1]
             if element.container is element:
-                self._end_block()
+                self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
             if element.tag == tag:
                 return
@@ -117,71 +129,48 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._link_length += len(data.strip()) if self._open_tags["a"] else 0
 
-    def finish(self) -> Page:
-        self._end_block()
-        self._spread_furniture()
-        article, has_heading = self._main_article()
-
-        def is_content(element: _Element, link_share: float) -> bool:
-            if element.is_furniture or article is None:
-                return not element.is_furniture and link_share <= _MOST_LINK_TEXT
-            return element.article is article or (element.tag == "h1" and not has_heading)
-
-        numbers = {}
-        blocks = [
-            Block(text, element.tag, numbers.setdefault(element.parent, len(numbers)), is_content(element, link_share))
-            for text, element, link_share in self._blocks
-        ]
-        return Page(blocks, article is not None)
-
-    def _main_article(self) -> tuple[_Element | None, bool]:
-        """Of the marked articles, the one with a heading or else with the most text, and whether it has a heading."""
-        lengths, headed = Counter(), set()
-        for text, element, _ in (block for block in self._blocks if not block[1].is_furniture):
-            lengths[element.article] += len(text)
-            if element.tag == "h1":
-                headed.add(element.article)
-        marked = (element for element in self._elements if element.article is element and not element.is_furniture)
-        main = max(marked, key=lambda it: (it.tag == "article" and it in headed, lengths[it]), default=None)
-        return main, main in headed
-
-    def _spread_furniture(self) -> None:
-        """Pass furniture marks down, except from elements that wrap the main content or were left open around it.
-
-        A wrapper holds a ``main`` element, an article with a heading, or a heading and most of the page's prose.
-        """
-        prose, headed, wrappers = Counter(), set(), set()
-        for text, element, link_share in self._blocks:
-            prose[element] += len(text) * (element.tag == "p" and link_share <= _MOST_LINK_TEXT)
-        most_prose = prose.total() / 2
-        for element in reversed(self._elements):
-            prose[element.parent] += prose[element]
-            if element.tag == "h1" or element in headed:
-                headed.add(element.parent)
-            holds_story = element in headed and (element.tag == "article" or prose[element] > most_prose)
-            if element.tag == "main" or element in wrappers or (holds_story and element.tag != "header"):
-                wrappers.update((element, element.parent))
-        for element in self._elements:
-            element.is_furniture = element not in wrappers and (element.is_furniture or element.parent.is_furniture)
-
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._blocks.append((text, self._open[-1].container, self._link_length / len(text)))
+            element = self._open[-1].container
+            self.blocks.append(Block(text, element.tag, 2 * self._link_length > len(text), element.box, *element.region))
         self._pieces, self._link_length = [], 0
 
-
-def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.container, parent.article, tag in _FURNITURE_TAGS, parent.is_unread)
-    words = {tag}
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        words.update(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names)))
-        element.is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not parent.article)
-    element.is_unread |= tag in _UNREAD or (element.is_furniture and tag not in _BLOCK_LEVEL)
-    if tag in _BLOCK_LEVEL and not element.is_unread:
+    def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        outer = self._open[-1].container
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        is_unread = self._open[-1].is_unread or tag in _UNREAD or (is_hidden and tag not in ("html", "body"))
+        if is_unread or tag not in _BLOCK_LEVEL:
+            return _Element(tag, outer, is_unread)
+
+        self._containers += 1
+        # Outside an article, a table may well lay out the page.
+        is_box = tag in _BOXES or (tag == "td" and not outer.within)
+        element = _Element(tag, None, False, self._containers if is_box else outer.box, outer.region, outer.within)
         element.container = element
-    inside_article = parent.article and parent.article.tag == "article"
-    if (tag in ("article", "main") or attributes.get("role") == "main") and not inside_article:
-        element.article = element
-    return element
+        if tag == "main" or attributes.get("role") == "main":
+            element.region, element.within = (self._containers, True, OPEN), tag
+        elif (apart := _set_apart(tag, attributes, outer.within)) or tag == "article":
+            element.region = (self._containers, tag == "article", max(apart, outer.region[-1]))
+            element.within = tag if tag == "article" else outer.within
+        return element
+
+
+def _set_apart(tag: str, attributes: dict[str, str | None], within: str | None) -> int:
+    """What a block-level element's own markup says of it, given the tag of the article that it lies ``within``."""
+    if tag in _SIDE_TAGS or attributes.get("role") in _SIDE_ROLES or (tag == "header" and not within):
+        return ASIDE
+    words = set()
+    if attributes and tag not in HEADINGS and tag not in ("html", "body", "pre"):
+        telling = _FURNITURE_WORDS if within else _FURNITURE_WORDS | {"header"}
+        # The id of an article's section is an anchor named after its topic, which may be cookies or navigation.
+        telling_as_id = _COMMENT_WORDS if within and tag == "section" else telling
+        words = _telling_words(attributes.get("class"), telling) | _telling_words(attributes.get("id"), telling_as_id)
+    if words & _COMMENT_WORDS:
+        return ASIDE
+    return HINTED if words or tag == "form" or tag == within == "article" else OPEN
+
+
+def _telling_words(names: str | None, telling: frozenset[str]) -> set[str]:
+    """The telling words of the names that say nothing else: of ``related-posts``, but not of ``related-work``."""
+    split = ({word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS for name in (names or "").split())
+    return set().union(*(words for words in split if words <= telling))

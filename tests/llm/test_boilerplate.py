@@ -1,5 +1,9 @@
 """The suffix array against sorting, and main texts of made-up sites with and without telling markup."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -37,13 +41,13 @@ def test_runs_are_counted_once_per_page(pages, length):
         ("<p>a <b>b</b>c<br>d &amp;lt; &#x1F600;&nbsp;\n e<p> <p>f</div>g", ["a bc d &lt; 😀 e", "fg"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->text', ["text"]),
         ("<ul><li>a<li>b</ul>c<hr>d<table><tr><td>e<td>f</table>", list("abcdef")),
-        ('<p>a <span class="ad">b</span><i hidden>c</i><a title="x>y">d</a> 1 < 2', ["a d 1 < 2"]),
+        ('<p>a <span class="ad">b</span><i hidden>c</i><a title="x>y">d</a> 1 < 2', ["a bd 1 < 2"]),
         ("<div>" * 5_000 + "deep<![oops]><p", ["deep"]),
     ],
     ids=range(5),
 )
 def test_blocks(html, blocks):
-    assert [block.text for block in parse_page(html).blocks] == blocks
+    assert [block.text for block in parse_page(html)] == blocks
 
 
 @pytest.mark.parametrize(
@@ -55,8 +59,8 @@ def test_blocks(html, blocks):
     ],
     ids=range(3),
 )
-def test_what_wraps_the_story_is_no_furniture(html):
-    assert [block.text for block in parse_page(html).blocks if block.is_content] == ["Title", "Story"]
+def test_what_wraps_the_story_is_no_furniture(spark, html):
+    assert_rows(texts_of(spark, [(1, None, html)]), [(1, "Title\n\nStory")])
 
 
 def article(seed):
@@ -88,18 +92,59 @@ def test_repeats_alone_reveal_the_boilerplate(spark, slice_pages):
 
 @pytest.mark.parametrize("slice_pages", [1, 7, 60])
 def test_slices_change_nothing_even_right_at_a_threshold(spark, slice_pages):
-    # Advert k stands on k of the 120 pages, and counts as repeated from 12 pages on.
-    adverts = [k for k in range(16) for _ in range(k)]
-    rows = [(n, "http://a.example", unmarked_page(article(n), k)) for n, k in enumerate(adverts)]
-    expected = [(n, "\n\n".join([prose(("advert", k), 12)] * (k < 12) + article(n))) for n, k in enumerate(adverts)]
-    rows += [*rows[60:70], *((n, *rows[60][1:]) for n in range(200, 230))]
-    expected += [*expected[60:70], *((n, expected[60][1]) for n in range(200, 230))]
-    found = texts_of(spark, rows, Settings(repeated_share=0.1, slice_pages=slice_pages))
+    # Advert k and notice k stand on k of the 120 pages. An advert goes from two pages on, and a notice from four.
+    kinds = [k for k in range(16) for _ in range(k)]
+    pages = [unmarked_page([*article(n), prose(("plea", k), 30)], k) for n, k in enumerate(kinds)]
+    rows = [(n, "http://a.example", page) for n, page in enumerate(pages)]
+    kept = [
+        [prose(("advert", k), 12)] * (k < 2) + article(n) + [prose(("plea", k), 30)] * (k < 4)
+        for n, k in enumerate(kinds)
+    ]
+    expected = list(enumerate(map("\n\n".join, kept)))
+    rows += [*rows[2:12], *((n, *rows[3][1:]) for n in range(200, 230))]
+    expected += [*expected[2:12], *((n, expected[3][1]) for n in range(200, 230))]
+    found = texts_of(spark, rows, Settings(slice_pages=slice_pages))
     assert_rows(found, expected)
     final_plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("slice_pages", [1_000, 9], ids=["whole hosts", "hosts in slices"])
+def test_removal_equals_a_count_of_all_runs(spark, slice_pages):
+    """Around each story stand boxes of phrases that recur whole, cut short or with words of their own."""
+    chance, phrases = random.Random(0), [prose(("phrase", n), 4 + n % 9).split() for n in range(60)]
+
+    def box():
+        words = [word for phrase in chance.sample(phrases, chance.randint(1, 2)) for word in phrase]
+        return " ".join([*words[chance.randrange(2) :], *prose(chance.random(), chance.randrange(4)).split()])
+
+    def around(story):
+        return [("div", box()), ("div", box()), *(("p", block) for block in story), ("div", box())]
+
+    def tokens(page):
+        return [(token, n) for n, (tag, text) in enumerate(page) for token in (f"<{tag}>", *text.split(), "</>")]
+
+    def runs(page):
+        return list(zip(*([token for token, _ in tokens(page)[start:]] for start in range(8))))
+
+    def expected(page, pages_with):
+        covered = {at for start, run in enumerate(runs(page)) if pages_with[run] > 1 for at in range(start, start + 8)}
+        in_block, sizes = Counter(tokens(page)[at][1] for at in covered), Counter(n for _, n in tokens(page))
+        kept = [text for n, (_, text) in enumerate(page) if in_block[n] < math.ceil(0.8 * sizes[n])]
+        return "\n\n".join(kept), len(page), len(page) - len(kept)
+
+    rows, wanted = [], []
+    for host, size in enumerate((1, 8, 70)):
+        pages = [around(article((host, n))) for n in range(size)]
+        pages_with = Counter(run for page in pages for run in set(runs(page)))
+        for page in pages:
+            rows.append((len(rows), f"//host{host}", "".join(f"<{tag}>{text}</{tag}>" for tag, text in page)))
+            wanted.append((*rows[-1][:2], *expected(page, pages_with)))
+    assert 40 < sum(row[-1] for row in wanted) < 200
+    pages = spark.createDataFrame(rows, SCHEMAS["pages"])
+    assert_rows(extract_main_text(pages, Settings(slice_pages=slice_pages)), wanted)
+
+
 @pytest.mark.parametrize("slice_pages", [1_000, 40], ids=["whole host", "host in slices"])
 def test_an_advert_on_two_pages_of_a_large_host_is_removed(spark, slice_pages):
     pages = [*range(600), *[0] * 60]
@@ -135,6 +180,64 @@ def test_a_template_line_goes_even_from_an_article_but_a_shared_article_stays(sp
     assert_rows(texts_of(spark, rows), expected)
 
 
+@pytest.mark.parametrize("carriers, host_pages", [(4, 4), (500, 1_000), (4, 1_200)])
+def test_a_notice_goes_from_an_article_whatever_its_share_of_the_host(spark, carriers, host_pages):
+    def page(n):
+        title, *story = article(n)
+        # A notice of two paragraphs, which even pages have before their story and odd ones after it.
+        notice = [prose("plea", 16), prose("thanks", 14)] * (n < carriers)
+        blocks = story + notice if n % 2 else notice + story
+        return f"<article><h1>{title}</h1>" + "".join(f"<p>{block}</p>" for block in blocks)
+
+    found = dict(texts_of(spark, [(n, "http://a.example", page(n)) for n in range(host_pages)]).collect())
+    assert found == {n: "\n\n".join(article(n)) for n in range(host_pages)}
+
+
+def test_repeats_tell_the_story_from_a_longer_teaser(spark):
+    teaser = f"<article><h2>Most read</h2><p>{prose('teaser', 200)}</article>"
+    rows = [(n, "http://a.example", f"{teaser}<article><p>{prose(n, 30)}</article>") for n in range(2)]
+    assert_rows(texts_of(spark, rows), [(n, prose(n, 30)) for n in range(2)])
+
+
+def test_names_never_delete_the_story_or_a_part_of_it(spark):
+    # A story, and a reader's comment on it, made up for the test.
+    story, comment = prose("story", 60), prose("comment", 150)
+    inside_an_article = {
+        '<p>It is <span class="share-price">42 dollars</span> today.': ["It is 42 dollars today."],
+        '<h2 id="social-security">Pensions</h2><h2 class="comments">Remarks</h2>': ["Pensions", "Remarks"],
+        '<section id="related-work"><p>Earlier</section><section id="cookies"><p>Bake</section>': ["Earlier", "Bake"],
+        '<pre>x = 1 <span class="token comment"># set x</span></pre>': ["x = 1 # set x"],
+        f"<article><h3>A reader</h3><p>{comment}</article>": [],
+        '<div class="related-posts"><p>Read on</div><form><p>Sign up</form>': [],
+    }
+    cases = {
+        f"<article><h1>Title</h1><p>{story}</p>{inner}</article>": ["Title", story, *kept]
+        for inner, kept in inside_an_article.items()
+    }
+    for around in (
+        '<div class="post comments-open">{}</div>',
+        '<div class="sidebar">{}</div><p>Imprint',
+        '<form id="aspnetForm"><div class="menu">Home</div>{}</form>',
+        f"<div>{{}}</div><article><h3>Next</h3><p>{prose('teaser', 20)}</article>",
+        f'{{}}<div id="comments"><h3>One comment</h3><p>{comment}</div>',
+    ):
+        cases[around.format(f"<h2>Title</h2><p>{story}</p>")] = ["Title", story]
+    rows = [(n, None, html) for n, html in enumerate(cases)]
+    assert_rows(texts_of(spark, rows), enumerate(map("\n\n".join, cases.values())))
+
+
+def test_ties(spark):
+    first, second, shared = (prose(seed, 30) for seed in ("first", "second", "shared"))
+    rows = [(0, None, f"<article><p>{first}</article><article><p>{second}</article>")]
+    expected = [(0, first)]
+    # Five of twenty pages end alike. That is half of the first one's words, and one word less than half of the others'.
+    for n in range(1, 21):
+        own = prose(n, 30 if n == 1 else 31)
+        rows.append((n, "http://a.example", f"<article><p>{own}" + f"<p>{shared}" * (n <= 5)))
+        expected.append((n, f"{own}\n\n{shared}" if n == 1 else own))
+    assert_rows(texts_of(spark, rows), expected)
+
+
 def test_markup_decides_on_a_lone_page(spark):
     html = """<body class="has-sidebar"><form><header>Site</header><div id="cookieNotice">We use</div>
         <main><article><header><h1>Title</h1></header><p>First<div class="ad-slot">Buy</div><p>Second
