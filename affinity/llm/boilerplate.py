@@ -4,36 +4,39 @@ A site's menus, notices and footers recur from page to page, and its articles do
 pages are put end to end, and a suffix array finds the long runs that distinct pages share. That gives each block the
 number of pages it stands on, by which ``page_story`` finds the article and clears it of boilerplate.
 
-A host too large for one suffix array is dealt into slices. A run may stand once in each of two slices, so every slice
-reports the hashes of all its runs. They are added up exactly over the whole host, and each slice gets back the totals
-of its own shared runs. Pages are parsed and shuffled once, and both steps read that one shuffle.
+A host too large for one suffix array is dealt into slices, and a run may stand once in each of two. The slices first
+compare short fingerprints of anchors, the least hashed part of each run (Schleimer, Wilkerson and Aiken, 2003). Equal
+runs have equal anchors, so only runs whose fingerprint another slice has too need be counted there by their full hash.
+Pages are parsed, compressed and shuffled once, and all three steps read that one shuffle.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
-from affinity.llm import arrays
+from affinity.llm import arrays, tallies
 from affinity.llm.html_blocks import Block, parse_page
 from affinity.llm.page_story import Counted, StoryRules
 from affinity.llm.suffix_array import pages_sharing
+from affinity.plans.limits import shuffle_partitions
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import store
+from affinity.plans.stored import Table, store
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
-# A row packs a slice's runs in one range of hashes, and on how many pages each of them stands.
-_RUN_COUNTS = "host string, slice long, hash_range long, runs binary, pages binary"
+# Bytes of HTML for which a shuffle gets one more partition.
+_TASK_BYTES = 256 * 2**20
 
-# A page's token stream has a line per block: its tag, its words, and this mark.
-_BLOCK_END = " </>"
+# An anchor is chosen among this many parts of a run, and so is shared by 2.5 consecutive runs on average.
+_ANCHOR_CHOICES = 4
 
 
 @dataclass(frozen=True)
@@ -65,106 +68,158 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
     without a host in its URL is judged alone. Rows with the same host and HTML count as one page, and each gets its
     text. An empty table gives no rows, and other columns are ignored.
     """
-    sliced = _in_slices(pages, settings)
-    parsed = sliced.selectExpr("* EXCEPT (html)", "'' AS stream", "X'' AS markup").schema
-    slices = sliced.mapInArrow(_parse_pages, parsed.toNullable()).groupBy("host", "slice")
+    row = F.xxhash64("page_id", "url", "html")
+    host = F.coalesce(F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")), row.cast("string"))
+    hosted = pages.select("page_id", "url", "html").withColumns({"row": row, "host": host, "page": F.xxhash64("html")})
+    per_page = named(copies="count(*)", bytes="coalesce(sum(octet_length(html)), 0)", first_row="min(row)")
+    distinct = store(hosted.groupBy("host", "page").agg(*per_page), bytes="coalesce(sum(bytes), 0)")
+    large = _large_hosts(distinct, settings)
+    partitions = max(shuffle_partitions(pages.sparkSession), distinct.stats["bytes"] // _TASK_BYTES)
+
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(partitions, *keys).groupBy(*keys)
+
+    def answered(questions: DataFrame) -> DataFrame:
+        return grouped(questions, "host", "key_range").applyInArrow(tallies.answer, tallies.ANSWERS)
+
+    result = hosted.selectExpr("page_id", "url", "'' text", "0L n_blocks", "0L n_repeated_blocks").schema.toNullable()
+    small = _parsed(balanced_join(hosted, large, ["host"], "left_anti").drop("row"))
+    texts = grouped(small, "host").applyInArrow(lambda rows: _Slice(rows, settings).texts_of_host(), result)
+    if not large.rows:
+        return texts
+
+    slices = grouped(_parsed(_in_slices(hosted, distinct, large, settings)), "host", "slice")
 
-    counted = slices.applyInArrow(lambda rows: _count_runs(rows, settings), _RUN_COUNTS)
-    repeated = counted.groupBy("host", "hash_range").applyInArrow(_shared_runs, _RUN_COUNTS).groupBy("host", "slice")
+    def given(answers: DataFrame, step: Callable[[_Slice, pa.Table], pa.Table], schema: object) -> DataFrame:
+        together = slices.cogroup(grouped(answers, "host", "slice"))
+        return together.applyInArrow(lambda rows, told: step(_Slice(rows, settings), told), schema)
 
-    result = sliced.selectExpr("page_id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks").schema
-    return slices.cogroup(repeated).applyInArrow(lambda rows, runs: _extract(rows, runs, settings), result.toNullable())
+    met = answered(slices.applyInArrow(lambda rows: _Slice(rows, settings).ask_for_anchors(), tallies.QUESTIONS))
+    counted = answered(given(met, _Slice.ask_for_runs, tallies.QUESTIONS))
+    both = met.withColumn("of_runs", F.lit(False)).union(counted.withColumn("of_runs", F.lit(True)))
+    return texts.union(given(both, _Slice.texts_of_slice, result))
 
 
-def _in_slices(pages: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``host``, the hash ``page``, its ``slice``, and for a large host ``slices`` and ``host_pages``.
+def _large_hosts(distinct: Table, settings: Settings) -> Table:
+    """The hosts of several ``slices``, with their ``host_pages``, their ``ranges`` of keys and a fingerprint's ``bits``.
+
+    There are four fingerprints or more for each byte of HTML, so that about one anchor in 150 is met by chance.
+    """
+    by_bytes = f"sum(bytes) / {settings.slice_bytes}"
+    by_pages = f"sum(copies) / {settings.slice_pages}"
+    sizes = named(
+        slices=f"ceil(greatest({by_bytes}, {by_pages}))",
+        host_pages="count(*)",
+        ranges=f"ceil(greatest({by_bytes}, {by_pages} / 4))",
+        bits="ceil(log2(sum(bytes) + 1)) + 2",
+    )
+    return store(distinct.df.groupBy("host").agg(*sizes).where("slices > 1"))
+
+
+def _in_slices(hosted: DataFrame, distinct: Table, large: Table, settings: Settings) -> DataFrame:
+    """The pages of large hosts, each with its ``slice``.
 
     Copies of a page share a slice. If they would overfill it they are spread out, and only one ``is_counted``.
     """
-    row = F.xxhash64("page_id", "url", "html")
-    host = F.coalesce(F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")), row.cast("string"))
-    hosted = pages.select("page_id", "url", "html").withColumns({"row": row, "host": host, "page": F.xxhash64("html")})
-    per_page = named(copies="count(*)", bytes="sum(octet_length(html))", first_row="min(row)")
-    distinct = store(hosted.groupBy("host", "page").agg(*per_page)).df
-
-    load = f"greatest(sum(copies) / {settings.slice_pages}, sum(bytes) / {settings.slice_bytes})"
-    hosts = distinct.groupBy("host").agg(*named(slices=f"ceil({load})", host_pages="count(*)"))
-    crowds = distinct.where(f"copies > {settings.slice_pages}").select("host", "page", "first_row")
-    marked = balanced_join(hosted, store(hosts.where("slices > 1")), ["host"], "left")
-    return balanced_join(marked, store(crowds), ["host", "page"], "left", keys_from=hosted).selectExpr(
-        "* EXCEPT (row, first_row)",
-        "pmod(nvl2(first_row, row, page), nvl(slices, 1)) AS slice",
-        "slices IS NOT NULL AND nvl(row = first_row, true) AS is_counted",
+    crowds = store(distinct.df.where(f"copies > {settings.slice_pages}").select("host", "page", "first_row"))
+    marked = balanced_join(balanced_join(hosted, large, ["host"]), crowds, ["host", "page"], "left", keys_from=hosted)
+    return marked.selectExpr(
+        "* EXCEPT (row, first_row, slices)",
+        "pmod(nvl2(first_row, row, page), slices) AS slice",
+        "nvl(row = first_row, true) AS is_counted",
     )
 
 
-def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``html`` by its token ``stream``, and what the ``markup`` says about each block."""
-    for rows in (batch[part] for batch in batches for part in arrays.slices(batch["html"])):
-        pages = [parse_page(html or "") for html in rows["html"].to_pylist()]
-        added = {
-            "stream": ["\n".join(f"<{block.tag}> {block.text}{_BLOCK_END}" for block in page) for page in pages],
-            "markup": [np.int32([block[2:] for block in page]).tobytes() for page in pages],
-        }
-        yield pa.record_batch({name: rows[name] for name in rows.schema.names if name != "html"} | added)
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by its ``blocks``, field by field as compressed JSON."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
+        for rows in (batch[part] for batch in batches for part in arrays.slices(batch["html"])):
+            fields = (list(zip(*parse_page(html or ""))) for html in rows["html"].to_pylist())
+            blocks = [compress(json.dumps(page, ensure_ascii=False, separators=",:").encode()) for page in fields]
+            yield rows.drop_columns("html").append_column("blocks", pa.array(blocks, pa.binary()))
+
+    return pages.mapInArrow(parse, pages.selectExpr("* EXCEPT (html)", "X'' AS blocks").schema.toNullable())
 
 
 class _Slice:
-    """The token streams of a slice's distinct pages, end to end."""
-
-    def __init__(self, rows: pa.Table, run_tokens: int):
-        _, firsts, self.page_of_row = np.unique(rows["page"].to_numpy(), return_index=True, return_inverse=True)
-        self.pages, self._run_tokens = rows.take(firsts), run_tokens
-        markup, bounds = arrays.from_binary(self.pages["markup"], np.int32)
-        self.markup = markup.reshape(-1, len(Block._fields) - 2)
-        self.first_blocks = bounds // self.markup.shape[1]
-        lines = pc.split_pattern(self.pages["stream"].combine_chunks(), "\n").flatten()
-        self.lines = lines.filter(pc.not_equal(lines, ""))
-        self.words = arrays.Words.of(self.lines)
-        self.page_bounds = self.words.bounds[self.first_blocks]
-
-    def pages_sharing(self) -> np.ndarray:
-        """For each token, on how many of these pages the run from it occurs."""
-        return pages_sharing(arrays.number_values(self.words.values)[1], self.page_bounds, self._run_tokens)
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens from which a run fits in its page, and the hashes by which other slices know those runs."""
-        starts = arrays.window_starts(self.page_bounds, self._run_tokens)
-        return starts, arrays.window_hashes(self.words.hashes(), self._run_tokens)[starts].view(np.int64)
-
-
-def _count_runs(rows: pa.Table, settings: Settings) -> pa.Table:
-    """All runs in a slice of a large host. Those of a copy that another slice counts are listed too, with no pages."""
-    rows = rows.filter(rows["slices"].is_valid())
-    if not len(rows):
-        return _run_counts(rows, *np.zeros((3, 0), np.int64), np.zeros(1, np.int64))
-    part = _Slice(rows.filter(rows["is_counted"]), settings.run_tokens)
-    starts, hashes = part.runs()
-    _, of_copies = _Slice(rows.filter(pc.invert(rows["is_counted"])), settings.run_tokens).runs()
-    runs, firsts = np.unique(np.append(hashes, of_copies), return_index=True)
-    pages = np.pad(part.pages_sharing()[starts], (0, len(of_copies)))[firsts]
-    # With as many ranges as slices, a range gathers about as many runs as one slice has.
-    ranges, sizes = np.unique(((runs >> 32) + 2**31) * rows["slices"][0].as_py() >> 32, return_counts=True)
-    senders = rows.select(["host", "slice"]).take(np.zeros(len(ranges), int))
-    return _run_counts(senders, ranges, runs, pages, arrays.bounds_of(sizes))
-
-
-def _shared_runs(counts: pa.Table) -> pa.Table:
-    """Add up the slices' counts in one range of hashes, and keep in each row the runs that several pages have."""
-    runs, bounds = arrays.from_binary(counts["runs"], np.int64)
-    _, run = arrays.number_values(runs)
-    pages = np.bincount(run, arrays.from_binary(counts["pages"], np.uint32)[0])[run]
-    shared = pages > 1
-    bounds = arrays.bounds_of(shared)[bounds]
-    return _run_counts(counts, counts["hash_range"].to_numpy(), runs[shared], pages[shared], bounds)
-
-
-def _run_counts(
-    slices: pa.Table, ranges: np.ndarray, runs: np.ndarray, pages: np.ndarray, bounds: np.ndarray
-) -> pa.Table:
-    packed = {"runs": arrays.to_binary(runs, bounds), "pages": arrays.to_binary(pages.astype(np.uint32), bounds)}
-    counts = pa.table({"host": slices["host"], "slice": slices["slice"], "hash_range": ranges} | packed)
-    return counts.filter(np.diff(bounds) > 0)
+    """The token streams of the distinct pages of a host, or of one slice of it, end to end.
+
+    A block's tokens are its tag, its words, and an end mark.
+    """
+
+    def __init__(self, rows: pa.Table, settings: Settings):
+        self._rows, self._settings = rows, settings
+        _, firsts, self._page_of_row = np.unique(rows["page"].to_numpy(), return_index=True, return_inverse=True)
+        plain = map(zstandard.ZstdDecompressor().decompress, rows["blocks"].take(firsts).to_pylist())
+        self._pages = [list(map(Block._make, zip(*json.loads(page)))) for page in plain]
+        lines = [f"<{block.tag}> {block.text} </>" for page in self._pages for block in page]
+        self._tokens = arrays.Words.of(pa.array(lines, pa.large_string()))
+        self._first_blocks = arrays.bounds_of(list(map(len, self._pages)))
+        self._page_bounds = self._tokens.bounds[self._first_blocks]
+
+    def texts_of_host(self) -> pa.Table:
+        return self._texts(self._sharing(np.ones(len(self._pages), bool)), len(self._pages))
+
+    def ask_for_anchors(self) -> pa.Table:
+        fingerprints = np.unique(self._runs()[2])
+        return tallies.ask(self._rows, fingerprints, np.ones(len(fingerprints)), self._of_host("ranges"))
+
+    def ask_for_runs(self, met: pa.Table) -> pa.Table:
+        starts, hashes, run = self._met_runs(met)
+        page, pages = np.searchsorted(self._page_bounds, starts, "right") - 1, len(self._pages)
+        occurrences = np.unique((run * pages + page)[self._counted_pages()[page]])
+        counts = np.bincount(occurrences // pages, minlength=len(hashes))
+        return tallies.ask(self._rows, hashes, counts, self._of_host("ranges"))
+
+    def texts_of_slice(self, answers: pa.Table) -> pa.Table:
+        starts, _, run = self._met_runs(answers.filter(pc.invert(answers["of_runs"])))
+        sharing = self._sharing(self._counted_pages())
+        sharing[starts] += tallies.counts_elsewhere(answers.filter(answers["of_runs"]))[run]
+        return self._texts(sharing, self._of_host("host_pages"))
+
+    def _of_host(self, column: str) -> int:
+        return self._rows[column][0].as_py()
+
+    def _counted_pages(self) -> np.ndarray:
+        return np.bincount(self._page_of_row, self._rows["is_counted"].to_numpy()) > 0
+
+    def _sharing(self, is_counted: np.ndarray) -> np.ndarray:
+        _, tokens = arrays.number_values(self._tokens.values)
+        return pages_sharing(tokens, self._page_bounds, self._settings.run_tokens, is_counted)
+
+    def _runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens from which a run fits in its page, the hashes of those runs, and their anchors' fingerprints."""
+        length, hashes = self._settings.run_tokens, self._tokens.hashes()
+        starts, choices = arrays.window_starts(self._page_bounds, length), min(length, _ANCHOR_CHOICES)
+        parts = arrays.window_hashes(hashes, length - choices + 1)
+        # The least of several hashes has small high bytes, so its low ones take their place.
+        anchors = np.minimum.reduce([parts[starts + offset] for offset in range(choices)]).byteswap()
+        unused = np.uint64(64 - self._of_host("bits"))
+        return starts, arrays.window_hashes(hashes, length)[starts], anchors >> unused << unused
+
+    def _met_runs(self, met: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs that another slice may have: their starts, their distinct hashes, and which of those each has."""
+        starts, hashes, fingerprints = self._runs()
+        is_new = arrays.run_starts(fingerprints)
+        _, asked = np.unique(fingerprints[is_new], return_inverse=True)
+        is_met = (tallies.counts_elsewhere(met) > 0)[asked][np.cumsum(is_new) - 1]
+        return starts[is_met], *np.unique(hashes[is_met], return_inverse=True)
+
+    def _texts(self, sharing: np.ndarray, host_pages: int) -> pa.Table:
+        on_pages = _pages_of_blocks(sharing, self._tokens.bounds, self._settings)
+        columns = (np.diff(self._tokens.bounds) - 2, on_pages, on_pages >= self._settings.template_pages(host_pages))
+        facts, texts = zip(*(column.tolist() for column in columns)), []
+        for page in self._pages:
+            counted = [Counted(block, place, *next(facts)) for place, block in enumerate(page)]
+            texts.append("\n\n".join(kept.block.text for kept in self._settings.story.main_blocks(counted)))
+        found = {
+            "text": pa.array(texts, pa.string()).take(self._page_of_row),
+            "n_blocks": np.diff(self._first_blocks)[self._page_of_row],
+            "n_repeated_blocks": arrays.row_sums(on_pages > 1, self._first_blocks)[self._page_of_row],
+        }
+        return pa.table({"page_id": self._rows["page_id"], "url": self._rows["url"]} | found)
 
 
 def _pages_of_blocks(sharing: np.ndarray, bounds: np.ndarray, settings: Settings) -> np.ndarray:
@@ -176,32 +231,3 @@ def _pages_of_blocks(sharing: np.ndarray, bounds: np.ndarray, settings: Settings
     ascending = np.sort(arrays.rows_of(bounds) * radix + widest)
     needed = np.ceil(settings.covered_share * np.diff(bounds)).astype(int)
     return ascending[bounds[1:] - needed.clip(1, np.diff(bounds))] % radix
-
-
-def _extract(rows: pa.Table, shared: pa.Table, settings: Settings) -> pa.Table:
-    part = _Slice(rows, settings.run_tokens)
-    if host_pages := pc.max(rows["host_pages"]).as_py():
-        starts, hashes = part.runs()
-        run = pc.index_in(hashes, pa.array(arrays.from_binary(shared["runs"], np.int64)[0])).fill_null(-1).to_numpy()
-        sharing = np.ones(len(part.words.starts), np.int64)
-        sharing[starts] = np.append(arrays.from_binary(shared["pages"], np.uint32)[0], 1)[run]
-    else:
-        host_pages, sharing = len(part.pages), part.pages_sharing()
-
-    on_pages = _pages_of_blocks(sharing, part.words.bounds, settings)
-    repeated, template = on_pages > 1, on_pages >= settings.template_pages(host_pages)
-    labelled = (line[1:].removesuffix(_BLOCK_END).split("> ", 1) for line in part.lines.to_pylist())
-    blocks = [Block(text, tag, *markup) for (tag, text), markup in zip(labelled, part.markup.tolist())]
-    facts, texts = zip(*(column.tolist() for column in (np.diff(part.words.bounds) - 2, on_pages, template))), []
-    for first, end in pairwise(part.first_blocks):
-        counted = [Counted(block, place, *next(facts)) for place, block in enumerate(blocks[first:end])]
-        texts.append("\n\n".join(kept.block.text for kept in settings.story.main_blocks(counted)))
-    return pa.table(
-        {
-            "page_id": rows["page_id"],
-            "url": rows["url"],
-            "text": pa.array(texts, pa.string()).take(part.page_of_row),
-            "n_blocks": np.diff(part.first_blocks)[part.page_of_row],
-            "n_repeated_blocks": arrays.row_sums(repeated, part.first_blocks)[part.page_of_row],
-        }
-    )

@@ -24,10 +24,13 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def pages_sharing(tokens: np.ndarray, page_bounds: np.ndarray, length: int) -> np.ndarray:
+def pages_sharing(
+    tokens: np.ndarray, page_bounds: np.ndarray, length: int, is_counted: np.ndarray | None = None
+) -> np.ndarray:
     """For each position, on how many pages the ``length`` tokens from there occur: 1 if they run past the page's end.
 
     Suffixes that begin with the same run are neighbours in the suffix array, so a run is one interval of it.
+    ``is_counted`` flags the pages that count, by default all.
     """
     order, page = suffix_array(tokens), arrays.rows_of(page_bounds)
     order = order[order + length <= page_bounds[page[order] + 1]]
@@ -39,6 +42,8 @@ def pages_sharing(tokens: np.ndarray, page_bounds: np.ndarray, length: int) -> n
     continues[continuing] = True
     in_interval = continues[:-1] | continues[1:]
     starts, interval = order[in_interval], np.cumsum(~continues[:-1][in_interval])
-    pages = np.ones(len(tokens), np.int64)
-    pages[starts] = np.bincount(np.unique(interval * len(page_bounds) + page[starts]) // len(page_bounds))[interval]
+    pages, counts = np.ones(len(tokens), np.int64), np.ones(len(page_bounds)) if is_counted is None else is_counted
+    pages[order] = counts[page[order]]
+    runs, holders = np.divmod(np.unique(interval * len(page_bounds) + page[starts]), len(page_bounds))
+    pages[starts] = np.bincount(runs, counts[holders])[interval]
     return pages

@@ -5,16 +5,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinity.llm import arrays
+from affinity.llm import arrays, tallies
 from affinity.llm.boilerplate import Settings, extract_main_text
 from affinity.llm.corpus import SCHEMAS
 from affinity.llm.html_blocks import parse_page
 from affinity.llm.suffix_array import pages_sharing, suffix_array
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, stage_figures
 from tests.llm.samples import prose, with_clashing_columns
 
 PAGES_OF_TOKENS = st.lists(st.lists(st.integers(0, 2), max_size=25), max_size=5)
@@ -105,8 +106,9 @@ def test_slices_change_nothing_even_right_at_a_threshold(spark, slice_pages):
     expected += [*expected[2:12], *((n, expected[3][1]) for n in range(200, 230))]
     found = texts_of(spark, rows, Settings(slice_pages=slice_pages))
     assert_rows(found, expected)
+    # Pages are parsed in one place for small hosts and in one for large hosts, however many steps read them.
     final_plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert final_plan.count("MapInArrow") == 1
+    assert final_plan.count("MapInArrow") == 2
 
 
 @pytest.mark.parametrize("slice_pages", [1_000, 9], ids=["whole hosts", "hosts in slices"])
@@ -145,6 +147,32 @@ def test_removal_equals_a_count_of_all_runs(spark, slice_pages):
     assert_rows(extract_main_text(pages, Settings(slice_pages=slice_pages)), wanted)
 
 
+@given(st.lists(st.dictionaries(st.sampled_from([0, 1, 2**40, 2**63, 2**64 - 1]), st.integers(0, 999)), max_size=4))
+@settings(deadline=None)
+def test_each_slice_learns_the_counts_of_the_others(slices):
+    def ask(number, counts):
+        keys, sender = sorted(counts), pa.table({"host": ["h"], "slice": [number]})
+        return tallies.ask(sender, np.array(keys, np.uint64), np.array([counts[key] for key in keys]), 3)
+
+    slices = [{7: 1}, *slices]
+    asked = pa.concat_tables(ask(*numbered) for numbered in enumerate(slices))
+    ranges = asked["key_range"].to_numpy()
+    answers = pa.concat_tables(tallies.answer(asked.filter(ranges == number)) for number in np.unique(ranges)[::-1])
+    for number, counts in enumerate(slices):
+        expected = [sum(other.get(key, 0) for other in slices) - counts[key] for key in sorted(counts)]
+        assert tallies.counts_elsewhere(answers.filter(answers["slice"].to_numpy() == number)).tolist() == expected
+
+
+def test_comparing_slices_costs_less_than_moving_their_pages(spark):
+    rows = [(n, "http://a.example", unmarked_page(["Title", prose(n, 2_000)], n // 2)) for n in range(200)]
+    shuffled = []
+    for slice_pages in (1_000, 25):
+        with stage_figures(spark, "shuffleWriteBytes") as figures:
+            texts_of(spark, rows, Settings(slice_pages=slice_pages)).collect()
+        shuffled.append(sum(figures))
+    assert shuffled[0] < shuffled[1] < 1.5 * shuffled[0]
+
+
 @pytest.mark.parametrize("slice_pages", [1_000, 40], ids=["whole host", "host in slices"])
 def test_an_advert_on_two_pages_of_a_large_host_is_removed(spark, slice_pages):
     pages = [*range(600), *[0] * 60]
