@@ -62,6 +62,18 @@ def number_values(values: np.ndarray | pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def places_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """The place of each value among distinct ascending ones, or -1."""
+    places = np.searchsorted(ascending, values)
+    return np.where((places < len(ascending)) & (np.pad(ascending, (0, 1))[places] == values), places, -1)
+
+
+def distinct_cells(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and count of each distinct cell outside column 0."""
+    cells, counts = np.unique((rows * width + columns)[columns > 0], return_counts=True)
+    return *np.divmod(cells, width), counts
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per row, without copying. Spark moves these much faster than arrays of numbers."""
     offsets = (bounds * values.itemsize).astype(np.int32)
@@ -85,6 +97,11 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def from_lists(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat array and bounds behind lists of numbers, none of them null."""
+    return pc.list_flatten(rows).to_numpy(), bounds_of(pc.list_value_length(rows).to_numpy())
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     """One struct per row."""
     return pa.record_batch(fields).to_struct_array()

@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, word for word or reworded, by latent semantic retrieval.
 
-Every document is read in overlapping passages, which are embedded in the latent space and compared by cosine with
-the passages of the benchmark. The words around a short item can drown it there, so a passage that shares a run of
-terms with the benchmark's is a candidate too, and no word-for-word copy depends on the cosine.
+One latent space is fitted for the whole benchmark, and the passages of all documents are compared by cosine with the
+benchmark's through an index. A passage that shares a run of terms with the benchmark's is a candidate too, so that no
+word-for-word copy depends on the cosine.
 
 A candidate is confirmed by its longest common subsequence with the benchmark passage, with terms weighted by IDF so
 that shared function words prove nothing. Less overlap is enough where the item's answer stands nearby, and a long
@@ -10,88 +10,71 @@ unbroken run is enough by itself. The benchmark travels to the documents in boun
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affinity.llm import arrays
 from affinity.llm.corpus import document_key, text_or_empty, without
-from affinity.llm.latent import PASSAGE_TERMS, LatentSpace, Vocabulary, cut_rows, fit_latent_space, term_hashes
+from affinity.llm.latent import PASSAGE_TERMS, fit_latent_space, term_hashes
+from affinity.llm.passage_search import STRIDE, PassageSearch, Settings
+from affinity.plans.limits import BROADCAST_BYTES
 from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
-_STRIDE = PASSAGE_TERMS // 2
-_PASSAGES_AT_ONCE = 1_024
-
-
-@dataclass(frozen=True)
-class Settings:
-    """How the search is run, and what counts as a leak."""
-
-    # Dimensions of the latent space, and the documents whose passages join the benchmark's in fitting it.
-    rank: int = 256
-    sample_documents: int = 2_000
-    # Benchmark passages searched in one scan of the corpus. It bounds what is collected and broadcast.
-    block_passages: int = 10_000
-    # A candidate needs this cosine or a shared run. A leak needs this share of a benchmark passage's weight, in order.
-    min_cosine: float = 0.3
-    min_overlap: float = 0.5
-    min_overlap_with_answer: float = 0.4
-    # A leak shares at least this many terms, or all of a shorter item. An item below ``min_item_terms`` is so short
-    # that clean texts would contain it. It is searched for together with its answer, if the two are long enough.
-    min_shared_terms: int = 8
-    min_item_terms: int = 5
-    # Where an item has no answer of its own, this many closing terms stand for it.
-    closing_terms: int = 4
-    # An unbroken run of this many of an item's terms is a leak, however small a share of the item it is.
-    min_run_terms: int = 13
-
-    @property
-    def seed_terms(self) -> int:
-        """The length of a shared run that makes a candidate. Even the shortest passage holds one."""
-        return max(1, min(self.min_item_terms, self.min_run_terms, _STRIDE))
+_PASSAGES = "item_id bigint, terms array<bigint>, answer array<bigint>"
 
 
 @tidy
-def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> Table:
-    """One row per document and leaked item: ``key`` (see ``document_key``), ``item_id`` and the best ``evidence``.
+def find_matches(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> Table:
+    """One row per document and item in it: ``key`` (see ``document_key``), ``item_id``, ``is_leak`` and ``evidence``.
 
-    The benchmark has ``item_id``, ``text`` and optionally ``answer``. The evidence is a struct of ``overlap``,
+    The benchmark has ``item_id``, ``text`` and optionally ``answer``. The evidence is the best struct of ``overlap``,
     ``answer_found`` and ``cosine``. Case and punctuation do not matter. An item of over 64 terms leaks with any of its
-    passages, and an answer of over 32, such as a worked solution, leaks without its question too. Null and empty texts
-    match nothing, on either side, and neither does an empty table. Repeated rows give one result. Other columns are
-    ignored.
+    passages, and an answer of over 32, such as a worked solution, leaks without its question too. An item of under 5
+    terms is matched word for word. It is a leak if its answer follows or the document says nothing else, and otherwise
+    only a mention.
+
+    Null and empty texts match nothing, on either side, and neither does an empty table. Texts of any length are
+    searched whole. Repeated rows give one result. Other columns are ignored.
     """
     answer = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
     items = benchmark.selectExpr("bigint(item_id)", "coalesce(text, '') AS text", f"coalesce({answer}, '') AS answer")
-    cut = items.mapInArrow(partial(_item_passages, settings), "item_id bigint, terms binary, answer binary")
+    cut = items.mapInArrow(partial(_item_passages, settings), _PASSAGES)
     passages = with_position(cut.distinct(), cut.columns)
 
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    matches = [texts.selectExpr("key", "0L item_id", "0D overlap", "false answer_found", "0D cosine").limit(0)]
-    for first in range(0, passages.rows, settings.block_passages):
-        block = passages.df.where(F.col("position").between(first + 1, first + settings.block_passages))
-        search = _prepare_search(docs, block.toArrow().sort_by("position"), settings)
-        matches.append(store(texts.mapInArrow(search.scan, matches[0].schema.toNullable())).df)
-    evidence = F.max(F.struct("overlap", "answer_found", "cosine")).alias("evidence")
-    return store(reduce(DataFrame.union, matches).groupBy("key", "item_id").agg(evidence))
+    blank = texts.selectExpr("key", "0L item_id", "true is_leak", "0D overlap", "true answer_found", "0D cosine")
+    scans = [_scan(texts, search, blank.schema.toNullable()) for search in _searches(docs, passages, settings)]
+    best = F.max(F.struct("is_leak", F.struct("overlap", "answer_found", "cosine").alias("evidence"))).alias("best")
+    matches = reduce(DataFrame.union, scans, blank.limit(0)).groupBy("key", "item_id").agg(best)
+    return store(matches.select("key", "item_id", "best.*"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> Table:
+    """``(key, item_id, evidence)`` for the rows of ``find_matches`` that are leaks."""
+    return find_matches(docs, benchmark, settings).where("is_leak").select("key", "item_id", "evidence")
 
 
 @tidy
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, the ascending ``item_ids`` and the strongest evidence.
 
-    A clean document has no items, an ``overlap`` and ``cosine`` of 0, and no ``answer_found``. See ``find_leaks``.
+    ``mentioned_ids`` lists the very short items that it merely contains. A clean document has no ``item_ids``, an
+    ``overlap`` and ``cosine`` of 0, and no ``answer_found``. See ``find_matches``.
     """
-    leaks = find_leaks(docs, benchmark, settings)
-    per_document = leaks.aggregate("key", item_ids="sort_array(collect_list(item_id))", best="max(evidence)")
+    per_document = find_matches(docs, benchmark, settings).aggregate(
+        "key",
+        item_ids="sort_array(collect_list(item_id) FILTER (WHERE is_leak))",
+        mentioned_ids="sort_array(collect_list(item_id) FILTER (WHERE NOT is_leak))",
+        best="max(evidence) FILTER (WHERE is_leak)",
+    )
     joined = balanced_join(docs.select(document_key().alias("key")), per_document, ["key"], "left")
     return joined.selectExpr(
         "key.doc_id",
@@ -100,6 +83,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: Settings
         "coalesce(best.overlap, 0) AS overlap",
         "coalesce(best.cosine, 0) AS cosine",
         "coalesce(best.answer_found, false) AS answer_found",
+        "coalesce(mentioned_ids, array()) AS mentioned_ids",
     )
 
 
@@ -108,150 +92,40 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: Settings = Se
     return without(docs, find_leaks(docs, benchmark, settings).select("key"))
 
 
-def heaviest_common_subsequence(first: np.ndarray, weights: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Row by row, the greatest weight of terms of ``first`` that also occur in ``second`` in the same order."""
-    best = np.zeros((len(second), second.shape[1] + 1))
-    for terms, weight in zip(first.T, weights.T):
-        matched = best[:, :-1] + weight[:, None] * (second == terms[:, None])
-        best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], matched), axis=1)
-    return best[:, -1]
-
-
-def longest_common_run(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Row by row, the most consecutive terms of ``first`` that are consecutive in ``second`` too. 0 matches nothing."""
-    ending, longest = np.zeros((len(second), second.shape[1] + 1), np.int32), np.zeros(len(second), np.int32)
-    for terms in first.T:
-        ending[:, 1:] = (ending[:, :-1] + 1) * ((second == terms[:, None]) & (terms[:, None] > 0))
-        longest = np.maximum(longest, ending.max(axis=1))
-    return longest
-
-
-@dataclass(frozen=True)
-class _RunIndex:
-    """The distinct hashes of all runs of ``length`` terms in benchmark passages, and a row of passages for each."""
-
-    length: int
-    hashes: np.ndarray
-    passages: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, bounds: np.ndarray, length: int) -> "_RunIndex":
-        starts = arrays.window_starts(bounds, length)
-        runs = arrays.window_hashes(hashes, length)[starts]
-        distinct, counts = np.unique(runs, return_counts=True)
-        return cls(length, distinct, arrays.rows_of(bounds)[starts[np.argsort(runs)]], arrays.bounds_of(counts))
-
-    def find(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each term of some texts, the number of the run that starts there, or -1 if no passage has that run."""
-        starts, found = arrays.window_starts(bounds, self.length), np.full(len(hashes), -1, np.int32)
-        runs = arrays.window_hashes(hashes, self.length)[starts]
-        found[starts] = pc.index_in(runs, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        return found
-
-    def passages_with(self, run: int) -> np.ndarray:
-        return self.passages[self.bounds[run] : self.bounds[run + 1]]
-
-
-@dataclass(frozen=True)
-class _Search:
-    """A block of benchmark passages: their items, padded term numbers, answers, latent vectors and runs."""
-
-    settings: Settings
-    space: LatentSpace
-    item_ids: pa.Array
-    terms: np.ndarray
-    answers: list[np.ndarray]
-    vectors: np.ndarray
-    runs: _RunIndex
-
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The confirmed matches in rows of ``(key, text)``."""
-        for docs in (batch[rows] for batch in batches for rows in arrays.slices(batch["text"])):
-            yield from self._matches(docs)
-
-    def _matches(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """A passage is two consecutive halves of a document, and is checked with one more half on either side."""
-        hashes, bounds = term_hashes(docs["text"])
-        halves, half_bounds = cut_rows(self.space.vocabulary.numbers(hashes), bounds, _STRIDE, 0)
-        runs, _ = cut_rows(self.runs.find(hashes, bounds), bounds, _STRIDE, -1)
-        doc = arrays.rows_of(half_bounds)
-        around = np.arange(len(halves))[:, None] + np.arange(-1, 3)
-        around[(around < half_bounds[doc, None]) | (around >= half_bounds[doc + 1, None])] = len(halves)
-        halves = np.pad(halves, ((0, 1), (0, 0)))
-        embedded = self.space.embed(halves)
-
-        for first in range(0, len(around), _PASSAGES_AT_ONCE):
-            part, part_runs = around[first : first + _PASSAGES_AT_ONCE], runs[first : first + _PASSAGES_AT_ONCE]
-            cosines = self._cosines(embedded[part[:, 1]] + embedded[part[:, 2]])
-            shares_run = np.zeros(cosines.shape, bool)
-            for half, place in np.argwhere(part_runs >= 0):
-                shares_run[half, self.runs.passages_with(part_runs[half, place])] = True
-            candidates = np.argwhere(shares_run | (cosines >= self.settings.min_cosine))
-            for start in range(0, len(candidates), _PASSAGES_AT_ONCE):
-                passage, wanted = candidates[start : start + _PASSAGES_AT_ONCE].T
-                regions = halves[part[passage]].reshape(len(passage), -1)
-                leaks, overlap, answer_found = self._confirm(wanted, regions, shares_run[passage, wanted])
-                yield pa.record_batch(
-                    {
-                        "key": docs["key"].take(doc[first + passage[leaks]]),
-                        "item_id": self.item_ids.take(wanted[leaks]),
-                        "overlap": overlap,
-                        "answer_found": answer_found,
-                        "cosine": cosines[passage[leaks], wanted[leaks]].astype(float).round(3),
-                    }
-                )
-
-    def _cosines(self, passages: np.ndarray) -> np.ndarray:
-        """Cosines to all benchmark passages, reduced where a vector is too short to hold the benchmark's own.
-
-        One shared rare term would otherwise be enough to point in an item's direction.
-        """
-        lengths, wanted_lengths = np.linalg.norm(passages, axis=1), np.linalg.norm(self.vectors, axis=1)
-        return passages @ self.vectors.T / (wanted_lengths * np.maximum(lengths[:, None], wanted_lengths))
-
-    def _confirm(
-        self, wanted: np.ndarray, regions: np.ndarray, shares_run: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which candidates are leaks, with the overlap of each and whether its answer was found."""
-        terms, settings = self.terms[wanted], self.settings
-        weights = self.space.idf[Vocabulary.columns(terms)].astype(float)
-        overlap = (heaviest_common_subsequence(terms, weights, regions) / weights.sum(axis=1)).round(6)
-        quoted = shares_run.copy()
-        quoted[shares_run] = longest_common_run(terms[shares_run], regions[shares_run]) >= settings.min_run_terms
-        close = np.flatnonzero(quoted | (overlap >= min(settings.min_overlap, settings.min_overlap_with_answer)))
-
-        is_term = terms[close] > 0
-        shared = heaviest_common_subsequence(terms[close], is_term, regions[close])
-        close = close[quoted[close] | (shared >= np.minimum(is_term.sum(axis=1), settings.min_shared_terms))]
-        answered = np.array([_contains(regions[place], self.answers[wanted[place]]) for place in close], bool)
-        confirmed = quoted[close] | answered | (overlap[close] >= settings.min_overlap)
-        return close[confirmed], overlap[close[confirmed]], answered[confirmed]
-
-
-def _prepare_search(docs: DataFrame, block: pa.Table, settings: Settings) -> _Search:
-    hashes, bounds = arrays.from_binary(block["terms"], np.uint64)
-    answer_hashes, answer_bounds = arrays.from_binary(block["answer"], np.uint64)
-    vocabulary = Vocabulary(np.union1d(hashes, answer_hashes))
-    terms, _ = cut_rows(vocabulary.numbers(hashes), bounds, PASSAGE_TERMS, 0)
-    answers = np.split(vocabulary.numbers(answer_hashes), answer_bounds[1:-1])
-    space = fit_latent_space(docs, vocabulary, terms, settings.rank, settings.sample_documents)
-    runs = _RunIndex.of(hashes, bounds, settings.seed_terms)
-    return _Search(settings, space, block["item_id"].combine_chunks(), terms, answers, space.embed(terms), runs)
+def _searches(docs: DataFrame, passages: Table, settings: Settings) -> Iterator[PassageSearch]:
+    """The benchmark block by block, all in one space. A block whose terms' vectors may not be broadcast is halved."""
+    if not passages.rows:
+        return
+    space = fit_latent_space(docs, passages, settings.rank, settings.sample_documents)
+    common = space.common_terms(settings.common_terms)
+    most_terms = BROADCAST_BYTES.of(docs.sparkSession) // (4 * settings.rank)
+    for first in range(0, passages.rows, settings.block_passages):
+        blocks = [passages.df.where(F.col("position").between(first + 1, first + settings.block_passages)).toArrow()]
+        while blocks:
+            block = blocks.pop()
+            terms = np.unique(arrays.from_lists(block["terms"])[0].view(np.uint64))
+            if len(terms) > most_terms and len(block) > 1:
+                blocks += [block[: len(block) // 2], block[len(block) // 2 :]]
+            else:
+                yield PassageSearch(block, space.fetch(np.append(terms, common)), common, settings)
 
 
-def _contains(region: np.ndarray, run: np.ndarray) -> bool:
-    return (np.lib.stride_tricks.sliding_window_view(region, len(run)) == run).all(axis=1).any()
+def _scan(texts: DataFrame, search: PassageSearch, schema: StructType) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(search)
+    matches = store(texts.mapInArrow(lambda batches: shared.value.scan(batches), schema)).df
+    shared.destroy()
+    return matches
 
 
 def _item_passages(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``(item_id, text, answer)`` as rows of ``(item_id, terms, answer)``, one for each passage."""
     for items in (batch[rows] for batch in batches for rows in arrays.slices(batch["text"])):
-        texts, answers = (np.split(hashes, bounds[1:-1]) for hashes, bounds in map(term_hashes, items.columns[1:]))
+        hashed = map(term_hashes, items.columns[1:])
+        texts, answers = (np.split(hashes.view(np.int64), bounds[1:-1]) for hashes, bounds in hashed)
         rows = [
-            (item, passage.tobytes(), conclusion.tobytes())
+            (item, *passage)
             for item, (text, answer) in enumerate(zip(texts, answers))
-            for passage, conclusion in _passages(text, answer, settings)
+            for passage in _passages(text, answer, settings)
         ]
         if rows:
             places, terms, conclusions = map(list, zip(*rows))
@@ -263,10 +137,12 @@ def _passages(text: np.ndarray, answer: np.ndarray, settings: Settings) -> Itera
 
     An answer too long to be that run is searched for in passages of its own, and the check looks for its conclusion.
     """
-    conclusion = answer[-_STRIDE:] if len(answer) else text[-min(settings.closing_terms, _STRIDE) :]
-    wanted = [np.concatenate((text, answer)) if 0 < len(text) < settings.min_item_terms else text]
-    if len(answer) > _STRIDE:
+    conclusion = answer[-STRIDE:] if len(answer) else text[-min(settings.closing_terms, STRIDE) :]
+    wanted = [text]
+    if 0 < len(text) < settings.min_item_terms and len(answer):
+        wanted.append(np.concatenate((text, answer)))
+    if len(answer) > STRIDE:
         wanted.append(answer)
-    for terms in (terms for terms in wanted if len(terms) >= max(1, settings.min_item_terms)):
-        for start in (*range(0, len(terms) - PASSAGE_TERMS, _STRIDE), max(0, len(terms) - PASSAGE_TERMS)):
+    for terms in filter(len, wanted):
+        for start in (*range(0, len(terms) - PASSAGE_TERMS, STRIDE), max(0, len(terms) - PASSAGE_TERMS)):
             yield terms[start : start + PASSAGE_TERMS], conclusion
