@@ -7,7 +7,8 @@ counts, not on order, so the model of a whole corpus follows from how often each
 
 A *gram* is a context and the byte after it, as one number with that byte lowest. A *node* is a context and, in the
 lowest byte, a 1 followed by the bits decided so far. The subtrees below each pair of last bytes are independent and
-are worked out in parallel. The crown above them has at most 257 * 255 nodes whatever the corpus.
+are worked out in parallel. The crown above them has at most 257 * 255 nodes whatever the corpus. A subtree with too
+many grams for one task is divided by a third byte, and its 255 top nodes join the crown.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from affinity.plans.stored import Table
+from affinity.functions.expressions import named
+from affinity.plans.limits import SLICE_ROWS
+from affinity.plans.stored import Table, store
 
 # Subtrees start at this depth. At the greatest depth a gram still fits a signed 64-bit number.
 SUBTREE_DEPTH = 2
@@ -51,26 +53,34 @@ class _Level:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """A trained model: the ``(key, n)`` counts of its grams, and the levels of its crown from the deepest up."""
+    """A trained model: the ``(key, n)`` counts of its grams, and the levels of its crown from the deepest up.
+
+    ``divided`` lists each heavy ``subtree`` with its number of ``parts``.
+    """
 
     counts: Table
     depth: int
+    divided: Table
     crown: list[_Level]
 
     @classmethod
     def of(cls, counts: Table, depth: int) -> ContextTree:
         """Weigh the tree of these counts, whose contexts are ``depth`` bytes long."""
-
-        def subtree_roots(grams: pa.Table) -> pa.Table:
-            _, roots = _weigh(_leaves(grams), range(depth, SUBTREE_DEPTH - 1, -1))
-            return pa.table(vars(roots))
-
-        schema = "ids bigint, zeros double, ones double, log_weighted double"
-        roots = counts.df.withColumn("subtree", F.expr(_SUBTREE)).groupBy("subtree").applyInArrow(subtree_roots, schema)
-        parent = F.col("ids").bitwiseAND(_node_mask(SUBTREE_DEPTH - 1))
-        sums = roots.groupBy(parent).sum("zeros", "ones", "log_weighted").toArrow()
-        crown, _ = _weigh(_Nodes(*(column.to_numpy() for column in sums)), range(SUBTREE_DEPTH - 1, -1, -1))
-        return cls(counts, depth, crown)
+        parts = f"least(ceil(count(*) / {SLICE_ROWS.of(counts.spark)}), {256 if depth > SUBTREE_DEPTH else 1})"
+        divided = store(counts.df.groupBy(*named(subtree=_SUBTREE)).agg(*named(parts=parts)).where("parts > 1"))
+
+        def tops(grams: pa.Table) -> pa.Table:
+            top = grams["top"][0].as_py()
+            _, nodes = _weigh(_leaves(grams), range(depth, top - 1, -1))
+            return pa.table(vars(nodes) | {"ids": nodes.ids & _node_mask(top - 1), "top": np.full(len(nodes.ids), top)})
+
+        schema = "ids bigint, zeros double, ones double, log_weighted double, top bigint"
+        roots = _in_parts(counts.df, divided).applyInArrow(tops, schema)
+        top, *sums = (column.to_numpy() for column in roots.groupBy("top", "ids").sum(*roots.columns[1:4]).toArrow())
+        is_part = top > SUBTREE_DEPTH
+        joined, whole = _weigh(_Nodes(*(column[is_part] for column in sums)), range(SUBTREE_DEPTH, SUBTREE_DEPTH + 1))
+        subtrees = _Nodes(*(np.append(column[~is_part], more) for column, more in zip(sums, vars(whole).values())))
+        return cls(counts, depth, divided, joined + _weigh(subtrees, range(SUBTREE_DEPTH - 1, -1, -1))[0])
 
     def log10_probabilities(self, grams: DataFrame) -> DataFrame:
         """``(key, value)`` for distinct grams, seen in training or not: how likely the byte is after its context."""
@@ -78,14 +88,23 @@ class ContextTree:
 
         def predict(asked: pa.Table, seen: pa.Table) -> pa.Table:
             keys = asked["key"].to_numpy()
-            levels, _ = _weigh(_leaves(seen if len(keys) else seen[:0]), range(depth, SUBTREE_DEPTH - 1, -1))
+            levels = _weigh(_leaves(seen), range(depth, asked["top"][0].as_py() - 1, -1))[0] if len(keys) else []
             return pa.table({"key": keys, "value": _log10_probabilities(keys, levels + crown)})
 
-        asked = grams.selectExpr("key AS key", f"{_SUBTREE} AS subtree").groupBy("subtree")
-        seen = self.counts.df.selectExpr("key AS key", "n AS n", f"{_SUBTREE} AS subtree").groupBy("subtree")
+        asked, seen = (_in_parts(rows, self.divided) for rows in (grams.select("key"), self.counts.df))
         return asked.cogroup(seen).applyInArrow(predict, "key bigint, value double")
 
 
+def _in_parts(grams: DataFrame, divided: Table) -> GroupedData:
+    """Group grams by subtree, or by part of a divided one. ``top`` is the least depth that a group has to itself."""
+    marked = grams.selectExpr("*", f"{_SUBTREE} AS subtree").join(divided.joinable, "subtree", "left")
+    return marked.selectExpr(
+        *(f"{name} AS {name}" for name in (*grams.columns, "subtree")),
+        f"(shiftright(key, {8 * SUBTREE_DEPTH + 8}) & 255) % nvl(parts, 1) AS part",
+        f"{SUBTREE_DEPTH} + int(parts IS NOT NULL) AS top",
+    ).groupBy("subtree", "part")
+
+
 def _node_mask(depth: int) -> int:
     return 256 ** (depth + 1) - 1
 

@@ -8,6 +8,7 @@ import pytest
 
 from affinity.llm.corpus import read_table
 from affinity.llm.scoring import LanguageModel
+from affinity.plans.limits import SLICE_ROWS
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words_of
 
@@ -57,9 +58,12 @@ def unigram_scores(training, rows):
 
 
 @pytest.mark.parametrize("depth, broadcast_keys", [(2, 1_000), (4, 5), (6, 0)])
-def test_scores_equal_the_definitions(spark, depth, broadcast_keys):
+@pytest.mark.parametrize("subtree_grams", [SLICE_ROWS.default, 1], ids=["whole subtrees", "heavy subtrees divided"])
+def test_scores_equal_the_definitions(spark, configure, depth, broadcast_keys, subtree_grams):
+    configure(SLICE_ROWS.key, subtree_grams)
     rows = list(enumerate(["the cat sat", "a tête on the hat", "", "😀 unseen"]))
     model = LanguageModel.train(documents(spark, list(enumerate(TRAINING))), depth)
+    assert (model.tree.divided.rows > 0) == (subtree_grams == 1 and depth > 2)
     scored = model.score(documents(spark, rows), broadcast_keys)
     expected = [(*base, tree_score(text, depth)) for base, (_, text) in zip(unigram_scores(TRAINING, rows), rows)]
     assert_rows(scored.drop("n_bytes", "bits_per_byte"), expected)
