@@ -61,7 +61,8 @@ def close_pairs(fingerprints: Table, max_distance: int, bucket_size: int = 128)
     chains, members, found = [_Chain()], fingerprints.select("fingerprint", "0 AS parent"), []
     while not found or members.rows:
         chains = list(_next_ring(chains, members.df, budgets))
-        described = F.broadcast(fingerprints.spark.createDataFrame(_describe(chains)))
+        listed = _describe(chains)
+        described = Table(fingerprints.spark.createDataFrame(listed), len(listed), size=listed.nbytes).joinable
         keyed = members.df.select("fingerprint", F.inline(_keys_by_parent(chains)[F.col("parent")]))
         bucketed = keyed.selectExpr("chain", "fingerprint & key AS bucket", "fingerprint")
         sizes = store(bucketed.groupBy("chain", "bucket").count().where("count > 1"))

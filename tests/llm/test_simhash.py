@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from affinity.llm import pigeonring
 from affinity.llm.pigeonring import close_pairs
 from affinity.llm.simhash import drop_near_duplicates, simhash_groups
 from affinity.plans.stored import store
@@ -54,6 +55,14 @@ def test_close_pairs_equal_brute_force(spark, max_distance, bucket_size):
     assert_rows(close_pairs(table, max_distance, bucket_size).df, expected)
 
 
+def test_chains_beyond_the_broadcast_limit_are_joined(spark, tight, watch):
+    values = [0, *(1 << bit for bit in range(40))]
+    table = store(spark.createDataFrame([(value,) for value in values], "fingerprint bigint"))
+    rings = watch(pigeonring, "_pairs_within")
+    assert_rows(close_pairs(table, 2, 20).df, combinations(values, 2))
+    assert len(rings) > 1 and not any("broadcast" in str(ring[1]._jdf.queryExecution().logical()) for ring in rings)
+
+
 def test_groups_equal_brute_force(spark, any_scale):
     expected = list(groups(ROWS))
     assert any(a[2] == b[2] and distance(a[1], b[1]) > 2 for a, b in combinations(expected[:60], 2))
