@@ -7,6 +7,9 @@ Doubling further would remove nothing more, as every longer repeat is made of wi
 The texts are written once, in blocks, to a bucketed table, and never shuffled. At each level a block sends the hashes
 of its distinct candidates to the hash ranges that count them, and hears back which of them repeat. A passage that is
 everywhere therefore costs one entry per block. Hashes travel packed, one row per block and range.
+
+With very many ranges such a row would hold next to nothing. A block then writes to a few relays instead. Each gathers
+a share of the ranges from a share of the blocks, merges what they sent, and asks the ranges as if it were one block.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm import arrays
 from affinity.llm.corpus import LAST_ID, text_or_empty
+from affinity.plans.limits import Limit
 from affinity.plans.skew import task_count
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import new_table_path, tidy
@@ -36,25 +40,37 @@ _RANGE_BYTES = 2**24
 
 _BLOCKS_PER_TASK = 8
 
+# Hash ranges to which a block writes directly, with about 40 keys in a row.
+DIRECT_RANGES = Limit("spark.affinity.directRanges", 2**14)
+
+_REPLIES = "block bigint, hash_range bigint, keys binary"
+_QUESTIONS = f"{_REPLIES}, owners binary"
+
 
 @dataclass(frozen=True)
 class _Level:
     """One window length. A key's top ``range_bits`` choose its hash range, and its low bits are what is sent.
 
-    Before the last level 32 low bits are enough, since a chance match only lets one more candidate through.
+    Before the last level 32 low bits are enough, since a chance match only lets one more candidate through. A relay
+    serves the ranges that differ in their last ``relay_bits``, and so is sent a key's top bits too.
     """
 
     length: int
     range_bits: int
     is_last: bool
+    relay_bits: int
 
     @property
     def sent_type(self) -> type:
-        return np.uint64 if self.is_last else np.uint32
+        return np.uint64 if self.is_last or self.relay_bits else np.uint32
+
+    @property
+    def from_relay(self) -> _Level:
+        return replace(self, relay_bits=0)
 
     def keys(self, word_hashes: np.ndarray) -> np.ndarray:
         """The key of the window from each word."""
-        kept_bits = (2**64 - 2 ** (64 - self.range_bits)) | int(np.iinfo(self.sent_type).max)
+        kept_bits = (2**64 - 2 ** (64 - self.range_bits)) | int(np.iinfo(self.from_relay.sent_type).max)
         return arrays.window_hashes(word_hashes, self.length) & np.uint64(kept_bits)
 
     def confirmed(self, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
@@ -79,8 +95,8 @@ def remove_repeated_passages(
     neither does a document from itself. Other columns are ignored.
     """
     blocks, range_bits = _store_blocks(docs, block_bytes)
-    *_, (_, replies) = _levels(blocks, range_bits, first_length, window)
-    last = _Level(window, range_bits, True)
+    *_, (level, replies) = _levels(blocks, range_bits, first_length, window)
+    last = replace(level, length=window, is_last=True)
     return _beside(blocks, replies.df).applyInArrow(lambda block, heard: _remove(block, heard, last), _RESULT)
 
 
@@ -99,9 +115,9 @@ def _levels(blocks: DataFrame, range_bits: int, length: int, window: float) -> I
     if min(length, window) < 1:
         raise ValueError("window and first_length must be at least 1")
     replies = Table(blocks.sparkSession.range(0).selectExpr("id AS block", "id AS hash_range", "X'' AS keys"), 0)
-    level = None
+    level, relay_bits = None, range_bits // 2 if 2**range_bits > DIRECT_RANGES.of(blocks.sparkSession) else 0
     while level is None or (replies.rows and not level.is_last):
-        shorter, level = level, _Level(min(length, window), range_bits, length >= window)
+        shorter, level = level, _Level(min(length, window), range_bits, length >= window, relay_bits)
         replies = _count_level(blocks, replies.df, shorter, level)
         yield level, replies
         length *= 2
@@ -138,35 +154,51 @@ def _beside(blocks: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
 
 def _count_level(blocks: DataFrame, replies: DataFrame, shorter: _Level | None, level: _Level) -> Table:
     """The replies ``(block, hash_range, keys)`` of one level, given those of the level before."""
-    sent = "block bigint, hash_range bigint, keys binary"
-    asked = _beside(blocks, replies).applyInArrow(
-        lambda block, heard: _ask(block, heard, shorter, level), f"{sent}, owners binary"
-    )
-    return store(asked.groupBy("hash_range").applyInArrow(lambda questions: _answer(questions, level), sent))
+    asked = _beside(blocks, replies).applyInArrow(lambda block, heard: _ask(block, heard, shorter, level), _QUESTIONS)
+
+    def answered(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("hash_range").applyInArrow(lambda rows: _answer(rows, level.from_relay), _REPLIES)
+
+    if not level.relay_bits:
+        return store(answered(asked))
+    relay = f"hash_range + pmod(xxhash64(block), {2**level.relay_bits}) AS relay"
+    relays = asked.selectExpr("*", relay).groupBy("relay")
+    heard = answered(relays.applyInArrow(lambda rows: _pass_on(rows, level), _QUESTIONS)).groupBy("block")
+    return store(relays.cogroup(heard).applyInArrow(lambda rows, told: _answer(rows, level, told), _REPLIES))
 
 
 def _ask(block: pa.Table, replies: pa.Table, shorter: _Level | None, level: _Level) -> pa.Table:
-    """A block's candidates by hash range: each at most twice, or at the last level once with its first owner."""
+    """The questions about a block's candidates."""
     words = arrays.Words.of(block["text"])
     hashes, starts = words.hashes(), arrays.window_starts(words.bounds, level.length)
     if shorter:
         repeats = shorter.confirmed(shorter.keys(hashes), replies)
         starts = starts[repeats[starts] & repeats[starts + level.length - shorter.length]]
-    keys, owners = level.keys(hashes)[starts], np.zeros(0, np.int64)
+    owners = _owners(block, words)[starts] if level.is_last else np.zeros(0, np.int64)
+    return _questions(block["block"][0], level.keys(hashes)[starts], owners, level)
+
+
+def _pass_on(questions: pa.Table, level: _Level) -> pa.Table:
+    keys, _ = arrays.from_binary(questions["keys"], level.sent_type)
+    owners, _ = arrays.from_binary(questions["owners"], np.int64)
+    return _questions(questions["relay"][0], keys, owners, level.from_relay)
 
+
+def _questions(sender: pa.Scalar, keys: np.ndarray, owners: np.ndarray, level: _Level) -> pa.Table:
+    """Keys by hash range: each at most twice, or at the last level once with its first owner."""
     if level.is_last:
-        keys, _, owners = _first_owners(keys, _owners(block, words)[starts])
+        keys, _, owners = _first_owners(keys, owners)
         order = np.argsort(keys)
         keys, owners = keys[order], owners[order]
     else:
         keys = np.sort(keys)
         keys = np.concatenate((keys[:2], keys[2:][keys[2:] != keys[:-2]]))
 
-    hash_range = (keys >> np.uint64(64 - level.range_bits)).astype(np.int64)
+    hash_range = (keys >> np.uint64(64 - level.range_bits)).astype(np.int64) & -(2**level.relay_bits)
     bounds = np.append(np.flatnonzero(arrays.run_starts(hash_range)), len(keys))
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
+            "block": pa.repeat(sender, len(bounds) - 1),
             "hash_range": hash_range[bounds[:-1]],
             "keys": arrays.to_binary(keys.astype(level.sent_type), bounds),
             "owners": arrays.to_binary(owners, np.minimum(bounds, len(owners))),
@@ -174,8 +206,11 @@ def _ask(block: pa.Table, replies: pa.Table, shorter: _Level | None, level: _Lev
     )
 
 
-def _answer(questions: pa.Table, level: _Level) -> pa.Table:
-    """Of each block's keys those that repeat, or at the last level those that have an earlier owner elsewhere."""
+def _answer(questions: pa.Table, level: _Level, heard: pa.Table | None = None) -> pa.Table:
+    """Of each block's keys those that repeat, or at the last level those that have an earlier owner elsewhere.
+
+    A relay adds what it ``heard`` from the ranges to what it finds among its own blocks.
+    """
     keys, bounds = arrays.from_binary(questions["keys"], level.sent_type)
     if level.is_last:
         owners, _ = arrays.from_binary(questions["owners"], np.int64)
@@ -184,6 +219,8 @@ def _answer(questions: pa.Table, level: _Level) -> pa.Table:
     else:
         ordered = np.sort(keys)
         confirmed = pc.is_in(keys, pa.array(ordered[~arrays.run_starts(ordered)])).to_numpy(zero_copy_only=False)
+    if heard is not None:
+        confirmed = confirmed | level.from_relay.confirmed(keys, heard)
     counts = arrays.row_sums(confirmed, bounds)
     replies = arrays.to_binary(keys[confirmed], arrays.bounds_of(counts))
     return questions.select(["block", "hash_range"]).append_column("keys", replies).filter(counts > 0)

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from affinity.llm.substrings import remove_repeated_passages, repeated_lengths
-from tests.comparison import assert_rows
+from affinity.llm import substrings
+from affinity.llm.substrings import DIRECT_RANGES, remove_repeated_passages, repeated_lengths
+from tests.comparison import assert_rows, shuffled_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 
@@ -26,7 +27,9 @@ def summary(result):
 
 
 @pytest.mark.parametrize("window, first_length, block_bytes", [(13, 4, 2**22), (13, 1, 999), (8, 2, 500), (3, 4, 900)])
-def test_removal_equals_brute_force(spark, window, first_length, block_bytes):
+@pytest.mark.parametrize("direct_ranges", [DIRECT_RANGES.default, 1], ids=["direct", "through relays"])
+def test_removal_equals_brute_force(spark, configure, window, first_length, block_bytes, direct_ranges):
+    configure(DIRECT_RANGES.key, direct_ranges)
     # With two words to choose from, many windows repeat at one length and not at the next.
     chance = random.Random(window)
     rows = [(chance.randrange(60), " ".join(chance.choices("ab", k=chance.randrange(50)))) for _ in range(80)]
@@ -35,6 +38,19 @@ def test_removal_equals_brute_force(spark, window, first_length, block_bytes):
     assert_rows(summary(remove_repeated_passages(docs, window, first_length, block_bytes)), brute_force(rows, window))
 
 
+def test_relays_keep_rows_full_when_ranges_are_many(spark, configure, monkeypatch):
+    monkeypatch.setattr(substrings, "_RANGE_BYTES", 4_000)
+    rows = [(n, f"{prose(n, 300)} {prose(n % 100, 20)} {prose('everywhere', 20)}") for n in range(400)]
+    shuffled = []
+    for direct_ranges in (DIRECT_RANGES.default, 16):
+        configure(DIRECT_RANGES.key, direct_ranges)
+        with shuffled_rows(spark) as counts:
+            found = summary(remove_repeated_passages(documents(spark, rows), block_bytes=3_000))
+        assert_rows(found, brute_force(rows, 13))
+        shuffled.append(sum(counts))
+    assert shuffled[1] < shuffled[0] / 2
+
+
 def test_layout_is_kept_and_runs_are_reported(spark):
     rows = [(2, " x\n\na  b\tc\ny a b c"), (1, "a b c"), (3, "a b c \n"), (4, "A b c")]
     assert_rows(
