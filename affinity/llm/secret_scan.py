@@ -54,7 +54,6 @@ _STATES = len(_CLASS_OF)
 # The share of a transition's probability that comes from character classes, which covers letter pairs never seen.
 _CLASS_SHARE = 0.5
 
-_LONGEST_SAMPLE = 200
 _SUMMED_AT_ONCE = 256
 _CHUNK_CHARACTERS = 128
 
@@ -86,17 +85,20 @@ class RandomnessModel:
         return bits / F.greatest(F.length(token), F.lit(1))
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = 2_000, max_phrases: int = 5_000) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_documents: int = 2_000, max_phrases: int = 5_000, max_characters: int = 200
+) -> DataFrame:
     """Training rows ``(sample, is_random)`` for a corpus that comes without any, from ``max_documents`` of its texts.
 
     Ordinary samples are up to ``max_phrases`` of its phrases, joined in the ways that programmers name things. Random
-    samples are their digests in the usual key alphabets, and up to as many keys that the fixed rules find.
+    samples are their digests in the usual key alphabets, and up to as many keys that the fixed rules find. A phrase
+    or key of over ``max_characters`` is not taken as a sample.
     """
     texts = sample_texts(docs, max_documents)
 
     def some(pattern: str) -> DataFrame:
         found = texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("words"))
-        return found.where(F.length("words") <= _LONGEST_SAMPLE).orderBy(F.xxhash64("words")).limit(max_phrases)
+        return found.where(F.length("words") <= max_characters).orderBy(F.xxhash64("words")).limit(max_phrases)
 
     phrases = some(r"\b[a-z]+ [a-z]+ [a-z]+\b")
     ordinary = (

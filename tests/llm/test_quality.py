@@ -49,6 +49,22 @@ def test_the_same_text_passes_where_it_is_normal(spark):
     assert kept_ids(spark, rows) == {*range(80), 101}
 
 
+def test_verdicts_equal_fences_from_exact_quantiles(spark):
+    # Symbols in 1,000 words. All sources have the same median, but their own spreads, and the same texts on trial.
+    def symbols_of(spread):
+        return [100 + spread * step // 20 for step in range(-40, 41)] + [0] * 12 + list(range(230, 990, 65))
+
+    rows, expected = [], set()
+    for source, spread in (("narrow", 18), ("middling", 30), ("wide", 48)):
+        lower, median, upper = np.quantile(symbols_of(spread), [0.25, 0.5, 0.75])
+        for place, symbols in enumerate(symbols_of(spread)):
+            if symbols <= median + 8 * min(median - lower, upper - median):
+                expected.add(len(rows))
+            rows.append((len(rows), prose(place, 1_000).replace(" ", "| ", symbols), "en", source))
+    assert len(set(Counter(rows[doc_id][-1] for doc_id in expected).values())) == 3
+    assert kept_ids(spark, rows) == expected
+
+
 def test_a_small_group_borrows_from_its_language_and_then_from_the_corpus(spark):
     rows = [(n, prose(n, 100), "en", "news") for n in range(100)]
     rows += [(n, with_symbols(n), "sh", "scripts") for n in range(100, 135)]

@@ -1,5 +1,6 @@
 """Shards are ordered ranges of near-equal bytes, whatever the keys and sizes."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,22 @@ def test_a_lopsided_key_gives_ordered_shards_under_any_partitioning(spark):
     assert_rows(assign_shards(docs.repartition(7), 5, key=F.expr("-pow(doc_id, 4)")), sharded.collect())
 
 
+@pytest.mark.parametrize("range_bytes", [2**30, 1], ids=["usual ranges", "a range for each row"])
+def test_shards_equal_the_exact_weighted_quantiles_of_the_keys(spark, range_bytes):
+    chance = np.random.default_rng(0)
+    keys = np.sort(chance.lognormal(20, 3, 1_500).astype(np.int64))
+    sizes = chance.integers(1, 2 + np.arange(1_500) // 5)
+    rows = [(int(key), "x" * (size - 1)) for key, size in zip(keys, sizes)]
+    sharded = assign_shards(documents(spark, rows[::-1]), 4, key=F.col("doc_id"), range_bytes=range_bytes)
+    found = [row.shard for row in sharded.orderBy("doc_id").collect()]
+
+    before = np.append(0, np.cumsum(sizes))
+    exact = [np.abs(before - before[-1] * shard / 4).argmin() for shard in range(4)]
+    misplaced = np.abs(before[[found.index(shard) for shard in range(4)]] - before[exact])
+    # A boundary is off by half a range at most, and a range by twice its intended 128th of a shard.
+    assert found == sorted(found) and misplaced.max() <= (before[-1] / 4 / 128 + sizes.max() if range_bytes > 1 else 0)
+
+
 def test_odd_rows_survive_a_round_trip(spark, tmp_path):
     write_shards(assign_shards(with_clashing_columns(documents(spark, ODD_TEXTS)), 4), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
