@@ -1,7 +1,8 @@
 """The corpus tables, and ways to name, sample and drop documents that several operators share."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Where documents are ordered by id, one without an id comes last.
 LAST_ID = 2**63 - 1
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -28,13 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand rows to Python 8 MB at a time, unless the session says otherwise.
+    """From now on hand rows to Python 8 MB at a time, unless the session says otherwise.
 
     Spark's default of 64 MB suits narrow rows. Texts fill it, and a task holds each batch several times off the heap.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, 8_000_000)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8_000_000)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """``use_small_batches`` for the actions within a block, after which the session is as it was."""
+    was_set = spark.conf.get(_BATCH_BYTES, None) is not None
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        if not was_set:
+            spark.conf.unset(_BATCH_BYTES)
 
 
 def text_or_empty() -> Column:
