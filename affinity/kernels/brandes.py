@@ -31,6 +31,13 @@ class Sweep(NamedTuple):
     paths: np.ndarray
     levels: list[Level]
 
+    def distances(self) -> np.ndarray:
+        """Each slot's distance from its root."""
+        distances = np.zeros(len(self.paths), np.int32)
+        for distance, level in enumerate(self.levels, 1):
+            distances[level.children] = distance
+        return distances
+
 
 class Searcher:
     """An undirected graph whose arcs are grouped by the vertex they leave.
@@ -65,9 +72,10 @@ class Searcher:
         group = self._piece_arcs[roots].cumsum() // _ARCS_PER_SWEEP
         for some in np.split(roots, np.flatnonzero(np.diff(group)) + 1):
             if len(some):
-                yield self._sweep(some)
+                yield self.sweep(some)
 
-    def _sweep(self, roots: np.ndarray) -> Sweep:
+    def sweep(self, roots: np.ndarray) -> Sweep:
+        """Breadth-first searches from a few roots at once."""
         ends = self._piece_size[roots].cumsum()
         vertices, slots = roots, ends - self._piece_size[roots] + self.slot[roots]
         paths, claim, levels = np.zeros(ends[-1]), np.empty(ends[-1], np.int64), []
@@ -111,6 +119,16 @@ class Searcher:
         in_edge_order[:, self._origin] = sums
         return in_edge_order.reshape(2 * len(sums), len(self.tails) // 2)
 
+    def flows(self, sweep: Sweep, demands: np.ndarray) -> np.ndarray:
+        """What each edge carries if every slot's demand is spread over its shortest paths. Copies are not allowed."""
+        per_path, sums = demands / sweep.paths, np.zeros(len(self.tails))
+        for level in reversed(sweep.levels):
+            used = np.flatnonzero(per_path[level.children] > 0)
+            arcs, parents, children = (part[used] for part in level)
+            np.add.at(per_path, parents, per_path[children])
+            np.add.at(sums, self._origin[arcs], per_path[children] * sweep.paths[parents])
+        return sums.reshape(2, -1).sum(axis=0)
+
 
 def _unpack(rows: pa.Table) -> tuple[pa.Table, pa.Array, Searcher, np.ndarray]:
     """Split a task's rows into its edges and its roots, which are the rows without a ``dst``."""

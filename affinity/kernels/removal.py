@@ -4,10 +4,11 @@ A removal changes betweenness only within its own connected piece. So each pass
 piece at once, and the order in which one-at-a-time removal would have taken them is worked out afterwards.
 
 Unless it splits the piece, a removal even changes betweenness only within its own biconnected block. Only that block
-is then cut into new blocks and searched again.
+is then cut into new blocks. A small one is searched again, and a large one has its scores updated by ``rerouting``.
 """
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -18,15 +19,19 @@ import pyarrow as pa
 from affinity.functions.expressions import SCORE_HALF, SCORE_SCALE
 from affinity.kernels.blocks import find_blocks
 from affinity.kernels.reduction import Reduced
+from affinity.kernels.rerouting import MOST_WEAR, rerouted, severed
 from affinity.kernels.subgraph import label_pieces, number_vertices, places, task_table
 
 # The kinds of note about an edge that a round leaves for the next. It has been removed; it has a score that still
-# holds, and no edge of its block without such a note comes before it; or its piece has more edges to lose.
+# holds, and lies in a large block or is the top edge of a small one; or its piece has more edges to lose.
 REMOVED, SCORED, OPEN = "removed", "scored", "open"
 
 # What a pass costs besides its searches, counted in arcs followed: once, and for each edge that the task holds.
 _PASS_WORK, _EDGE_WORK = 100_000, 5
 
+# Edges from which updating a block's scores is cheaper than searching it again.
+_LARGE_BLOCK = 400
+
 
 class Budget(NamedTuple):
     """When a task leaves a heavy piece alone."""
@@ -43,7 +48,9 @@ class _Pieces:
     """Edges sorted by their ends, with their pieces, blocks and scores while they are taken apart.
 
     A removed edge keeps its last ``score``, the original edges that it ``cut``, the degree totals on both sides of that
-    cut as ``volumes``, and the removal that it ``waits_for``, or a negative number. An unknown score is NaN.
+    cut as ``volumes``, and the removal that it ``waits_for``, or a negative number. An unknown score is NaN. An edge's
+    ``wear`` adds up the scores removed since its own was last searched for, and ``update_work`` the arcs that updates
+    have followed.
     """
 
     def __init__(self, edges: pa.Table, removed: pa.Table | None = None):
@@ -55,7 +62,8 @@ class _Pieces:
         if removed:
             self.alive[self.find(removed)] = False
 
-        self.score, self._weights = np.zeros(len(edges)), np.ones((2, len(edges)))
+        self.score, self._weights = np.full(len(edges), np.nan), np.ones((2, len(edges)))
+        self.wear, self.update_work = np.zeros(len(edges)), 0.0
         self.block, self.waits_for = np.full((2, len(edges)), -1)
         self.cut, self.volumes = np.zeros(len(edges), np.int64), np.zeros((2, len(edges)), np.int64)
         self._piece = label_pieces(len(self.ids), *self._ends[:, self.alive])
@@ -69,6 +77,10 @@ class _Pieces:
     def piece_of(self, edges: np.ndarray) -> np.ndarray:
         return self._piece[self.src[edges]]
 
+    def is_in_large_block(self, edges: np.ndarray) -> np.ndarray:
+        """Flags, among the edges of whole blocks, those whose scores are kept up to date."""
+        return np.bincount(self.block[edges])[self.block[edges]] >= _LARGE_BLOCK
+
     def unscored(self, edges: np.ndarray) -> tuple[np.ndarray, Reduced]:
         """Those of the edges that need a search, which are whole blocks, and the graph to search for them."""
         edges = edges[np.isnan(self.score[edges])]
@@ -83,8 +95,11 @@ class _Pieces:
         np.minimum.at(first, group[tied], edges[tied])
         return first[group]
 
-    def remove_tops(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Remove the top edge of each piece that the scored edges make up. Returns those removed and the rest."""
+    def remove_tops(self, edges: np.ndarray, most_work: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Remove the top edge of each piece that the scored edges make up. Returns those removed and the rest.
+
+        An update that would follow more than ``most_work`` arcs leaves its block unscored instead.
+        """
         top = self.tops(edges, self.piece_of(edges))
         removed, rest, top = edges[top == edges], edges[top != edges], top[top != edges]
         self.alive[removed], self.waits_for[rest] = False, top
@@ -92,9 +107,29 @@ class _Pieces:
         is_bridge[top[is_beside_top]] = False
         if is_bridge[removed].any():
             self._split(removed[is_bridge[removed]], rest[is_bridge[top]])
-        self._cut_into_blocks(rest[is_beside_top | is_bridge[top]])
+        is_changed = is_beside_top | is_bridge[top]
+        self._update_blocks(rest[is_changed], top[is_changed], is_bridge, most_work)
         return removed, rest
 
+    def _update_blocks(self, edges: np.ndarray, gone: np.ndarray, is_bridge: np.ndarray, most_work: float) -> None:
+        """Cut edges, for each of which one is ``gone``, into blocks anew. Only the large ones keep their scores."""
+        weights = self._weights.copy()
+        self._cut_into_blocks(edges)
+        is_large = self.is_in_large_block(edges)
+        for edge in np.flatnonzero(np.bincount(gone[is_large])):
+            beside = edges[gone == edge]
+            if is_bridge[edge]:
+                changes = severed(self._ends[:, beside], self._ends[:, edge], len(self.ids))
+            else:
+                changes, work = rerouted(self._ends[:, beside], weights[:, beside], self._ends[:, edge], most_work)
+                self.update_work += work
+            self.score[beside] += changes
+        self.wear[edges] += self.score[gone]
+        highest = np.zeros(len(self.src))
+        np.maximum.at(highest, self.block[edges[is_large]], np.nan_to_num(self.score[edges[is_large]]))
+        unknown = edges[self.wear[edges] > MOST_WEAR * highest[self.block[edges]]]
+        self.score[unknown], self.wear[unknown] = np.nan, 0
+
     def _split(self, bridges: np.ndarray, rest: np.ndarray) -> None:
         """The pieces of these bridges fall in two, so that none of their weights holds any longer."""
         before, broken, count = self._piece, self.piece_of(bridges), len(self.ids)
@@ -110,7 +145,7 @@ class _Pieces:
             block, self._weights[:, edges] = find_blocks(self._ends[:, edges], self._weights[:, edges])
             names = np.empty(len(self.ids), np.int64)
             names[block] = edges
-            self.block[edges], self.score[edges] = names[block], np.nan
+            self.block[edges] = names[block]
 
 
 def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +175,7 @@ def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Tabl
     Parts that have become light are left for ``removals_in_task``. One ``OPEN`` note has the ``work`` of the next search.
     """
     pieces, live, chains = _resume(edges, notes)
-    written, spent, turns = [], 0, np.zeros(len(edges), np.int64)
+    written, spent, turns, known = [], 0, np.zeros(len(edges), np.int64), live[:0]
 
     def note(edge: int, kind: str, **facts: object) -> None:
         src, dst = (pieces.rows[end][edge].as_py() for end in ("src", "dst"))
@@ -148,16 +183,16 @@ def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Tabl
 
     while len(live):
         unscored, graph = pieces.unscored(live)
-        if graph.work > budget.search_work or spent > budget.task_work:
+        if graph.work > budget.search_work or spent + pieces.update_work > budget.task_work:
             scored = live[~np.isnan(pieces.score[live])]
-            for edge in np.flatnonzero(np.bincount(pieces.tops(scored, pieces.block[scored])) > 1):
-                note(edge, SCORED, betweenness=pieces.score[edge])
+            tops = np.flatnonzero(np.bincount(pieces.tops(scored, pieces.block[scored])) > 1)
+            known = np.union1d(tops, scored[pieces.is_in_large_block(scored)])
             for place, edge in enumerate(live[np.unique(pieces.piece_of(live), return_index=True)[1]]):
                 note(edge, OPEN, **chains[pieces.waits_for[edge]], work=None if place else graph.work)
             break
         pieces.score[unscored] = graph.scores()
         spent += graph.work + _PASS_WORK + _EDGE_WORK * len(edges)
-        removed, live = pieces.remove_tops(live)
+        removed, live = pieces.remove_tops(live, budget.search_work)
         for edge in removed:
             before = chains[pieces.waits_for[edge]]
             own = (_sort_key(pieces.score[edge]), *(pieces.rows[end][edge].as_py() for end in ("src", "dst")))
@@ -166,7 +201,10 @@ def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Tabl
             note(edge, REMOVED, **chains[edge], **{name: values[edge] for name, values in _effects(pieces).items()})
         piece = pieces.piece_of(live)
         live = live[(np.bincount(piece)[piece] > budget.light_edges) & (turns[pieces.waits_for[live]] < budget.steps)]
-    return pa.Table.from_pylist(written, notes.schema)
+    scores = {name: pieces.rows[name].take(known) for name in ("piece", "src", "dst")}
+    scores |= {"kind": pa.repeat(SCORED, len(known)), "betweenness": pieces.score[known], "wear": pieces.wear[known]}
+    blanks = {field.name: pa.nulls(len(known), field.type) for field in notes.schema}
+    return pa.concat_tables([pa.Table.from_pylist(written, notes.schema), pa.table(blanks | scores, notes.schema)])
 
 
 def share_in_task(edges: pa.Table, notes: pa.Table) -> pa.Table:
@@ -183,7 +221,7 @@ def _resume(edges: pa.Table, notes: pa.Table) -> tuple[_Pieces, np.ndarray, dict
     pieces, chains = _Pieces(edges, removed), {}
     known, live = pieces.find(scored), np.flatnonzero(pieces.alive)
     pieces.score[np.isin(pieces.block, pieces.block[known])] = 0
-    pieces.score[known] = scored["betweenness"].to_numpy()
+    pieces.score[known], pieces.wear[known] = scored["betweenness"].to_numpy(), scored["wear"].fill_null(0).to_numpy()
     for piece, last in zip(pieces.piece_of(pieces.find(opened)), opened.to_pylist()):
         pieces.waits_for[live[pieces.piece_of(live) == piece]] = earlier = -2 - len(chains)
         chains[earlier] = {"priority": [tuple(key.values()) for key in last["priority"]], "turn": last["turn"]}

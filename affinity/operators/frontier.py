@@ -78,16 +78,26 @@ def credits_by_levels(adjacency: Adjacency, roots: DataFrame) -> DataFrame:
     Deepest level first, a vertex passes its mass plus all it received to its parents, in proportion to their paths.
     """
     found = levels(adjacency, roots, mass=("0D", "max(mass)"), arriving=("0D", "sum(path_count)"))
-    passed = [found[0].df.selectExpr("root", "vertex AS parent", "vertex AS child", "0D AS credit").limit(0)]
-    for level, nearer in zip(found[:0:-1], found[-2::-1]):
-        own = level.df.selectExpr("root", "vertex AS src", "mass AS credit", "arriving")
-        received = passed[-1].selectExpr("root", "parent", "credit", "NULL")
+    return _pass_back(adjacency, found, found)
+
+
+def credits_towards(adjacency: Adjacency, found: list[Table], demands: Table) -> DataFrame:
+    """Like ``credits_by_levels``, for ``levels`` already found. Only some of their rows have a ``mass``, the demands."""
+    demands, *found = (table.select("*", "path_count AS arriving") for table in (demands, *found))
+    return _pass_back(adjacency, found, [demands.where(f"distance = {distance}") for distance in range(len(found))])
+
+
+def _pass_back(adjacency: Adjacency, found: list[Table], demands: list[Table]) -> DataFrame:
+    passed = [found[0].df.selectExpr("root", "vertex parent", "vertex child", "0D credit", "arriving").limit(0)]
+    for level, nearer, wanted in zip(found[:0:-1], found[-2::-1], demands[::-1]):
+        own = wanted.df.selectExpr("root", "vertex AS src", "mass AS credit", "arriving")
+        received = passed[-1].drop("child")
         held = own.union(received).groupBy("root", "src").agg(*named(per_path="sum(credit) / max(arriving)"))
-        parents = nearer.select("root", "vertex AS dst", "path_count")
+        parents = nearer.select("root", "vertex AS dst", "path_count", "arriving")
         steps = adjacency.leaving(level.derive(held)).join(parents.joinable, ["dst", "root"])
-        credits = steps.selectExpr("root", "dst AS parent", "src AS child", "per_path * path_count AS credit")
+        credits = steps.selectExpr("root", "dst parent", "src child", "per_path * path_count AS credit", "arriving")
         passed.append(store(credits).df)
-    return reduce(DataFrame.union, passed)
+    return reduce(DataFrame.union, passed).drop("arriving")
 
 
 def levels(adjacency: Adjacency, roots: DataFrame, **facts: tuple[str, str]) -> list[Table]:

@@ -21,6 +21,7 @@ from affinity.kernels.brandes import credits_in_task, paths_in_task
 from affinity.operators.betweenness import EDGES_PER_TASK, WORK_PER_TASK, edge_betweenness
 from affinity.operators.frontier import Adjacency, breadth_first, credits_by_levels, root_rows
 from affinity.operators.graph import Graph
+from affinity.operators.rerouting import betweenness_changes
 from affinity.plans.limits import SEARCH_EDGES, SEARCH_STEPS
 from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join, task_count
@@ -177,16 +178,23 @@ def _estimate(loads: DataFrame) -> DataFrame:
 def remove_top_edge(graph: Graph) -> DataFrame:
     """Every edge's betweenness before and after the one most central edge of the whole graph is removed.
 
-    Ties go to the smallest ``(src, dst)``. Only the removed edge's component is searched again.
+    Ties go to the smallest ``(src, dst)``. Only the removed edge's component is searched again, and one that no task
+    can hold only from near that edge.
     """
     top_edge = f"min_by(struct(src, dst, component), (-{score_key('betweenness')}, src, dst))"
     before = store(edge_betweenness(graph), **{name: f"{top_edge}.{name}" for name in ("src", "dst", "component")})
     is_removed = (F.col("src") == before.stats["src"]) & (F.col("dst") == before.stats["dst"])
 
     affected = F.col("component") == before.stats["component"]
-    whole = _Search.of(graph, None)
-    cut = replace(whole, roots=whole.roots.where(affected), edges=whole.edges.where(affected & ~is_removed))
-    after = cut.loads().selectExpr("src", "dst", f"{_BETWEENNESS} AS changed")
+    remaining = graph.edges.df.where(affected & ~is_removed)
+    limit = SEARCH_EDGES.of(before.spark)
+    if graph.vertices.stats["most_edges"] > limit and remaining.count() >= limit:
+        unweighted = remaining.selectExpr("src", "dst", "1L AS src_weight", "1L AS dst_weight")
+        after, changed = betweenness_changes(unweighted, before.df.where(is_removed)).df, "betweenness + change"
+    else:
+        whole = _Search.of(graph, None)
+        cut = replace(whole, roots=whole.roots.where(affected), edges=whole.edges.where(affected & ~is_removed))
+        after, changed = cut.loads().selectExpr("src", "dst", f"{_BETWEENNESS} AS changed"), "changed"
     return (
         before.df.join(after, ["src", "dst"], "left")
         .withColumn("is_removed", is_removed)
@@ -195,6 +203,6 @@ def remove_top_edge(graph: Graph) -> DataFrame:
             "dst",
             "betweenness AS betweenness_before",
             "is_removed",
-            "IF(is_removed, NULL, coalesce(changed, betweenness)) AS betweenness_after",
+            f"IF(is_removed, NULL, coalesce({changed}, betweenness)) AS betweenness_after",
         )
     )

@@ -1,16 +1,16 @@
 """The order in which Girvan-Newman removes the edges of a graph, and what each removal does.
 
 A removal changes betweenness only in its own biconnected block, or, if it is a bridge, in its own connected piece.
-Only that much is searched again. Pieces take one of three routes:
+Only that much is searched again, and a large block only from near the removed edge (``rerouting``). Pieces take one of
+three routes:
 
 * Light pieces share tasks, which take them apart in one go.
 * A heavy piece gets a task that removes as many edges as a round's budget allows. If a single search is too long for
   that task, the next round first shares its roots among many.
 * A piece that no task can hold is cut into blocks by joins, and loses one edge at a time until it splits.
 
-The last two write only their removals, to a log, and hand on a score for each block that they left alone. The edges are
-written again only when pieces have to be dealt out anew. As the graph and the log determine all else, a run that finds
-a log goes on from its end.
+The last two write only their removals, to a log, and hand on the scores that still hold. Pieces are dealt out anew only
+after a split. As the graph and the log determine all else, a run that finds a log goes on from its end.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from affinity.functions.expressions import named, score_key
 from affinity.functions.hashing import table_fingerprint
 from affinity.kernels.removal import OPEN, REMOVED, SCORED, Budget, advance_in_task, removals_in_task, share_in_task
+from affinity.kernels.rerouting import MOST_WEAR
 from affinity.operators.betweenness import block_betweenness
 from affinity.operators.blocks import blocks_by_joins
 from affinity.operators.components import at_both_ends, connected_components
 from affinity.operators.frontier import breadth_first
 from affinity.operators.graph import Graph
+from affinity.operators.rerouting import betweenness_changes
 from affinity.plans.limits import REMOVAL_ARCS, REMOVAL_EDGES, ROUND_ARCS, SEARCH_EDGES
 from affinity.plans.skew import balanced_join, balanced_lookups, task_count
 from affinity.plans.stored import Table, store
@@ -45,6 +47,7 @@ ORDER = ("priority", "turn")
 
 _NO_EFFECT = {"betweenness": "0D", "cut": "0L", "src_volume": "0L", "dst_volume": "0L"}
 _NO_CHAIN = {"priority": "slice(array(struct(0D AS key, src, dst)), 1, 0)", "turn": "0L"}
+_UNWEIGHTED = {"src_weight": "1L", "dst_weight": "1L"}
 _EDGE = ["src", "dst"]
 _HELD = ["piece", "src", "dst", "src_degree", "dst_degree", "alive"]
 
@@ -70,9 +73,11 @@ def edge_removals(graph: Graph, steps: int, progress: str | None = None) -> Tabl
 
     heavy = store(edges.where(f"component_edges > {limit}"), name=table_fingerprint(*_EDGE))
     log = _Log(light, f"{progress}/removals-{heavy.stats['name']}" if progress else new_table_path(spark))
+    scored = None
     while (pieces := _Pieces.after(log, heavy.df, graph, steps)).chains.stats["open"]:
         if pieces.chains.stats["oversized"]:
-            _remove_by_joins(pieces.where("is_oversized"), log, steps, progress)
+            earlier, scored = scored, _remove_by_joins(pieces.where("is_oversized"), log, steps, progress, scored)
+            discard(earlier)
         else:
             _remove_in_rounds(pieces.where("is_open"), log, steps)
         discard(pieces)
@@ -106,7 +111,7 @@ def _finish_in_tasks(pieces: DataFrame, graph: Graph) -> DataFrame:
 
 def _notes(rows: DataFrame, kind: str) -> DataFrame:
     """Rows about edges of a ``piece`` as notes of one kind, with nulls for the facts that they lack."""
-    blanks = {**_NO_EFFECT, **_NO_CHAIN, "work": "0D"}
+    blanks = {**_NO_EFFECT, **_NO_CHAIN, "work": "0D", "wear": "0D"}
     facts = {name: name if name in rows.columns else f"IF(false, {blank}, NULL)" for name, blank in blanks.items()}
     return rows.select("piece", *_EDGE, F.lit(kind).alias("kind"), *named(**facts))
 
@@ -115,7 +120,7 @@ class _Log:
     """The removals from heavy pieces so far, as notes, each with the ``round`` that wrote it."""
 
     def __init__(self, edges: DataFrame, path: str):
-        schema = _notes(edges, REMOVED).selectExpr("* EXCEPT (kind, work)", "0L AS round").schema.toNullable()
+        schema = _notes(edges, REMOVED).selectExpr("* EXCEPT (kind, work, wear)", "0L AS round").schema.toNullable()
         self._table = AppendTable(edges.sparkSession, path, schema.toDDL(), expire=True)
         self.rounds = self._table.next_batch()
         self._rows = self._table.read().count() if self.rounds else 0
@@ -217,32 +222,62 @@ def _shared_scores(edges: DataFrame, notes: DataFrame, costly: Table, work: floa
     return parts.groupBy("piece", *_EDGE).agg(*named(betweenness="sum(betweenness)"))
 
 
+@dataclass(frozen=True)
+class _Scored:
+    """Blocks with the ``betweenness`` that they had before the edges ``removed`` went, one from each piece.
+
+    ``wear`` adds up the highest scores removed since the last search from all roots.
+    """
+
+    blocks: DataFrame
+    removed: Table
+    wear: float
+
+    @tidy
+    def updated(self) -> DataFrame:
+        """The remaining edges with their scores now. The pieces are few, since none of them fits a task."""
+        spark, left = self.removed.spark, self.blocks.join(self.removed.select(*_EDGE).joinable, _EDGE, "left_anti")
+        for removal in self.removed.df.select("piece", "block", "block_edges", "cut").collect():
+            in_piece, gap = F.col("component") == removal.piece, self.removed.df.where(F.col("piece") == removal.piece)
+            block = left.where(in_piece & (F.col("block") == removal.block))
+            if removal.cut:
+                changes = betweenness_changes(left.where(in_piece).select(*_EDGE, *named(**_UNWEIGHTED)), gap)
+            elif removal.block_edges > SEARCH_EDGES.of(spark):
+                changes = betweenness_changes(block.select(*_EDGE, *_UNWEIGHTED), gap)
+            else:
+                both = block_betweenness(block).join(block.selectExpr(*_EDGE, "betweenness AS before"), _EDGE)
+                changes = store(both.selectExpr(*_EDGE, "betweenness - before AS change"))
+            changed = left.join(changes.joinable, _EDGE, "left")
+            left = changed.withColumn("betweenness", F.expr("betweenness + nvl(change, 0)")).drop("change")
+        return store(left).df
+
+
 @tidy
-def _remove_by_joins(pieces: _Pieces, log: _Log, steps: int, progress: str | None) -> None:
+def _remove_by_joins(pieces: _Pieces, log: _Log, steps: int, progress: str | None, earlier: _Scored | None) -> _Scored:
     """Remove the top edge of every piece again and again, until one of them splits or has had its steps."""
     blocks = blocks_by_joins(pieces.edges.df.where("alive").selectExpr(*_EDGE, "piece AS component"))
-    chains, stale, standing = pieces.chains.df.select("piece", *ORDER), blocks, None
+    chains, wear = pieces.chains.df.select("piece", *ORDER), earlier.wear if earlier else 0.0
+
+    def with_scores(scores: DataFrame) -> DataFrame:
+        return store(blocks.join(scores.select(*_EDGE, "betweenness"), _EDGE)).df
+
+    current, last = with_scores(earlier.updated() if earlier else block_betweenness(blocks, progress)), None
     while True:
-        tops = _block_tops(stale, standing, progress)
-        chosen = tops.groupBy("piece").agg(*named(top="min(top)")).select("piece", "top.*").join(chains, "piece")
-        chosen = chosen.withColumns({"priority": F.expr(_after("key", *_EDGE)), "turn": F.col("turn") + 1})
-        removed = _with_effects(store(chosen), log.mark(pieces.edges.df))
+        top = f"min(struct(-{score_key('betweenness')} AS key, src, dst, betweenness, block, block_edges))"
+        chosen = current.groupBy(*named(piece="component")).agg(*named(top=top)).select("piece", "top.*")
+        following = {"priority": F.expr(_after("key", *_EDGE)), "turn": F.col("turn") + 1}
+        chosen = chosen.join(chains, "piece").withColumns(following)
+        chosen = store(chosen, low="min(betweenness)", high="max(betweenness)")
+        if wear > MOST_WEAR * chosen.stats["low"]:
+            current, wear = with_scores(block_betweenness(current, progress)), 0.0
+            continue
+        removed = _with_effects(chosen, log.mark(pieces.edges.df))
         log.append(removed.df, removed.rows)
+        discard((last, chosen))
+        last = _Scored(current, removed, wear := wear + chosen.stats["high"])
         if removed.stats["any_split"] or removed.stats["most_turns"] >= steps:
-            return
-        discard((standing, chains))
-        weakened, chains = removed.select("block").joinable, removed.df.select("piece", *ORDER)
-        stale = log.mark(blocks.join(weakened, "block")).where("alive")
-        standing = tops.join(weakened, "block", "left_anti")
-
-
-@tidy
-def _block_tops(stale: DataFrame, standing: DataFrame | None, progress: str | None) -> DataFrame:
-    """``(piece, block, top)``: the top edges of the stale blocks, found anew, beside those that still stand."""
-    scores = block_betweenness(stale, progress).join(stale.select(*_EDGE, "block"), _EDGE)
-    top = f"min(struct(-{score_key('betweenness')} AS key, src, dst, betweenness, block))"
-    tops = scores.groupBy(*named(piece="component"), "block").agg(*named(top=top))
-    return store(tops if standing is None else tops.unionByName(standing)).df
+            return last
+        current, chains = last.updated(), removed.df.select("piece", *ORDER)
 
 
 @tidy

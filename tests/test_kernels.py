@@ -1,6 +1,7 @@
 """Properties of the in-task routines on generated inputs. These need no Spark session."""
 
 from itertools import combinations, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinity.kernels import blocks, brandes, eclat, merging, reduction, removal, subgraph
+from affinity.kernels import blocks, brandes, eclat, merging, reduction, removal, rerouting, subgraph
 from tests import naive
 from tests.comparison import assert_rows
 
@@ -129,6 +130,48 @@ def test_removals_from_separate_tasks_merge_into_the_sequential_order(edges):
     assert_rows(merged, [row[:4] for row in naive.girvan_newman(edges)[0]])
 
 
+def taken_apart(edges, large_block):
+    """The removals in order, if blocks of this many edges have their scores updated."""
+    degree = np.bincount(np.ravel(edges))
+    rows = [(a, b, degree[a], degree[b], True) for a, b in edges]
+    with patch.object(removal, "_LARGE_BLOCK", large_block):
+        found = run(removal.removals_in_task, rows, "src", "dst", "src_degree", "dst_degree", "alive")
+    return [(row["turn"] + 1, row["src"], row["dst"], row["betweenness"]) for row in found]
+
+
+@repeatable
+@given(graphs() | st.builds(naive.clustered_edges, st.integers(0, 99), st.integers(2, 4), st.just(4)))
+def test_updated_scores_give_the_brute_force_trace(edges):
+    assert_rows(taken_apart(edges, 1)[:-1], [row[:4] for row in naive.girvan_newman(edges)[0]])
+
+
+def random_edges(vertices, edges):
+    chords = np.sort(np.random.default_rng(0).integers(vertices, size=(edges - vertices, 2))).tolist()
+    return sorted({(n, n + 1) for n in range(vertices - 1)} | {(a, b) for a, b in chords if a != b})
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [random_edges(150, 700), [(n, n + 1) for n in range(256) if n % 16 < 15] + [(n, n + 16) for n in range(240)]],
+    ids=["short paths", "a grid, full of ties"],
+)
+def test_hundreds_of_updates_in_a_row_break_no_tie(edges):
+    assert_rows(taken_apart(edges, 1), taken_apart(edges, len(edges) + 1))
+
+
+def test_an_update_searches_from_few_roots_where_paths_are_short():
+    ends = np.array(random_edges(2_000, 10_000)).T
+    scores = brandes.Searcher(2_000, *ends).credits(np.arange(2_000)).sum(axis=0) / 2
+    stays = np.arange(len(scores)) != scores.argmax()
+    update = ends[:, stays], np.ones_like(ends[:, stays]), ends[:, scores.argmax()]
+    after = brandes.Searcher(2_000, *ends[:, stays])
+
+    changes, work = rerouting.rerouted(*update, most_work=np.inf)
+    assert np.allclose(scores[stays] + changes, after.credits(np.arange(2_000)).sum(axis=0) / 2, rtol=1e-12)
+    assert work < after.work(np.arange(2_000)) / 8
+    assert np.isnan(rerouting.rerouted(*update, most_work=work - 1)[0]).all()
+
+
 @repeatable
 @given(graphs())
 def test_no_two_merged_communities_gain_by_joining(edges):

@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from affinity.kernels import removal
 from affinity.operators import removals
 from affinity.operators.communities import girvan_newman, removal_trace
 from affinity.plans import limits
@@ -19,7 +20,9 @@ WHEELS = [(0, n) for n in range(1, 9)] + [(1, 2), (2, 3), (3, 4), (1, 4), (5, 6)
 
 
 @pytest.mark.parametrize("round_arcs", [10**9, 250_000], ids=["one round", "three passes a round"])
-def test_heavy_pieces_give_the_same_trace(spark, configure, watch, round_arcs):
+@pytest.mark.parametrize("large_block", [1_000, 5], ids=["blocks searched again", "blocks updated"])
+def test_heavy_pieces_give_the_same_trace(spark, configure, watch, monkeypatch, round_arcs, large_block):
+    monkeypatch.setattr(removal, "_LARGE_BLOCK", large_block)
     configure(limits.REMOVAL_EDGES.key, 10)
     configure(limits.ROUND_ARCS.key, round_arcs)
     rounds = watch(removals._Log, "append")
@@ -66,13 +69,25 @@ def test_a_stopped_run_goes_on_from_its_log(spark, configure, watch, tmp_path):
     assert_rows(removal_trace(graph_of(spark, WHEELS[1:]), progress=str(tmp_path)), naive.girvan_newman(WHEELS[1:])[0])
 
 
-def test_a_piece_that_no_task_holds_searches_only_the_weakened_block(spark, configure, monkeypatch):
+@pytest.mark.parametrize("most_wear, sizes", [(500, [16, 7, 6, 5]), (1.2, [16, 7, 6, 14, 5])], ids=["fresh", "worn"])
+def test_a_piece_that_no_task_holds_searches_only_the_weakened_block(spark, configure, monkeypatch, most_wear, sizes):
+    monkeypatch.setattr(removals, "MOST_WEAR", most_wear)
     searched, search = [], removals.block_betweenness
     monkeypatch.setattr(removals, "block_betweenness", lambda *given: searched.append(given[0].count()) or search(*given))
     configure(limits.REMOVAL_EDGES.key, 6)
     configure(limits.SEARCH_EDGES.key, 12)
     assert_rows(removal_trace(graph_of(spark, WHEELS)), naive.girvan_newman(WHEELS)[0])
-    assert searched == [16, 7, 6, 5]
+    assert searched == sizes
+
+
+def test_a_block_that_no_task_holds_is_updated_across_a_split(spark, configure, watch):
+    # The bridge to vertex 5 goes first. Then the wheel loses two edges, and splits at the third.
+    edges = [(0, 1), (0, 2), (0, 3), (0, 4), (1, 2), (2, 3), (3, 4), (1, 4), (4, 5)]
+    configure(limits.REMOVAL_EDGES.key, 6)
+    configure(limits.SEARCH_EDGES.key, 6)
+    whole, updates = watch(removals, "block_betweenness"), watch(removals, "betweenness_changes")
+    assert_rows(removal_trace(graph_of(spark, edges)), naive.girvan_newman(edges)[0])
+    assert (len(whole), len(updates)) == (1, 3)
 
 
 def test_a_chain_of_ten_thousand_edges_takes_one_round(spark, watch):
