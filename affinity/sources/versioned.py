@@ -5,10 +5,12 @@ the batches before it; running it again after a stop therefore writes the same r
 One writer at a time is assumed.
 
 With ``expire``, a writer removes those of its own folders that neither the latest state nor the one before it needs.
+What an earlier run wrote is never removed here. ``expired_paths`` lists it once it is of no more use, and whoever owns
+the storage can then delete it at any time, also while a job runs.
 """
 
 import math
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ class BatchFolders:
             filesystem.delete(folder, True)
             self._written.remove(batch)
 
+    def expired_paths(self, needed: Callable[[int], Container[int]]) -> list[str]:
+        """The complete folders that are not ``needed`` after the last batch, whichever run wrote them."""
+        batches = self.batches()
+        return [f"{self.path}/batch={batch}" for batch in batches if batch not in needed(batches[-1])]
+
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows that the given batches wrote, each with its ``batch``."""
         schema = f"{self.schema}, batch bigint"
@@ -82,13 +89,20 @@ class AppendTable:
             rows = rows.to(StructType.fromDDL(self._log.schema)).union(self._log.scan(taken_in).drop("batch"))
         self._log.write(rows, batch)
         if self._expire:
-            self._log.expire([*earlier, batch])
+            self._log.expire(self._needed(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         before = self.next_batch() if before is None else before
         return self._log.scan(_folders_before(before)).drop("batch")
 
+    def expired_paths(self) -> list[str]:
+        """The folders whose rows a later one has taken in."""
+        return self._log.expired_paths(self._needed)
+
+    def _needed(self, last: int) -> Container[int]:
+        return [*_folders_before(last), last]
+
 
 def _batches_held(batch: int) -> int:
     held = 1
@@ -138,7 +152,7 @@ class KeyedTable:
             changes = self.read(before=batch).join(changes, self._keys, "left_anti").unionByName(changes)
         self._log.write(changes, batch)
         if self._expire:
-            self._log.expire(range((batch - 1) // self._snapshot_every * self._snapshot_every, batch + 1))
+            self._log.expire(self._needed(batch))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
@@ -149,3 +163,10 @@ class KeyedTable:
         if len(batches) > 1:
             rows = rows.groupBy(*self._keys).agg(*named(latest="max_by(struct(*), batch)")).select("latest.*")
         return rows.drop("batch")
+
+    def expired_paths(self) -> list[str]:
+        """The folders that a snapshot has replaced."""
+        return self._log.expired_paths(self._needed)
+
+    def _needed(self, last: int) -> Container[int]:
+        return range((last - 1) // self._snapshot_every * self._snapshot_every, last + 1)

@@ -42,3 +42,7 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
+
+    @abstractmethod
+    def expired_paths(self) -> list[str]:
+        """What earlier runs left behind and no run will read again. A job removes only what it wrote itself."""

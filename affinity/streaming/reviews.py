@@ -70,6 +70,9 @@ class ReviewSummaryStream(StreamJob):
             return report
         return summary_row(report.select("*", *named(kind="''", position="0", id="''", review_count="0L")))
 
+    def expired_paths(self) -> list[str]:
+        return self._reports.expired_paths(lambda last: [last - 1, last])
+
 
 class StateStarsStream(StreamJob):
     """``(state, review_count, stars)``, updated by state, against a fixed table of businesses.
@@ -98,6 +101,9 @@ class StateStarsStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().selectExpr("state", "review_count", "star_total / review_count AS stars")
 
+    def expired_paths(self) -> list[str]:
+        return self._table.expired_paths()
+
 
 class DailyCountsStream(StreamJob):
     """Review counts per day of writing, updated by date. A late review corrects its day; state is a row per day."""
@@ -124,3 +130,6 @@ class DailyCountsStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def expired_paths(self) -> list[str]:
+        return self._table.expired_paths()

@@ -25,3 +25,6 @@ class ScoringStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def expired_paths(self) -> list[str]:
+        return self._table.expired_paths()

@@ -40,6 +40,9 @@ class LargeBasketsStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def expired_paths(self) -> list[str]:
+        return self._table.expired_paths()
+
 
 class _HistoryStream(StreamJob):
     """A job that keeps every distinct visit, with the batch ``since`` which it is known, where it is found by user.
@@ -56,7 +59,6 @@ class _HistoryStream(StreamJob):
         return with_both_ids(stream).selectExpr("user_id AS id", "business_id AS member")
 
     def expired_paths(self) -> list[str]:
-        """What earlier runs left of the history and no run will read again. See ``LookupTable.expired_paths``."""
         return [path for table in self._history for path in table.expired_paths()]
 
     def _touched(self, rows: DataFrame, batch: int) -> tuple[Table, Table]:
@@ -107,6 +109,9 @@ class BundleSupportStream(_HistoryStream):
             return self._bundles.selectExpr("bundle_id", "0L AS support")
         return self._table.read()
 
+    def expired_paths(self) -> list[str]:
+        return super().expired_paths() + self._table.expired_paths()
+
 
 class UserGraphStream(_HistoryStream):
     """``(src, dst)``: each pair of users, appended once when they come to share ``min_shared`` businesses.
@@ -135,6 +140,9 @@ class UserGraphStream(_HistoryStream):
     def read(self) -> DataFrame:
         return self._edges.read()
 
+    def expired_paths(self) -> list[str]:
+        return super().expired_paths() + self._edges.expired_paths()
+
     def _new_edges(self, touched: Table, batch: int) -> DataFrame:
         popularity = touched.derive(self._popularity.look_up(touched, before=batch + 1))
         grown = touched.select("id", "member", f"since = {batch} AS is_new")

@@ -144,6 +144,24 @@ def test_expiry_keeps_what_a_repeated_batch_needs(spark, tmp_path):
     assert {folder.name for folder in tmp_path.iterdir()} == {"batch=2", "batch=3", "batch=4"}
 
 
+@pytest.mark.parametrize("kind", ["appended", "keyed"])
+def test_what_an_earlier_writer_left_is_listed_once_nothing_needs_it(spark, tmp_path, kind):
+    def opened():
+        if kind == "appended":
+            return AppendTable(spark, str(tmp_path), "id bigint", expire=True)
+        return KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=7, expire=True)
+
+    first, second, listed = opened(), opened(), []
+    for batch in range(9):
+        table = first if batch < 3 else second
+        (table.write if kind == "appended" else table.upsert)(spark.range(batch, batch + 1), batch)
+        listed.append(second.expired_paths())
+    # Batch 7 takes in all before it, but may itself be repeated until batch 8 is there.
+    assert listed == [[]] * 8 + [[f"{tmp_path}/batch={batch}" for batch in range(3)]]
+    assert {folder.name for folder in tmp_path.iterdir()} == {f"batch={batch}" for batch in (0, 1, 2, 7, 8)}
+    assert {file.split("/")[-2] for file in second.read().inputFiles()} == {"batch=7", "batch=8"}
+
+
 def test_upserts_survive_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=2)
     for batch in range(4):

@@ -58,7 +58,9 @@ def check(spark, data_dir, tmp_path):
         with pytest.raises(StreamingQueryException, match="stopped after writing"):
             doomed.catch_up(deliver(1))
 
-        assert_rows(new_job().catch_up(deliver(2)), expected)
+        result = new_job().catch_up(deliver(2))
+        assert_rows(result, expected)
+        assert not any(f"{path}/" in file for path in new_job().expired_paths() for file in result.inputFiles())
 
     return run
 
@@ -116,7 +118,10 @@ def test_twenty_batches_with_a_stop_while_history_is_merged(spark, tmp_path):
         doomed.update = write_then_stop
         with pytest.raises(StreamingQueryException, match="stopped after writing"):
             doomed.catch_up(stream)
-        return resumed.catch_up(stream)
+        result = resumed.catch_up(stream)
+        assert any("/by_user/" in path for path in resumed.expired_paths())
+        assert any(path.endswith("/batch=0") for path in resumed.expired_paths())
+        return result
 
     listed = spark.createDataFrame(pa.table(dict(zip(("bundle_id", "business_ids"), zip(*bundles)))))
     edges, supports = concurrently(spark, lambda: run(UserGraphStream, 3), lambda: run(BundleSupportStream, listed))
