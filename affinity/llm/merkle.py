@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.plans.ordering import with_position, with_position_in_group
+from affinity.plans.skew import balanced_join
 from affinity.plans.stored import store
 from affinity.plans.workspace import tidy
 
@@ -116,6 +117,26 @@ def audit_copy(copy: DataFrame, manifest: DataFrame, root: str, layout: Layout =
     return both.groupBy("leaf").agg(*counts).where("vouched != found").select("doc_id", "leaf", "vouched", "found")
 
 
+@tidy
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(doc_id, change)`` for each id that was ``added``, ``removed`` or ``altered`` from one manifest to another.
+
+    No text is read, and a group whose subroot is in both manifests is set aside before anything is shuffled. An id is
+    altered if it is in both, but its rows or their number differ. All null ids are one id, and equal or empty manifests
+    give no rows.
+    """
+    both = old.selectExpr("doc_id", "leaf", "subroot", "false is_new")
+    both = both.union(new.selectExpr("doc_id", "leaf", "subroot", "true"))
+    versions = named(in_both="min(is_new) != max(is_new)")
+    differing = store(both.groupBy("subroot").agg(*versions).where("NOT in_both").select("subroot"))
+    gains = balanced_join(both, differing, ["subroot"], "left_semi").groupBy("leaf", F.struct("doc_id").alias("key"))
+    changed = store(gains.agg(*named(gain="sum(IF(is_new, 1, -1))")).where("gain != 0").select("key").distinct())
+
+    rows = balanced_join(both.select(F.struct("doc_id").alias("key"), "is_new"), changed, ["key"], "left_semi")
+    change = "CASE WHEN min(is_new) THEN 'added' WHEN max(is_new) THEN 'altered' ELSE 'removed' END"
+    return rows.groupBy("key.doc_id").agg(*named(change=change))
+
+
 def _leaves(docs: DataFrame, layout: Layout, presented: str | None) -> DataFrame:
     """Each row's leaf, and the leaf ``shown`` instead, if any. ``copy`` lets a sort divide a row that repeats."""
     own = [F.col(name) for name in layout.fields]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity.llm import merkle
-from affinity.llm.merkle import Layout, audit_copy, build_manifest, fold_proof, siblings
+from affinity.llm.merkle import Layout, audit_copy, build_manifest, changes_between, fold_proof, siblings
 from affinity.plans.stored import store
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffled_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Groups of one leaf, of exactly one and two superblocks of four, and of one leaf more.
@@ -105,3 +105,15 @@ def test_an_audit_finds_altered_missing_repeated_and_forged_rows(spark):
     copy = documents(spark, [*rows[:2], (1, "altered"), rows[4], rows[5], rows[5], (9, "forged")])
     forged = manifest.union(manifest).union(build_manifest(copy.where("doc_id = 9")))
     assert_rows(audit_copy(copy, forged, root).drop("leaf"), [(1, 1, 0), (1, 0, 1), (2, 1, 0), (4, 1, 2), (9, 0, 1)])
+
+
+def test_two_manifests_tell_what_changed_without_moving_equal_groups(spark):
+    same = [(n, "same", "de") for n in range(6, 3_000)] + [(0, "stays", "en")]
+    before = [(1, "old", "en"), (2, "goes", "en"), (3, "moves", "en"), (4, "twice", None), (None, "", "fr")]
+    after = [(1, "new", "en"), (3, "moves", "es"), *[(4, "twice", None)] * 2, (5, None, "en"), (6, "second row", "en")]
+    old, new = (store(build_manifest(documents(spark, same + rows))).df for rows in (before, after))
+    with shuffled_rows(spark) as shuffles:
+        found = changes_between(old, new).collect()
+    assert_rows(found, [*((n, "altered") for n in (1, 3, 4, 6)), (2, "removed"), (None, "removed"), (5, "added")])
+    assert sum(shuffles) < 100
+    assert changes_between(old, old).count() == changes_between(old.limit(0), new.limit(0)).count() == 0
