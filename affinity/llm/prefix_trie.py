@@ -21,14 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.llm.corpus import with_whole_row
 from affinity.plans.limits import SLICE_ROWS
 from affinity.plans.ordering import with_position, with_position_in_group
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import Table, store
+from affinity.plans.stored import Table, measured, store
 from affinity.plans.workspace import tidy
 
 _HALVES = ("half_1", "half_2")
 _NODE = ["conv_id", "depth"]
+_TURN = [*_NODE, "role", "text"]
 _ID_LIST = "array_join(sort_array(collect_list(member)), ',')"
 
 # Ids in one piece of a long list, which keeps a whole batch of pieces small.
@@ -44,11 +46,37 @@ class PrefixTrie:
     ``n_children``. Over its subtree, itself included, it has ``n_nodes``, the ``n_leaves`` without children, and the
     ``saved_tokens`` of all but one conversation at each node.
 
-    A path has a row ``(conv_id, depth, owner, is_end)`` for each node of a conversation, from the root at depth 0.
+    A path has a row ``(conv_id, depth, owner, is_end)`` for each node of a conversation, from the root at depth 0. The
+    ``steps`` give the hash of each conversation's turn at each depth.
     """
 
     nodes: DataFrame
     paths: DataFrame
+    steps: DataFrame
+
+    def longest_conversations(self, turns: DataFrame) -> DataFrame:
+        """The rows, with all their columns, of one conversation for each leaf: the one with the smallest id.
+
+        That drops all copies, and every conversation that another one continues, and yet loses no node.
+        """
+        owners = store(self.nodes.where("n_children = 0").select("conv_id"))
+        keyed = with_whole_row(turns, conv_id=F.col("conv_id").cast("bigint"))
+        return balanced_join(keyed, owners, ["conv_id"], "left_semi").select("row.*")
+
+    def distinct_turns(self, turns: DataFrame) -> DataFrame:
+        """``(conv_id, depth, role, text)`` for each node but the root, from the turns that the trie was built of.
+
+        With the ``paths`` this holds all conversations, and each shared beginning only once. See ``restore``.
+        """
+        key = ["conv_id", *_HALVES]
+        owned = store(self.steps.join(self.nodes, _NODE, "left_semi"))
+        wordings = _plain(turns, F.lit(0)).select("conv_id", *_wording_hashes(), "wording.*").distinct()
+        return balanced_join(wordings, owned, key, keys_from=self.steps.select(*key).distinct()).select(*_TURN)
+
+    def restore(self, distinct_turns: DataFrame) -> DataFrame:
+        """``(conv_id, depth, role, text)`` for all turns of all conversations, from what ``distinct_turns`` gave."""
+        stored = measured(distinct_turns.select(*_TURN).withColumnRenamed("conv_id", "owner"))
+        return balanced_join(self.paths.where("depth > 0"), stored, ["owner", "depth"]).select(*_TURN)
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of the ascending, comma-joined ids of those that stop there.
@@ -98,7 +126,8 @@ def build_prefix_trie(
     nodes = _with_family(distinct.select("owner AS conv_id", "depth", "n_convs", "n_ends", "tokens"), paths)
     own = named(n_nodes="1L", n_leaves="bigint(n_children = 0)", saved_tokens="(n_convs - 1) * tokens")
     totals = subtree_totals(nodes.df.select(*_NODE, *own), paths.df, numbered.stats["largest_group"], band_height)
-    return PrefixTrie(store(nodes.df.join(totals, _NODE)).df, paths.df)
+    steps = numbered.df.selectExpr("conv_id", "position AS depth", *_HALVES)
+    return PrefixTrie(store(nodes.df.join(totals, _NODE)).df, paths.df, steps)
 
 
 def subtree_totals(amounts: DataFrame, paths: DataFrame, deepest: int, band_height: int) -> DataFrame:
@@ -128,14 +157,22 @@ def subtree_totals(amounts: DataFrame, paths: DataFrame, deepest: int, band_heig
     return exploded.groupBy(*named(conv_id="owner", depth=f"band * {band_height} + level")).agg(*sums)
 
 
-def _numbered_turns(turns: DataFrame, tokens: Column) -> Table:
-    """Each turn's hash and ``position``. A text is shuffled only to settle a tie with a different turn."""
-    plain = turns.where("conv_id IS NOT NULL").select(
-        *named(conv_id="bigint(conv_id)", turn="struct(turn)", wording="struct(nvl(role, ''), nvl(text, ''))"),
+def _plain(turns: DataFrame, tokens: Column) -> DataFrame:
+    wording = "struct(nvl(role, '') AS role, nvl(text, '') AS text)"
+    return turns.where("conv_id IS NOT NULL").select(
+        *named(conv_id="bigint(conv_id)", turn="struct(turn)", wording=wording),
         F.coalesce(tokens.cast("bigint"), F.lit(0)).alias("tokens"),
     )
-    hashes = named(**{half: f"xxhash64('{half}', wording)" for half in _HALVES})
-    narrow = ["conv_id", "turn", "tokens", *hashes, F.monotonically_increasing_id().alias("copy")]
+
+
+def _wording_hashes() -> list[Column]:
+    return named(**{half: f"xxhash64('{half}', wording)" for half in _HALVES})
+
+
+def _numbered_turns(turns: DataFrame, tokens: Column) -> Table:
+    """Each turn's hash and ``position``. A text is shuffled only to settle a tie with a different turn."""
+    plain = _plain(turns, tokens)
+    narrow = ["conv_id", "turn", "tokens", *_wording_hashes(), F.monotonically_increasing_id().alias("copy")]
     hashed, order = store(plain.select(*narrow)).df, ["turn", "copy"]
 
     differ = " OR ".join(f"min({half}) != max({half})" for half in _HALVES)

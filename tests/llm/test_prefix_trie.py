@@ -27,12 +27,16 @@ def branching_turns(seed):
     return [(n, 10 * turn, "user", text) for n, chat in zip(ids, chats) for turn, text in enumerate(chat)]
 
 
-def trie_of(rows, listed=()):
+def chats_of(rows, listed=()):
     chats = {n: () for n in (*listed, *(row[0] for row in rows)) if n is not None}
     plain = ((n, turn is not None, turn or 0, role or "", text or "") for n, turn, role, text in rows if n is not None)
     for n, _, _, *turn in sorted(plain):
         chats[n] += (tuple(turn),)
-    members = defaultdict(list)
+    return chats
+
+
+def trie_of(rows, listed=()):
+    chats, members = chats_of(rows, listed), defaultdict(list)
     for n, chat in sorted(chats.items()):
         for depth in range(len(chat) + 1):
             members[chat[:depth]].append(n)
@@ -77,6 +81,22 @@ def test_odd_rows(spark):
     assert_rows(trie.paths.where("conv_id = 4"), [(4, 0, -9, False), (4, 1, 3, False), (4, 2, 3, True)])
 
 
+def test_shared_beginnings_are_kept_once_and_give_back_all_conversations(spark, any_scale, tmp_path):
+    rows = [*branching_turns(1), (3_000, None, None, None), *[(3_000, 1, "bot", "again")] * 30, (None, 0, "user", "a")]
+    turns, chats = turns_of(spark, rows), chats_of(rows)
+    trie = build_prefix_trie(turns)
+    trie.distinct_turns(turns).write.parquet(f"{tmp_path}/turns")
+    stored = spark.read.parquet(f"{tmp_path}/turns")
+    expected = [(n, depth, *turn) for n, chat in chats.items() for depth, turn in enumerate(chat, 1)]
+    assert_rows(trie.restore(stored), expected)
+    saved = sum(len(row[-1]) for row in expected) - sum(len(row.text) for row in stored.collect())
+    assert saved == trie.nodes.where("depth = 0").first().saved_tokens > 0
+
+    continued = {chat[:depth] for chat in chats.values() for depth in range(len(chat))}
+    longest = {chat: n for n, chat in sorted(chats.items(), reverse=True) if chat not in continued}.values()
+    assert_rows(trie.longest_conversations(turns), [row for row in turns.collect() if row.conv_id in longest])
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert build_prefix_trie(turns_of(spark, [])).with_end_digests().count() == 0
 
