@@ -9,8 +9,11 @@ In a large corpus every language has met nearly every n-gram, in quotations and
 belongs to a language by its rate there, counted over all training texts, and not by mere occurrence.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.llm import arrays
+from affinity.llm.corpus import with_whole_row
 from affinity.llm.key_sums import partial_counts
 from affinity.plans.stored import store
 from affinity.plans.workspace import tidy
@@ -56,6 +60,11 @@ class Settings:
         if not 0 < min(self.gram_bytes) <= max(self.gram_bytes) <= _GRAM_BITS // 8 or self.max_languages > 2**15:
             raise ValueError("An n-gram has 1 to 6 bytes, and there can be 32,768 languages at most")
 
+    def shape(self, languages: int) -> tuple[int, int]:
+        """The bytes in a slot for this many languages, and the number of slots."""
+        rows = max(1, -(-languages // 8))
+        return rows, max(1, min(self.slots, self.max_filter_bytes // rows))
+
 
 @dataclass(frozen=True)
 class LanguageFilter:
@@ -69,6 +78,31 @@ class LanguageFilter:
     masks: np.ndarray
     false_positives: np.ndarray
 
+    @classmethod
+    def of(cls, settings: Settings, languages: Sequence[str], filters: Sequence[bytes]) -> LanguageFilter:
+        """Lay the languages' own filters, eight slots to a byte, side by side."""
+        rows, slots = settings.shape(len(languages))
+        masks, filled = np.zeros((rows, slots), np.uint8), np.zeros(len(languages))
+        for language, packed in enumerate(filters):
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=slots, bitorder="little")
+            masks[language // 8] |= bits << language % 8
+            filled[language] = bits.mean()
+        return cls(settings, tuple(languages), masks, filled**settings.probes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageFilter:
+        """What ``save`` wrote, so that one training run serves any later corpus."""
+        saved = spark.read.parquet(path).first()
+        settings = json.loads(saved.settings)
+        return cls.of(Settings(**settings | {"gram_bytes": tuple(settings["gram_bytes"])}), *saved[1:])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the settings, languages and filters as one Parquet row in a new folder."""
+        bits = (self.masks[language // 8] >> language % 8 & 1 for language in range(len(self.languages)))
+        filters = [np.packbits(own, bitorder="little").tobytes() for own in bits]
+        schema = "settings string, languages array<string>, filters array<binary>"
+        spark.createDataFrame([(json.dumps(asdict(self.settings)), self.languages, filters)], schema).write.parquet(path)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """One row ``(doc_id, lang_pred, score, margin)`` per input row, from its whole ``text`` alone.
 
@@ -80,6 +114,21 @@ class LanguageFilter:
         found = self.identify(docs.sparkSession, "text").alias("found")
         return docs.select("doc_id", found).select("doc_id", "found.*")
 
+    def keep(self, docs: DataFrame, languages: Sequence[str], min_score: float = 0.0) -> DataFrame:
+        """The rows, with all their columns, that ``predict`` puts in one of these languages with at least this score."""
+        judged = with_whole_row(docs, found=self.identify(docs.sparkSession, "text"))
+        is_wanted = F.col("found.lang_pred").isin(*languages) & (F.col("found.score") >= min_score)
+        return judged.where(is_wanted).select("row.*")
+
+    def evaluate(self, docs: DataFrame) -> DataFrame:
+        """``(lang, labelled, predicted, precision, recall)`` over the rows with a ``lang``. A share of none is null."""
+        judged = docs.dropna(subset="lang").select("lang", self.identify(docs.sparkSession, "text").alias("found"))
+        cells = judged.groupBy(*named(label="string(lang)", guess="found.lang_pred")).count()
+        both_ways = cells.selectExpr("*", "stack(2, label, count, 0L, guess, 0L, count) AS (lang, labelled, predicted)")
+        right = "sum(IF(label = guess, labelled, 0))"
+        shares = named(precision=f"try_divide({right}, sum(predicted))", recall=f"try_divide({right}, sum(labelled))")
+        return both_ways.groupBy("lang").agg(*named(labelled="sum(labelled)", predicted="sum(predicted)"), *shares)
+
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """What ``predict`` finds for a text column, as a struct, for use in a filter or a projection."""
         masks, bare = spark.sparkContext.broadcast(self.masks), replace(self, masks=None)
@@ -127,17 +176,12 @@ def train_language_filter(docs: DataFrame, settings: Settings = Settings()) -> L
     if len(languages) > settings.max_languages:
         raise ValueError(f"The column lang has more than {settings.max_languages} distinct values")
 
-    rows = max(1, -(-len(languages) // 8))
-    slots = max(1, min(settings.slots, settings.max_filter_bytes // rows))
-    masks, filled = np.zeros((rows, slots), np.uint8), np.zeros(len(languages))
+    _, slots = settings.shape(len(languages))
     # A language has at most 1 / min_rate n-grams of each length, however many documents it has.
     members = _members(labelled, languages, settings).groupBy("language")
-    filters = members.applyInArrow(lambda grams: _fill(grams, slots, settings.probes), "language int, bits binary")
-    for language, packed in filters.collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=slots)
-        masks[language // 8] |= bits << language % 8
-        filled[language] = bits.mean()
-    return LanguageFilter(settings, languages, masks, filled**settings.probes)
+    filled = members.applyInArrow(lambda grams: _fill(grams, slots, settings.probes), "language int, bits binary")
+    filters = dict(filled.collect())
+    return LanguageFilter.of(settings, languages, [filters.get(n, bytes(slots)) for n in range(len(languages))])
 
 
 def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +212,7 @@ def _slots(grams: np.ndarray, slots: int, probes: int) -> list[np.ndarray]:
 def _fill(members: pa.Table, slots: int, probes: int) -> pa.Table:
     bits = np.zeros(slots, bool)
     bits[np.concatenate(_slots(members["gram"].to_numpy(), slots, probes))] = True
-    return pa.table({"language": members["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+    return pa.table({"language": members["language"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
 def _members(labelled: DataFrame, languages: tuple[str, ...], settings: Settings) -> DataFrame:

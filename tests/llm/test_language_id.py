@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from affinity.llm.language_id import Settings, train_language_filter
+from affinity.llm.language_id import LanguageFilter, Settings, train_language_filter
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -84,6 +84,22 @@ def test_the_filters_stay_within_their_bytes_and_too_many_labels_are_refused(spa
         train_language_filter(docs, Settings(max_languages=18))
 
 
+def test_a_saved_filter_is_the_same_when_loaded(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/filter")
+    loaded = LanguageFilter.load(spark, f"{tmp_path}/filter")
+    assert (loaded.settings, loaded.languages) == (model.settings, model.languages)
+    assert (loaded.masks == model.masks).all() and (loaded.false_positives == model.false_positives).all()
+
+
+def test_keeping_and_judging_go_by_the_text(spark, model):
+    texts = [invented(1, "a", 30), invented(1, "b", 30), invented(2, "c", 30), None, invented(2, "d", 30)]
+    rows = list(zip(range(5), texts, ["l1", "l2", "l2", "l2", None]))
+    rows.append((5, f"{invented(1, 'e', 10)} {prose(0, 60)}", None))
+    docs = with_clashing_columns(documents(spark, rows))
+    assert_rows(model.keep(docs, ["l1", "l7"], min_score=0.5), docs.where("doc_id < 2").collect())
+    assert_rows(model.evaluate(docs), [("l1", 1, 2, 0.5, 1.0), ("l2", 3, 1, 1.0, 1 / 3), ("und", 0, 1, 0.0, None)])
+
+
 def test_odd_rows(spark):
     training = [*ODD_TEXTS, (1, invented(3, 0, 50), "ru"), (2, invented(4, 0, 50), None), (3, None, "xx"), (4, "1", "no")]
     model = train_language_filter(documents(spark, training))
