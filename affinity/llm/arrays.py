@@ -50,6 +50,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return flags
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending. Recent versions of ``np.unique`` hash them first, which is many times slower."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Flags the positions below ``size`` that lie in a window of this length from one of the starts."""
     edges = np.bincount(starts, minlength=size + 1) - np.bincount(starts + length, minlength=size + 1)
@@ -154,8 +160,8 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, places = number_values(self.values)
-        words = distinct.to_numpy(zero_copy_only=False)
+        known, places = number_values(self.values)
+        words = known.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[places]
 
 

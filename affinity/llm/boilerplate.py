@@ -153,23 +153,23 @@ class _Slice:
         self._rows, self._settings = rows, settings
         _, firsts, self._page_of_row = np.unique(rows["page"].to_numpy(), return_index=True, return_inverse=True)
         plain = map(zstandard.ZstdDecompressor().decompress, rows["blocks"].take(firsts).to_pylist())
-        self._pages = [list(map(Block._make, zip(*json.loads(page)))) for page in plain]
-        lines = [f"<{block.tag}> {block.text} </>" for page in self._pages for block in page]
+        self._pages = [json.loads(page) or [[], []] for page in plain]
+        lines = [f"<{tag}> {text} </>" for texts, tags, *_ in self._pages for text, tag in zip(texts, tags)]
         self._tokens = arrays.Words.of(pa.array(lines, pa.large_string()))
-        self._first_blocks = arrays.bounds_of(list(map(len, self._pages)))
+        self._first_blocks = arrays.bounds_of([len(texts) for texts, *_ in self._pages])
         self._page_bounds = self._tokens.bounds[self._first_blocks]
 
     def texts_of_host(self) -> pa.Table:
         return self._texts(self._sharing(np.ones(len(self._pages), bool)), len(self._pages))
 
     def ask_for_anchors(self) -> pa.Table:
-        fingerprints = np.unique(self._runs()[2])
+        fingerprints = arrays.distinct(self._runs()[2])
         return tallies.ask(self._rows, fingerprints, np.ones(len(fingerprints)), self._of_host("ranges"))
 
     def ask_for_runs(self, met: pa.Table) -> pa.Table:
         starts, hashes, run = self._met_runs(met)
         page, pages = np.searchsorted(self._page_bounds, starts, "right") - 1, len(self._pages)
-        occurrences = np.unique((run * pages + page)[self._counted_pages()[page]])
+        occurrences = arrays.distinct((run * pages + page)[self._counted_pages()[page]])
         counts = np.bincount(occurrences // pages, minlength=len(hashes))
         return tallies.ask(self._rows, hashes, counts, self._of_host("ranges"))
 
@@ -212,7 +212,7 @@ class _Slice:
         columns = (np.diff(self._tokens.bounds) - 2, on_pages, on_pages >= self._settings.template_pages(host_pages))
         facts, texts = zip(*(column.tolist() for column in columns)), []
         for page in self._pages:
-            counted = [Counted(block, place, *next(facts)) for place, block in enumerate(page)]
+            counted = [Counted(Block(*block), place, *next(facts)) for place, block in enumerate(zip(*page))]
             texts.append("\n\n".join(kept.block.text for kept in self._settings.story.main_blocks(counted)))
         found = {
             "text": pa.array(texts, pa.string()).take(self._page_of_row),

@@ -137,8 +137,9 @@ class _BlockParser(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._open[-1].container
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        is_unread = self._open[-1].is_unread or tag in _UNREAD or (is_hidden and tag not in ("html", "body"))
+        is_unread = self._open[-1].is_unread or tag in _UNREAD
+        if attributes and tag not in ("html", "body"):
+            is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         if is_unread or tag not in _BLOCK_LEVEL:
             return _Element(tag, outer, is_unread)
 

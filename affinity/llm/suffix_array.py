@@ -44,6 +44,6 @@ def pages_sharing(
     starts, interval = order[in_interval], np.cumsum(~continues[:-1][in_interval])
     pages, counts = np.ones(len(tokens), np.int64), np.ones(len(page_bounds)) if is_counted is None else is_counted
     pages[order] = counts[page[order]]
-    runs, holders = np.divmod(np.unique(interval * len(page_bounds) + page[starts]), len(page_bounds))
+    runs, holders = np.divmod(arrays.distinct(interval * len(page_bounds) + page[starts]), len(page_bounds))
     pages[starts] = np.bincount(runs, counts[holders])[interval]
     return pages
