@@ -177,11 +177,13 @@ def train_language_filter(docs: DataFrame, settings: Settings = Settings()) -> L
         raise ValueError(f"The column lang has more than {settings.max_languages} distinct values")
 
     _, slots = settings.shape(len(languages))
-    # A language has at most 1 / min_rate n-grams of each length, however many documents it has.
-    members = _members(labelled, languages, settings).groupBy("language")
-    filled = members.applyInArrow(lambda grams: _fill(grams, slots, settings.probes), "language int, bits binary")
-    filters = dict(filled.collect())
-    return LanguageFilter.of(settings, languages, [filters.get(n, bytes(slots)) for n in range(len(languages))])
+    members = _members(labelled, languages, settings)
+    marks = members.mapInArrow(lambda batches: _marks(batches, slots, settings.probes), "word long, bits long")
+    # There are no more rows than the filters have words.
+    words, bits = (column.to_numpy() for column in marks.groupBy("word").agg(F.bit_or("bits")).toArrow())
+    filters = np.zeros((len(languages), _words_of(slots)), "<i8")
+    filters.flat[words] = bits
+    return LanguageFilter.of(settings, languages, [own.tobytes() for own in filters])
 
 
 def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,10 +211,16 @@ def _slots(grams: np.ndarray, slots: int, probes: int) -> list[np.ndarray]:
     return [(first + np.uint32(probe) * step).astype(np.int64) * slots >> 32 for probe in range(probes)]
 
 
-def _fill(members: pa.Table, slots: int, probes: int) -> pa.Table:
-    bits = np.zeros(slots, bool)
-    bits[np.concatenate(_slots(members["gram"].to_numpy(), slots, probes))] = True
-    return pa.table({"language": members["language"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+def _words_of(slots: int) -> int:
+    return -(-slots // 64)
+
+
+def _marks(batches: Iterator[pa.RecordBatch], slots: int, probes: int) -> Iterator[pa.RecordBatch]:
+    """The bits that rows of ``(language, gram)`` set, each in a 64-bit ``word`` of all filters one after another."""
+    for members in batches:
+        first_word = members["language"].to_numpy().astype(np.int64) * _words_of(slots)
+        for slot in _slots(members["gram"].to_numpy(), slots, probes):
+            yield pa.record_batch({"word": first_word + slot // 64, "bits": 1 << slot % 64})
 
 
 def _members(labelled: DataFrame, languages: tuple[str, ...], settings: Settings) -> DataFrame:
