@@ -1,7 +1,7 @@
 """Searching the documents of one task for a block of benchmark passages.
 
-A document is read in overlapping passages. An inverted index files each benchmark vector under the terms that add most
-to it, so a passage meets only the vectors with which it shares several such terms, and not the whole benchmark. Its
+A document is read in overlapping passages. An inverted index files each benchmark vector under the rarer half of its
+terms, so a passage meets only the vectors with which it shares several such terms, and not the whole benchmark. Its
 cosine is taken over its best stretch, lest the words around a short item drown it.
 
 Whatever is decided about one benchmark passage depends on no other in the block.
@@ -9,7 +9,7 @@ Whatever is decided about one benchmark passage depends on no other in the block
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ STRIDE = PASSAGE_TERMS // 2
 # Stretches of a passage begin and end at multiples of this many terms.
 _STEP = 8
 
-# A vector is filed under this share of its terms. A passage must have this share of those, and so many at least.
+# A vector is filed under this share of its terms. A passage must have this share of those, by number and by weight,
+# and so many at least.
 _FILED_SHARE, _HIT_SHARE, _LEAST_HITS = 0.5, 0.3, 3
 
 _HITS_AT_ONCE = 2**19
@@ -103,11 +104,56 @@ class _Postings:
         return self.bounds[keys + 1] - self.bounds[keys]
 
     def hits(self, keys: np.ndarray, radix: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each ``passage * radix + row`` where a row of keys meets a passage, and under how many distinct keys."""
+        """Ascending, each ``passage * radix + row`` where a row of keys meets a passage, and the key that it does by."""
         row, key, _ = arrays.distinct_cells(np.arange(len(keys))[:, None], keys, len(self.bounds))
         sizes = self.sizes(key)
         places = np.repeat(self.bounds[key + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        return np.unique(self.passages[places] * radix + np.repeat(row, sizes), return_counts=True)
+        met = self.passages[places] * (radix * len(self.bounds)) + np.repeat(row * len(self.bounds) + key, sizes)
+        return np.divmod(np.sort(met), len(self.bounds))
+
+
+class _RareTerms:
+    """The index of benchmark vectors. Each needs enough hits, more if a leak can spare few terms, and of enough weight.
+
+    The second occurrence of a term has a key of its own, and so on. An item that repeats two words is thus not met
+    wherever those stand once.
+    """
+
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, settings: Settings):
+        lengths, (terms, occurrences) = np.count_nonzero(terms, axis=1), self._occurrences(terms)
+        filed = np.clip(np.ceil(_FILED_SHARE * lengths), settings.min_shared_terms, lengths)
+        filed[lengths < settings.min_item_terms] = 0
+        spare = np.maximum(lengths - settings.min_shared_terms, 0)
+        hits = np.max([filed - spare, np.ceil(_HIT_SHARE * filed), np.minimum(filed, _LEAST_HITS)], axis=0)
+
+        is_filed = np.argsort(-idf[terms], kind="stable").argsort() < filed[:, None]
+        self._most = np.zeros(len(idf), np.int64)
+        np.maximum.at(self._most, terms[is_filed], occurrences[is_filed])
+        self._keys_before = arrays.bounds_of(self._most)
+        self.postings = _Postings.of(self.keys(terms)[is_filed], np.nonzero(is_filed)[0], self._keys_before[-1])
+        self._weights = np.append(0.0, np.repeat(idf, self._most))
+        self._needed = np.array([hits, _HIT_SHARE * (idf[terms] * is_filed).sum(axis=1)])
+
+    def candidates(self, keys: np.ndarray, goes_on: np.ndarray, radix: int) -> np.ndarray:
+        """Each ``passage * radix + row`` with enough hits in that row of keys and, if its text goes on, in the next."""
+        met, key = self.postings.hits(keys, radix)
+        firsts = np.flatnonzero(arrays.run_starts(met))
+        hits = np.array([np.diff(firsts, append=len(met)), np.add.reduceat(self._weights[key], firsts)])
+        pairs = met[firsts]
+        joined = np.flatnonzero((np.diff(pairs) == 1) & goes_on[pairs[:-1] % radix])
+        hits[:, joined] += hits[:, joined + 1]
+        return pairs[(hits >= self._needed[:, pairs // radix]).all(axis=0)]
+
+    def keys(self, terms: np.ndarray) -> np.ndarray:
+        """For rows of term numbers, the keys of their occurrences, or 0."""
+        terms, occurrences = self._occurrences(terms)
+        return (self._keys_before[terms] + occurrences) * (occurrences <= self._most[terms])
+
+    @staticmethod
+    def _occurrences(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row sorted, and for each of its terms how often it has stood there so far."""
+        ordered, places = np.sort(terms, axis=1), np.arange(terms.shape[1])
+        return ordered, places + 1 - np.maximum.accumulate(places * (np.diff(ordered, prepend=-1) > 0), axis=1)
 
 
 class _Runs:
@@ -150,21 +196,7 @@ class PassageSearch:
         self._terms, _ = cut_rows(term_numbers(hashes.view(np.uint64), space.hashes), bounds, PASSAGE_TERMS, 0)
         self._lengths, self._vectors = np.diff(bounds), sum_rows(space.vectors, self._terms)
         self._runs = _Runs(hashes.view(np.uint64), bounds, settings.seed_terms)
-        self._index, self._hits_needed = self._file_vectors()
-
-    def _file_vectors(self) -> tuple[_Postings, np.ndarray]:
-        """The index, and how many hits in it each passage needs: more where a leak can spare few of its terms."""
-        terms = np.sort(self._terms, axis=1)
-        terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-        terms[self._lengths < self._settings.min_item_terms] = 0
-        impact = np.stack([(self._space.vectors[column] * self._vectors).sum(axis=1) for column in terms.T], axis=1)
-        strongest = np.take_along_axis(terms, np.argsort(np.where(terms > 0, -impact, np.inf), kind="stable"), axis=1)
-        distinct = np.count_nonzero(terms, axis=1)
-        filed = np.minimum(distinct, np.maximum(np.ceil(_FILED_SHARE * distinct), self._settings.min_shared_terms))
-        passage, place = np.nonzero(np.arange(PASSAGE_TERMS) < filed[:, None])
-        spare = np.maximum(self._lengths - self._settings.min_shared_terms, 0)
-        needed = np.maximum(np.maximum(filed - spare, np.ceil(_HIT_SHARE * filed)), np.minimum(filed, _LEAST_HITS))
-        return _Postings.of(strongest[passage, place], passage, len(self._space.hashes)), needed
+        self._index = _RareTerms(self._terms, space.idf, settings)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The confirmed matches in rows of ``(key, text)``."""
@@ -179,7 +211,7 @@ class PassageSearch:
         runs = np.hstack([np.pad(self._runs.find(hashes, bounds, n), (0, 1))[places] for n in self._runs.lengths])
         signed = np.pad(hashes.view(np.int64), (0, 1))
 
-        for half, wanted, shares_run in self._candidates(numbers[places], runs, doc):
+        for half, wanted, shares_run in self._candidates(self._index.keys(numbers[places]), runs, doc):
             region = places[half, :1] + np.arange(-STRIDE, 3 * STRIDE)
             region[(region < bounds[doc[half], None]) | (region >= bounds[doc[half] + 1, None])] = -1
             cosine = self._cosines(wanted, numbers[region[:, STRIDE:-STRIDE]])
@@ -203,14 +235,12 @@ class PassageSearch:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """A few at a time: the first half of a passage, a benchmark passage, and whether the two share a run."""
         goes_on = np.append(doc[1:] == doc[:-1], False)
-        load = np.cumsum(self._index.sizes(halves).sum(axis=1) + self._runs.postings.sizes(runs).sum(axis=1))
+        load = np.cumsum(self._index.postings.sizes(halves).sum(axis=1) + self._runs.postings.sizes(runs).sum(axis=1))
         for first, end in pairwise([*np.flatnonzero(arrays.run_starts(load // _HITS_AT_ONCE)), len(halves)]):
             radix = end - first + 1
-            pairs, hits = self._index.hits(halves[first : end + 1], radix)
-            wanted, half = np.divmod(pairs, radix)
-            hits[:-1] += hits[1:] * ((np.diff(pairs) == 1) & goes_on[first + half[:-1]])
-            by_run, _ = self._runs.postings.hits(runs[first:end], radix)
-            pairs = np.union1d(pairs[(hits >= self._hits_needed[wanted]) & (first + half < end)], by_run)
+            by_terms = self._index.candidates(halves[first : end + 1], goes_on[first:], radix)
+            by_run = arrays.distinct(self._runs.postings.hits(runs[first:end], radix)[0])
+            pairs = arrays.distinct(np.append(by_terms[first + by_terms % radix < end], by_run))
             for start in range(0, len(pairs), _CANDIDATES_AT_ONCE):
                 some = pairs[start : start + _CANDIDATES_AT_ONCE]
                 yield first + some % radix, some // radix, arrays.places_among(some, by_run) >= 0
@@ -221,8 +251,8 @@ class PassageSearch:
         One shared rare term would otherwise be enough to point in an item's direction.
         """
         embedded = passages * (_is_among(passages, self._terms[wanted]) | self._is_common[passages])
-        steps = sum_rows(self._space.vectors, embedded.reshape(-1, _STEP))
-        so_far = np.pad(steps.reshape(len(wanted), -1, steps.shape[1]), ((0, 0), (1, 0), (0, 0))).cumsum(axis=1)
+        steps = (sum_rows(self._space.vectors, step) for step in np.hsplit(embedded, range(0, PASSAGE_TERMS, _STEP)))
+        so_far = np.stack(list(accumulate(steps)), axis=1)
         # The products of these running sums give the length of every stretch, and its product with the item.
         vectors, products = self._vectors[wanted], so_far @ so_far.transpose(0, 2, 1)
         along, squares = (so_far * vectors[:, None]).sum(axis=2), products.diagonal(axis1=1, axis2=2)
@@ -237,14 +267,19 @@ class PassageSearch:
         settings, lengths = self._settings, self._lengths[wanted]
         terms = self._terms[wanted, : lengths.max(initial=0)]
         quoted = longest_common_run(terms, regions) >= np.minimum(lengths, settings.min_run_terms)
-        overlap, least = self._overlaps(terms, regions), min(settings.min_overlap, settings.min_overlap_with_answer)
-        overlap[~quoted & (lengths < settings.min_item_terms)] = 0
+        overlap, least = np.zeros(len(wanted)), min(settings.min_overlap, settings.min_overlap_with_answer)
+        weights = self._space.idf[terms].astype(float)
+        in_any_order = ((weights * _is_among(terms, regions)).sum(axis=1) / weights.sum(axis=1)).round(6)
+        possible = quoted | ((in_any_order >= least) & (lengths >= settings.min_item_terms))
+        overlap[possible] = self._overlaps(terms[possible], regions[possible])
 
         # Where the whole region might do, try each stretch that begins with one of the item's terms.
         open_cases = np.flatnonzero(~quoted & (overlap >= least))
         case, start = np.nonzero(_is_among(regions[open_cases], terms[open_cases]))
-        case, offsets = open_cases[case], np.arange(regions.shape[1]) - start[:, None]
-        stretches = regions[case] * ((offsets >= 0) & (offsets < settings.max_spread * lengths[case, None]))
+        end = np.minimum(start + settings.max_spread * lengths[open_cases[case]], regions.shape[1])
+        is_longest = arrays.run_starts(case) | arrays.run_starts(end)
+        case, places = open_cases[case[is_longest]], np.arange(regions.shape[1])
+        stretches = regions[case] * ((places >= start[is_longest, None]) & (places < end[is_longest, None]))
         shared = heaviest_common_subsequence(terms[case], terms[case] > 0, stretches)
         is_enough = shared >= np.minimum(lengths[case], settings.min_shared_terms)
         overlap[open_cases] = 0
