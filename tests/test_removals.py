@@ -81,13 +81,13 @@ def test_a_piece_that_no_task_holds_searches_only_the_weakened_block(spark, conf
 
 
 def test_a_block_that_no_task_holds_is_updated_across_a_split(spark, configure, watch):
-    # The bridge to vertex 5 goes first. Then the wheel loses two edges, and splits at the third.
-    edges = [(0, 1), (0, 2), (0, 3), (0, 4), (1, 2), (2, 3), (3, 4), (1, 4), (4, 5)]
-    configure(limits.REMOVAL_EDGES.key, 6)
-    configure(limits.SEARCH_EDGES.key, 6)
+    # The bridge to vertex 4 goes first. Then the diamond loses an edge, and splits at the next.
+    edges = [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (3, 4)]
+    configure(limits.REMOVAL_EDGES.key, 4)
+    configure(limits.SEARCH_EDGES.key, 4)
     whole, updates = watch(removals, "block_betweenness"), watch(removals, "betweenness_changes")
     assert_rows(removal_trace(graph_of(spark, edges)), naive.girvan_newman(edges)[0])
-    assert (len(whole), len(updates)) == (1, 3)
+    assert (len(whole), len(updates)) == (1, 2)
 
 
 def test_a_chain_of_ten_thousand_edges_takes_one_round(spark, watch):

@@ -38,7 +38,7 @@ def test_a_bridge_takes_its_paths_along(spark):
     assert_changes(spark, LADDER + LEAVES, (7, 9), lambda vertex: 1)
 
 
-@pytest.mark.parametrize("edges", [LADDER, [(0, 1)]], ids=["a block", "a lone edge"])
+@pytest.mark.parametrize("edges", [[(0, 1), (0, 2), (1, 2), (1, 3), (2, 3)], [(0, 1)]], ids=["a block", "a lone edge"])
 def test_the_top_edge_of_a_component_that_no_task_holds(spark, configure, edges):
     configure(limits.SEARCH_EDGES.key, 0)
     before = naive.betweenness(edges)
