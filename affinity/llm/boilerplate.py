@@ -101,7 +101,7 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
 
 
 def _large_hosts(distinct: Table, settings: Settings) -> Table:
-    """The hosts of several ``slices``, with their ``host_pages``, their ``ranges`` of keys and a fingerprint's ``bits``.
+    """The hosts of several ``slices``, with their ``host_pages``, ``ranges`` of keys and a fingerprint's ``bits``.
 
     There are four fingerprints or more for each byte of HTML, so that about one anchor in 150 is met by chance.
     """

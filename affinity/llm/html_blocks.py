@@ -131,8 +131,8 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1].container
-            self.blocks.append(Block(text, element.tag, 2 * self._link_length > len(text), element.box, *element.region))
+            element, is_link = self._open[-1].container, 2 * self._link_length > len(text)
+            self.blocks.append(Block(text, element.tag, is_link, element.box, *element.region))
         self._pieces, self._link_length = [], 0
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:

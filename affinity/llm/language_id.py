@@ -101,7 +101,8 @@ class LanguageFilter:
         bits = (self.masks[language // 8] >> language % 8 & 1 for language in range(len(self.languages)))
         filters = [np.packbits(own, bitorder="little").tobytes() for own in bits]
         schema = "settings string, languages array<string>, filters array<binary>"
-        spark.createDataFrame([(json.dumps(asdict(self.settings)), self.languages, filters)], schema).write.parquet(path)
+        row = (json.dumps(asdict(self.settings)), self.languages, filters)
+        spark.createDataFrame([row], schema).write.parquet(path)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """One row ``(doc_id, lang_pred, score, margin)`` per input row, from its whole ``text`` alone.
@@ -115,7 +116,7 @@ class LanguageFilter:
         return docs.select("doc_id", found).select("doc_id", "found.*")
 
     def keep(self, docs: DataFrame, languages: Sequence[str], min_score: float = 0.0) -> DataFrame:
-        """The rows, with all their columns, that ``predict`` puts in one of these languages with at least this score."""
+        """The rows, with all their columns, that ``predict`` puts in one of these languages with this score or more."""
         judged = with_whole_row(docs, found=self.identify(docs.sparkSession, "text"))
         is_wanted = F.col("found.lang_pred").isin(*languages) & (F.col("found.score") >= min_score)
         return judged.where(is_wanted).select("row.*")

@@ -56,7 +56,7 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout(), presented: str |
     """One row per input row: ``doc_id``, ``place``, ``leaf``, ``subroot``, ``root``, ``proof`` and its check.
 
     Within a group the leaves ascend by ``doc_id``, and ``place`` counts them from 0. Groups ascend bytewise. A tree of
-    one node is that node. The check is ``folded_root``, the root that the proof leads to, and whether that ``verified``.
+    one node is that node. The check is ``folded_root``, the root that the proof leads to, and whether it ``verified``.
     It starts from the row's own leaf or, if ``presented`` names a struct column, from the fields as they stand there.
 
     A null field differs from an empty one, and a text of any length is hashed whole. The null group comes first and a

@@ -104,7 +104,7 @@ class _Postings:
         return self.bounds[keys + 1] - self.bounds[keys]
 
     def hits(self, keys: np.ndarray, radix: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ascending, each ``passage * radix + row`` where a row of keys meets a passage, and the key that it does by."""
+        """Ascending, each ``passage * radix + row`` where a row of keys meets a passage, and by which key."""
         row, key, _ = arrays.distinct_cells(np.arange(len(keys))[:, None], keys, len(self.bounds))
         sizes = self.sizes(key)
         places = np.repeat(self.bounds[key + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())

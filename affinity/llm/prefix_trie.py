@@ -41,7 +41,7 @@ _PIECE_IDS = 1_024
 class PrefixTrie:
     """The ``nodes`` of a trie, and the ``paths`` of the conversations through it.
 
-    A node has its owner as ``conv_id``, its ``depth``, the owner of its parent as ``parent_conv_id`` (null at the root),
+    A node has its owner as ``conv_id``, its ``depth``, its parent's owner as ``parent_conv_id`` (null at the root),
     the ``n_convs`` that pass through it, the ``n_ends`` that stop there, the ``tokens`` of its last turn and its
     ``n_children``. Over its subtree, itself included, it has ``n_nodes``, the ``n_leaves`` without children, and the
     ``saved_tokens`` of all but one conversation at each node.
@@ -198,7 +198,8 @@ def _prefixes(numbered: Table) -> DataFrame:
         through = "OVER (PARTITION BY conv_id ORDER BY slice ROWS UNBOUNDED PRECEDING)"
         totals = named(is_last="bool_or(is_end)", **{half: f"bit_xor({half})" for half in _HALVES})
         unfinished = steps.groupBy("conv_id", "slice").agg(*totals).where("NOT is_last")
-        carried = unfinished.selectExpr("conv_id", "slice", *(f"bit_xor({h}) {through} AS earlier_{h}" for h in _HALVES))
+        earlier = (f"bit_xor({half}) {through} AS earlier_{half}" for half in _HALVES)
+        carried = unfinished.selectExpr("conv_id", "slice", *earlier)
         carried = store(carried.withColumn("slice", F.col("slice") + 1))
         prefixes = prefixes.join(carried.joinable, ["conv_id", "slice"], "left")
         prefixes = prefixes.withColumns({half: F.expr(f"{half} ^ nvl(earlier_{half}, 0)") for half in _HALVES})

@@ -101,7 +101,8 @@ def test_keeping_and_judging_go_by_the_text(spark, model):
 
 
 def test_odd_rows(spark):
-    training = [*ODD_TEXTS, (1, invented(3, 0, 50), "ru"), (2, invented(4, 0, 50), None), (3, None, "xx"), (4, "1", "no")]
+    training = [*ODD_TEXTS, (1, invented(3, 0, 50), "ru"), (2, invented(4, 0, 50), None)]
+    training += [(3, None, "xx"), (4, "1", "no")]
     model = train_language_filter(documents(spark, training))
     assert model.languages == ("en", "no", "ru")
     rows = [*ODD_TEXTS, (1, "12 + 3 = 😀 ́ —"), (2, "שלום"), (3, f"{prose(0, 500)} {invented(3, 1, 5_000)}")]
