@@ -45,7 +45,7 @@ class Reduced:
         return self._graph.work(self.roots)
 
     def scores(self, share: np.ndarray | int = 0, shares: np.ndarray | int = 1) -> np.ndarray:
-        """Each edge's betweenness, or one of several ``shares`` that add up to it. Both may vary from block to block."""
+        """Each edge's betweenness, or one of several ``shares`` that add up to it. Both may vary by block."""
         dealt = np.ones((2, len(self._graph.degree)), np.int64)
         for row, values in zip(dealt, (share, shares)):
             row[self._ends] = np.broadcast_to(values, self._searched.shape)[self._searched]

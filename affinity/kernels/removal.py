@@ -172,7 +172,7 @@ def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Table:
     """Go on taking a heavy piece apart from where the notes say, as far as the budget allows, and write new notes.
 
-    Parts that have become light are left for ``removals_in_task``. One ``OPEN`` note has the ``work`` of the next search.
+    Parts that are now light are left for ``removals_in_task``. One ``OPEN`` note has the ``work`` of the next search.
     """
     pieces, live, chains = _resume(edges, notes)
     written, spent, turns, known = [], 0, np.zeros(len(edges), np.int64), live[:0]
@@ -208,7 +208,7 @@ def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Tabl
 
 
 def share_in_task(edges: pa.Table, notes: pa.Table) -> pa.Table:
-    """One ``share`` of the ``betweenness`` of those edges whose search ``advance_in_task`` has left to several tasks."""
+    """One ``share`` of the ``betweenness`` of the edges whose search ``advance_in_task`` has left to several tasks."""
     pieces, live, _ = _resume(edges, notes)
     unscored, graph = pieces.unscored(live)
     scores = graph.scores(edges["share"][0].as_py(), edges["shares"][0].as_py())

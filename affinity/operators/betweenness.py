@@ -3,7 +3,7 @@
 A graph is cut into its weighted biconnected blocks, and each is searched by itself. That settles all trees and bridges
 without a search. Within a block, twins, which have the same weight and the same neighbours, are merged into one vertex.
 
-What fits a task is reduced and searched there: many small components share a task, and a costly one goes to several that
+What fits a task is reduced and searched there: small components share a task, and a costly one goes to several that
 each take some of its roots. A larger component is cut into blocks by joins, and only a block that is still too large is
 searched level by level, a bounded batch of roots at a time.
 """
@@ -107,7 +107,7 @@ def _twins(block: DataFrame) -> Table:
 
 
 def _flows(links: DataFrame, classes: Table, path: str) -> Table:
-    """``(src, dst, flow)`` over all pairs of classes. The folder ``batch=n`` holds the flows of the first ``n`` roots."""
+    """``(src, dst, flow)`` over all pairs of classes. The folder ``batch=n`` holds those of the first ``n`` roots."""
     links, roots = store(links), with_position(classes.df, ["vertex"])
     saved = BatchFolders(links.spark, path, links.df.selectExpr("*", "0D AS flow").schema.toNullable().toDDL())
     latest, size = saved.batches()[-1:], max(1, SEARCH_STEPS.of(links.spark) // max(1, links.rows))

@@ -29,13 +29,14 @@ class Intersections:
 
     @classmethod
     def of(cls, lists: Table, sets: Table) -> Intersections:
-        """Intersect the distinct ids in each row's ``itemset``, which its other columns name. ``rows`` counts those ids."""
+        """Intersect the distinct ids in each row's ``itemset``, which its other columns name. ``rows`` counts them."""
         keys = [name for name in lists.df.columns if name != "itemset"]
         listed = lists.like(lists.df.selectExpr(*keys, "size(itemset) AS needed", "explode(itemset) AS id"))
         used = balanced_join(sets.df, store(listed.df.select("id").distinct()), ["id"], "left_semi")
         # These numbers leave a gap after each partition, but a chunk without members has no bitmap.
         numbers = store(used.select("member").distinct().selectExpr("member", "monotonically_increasing_id() number"))
-        placed = balanced_join(used, numbers, ["member"]).selectExpr("id", "number", f"number >> {_CHUNK_BITS} AS chunk")
+        chunk = f"number >> {_CHUNK_BITS} AS chunk"
+        placed = balanced_join(used, numbers, ["member"]).selectExpr("id", "number", chunk)
         filled = named(bits=f"bitmap_construct_agg(number % {2**_CHUNK_BITS})")
         bitmaps = store(placed.repartition("chunk").groupBy("chunk", "id").agg(*filled))
 

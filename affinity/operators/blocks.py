@@ -1,7 +1,7 @@
 """Biconnected blocks: the parts of a graph that stay connected whichever single vertex is taken away.
 
 Blocks meet in cut vertices and form a tree, so a path that leaves a block never comes back to it. Seen from a block,
-each of its vertices stands for all that lie behind it; their number is its weight there. A block of one edge is a bridge.
+each of its vertices stands for all that lie behind it; their number is its weight. A block of one edge is a bridge.
 
 A component that fits a task is divided there. A larger one is divided by joins along a breadth-first tree, in a number
 of jobs that grows with its depth.
@@ -28,7 +28,7 @@ _EDGES_PER_TASK = (50_000, 1_000_000)
 
 
 def weighted_blocks(graph: Graph) -> DataFrame:
-    """``BLOCK_EDGE`` for every edge: its block, named by some vertex of it, and the weights of its ends in that block."""
+    """``BLOCK_EDGE`` for every edge: its block, named by some vertex of it, and the weights of its ends there."""
     spark, limit = graph.edges.spark, SEARCH_EDGES.of(graph.edges.spark)
     fitting = graph.edges.df.where(f"component_edges <= {limit}").select("src", "dst", "component")
     schema = fitting.select("*", *named(block="src", src_weight="0L", dst_weight="0L")).schema.toNullable()
@@ -66,13 +66,14 @@ def cut_vertices(graph: Graph) -> DataFrame:
 def blocks_by_joins(edges: DataFrame) -> DataFrame:
     """``BLOCK_EDGE``, ``block_size`` and ``block_edges`` for the edges of components that are named by a vertex.
 
-    Every vertex but the root stands for the tree edge to its parent, and an edge belongs to the block of its deeper end.
+    Every vertex but the root stands for the tree edge to its parent, and an edge lies in the block of its deeper end.
     """
     roots = edges.selectExpr("component AS vertex").distinct()
     tree = levels(Adjacency.of(edges), roots, parent=("vertex", "min(src)"))
     placed = reduce(Table.union, tree).select("vertex", "struct(distance, vertex, parent)")
     sloped = at_both_ends(edges.select("src", "dst", "component"), store(placed.df), "one", "other")
-    sloped = store(sloped.selectExpr("* EXCEPT (one, other)", "least(one, other) upper", "greatest(one, other) lower")).df
+    ends = ("least(one, other) AS upper", "greatest(one, other) AS lower")
+    sloped = store(sloped.selectExpr("* EXCEPT (one, other)", *ends)).df
 
     subtrees = _subtree_sizes(tree)
     homes = connected_components(_links_along_cycles(sloped, tree), subtrees).select("vertex", "component AS block")

@@ -82,7 +82,7 @@ def credits_by_levels(adjacency: Adjacency, roots: DataFrame) -> DataFrame:
 
 
 def credits_towards(adjacency: Adjacency, found: list[Table], demands: Table) -> DataFrame:
-    """Like ``credits_by_levels``, for ``levels`` already found. Only some of their rows have a ``mass``, the demands."""
+    """Like ``credits_by_levels``, for ``levels`` already found. The demands are those rows with a ``mass``."""
     demands, *found = (table.select("*", "path_count AS arriving") for table in (demands, *found))
     return _pass_back(adjacency, found, [demands.where(f"distance = {distance}") for distance in range(len(found))])
 

@@ -206,7 +206,7 @@ def _remove_in_rounds(pieces: _Pieces, log: _Log, steps: int) -> None:
 
 
 def _shared_scores(edges: DataFrame, notes: DataFrame, costly: Table, work: float) -> DataFrame:
-    """``(piece, src, dst, betweenness)`` for the unscored blocks of the costly pieces, each searched by several tasks."""
+    """``(piece, src, dst, betweenness)`` for the unscored blocks of costly pieces, each searched by several tasks."""
     alone = max(1, REMOVAL_ARCS.of(costly.spark))
     least, most = (alone * share for share in _SHARE_OF_SEARCH)
     tasks = task_count(costly.spark, work, least, max(most, REMOVAL_ARCS.default))

@@ -95,7 +95,8 @@ def probing_members(grown: Table, popularity: Table, min_shared: int) -> DataFra
     marked = rated.like(rated.df.join(suffixes.joinable, ["id", "member"], "left"))
     by_new = "sum(IF(is_new, holders, 0)) <= sum(IF(in_suffix, 0, holders))"
     choices = marked.aggregate("id", by_new=by_new, size="count(*)").where(f"size >= {min_shared}")
-    return balanced_join(marked.df, choices, ["id"]).where("IF(by_new, is_new, in_suffix IS NULL)").select("id", "member")
+    chosen = balanced_join(marked.df, choices, ["id"]).where("IF(by_new, is_new, in_suffix IS NULL)")
+    return chosen.select("id", "member")
 
 
 @tidy

@@ -70,7 +70,7 @@ class LookupTable:
         return self._totals(self._scan([f"{folder.name}/rows" for folder in self._folders(self.next_batch())]))
 
     def look_up(self, keys: Table, before: int) -> DataFrame:
-        """The rows for the keys in a table, as they stood before a batch: the next one, or the last if it is repeated."""
+        """The rows for the keys in a table, as they stood before a batch: the next one, or the last if repeated."""
         wanted, folders = keys.derive(keys.df.select(self._key).distinct()), self._folders(before)
         whole = [f"{folder.name}/rows" for folder in folders if folder.files == 1]
         rows = self._scan(whole + self._files_with(wanted, [folder for folder in folders if folder.files > 1]))

@@ -116,7 +116,7 @@ class BundleSupportStream(_HistoryStream):
 class UserGraphStream(_HistoryStream):
     """``(src, dst)``: each pair of users, appended once when they come to share ``min_shared`` businesses.
 
-    A new edge rests on a new visit, so two untouched users are never paired. Visits are kept by business as well, and so
+    A new edge rests on a new visit, so two untouched users are never paired. Visits are kept by business too, and so
     is their number, from which a user's partners are sought where the fewest others have been.
     """
 
@@ -124,7 +124,8 @@ class UserGraphStream(_HistoryStream):
         super().__init__(spark, path)
         self._edges = AppendTable(spark, f"{path}/edges", "src string, dst string", expire=True)
         self._visitors = LookupTable(spark, f"{path}/by_business", "member string, id string", "member")
-        self._popularity = LookupTable(spark, f"{path}/popularity", "member string, holders bigint", "member", "holders")
+        counts = "member string, holders bigint"
+        self._popularity = LookupTable(spark, f"{path}/popularity", counts, "member", summed="holders")
         self._history += [self._visitors, self._popularity]
         self._min_shared = min_shared
 

@@ -22,7 +22,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 @contextmanager
 def stage_figures(spark: SparkSession, figure: str) -> Iterator[list[int]]:
-    """Gives a list that, after the block, holds one of Spark's figures, such as ``inputBytes``, for each of its stages."""
+    """Gives a list that, after the block, holds one of Spark's figures, such as ``inputBytes``, for each stage."""
     context, group, figures = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

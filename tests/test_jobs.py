@@ -194,7 +194,8 @@ def test_each_state_s_export_feeds_the_other_jobs(spark, run, written, tmp_path)
     states = ["NV", "nv", "NV ", "", "a/{b,c}*é"]
     businesses = [json.dumps({"business_id": "a", "state": state}) for state in states * 2]
     businesses += ['{"business_id":"b","state":"AZ"}', '{"business_id":"c","state":null}']
-    reviews = [review("#u 1", "a", stars) for stars in (2, 4.5, 7, "5")] + [review("u2", "b", [5]), review("u2", "c", 3)]
+    reviews = [review("#u 1", "a", stars) for stars in (2, 4.5, 7, "5")]
+    reviews += [review("u2", "b", [5]), review("u2", "c", 3)]
     reviews += [review(user, "a", 3) for user in ("", "user_id", "x,y", 'x"y', "x\n", "x\r")] + ["{"]
     result, out = run("export", reviews, businesses, ...), str(tmp_path / "out")
     assert_rows(result.rows, [*((state, "#u 1", "a", 4, 4.5) for state in states), ("AZ", "u2", "b", 1, None)])
@@ -226,7 +227,8 @@ def test_newcomers_get_the_factors_that_fit_their_ratings_best(spark, run, tmp_p
     for _ in range(2):
         result = run("update-model", tmp_path / "model", delivery, ...)
     expected = {(kind, id_): ("kept", *rest) for kind, id_, *rest in saved}
-    expected |= {("user", "a"): ("added", 2, best_fit(a=5, b=1)), ("business", "z"): ("added", 2, best_fit(u1=4, u2=2.5))}
+    expected |= {("user", "a"): ("added", 2, best_fit(a=5, b=1))}
+    expected |= {("business", "z"): ("added", 2, best_fit(u1=4, u2=2.5))}
     expected |= dict.fromkeys([("user", "u9"), ("business", "y")], ("waiting", 0, None))
     assert {row[:2]: row[2:] for row in result.rows.collect()} == expected and result.rejected_lines == 1
     pairs = spark.createDataFrame([("a", "z"), ("u9", "a")], "user_id string, business_id string")

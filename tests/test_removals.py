@@ -43,7 +43,8 @@ def test_a_costly_search_is_shared_and_covers_only_the_weakened_block(spark, con
         scores = share(*arguments)
         searched.append(len(scores.collect()))
         plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-        assert plan.count("Exchange shufflepartitionidpassthrough") == 2 and plan.count("Exchange hashpartitioning") == 1
+        assert plan.count("Exchange shufflepartitionidpassthrough") == 2
+        assert plan.count("Exchange hashpartitioning") == 1
         return scores
 
     configure(limits.REMOVAL_EDGES.key, len(WHEELS) - 3)
@@ -73,7 +74,7 @@ def test_a_stopped_run_goes_on_from_its_log(spark, configure, watch, tmp_path):
 def test_a_piece_that_no_task_holds_searches_only_the_weakened_block(spark, configure, monkeypatch, most_wear, sizes):
     monkeypatch.setattr(removals, "MOST_WEAR", most_wear)
     searched, search = [], removals.block_betweenness
-    monkeypatch.setattr(removals, "block_betweenness", lambda *given: searched.append(given[0].count()) or search(*given))
+    monkeypatch.setattr(removals, "block_betweenness", lambda *it: searched.append(it[0].count()) or search(*it))
     configure(limits.REMOVAL_EDGES.key, 6)
     configure(limits.SEARCH_EDGES.key, 12)
     assert_rows(removal_trace(graph_of(spark, WHEELS)), naive.girvan_newman(WHEELS)[0])
