@@ -103,21 +103,45 @@ class Searcher:
         """Per edge, the roots' credits from ``src`` to ``dst`` and back; if ``squared``, their squares as well."""
         sums = np.zeros((1 + squared, len(self.tails)))
         for sweep in self.sweeps(roots):
-            sizes = self._piece_size[sweep.roots]
-            shift = np.repeat(self._piece_end[sweep.roots] - sweep.ends, sizes)
-            vertex = self._by_piece[shift + np.arange(len(shift))]
-            credit_per_path = np.repeat(self._mass[sweep.roots], sizes) * self._mass[vertex] / sweep.paths
-            copies = self._copies[vertex]
-            for arcs, parents, children in reversed(sweep.levels):
-                passed_on = credit_per_path[children] * copies[children]
-                np.add.at(credit_per_path, parents, passed_on)
-                share = passed_on * sweep.paths[parents]
-                np.add.at(sums[0], arcs, share)
+            for level, share in self._passed_back(sweep, self._mass[sweep.roots]):
+                np.add.at(sums[0], level.arcs, share)
                 if squared:
-                    np.add.at(sums[1], arcs, share * share)
-        in_edge_order = np.empty_like(sums)
-        in_edge_order[:, self._origin] = sums
-        return in_edge_order.reshape(2 * len(sums), len(self.tails) // 2)
+                    np.add.at(sums[1], level.arcs, share * share)
+        return self._in_edge_order(sums)
+
+    def loads(self, times: np.ndarray) -> np.ndarray:
+        """Three figures for either direction of each edge, if one copy of every vertex is a root so many ``times``.
+
+        They are the credits of all roots but the arc's own tail, the squares of those, and the tail's credit once.
+        """
+        sums = np.zeros((3, len(self.tails)))
+        for sweep in self.sweeps(np.flatnonzero(times * self.degree)):
+            slot_times = np.repeat(times[sweep.roots], self._piece_size[sweep.roots])
+            for level, share in self._passed_back(sweep, np.ones(len(sweep.roots))):
+                if level is sweep.levels[0]:
+                    sums[2, level.arcs] = share
+                else:
+                    repeated = share * slot_times[level.parents]
+                    np.add.at(sums[0], level.arcs, repeated)
+                    np.add.at(sums[1], level.arcs, repeated * share)
+        return self._in_edge_order(sums).reshape(3, 2, len(self.tails) // 2)
+
+    def _passed_back(self, sweep: Sweep, root_mass: np.ndarray) -> Iterator[tuple[Level, np.ndarray]]:
+        """Each level, deepest first, with the credit of each of its steps."""
+        sizes = self._piece_size[sweep.roots]
+        shift = np.repeat(self._piece_end[sweep.roots] - sweep.ends, sizes)
+        vertex = self._by_piece[shift + np.arange(len(shift))]
+        credit_per_path, copies = np.repeat(root_mass, sizes) * self._mass[vertex] / sweep.paths, self._copies[vertex]
+        for level in reversed(sweep.levels):
+            passed_on = credit_per_path[level.children] * copies[level.children]
+            np.add.at(credit_per_path, level.parents, passed_on)
+            yield level, passed_on * sweep.paths[level.parents]
+
+    def _in_edge_order(self, sums: np.ndarray) -> np.ndarray:
+        """Rows over all arcs as twice as many rows over the edges: from ``src`` to ``dst``, and back."""
+        ordered = np.empty_like(sums)
+        ordered[:, self._origin] = sums
+        return ordered.reshape(2 * len(sums), len(self.tails) // 2)
 
     def flows(self, sweep: Sweep, demands: np.ndarray) -> np.ndarray:
         """What each edge carries if every slot's demand is spread over its shortest paths. Copies are not allowed."""

@@ -23,6 +23,7 @@ class Reduced:
         weight, degree = np.zeros(len(vertices)), np.bincount(ends.ravel())
         weight[ends] = weights
         firsts, twin = renumbered(_first_twins(ends, weight))
+        self._vertices, self._twin, self._weights = ends, twin, weights
         copies, weight, degree, ends = np.bincount(twin), weight[firsts], degree[firsts], np.sort(twin[ends], axis=0)
 
         # An edge between twins carries only their own pair, and so does a bridge. Twins without an edge between them
@@ -30,6 +31,7 @@ class Reduced:
         is_inner = ends[0] == ends[1]
         detour = (copies - 1) * weight**2 / degree
         detour[ends[0, is_inner]] = 0
+        self._copies, self._to_twins = copies, detour / weight
         self._searched = ~is_inner & (degree[ends[0]] > 1)
         self._known = np.where(self._searched, detour[ends].sum(axis=0), weights.prod(axis=0))
 
@@ -46,14 +48,57 @@ class Reduced:
 
     def scores(self, share: np.ndarray | int = 0, shares: np.ndarray | int = 1) -> np.ndarray:
         """Each edge's betweenness, or one of several ``shares`` that add up to it. Both may vary by block."""
+        flows = self._graph.credits(self._share_of(self.roots, self._graph.slot[self.roots], share, shares))
+        scores = self._known * (share == 0)
+        scores[self._searched] += (flows.sum(axis=0) / 2)[self._link] / self._parallel
+        return scores
+
+    def origins(self, behind: np.ndarray) -> np.ndarray:
+        """Those of the ``roots`` that ``loads`` searches from."""
+        return self.roots[self._behind_classes(behind)[self.roots] > 0]
+
+    def loads(self, behind: np.ndarray, share: np.ndarray | int = 0, shares: np.ndarray | int = 1) -> np.ndarray:
+        """Each edge's credits forward and backward, and the squares of the single roots' parts, as three rows.
+
+        ``behind`` is the number of chosen roots that each end of an edge stands for. Shares are those of ``scores``.
+        """
+        together, origins = self._behind_classes(behind), self.origins(behind)
+        dealt, times = self._share_of(origins, self._ranks(origins), share, shares), np.zeros(len(together))
+        times[dealt] = together[dealt]
+        tails = self._twin[self._vertices]
+        heads, flows = tails[::-1], np.zeros((3, *tails.shape))
+        direction = (tails > heads)[:, self._searched].astype(np.int64)
+        flows[:, :, self._searched] = self._graph.loads(times)[:, direction, self._link]
+        onward, squares, outset = flows
+
+        # Whoever searches from a class also counts the paths between its twins. What needs no search is in share 0.
+        own = behind * np.where(self._searched, times[tails] > 0, share == 0)
+        direct = np.where(self._searched, outset / self._copies[heads] + self._to_twins[tails], self._weights[::-1])
+        at_twins = np.maximum(times[heads] - behind[::-1], 0)
+        last_step = (self._to_twins / np.maximum(self._copies - 1, 1))[heads]
+        parallel = self._copies[tails].prod(axis=0, dtype=float)
+        credits = onward / parallel + own * direct + at_twins * last_step
+        return np.vstack([credits, (squares / parallel**2 + own * direct**2 + at_twins * last_step**2).sum(axis=0)])
+
+    def _behind_classes(self, behind: np.ndarray) -> np.ndarray:
+        per_vertex = np.zeros(len(self._twin))
+        per_vertex[self._vertices] = behind
+        return np.bincount(self._twin, per_vertex)
+
+    def _ranks(self, roots: np.ndarray) -> np.ndarray:
+        """The place of each of some ascending roots among those of its block, whose vertices are numbered in a row."""
+        pieces = self._graph.piece[roots]
+        return np.arange(len(roots)) - np.searchsorted(pieces, pieces)
+
+    def _share_of(
+        self, roots: np.ndarray, places: np.ndarray, share: np.ndarray | int, shares: np.ndarray | int
+    ) -> np.ndarray:
+        """The roots that fall to this share by their places, which must not depend on a task's other blocks."""
         dealt = np.ones((2, len(self._graph.degree)), np.int64)
         for row, values in zip(dealt, (share, shares)):
             row[self._ends] = np.broadcast_to(values, self._searched.shape)[self._searched]
-        own, among = dealt[:, self.roots]
-        flows = self._graph.credits(self.roots[self._graph.slot[self.roots] % among == own]).sum(axis=0) / 2
-        scores = self._known * (share == 0)
-        scores[self._searched] += flows[self._link] / self._parallel
-        return scores
+        own, among = dealt[:, roots]
+        return roots[places % among == own]
 
 
 def _apart(ends: np.ndarray, part: np.ndarray) -> np.ndarray:
@@ -84,11 +129,25 @@ def scores_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     What is given as a block is first cut into true ones, so it may be a whole component.
     """
     if edges := task_table(batches):
-        _, src, dst = number_vertices(edges)
-        ends = _apart(np.array([src, dst]), edges["block"].combine_chunks().dictionary_encode().indices.to_numpy())
-        weights, dealt = (
-            np.array([edges[name].to_numpy() for name in names])
-            for names in (("src_weight", "dst_weight"), ("share", "shares"))
-        )
-        scores = Reduced(ends, *find_blocks(ends, weights)).scores(*dealt)
+        ends, weights = _ends_by_block(edges), _rows(edges, "src_weight", "dst_weight")
+        scores = Reduced(ends, *find_blocks(ends, weights)).scores(*_rows(edges, "share", "shares"))
         yield from edges.select(["src", "dst", "component"]).append_column("betweenness", [scores]).to_batches()
+
+
+def loads_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``scores_in_task``, for the ``Reduced.loads`` of the ``src_roots`` and ``dst_roots`` behind the ends."""
+    if edges := task_table(batches):
+        ends = _ends_by_block(edges)
+        _, behind = find_blocks(ends, _rows(edges, "src_roots", "dst_roots"))
+        reduced = Reduced(ends, *find_blocks(ends, _rows(edges, "src_weight", "dst_weight")))
+        loads = dict(zip(("forward", "backward", "squares"), reduced.loads(behind, *_rows(edges, "share", "shares"))))
+        yield from pa.table({name: edges[name] for name in ("src", "dst", "component")} | loads).to_batches()
+
+
+def _ends_by_block(edges: pa.Table) -> np.ndarray:
+    _, src, dst = number_vertices(edges)
+    return _apart(np.array([src, dst]), edges["block"].combine_chunks().dictionary_encode().indices.to_numpy())
+
+
+def _rows(edges: pa.Table, *names: str) -> np.ndarray:
+    return np.array([edges[name].to_numpy() for name in names])

@@ -9,6 +9,7 @@ searched level by level, a bounded batch of roots at a time.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,11 +63,16 @@ def block_betweenness(blocks: DataFrame, progress: str | None = None) -> DataFra
     return scores
 
 
-def _in_tasks(blocks: Table, work: float) -> DataFrame:
+def dealt_blocks(blocks: Table, work: float, searches: str, columns: Sequence[str]) -> DataFrame:
+    """Partition blocks that take so many ``searches`` each. A costly one is copied, once for each of its ``shares``."""
     tasks = max(task_count(blocks.spark, work, *WORK_PER_TASK), math.ceil(blocks.rows / EDGES_PER_TASK))
-    shares = f"least(ceil(double(block_size) * block_edges / {max(work, 1) / tasks}D), {tasks})"
-    copied = blocks.df.selectExpr(*BLOCK_EDGE, f"{shares} AS shares", f"explode(sequence(0, {shares} - 1)) AS share")
-    dealt = copied.repartitionById(tasks, F.expr(f"int(pmod(hash(block) + share, {tasks}))"))
+    shares = f"least(ceil(double({searches}) * block_edges / {max(work, 1) / tasks}D), {tasks})"
+    copied = blocks.df.selectExpr(*columns, f"{shares} AS shares", f"explode(sequence(0, {shares} - 1)) AS share")
+    return copied.repartitionById(tasks, F.expr(f"int(pmod(hash(block) + share, {tasks}))"))
+
+
+def _in_tasks(blocks: Table, work: float) -> DataFrame:
+    dealt = dealt_blocks(blocks, work, "block_size", BLOCK_EDGE)
     schema = blocks.df.selectExpr(*BLOCK_EDGE[:3], "0D AS betweenness").schema.toNullable()
     return dealt.mapInArrow(scores_in_task, schema).groupBy(*BLOCK_EDGE[:3]).agg(*named(betweenness="sum(betweenness)"))
 
@@ -74,7 +80,7 @@ def _in_tasks(blocks: Table, work: float) -> DataFrame:
 @tidy
 def _by_levels(block: DataFrame, progress: str | None) -> DataFrame:
     """The scores of one block of any size, from the flows between its classes of twins."""
-    twins = _twins(block)
+    twins = twin_classes(block)
     marked = at_both_ends(block, twins.select("vertex", "struct(twin, copies, detour)"), "one", "other")
     marked = marked.selectExpr("*", "least(one.twin, other.twin) AS low", "greatest(one.twin, other.twin) AS high")
     marked = store(marked, name=table_fingerprint("src", "dst", "src_weight", "dst_weight"))
@@ -89,7 +95,7 @@ def _by_levels(block: DataFrame, progress: str | None) -> DataFrame:
     return store(balanced_join(marked.df, flows, ["low", "high"], "left").selectExpr(*BLOCK_EDGE[:3], score)).df
 
 
-def _twins(block: DataFrame) -> Table:
+def twin_classes(block: DataFrame) -> Table:
     """Each ``vertex`` with its ``weight``, the smallest of its twins as ``twin``, and their number as ``copies``.
 
     Twins are either all ``linked`` or none of them are. In the second case they reach each other over every neighbour

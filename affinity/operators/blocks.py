@@ -63,9 +63,11 @@ def cut_vertices(graph: Graph) -> DataFrame:
 
 
 @tidy
-def blocks_by_joins(edges: DataFrame) -> DataFrame:
+def blocks_by_joins(edges: DataFrame, chosen: Table | None = None) -> DataFrame:
     """``BLOCK_EDGE``, ``block_size`` and ``block_edges`` for the edges of components that are named by a vertex.
 
+    If a table lists a distinct ``vertex`` as ``chosen``, ``src_roots`` and ``dst_roots`` count those behind each end.
+
     Every vertex but the root stands for the tree edge to its parent, and an edge lies in the block of its deeper end.
     """
     roots = edges.selectExpr("component AS vertex").distinct()
@@ -75,35 +77,44 @@ def blocks_by_joins(edges: DataFrame) -> DataFrame:
     ends = ("least(one, other) AS upper", "greatest(one, other) AS lower")
     sloped = store(sloped.selectExpr("* EXCEPT (one, other)", *ends)).df
 
-    subtrees = _subtree_sizes(tree)
+    counted = ["weight"] if chosen is None else ["weight", "roots"]
+    whole = _subtree_sizes(tree, chosen)
+    subtrees = whole.where("vertex != root")
     homes = connected_components(_links_along_cycles(sloped, tree), subtrees).select("vertex", "component AS block")
     # A tree edge gives its subtree to its lower end and takes it from its upper one. That leaves a block's top vertex
     # short of all that lies below it in the block, and the rest of the component is its weight.
-    amounts = "stack(2, vertex, below, parent, -below) AS (vertex, amount)"
-    balances = balanced_join(subtrees, homes, ["vertex"]).selectExpr("root", "block", amounts)
-    balances = store(balances.groupBy("root", "block", "vertex").agg(*named(balance="sum(amount)")))
-    sizes = store(subtrees.groupBy("root").agg(*named(size="count(*) + 1")))
-    weights = balanced_join(balances.df, sizes, ["root"]).selectExpr("block", "vertex", "pmod(balance, size) weight")
-    weights = balances.derive(weights)
+    signs = "stack(2, vertex, 1, parent, -1) AS (vertex, sign)"
+    signed = balanced_join(subtrees, homes, ["vertex"]).selectExpr("root", "block", signs, *counted)
+    sums = named(**{name: f"sum(sign * {name})" for name in counted})
+    balances = store(signed.groupBy("root", "block", "vertex").agg(*sums))
+    totals = store(whole.where("vertex = root").selectExpr("root", f"struct({', '.join(counted)}) AS total"))
+    behind = (f"{name} + IF(weight < 0, total.{name}, 0) AS {name}" for name in counted)
+    weights = balances.derive(balanced_join(balances.df, totals, ["root"]).selectExpr("block", "vertex", *behind))
 
     blocks = store(balanced_join(sloped.selectExpr(*BLOCK_EDGE[:3], "lower.vertex"), homes, ["vertex"]))
     extents = blocks.df.groupBy("block").agg(*named(block_size="count(DISTINCT vertex) + 1", block_edges="count(*)"))
     described = balanced_join(blocks.df, store(extents), ["block"])
     for end in ("src", "dst"):
-        at_end = weights.select("block", f"vertex AS {end}", f"weight AS {end}_weight")
+        at_end = weights.select("block", f"vertex AS {end}", *(f"{name} AS {end}_{name}" for name in counted))
         described = balanced_join(described, at_end, ["block", end], keys_from=blocks.df)
-    return store(described.select(*BLOCK_EDGE, "block_size", "block_edges")).df
+    at_ends = (f"{end}_{name}" for name in counted for end in ("src", "dst"))
+    return store(described.select(*BLOCK_EDGE[:4], *at_ends, "block_size", "block_edges")).df
 
 
 @tidy
-def _subtree_sizes(tree: list[Table]) -> DataFrame:
-    """``(root, vertex, parent, below)`` for all but the roots, where ``below`` counts the vertex and its descendants."""
+def _subtree_sizes(tree: list[Table], chosen: Table | None) -> DataFrame:
+    """``(root, vertex, parent)`` with the vertices of its subtree as ``weight``, and any chosen ones as ``roots``."""
     sized = []
-    for level in reversed(tree[1:]):
-        counts = level.df.selectExpr("root", "vertex", "parent", "1L AS below")
+    for level in reversed(tree):
+        counts = level.df.selectExpr("root", "vertex", "parent", "1L AS weight")
+        if chosen is not None:
+            marked = counts.join(chosen.select("vertex", "1L AS roots").joinable, "vertex", "left")
+            counts = marked.selectExpr(*counts.columns, "nvl(roots, 0) AS roots")
         if sized:
-            counts = counts.union(sized[-1].selectExpr("root", "parent", "NULL", "below"))
-            counts = store(counts.groupBy("root", "vertex").agg(*named(parent="max(parent)", below="sum(below)"))).df
+            measures = counts.columns[3:]
+            sums = named(parent="max(parent)", **{name: f"sum({name})" for name in measures})
+            counts = counts.union(sized[-1].selectExpr("root", "parent", "NULL", *measures))
+            counts = store(counts.groupBy("root", "vertex").agg(*sums)).df
         sized.append(counts)
     return store(reduce(DataFrame.union, sized)).df
 

@@ -2,7 +2,8 @@
 
 Searches are independent per root and never leave a component. Components that fit a task are dealt out to tasks:
 many small ones share a task, and a costly one goes to several tasks that each take some of its roots. Larger
-components are searched level by level with joins (``frontier``), a bounded batch of roots at a time.
+components are searched level by level with joins (``frontier``), a bounded batch of roots at a time. The credits of
+many roots are found on a reduced graph (``credits``).
 
 ``roots`` is a DataFrame with a ``vertex`` column; ``None`` means every vertex.
 """
@@ -19,10 +20,11 @@ from affinity.functions.expressions import named, score_key
 from affinity.functions.hashing import uniform_hash
 from affinity.kernels.brandes import credits_in_task, paths_in_task
 from affinity.operators.betweenness import EDGES_PER_TASK, WORK_PER_TASK, edge_betweenness
+from affinity.operators.credits import reduced_loads
 from affinity.operators.frontier import Adjacency, breadth_first, credits_by_levels, root_rows
 from affinity.operators.graph import Graph
 from affinity.operators.rerouting import betweenness_changes
-from affinity.plans.limits import SEARCH_EDGES, SEARCH_STEPS
+from affinity.plans.limits import SEARCH_EDGES, SEARCH_STEPS, UNREDUCED_ROOTS
 from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join, task_count
 from affinity.plans.stored import store
@@ -93,6 +95,16 @@ class _Search:
     @tidy
     def loads(self) -> DataFrame:
         """Every edge with its credits ``forward`` and ``backward``, and the sum of ``squares`` of each root's part."""
+        if self.work <= UNREDUCED_ROOTS.of(self.roots.sparkSession) * self.graph.edges.rows:
+            return self.unreduced_loads()
+        marks = self.graph.vertices.derive(self.roots.select(*_EDGE[2:]).distinct())
+        loads = reduced_loads(self.graph.edges.like(self.edges), self.roots)
+        marked = balanced_join(loads, marks, ["component"], keys_from=self.graph.edges.df)
+        return marked.select(*_EDGE, "forward", "backward", "squares")
+
+    @tidy
+    def unreduced_loads(self) -> DataFrame:
+        """The ``loads``, by one search from each root."""
         dealt = self.dealt_to_tasks()
         in_tasks = _summed(dealt.mapInArrow(credits_in_task, dealt.selectExpr(*_UNLOADED).schema.toNullable()))
         totals, unloaded = None, self.edges.where(f"component_edges > {self._limit}").selectExpr(*_UNLOADED)
@@ -194,7 +206,7 @@ def remove_top_edge(graph: Graph) -> DataFrame:
     else:
         whole = _Search.of(graph, None)
         cut = replace(whole, roots=whole.roots.where(affected), edges=whole.edges.where(affected & ~is_removed))
-        after, changed = cut.loads().selectExpr("src", "dst", f"{_BETWEENNESS} AS changed"), "changed"
+        after, changed = cut.unreduced_loads().selectExpr("src", "dst", f"{_BETWEENNESS} AS changed"), "changed"
     return (
         before.df.join(after, ["src", "dst"], "left")
         .withColumn("is_removed", is_removed)

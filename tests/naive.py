@@ -120,6 +120,20 @@ def credits(edges, roots=None) -> dict[tuple, Fraction]:
     return dict(totals)
 
 
+def loads(edges, roots) -> list[tuple]:
+    """Each edge with its credits forward and backward, and the sum of the squares of the single roots' parts."""
+    parts = defaultdict(Fraction)
+    for (root, _), paths in all_shortest_paths(edges).items():
+        for path in paths if root in roots else []:
+            for step in zip(path, path[1:]):
+                parts[root, step] += Fraction(1, len(paths))
+    rows = []
+    for a, b in edges:
+        forward, backward = ([parts[root, step] for root in roots] for step in ((a, b), (b, a)))
+        rows.append((a, b, float(sum(forward)), float(sum(backward)), float(sum(n * n for n in forward + backward))))
+    return rows
+
+
 def betweenness(edges) -> dict[tuple, Fraction]:
     return {step: credit for step, credit in credits(edges).items() if step[0] < step[1]}
 

@@ -102,6 +102,30 @@ def test_peeled_vertices_and_twins_are_no_roots(edges, roots):
     assert len(reduction.Reduced(ends, *blocks.find_blocks(ends, np.ones(ends.shape))).roots) == roots
 
 
+@settings(repeatable, max_examples=300)
+@given(graphs() | graphs_with_twins(), st.integers(1, 3), st.data())
+def test_the_shares_of_a_reduced_graph_add_up_to_the_loads_of_any_roots(edges, shares, data):
+    roots = {vertex for vertex in sorted(naive.components(edges)) if data.draw(st.booleans())}
+    names = "src dst component block src_weight dst_weight src_roots dst_roots share shares".split()
+    totals = np.zeros((len(edges), 3))
+    for share in range(shares):
+        rows = [(a, b, 0, 0, 1, 1, int(a in roots), int(b in roots), share, shares) for a, b in edges]
+        # Each share lies in a task with other company: a ring that has as many roots as the share's number.
+        ring = [(~a, ~b, 1, 1, 1, 1, int(a < share), int(b < share), 0, 1) for a, b in enumerate([1, 2, 3, 4, 0])]
+        found = run(reduction.loads_in_task, ring + rows, *names)[len(ring) :]
+        totals += [(row["forward"], row["backward"], row["squares"]) for row in found]
+    assert_rows([(*edge, *loads) for edge, loads in zip(edges, totals.tolist())], naive.loads(edges, roots))
+
+
+def test_roots_behind_one_vertex_or_its_twins_are_one_search():
+    ring_with_tails = [(n, (n + 1) % 7) for n in range(7)] + [(n - 7, n) for n in range(7, 200)]
+    ends = np.array(ring_with_tails + list(product(range(200, 220), range(220, 260)))).T
+    is_root = np.where(ends < 200, ends % 7 < 2, ends >= 230)
+    reduced = reduction.Reduced(ends, *blocks.find_blocks(ends, np.ones(ends.shape)))
+    assert len(np.unique(ends[is_root])) == 88
+    assert len(reduced.origins(blocks.find_blocks(ends, is_root)[1])) == 3
+
+
 def test_a_removal_searches_only_its_own_block_again(monkeypatch):
     # Four rings of different lengths meet in vertex 0. The longest loses the first edge.
     rings = [[0, *range(100 * length, 101 * length - 1), 0] for length in (5, 6, 7, 20)]
