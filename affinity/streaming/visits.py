@@ -73,44 +73,56 @@ class _HistoryStream(StreamJob):
 
 
 class BundleSupportStream(_HistoryStream):
-    """``(bundle_id, support)`` for fixed bundles, updated by bundle.
+    """``(bundle_id, support)`` for fixed bundles with distinct ids, updated by bundle.
 
-    A batch looks only at the bundles that hold a newly visited business, and only in the baskets that it touches.
+    Each bundle is filed under one of its businesses, as rare a one as the first batch can tell, and no basket without
+    that business can hold it. A later batch thus fetches only the bundles filed under the baskets that it touches, and
+    writes only what supports gain. Its cost does not grow with the number of bundles, even if all of them list a
+    landmark.
     """
 
     def __init__(self, spark: SparkSession, path: str, bundles: DataFrame):
         super().__init__(spark, path)
-        schema = "bundle_id bigint, support bigint"
-        self._table = KeyedTable(spark, f"{path}/supports", schema, ["bundle_id"], expire=True)
+        supports, filed = "bundle_id bigint, support bigint", "member string, bundle_id bigint, itemset array<string>"
+        self._supports = LookupTable(spark, f"{path}/supports", supports, "bundle_id", summed="support")
+        self._filed = LookupTable(spark, f"{path}/bundles", filed, "member")
+        self._history += [self._supports, self._filed]
         self._bundles = as_itemsets(bundles.select("bundle_id", "business_ids"), "business_ids")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         touched, new = self._touched(rows, batch)
-        self._baskets.append(new, batch)
-        baskets, new = touched.select("member AS id", "id AS member"), new.select("member AS id", "id AS basket")
+        steps = [partial(self._baskets.append, new, batch), partial(self._count, touched, new, batch)]
         if not batch:
-            self._table.upsert(itemset_support(self._bundles, baskets).drop("itemset"), batch)
+            steps.append(partial(self._file_bundles, touched))
+        concurrently(new.spark, *steps)
+
+    def read(self) -> DataFrame:
+        if self._supports.next_batch() == 0:
+            return self._bundles.selectExpr("bundle_id", "0L AS support")
+        return self._supports.read()
+
+    def _file_bundles(self, visits: Table) -> None:
+        """File each bundle under the business with the fewest visitors and bundles. The choice affects no result."""
+        listed = self._bundles.selectExpr("bundle_id", "posexplode(itemset) AS (place, member)", "itemset")
+        mentions = store(listed.select("member").union(visits.df.select("member")).groupBy("member").count())
+        once = listed.selectExpr("bundle_id", "member", "IF(place = 0, itemset, NULL) AS itemset")
+        rarest = named(member="min_by(member, (count, member))", itemset="max(itemset)")
+        self._filed.append(store(balanced_join(once, mentions, ["member"]).groupBy("bundle_id").agg(*rarest)), 0)
+
+    def _count(self, touched: Table, new: Table, batch: int) -> None:
+        baskets = touched.select("member AS id", "id AS member")
+        if not batch:
+            self._supports.append(store(itemset_support(self._bundles, baskets).drop("itemset")), batch)
             return
-        listed = self._bundles.selectExpr("bundle_id", "explode(itemset) AS id")
-        affected = store(balanced_join(listed, new.derive(new.df.select("id").distinct()), ["id"], "left_semi"))
-        held = store(containing_baskets(self._bundles.join(affected.joinable, "bundle_id", "left_semi"), baskets))
+        held = containing_baskets(self._filed.look_up(touched, before=1).drop("member"), baskets)
         # A basket holds a bundle for the first time exactly if one of the visits that it takes is new.
         gains = (
-            held.df.selectExpr("bundle_id", "basket", "explode(itemset) AS id")
-            .join(new.joinable, ["id", "basket"], "left_semi")
+            held.selectExpr("bundle_id", "basket", "explode(itemset) AS id")
+            .join(new.select("member AS id", "id AS basket").joinable, ["id", "basket"], "left_semi")
             .groupBy("bundle_id")
-            .agg(*named(gained="count(DISTINCT basket)"))
+            .agg(*named(support="count(DISTINCT basket)"))
         )
-        raised = self._table.read(before=batch).join(held.derive(gains).joinable, "bundle_id")
-        self._table.upsert(raised.selectExpr("bundle_id", "support + gained AS support"), batch)
-
-    def read(self) -> DataFrame:
-        if self._table.next_batch() == 0:
-            return self._bundles.selectExpr("bundle_id", "0L AS support")
-        return self._table.read()
-
-    def expired_paths(self) -> list[str]:
-        return super().expired_paths() + self._table.expired_paths()
+        self._supports.append(store(gains), batch)
 
 
 class UserGraphStream(_HistoryStream):

@@ -120,7 +120,8 @@ def test_twenty_batches_with_a_stop_while_history_is_merged(spark, tmp_path):
             doomed.catch_up(stream)
         result = resumed.catch_up(stream)
         assert any("/by_user/" in path for path in resumed.expired_paths())
-        assert any(path.endswith("/batch=0") for path in resumed.expired_paths())
+        merged_away = "/edges/batch=0" if job_type is UserGraphStream else "/supports/batch-"
+        assert any(merged_away in path for path in resumed.expired_paths())
         return result
 
     listed = spark.createDataFrame(pa.table(dict(zip(("bundle_id", "business_ids"), zip(*bundles)))))
@@ -161,6 +162,38 @@ def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, configure, tmp_
     assert 0 < long < 1.5 * short
 
 
+def test_a_visit_to_a_landmark_reads_no_more_of_tenfold_bundles_that_all_list_it(spark, configure, tmp_path):
+    configure(limits.LOOKUP_ROWS.key, 2_000)
+    configure("parquet.hadoop.vectored.io.enabled", False)
+    batch = spark.sql("SELECT 'new' AS id, explode(array('landmark', '3/1')) AS member")
+
+    def bytes_read(count):
+        folder = f"{tmp_path}/{count}"
+        listed = spark.range(count).selectExpr("id AS bundle_id", "array('landmark', id || '/1') AS business_ids")
+        listed.write.parquet(f"{folder}/given")
+        job = BundleSupportStream(spark, folder, spark.read.parquet(f"{folder}/given"))
+        job.update(town_visits(spark, 40), 0)
+        with stage_figures(spark, "inputBytes") as read:
+            job.update(batch, 1)
+        assert job.read().count() == count
+        assert_rows(job.read().where("support > 0"), [(town, 4 + (town == 3)) for town in range(10)])
+        return sum(read)
+
+    # At both sizes the two businesses lie in different files.
+    few, many = concurrently(spark, partial(bytes_read, 20_000), partial(bytes_read, 200_000))
+    assert 0 < many < 1.5 * few
+
+
+def test_bundles_are_found_after_an_empty_first_batch_and_a_batch_without_gains(spark, tmp_path):
+    lists = [["a"], ["a", "b", "a", None], ["b", "a"], ["c", "a"], [None], None]
+    bundles = spark.createDataFrame(pa.table({"bundle_id": range(len(lists)), "business_ids": lists}))
+    job = BundleSupportStream(spark, str(tmp_path), bundles)
+    visits = spark.sql("SELECT * FROM VALUES ('u', 'a'), ('v', 'a'), ('u', 'b') AS (id, member)")
+    for batch, arriving in enumerate(["false", "member = 'a'", "id = 'v'", "true"]):
+        job.update(visits.where(arriving), batch)
+    assert_rows(job.read(), [(0, 2), (1, 1), (2, 1), (3, 0)])
+
+
 def test_a_set_is_probed_through_whichever_members_have_fewer_holders(spark):
     # Capitals are new members. The first three letters are landmarks.
     sets = {"new to a landmark": "aBxy", "landmark in the prefix": "abcX", "unchanged": "axyz", "too small": "XY"}
