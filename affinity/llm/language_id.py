@@ -7,6 +7,9 @@ corrected by its filter's false-positive rate before the greatest one wins.
 
 In a large corpus every language has met nearly every n-gram, in quotations and mislabelled texts. An n-gram therefore
 belongs to a language by its rate there, counted over all training texts, and not by mere occurrence.
+
+A long text is counted a stretch at a time, and eight languages at a time. Beyond a few copies of the text itself, a
+task's memory thus depends neither on the length of a text nor on the number of languages.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +39,15 @@ UNDETERMINED = "und"
 _GRAM_BITS = 48
 
 _SPACE = ord(" ")
-_LETTER_OR_SPACE = np.array([byte if byte >= 128 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
+_LETTER_OR_SPACE = bytes(byte if byte >= 128 or chr(byte).isalpha() else _SPACE for byte in range(256))
+
+_WINDOWS_AT_ONCE = 2**20
+
+# Texts times languages whose shares a task holds at once.
+_SHARES_AT_ONCE = 2**20
+
+# Each bit of a mask moved to a byte of its own, so that one addition counts for eight languages.
+_BITS_AS_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8), bitorder="little").view("<u8")
 
 # The multipliers of the SplitMix64 finalizer.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -134,27 +147,40 @@ class LanguageFilter:
         """What ``predict`` finds for a text column, as a struct, for use in a filter or a projection."""
         masks, bare = spark.sparkContext.broadcast(self.masks), replace(self, masks=None)
         result = "lang_pred string, score double, margin double"
-        return arrays.text_function(lambda texts: replace(bare, masks=masks.value)._decide(texts), result)(text)
+        slice_bytes = min(arrays.SLICE_BYTES, arrays.ROW_BYTES * _SHARES_AT_ONCE // max(1, len(self.languages)))
+
+        def decide(texts: pa.Array) -> pa.Array:
+            return replace(bare, masks=masks.value)._decide(texts)
+
+        return arrays.text_function(decide, result, slice_bytes)(text)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that truly belong to the language."""
-        windows, bounds = _windows(texts, max(self.settings.gram_bytes))
-        distinct, places = arrays.number_values(windows)
-        distinct = distinct.to_numpy()
-        # A window stands for the n-grams that begin it, and is looked up once however often it recurs.
-        votes, grams = np.zeros((len(self.languages), len(distinct)), np.uint8), np.zeros(len(texts))
-        for length in self.settings.gram_bytes:
-            masks = self._look_up(distinct & (256**length - 1)) * (distinct >= 256 ** (length - 1))
-            for language, row in enumerate(votes):
-                row += masks[language // 8] >> language % 8 & 1
-            grams += np.maximum(np.diff(bounds) - length + 1, 0)
-        popcounts = np.array([np.add.reduceat(row.take(places), bounds[:-1], dtype=np.int64) for row in votes])
-        observed = popcounts.reshape(-1, len(texts)).T / np.maximum(grams, 1)[:, None]
+        data, bounds = _spaced_words(texts)
+        popcounts = np.zeros((len(texts), 8 * len(self.masks)))
+        for rows, windows, lengths in _windows(data, bounds, max(self.settings.gram_bytes)):
+            popcounts[rows] += self._popcounts(windows, lengths)
+        grams = sum(np.maximum(np.diff(bounds) - length + 1, 0) for length in self.settings.gram_bytes)
+        observed = popcounts[:, : len(self.languages)] / np.maximum(grams, 1)[:, None]
         return np.clip((observed - self.false_positives) / np.maximum(1 - self.false_positives, 1e-9), 0, 1)
 
-    def _look_up(self, grams: np.ndarray) -> np.ndarray:
-        slots = _slots(grams, self.masks.shape[1], self.settings.probes)
-        return np.bitwise_and.reduce([self.masks.take(probed, axis=1) for probed in slots])
+    def _popcounts(self, windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For consecutive runs of windows, and each bit of a slot, how many of their n-grams have that bit set."""
+        # A window stands for the n-grams that begin it, and is looked up once however often it recurs.
+        distinct, places = arrays.number_values(windows)
+        distinct, places, gram_bytes = distinct.to_numpy(), places.astype(np.intp), self.settings.gram_bytes
+        probed = [_slots(distinct & (256**n - 1), self.masks.shape[1], self.settings.probes) for n in gram_bytes]
+        is_whole = [distinct >= 256 ** (n - 1) for n in gram_bytes]
+
+        # Votes are added up in bytes over pieces too short to overflow one, and only then in full numbers.
+        starts = arrays.bounds_of(lengths)[:-1]
+        pieces = arrays.distinct(np.append(starts, np.arange(0, len(windows), 255 // len(gram_bytes))))
+        first_pieces, counts = np.searchsorted(pieces, starts), []
+        for row in self.masks:
+            masks = (reduce(np.bitwise_and, map(row.take, slots)) * whole for slots, whole in zip(probed, is_whole))
+            votes = np.add.reduceat(sum(map(_BITS_AS_BYTES.take, masks)).take(places), pieces)
+            counts.append(np.add.reduceat(votes.view(np.uint8).reshape(-1, 8), first_pieces, dtype=np.int32))
+        return np.hstack(counts)
 
     def _decide(self, texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -187,19 +213,32 @@ def train_language_filter(docs: DataFrame, settings: Settings = Settings()) -> L
     return LanguageFilter.of(settings, languages, [own.tobytes() for own in filters])
 
 
-def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``length`` bytes from each position of the spaced words, or those left in the text. No text has none."""
+def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the lowered words with a space around each, and the texts' bounds. No text has none."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM]+", " ")
     space, nothing = pa.scalar(" ", plain.type), pa.scalar("", plain.type)
     data, bounds = arrays.from_binary(pc.binary_join_element_wise(nothing, plain, nothing, space))
-    data = _LETTER_OR_SPACE.take(data)
+    data = np.frombuffer(data.tobytes().translate(_LETTER_OR_SPACE), np.uint8)
     is_extra = (data == _SPACE) & ~arrays.run_starts(data)
     is_extra[bounds[:-1]] = False
-    data, bounds = data[~is_extra], bounds - np.searchsorted(np.flatnonzero(is_extra), bounds)
-    windows = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=1) & (256**length - 1)
-    for left in range(1, length):
-        windows[bounds[1:][np.diff(bounds) >= left] - left] &= 256**left - 1
-    return windows, bounds
+    return data[~is_extra], bounds - np.searchsorted(np.flatnonzero(is_extra), bounds)
+
+
+def _windows(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The ``length`` bytes from each position, or those left in its text, in stretches of bounded size.
+
+    A stretch comes with the texts that it touches and its number of windows in each. No n-gram is lost at its end.
+    """
+    data, size = np.pad(data, (0, 8)), int(bounds[-1])
+    stretches = max(1, round(size / _WINDOWS_AT_ONCE))
+    for first, end in pairwise(np.unique(np.arange(stretches + 1) * size // stretches)):
+        rows = slice(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, end))
+        own = bounds[rows.start : rows.stop + 1] - first
+        windows = np.ndarray(end - first, "<i8", data, first, strides=1) & (256**length - 1)
+        for left in range(1, length):
+            short = own[1:][np.diff(own) >= left] - left
+            windows[short[(short >= 0) & (short < len(windows))]] &= 256**left - 1
+        yield rows, windows, np.diff(own.clip(0, len(windows)))
 
 
 def _slots(grams: np.ndarray, slots: int, probes: int) -> list[np.ndarray]:
@@ -229,9 +268,9 @@ def _members(labelled: DataFrame, languages: tuple[str, ...], settings: Settings
 
     def labelled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for docs in (batch[rows] for batch in batches for rows in arrays.slices(batch["text"])):
-            windows, bounds = _windows(docs["text"], max(settings.gram_bytes))
             numbers = pc.index_in(docs["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int64)
-            yield windows | np.repeat(numbers << _GRAM_BITS, np.diff(bounds))
+            for rows, windows, lengths in _windows(*_spaced_words(docs["text"]), max(settings.gram_bytes)):
+                yield windows | np.repeat(numbers[rows] << _GRAM_BITS, lengths)
 
     partial = labelled.mapInArrow(lambda batches: partial_counts(labelled_windows(batches)), "key bigint, n bigint")
     counted = partial.groupBy("key").agg(*named(n="sum(n)", language=f"int(key >> {_GRAM_BITS})"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from affinity.llm import language_id
 from affinity.llm.language_id import LanguageFilter, Settings, train_language_filter
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -59,6 +61,36 @@ def test_roomy_filters_answer_as_exact_sets_do(training, model):
     assert model.shares(pa.array(texts)) == pytest.approx(exact_shares(training, model.languages, texts), abs=1e-4)
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7, 300])
+def test_no_n_gram_is_lost_where_a_text_is_cut_into_stretches(model, monkeypatch, stretch):
+    texts = pa.array(["", "a", invented(3, "cut", 40), "", "12", invented(5, "cut", 9), "É!"])
+    whole = model.shares(texts)
+    monkeypatch.setattr(language_id, "_WINDOWS_AT_ONCE", stretch)
+    assert (model.shares(texts) == whole).all()
+
+
+def test_training_in_stretches_sets_the_same_bits(spark, training, model, monkeypatch):
+    monkeypatch.setattr(language_id, "_WINDOWS_AT_ONCE", 101)
+    assert (train_language_filter(documents(spark, training)).masks == model.masks).all()
+
+
+def full_filters(languages):
+    """Filters that have every n-gram, so that every count is as high as it can be."""
+    masks = np.full((languages // 8, 64), 255, np.uint8)
+    return LanguageFilter(Settings(), tuple(map(str, range(languages))), masks, np.zeros(languages))
+
+
+@pytest.mark.parametrize("languages, copies", [(8, 100), (2_048, 1)], ids=["a text of 20 MB", "many languages"])
+def test_counts_do_not_overflow_and_memory_stays_bounded(languages, copies):
+    texts = pa.array(["".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=200_000)) * copies])
+    tracemalloc.start()
+    shares = full_filters(languages).shares(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (shares == 1).all()
+    assert peak < 120 * 2**20
+
+
 def test_held_out_accuracy_over_more_languages_than_a_byte_has_bits(spark, model):
     held_out = [(n, invented(n % 19, ("new", n), 8), "misleading") for n in range(950)]
     found = model.predict(documents(spark, held_out)).collect()
