@@ -9,10 +9,11 @@ searched level by level, a bounded batch of roots at a time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affinity.functions.expressions import named
 from affinity.functions.hashing import table_fingerprint
@@ -88,7 +89,7 @@ def _by_levels(block: DataFrame, progress: str | None) -> DataFrame:
     links = marked.df.where("low != high").selectExpr("low AS src", "high AS dst").distinct()
     classes = twins.where("vertex = twin").select("vertex", "copies", "double(copies * weight) AS mass")
     path = f"{progress}/flows-{marked.stats['name']}" if progress else new_table_path(twins.spark)
-    flows = _flows(links, classes, path).select("src AS low", "dst AS high", "flow")
+    flows = _flows(store(links), classes, path).select("src AS low", "dst AS high", "flow")
 
     between_classes = "flow / one.copies / other.copies + one.detour + other.detour"
     score = f"IF(low = high, double(src_weight) * dst_weight, {between_classes}) AS betweenness"
@@ -112,20 +113,38 @@ def twin_classes(block: DataFrame) -> Table:
     return store(matched.agg(*named(twin="nvl(min(twin), vertex)", copies="nvl(max(copies), 1)", detour=detour)))
 
 
-def _flows(links: DataFrame, classes: Table, path: str) -> Table:
-    """``(src, dst, flow)`` over all pairs of classes. The folder ``batch=n`` holds those of the first ``n`` roots."""
-    links, roots = store(links), with_position(classes.df, ["vertex"])
-    saved = BatchFolders(links.spark, path, links.df.selectExpr("*", "0D AS flow").schema.toNullable().toDDL())
+def _flows(links: Table, classes: Table, path: str) -> Table:
+    """``(src, dst, flow)`` over all pairs of classes."""
+
+    def add_batch(flows: DataFrame, adjacency: Adjacency, batch: Table) -> DataFrame:
+        credits = credits_by_levels(adjacency, batch.df).join(batch.select("vertex root", "mass").joinable, "root")
+        added = credits.selectExpr("least(parent, child)", "greatest(parent, child)", "mass * credit / 2")
+        return flows.union(added).groupBy("src", "dst").agg(*named(flow="sum(flow)"))
+
+    schema = links.df.selectExpr("*", "0D AS flow").schema
+    return links.like(search_in_batches(links, classes, classes, path, schema, add_batch))
+
+
+def search_in_batches(
+    links: Table,
+    classes: Table,
+    roots: Table,
+    path: str,
+    schema: StructType,
+    add_batch: Callable[[DataFrame, Adjacency, Table], DataFrame],
+) -> DataFrame:
+    """Fold one bounded batch of roots after another into totals of this schema, which begin without rows.
+
+    The folder ``batch=n`` of ``path`` holds the totals of the first ``n`` roots, and a run goes on from the last one.
+    """
+    roots, saved = with_position(roots.df, ["vertex"]), BatchFolders(links.spark, path, schema.toNullable().toDDL())
     latest, size = saved.batches()[-1:], max(1, SEARCH_STEPS.of(links.spark) // max(1, links.rows))
-    remaining = range(sum(latest), roots.rows, size)
+    remaining = range(sum(latest), roots.rows if links.rows else 0, size)
     adjacency = Adjacency.of(links.df, min(size, roots.rows), classes) if remaining else None
     for first in remaining:
         last = min(first + size, roots.rows)
         batch = Table(roots.df.where(f"position > {first} AND position <= {last}"), last - first)
         with scratch():
-            credits = credits_by_levels(adjacency, batch.df).join(batch.select("vertex root", "mass").joinable, "root")
-            added = credits.selectExpr("least(parent, child)", "greatest(parent, child)", "mass * credit / 2")
-            flows = saved.scan(latest).drop("batch").union(added).groupBy("src", "dst").agg(*named(flow="sum(flow)"))
-            saved.write(flows, last)
+            saved.write(add_batch(saved.scan(latest).drop("batch"), adjacency, batch), last)
         saved.expire(latest := [last])
-    return links.like(saved.scan(latest))
+    return saved.scan(latest).drop("batch")

@@ -5,23 +5,23 @@ So a block is searched once for each class of twins with a root behind it, and t
 all. The squares of the single roots' parts follow from the same searches, which lets a sample judge its own error.
 
 What fits a task is reduced there. A larger component is cut into blocks by joins, and only a block that is still too
-large is searched level by level.
+large is searched level by level, a bounded batch of roots at a time.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.functions.hashing import table_fingerprint
 from affinity.kernels.reduction import loads_in_task
-from affinity.operators.betweenness import dealt_blocks, twin_classes
+from affinity.operators.betweenness import dealt_blocks, search_in_batches, twin_classes
 from affinity.operators.blocks import BLOCK_EDGE, blocks_by_joins
 from affinity.operators.components import at_both_ends
 from affinity.operators.frontier import Adjacency, credits_by_levels
-from affinity.plans.limits import SEARCH_EDGES, SEARCH_STEPS
-from affinity.plans.ordering import with_position
+from affinity.plans.limits import SEARCH_EDGES
 from affinity.plans.skew import balanced_join, balanced_lookups
 from affinity.plans.stored import Table, measured, store
-from affinity.plans.workspace import discard, tidy
+from affinity.plans.workspace import new_table_path, tidy
 
 _EDGE = BLOCK_EDGE[:3]
 _ROOTED_EDGE = (*BLOCK_EDGE, "src_roots", "dst_roots")
@@ -32,11 +32,11 @@ _FLOWS = ("onward", "onward_squares", "outset")
 
 
 @tidy
-def reduced_loads(edges: Table, roots: DataFrame) -> DataFrame:
+def reduced_loads(edges: Table, roots: DataFrame, progress: str | None = None) -> DataFrame:
     """``(src, dst, component, forward, backward, squares)`` for the edges of whole components.
 
     ``roots`` are distinct rows of ``Graph.vertices``. ``edges`` are those rows of ``Graph.edges`` whose component has a
-    root, with the number of its roots as ``component_roots``.
+    root, with the number of its roots as ``component_roots``. ``progress`` is that of ``edge_betweenness``.
     """
     limit = SEARCH_EDGES.of(edges.spark)
     fits = f"component_edges <= {limit}"
@@ -55,7 +55,7 @@ def reduced_loads(edges: Table, roots: DataFrame) -> DataFrame:
     small = measured(blocks.where(fits), work=f"nvl(sum(double({searches})), 0)")
     loads = loads.union(_in_tasks(small, small.stats["work"], searches))
     for (block,) in blocks.where(f"NOT {fits}").select("block").distinct().collect():
-        loads = loads.union(_by_levels(blocks.where(F.col("block") == block)))
+        loads = loads.union(_by_levels(blocks.where(F.col("block") == block), progress))
     return loads
 
 
@@ -66,24 +66,26 @@ def _in_tasks(blocks: Table, work: float, searches: str) -> DataFrame:
 
 
 @tidy
-def _by_levels(block: DataFrame) -> DataFrame:
+def _by_levels(block: DataFrame, progress: str | None) -> DataFrame:
     """The loads of one block of any size, from the flows between its classes of twins."""
     twins = twin_classes(block)
     behind = block.selectExpr("stack(2, src, src_roots, dst, dst_roots) AS (vertex, roots)").where("roots > 0")
     origins = store(behind.distinct().join(twins.joinable, "vertex").groupBy("twin").agg(*named(roots="sum(roots)")))
     facts = "struct(twin, copies, detour / weight AS to_twins, nvl(roots, 0) AS roots) AS facts"
     described = twins.derive(balanced_join(twins.df, origins, ["twin"], "left").selectExpr("vertex", facts))
-    marked = store(at_both_ends(block, described, "one", "other")).df
+    name = table_fingerprint("src", "dst", "src_weight", "dst_weight", "src_roots", "dst_roots")
+    marked = store(at_both_ends(block, described, "one", "other"), name=name)
 
-    links = marked.selectExpr("least(one.twin, other.twin) AS src", "greatest(one.twin, other.twin) AS dst")
+    links = marked.df.selectExpr("least(one.twin, other.twin) AS src", "greatest(one.twin, other.twin) AS dst")
     classes = twins.where("vertex = twin").select("vertex", "copies", "double(copies * weight) AS mass")
-    flows = _flows(store(links.where("src != dst").distinct()), classes, origins.df.withColumnRenamed("twin", "vertex"))
+    path = f"{progress}/loads-{marked.stats['name']}" if progress else new_table_path(twins.spark)
+    flows = _flows(store(links.where("src != dst").distinct()), classes, origins.select("twin vertex", "roots"), path)
 
     both_ways = (
         "stack(2, true, one, src_roots, other, dst_roots, dst_weight, false, other, dst_roots, one, src_roots,"
         " src_weight) AS (is_forward, tail, tail_roots, head, head_roots, head_weight)"
     )
-    arcs = marked.selectExpr(*_EDGE, both_ways).selectExpr("*", "tail.twin AS parent", "head.twin AS child")
+    arcs = marked.df.selectExpr(*_EDGE, both_ways).selectExpr("*", "tail.twin AS parent", "head.twin AS child")
     # An arc takes its part of what passes between two classes, all that its own tail sends along it, and the last step
     # of what the twins of its head send to the head.
     parts = named(
@@ -102,27 +104,14 @@ def _by_levels(block: DataFrame) -> DataFrame:
     return store(loaded.groupBy(*_EDGE).agg(*sums)).df
 
 
-@tidy
-def _flows(links: Table, classes: Table, origins: DataFrame) -> Table:
-    """``_FLOWS`` for the arcs ``(parent, child)`` between classes, from a bounded batch of origins at a time."""
-    numbered = with_position(origins, ["vertex"])
-    unused = links.df.select(*named(parent="src", child="dst", **dict.fromkeys(_FLOWS, "0D"))).limit(0)
-    if not links.rows:
-        return Table(unused, 0)
-    size = max(1, SEARCH_STEPS.of(links.spark) // links.rows)
-    adjacency, flows = Adjacency.of(links.df, min(size, numbered.rows), classes), None
-    for first in range(0, numbered.rows, size):
-        batch = numbered.where(f"position > {first} AND position <= {first + size}")
-        added = _add_flows(unused if flows is None else flows.df, adjacency, batch)
-        discard(flows)
-        flows = added
-    return flows
+def _flows(links: Table, classes: Table, origins: Table, path: str) -> Table:
+    """``_FLOWS`` for the arcs ``(parent, child)`` between classes."""
 
+    def add_batch(flows: DataFrame, adjacency: Adjacency, batch: Table) -> DataFrame:
+        credits = credits_by_levels(adjacency, batch.df).join(batch.select("vertex root", "roots").joinable, "root")
+        onward = "IF(parent = root, 0, roots * credit)"
+        added = credits.selectExpr("parent", "child", onward, f"{onward} * credit", "IF(parent = root, credit, 0)")
+        return flows.union(added).groupBy("parent", "child").agg(*named(**{name: f"sum({name})" for name in _FLOWS}))
 
-@tidy
-def _add_flows(flows: DataFrame, adjacency: Adjacency, origins: Table) -> Table:
-    """Add the searches from one batch of origins. Their levels are gone when this returns."""
-    credits = credits_by_levels(adjacency, origins.df).join(origins.select("vertex AS root", "roots").joinable, "root")
-    onward = "IF(parent = root, 0, roots * credit)"
-    added = credits.selectExpr("parent", "child", onward, f"{onward} * credit", "IF(parent = root, credit, 0)")
-    return store(flows.union(added).groupBy("parent", "child").agg(*named(**{name: f"sum({name})" for name in _FLOWS})))
+    shape = links.df.select(*named(parent="src", child="dst", **dict.fromkeys(_FLOWS, "0D")))
+    return measured(search_in_batches(links, classes, origins, path, shape.schema, add_batch))

@@ -93,12 +93,12 @@ class _Search:
             yield adjacency, roots.df.where(f"position > {first} AND position <= {first + size}")
 
     @tidy
-    def loads(self) -> DataFrame:
+    def loads(self, progress: str | None) -> DataFrame:
         """Every edge with its credits ``forward`` and ``backward``, and the sum of ``squares`` of each root's part."""
-        if self.work <= UNREDUCED_ROOTS.of(self.roots.sparkSession) * self.graph.edges.rows:
+        if not progress and self.work <= UNREDUCED_ROOTS.of(self.roots.sparkSession) * self.graph.edges.rows:
             return self.unreduced_loads()
         marks = self.graph.vertices.derive(self.roots.select(*_EDGE[2:]).distinct())
-        loads = reduced_loads(self.graph.edges.like(self.edges), self.roots)
+        loads = reduced_loads(self.graph.edges.like(self.edges), self.roots, progress)
         marked = balanced_join(loads, marks, ["component"], keys_from=self.graph.edges.df)
         return marked.select(*_EDGE, "forward", "backward", "squares")
 
@@ -145,21 +145,25 @@ def shortest_paths(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
     return paths
 
 
-def edge_credits(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
+def edge_credits(graph: Graph, roots: DataFrame | None = None, progress: str | None = None) -> DataFrame:
     """``(component, parent, child, credit)``: how many shortest paths from the roots run from parent to child.
 
-    A pair with several shortest paths counts each by its share. Edges on no such path give no row.
+    A pair with several shortest paths counts each by its share. Edges on no such path give no row. A search by joins
+    saves every batch of roots in the folder ``progress``, and goes on from there for the same edges and roots.
     """
     both_ways = "stack(2, src, dst, forward, dst, src, backward) AS (parent, child, credit)"
-    return _Search.of(graph, roots).loads().selectExpr("component", both_ways).where("credit > 0")
+    return _Search.of(graph, roots).loads(progress).selectExpr("component", both_ways).where("credit > 0")
 
 
 @tidy
-def estimated_edge_betweenness(graph: Graph, error: float = 0.02, first_sample: int = 512, seed: int = 0) -> DataFrame:
+def estimated_edge_betweenness(
+    graph: Graph, error: float = 0.02, first_sample: int = 512, seed: int = 0, progress: str | None = None
+) -> DataFrame:
     """``(src, dst, betweenness)``, estimated without bias from a sample of roots (Brandes and Pich, 2007).
 
     Each component gets about ``first_sample`` roots, so a smaller one is exact. The sample then grows until, by
     the spread between roots, every edge is within ``error`` times the number of vertex pairs in the graph.
+    ``progress`` is that of ``edge_credits``.
     """
     count = graph.vertices.rows
     allowed_variance = (error * count * (count - 1) / 2 / _STANDARD_ERRORS) ** 2
@@ -167,7 +171,7 @@ def estimated_edge_betweenness(graph: Graph, error: float = 0.02, first_sample:
     drawn, wanted, samples = 0, first_sample, []
     while True:
         roots = graph.vertices.df.where(f"{place} >= {drawn} AND {place} < {wanted}")
-        samples.append(store(_Search.of(graph, roots).loads()).df)
+        samples.append(store(_Search.of(graph, roots).loads(progress)).df)
         estimates = store(_estimate(reduce(DataFrame.union, samples)), worst="coalesce(max(variance), 0)")
         if wanted >= count or estimates.rows == graph.edges.rows and estimates.stats["worst"] <= allowed_variance:
             return estimates.df.select("src", "dst", "betweenness")

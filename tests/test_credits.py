@@ -23,10 +23,11 @@ def graph_of(spark, edges):
     return Graph.of(spark.createDataFrame(edges, "src int, dst int"))
 
 
-def loads_of(spark, edges, roots):
+def loads_of(spark, edges, roots, progress=None):
     graph = graph_of(spark, edges)
     chosen = graph.vertices.df.where(graph.vertices.df.vertex.isin(*roots))
-    return credits.reduced_loads(graph.edges.select("*", f"{len(roots)} AS component_roots"), chosen).drop("component")
+    marked = graph.edges.select("*", f"{len(roots)} AS component_roots")
+    return credits.reduced_loads(marked, chosen, progress).drop("component")
 
 
 def test_tasks_share_the_searches_of_a_component(spark, monkeypatch):
@@ -36,12 +37,18 @@ def test_tasks_share_the_searches_of_a_component(spark, monkeypatch):
     assert_rows(loads_of(spark, edges, roots), naive.loads(edges, roots))
 
 
-def test_a_large_block_is_searched_once_for_each_class_with_roots_behind_it(spark, configure, watch):
+def test_a_large_block_is_searched_once_for_each_class_with_roots_and_resumes(spark, configure, watch, tmp_path):
     configure(limits.SEARCH_EDGES.key, 3)
     configure(limits.SEARCH_STEPS.key, 1)
-    edges, roots, searches = [*TWINS, (20, 21)], [0, 3, 4, 7, 8, 9, 21], watch(credits, "credits_by_levels")
-    assert_rows(loads_of(spark, edges, roots), naive.loads(edges, roots))
-    assert len(searches) == 3
+    edges, roots = [*TWINS, (20, 21)], [0, 3, 4, 7, 8, 9, 21]
+    searches = watch(credits, "credits_by_levels", stop_at=3)
+    with pytest.raises(InterruptedError):
+        loads_of(spark, edges, roots, str(tmp_path))
+    assert [folder.name for folder in tmp_path.glob("loads-*/*")] == ["batch=2"]
+    configure(limits.BROADCAST_ROWS.key, 0)
+    assert_rows(loads_of(spark, edges, roots, str(tmp_path)), naive.loads(edges, roots))
+    # The block's six roots lie behind three classes, and only the search that was stopped is begun twice.
+    assert len(searches) == 3 + 1
 
 
 def test_a_large_clique_with_small_blocks_on_it_needs_no_search_by_levels(spark, configure, watch):
