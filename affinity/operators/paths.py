@@ -33,6 +33,9 @@ from affinity.plans.workspace import discard, tidy
 # The work of searching from some roots: each walks the edges of its component.
 _WORK = "coalesce(sum(double(component_edges)), 0)"
 
+# The further Spark jobs of a reduction take about as long as reducing this many edges.
+_REDUCTION_OVERHEAD = 1_000_000
+
 # An estimate is taken to lie within this many standard errors of the truth.
 _STANDARD_ERRORS = 5
 
@@ -95,7 +98,8 @@ class _Search:
     @tidy
     def loads(self, progress: str | None) -> DataFrame:
         """Every edge with its credits ``forward`` and ``backward``, and the sum of ``squares`` of each root's part."""
-        if not progress and self.work <= UNREDUCED_ROOTS.of(self.roots.sparkSession) * self.graph.edges.rows:
+        reduction_work = UNREDUCED_ROOTS.of(self.roots.sparkSession) * (self.graph.edges.rows + _REDUCTION_OVERHEAD)
+        if not progress and self.work <= reduction_work:
             return self.unreduced_loads()
         marks = self.graph.vertices.derive(self.roots.select(*_EDGE[2:]).distinct())
         loads = reduced_loads(self.graph.edges.like(self.edges), self.roots, progress)

@@ -47,7 +47,7 @@ SEARCH_EDGES = Limit("spark.affinity.searchEdges", 2_000_000)
 # Roots times edges that a search by joins has on disk at once. More roots take turns.
 SEARCH_STEPS = Limit("spark.affinity.searchSteps", 2_000_000_000)
 
-# Roots per component that are searched in the graph as it is. For more, it pays to reduce the graph first.
+# Roots per component that are searched in a large graph as it is. For more, it pays to reduce the graph first.
 UNREDUCED_ROOTS = Limit("spark.affinity.unreducedRoots", 32)
 
 # Edges of a piece that one task takes apart in one go, which at worst is work for the cube of this number: a few
