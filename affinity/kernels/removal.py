@@ -26,6 +26,9 @@ from affinity.kernels.subgraph import label_pieces, number_vertices, places, tas
 # holds, and lies in a large block or is the top edge of a small one; or its piece has more edges to lose.
 REMOVED, SCORED, OPEN = "removed", "scored", "open"
 
+# A note on an edge that no task can remove: a bridge of a piece that no task holds, or an edge of such a block.
+BARRED = "barred"
+
 # What a pass costs besides its searches, counted in arcs followed: once, and for each edge that the task holds.
 _PASS_WORK, _EDGE_WORK = 100_000, 5
 
@@ -50,7 +53,7 @@ class _Pieces:
     A removed edge keeps its last ``score``, the original edges that it ``cut``, the degree totals on both sides of that
     cut as ``volumes``, and the removal that it ``waits_for``, or a negative number. An unknown score is NaN. An edge's
     ``wear`` adds up the scores removed since its own was last searched for, and ``update_work`` the arcs that updates
-    have followed.
+    have followed. Edges that are one block of a larger piece come with ``src_weight`` and ``dst_weight``.
     """
 
     def __init__(self, edges: pa.Table, removed: pa.Table | None = None):
@@ -63,6 +66,8 @@ class _Pieces:
             self.alive[self.find(removed)] = False
 
         self.score, self._weights = np.full(len(edges), np.nan), np.ones((2, len(edges)))
+        if "src_weight" in edges.column_names:
+            self._weights[:] = self.rows["src_weight"].to_numpy(), self.rows["dst_weight"].to_numpy()
         self.wear, self.update_work = np.zeros(len(edges)), 0.0
         self.block, self.waits_for = np.full((2, len(edges)), -1)
         self.cut, self.volumes = np.zeros(len(edges), np.int64), np.zeros((2, len(edges)), np.int64)
@@ -77,6 +82,21 @@ class _Pieces:
     def piece_of(self, edges: np.ndarray) -> np.ndarray:
         return self._piece[self.src[edges]]
 
+    def note(self, edge: int, kind: str, **facts: object) -> dict:
+        return {name: self.rows[name][edge].as_py() for name in ("piece", "src", "dst")} | {"kind": kind} | facts
+
+    def priority(self, edge: int, before: list[tuple]) -> list[tuple]:
+        """The priority of removing an edge at its present score, given that of the removal that it waits for."""
+        own = (_sort_key(self.score[edge]), *(self.rows[end][edge].as_py() for end in ("src", "dst")))
+        return [*(key for key in before if key > own), own]
+
+    def report(self, notes: list[dict], known: np.ndarray, schema: pa.Schema) -> pa.Table:
+        """The notes as a table, followed by a ``SCORED`` one for each of the ``known`` edges."""
+        scores = {name: self.rows[name].take(known) for name in ("piece", "src", "dst")}
+        scores |= {"kind": pa.repeat(SCORED, len(known)), "betweenness": self.score[known], "wear": self.wear[known]}
+        blanks = {field.name: pa.nulls(len(known), field.type) for field in schema}
+        return pa.concat_tables([pa.Table.from_pylist(notes, schema), pa.table(blanks | scores, schema)])
+
     def is_in_large_block(self, edges: np.ndarray) -> np.ndarray:
         """Flags, among the edges of whole blocks, those whose scores are kept up to date."""
         return np.bincount(self.block[edges])[self.block[edges]] >= _LARGE_BLOCK
@@ -163,8 +183,7 @@ def removals_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
         key = _sort_key(pieces.score)
         order, gates = _in_sequence(given.tolist(), key.tolist(), pieces.waits_for.tolist())
-        added = {name: values[order] for name, values in _effects(pieces).items()}
-        added |= {"turn": np.arange(len(order)), "gate_key": key[gates]}
+        added = _effects(pieces, order) | {"turn": np.arange(len(order)), "gate_key": key[gates]}
         added |= {"gate_src": pieces.ids.take(pieces.src[gates]), "gate_dst": pieces.ids.take(pieces.dst[gates])}
         yield from pa.table(dict(zip(edges.column_names, pieces.rows.take(order).columns)) | added).to_batches()
 
@@ -176,11 +195,6 @@ def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Tabl
     """
     pieces, live, chains = _resume(edges, notes)
     written, spent, turns, known = [], 0, np.zeros(len(edges), np.int64), live[:0]
-
-    def note(edge: int, kind: str, **facts: object) -> None:
-        src, dst = (pieces.rows[end][edge].as_py() for end in ("src", "dst"))
-        written.append({"piece": edges["piece"][0].as_py(), "src": src, "dst": dst, "kind": kind} | facts)
-
     while len(live):
         unscored, graph = pieces.unscored(live)
         if graph.work > budget.search_work or spent + pieces.update_work > budget.task_work:
@@ -188,23 +202,51 @@ def advance_in_task(edges: pa.Table, notes: pa.Table, budget: Budget) -> pa.Tabl
             tops = np.flatnonzero(np.bincount(pieces.tops(scored, pieces.block[scored])) > 1)
             known = np.union1d(tops, scored[pieces.is_in_large_block(scored)])
             for place, edge in enumerate(live[np.unique(pieces.piece_of(live), return_index=True)[1]]):
-                note(edge, OPEN, **chains[pieces.waits_for[edge]], work=None if place else graph.work)
+                chain = chains[pieces.waits_for[edge]]
+                written.append(pieces.note(edge, OPEN, **chain, work=None if place else graph.work))
             break
         pieces.score[unscored] = graph.scores()
         spent += graph.work + _PASS_WORK + _EDGE_WORK * len(edges)
         removed, live = pieces.remove_tops(live, budget.search_work)
         for edge in removed:
             before = chains[pieces.waits_for[edge]]
-            own = (_sort_key(pieces.score[edge]), *(pieces.rows[end][edge].as_py() for end in ("src", "dst")))
             turns[edge] = before["turn"] + 1
-            chains[edge] = {"priority": [*(key for key in before["priority"] if key > own), own], "turn": turns[edge]}
-            note(edge, REMOVED, **chains[edge], **{name: values[edge] for name, values in _effects(pieces).items()})
+            chains[edge] = {"priority": pieces.priority(edge, before["priority"]), "turn": turns[edge]}
+            written.append(pieces.note(edge, REMOVED, **chains[edge], **_effects(pieces, edge)))
         piece = pieces.piece_of(live)
         live = live[(np.bincount(piece)[piece] > budget.light_edges) & (turns[pieces.waits_for[live]] < budget.steps)]
-    scores = {name: pieces.rows[name].take(known) for name in ("piece", "src", "dst")}
-    scores |= {"kind": pa.repeat(SCORED, len(known)), "betweenness": pieces.score[known], "wear": pieces.wear[known]}
-    blanks = {field.name: pa.nulls(len(known), field.type) for field in notes.schema}
-    return pa.concat_tables([pa.Table.from_pylist(written, notes.schema), pa.table(blanks | scores, notes.schema)])
+    return pieces.report(written, known, notes.schema)
+
+
+def weaken_in_task(block: pa.Table, start: pa.Table, budget: Budget) -> pa.Table:
+    """Remove one top edge after another from a weighted and scored block of a larger piece, without splitting it.
+
+    ``start`` is one note: the ``priority`` and ``wear`` of the piece, and the lowest ``betweenness`` worth removing.
+    After the removals, one ``BARRED`` or ``OPEN`` note has the priority up to which the block is known to lose nothing
+    else. Its new scores follow, unless they would take too long a search.
+    """
+    (given,), pieces, live = start.to_pylist(), _Pieces(block), np.arange(len(block))
+    pieces.score[:], pieces.wear[:] = pieces.rows["betweenness"].to_numpy(), given["wear"]
+    written, spent, priority, known = [], 0, _priority_in(given), live[:0]
+    while True:
+        top = pieces.tops(live, np.zeros_like(live))[0]
+        priority, is_bridge = pieces.priority(top, priority), (pieces.block[live] == pieces.block[top]).sum() == 1
+        is_low = _sort_key(pieces.score[top]) > _sort_key(given["betweenness"])
+        if is_bridge or is_low or spent + pieces.update_work > budget.task_work:
+            written.append(pieces.note(top, BARRED if is_bridge else OPEN, priority=priority))
+            break
+        written.append(pieces.note(top, REMOVED, priority=priority, **_effects(pieces, top)))
+        known = live = pieces.remove_tops(live, budget.search_work)[1]
+        unscored, graph = pieces.unscored(live)
+        if graph.work > budget.search_work:
+            written.append(pieces.note(top, OPEN, priority=priority))
+            known = live[:0]
+            break
+        pieces.score[unscored] = graph.scores()
+        spent += graph.work + _PASS_WORK + _EDGE_WORK * len(block)
+    schema = pa.schema(field.with_nullable(True) for field in start.schema if field.name != "block")
+    notes = pieces.report(written, known, schema)
+    return notes.append_column("block", pa.repeat(start["block"][0], len(notes)))
 
 
 def share_in_task(edges: pa.Table, notes: pa.Table) -> pa.Table:
@@ -224,12 +266,17 @@ def _resume(edges: pa.Table, notes: pa.Table) -> tuple[_Pieces, np.ndarray, dict
     pieces.score[known], pieces.wear[known] = scored["betweenness"].to_numpy(), scored["wear"].fill_null(0).to_numpy()
     for piece, last in zip(pieces.piece_of(pieces.find(opened)), opened.to_pylist()):
         pieces.waits_for[live[pieces.piece_of(live) == piece]] = earlier = -2 - len(chains)
-        chains[earlier] = {"priority": [tuple(key.values()) for key in last["priority"]], "turn": last["turn"]}
+        chains[earlier] = {"priority": _priority_in(last), "turn": last["turn"]}
     return pieces, np.flatnonzero(pieces.waits_for < -1), chains
 
 
-def _effects(pieces: _Pieces) -> dict[str, np.ndarray]:
-    return dict(zip(("betweenness", "cut", "src_volume", "dst_volume"), (pieces.score, pieces.cut, *pieces.volumes)))
+def _priority_in(note: dict) -> list[tuple]:
+    return [tuple(key.values()) for key in note["priority"]]
+
+
+def _effects(pieces: _Pieces, edges: int | list[int]) -> dict[str, np.ndarray]:
+    effects = zip(("betweenness", "cut", "src_volume", "dst_volume"), (pieces.score, pieces.cut, *pieces.volumes))
+    return {name: values[edges] for name, values in effects}
 
 
 def _sort_key(betweenness: np.ndarray) -> np.ndarray:

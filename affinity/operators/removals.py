@@ -7,7 +7,8 @@ three routes:
 * Light pieces share tasks, which take them apart in one go.
 * A heavy piece gets a task that removes as many edges as a round's budget allows. If a single search is too long for
   that task, the next round first shares its roots among many.
-* A piece that no task can hold is cut into blocks by joins, and loses one edge at a time until it splits.
+* A piece that no task can hold is cut into blocks by joins. Until it splits they are independent, so those that fit a
+  task lose many edges side by side. Only a bridge, or an edge of a block that is itself too large, is removed by joins.
 
 The last two write only their removals, to a log, and hand on the scores that still hold. Pieces are dealt out anew only
 after a split. As the graph and the log determine all else, a run that finds a log goes on from its end.
@@ -18,12 +19,22 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named, score_key
 from affinity.functions.hashing import table_fingerprint
-from affinity.kernels.removal import OPEN, REMOVED, SCORED, Budget, advance_in_task, removals_in_task, share_in_task
+from affinity.kernels.removal import (
+    BARRED,
+    OPEN,
+    REMOVED,
+    SCORED,
+    Budget,
+    advance_in_task,
+    removals_in_task,
+    share_in_task,
+    weaken_in_task,
+)
 from affinity.kernels.rerouting import MOST_WEAR
 from affinity.operators.betweenness import block_betweenness
 from affinity.operators.blocks import blocks_by_joins
@@ -31,7 +42,8 @@ from affinity.operators.components import at_both_ends, connected_components
 from affinity.operators.frontier import breadth_first
 from affinity.operators.graph import Graph
 from affinity.operators.rerouting import betweenness_changes
-from affinity.plans.limits import REMOVAL_ARCS, REMOVAL_EDGES, ROUND_ARCS, SEARCH_EDGES
+from affinity.plans.limits import REMOVAL_ARCS, REMOVAL_BLOCKS, REMOVAL_EDGES, ROUND_ARCS, SEARCH_EDGES
+from affinity.plans.ordering import top_k_per_group
 from affinity.plans.skew import balanced_join, balanced_lookups, task_count
 from affinity.plans.stored import Table, store
 from affinity.plans.workspace import discard, new_table_path, tidy
@@ -50,6 +62,8 @@ _NO_CHAIN = {"priority": "slice(array(struct(0D AS key, src, dst)), 1, 0)", "tur
 _UNWEIGHTED = {"src_weight": "1L", "dst_weight": "1L"}
 _EDGE = ["src", "dst"]
 _HELD = ["piece", "src", "dst", "src_degree", "dst_degree", "alive"]
+_BLOCK = ["piece", "block"]
+_TOP_EDGE = f"min(struct(-{score_key('betweenness')} AS key, src, dst, betweenness, block, block_edges))"
 
 # Edges that justify a removal task of their own, and the most that one should take.
 _REMOVALS_PER_TASK = (250, 10_000)
@@ -97,6 +111,10 @@ def _after(key: str, src: str, dst: str) -> str:
     return f"array_append(filter(priority, earlier -> earlier > {own}), {own})"
 
 
+def _budget(spark: SparkSession, steps: int) -> Budget:
+    return Budget(REMOVAL_EDGES.of(spark), steps, REMOVAL_ARCS.of(spark), ROUND_ARCS.of(spark))
+
+
 def _finish_in_tasks(pieces: DataFrame, graph: Graph) -> DataFrame:
     """Take light pieces apart. A task gets no more work, on average, than the heaviest piece that is allowed."""
     spark, stats = pieces.sparkSession, graph.vertices.stats
@@ -109,11 +127,11 @@ def _finish_in_tasks(pieces: DataFrame, graph: Graph) -> DataFrame:
     return removals.withColumn("priority", F.expr(_after("gate_key", "gate_src", "gate_dst"))).select(*EFFECT, *ORDER)
 
 
-def _notes(rows: DataFrame, kind: str) -> DataFrame:
+def _notes(rows: DataFrame, kind: str, *further: str) -> DataFrame:
     """Rows about edges of a ``piece`` as notes of one kind, with nulls for the facts that they lack."""
     blanks = {**_NO_EFFECT, **_NO_CHAIN, "work": "0D", "wear": "0D"}
     facts = {name: name if name in rows.columns else f"IF(false, {blank}, NULL)" for name, blank in blanks.items()}
-    return rows.select("piece", *_EDGE, F.lit(kind).alias("kind"), *named(**facts))
+    return rows.select("piece", *_EDGE, F.lit(kind).alias("kind"), *named(**facts), *further)
 
 
 class _Log:
@@ -180,8 +198,7 @@ class _Pieces:
 @tidy
 def _remove_in_rounds(pieces: _Pieces, log: _Log, steps: int) -> None:
     """Work on heavy pieces until they are light, or until one has fallen into several that deserve a task each."""
-    spark, first_round = pieces.edges.spark, log.rounds
-    budget = Budget(REMOVAL_EDGES.of(spark), steps, REMOVAL_ARCS.of(spark), ROUND_ARCS.of(spark))
+    budget, first_round = _budget(pieces.edges.spark, steps), log.rounds
     edges, handed_on, shared_work = pieces.edges.df.select(*_HELD), _notes(pieces.chains.df, OPEN), 0
     is_costly = f"work > {budget.search_work}"
     counts = {kind: f"count_if(kind = '{kind}')" for kind in (REMOVED, OPEN)}
@@ -262,16 +279,21 @@ def _remove_by_joins(pieces: _Pieces, log: _Log, steps: int, progress: str | Non
         return store(blocks.join(scores.select(*_EDGE, "betweenness"), _EDGE)).df
 
     current, last = with_scores(earlier.updated() if earlier else block_betweenness(blocks, progress)), None
+    spark, needs_joins = blocks.sparkSession, False
     while True:
-        top = f"min(struct(-{score_key('betweenness')} AS key, src, dst, betweenness, block, block_edges))"
-        chosen = current.groupBy(*named(piece="component")).agg(*named(top=top)).select("piece", "top.*")
+        chosen = current.groupBy(*named(piece="component")).agg(*named(top=_TOP_EDGE)).select("piece", "top.*")
         following = {"priority": F.expr(_after("key", *_EDGE)), "turn": F.col("turn") + 1}
         chosen = chosen.join(chains, "piece").withColumns(following)
-        chosen = store(chosen, low="min(betweenness)", high="max(betweenness)")
+        chosen = store(chosen, low="min(betweenness)", high="max(betweenness)", fits=f"bool_or({_fits_task(spark)})")
         if wear > MOST_WEAR * chosen.stats["low"]:
             current, wear = with_scores(block_betweenness(current, progress)), 0.0
             continue
-        removed = _with_effects(chosen, log.mark(pieces.edges.df))
+        if chosen.stats["fits"] and REMOVAL_BLOCKS.of(spark) and not needs_joins:
+            weakened, chains, wear, needs_joins = _weaken_blocks(current, chains, wear, log, steps)
+            discard(chosen if weakened is current else (chosen, current))
+            current = weakened
+            continue
+        removed, needs_joins = _with_effects(chosen, log.mark(pieces.edges.df)), False
         log.append(removed.df, removed.rows)
         discard((last, chosen))
         last = _Scored(current, removed, wear := wear + chosen.stats["high"])
@@ -280,6 +302,86 @@ def _remove_by_joins(pieces: _Pieces, log: _Log, steps: int, progress: str | Non
         current, chains = last.updated(), removed.df.select("piece", *ORDER)
 
 
+def _fits_task(spark: SparkSession) -> str:
+    return f"block_edges BETWEEN 2 AND {SEARCH_EDGES.of(spark)}"
+
+
+@tidy
+def _weaken_blocks(
+    blocks: DataFrame, chains: DataFrame, wear: float, log: _Log, steps: int
+) -> tuple[DataFrame, DataFrame, float, bool]:
+    """Let the leading blocks of each piece lose edges in tasks of their own, and log those removals that are certain.
+
+    Each task goes on from the piece's priority as if no other block lost an edge. Sorting by priority then merges their
+    sequences as one-at-a-time removal would, up to the horizon: the first point at which some block's next removal is
+    unknown or might split the piece. Returns the blocks, chains and wear there, and whether joins must take over.
+    """
+    done, waiting = _tried_in_tasks(blocks, chains, wear, steps)
+    stops = done.df.where(f"kind IN ('{OPEN}', '{BARRED}')").select(waiting.columns).union(waiting)
+    horizons = stops.groupBy("piece").agg(*named(horizon="min(priority)", stop="min_by(kind, priority)"))
+    horizons = store(horizons, barred=f"bool_or(stop = '{BARRED}')")
+
+    # The budgets of its few blocks bound the removals from one piece.
+    tried = done.df.where(f"kind = '{REMOVED}'").drop("turn").join(horizons.joinable, "piece")
+    turn = F.expr("turn + row_number() OVER (PARTITION BY piece ORDER BY priority)")
+    tried = tried.join(chains.select("piece", "turn"), "piece").withColumn("turn", turn)
+    counts = {"certain": "count_if(is_certain)", "most_turns": "max(IF(is_certain, turn, 0))"}
+    tried = store(tried.withColumn("is_certain", F.expr("priority <= horizon")), **counts)
+    if not tried.stats["certain"]:
+        return blocks, chains, wear, True
+
+    removed = tried.where("is_certain")
+    log.append(removed.df, tried.stats["certain"])
+    links = chains.union(removed.df.select(chains.columns)).groupBy("piece")
+    chains = store(links.agg(*named(priority="max_by(priority, turn)", turn="max(turn)"))).df
+    left = blocks.join(removed.select(*_EDGE).joinable, _EDGE, "left_anti")
+    needs_joins = horizons.stats["barred"] or tried.stats["most_turns"] >= steps
+    return _rescored(left, tried, done), chains, max(wear, done.stats["wear"]), needs_joins
+
+
+def _tried_in_tasks(blocks: DataFrame, chains: DataFrame, wear: float, steps: int) -> tuple[Table, DataFrame]:
+    """The notes of ``weaken_in_task``, and ``(piece, kind, priority)`` for each piece's best block without a task."""
+    spark, edges = blocks.sparkSession, blocks.withColumnRenamed("component", "piece")
+    most, budget = REMOVAL_BLOCKS.of(spark), _budget(spark, steps)
+    tops = edges.groupBy(*_BLOCK).agg(*named(top=_TOP_EDGE)).select("piece", "top.*")
+    waits = f"position > {most} OR NOT {_fits_task(spark)}"
+    rival = named(rival=f"min(IF({waits}, struct(position, betweenness), NULL)) OVER (PARTITION BY piece)")
+    leaders = top_k_per_group(tops, ["piece"], "key, src, dst", most + 1).select("*", *rival).join(chains, "piece")
+    leads = "nvl(position < rival.position, true)"
+    leaders = store(leaders, tasks=f"count_if({leads})")
+
+    # Below the rival's score a removal is not yet due, and below the other bound rounding might have changed the order.
+    lowest = F.expr(f"greatest(rival.betweenness, {wear / MOST_WEAR}D)")
+    starts = leaders.df.where(leads).withColumns({"betweenness": lowest, "wear": F.lit(wear)})
+    starts = _notes(starts, OPEN, "block")
+    held = edges.join(leaders.where(leads).select(*_BLOCK).joinable, _BLOCK, "left_semi")
+    held = held.select("*", *named(src_degree="0L", dst_degree="0L", alive="true"))
+    tasks = 2 * leaders.stats["tasks"] - 1
+    held, told = (rows.toDF(*rows.columns).repartition(tasks, *_BLOCK).groupBy(*_BLOCK) for rows in (held, starts))
+    schema = starts.schema.toNullable()
+    done = held.cogroup(told).applyInArrow(lambda block, start: weaken_in_task(block, start, budget), schema)
+
+    facts = named(kind=f"IF({_fits_task(spark)}, '{OPEN}', '{BARRED}')", priority=_after("key", *_EDGE))
+    return store(done, wear="nvl(max(wear), 0)"), leaders.df.where("position = rival.position").select("piece", *facts)
+
+
+def _rescored(left: DataFrame, tried: Table, done: Table) -> DataFrame:
+    """Take a block's scores from its task if all of that task's removals were certain, and else search it again."""
+    touched = tried.df.groupBy(*_BLOCK).agg(*named(is_touched="bool_or(is_certain)", is_whole="bool_and(is_certain)"))
+    handed_on = done.where(f"kind = '{SCORED}'")
+    offers = handed_on.df.groupBy(*_BLOCK).agg(*named(scores="count(*)"))
+    touched = touched.where("is_touched").join(offers, _BLOCK, "left")
+    touched = store(touched.selectExpr(*_BLOCK, "is_whole AND scores IS NOT NULL AS holds"), holds="bool_and(holds)")
+
+    scores = handed_on.df.join(touched.where("holds").joinable, _BLOCK, "left_semi").select(*_EDGE, "betweenness")
+    if not touched.stats["holds"]:
+        stale = touched.where("NOT holds").select("piece AS component", "block")
+        searched = block_betweenness(left.join(stale.joinable, ["component", "block"], "left_semi"))
+        scores = scores.union(searched.select(scores.columns))
+    changed = left.join(store(scores.toDF(*_EDGE, "now")).joinable, _EDGE, "left")
+    return store(changed.withColumn("betweenness", F.coalesce("now", "betweenness")).drop("now")).df
+
+
 @tidy
 def _with_effects(chosen: Table, edges: DataFrame) -> Table:
     """Add to each piece's chosen edge its ``cut`` and volumes, by one search from its ``src`` that avoids it."""

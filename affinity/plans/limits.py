@@ -60,11 +60,17 @@ ROUND_ARCS = Limit("spark.affinity.roundArcs", 5_000_000_000)
 # Arcs that a task follows alone for one removal. A longer search is worth a Spark job that shares out its roots.
 REMOVAL_ARCS = Limit("spark.affinity.removalArcs", 100_000_000)
 
+# Blocks of a piece that no task holds which lose edges side by side. More save rounds, but may be worked on in vain.
+REMOVAL_BLOCKS = Limit("spark.affinity.removalBlocks", 64)
+
 # Edges left in a contracted graph at which one task finishes. Above it, contraction goes on.
 CONTRACTED_EDGES = Limit("spark.affinity.contractedEdges", 100_000)
 
 # Rows in one file of a stream's history. Looking up a key reads about one such file in each of a few folders.
 LOOKUP_ROWS = Limit("spark.affinity.lookupRows", 250_000)
 
+# Keys of a lookup that are spelled out in a filter, so that of each file only their own pages are read.
+LOOKUP_KEYS = Limit("spark.affinity.lookupKeys", 512)
+
 # Baskets that an itemset's rarest item must be in before the itemset may be counted with bitmaps.
 BITMAP_BASKETS = Limit("spark.affinity.bitmapBaskets", 256)

@@ -1,7 +1,9 @@
 """The routes for heavy pieces against one-edge-at-a-time brute force, and what they spare."""
 
-from itertools import combinations, pairwise
+import random
+from itertools import accumulate, combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
 from affinity.kernels import removal
@@ -18,6 +20,13 @@ CLUSTERS = [(a + 50 * n, b + 50 * n) for n, size in enumerate((6, 4, 1)) for a,
 # Two wheels with a common hub. Several edges go from one of them before the piece splits.
 WHEELS = [(0, n) for n in range(1, 9)] + [(1, 2), (2, 3), (3, 4), (1, 4), (5, 6), (6, 7), (7, 8), (5, 8)]
 
+# The note with which a task starts on a block of a piece that has lost no edge yet.
+NO_KEYS = pa.array([[]], pa.list_(pa.struct({"key": pa.float64(), "src": pa.int64(), "dst": pa.int64()})))
+START = pa.table(
+    dict.fromkeys(("piece", "block", "src", "dst", "cut"), [0])
+    | {"kind": [removal.OPEN], "betweenness": [0.0], "wear": [0.0], "priority": NO_KEYS}
+)
+
 
 @pytest.mark.parametrize("round_arcs", [10**9, 250_000], ids=["one round", "three passes a round"])
 @pytest.mark.parametrize("large_block", [1_000, 5], ids=["blocks searched again", "blocks updated"])
@@ -70,17 +79,70 @@ def test_a_stopped_run_goes_on_from_its_log(spark, configure, watch, tmp_path):
     assert_rows(removal_trace(graph_of(spark, WHEELS[1:]), progress=str(tmp_path)), naive.girvan_newman(WHEELS[1:])[0])
 
 
-@pytest.mark.parametrize("most_wear, sizes", [(500, [16, 7, 6, 5]), (1.2, [16, 7, 6, 14, 5])], ids=["fresh", "worn"])
-def test_a_piece_that_no_task_holds_searches_only_the_weakened_block(spark, configure, monkeypatch, most_wear, sizes):
+@pytest.mark.parametrize(
+    "blocks, most_wear, sizes",
+    [(0, 500, [16, 7, 6, 5]), (0, 1.2, [16, 7, 6, 14, 5]), (64, 500, [16])],
+    ids=["by joins", "by joins and worn", "in tasks"],
+)
+def test_a_piece_that_no_task_holds_searches_only_the_weakened_block(
+    spark, configure, monkeypatch, blocks, most_wear, sizes
+):
     monkeypatch.setattr(removals, "MOST_WEAR", most_wear)
     searched, search = [], removals.block_betweenness
     monkeypatch.setattr(removals, "block_betweenness", lambda *it: searched.append(it[0].count()) or search(*it))
     configure(limits.REMOVAL_EDGES.key, 6)
     configure(limits.SEARCH_EDGES.key, 12)
+    configure(limits.REMOVAL_BLOCKS.key, blocks)
     assert_rows(removal_trace(graph_of(spark, WHEELS)), naive.girvan_newman(WHEELS)[0])
     assert searched == sizes
 
 
+def wheels_on_one_hub(hub, spokes):
+    """Wheels of nearly equal size, which take turns at losing edges long before any of them splits off."""
+    rims = [range(first, end) for first, end in pairwise(accumulate(spokes, initial=hub + 1))]
+    return [edge for rim in rims for edge in (*((hub, n) for n in rim), *pairwise(rim), (rim[0], rim[-1]))]
+
+
+@pytest.mark.parametrize(
+    "limit, value",
+    [(limits.REMOVAL_BLOCKS, 64), (limits.REMOVAL_BLOCKS, 1), (limits.ROUND_ARCS, 150_000), (limits.REMOVAL_ARCS, 0)],
+    ids=["all blocks", "one block", "two removals a round", "no search in a task"],
+)
+def test_blocks_of_pieces_that_no_task_holds_lose_edges_side_by_side(spark, configure, watch, limit, value):
+    edges = wheels_on_one_hub(0, (5, 5, 4)) + wheels_on_one_hub(50, (4, 4, 6))
+    configure(limits.REMOVAL_EDGES.key, 20)
+    configure(limits.SEARCH_EDGES.key, 20)
+    configure(limit.key, value)
+    by_joins = watch(removals, "_with_effects")
+    assert_rows(removal_trace(graph_of(spark, edges)), naive.girvan_newman(edges)[0])
+    assert len(by_joins) <= 2
+
+
+@pytest.mark.parametrize("large_block", [1_000, 5], ids=["blocks searched again", "blocks updated"])
+@pytest.mark.parametrize("seed", range(25))
+def test_sequences_of_blocks_merge_into_the_trace_up_to_the_first_split(monkeypatch, seed, large_block):
+    monkeypatch.setattr(removal, "_LARGE_BLOCK", large_block)
+    chance, edges = random.Random(seed), set()
+    for first in range(0, 24, 6):
+        ring = [chance.randrange(first + 1), *range(first + 1, first + 7)]
+        chords = chance.sample(list(combinations(ring, 2)), 10)
+        edges |= {*pairwise(ring), (ring[0], ring[-1]), *chords}
+    edges, notes = sorted(edges), []
+    scores, weighted = naive.betweenness(edges), naive.blocks(edges)
+    for block in {row[2] for row in weighted}:
+        own = [(*row[:2], *row[3:], float(scores[row[:2]])) for row in weighted if row[2] == block]
+        rows = [dict(zip(("src", "dst", "src_weight", "dst_weight", "betweenness"), row)) for row in own]
+        held = pa.Table.from_pylist([dict(row, piece=0, src_degree=0, dst_degree=0, alive=True) for row in rows])
+        notes += removal.weaken_in_task(held, START, removal.Budget(0, 0, 10**9, 10**9)).to_pylist()
+
+    horizon = min(removal._priority_in(note) for note in notes if note["kind"] == removal.BARRED)
+    tried = sorted((note for note in notes if note["kind"] == removal.REMOVED), key=removal._priority_in)
+    certain = [note for note in tried if removal._priority_in(note) <= horizon]
+    found = [(step, note["src"], note["dst"], note["betweenness"]) for step, note in enumerate(certain, 1)]
+    assert_rows(found, [row[:4] for row in naive.girvan_newman(edges)[0] if row[4] == 1])
+    assert 0 < len(certain) < len(tried)
+
+
 def test_a_block_that_no_task_holds_is_updated_across_a_split(spark, configure, watch):
     # The bridge to vertex 4 goes first. Then the diamond loses an edge, and splits at the next.
     edges = [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (3, 4)]
