@@ -11,18 +11,22 @@ Digests are lowercase hexadecimal SHA-256, and a node is the digest of its child
 A proof is text with one step per level: the run of siblings with ``*`` in place of the node itself, and then a comma.
 """
 
+from __future__ import annotations
+
 import hashlib
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.plans.filesystem import publish_text, read_text
 from affinity.plans.ordering import with_position, with_position_in_group
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import store
+from affinity.plans.stored import Table, store
 from affinity.plans.workspace import tidy
 
 _OWN_PLACE, _STEP_END = "*", ","
@@ -51,6 +55,75 @@ class Layout:
         return self.arity**self.superblock_levels
 
 
+@dataclass(frozen=True)
+class MerkleTree:
+    """A manifest in compact form: the placed ``leaves``, and the ``outer`` proof of each of their superblocks.
+
+    That is about one digest per row, where a full manifest has one per row and level. Proofs are made when they are
+    asked for, and the tree of a changed dataset is made without reading the rows that stayed.
+    """
+
+    layout: Layout
+    leaves: DataFrame
+    outer: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, layout: Layout = Layout(), presented: str | None = None) -> MerkleTree:
+        """The tree behind ``build_manifest``, which also says what becomes of odd rows."""
+        return _grown(_leaves(docs, layout, presented), layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MerkleTree:
+        """What ``save`` wrote."""
+        layout = json.loads(read_text(spark, f"{path}/layout.json"))
+        parts = (spark.read.parquet(f"{path}/{name}") for name in ("leaves", "outer"))
+        return cls(Layout(**layout | {"fields": tuple(layout["fields"])}), *parts)
+
+    def save(self, path: str) -> None:
+        """Write the tree to a new folder. The layout comes last, so a half-written tree cannot be loaded."""
+        self.leaves.write.parquet(f"{path}/leaves")
+        self.outer.write.parquet(f"{path}/outer")
+        publish_text(self.leaves.sparkSession, f"{path}/layout.json", json.dumps(asdict(self.layout)))
+
+    def root(self) -> str | None:
+        """The digest that vouches for all rows, or ``None`` if there are none."""
+        return next((row.root for row in self.outer.select("root").take(1)), None)
+
+    def manifest(self) -> DataFrame:
+        """The rows of ``build_manifest``."""
+        # pandas would turn whole numbers into floats on account of one null, so the id travels as text.
+        leaves = self.leaves.drop("group").withColumn("doc_id", F.col("doc_id").cast("string"))
+        return _descend([leaves], self.outer, self.layout).select(
+            F.col("doc_id").cast(self.leaves.schema["doc_id"].dataType),
+            *named(place="place", leaf="node", subroot="subroot", root="root", proof="proof"),
+            *named(folded_root="folded_root", verified="folded_root = root"),
+        )
+
+    @tidy
+    def prove(self, ids: DataFrame) -> DataFrame:
+        """The manifest's rows for the ids in ``doc_id``. Only the superblocks that hold them are rebuilt.
+
+        A null id asks for the rows without one, an unknown id for none, and a repeated id for its rows once.
+        """
+        wanted, key = _distinct_ids(ids), ["tree", "superblock"]
+        leaves = _with_superblock(self.leaves, self.layout)
+        needed = store(_having(leaves, wanted).select(*key).distinct())
+        leaves = balanced_join(leaves, needed, key, "left_semi").drop("superblock")
+        outer = self.outer.join(needed.select("tree", "superblock AS place").joinable, ["tree", "place"], "left_semi")
+        return _having(store(replace(self, leaves=leaves, outer=outer).manifest()).df, wanted)
+
+    @tidy
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> MerkleTree:
+        """The tree once ``docs`` have replaced all rows with their ids, and the other ids in ``removed`` have gone.
+
+        Only ``docs`` are hashed, and the result equals a tree built anew. All null ids are one id.
+        """
+        outdated = docs.select("doc_id") if removed is None else docs.select("doc_id").union(removed.select("doc_id"))
+        kept = _having(self.leaves, _distinct_ids(outdated), "left_anti").select("doc_id", "group", "node", "shown")
+        both = kept.unionByName(_leaves(docs, self.layout, None).drop("copy"))
+        return _grown(both.withColumn("copy", F.monotonically_increasing_id()), self.layout)
+
+
 @tidy
 def build_manifest(docs: DataFrame, layout: Layout = Layout(), presented: str | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``place``, ``leaf``, ``subroot``, ``root``, ``proof`` and its check.
@@ -63,25 +136,7 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout(), presented: str |
     null id last. Equal ids go by their leaves, and a repeated row is a leaf each time. A null ``presented`` struct is a
     row of nulls. An empty table has no root and gives no rows. Other columns are ignored.
     """
-    listed = store(_leaves(docs, layout, presented))
-    placed = with_position_in_group(listed.df, ["group"], [F.asc_nulls_last("doc_id"), "node", "shown", "copy"])
-    # pandas would turn whole numbers into floats on account of one null, so the id travels as text.
-    leaves = placed.df.selectExpr(
-        "rows_before tree", "position - 1 place", "group_rows width", "node", "shown", "string(doc_id) doc_id"
-    )
-    *tiers, subroots = _climb(leaves, placed.stats["largest_group"], layout)
-
-    groups = with_position(subroots, ["tree"])
-    crown = groups.df.selectExpr("0L tree", "position - 1 place", f"{groups.rows}L width", "node", "tree AS subtree")
-    *crown_tiers, root = _climb(crown, groups.rows, layout)
-
-    outer = _descend(crown_tiers, root.selectExpr("tree", "place", "'' proof", "node subroot", "node root"), layout)
-    outer = outer.selectExpr("subtree tree", "0L place", "proof", "node subroot", "root")
-    return _descend(tiers, outer, layout).select(
-        F.col("doc_id").cast(docs.schema["doc_id"].dataType),
-        *named(place="place", leaf="node", subroot="subroot", root="root", proof="proof"),
-        *named(folded_root="folded_root", verified="folded_root = root"),
-    )
+    return MerkleTree.of(docs, layout, presented).manifest()
 
 
 def leaf_digest(fields: Iterable[Column]) -> Column:
@@ -151,8 +206,39 @@ def _leaves(docs: DataFrame, layout: Layout, presented: str | None) -> DataFrame
     )
 
 
+def _distinct_ids(rows: DataFrame) -> Table:
+    return store(rows.select(F.struct("doc_id").alias("key")).distinct())
+
+
+def _having(rows: DataFrame, ids: Table, how: str = "left_semi") -> DataFrame:
+    keyed = rows.withColumn("key", F.struct("doc_id"))
+    return balanced_join(keyed, ids, ["key"], how).select(rows.columns)
+
+
+@tidy
+def _grown(unplaced: DataFrame, layout: Layout) -> MerkleTree:
+    """Place the leaves, climb to the root, and hand the proofs down as far as the leaves' own superblocks."""
+    listed = store(unplaced)
+    placed = with_position_in_group(listed.df, ["group"], [F.asc_nulls_last("doc_id"), "node", "shown", "copy"])
+    node = ("rows_before tree", "position - 1 place", "group_rows width", "node")
+    _, *tiers, subroots = _climb(placed.df.selectExpr(*node), placed.stats["largest_group"], layout)
+
+    groups = with_position(subroots, ["tree"])
+    crown = groups.df.selectExpr("0L tree", "position - 1 place", f"{groups.rows}L width", "node", "tree AS subtree")
+    *crown_tiers, root = _climb(crown, groups.rows, layout)
+
+    outer = _descend(crown_tiers, root.selectExpr("tree", "place", "'' proof", "node subroot", "node root"), layout)
+    outer = outer.selectExpr("subtree tree", "0L place", "proof", "node subroot", "root")
+    outer = _descend(tiers, outer, layout).select(outer.columns)
+    return MerkleTree(layout, placed.df.selectExpr(*node, "shown", "doc_id", "group"), outer)
+
+
+def _with_superblock(nodes: DataFrame, layout: Layout) -> DataFrame:
+    return nodes.selectExpr("*", f"place DIV {layout.superblock_nodes} AS superblock")
+
+
 def _superblocks(nodes: DataFrame, layout: Layout) -> GroupedData:
-    return nodes.selectExpr("*", f"place DIV {layout.superblock_nodes} AS superblock").groupBy("tree", "superblock")
+    return _with_superblock(nodes, layout).groupBy("tree", "superblock")
 
 
 def _climb(leaves: DataFrame, widest: int, layout: Layout) -> list[DataFrame]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity.llm import merkle
-from affinity.llm.merkle import Layout, audit_copy, build_manifest, changes_between, fold_proof, siblings
+from affinity.llm.merkle import Layout, MerkleTree, audit_copy, build_manifest, changes_between, fold_proof, siblings
 from affinity.plans.stored import store
 from tests.comparison import assert_rows, shuffled_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -52,10 +52,17 @@ def manifest_of(rows, arity):
     ]
 
 
+def refolded(manifest):
+    return manifest.withColumns({"refolded": fold_proof(F.col("leaf"), "proof"), "proof": siblings("proof")})
+
+
 def assert_manifest(docs, layout):
     found = build_manifest(with_clashing_columns(docs).withColumn("node", F.lit(1)), layout)
-    found = found.withColumns({"refolded": fold_proof(F.col("leaf"), "proof"), "proof": siblings("proof")})
-    assert_rows(found, manifest_of(docs.collect(), layout.arity))
+    assert_rows(refolded(found), manifest_of(docs.collect(), layout.arity))
+
+
+def ids_of(spark, ids):
+    return with_clashing_columns(documents(spark, [(n, None) for n in ids]))
 
 
 @pytest.mark.parametrize("arity, levels", [(2, 10), (2, 2), (3, 1)])
@@ -117,3 +124,36 @@ def test_two_manifests_tell_what_changed_without_moving_equal_groups(spark):
     assert_rows(found, [*((n, "altered") for n in (1, 3, 4, 6)), (2, "removed"), (None, "removed"), (5, "added")])
     assert sum(shuffles) < 100
     assert changes_between(old, old).count() == changes_between(old.limit(0), new.limit(0)).count() == 0
+
+
+def test_a_saved_tree_proves_chosen_rows(spark, any_scale, tmp_path):
+    docs, layout = documents(spark, ROWS + ODD_TEXTS), Layout(arity=3, superblock_levels=2)
+    MerkleTree.of(docs, layout).save(str(tmp_path))
+    loaded, expected = MerkleTree.load(spark, str(tmp_path)), manifest_of(docs.collect(), 3)
+    assert (loaded.layout, loaded.root()) == (layout, expected[0][4])
+    wanted = [None, 97, 904, 904, 2**62, 12_345]
+    assert_rows(refolded(loaded.prove(ids_of(spark, wanted))), [row for row in expected if row[0] in wanted])
+
+
+def test_a_proof_moves_only_its_own_superblock(spark):
+    tree = MerkleTree.of(documents(spark, [(n, "") for n in range(20_000)]))
+    with shuffled_rows(spark) as shuffles:
+        assert_rows(tree.prove(ids_of(spark, [7_000])).select("doc_id", "verified"), [(7_000, True)])
+    assert 1_024 <= sum(shuffles) < 1_200
+    assert tree.prove(ids_of(spark, [])).count() == 0
+
+
+def test_an_updated_tree_equals_one_built_anew(spark):
+    arriving = [(904, "replaces three rows", "de"), (None, None, None), *[(5_000, "new", "new language")] * 2]
+    removed = [0, 97, 904, 12_345]
+    tree = MerkleTree.of(documents(spark, ROWS + ODD_TEXTS), Layout(superblock_levels=4))
+    updated = tree.updated(with_clashing_columns(documents(spark, arriving)), ids_of(spark, removed))
+    now = [row for row in ROWS + ODD_TEXTS if row[0] not in (*removed, None)] + arriving
+    assert_rows(refolded(updated.manifest()), manifest_of(documents(spark, now).collect(), 2))
+
+
+def test_an_empty_tree_can_be_saved_and_filled(spark, tmp_path):
+    MerkleTree.of(documents(spark, [])).save(str(tmp_path))
+    empty, docs = MerkleTree.load(spark, str(tmp_path)), documents(spark, [(1, "first")])
+    assert empty.root() is None
+    assert empty.updated(docs).root() == leaf_of(docs.first())
