@@ -78,6 +78,28 @@ class PrefixTrie:
         stored = measured(distinct_turns.select(*_TURN).withColumnRenamed("conv_id", "owner"))
         return balanced_join(self.paths.where("depth > 0"), stored, ["owner", "depth"]).select(*_TURN)
 
+    def turn_weights(self) -> DataFrame:
+        """``(conv_id, depth, weight, is_owner)`` for every turn, so that a shared beginning is learned only once.
+
+        Over all conversations the weights of a node add up to 1, and it has one owner. Either can scale a loss.
+        """
+        shared = store(self.nodes.where("n_convs > 1").selectExpr("conv_id AS owner", "depth", "n_convs"))
+        counted = balanced_join(self.paths.where("depth > 0"), shared, ["owner", "depth"], "left")
+        return counted.selectExpr(*_NODE, "1 / nvl(n_convs, 1) AS weight", "owner = conv_id AS is_owner")
+
+    def families(self, depth: int) -> DataFrame:
+        """``(conv_id, family)``: the smallest conversation with the same first ``depth`` turns.
+
+        One with fewer turns, or none, is in a family with its exact copies only. A split by family keeps every held-out
+        conversation's opening of that length, and every copy of it, out of the training data.
+        """
+        if depth < 1:
+            raise ValueError(f"A family shares at least one turn, not {depth}")
+        short = self.paths.where(f"is_end AND depth < {depth}")
+        first_copies = store(short.groupBy("owner", "depth").agg(*named(family="min(conv_id)")))
+        long = self.paths.where(f"depth = {depth}").selectExpr("conv_id", "owner AS family")
+        return long.union(balanced_join(short, first_copies, ["owner", "depth"]).select(long.columns))
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of the ascending, comma-joined ids of those that stop there.
 

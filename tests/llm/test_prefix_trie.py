@@ -97,8 +97,24 @@ def test_shared_beginnings_are_kept_once_and_give_back_all_conversations(spark,
     assert_rows(trie.longest_conversations(turns), [row for row in turns.collect() if row.conv_id in longest])
 
 
+def test_weights_and_families_equal_brute_force(spark, request):
+    rows, listed = [*branching_turns(4), (3_000, None, None, None), (3_001, 0, "", "")], [-99, 4_000, None]
+    trie = build_prefix_trie(turns_of(spark, rows), spark.createDataFrame(zip(listed), "conv_id int"), band_height=64)
+    chats = chats_of(rows, listed)
+
+    def alike(n, depth):
+        return [other for other, chat in chats.items() if chat[:depth] == chats[n][:depth]]
+
+    turns = [(n, depth) for n, chat in chats.items() for depth in range(1, len(chat) + 1)]
+    for depth in (1, 6):
+        assert_rows(trie.turn_weights(), [(n, at, 1 / len(alike(n, at)), n == min(alike(n, at))) for n, at in turns])
+        assert_rows(trie.families(depth), [(n, min(alike(n, depth))) for n in chats])
+        request.getfixturevalue("tight")
+
+
 def test_no_conversations_give_no_nodes(spark):
-    assert build_prefix_trie(turns_of(spark, [])).with_end_digests().count() == 0
+    trie = build_prefix_trie(turns_of(spark, []))
+    assert trie.with_end_digests().count() == trie.turn_weights().count() == trie.families(2).count() == 0
 
 
 def test_a_deep_trie_takes_few_rounds_and_few_rows(spark, monkeypatch):
