@@ -1,0 +1,96 @@
+"""Where a text changes its language, by the same filters that identify a whole text.
+
+A text is cut into phrases, and a phrase speaks for each language with its letters times that language's corrected share
+of its n-grams. The spans are the labelling with the most such evidence, less a price for each change (Viterbi, 1967).
+So a borrowed word stays in its sentence, while a quoted paragraph gets a span of its own. Nothing is shuffled.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from affinity.llm import arrays
+from affinity.llm.language_id import UNDETERMINED, LanguageFilter
+
+# A phrase ends with its line or sentence, or else with the word that its 48th character is in. Phrases leave no gaps.
+_STOPS = ".!?。！？"
+_PHRASE = re.compile(rf"(?=.)[^\n{_STOPS}]{{0,48}}[^\s{_STOPS}]{{0,16}}[\s{_STOPS}]*", re.DOTALL)
+
+_PHRASES_AT_ONCE = 1_024
+
+_SPANS = "array<struct<start: bigint, end: bigint, lang_pred: string>>"
+_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "lang_pred": pa.string()}))
+
+
+def language_spans(docs: DataFrame, model: LanguageFilter, switch_cost: float = 20.0) -> DataFrame:
+    """``(doc_id, start, end, lang_pred)`` for each stretch of one language, in code points and with ``end`` exclusive.
+
+    The spans of a ``text`` cover all of it, however long, and neighbours differ in language. A change must gain more
+    than ``switch_cost`` letters' worth of evidence. Of equally good languages, that with more training documents wins.
+
+    A null or empty text has no span, and one with no evidence for any language is a single ``und``. Repeated rows get
+    the same spans, an empty table gives no rows, and other columns are ignored.
+    """
+    found = docs.select("doc_id", spans_of(docs.sparkSession, "text", model, switch_cost).alias("spans"))
+    return found.select("doc_id", F.inline("spans"))
+
+
+def spans_of(spark: SparkSession, text: Column | str, model: LanguageFilter, switch_cost: float = 20.0) -> Column:
+    """What ``language_spans`` finds for a text column, as an array of structs, for use in a filter or a projection."""
+    if switch_cost < 0:
+        raise ValueError(f"A change of language cannot cost {switch_cost}")
+    masks, bare = spark.sparkContext.broadcast(model.masks), replace(model, masks=None)
+
+    def find(texts: pa.Array) -> pa.Array:
+        return _spans(texts, replace(bare, masks=masks.value), switch_cost)
+
+    return arrays.text_function(find, _SPANS)(text)
+
+
+def _spans(texts: pa.Array, model: LanguageFilter, switch_cost: float) -> pa.Array:
+    cut = [_PHRASE.findall(text) for text in texts.to_pylist()]
+    evidence, found = _evidence([phrase for phrases in cut for phrase in phrases], model), []
+    names = [*model.languages, UNDETERMINED]
+    for phrases in cut:
+        bounds = arrays.bounds_of(list(map(len, phrases)))
+        runs = _best_runs(islice(evidence, len(phrases)), switch_cost)
+        found.append([(bounds[first], bounds[end], names[language]) for first, end, language in runs])
+    return pa.array(found, _ARROW_SPANS)
+
+
+def _evidence(phrases: list[str], model: LanguageFilter) -> Iterator[np.ndarray]:
+    """For one phrase after another, how many of its letters speak for each language."""
+    for first in range(0, len(phrases), _PHRASES_AT_ONCE):
+        some = pa.array(phrases[first : first + _PHRASES_AT_ONCE])
+        yield from model.shares(some) * _letters(some)[:, None]
+
+
+def _letters(phrases: pa.Array) -> np.ndarray:
+    return pc.utf8_length(pc.replace_substring_regex(phrases, r"\PL+", "")).to_numpy()
+
+
+def _best_runs(evidence: Iterable[np.ndarray], switch_cost: float) -> list[tuple[int, int, int]]:
+    """``(first, end, language)`` for the runs of the best labelling, with the language -1 if there is no evidence.
+
+    All changes cost the same, so a run always follows the best labelling of what precedes it. Only the last run of that
+    one is kept for each step, and memory does not grow with steps times languages.
+    """
+    totals, since, best, leaders = 0.0, 0, 0.0, []
+    for step, gains in enumerate(evidence):
+        since = np.where(totals + np.zeros_like(gains) < best - switch_cost, step, since)
+        totals = np.maximum(totals, best - switch_cost) + gains
+        best = totals.max(initial=0)
+        leaders.append((since[totals.argmax()], totals.argmax()) if best else (0, -1))
+    runs, end = [], len(leaders)
+    while end:
+        first, language = leaders[end - 1]
+        runs.append((first, end, language))
+        end = first
+    return runs[::-1]

@@ -1,0 +1,73 @@
+"""Spans of languages against all possible labellings, and on texts put together from known parts."""
+
+import random
+from collections import defaultdict
+from itertools import pairwise, product
+
+import numpy as np
+import pytest
+
+from affinity.llm.language_id import LanguageFilter, Settings, train_language_filter
+from affinity.llm.language_spans import _best_runs, language_spans
+from tests.comparison import assert_rows
+from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.test_language_id import invented
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return train_language_filter(documents(spark, [(n, invented(n % 12, n, 80), f"l{n % 12}") for n in range(360)]))
+
+
+def spans_by_id(spark, model, texts, **options):
+    found = defaultdict(list)
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
+    for doc_id, *span in sorted(language_spans(docs, model, **options).collect()):
+        found[doc_id].append(tuple(span))
+    return found
+
+
+@pytest.mark.parametrize("switch_cost", [0, 1, 2.5, 100])
+def test_no_labelling_is_better(switch_cost):
+    for seed in range(40):
+        evidence = np.random.default_rng(seed).integers(0, 4, (6, 3)).astype(float)
+
+        def worth(labels):
+            return evidence[range(6), labels].sum() - switch_cost * sum(a != b for a, b in pairwise(labels))
+
+        runs = _best_runs(evidence, switch_cost)
+        labels = [language for first, end, language in runs for _ in range(first, end)]
+        assert worth(labels) == max(map(worth, product(range(3), repeat=6)))
+        assert all(one[2] != other[2] for one, other in pairwise(runs))
+
+
+@pytest.mark.parametrize("separator, slack", [(". ", 16), (" ", 64)], ids=["sentences", "no punctuation"])
+def test_held_out_parts_are_found_where_they_were_put(spark, model, separator, slack):
+    mixes = [random.Random(n).sample(range(12), 1 + n % 4) for n in range(60)]
+    parts = [[invented(language, ("new", n), 40) + separator for language in mix] for n, mix in enumerate(mixes)]
+    found = spans_by_id(spark, model, map("".join, parts))
+    for n, mix in enumerate(mixes):
+        _, ends, languages = zip(*found[n])
+        assert languages == tuple(f"l{language}" for language in mix)
+        assert ends == pytest.approx(np.cumsum(list(map(len, parts[n]))), abs=slack)
+
+
+def test_a_borrowed_word_gets_a_span_only_if_changes_are_free(spark, model):
+    text = f"{invented(0, 'a', 40)}. {invented(3, 'b', 1)}. {invented(0, 'c', 40)}"
+    assert spans_by_id(spark, model, [text])[0] == [(0, len(text), "l0")]
+    assert "l3" in [span[2] for span in spans_by_id(spark, model, [text], switch_cost=0)[0]]
+
+
+def test_odd_texts_are_covered_without_gaps(spark, model):
+    texts = [text for _, text in ODD_TEXTS] + ["12 + 3 = 😀", "...\n\n!?", "😀 " * 99 + invented(5, 0, 9)]
+    found = spans_by_id(spark, model, texts)
+    for n, text in enumerate(texts):
+        assert [0, *(end for _, end, _ in found[n])] == [*(start for start, _, _ in found[n]), len(text or "")]
+    assert found[0] == found[1] == [] and found[7] == found[8]
+    assert [[span[2] for span in found[n]] for n in (2, 12, 13, 14)] == [["und"], ["und"], ["und"], ["l5"]]
+
+
+def test_no_rows_and_no_languages(spark, model):
+    assert language_spans(documents(spark, []), model).count() == 0
+    untrained = LanguageFilter.of(Settings(), [], [])
+    assert_rows(language_spans(documents(spark, [(None, "words")] * 2), untrained), [(None, 0, 5, "und")] * 2)
