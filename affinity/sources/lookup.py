@@ -1,9 +1,12 @@
-"""A growing Parquet table in which looking up a few keys reads a few files, however large it has become.
+"""A growing Parquet table in which looking up a few keys reads a few pages, however large it has become.
 
 Each batch is written in ranges of its key's hash, a bounded file for each, with a list of the files' first and last
 hashes. A hot key spans many files and so makes no other key's file larger. Folders are merged as they pile up, which
 keeps both their number and the times that a row is rewritten logarithmic.
 
+A file is sorted by that hash and keeps it as a column. A lookup of few keys pushes their hashes down to the scan, and
+Parquet's page index then skips all but a page or so for each. With many keys, the files that hold them are read whole.
+
 After every batch a manifest names the folders that make up the table. A batch counts once its manifest is there, and
 nothing is ever overwritten. Batch numbers must run from 0 without gaps, and one writer at a time is assumed.
 """
@@ -15,11 +18,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from affinity.functions.expressions import named
 from affinity.plans.filesystem import hadoop_path, names_in, publish_text, read_text
-from affinity.plans.limits import LOOKUP_ROWS
+from affinity.plans.limits import LOOKUP_KEYS, LOOKUP_ROWS
 from affinity.plans.skew import balanced_join
 from affinity.plans.stored import Table
 
@@ -28,6 +31,15 @@ _GROWTH_BEFORE_MERGE = 3
 
 _FILE_RANGES = "file string, first bigint, last bigint"
 
+_HASH = "_key_hash"
+_PAGE_ROWS = 1_000
+
+# A dictionary would have to be read whole for the sake of any one page.
+_WRITE_OPTIONS = {"parquet.page.row.count.limit": _PAGE_ROWS, "parquet.enable.dictionary": False, "compression": "zstd"}
+
+# Of a longer list than ten, Parquet checks only the least and the greatest value against a page.
+_LISTED_HASHES = 8
+
 
 class _Folder(NamedTuple):
     """A manifest's entry: a folder, at most how many rows it holds, and into how many files they were dealt."""
@@ -73,7 +85,8 @@ class LookupTable:
         """The rows for the keys in a table, as they stood before a batch: the next one, or the last if repeated."""
         wanted, folders = keys.derive(keys.df.select(self._key).distinct()), self._folders(before)
         whole = [f"{folder.name}/rows" for folder in folders if folder.files == 1]
-        rows = self._scan(whole + self._files_with(wanted, [folder for folder in folders if folder.files > 1]))
+        files = whole + self._files_with(wanted, [folder for folder in folders if folder.files > 1])
+        rows = self._scan(files, self._pages_with(wanted, folders))
         return self._totals(balanced_join(rows, wanted, [self._key], "left_semi").select(self._schema.names))
 
     def expired_paths(self) -> list[str]:
@@ -108,8 +121,8 @@ class LookupTable:
         self._made.add(folder.name)
         both = self._totals(added.df.to(self._schema).union(self._scan([f"{old.name}/rows" for old in merged])))
         order = [F.xxhash64(self._key), *self._schema.names]
-        ranges = both.repartitionByRange(folder.files, *order).sortWithinPartitions(*order)
-        ranges.write.parquet(f"{self._path}/{folder.name}/rows")
+        ranges = both.repartitionByRange(folder.files, *order).sortWithinPartitions(*order).withColumn(_HASH, order[0])
+        ranges.write.options(**_WRITE_OPTIONS).parquet(f"{self._path}/{folder.name}/rows")
         if folder.files > 1:
             file = F.concat(F.lit(f"{folder.name}/rows/"), "_metadata.file_name").alias("file")
             extents = self._scan([f"{folder.name}/rows"]).groupBy(file).agg(F.min(order[0]), F.max(order[0]))
@@ -127,12 +140,30 @@ class LookupTable:
         hit = cells.join(hashes.joinable, F.expr("cell = its_cell AND hash BETWEEN first AND last"), "left_semi")
         return [row.file for row in hit.select("file").distinct().collect()]
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{name}" for name in names))
+    def _pages_with(self, keys: Table, folders: list[_Folder]) -> str:
+        """A condition that all rows of the keys meet. It is trivial if they are too many for it to skip most pages."""
+        most = min(LOOKUP_KEYS.of(self._spark), sum(folder.rows for folder in folders) // (2 * _PAGE_ROWS))
+        if not most or not keys.is_small:
+            return "true"
+        hashes = sorted(row[0] for row in keys.df.select(F.xxhash64(self._key)).take(most + 1))
+        # A file without the column is read whole.
+        return f"{_HASH} IS NULL OR {_is_among(hashes)}" if len(hashes) <= most else "true"
+
+    def _scan(self, names: list[str], condition: str = "true") -> DataFrame:
+        reader = self._spark.read.schema(StructType([*self._schema, StructField(_HASH, LongType())]))
+        return reader.parquet(*(f"{self._path}/{name}" for name in names)).where(condition).drop(_HASH)
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._key).agg(F.sum(self._summed).alias(self._summed)) if self._summed else rows
 
 
+def _is_among(hashes: list[int]) -> str:
+    """SQL that finds a row's hash among ascending ones by halving them, in terms that Parquet applies to its pages."""
+    if len(hashes) <= _LISTED_HASHES:
+        return f"{_HASH} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+    low, high = hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]
+    return f"({_HASH} < {high[0]}L AND {_is_among(low)} OR {_HASH} >= {high[0]}L AND {_is_among(high)})"
+
+
 def _manifest(batch: int | str) -> str:
     return f"manifest-{batch}.json"

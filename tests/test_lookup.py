@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from affinity.plans import limits
 from affinity.plans.stored import Table
 from affinity.sources import lookup
 from affinity.sources.lookup import LookupTable
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, stage_figures
 
 
 def numbers(spark, first, end, key="IF(id % 3 = 0, -1, id % 500)"):
@@ -36,6 +37,32 @@ def test_a_lookup_reads_only_the_files_of_its_keys(spark, configure, tmp_path):
     assert table.look_up(numbers(spark, 700, 705, key="id"), 4).count() == 0
 
 
+def test_few_keys_read_only_their_pages_of_a_large_file(spark, configure, tmp_path):
+    table = table_at(spark, tmp_path)
+    table.append(numbers(spark, 0, 1_200_000, key="IF(id % 3 = 0, -1, id DIV 3)"), 0)
+
+    def rows_read(keys):
+        with stage_figures(spark, "inputRecords") as read:
+            found = table.look_up(numbers(spark, 0, keys, key="id"), 1).collect()
+        assert_rows(found, [(n // 3, n) for n in range(3 * keys) if n % 3])
+        return sum(read)
+
+    assert rows_read(0) < 100
+    for keys in (1, 9, 60, limits.LOOKUP_KEYS.default):
+        assert rows_read(keys) <= (keys + 2) * lookup._PAGE_ROWS
+    assert table.look_up(numbers(spark, 0, 1), 1).count() == 400_000
+    configure(limits.LOOKUP_KEYS.key, 59)
+    assert rows_read(60) > 800_000
+
+
+def test_a_file_without_hashes_loses_no_row(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    (tmp_path / "batch-0-plain/rows").mkdir(parents=True)
+    pq.write_table(numbers(spark, 0, 9_000, key="id").df.toArrow(), tmp_path / "batch-0-plain/rows/0.parquet")
+    (tmp_path / "manifest-0.json").write_text('[{"name": "batch-0-plain", "rows": 9000, "files": 1}]')
+    assert_rows(table.look_up(numbers(spark, 5, 7, key="id"), 1), [(5, 5), (6, 6)])
+
+
 def test_folders_are_merged_and_their_counts_summed(spark, configure, tmp_path):
     configure(limits.LOOKUP_ROWS.key, 4)
     table = table_at(spark, tmp_path, summed="value")

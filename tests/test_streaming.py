@@ -137,19 +137,21 @@ def town_visits(spark, users):
     return spark.range(users).selectExpr("string(id) AS id", f"{places} AS member")
 
 
+# In a large file the file system reads far ahead of each page, so there the work is counted in rows.
+@pytest.mark.parametrize("file_rows, figure", [(2_000, "inputBytes"), (limits.LOOKUP_ROWS.default, "inputRecords")])
 @pytest.mark.parametrize("job_type", [UserGraphStream, BundleSupportStream])
-def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, configure, tmp_path, job_type):
-    configure(limits.LOOKUP_ROWS.key, 2_000)
+def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, configure, tmp_path, job_type, file_rows, figure):
+    configure(limits.LOOKUP_ROWS.key, file_rows)
     # Vectored reads bypass the file system's count of bytes.
     configure("parquet.hadoop.vectored.io.enabled", False)
     bundles = spark.sql("SELECT 1L AS bundle_id, array('landmark', '7/1', '9/1') AS business_ids")
     visits = [("new", business) for business in ("landmark", "other landmark", "3/1", "3/2", "3/3")] + [("29", "9/1")]
     batch = spark.createDataFrame(pa.table(dict(zip(("id", "member"), zip(*visits)))))
 
-    def bytes_read(users):
+    def amount_read(users):
         job = job_type(spark, str(tmp_path / str(users)), 5 if job_type is UserGraphStream else bundles)
         job.update(town_visits(spark, users), 0)
-        with stage_figures(spark, "inputBytes") as read:
+        with stage_figures(spark, figure) as read:
             job.update(batch, 1)
         if job_type is UserGraphStream:
             assert_rows(job.read().where("dst = 'new'"), [(str(user), "new") for user in range(12, 16)])
@@ -158,7 +160,7 @@ def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, configure, tmp_
             assert_rows(job.read(), [(1, 1)])
         return sum(read)
 
-    short, long = concurrently(spark, partial(bytes_read, 8_000), partial(bytes_read, 80_000))
+    short, long = concurrently(spark, partial(amount_read, 8_000), partial(amount_read, 80_000))
     assert 0 < long < 1.5 * short
 
 
