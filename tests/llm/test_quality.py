@@ -63,6 +63,7 @@ def test_verdicts_equal_fences_from_exact_quantiles(spark):
             rows.append((len(rows), prose(place, 1_000).replace(" ", "| ", symbols), "en", source))
     assert len(set(Counter(rows[doc_id][-1] for doc_id in expected).values())) == 3
     assert kept_ids(spark, rows) == expected
+    assert kept_ids(spark, [(*row[:3], "one source for all") for row in rows]) != expected
 
 
 def test_a_small_group_borrows_from_its_language_and_then_from_the_corpus(spark):

@@ -63,6 +63,11 @@ def test_shards_equal_the_exact_weighted_quantiles_of_the_keys(spark, range_byte
     # A boundary is off by half a range at most, and a range by twice its intended 128th of a shard.
     assert found == sorted(found) and misplaced.max() <= (before[-1] / 4 / 128 + sizes.max() if range_bytes > 1 else 0)
 
+    # Splitters that know no sizes miss that bound by far.
+    blank = documents(spark, [(key, "") for key, _ in rows])
+    by_rows = assign_shards(blank, 4, key=F.col("doc_id"), range_bytes=range_bytes).where("shard < 2").count()
+    assert abs(before[by_rows] - before[exact[2]]) > before[-1] / 8
+
 
 def test_odd_rows_survive_a_round_trip(spark, tmp_path):
     write_shards(assign_shards(with_clashing_columns(documents(spark, ODD_TEXTS)), 4), str(tmp_path / "shards"))
