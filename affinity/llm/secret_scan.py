@@ -117,16 +117,19 @@ def labelled_samples(
     return made.union(keys.withColumn("is_random", F.lit(True)))
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_length: int = 20, min_bits: float = 0.5) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_length: int = 20, min_bits: float = 0.5, whole_matches: bool = False
+) -> Column:
     """The secrets in a text as an array of ``(kind, start, end)``, in code points from 0 with the end exclusive.
 
     Each rule finds its own leftmost matches that do not overlap. The model adds tokens of ``min_length`` characters
     that score ``min_bits``, unless they lie inside the span before them. Spans are ordered by start, then by kind as
-    in ``RULES``. A null or empty text has none.
+    in ``RULES``. A null or empty text has none. A rule's span is the secret alone, or with ``whole_matches`` all that
+    its pattern matches, such as the name before an assigned value.
     """
     text = F.coalesce(text, F.lit(""))
     tokens = _matches(text, Rule(RANDOM, f"[{_ALPHABET}]{{{min_length},}}={{0,2}}"), len(RULES))
-    found = [_matches(text, rule, rank) for rank, rule in enumerate(RULES)]
+    found = [_matches(text, rule, rank, whole_matches) for rank, rule in enumerate(RULES)]
     found.append(F.filter(tokens, lambda token: model.score(token["value"]) >= min_bits))
 
     def new_ones(spans: Column) -> Column:
@@ -139,9 +142,9 @@ def secret_spans(text: Column, model: RandomnessModel, min_length: int = 20, min
     return F.transform(spans, lambda span: _struct(kind=span["kind"], start=span["start"], end=span["end"]))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """Every row, repeats and null ids included, with its ``secret_spans`` in a new or replaced column ``secrets``."""
-    return docs.withColumn("secrets", secret_spans(F.col("text"), model))
+    return docs.withColumn("secrets", secret_spans(F.col("text"), model, whole_matches=whole_matches))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[REDACTED]") -> DataFrame:
@@ -181,17 +184,22 @@ def _uncovered(text: Column, spans: Column) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}"), 0), gaps)
 
 
-def _matches(text: Column, rule: Rule, rank: int) -> Column:
+def _matches(text: Column, rule: Rule, rank: int, whole: bool = False) -> Column:
     """A rule's secrets as ``(start, rank, kind, end, value)``. Spark gives no positions, so lengths are added up."""
 
-    def span(value: Column, end: Column) -> Column:
-        return _struct(start=end - F.length(value), rank=F.lit(rank), kind=F.lit(rule.kind), end=end, value=value)
+    def measured(match: Column, value: Column) -> Column:
+        return _struct(length=F.length(match if whole else value), value=value)
+
+    def span(found: Column, end: Column) -> Column:
+        start = end - found["length"]
+        return _struct(start=start, rank=F.lit(rank), kind=F.lit(rule.kind), end=end, value=found["value"])
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = _let(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _running_totals)
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
-        spans = F.filter(F.zip_with(values, ends, span), lambda found: F.length(found["value"]) >= rule.min_length)
+        spans = F.zip_with(F.zip_with(matches, values, measured), ends, span)
+        spans = F.filter(spans, lambda found: F.length(found["value"]) >= rule.min_length)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)

@@ -60,7 +60,7 @@ def checksum(ids):
 
 def test_secret_findings(results, texts):
     def expected(text):
-        spans = rule_spans(text)
+        spans = rule_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
