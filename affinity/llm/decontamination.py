@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, word for word or reworded, by latent semantic retrieval.
 
-One latent space is fitted for the whole benchmark, and the passages of all documents are compared by cosine with the
+One latent space is fitted to the whole benchmark and all documents, whose passages are compared by cosine with the
 benchmark's through an index. A passage that shares a run of terms with the benchmark's is a candidate too, so that no
 word-for-word copy depends on the cosine.
 
@@ -96,7 +96,7 @@ def _searches(docs: DataFrame, passages: Table, settings: Settings) -> Iterator[
     """The benchmark block by block, all in one space. A block whose terms' vectors may not be broadcast is halved."""
     if not passages.rows:
         return
-    space = fit_latent_space(docs, passages, settings.rank, settings.sample_documents)
+    space = fit_latent_space(docs, passages, settings.rank)
     common = space.common_terms(settings.common_terms)
     most_terms = BROADCAST_BYTES.of(docs.sparkSession) // (4 * settings.rank)
     for first in range(0, passages.rows, settings.block_passages):

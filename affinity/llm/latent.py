@@ -4,10 +4,14 @@ The matrix has a row per passage and a column per term of the passages that will
 can make two passages alike. Neither it nor its factor is ever in one place. Passages lie in panels and terms in strips;
 a panel fetches the vectors of its own terms, multiplies, and sends each strip its share of the product. Only square
 matrices as wide as the rank are collected, so every term has its own weight and vector however many there are.
+
+Every passage of the corpus is a row. They are summed into tiles of ``term_pairs`` in one scan, and a tile then does
+the work of a panel. Only if the terms are too many to broadcast do the corpus's passages lie in panels themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from affinity.functions.expressions import named
-from affinity.llm import arrays
-from affinity.llm.corpus import sample_texts, text_or_empty
+from affinity.llm import arrays, term_pairs
+from affinity.llm.corpus import text_or_empty
 from affinity.llm.key_sums import partial_counts
 from affinity.plans.skew import task_count
 from affinity.plans.stored import Table, store
@@ -31,11 +35,14 @@ _ROWS_AT_ONCE = 512
 _PANEL_PASSAGES = 4_000
 _STRIP_TERMS = 4_000
 
+# Vectors that one copy of a strip hands out. A strip in more demand is copied into several lanes.
+_SERVED_TERMS = 32_000
+
 # A direction this much weaker than the strongest is rounding noise.
 _NEGLIGIBLE = 1e-11
 
-# Counted once in every document, beside its terms.
-_DOCUMENT_KEY = 0
+# Counted once for every document and every passage, beside the terms.
+_DOCUMENT_KEY, _PASSAGE_KEY = 0, 1
 
 _STRIPS = "strip long, terms binary, documents binary, vectors binary, gram binary"
 _PIECES = "panel long, strip long, terms binary, documents binary, vectors binary"
@@ -50,6 +57,8 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def term_numbers(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Number terms from 1 by their place among ascending ``known`` hashes. 0 stands for any other, and for padding."""
+    if len(known) < len(hashes):
+        return pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy() + 1
     distinct, places = arrays.number_values(hashes)
     return arrays.places_among(distinct.to_numpy(), known).astype(np.int32)[places] + 1
 
@@ -110,30 +119,54 @@ class LatentSpace:
         return TermVectors(terms, idf, idf[:, None] * np.pad(vectors, ((1, 0), (0, 0))))
 
 
+@dataclass(frozen=True)
+class _Panels:
+    """Rows of the matrix, or tiles that stand for them, in ``count`` groups by ``panel``, and the terms they need."""
+
+    groups: GroupedData
+    count: int
+    needs: Table
+    multiply: Callable[[pa.Table, pa.Table], pa.Table]
+
+    @classmethod
+    def of(cls, rows: DataFrame, count: int, strips: int, terms_of: Callable, multiply: Callable) -> "_Panels":
+        def needed(panel: pa.Table) -> pa.Table:
+            return _by_strip(panel["panel"][0].as_py(), arrays.distinct(terms_of(panel)), strips)
+
+        groups = _grouped(rows, "panel", count)
+        needs = store(groups.applyInArrow(needed, _PIECES), terms="nvl(sum(length(terms)), 0) DIV 8")
+        return cls(groups, count, needs, multiply)
+
+    def products(self, space: LatentSpace) -> DataFrame:
+        """Each panel's share of ``Aᵀ A`` times the vectors, as ``_PIECES``."""
+        multiply, lanes = self.multiply, self.needs.stats["terms"] // (space.strip_count * _SERVED_TERMS) + 1
+        with_vectors = self.groups.cogroup(_grouped(_serve(space, self.needs.df, lanes), "panel", self.count))
+        return with_vectors.applyInArrow(lambda panel, pieces: multiply(panel, pieces), _PIECES)
+
+
 @tidy
-def fit_latent_space(docs: DataFrame, wanted: Table, rank: int, sample_documents: int) -> LatentSpace:
-    """Count frequencies in all documents, and factor the ``wanted`` passages together with those of a sample.
+def fit_latent_space(docs: DataFrame, wanted: Table, rank: int) -> LatentSpace:
+    """Count frequencies in all documents, and factor the ``wanted`` passages together with all of theirs.
 
-    A passage is an array of hashed ``terms``. Rows have unit length, and the sample as a whole weighs as much as the
+    A passage is an array of hashed ``terms``. Rows have unit length, and the corpus as a whole weighs as much as the
     wanted passages: otherwise the space would describe frequent words only and lose what tells those passages apart.
     """
     frequencies = _document_frequencies(docs, store(wanted.df.selectExpr("explode(terms) AS term").distinct()))
     documents, strips, width = frequencies.stats["documents"], _strip_count(frequencies), rank + _OVERSAMPLING
 
-    sampled = store(sample_texts(docs, sample_documents).mapInArrow(_cut_texts, "terms array<bigint>"))
-    sample_weight = min(1.0, wanted.rows / max(1, sampled.rows))
-    rows = wanted.select("terms", "1D AS weight").union(sampled.select("terms", f"{sample_weight}D AS weight"))
-    panel_count = rows.rows // _PANEL_PASSAGES + 1
-    panels = _grouped(rows.df.selectExpr("*", f"pmod(xxhash64(terms), {panel_count}) AS panel"), "panel", panel_count)
-    needs = store(panels.applyInArrow(lambda panel: _terms_needed(panel, strips), _PIECES)).df
+    texts = docs.select(text_or_empty().alias("text"))
+    weight = min(1.0, wanted.rows / max(1, frequencies.stats["passages"]))
+    if frequencies.is_small:
+        corpus = _in_tiles(texts, weight, frequencies, width)
+    else:
+        corpus = _in_panels(store(texts.mapInArrow(_cut_texts, "terms array<bigint>")), weight, frequencies, width)
+    own = _in_panels(wanted, 1.0, frequencies, width)
 
     by_strip = frequencies.df.selectExpr("*", f"pmod(term, {strips}) AS strip").groupBy("strip")
     start = by_strip.applyInArrow(lambda terms: _random_strip(terms, width), _STRIPS)
     space = LatentSpace(frequencies, documents, store(start).df, np.eye(width, dtype=np.float32))
     for _ in range(_PASSES):
-        with_vectors = panels.cogroup(_grouped(_serve(space, needs), "panel", panel_count))
-        products = with_vectors.applyInArrow(lambda panel, pieces: _multiply(panel, pieces, documents, width), _PIECES)
-        product = store(_grouped(products, "strip", strips).applyInArrow(lambda parts: _add(parts, width), _STRIPS)).df
+        product = store(_added(own.products(space).union(corpus.products(space)), strips, width)).df
         grams = (np.frombuffer(row.gram).reshape(width, width) for row in product.select("gram").toLocalIterator())
         squares, axes = np.linalg.eigh(sum(grams))
         # The product's singular values are the squares of the matrix's own, and this rotation makes it orthonormal.
@@ -145,6 +178,54 @@ def fit_latent_space(docs: DataFrame, wanted: Table, rank: int, sample_documents
     return LatentSpace(frequencies, documents, space.strips, rotation.astype(np.float32))
 
 
+def _in_panels(passages: Table, weight: float, frequencies: Table, width: int) -> _Panels:
+    def terms_of(panel: pa.Table) -> np.ndarray:
+        return arrays.from_lists(panel["terms"])[0].view(np.uint64)
+
+    count = passages.rows // _PANEL_PASSAGES + 1
+    rows = passages.df.groupBy("terms").count().selectExpr("*", f"pmod(xxhash64(terms), {count}) AS panel")
+    multiply = partial(_multiply, weight=weight, all_documents=frequencies.stats["documents"], width=width)
+    return _Panels.of(passages.derive(rows).df, count, _strip_count(frequencies), terms_of, multiply)
+
+
+def _in_tiles(texts: DataFrame, weight: float, frequencies: Table, width: int) -> _Panels:
+    counted = frequencies.df.toArrow().sort_by([("documents", "descending"), ("term", "ascending")])
+    idf = _idf(counted["documents"].to_numpy(), frequencies.stats["documents"])
+    shared = texts.sparkSession.sparkContext.broadcast((counted["term"].to_numpy().view(np.uint64), idf))
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return term_pairs.partial_stripes(_unit_rows(_cut_texts(batches), *shared.value))
+
+    def terms_of(tile: pa.Table) -> np.ndarray:
+        return shared.value[0][np.concatenate(term_pairs.tile_matrix(tile)[:2])]
+
+    def multiply(tile: pa.Table, pieces: pa.Table) -> pa.Table:
+        (terms, _, vectors), (*numbers, matrix) = _unpacked(pieces, width), term_pairs.tile_matrix(tile)
+        rows, columns = (np.searchsorted(terms, shared.value[0][some]) for some in numbers)
+        product = np.zeros_like(vectors)
+        product[rows] += weight * (matrix @ vectors[columns])
+        product[columns] += weight * (matrix.T @ vectors[rows])
+        return _refilled(pieces, terms, product)
+
+    stripes = term_pairs.summed_stripes(texts.mapInArrow(shares, term_pairs.STRIPES))
+    tiles = store(stripes.withColumnRenamed("tile", "panel"), count="nvl(max(panel), 0) + 1")
+    return _Panels.of(tiles.df, tiles.stats["count"], _strip_count(frequencies), terms_of, multiply)
+
+
+def _unit_rows(
+    batches: Iterator[pa.RecordBatch], known: np.ndarray, idf: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each batch of passages the row, column and value of its TF-IDF cells. Columns are places among ``known``."""
+    order = np.argsort(known)
+    ascending, numbers = known[order], np.append(0, order + 1)
+    for batch in batches:
+        hashes, bounds = arrays.from_lists(batch["terms"])
+        terms = numbers[term_numbers(hashes.view(np.uint64), ascending)]
+        row, column, count = arrays.distinct_cells(arrays.rows_of(bounds), terms, len(idf))
+        cells = count * idf[column]
+        yield row, column - 1, cells / np.sqrt(np.bincount(row, cells**2))[row]
+
+
 def _strip_count(terms: Table) -> int:
     return terms.rows // _STRIP_TERMS + 1
 
@@ -160,7 +241,7 @@ def _idf(documents: np.ndarray, all_documents: int) -> np.ndarray:
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: Table) -> Table:
-    """``(term, documents)`` from one scan. The ``stats`` are their ``total`` and the number of all ``documents``.
+    """``(term, documents)`` from one scan. The ``stats`` are their ``total``, and all ``documents`` and ``passages``.
 
     A vocabulary that may be broadcast saves counting other terms.
     """
@@ -171,14 +252,20 @@ def _document_frequencies(docs: DataFrame, vocabulary: Table) -> Table:
             hashes, bounds = term_hashes(texts)
             terms = arrays.distinct(hashes) if known is None else known
             _, present, _ = arrays.distinct_cells(arrays.rows_of(bounds), term_numbers(hashes, terms), len(terms) + 1)
-            yield np.append(terms[present - 1].view(np.int64), np.full(len(texts), _DOCUMENT_KEY))
+            units = np.repeat([_DOCUMENT_KEY, _PASSAGE_KEY], [len(texts), -(-np.diff(bounds) // PASSAGE_TERMS).sum()])
+            yield np.append(terms[present - 1].view(np.int64), units)
 
     texts = docs.select(text_or_empty().alias("text"))
-    partial = texts.mapInArrow(lambda batches: partial_counts(present_terms(batches)), "key bigint, n bigint")
-    both = partial.selectExpr("key AS term", "n", "false AS known").union(vocabulary.select("term", "0L", "true").df)
-    counted = both.groupBy("term").agg(*named(documents="sum(n)", known="bool_or(known)"))
-    totals = {"total": "sum(IF(known, documents, 0))", "documents": "sum(IF(known, 0, documents))"}
-    table = store(counted.where(f"known OR term = {_DOCUMENT_KEY}"), **totals)
+    counts = texts.mapInArrow(lambda batches: partial_counts(present_terms(batches)), "key bigint, n bigint")
+    summed = counts.groupBy("key").agg(*named(documents="sum(n)")).withColumnRenamed("key", "term")
+    both = summed.join(vocabulary.select("term", "true AS known").df, "term", "full")
+    counted = both.fillna({"documents": 0, "known": False})
+    table = store(
+        counted.where(f"known OR term IN ({_DOCUMENT_KEY}, {_PASSAGE_KEY})"),
+        total="sum(IF(known, documents, 0))",
+        documents=f"sum(IF(term = {_DOCUMENT_KEY}, documents, 0))",
+        passages=f"sum(IF(term = {_PASSAGE_KEY}, documents, 0))",
+    )
     return Table(table.df.where("known").drop("known"), vocabulary.rows, table.stats)
 
 
@@ -214,10 +301,6 @@ def _unpacked(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return terms[order], arrays.from_binary(rows["documents"], np.int64)[0][order], vectors[order]
 
 
-def _terms_needed(panel: pa.Table, strips: int) -> pa.Table:
-    return _by_strip(panel["panel"][0].as_py(), np.unique(arrays.from_lists(panel["terms"])[0]).view(np.uint64), strips)
-
-
 def _random_strip(terms: pa.Table, width: int) -> pa.Table:
     terms, strip = terms.sort_by("term"), terms["strip"][0].as_py()
     vectors = np.random.default_rng(strip).standard_normal((len(terms), width), np.float32)
@@ -225,7 +308,7 @@ def _random_strip(terms: pa.Table, width: int) -> pa.Table:
     return pa.table({"strip": [strip]} | packed | {"gram": [b""]})
 
 
-def _serve(space: LatentSpace, needs: DataFrame) -> DataFrame:
+def _serve(space: LatentSpace, needs: DataFrame, lanes: int = 1) -> DataFrame:
     """Fill in pieces that only name terms, and leave out the terms that no strip has."""
     rotation, strips = space.rotation, space.strip_count
 
@@ -237,33 +320,52 @@ def _serve(space: LatentSpace, needs: DataFrame) -> DataFrame:
         packed = _packed(terms[found], documents[found], (vectors @ rotation)[found], bounds)
         return pa.table({"panel": pieces["panel"], "strip": pieces["strip"]} | packed)
 
-    held = _grouped(space.strips.drop("gram"), "strip", strips)
-    return _grouped(needs, "strip", strips).cogroup(held).applyInArrow(look_up, _PIECES)
+    def by_copy(rows: DataFrame, lane: str) -> GroupedData:
+        laned = rows.selectExpr("*", f"{lane} AS lane").selectExpr("*", f"strip * {lanes} + lane AS copy")
+        return _grouped(laned, "copy", strips * lanes)
 
+    held = by_copy(space.strips.drop("gram"), f"explode(sequence(0, {lanes - 1}))")
+    return by_copy(needs, f"panel % {lanes}").cogroup(held).applyInArrow(look_up, _PIECES)
 
-def _multiply(panel: pa.Table, pieces: pa.Table, all_documents: int, width: int) -> pa.Table:
+
+def _multiply(panel: pa.Table, pieces: pa.Table, weight: float, all_documents: int, width: int) -> pa.Table:
     """The pieces with their vectors multiplied by ``Aᵀ A``, for the TF-IDF matrix ``A`` of a panel's passages."""
     terms, documents, vectors = _unpacked(pieces, width)
     hashes, bounds = arrays.from_lists(panel["terms"])
     numbers, idf = term_numbers(hashes.view(np.uint64), terms), _idf(documents, all_documents)
     row, column, count = arrays.distinct_cells(arrays.rows_of(bounds), numbers, len(idf))
     cells = count * idf[column]
-    weight = panel["weight"].to_numpy() / np.maximum(np.bincount(row, cells**2, len(panel)), 1)
+    weights = weight * panel["count"].to_numpy() / np.maximum(np.bincount(row, cells**2, len(panel)), 1)
 
     passages, _ = cut_rows(numbers, bounds, PASSAGE_TERMS, 0)
-    image = sum_rows(idf[:, None] * np.pad(vectors, ((1, 0), (0, 0))), passages) * weight[:, None]
+    image = sum_rows(idf[:, None] * np.pad(vectors, ((1, 0), (0, 0))), passages) * weights[:, None]
     product = np.empty((width, len(idf)), np.float32)
     for sums, values in zip(product, image.T.copy()):
         sums[:] = np.bincount(column, cells * values[row], len(idf))
-    listed, piece_bounds = arrays.from_binary(pieces["terms"], np.uint64)
-    as_listed = product.T[term_numbers(listed, terms)].ravel()
-    return pieces.drop_columns("vectors").append_column("vectors", arrays.to_binary(as_listed, piece_bounds * width))
-
-
-def _add(pieces: pa.Table, width: int) -> pa.Table:
-    """A strip from the panels' shares of it."""
-    terms, documents, vectors = _unpacked(pieces.sort_by("panel"), width)
-    firsts = np.flatnonzero(arrays.run_starts(terms))
-    sums = np.add.reduceat(vectors, firsts)
-    packed = _packed(terms[firsts], documents[firsts], sums, np.array([0, len(firsts)]))
-    return pa.table({"strip": pieces["strip"][:1]} | packed | {"gram": [(sums.T.astype(float) @ sums).tobytes()]})
+    return _refilled(pieces, terms, product.T[1:])
+
+
+def _refilled(pieces: pa.Table, terms: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    """The pieces with new vectors, which are given in the order of the ascending ``terms``."""
+    listed, bounds = arrays.from_binary(pieces["terms"], np.uint64)
+    as_listed = arrays.to_binary(vectors[np.searchsorted(terms, listed)].ravel(), bounds * vectors.shape[1])
+    return pieces.drop_columns("vectors").append_column("vectors", as_listed)
+
+
+def _added(shares: DataFrame, strips: int, width: int) -> DataFrame:
+    """The strips from the panels' shares of them, which stream past a strip's sums."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, documents, sums = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, width))
+        for pieces in (batch[rows] for batch in batches for rows in arrays.slices(batch["vectors"])):
+            terms, documents, sums = map(np.concatenate, zip((terms, documents, sums), _unpacked(pieces, width)))
+            order = np.argsort(terms, kind="stable")
+            firsts = np.flatnonzero(arrays.run_starts(terms[order]))
+            terms, documents = terms[order[firsts]], documents[order[firsts]]
+            sums = np.add.reduceat(sums[order], firsts)
+        vectors = sums.astype(np.float32)
+        packed = _packed(terms, documents, vectors, np.array([0, len(terms)]))
+        gram = (vectors.T.astype(float) @ vectors).tobytes()
+        yield pa.record_batch({"strip": pieces["strip"][:1]} | packed | {"gram": [gram]})
+
+    return _grouped(shares, "strip", strips).applyInArrow(add, _STRIPS)

@@ -37,9 +37,8 @@ _SIEVE_BITS = 23
 class Settings:
     """How the search is run, and what counts as a leak."""
 
-    # Dimensions of the latent space, and the documents whose passages join the benchmark's in fitting it.
+    # Dimensions of the latent space.
     rank: int = 256
-    sample_documents: int = 2_000
     # A document's passage is embedded by an item's own terms and the common ones, of which there are at most so many.
     # The rare terms of other items would add nothing but noise.
     common_terms: int = 2**14

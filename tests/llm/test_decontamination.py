@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinity.llm import arrays, latent
+from affinity.llm import arrays, latent, term_pairs
 from affinity.llm.corpus import SCHEMAS
 from affinity.llm.decontamination import decontaminate, find_leaks, flag_contamination
 from affinity.llm.passage_search import Settings, heaviest_common_subsequence
@@ -253,7 +253,7 @@ def fitted_terms(spark, passages, texts, rank):
     """The term numbers of some passages with their bounds, and the terms of the space fitted to them."""
     hashes, bounds = latent.term_hashes(pa.array(passages))
     wanted = store(spark.createDataFrame(pa.table({"terms": arrays.to_lists(hashes.view(np.int64), bounds)})))
-    space = latent.fit_latent_space(documents(spark, list(enumerate(texts))), wanted, rank, 1_000).fetch(hashes)
+    space = latent.fit_latent_space(documents(spark, list(enumerate(texts))), wanted, rank).fetch(hashes)
     return latent.term_numbers(hashes, space.hashes), bounds, space
 
 
@@ -270,6 +270,38 @@ def test_the_randomised_svd_finds_the_leading_subspace(spark, monkeypatch):
     assert np.linalg.svd(exact @ found)[1].min() > 0.999
 
 
+def test_the_space_is_fitted_to_every_passage_of_the_corpus(spark, any_scale, monkeypatch):
+    monkeypatch.setattr(latent, "_SERVED_TERMS", 10)
+    chance, words = random.Random(0), [f"w{n}" for n in range(12)]
+    wanted = [" ".join(words[first : first + 3]) for first in range(0, 12, 3)]
+    texts = [" ".join(chance.choices([*chance.sample(words, 3), "other"], k=n % 150)) for n in range(2_500)]
+    texts += texts[7:8] * 500
+    numbers, _, space = fitted_terms(spark, wanted, texts, 3)
+
+    def gram(passages):
+        rows = np.array([[passage.count(word) for word in words] for passage in passages]) * space.idf[numbers]
+        return rows.T @ (rows / np.maximum((rows**2).sum(axis=1, keepdims=True), 1)) / len(rows)
+
+    corpus = [terms[first : first + 64] for terms in map(str.split, texts) for first in range(0, len(terms), 64)]
+    exact = np.linalg.eigh(gram(map(str.split, wanted)) + gram(corpus))[1][:, -3:]
+    found = np.linalg.qr(space.vectors[numbers] / space.idf[numbers, None])[0]
+    assert np.allclose(found @ found.T, exact @ exact.T, atol=1e-4)
+
+
+def test_tiles_of_term_pairs_add_up_to_the_whole_product(spark, monkeypatch):
+    monkeypatch.setattr(term_pairs, "_LOOSE_PRODUCTS", 5_000)
+    chance = np.random.default_rng(0)
+    matrix, vector = chance.random((120, 5_000)) * (chance.random((120, 5_000)) < 0.006), chance.random(5_000)
+    parts = [(*np.nonzero(part), part[part > 0]) for part in (matrix[:0], *np.split(matrix, 3))]
+    shares = pa.Table.from_batches([*term_pairs.partial_stripes(parts[:3]), *term_pairs.partial_stripes(parts[3:])])
+    stripes, product = term_pairs.summed_stripes(spark.createDataFrame(shares)).toArrow(), np.zeros(5_000)
+    for tile in np.unique(stripes["tile"]):
+        rows, columns, values = term_pairs.tile_matrix(stripes.filter(stripes["tile"].to_numpy() == tile))
+        product[rows] += values @ vector[columns]
+        product[columns] += values.T @ vector[rows]
+    assert np.allclose(product, matrix.T @ (matrix @ vector))
+
+
 def test_each_of_very_many_terms_has_its_own_weight(spark, any_scale):
     terms = [f"term{n}" for n in range(70_000)]
     texts = [" ".join(terms[::step]) for step in (2, 3, 5, 7)] + [None]
