@@ -6,6 +6,9 @@ need to meet. The most popular members come last, and their crowds are not paire
 are made longer and must meet several times, which weeds out chance meetings before the costly check of the rest
 (Wang et al., 2012).
 
+Where the sets are too many to broadcast, a short one travels whole to each member of its prefix. Two of them are then
+compared at the first member they share, so their pair is never shuffled.
+
 These joins give each pair once as ``(id_1, id_2)``, in no particular order of the two ids.
 """
 
@@ -17,6 +20,7 @@ from affinity.functions.expressions import named
 from affinity.functions.hashing import mask_bit
 from affinity.functions.weights import sums_of
 from affinity.operators.sets import PAIR, measure_pairs, side
+from affinity.plans.limits import PROFILE_ENTRIES
 from affinity.plans.ordering import top_k_per_group
 from affinity.plans.skew import balanced_join, with_slices
 from affinity.plans.stored import Table, store
@@ -28,7 +32,15 @@ _MASKS = ("mask_a", "mask_b")
 # A member's rank is unique and rises with its popularity: a logarithmic class above a serial number.
 _RANK = "shiftleft(bigint(4 * log2(popularity)), 55) + monotonically_increasing_id()"
 _HELD_TWICE = f"rank >= {1 << 55}"
+_ROUGH_POPULARITY = "pow(2, shiftright(rank, 55) / 4)"
 _BEYOND_ANY_RANK = 2**63 - 1
+_IN_PREFIX = f"rank <= prefix_end AND {_HELD_TWICE}"
+
+# The most members of a set that travels whole, which costs the square of its size.
+_LONGEST_PACKED = 256
+
+# Shuffling a match of two rows costs about as much as this many packed members, of so many bytes each.
+_MEMBERS_PER_MATCH, _PACKED_BYTES = 3, 16
 
 # The most members that an overlap join leaves out of a set's prefix, and so has to look up for each candidate.
 _LONGEST_SUFFIX = 16
@@ -50,29 +62,85 @@ def overlap_join(
     sum over the shared members.
     """
     terms = terms or {}
-    values = ["value"] if terms else []
+    is_short = f"(size <= {min(_LONGEST_PACKED, PROFILE_ENTRIES.of(sets.spark))} AND prefix_end < {_BEYOND_ANY_RANK})"
     whole_set = f"OVER (PARTITION BY {', '.join(['id', 'slice', *scope])})"
     last_of_prefix = f"max(IF(remaining > least({min_shared} - 1, {_LONGEST_SUFFIX}), rank, NULL)) {whole_set}"
     ranked = store(
         _rank_members(sets, scope, whole_masks=True)
         .where(f"size >= {min_shared}")
         .selectExpr("*", f"IF(crowd IS NULL, {last_of_prefix}, {_BEYOND_ANY_RANK}) AS prefix_end")
-        .drop("crowd", "slice", "remaining")
+        .drop("crowd", "slice", "remaining"),
+        long_rows=f"count_if(NOT {is_short})",
+        copied=f"nvl(sum(IF({is_short} AND {_IN_PREFIX}, size, 0)), 0)",
+        matches=f"nvl(sum(IF({is_short} AND {_IN_PREFIX}, {_ROUGH_POPULARITY}, 0)), 0)",
+    )
+    if ranked.is_small or ranked.stats["copied"] >= _MEMBERS_PER_MATCH * ranked.stats["matches"]:
+        ranked = ranked.select("*", "prefix_end AS turn")
+        return _overlaps_by_rows(ranked, ranked, _IN_PREFIX, min_shared, scope, terms)
+
+    among_short = _overlaps_in_place(ranked.where(is_short), ranked.stats["copied"], min_shared, scope, terms)
+    if not ranked.stats["long_rows"]:
+        return among_short
+    ranked = ranked.select("*", f"IF({is_short}, -1, prefix_end) AS turn")
+    long = store(ranked.df.where(f"NOT {is_short}"))
+    return among_short.unionByName(_overlaps_by_rows(ranked, long, _HELD_TWICE, min_shared, scope, terms))
+
+
+def _overlaps_in_place(
+    ranked: Table, copied: int, min_shared: int | str, scope: Sequence[str], terms: Mapping[str, str]
+) -> DataFrame:
+    """The pairs among short sets, whose prefixes get ``copied`` members in all."""
+    entries = f"sort_array(collect_list(struct(rank{', value' if terms else ''})))"
+    lists = {"ranks": f"{entries}.rank"} | ({"amounts": f"{entries}.value"} if terms else {})
+    whole = ranked.df.where(_HELD_TWICE).groupBy(*scope, "id", "size", "prefix_end", *_MASKS).agg(*named(**lists))
+    parts = {"earlier": "slice(ranks, 1, place)", "later": "slice(ranks, place + 2, size(ranks))"}
+    if terms:
+        parts |= {"value": "amounts[place]", "amounts": "slice(amounts, place + 2, size(amounts))"}
+    placed = store(whole).df.selectExpr("*", "posexplode(ranks) AS (place, rank)").where("rank <= prefix_end")
+    key, size = ["rank", *scope], ranked.size + _PACKED_BYTES * copied
+    prefixes = Table(placed.select(*key, "id", "size", *_MASKS, *named(**parts)), ranked.rows, size=size)
+
+    common = "IF(least(size(later_1), size(later_2)) = 0, array(), array_intersect(later_1, later_2))"
+    met = (
+        balanced_join(side(prefixes, 1, key).df, side(prefixes, 2, key), key)
+        .where(f"id_1 < id_2 AND {_overlap_bound('size')} >= {min_shared}")
+        .where("NOT arrays_overlap(earlier_1, earlier_2)")
+        .selectExpr("*", f"{common} AS common")
+        .where(f"{min_shared} <= 1 OR size(common) + 1 >= {min_shared}")
     )
+    if not terms:
+        return met.selectExpr(*scope, *PAIR, "size(common) + 1L AS shared")
+
+    def total(name: str, kind: str) -> str:
+        others = f"zip_with(common_1, common_2, (value_1, value_2) -> {terms[name]})"
+        add = f"(total, term) -> CAST(coalesce(total + term, total, term) AS {kind})"
+        return f"aggregate({others}, CAST({terms[name]} AS {kind}), {add}) AS {name}"
+
+    shared = (f"transform(common, own -> amounts_{n}[array_position(later_{n}, own) - 1]) common_{n}" for n in (1, 2))
+    totals = (total(name, kind) for name, kind in met.select(*named(**sums_of(terms))).dtypes if name in terms)
+    return met.selectExpr("*", *shared).selectExpr(*scope, *PAIR, "size(common) + 1L AS shared", *totals)
+
 
-    prefixes = ranked.where(f"rank <= prefix_end AND {_HELD_TWICE}")
-    first, second = side(prefixes, 1, [*scope, "rank"]), side(prefixes, 2, ["rank"])
+def _overlaps_by_rows(
+    ranked: Table, partners: Table, offered: str, min_shared: int | str, scope: Sequence[str], terms: Mapping[str, str]
+) -> DataFrame:
+    """Each set's pairs with the ``partners`` of a later ``turn``.
+
+    ``offered`` is SQL that holds for all rows of a partner that the prefix of a set before it may share.
+    """
+    values = ["value"] if terms else []
+    first, second = side(ranked.where(_IN_PREFIX), 1, [*scope, "rank"]), side(partners.where(offered), 2, ["rank"])
     in_prefixes = (
-        balanced_join(first.df, second, ["rank"], spread_by=["id_1"])
-        .where(f"{_comes_first('prefix_end')} AND {_overlap_bound('size')} >= {min_shared}")
+        balanced_join(first.df, second, ["rank"], spread_by=["id_1"] if ranked.is_small else [])
+        .where(f"{_comes_first('turn')} AND {_overlap_bound('size')} >= {min_shared}")
         .groupBy(*scope, *PAIR)
         .agg(*named(**sums_of(terms)))
         .where(f"shared + {_LONGEST_SUFFIX} >= {min_shared}")
     )
 
-    # The first set's prefix ends no later than the second's, so whatever else they share lies in its suffix.
+    # The first set's whole prefix has met the second, so whatever else they share lies in its suffix.
     suffixes = side(ranked.where("rank > prefix_end").select(*scope, "rank", "id", *values), 1, [*scope, "rank"])
-    members = side(ranked.select("rank", "id", "true AS found", *values), 2, ["rank"])
+    members = side(partners.select("rank", "id", "true AS found", *values), 2, ["rank"])
     totals = {name: f"max({name}) + nvl(sum({term}) FILTER (WHERE found_2), 0)" for name, term in terms.items()}
     return (
         balanced_join(in_prefixes if suffixes.is_small else store(in_prefixes).df, suffixes, [*scope, "id_1"], "left")

@@ -11,7 +11,7 @@ from affinity.operators.sets import sets_of
 from affinity.plans import limits
 from affinity.plans.stored import store
 from tests import naive
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffled_rows
 
 ROWS = naive.skewed_rows(seed=1)
 ORDERED = ordered_pair("id_1", "id_2")
@@ -95,3 +95,17 @@ def test_a_member_of_every_set_is_not_expanded_into_pairs(spark):
 def test_a_threshold_outside_the_unit_range_is_refused(sets):
     with pytest.raises(ValueError):
         jaccard_join(sets, 0)
+
+
+def test_pairs_of_short_sets_are_not_shuffled(spark, configure):
+    configure(limits.BROADCAST_ROWS.key, 0)
+    chance = random.Random(5)
+    rows = [(i, m) for i in range(150) for m in chance.sample(range(9), 6)]
+    rows += [(i, m) for i in (-1, 200) for m in range(1, 300)]
+    sets = store(spark.createDataFrame(rows, "id int, member int").selectExpr("*", "id + member AS value"))
+    with shuffled_rows(spark) as shuffles:
+        joined = overlap_join(sets, 3, terms={"dot": "value_1 * value_2"})
+        found = joined.selectExpr(*ORDERED, "shared", "dot").collect()
+    members, pairs = naive.as_sets(rows), [pair[:3] for pair in naive.overlaps(rows) if pair[2] >= 3]
+    assert_rows(found, [(a, b, n, sum((a + m) * (b + m) for m in members[a] & members[b])) for a, b, n in pairs])
+    assert max(shuffles) <= len(rows) < len(pairs) / 5
