@@ -145,3 +145,16 @@ def test_long_histories_store_a_row_per_pair_and_not_per_meeting(spark, configur
         found = {row[:2]: row.prediction for row in predicted.collect()}
     assert max(stored) == len(rows)
     assert all(found[row[:2]] == pytest.approx(naive.user_based(rows, *row[:2])) for row in rows[::499])
+
+
+def everyone_rates_everything(spark, users, businesses):
+    columns = (f"id % {users} AS user_id", f"id DIV {users} AS business_id", f"double(id % {users} % 5 + 1) AS stars")
+    return ratings.rating_matrix(spark.range(users * businesses).selectExpr(*columns))
+
+
+def test_only_the_nearest_neighbours_are_shuffled(spark, configure):
+    configure(limits.BROADCAST_ROWS.key, 0)
+    with shuffled_rows(spark) as shuffles:
+        nearest = ratings.nearest_neighbours(everyone_rates_everything(spark, 5, 150), "business", k=1).collect()
+    assert_rows(nearest, [(business, int(business == 0), 1.0, 5, 1) for business in range(150)])
+    assert max(shuffles) <= 5 * 150
