@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from affinity.functions.expressions import named, score_key
 from affinity.kernels.products import best_in_band
 from affinity.operators.baskets import containing_baskets
+from affinity.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from affinity.operators.factors import FactorModel
 from affinity.operators.relational import count_by
 from affinity.plans.ordering import top_k_per_group, with_position
@@ -33,17 +34,22 @@ def recommend_from_neighbours(matrix: Table, neighbours: DataFrame, k: int = 5)
 
     ``score`` is the weighted mean of the user's ratings of the businesses that list the candidate. A rating travels
     to its user with its business's whole list, so suggestions are summed, checked and ranked without a shuffle. Only
-    a history too long for a task is cut into slices, whose sums are then merged.
+    a history too long for a task is cut into slices, whose sums are then merged. Lists name their businesses by
+    number, as they are copied for every rating.
     """
-    listed = neighbours.groupBy("id").agg(*named(listed="collect_list(struct(neighbour_id AS business_id, weight))"))
-    lists = store(listed.withColumnRenamed("id", "business_id"))
+    links = store(neighbours.select("id", "neighbour_id", "weight")).df
+    numbers = id_dictionary(links, "neighbour_id")
+    entries = encode_ids(links, numbers, "neighbour_id", "number").unionByName(numbers.df, allowMissingColumns=True)
+    listed = "collect_list(struct(number, weight)) FILTER (WHERE number IS NOT NULL)"
+    lists = entries.groupBy("id").agg(*named(own="max(idx)", listed=f"({listed}).number", weights=f"({listed}).weight"))
+    lists = store(lists.withColumnRenamed("id", "business_id"))
     ratings = with_slices(matrix, ["user_id"], "business_id")
-    ratings = balanced_join(ratings, lists, ["business_id"], "left", keys_from=matrix.df)
+    ratings = balanced_join(ratings, lists, ["business_id"], keys_from=matrix.df)
     tasks = task_count(matrix.spark, matrix.rows, *_RATINGS_PER_TASK)
 
     def best(some_ratings: DataFrame) -> DataFrame:
         # The rated business joins its own list with a null weight, which rules it out for this user.
-        suggestions = "inline(array_append(coalesce(listed, array()), struct(business_id, double(NULL) AS weight)))"
+        suggestions = "inline(arrays_zip(array_append(listed, own), weights)) AS (business_id, weight)"
         scored = (
             some_ratings.selectExpr("user_id", "stars", suggestions)
             .groupBy("user_id", "business_id")
@@ -53,7 +59,9 @@ def recommend_from_neighbours(matrix: Table, neighbours: DataFrame, k: int = 5)
         return top_k_per_group(scored, ["user_id"], f"{score_key('score')} DESC, business_id", k).select(*_COLUMNS)
 
     ordinary = best(ratings.where("crowd IS NULL").repartition(tasks, "user_id"))
-    return ordinary.union(best(ratings.where("crowd IS NOT NULL")))
+    chosen = ordinary.union(best(ratings.where("crowd IS NOT NULL"))).withColumnRenamed("business_id", "number")
+    chosen = chosen if numbers.is_small else store(chosen).df
+    return decode_ids(chosen, numbers, "number", "business_id").select(*_COLUMNS)
 
 
 def recommend_from_rules(rules: DataFrame, items: Table, k: int = 5) -> DataFrame:
