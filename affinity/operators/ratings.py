@@ -114,7 +114,7 @@ def similarity_weights(matrix: Table, by: str, min_shared: int = 1, pairs: DataF
     if pairs is not None:
         wanted = with_sizes(pairs.selectExpr(*ordered_pair("id_1", "id_2")).where("id_1 < id_2").distinct(), rated)
         sums = shared_members(wanted, rated).groupBy("id_1", "id_2").agg(*named(**sums_of(COSINE_TERMS)))
-    elif min_shared > 1:
+    elif min_shared > 1 or not rated.is_small:
         sums = overlap_join(rated, min_shared, terms=COSINE_TERMS)
     else:
         sums = cooccurrence_pairs(rated, terms=COSINE_TERMS)

@@ -158,3 +158,11 @@ def test_only_the_nearest_neighbours_are_shuffled(spark, configure):
         nearest = ratings.nearest_neighbours(everyone_rates_everything(spark, 5, 150), "business", k=1).collect()
     assert_rows(nearest, [(business, int(business == 0), 1.0, 5, 1) for business in range(150)])
     assert max(shuffles) <= 5 * 150
+
+
+def test_pairs_with_a_single_common_rater_are_not_shuffled(spark, configure):
+    configure(limits.BROADCAST_ROWS.key, 0)
+    with shuffled_rows(spark) as shuffles:
+        weights = ratings.similarity_weights(everyone_rates_everything(spark, 1, 100), "business").collect()
+    assert_rows(weights, [(first, second, 1, 0.0) for second in range(100) for first in range(second)])
+    assert max(shuffles) <= 100
