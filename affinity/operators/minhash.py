@@ -42,11 +42,12 @@ def member_sets(sets: Table) -> DataFrame:
     return numbered.df.groupBy("id").agg(*named(members="sort_array(collect_list(member))", size="count(*)"))
 
 
-def minhash(sets: Table, num_hashes: int = 102, family: str = "salted") -> DataFrame:
+def minhash(sets: Table, num_hashes: int = 102, family: str = "salted", **measures: str) -> DataFrame:
     """``(id, signature)``: for each hash, its minimum over the set's members.
 
     The ``salted`` family hashes the members themselves, independently. The ``affine`` family works on their
     dense numbers and is easy to reproduce elsewhere, but its hashes are correlated, which costs some recall.
+    ``measures`` are further named SQL aggregates, in which ``member`` is a number that stands for the member.
     """
     if family == "salted":
         sets, hashes = sets.select("id", "xxhash64(member) AS member"), salted_hashes("member", num_hashes)
@@ -57,31 +58,44 @@ def minhash(sets: Table, num_hashes: int = 102, family: str = "salted") -> DataF
         raise ValueError(f"Unknown hash family {family!r}; use 'salted' or 'affine'")
     # A signature is far wider than a row, so the rows are brought together first. Slices of a huge set merge after.
     tasks = task_count(sets.spark, sets.rows, *_HASHED_ROWS_PER_TASK)
-    together = with_slices(sets, ["id"], "member").repartition(tasks, "id", "slice")
-    minima = ", ".join(f"min({hashed})" for hashed in hashes)
-    return together.groupBy("id").agg(*named(signature=f"array({minima})"))
+    sliced, minima = with_slices(sets, ["id"], "member"), ", ".join(f"min({hashed})" for hashed in hashes)
+
+    def signed(rows: DataFrame, *together: str) -> DataFrame:
+        return rows.repartition(tasks, *together).groupBy("id").agg(*named(signature=f"array({minima})", **measures))
+
+    return signed(sliced.where("crowd IS NULL"), "id").union(signed(sliced.where("crowd IS NOT NULL"), "id", "slice"))
 
 
 @dataclass(frozen=True)
 class Signatures:
-    """Stored signatures, all of one length, and the banding operations on them."""
+    """Stored ``(id, signature, serial)``, all signatures of one length, and the banding operations on them."""
 
-    table: Table
+    numbered: Table
     length: int
 
+    @property
+    def table(self) -> Table:
+        """``(id, signature)``."""
+        return self.numbered.select("id", "signature")
+
     @classmethod
     def of(cls, sets: Table, num_hashes: int = 102, family: str = "salted") -> "Signatures":
         """Compute and store the ``minhash`` of the sets."""
-        return cls(store(minhash(sets, num_hashes, family)), num_hashes)
+        return cls.stored(minhash(sets, num_hashes, family), num_hashes)
+
+    @classmethod
+    def stored(cls, signatures: DataFrame, length: int) -> "Signatures":
+        """Store rows of ``(id, signature)``, each with a ``serial`` number that is cheaper to shuffle than its id."""
+        return cls(store(signatures.withColumn("serial", F.monotonically_increasing_id())), length)
 
-    def bands(self, rows: int) -> Table:
-        """Cut each signature into consecutive bands: ``(id, band, value_1, ..., value_<rows>)``."""
+    def bands(self, rows: int, key: str = "id") -> Table:
+        """Cut each signature into consecutive bands: ``(<key>, band, value_1, ..., value_<rows>)``."""
         if rows < 1 or self.length % rows:
             raise ValueError(f"A signature of {self.length} values cannot be cut into bands of {rows}")
         count = self.length // rows
         values = (f"signature[band * {rows} + {place}] AS value_{place + 1}" for place in range(rows))
-        numbered = self.table.df.selectExpr("*", f"explode(sequence(0, {count - 1})) AS band")
-        return Table(numbered.selectExpr("id", "band", *values), self.table.rows * count, size=self.table.size)
+        numbered = self.numbered.df.selectExpr("*", f"explode(sequence(0, {count - 1})) AS band")
+        return Table(numbered.selectExpr(key, "band", *values), self.table.rows * count, size=self.table.size)
 
     def buckets(self, rows: int = 2) -> DataFrame:
         """The bands whose bucket holds more than one set, with that ``bucket_size``."""
@@ -94,19 +108,21 @@ class Signatures:
         no pair is ever shuffled. Buckets with the same lowest member have much the same members, and form one cell
         that gets each signature once. A crowded bucket is cut into slices, and each two slices meet in a cell.
         """
-        bands, bucket, spark = self.bands(rows).df, _bucket(rows), self.table.spark
-        slices = f"ceil(count(*) / {math.isqrt(SLICE_PAIRS.of(spark))})"
-        buckets = bands.groupBy(*bucket).agg(*named(size="count(*)", slices=slices, anchor="min(xxhash64(id))"))
-        load = f"coalesce(sum(size * (size / 2 + {_PAIRS_PER_ROW} * slices)), 0)"
-        shared = store(buckets.where("size > 1"), load=load)
+        bands, bucket, spark = self.bands(rows, "serial").df, ", ".join(_bucket(rows)), self.table.spark
+        # Buckets with the same hash merely share a cell, where the bands themselves are compared.
+        hashed = bands.selectExpr("serial", "band", f"hash({bucket}) AS bucket")
+        together = "OVER (PARTITION BY bucket, band)"
+        sized = hashed.selectExpr("serial", "band", f"count(*) {together} AS size", f"min(serial) {together} AS anchor")
+        slices = f"ceil(size / {math.isqrt(SLICE_PAIRS.of(spark))})"
+        shared = store(sized.where("size > 1"), load=f"coalesce(sum(size / 2 + {_PAIRS_PER_ROW} * {slices}), 0)")
         seat = named(cell="struct(anchor, least(own, other), greatest(own, other))", waits="own <= other")
         met = (
-            balanced_join(bands, shared, bucket)
-            .repartition("id")
-            .selectExpr("*", "pmod(xxhash64(id), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-            .groupBy("id", *seat, *named(home="own = other"))
+            shared.df.repartition("serial")
+            .selectExpr("*", f"pmod(xxhash64(serial), {slices}) AS own", f"explode(sequence(0, {slices} - 1)) AS other")
+            .groupBy("serial", *seat, *named(home="own = other"))
             .agg(*named(bands="collect_list(band)"))
-            .join(self.table.joinable, "id")
+            .join(self.numbered.joinable, "serial")
+            .drop("serial")
             .repartition(task_count(spark, shared.stats["load"], *_PAIRS_PER_TASK), "cell")
             .sortWithinPartitions("cell.anchor", "cell", F.desc("waits"))
         )

@@ -29,6 +29,11 @@ from affinity.plans.workspace import tidy
 # Each set carries a Bloom mask of its members in these 64-bit columns.
 _MASKS = ("mask_a", "mask_b")
 
+# The aggregates over a set's rows by which ``may_be_similar`` judges it.
+OUTLINE = {"size": "count(*)"} | {
+    mask: f"bit_or({mask_bit('member', word, len(_MASKS))})" for word, mask in enumerate(_MASKS)
+}
+
 # A member's rank is unique and rises with its popularity: a logarithmic class above a serial number.
 _RANK = "shiftleft(bigint(4 * log2(popularity)), 55) + monotonically_increasing_id()"
 _HELD_TWICE = f"rank >= {1 << 55}"
@@ -198,6 +203,12 @@ def jaccard_join(sets: Table, threshold: float, min_size: int = 1) -> DataFrame:
     return measure_pairs(candidates, sets).where(f"similarity >= {threshold}D")
 
 
+def may_be_similar(threshold: float) -> str:
+    """SQL over the ``OUTLINE`` of either side of a pair. It fails only if their Jaccard similarity must fall short."""
+    least = threshold - _SLACK
+    return f"{_overlap_bound('size')} >= {least / (1 + least)}D * (size_1 + size_2)"
+
+
 def _rank_members(sets: Table, scope: Sequence[str], whole_masks: bool) -> DataFrame:
     """Put the members of each set in the global order.
 

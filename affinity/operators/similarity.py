@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from affinity.functions.expressions import named, ordered_pair
 from affinity.functions.weights import JACCARD
 from affinity.operators.components import arcs, connected_components
-from affinity.operators.minhash import Signatures
+from affinity.operators.minhash import Signatures, minhash
 from affinity.operators.relational import lookup_or_default
-from affinity.operators.setjoins import jaccard_join
+from affinity.operators.setjoins import OUTLINE, jaccard_join, may_be_similar
 from affinity.operators.sets import PAIR, measure_pairs, side, with_sizes
 from affinity.plans.concurrency import concurrently
 from affinity.plans.skew import balanced_join
@@ -34,10 +34,16 @@ def lsh_similar_pairs(sets: Table, threshold: float = 0.5, bands: int = 51, rows
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** rows) ** bands``. This pays off for large
     sets. Small sets that share a popular member fill a bucket, so for those ``similar_pairs`` is faster.
+
+    A band travels as one hash of its values. Each set's size and mask go along, and rule out most candidates where
+    they arise, so that only those which may reach the threshold are stored and measured.
     """
-    candidates = with_sizes(store(Signatures.of(sets, bands * rows).candidates(rows)).df, sets)
-    alike_in_size = candidates.where(f"least(size_1, size_2) / greatest(size_1, size_2) >= {threshold}D")
-    measured = measure_pairs(alike_in_size.select(*PAIR), sets)
+    digests = f"transform(sequence(0, {bands - 1}), band -> hash(slice(signature, band * {rows} + 1, {rows})))"
+    outlined = named(id=f"struct(id, {', '.join(OUTLINE)})", signature=digests)
+    signatures = Signatures.stored(minhash(sets, bands * rows, **OUTLINE).select(*outlined), bands)
+    sides = (f"id_{number}.{name} AS {name}_{number}" for number in (1, 2) for name in ("id", *OUTLINE))
+    candidates = signatures.candidates(rows=1).selectExpr(*sides).where(may_be_similar(threshold))
+    measured = measure_pairs(store(candidates.select(*PAIR)).df, sets)
     return measured.where(f"similarity >= {threshold}D").select("id_1", "id_2", "shared", "similarity")
 
 
@@ -118,7 +124,7 @@ def banding_quality(
         return store(weighted, pairs="coalesce(sum(found), 0)")
 
     similar, signatures = concurrently(sets.spark, exact, lambda: Signatures.of(copies.originals, num_hashes, family))
-    signatures = replace(signatures, table=copies.counted(signatures.table))
+    signatures = replace(signatures, numbered=copies.counted(signatures.numbered))
 
     def tally(rows: int) -> DataFrame:
         return (

@@ -8,7 +8,7 @@ from affinity.operators.minhash import Signatures, minhash
 from affinity.operators.sets import sets_of
 from affinity.plans import limits
 from tests import naive
-from tests.comparison import assert_rows, shuffled_rows
+from tests.comparison import assert_rows, shuffled_rows, stage_figures
 
 ROWS = naive.skewed_rows(seed=3)
 ROWS += [(f"{id_} copy {n}", member) for id_, member in ROWS if id_ in ("i4", "i9") for n in range(3)]
@@ -93,3 +93,11 @@ def test_banding_quality_counts_every_copy(sets, any_scale):
     found = len(candidates & {pair[:2] for pair in SIMILAR})
     expected = (17, 6, len(candidates), len(SIMILAR), found, found / len(candidates), found / len(SIMILAR))
     assert_rows(similarity.banding_quality(sets, [17], family="affine"), [expected])
+
+
+def test_candidates_that_share_only_a_popular_member_are_not_stored(spark):
+    rows = spark.range(400).selectExpr("id AS a", "explode(array(-1, id DIV 2, id DIV 2 + 200, id DIV 2 + 400)) AS b")
+    with stage_figures(spark, "outputRecords") as written:
+        found = similarity.lsh_similar_pairs(sets_of(rows, "a", "b")).collect()
+    assert_rows(found, [(first, first + 1, 4, 1.0) for first in range(0, 400, 2)])
+    assert max(written) <= 400 * 51
