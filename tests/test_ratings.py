@@ -166,3 +166,11 @@ def test_pairs_with_a_single_common_rater_are_not_shuffled(spark, configure):
         weights = ratings.similarity_weights(everyone_rates_everything(spark, 1, 100), "business").collect()
     assert_rows(weights, [(first, second, 1, 0.0) for second in range(100) for first in range(second)])
     assert max(shuffles) <= 100
+
+
+def test_a_profile_goes_to_a_task_once_for_all_its_members(spark):
+    matrix = everyone_rates_everything(spark, 20, 500)
+    model = neighbours.user_based(matrix)
+    with stage_figures(spark, "shuffleWriteBytes") as shuffled:
+        assert_rows(model.predict(matrix.df.where("user_id = 2")).select("prediction"), [(3.0,)] * 500)
+    assert max(shuffled) < 100 * matrix.rows
