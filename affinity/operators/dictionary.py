@@ -1,14 +1,17 @@
 """Dense numbers for ids: 0 to n-1 in ascending id order, assigned by a distributed sort."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from affinity.functions.expressions import by_kind
 from affinity.operators.relational import count_by
 from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join, balanced_lookups
-from affinity.plans.stored import Table, measured
+from affinity.plans.stored import Table, measured, store
 
 
 def id_dictionary(df: DataFrame, column: str) -> Table:
@@ -75,3 +78,42 @@ class Dictionaries:
             for kind, table in (("user", self.users), ("business", self.businesses))
         }
         return balanced_lookups(df, tables).drop(*tables)
+
+
+@dataclass(frozen=True)
+class NumberedSets:
+    """``(id, member)`` rows with numbers in place of strings, which makes their many shuffles several times smaller.
+
+    Numbers keep the order of the strings. Rows that may be broadcast stay as they are, and nothing is translated.
+    """
+
+    sets: Table
+    dictionaries: Mapping[str, Table]
+
+    @classmethod
+    def of(cls, sets: Table) -> "NumberedSets":
+        """Number the ids and the members."""
+        wide = [column for column in ("id", "member") if (column, "string") in sets.df.dtypes]
+        if sets.is_small or not wide:
+            return cls(sets, {})
+        dictionaries = {column: id_dictionary(sets.df, column) for column in wide}
+        return cls(store(_translated(sets.df, dictionaries, "id", "idx")), dictionaries)
+
+    def decode(self, df: DataFrame, **columns: str) -> DataFrame:
+        """Put the strings back into some columns, each said to hold an ``"id"`` or a ``"member"``.
+
+        A column may hold non-empty lists, which come out ascending.
+        """
+        tables = {column: self.dictionaries[kind] for column, kind in columns.items() if kind in self.dictionaries}
+        for column in [column for column in tables if isinstance(df.schema[column].dataType, ArrayType)]:
+            rows = store(df.selectExpr("*", "monotonically_increasing_id() AS _row")).df
+            items = _translated(rows.withColumn(column, F.explode(column)), {column: tables.pop(column)}, "idx", "id")
+            lists = items.groupBy(*rows.drop(column).columns).agg(F.sort_array(F.collect_list(column)).alias(column))
+            df = lists.select(*df.columns)
+        return _translated(store(df).df, tables, "idx", "id") if tables else df
+
+
+def _translated(df: DataFrame, dictionaries: Mapping[str, Table], given: str, wanted: str) -> DataFrame:
+    """Replace the values of some columns by way of each one's ``id_dictionary``."""
+    tables = {name: table.select(f"{given} AS {name}", f"{wanted} AS _{name}") for name, table in dictionaries.items()}
+    return balanced_lookups(df, tables).withColumns({name: F.col(f"_{name}") for name in tables}).select(*df.columns)

@@ -16,6 +16,7 @@ from affinity.functions.expressions import named
 from affinity.kernels.eclat import mine_branches
 from affinity.operators.baskets import basket_count, basket_items, containing_baskets, itemset_support
 from affinity.operators.cooccurrence import matches
+from affinity.operators.dictionary import NumberedSets
 from affinity.operators.relational import count_by, filter_groups
 from affinity.operators.setjoins import overlap_join
 from affinity.operators.sets import shared_members
@@ -62,7 +63,8 @@ def frequent_itemsets(
     if singles.stats["held"] < _WORTH_FILTERING * items.rows:
         items = store(balanced_join(items.df, singles, [*by, "id"], "left_semi"))
 
-    found = [as_result(singles.df, "array(id)", "count")]
+    alone, numbered = as_result(singles.df, "array(id)", "count"), NumberedSets.of(items)
+    found, items = [], numbered.sets
     while items is not None:
         scope = [*by, "min_support", *stem]
         pairs = store(overlap_join(items, "min_support", scope), occurrences="coalesce(sum(shared), 0)")
@@ -70,7 +72,7 @@ def frequent_itemsets(
         stem.append(f"stem_{len(stem) + 1}")
         branches, items = _split_into_branches(pairs, items, scope, stem[-1])
         found.append(as_result(_mine_in_tasks(branches, with_candidates), "tail", "support"))
-    return reduce(DataFrame.union, found)
+    return alone.union(numbered.decode(reduce(DataFrame.union, found), itemset="id"))
 
 
 def _split_into_branches(pairs: Table, items: Table, scope: list[str], stem: str) -> tuple[DataFrame, Table | None]:

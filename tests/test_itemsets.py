@@ -118,3 +118,10 @@ def test_common_itemsets_stay_within_their_error(spark, data_root):
     assert {itemset for itemset, share in shares.items() if share >= 0.04} <= found.keys() <= shares.keys()
     assert any(len(itemset) > 1 for itemset in found)
     assert all(abs(share - shares[itemset]) <= 0.005 for itemset, share in found.items())
+
+
+def test_large_inputs_are_mined_as_numbers(items, configure, watch):
+    configure(limits.BROADCAST_ROWS.key, items.rows - 1)
+    joins = watch(itemsets, "overlap_join")
+    assert_rows(itemsets.frequent_itemsets(items, 4), expected_itemsets(BASKETS.values(), 4))
+    assert {kind for _, kind in joins[0][0].df.dtypes} == {"bigint"}
