@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from affinity.jobs.result import JobResult
 from affinity.operators import recommending
 from affinity.operators.baskets import basket_items
+from affinity.operators.dictionary import NumberedSets
 from affinity.operators.evaluation import later_likes, list_quality
 from affinity.operators.factors import factor_model
 from affinity.operators.itemsets import association_rules, frequent_itemsets
@@ -25,9 +26,12 @@ def recommend_by_rules(
 ) -> JobResult:
     """Mine rules from visit CSV files into ``<output_path>/rules``, and write each user's best businesses by them."""
     with lines.sifted(output_path, lines.parse_csv_files(spark, input_path, lines.VISIT)) as (visits, rejected):
-        items = basket_items(visits, "user_id", "business_id")
-    rules = write_table(association_rules(frequent_itemsets(items, support), items, confidence), output_path, "rules")
-    recommended = write_table(recommending.recommend_from_rules(rules, items, length), output_path)
+        numbered = NumberedSets.of(basket_items(visits, "user_id", "business_id"))
+    items = numbered.sets
+    rules = store(association_rules(frequent_itemsets(items, support), items, confidence)).df
+    write_table(numbered.decode(rules, antecedent="id", consequent="id"), output_path, "rules")
+    best = recommending.recommend_from_rules(rules, items, length)
+    recommended = write_table(numbered.decode(best, user_id="member", business_id="id"), output_path)
     return JobResult(recommended, rejected.result())
 
 

@@ -1,8 +1,11 @@
 """What the recommenders move between tasks."""
 
+from affinity.jobs.recommendations import recommend_by_rules
+from affinity.operators import recommending
 from affinity.operators.recommending import recommend_from_neighbours
+from affinity.plans.limits import BROADCAST_ROWS
 from affinity.plans.stored import store
-from tests.comparison import stage_figures
+from tests.comparison import assert_rows, stage_figures
 
 
 def test_the_ids_of_neighbours_are_not_copied_for_every_rating(spark):
@@ -16,3 +19,15 @@ def test_the_ids_of_neighbours_are_not_copied_for_every_rating(spark):
         best = recommend_from_neighbours(matrix, rows.selectExpr(*links), k=1)
         assert best.selectExpr("count(*)", "min(score)", "min(length(business_id))").first() == (20_000, 4.0, 128)
     assert max(shuffled) < 20_000 * 2 * 128
+
+
+def test_rules_of_large_inputs_are_applied_as_numbers(spark, tmp_path, configure, watch):
+    visits = [f"{user},{business}" for user in "uvw" for business in "cab"] + ["x,c", "x,b"]
+    (tmp_path / "visits.csv").write_text("\n".join(visits))
+    configure(BROADCAST_ROWS.key, len(visits) - 1)
+    joins = watch(recommending, "containing_baskets")
+    result = recommend_by_rules(spark, 3, 0.5, 5, f"{tmp_path}/visits.csv", f"{tmp_path}/out")
+    assert_rows(result.rows, [("x", 1, "a", 0.75, 3)])
+    rules = spark.read.parquet(f"{tmp_path}/out/rules").where("consequent = 'a'")
+    assert_rows(rules, [(list(antecedent), "a", 3, 0.75, 1.0) for antecedent in ("b", "c", "bc")])
+    assert {kind for _, kind in joins[0][1].df.dtypes} == {"bigint"}
