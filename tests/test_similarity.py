@@ -101,3 +101,10 @@ def test_candidates_that_share_only_a_popular_member_are_not_stored(spark):
         found = similarity.lsh_similar_pairs(sets_of(rows, "a", "b")).collect()
     assert_rows(found, [(first, first + 1, 4, 1.0) for first in range(0, 400, 2)])
     assert max(written) <= 400 * 51
+
+
+def test_signatures_are_made_without_shuffling_them(spark):
+    sets = sets_of(spark.range(30_000).selectExpr("id % 100 AS a", "id AS b"), "a", "b")
+    with shuffled_rows(spark) as shuffles:
+        Signatures.of(sets, num_hashes=4)
+    assert sum(shuffles) == sets.rows
