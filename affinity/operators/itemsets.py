@@ -192,6 +192,8 @@ def itemset_trends(items: Table, period: str, support: int) -> DataFrame:
     ``items`` are grouped by the column ``period``. Per itemset and period with any basket: the exact ``support``, its
     ``share`` of the period's baskets, and its ``growth`` over the period before, null if it had no share there.
     """
+    numbered = NumberedSets.of(items)
+    items = numbered.sets
     followed = store(frequent_itemsets(items, support, by=[period]).select("itemset").distinct()).df
     held = containing_baskets(followed, items.select("id", f"struct({period}, member) AS member"))
     supports = held.groupBy("itemset", f"basket.{period}").count()
@@ -204,7 +206,7 @@ def itemset_trends(items: Table, period: str, support: int) -> DataFrame:
         .join(supports, ["itemset", period], "left")
         .selectExpr("itemset", period, "coalesce(count, 0) AS support", "coalesce(count, 0) / baskets AS share")
     )
-    return store(trends.selectExpr("*", f"try_divide(share, {before}) AS growth")).df
+    return store(numbered.decode(trends.selectExpr("*", f"try_divide(share, {before}) AS growth"), itemset="id")).df
 
 
 def maximal_itemsets(frequent: DataFrame) -> DataFrame:

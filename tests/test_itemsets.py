@@ -125,3 +125,12 @@ def test_large_inputs_are_mined_as_numbers(items, configure, watch):
     joins = watch(itemsets, "overlap_join")
     assert_rows(itemsets.frequent_itemsets(items, 4), expected_itemsets(BASKETS.values(), 4))
     assert {kind for _, kind in joins[0][0].df.dtypes} == {"bigint"}
+
+
+def test_trends_of_large_inputs_are_counted_as_numbers(items, configure, watch):
+    configure(limits.BROADCAST_ROWS.key, items.rows - 1)
+    joins = watch(itemsets, "containing_baskets")
+    trends = itemsets.itemset_trends(items.select("2020 AS year", "*"), "year", 4)
+    supports = naive.itemsets(BASKETS.values(), 4)
+    assert_rows(trends, [(itemset, 2020, count, count / len(BASKETS), None) for itemset, count in supports.items()])
+    assert joins[0][0].dtypes == [("itemset", "array<bigint>")]
