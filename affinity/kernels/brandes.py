@@ -139,9 +139,9 @@ class Searcher:
 
     def _in_edge_order(self, sums: np.ndarray) -> np.ndarray:
         """Rows over all arcs as twice as many rows over the edges: from ``src`` to ``dst``, and back."""
-        ordered = np.empty_like(sums)
-        ordered[:, self._origin] = sums
-        return ordered.reshape(2 * len(sums), len(self.tails) // 2)
+        for row in sums:
+            row[self._origin] = row.copy()
+        return sums.reshape(2 * len(sums), len(self.tails) // 2)
 
     def flows(self, sweep: Sweep, demands: np.ndarray) -> np.ndarray:
         """What each edge carries if every slot's demand is spread over its shortest paths. Copies are not allowed."""

@@ -6,13 +6,18 @@ vertex with several copies, which is searched from once and passed through once.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from affinity.kernels.blocks import find_blocks
 from affinity.kernels.brandes import Searcher
-from affinity.kernels.subgraph import number_vertices, renumbered, task_table
+from affinity.kernels.subgraph import number_vertices, renumbered
+
+# Edges whose results are worked out, or whose names are spelled out, at a time.
+_EDGES_AT_ONCE = 10_000
 
 
 class Reduced:
@@ -65,15 +70,28 @@ class Reduced:
         together, origins = self._behind_classes(behind), self.origins(behind)
         dealt, times = self._share_of(origins, self._ranks(origins), share, shares), np.zeros(len(together))
         times[dealt] = together[dealt]
-        tails = self._twin[self._vertices]
+        arcs, loads, passed = self._graph.loads(times), np.empty((3, len(self._searched))), 0
+        is_first = np.broadcast_to(share == 0, self._searched.shape)
+        for first in range(0, len(self._searched), _EDGES_AT_ONCE):
+            part = slice(first, first + _EDGES_AT_ONCE)
+            links = self._link[passed : passed + np.count_nonzero(self._searched[part])]
+            loads[:, part] = self._edge_loads(part, arcs[:, :, links], times, behind[:, part], is_first[part])
+            passed += len(links)
+        return loads
+
+    def _edge_loads(
+        self, part: slice, arcs: np.ndarray, times: np.ndarray, behind: np.ndarray, is_first: np.ndarray
+    ) -> np.ndarray:
+        """The ``loads`` of some edges, from those of the ``arcs`` between classes for the searched ones among them."""
+        tails, searched = self._twin[self._vertices[:, part]], self._searched[part]
         heads, flows = tails[::-1], np.zeros((3, *tails.shape))
-        direction = (tails > heads)[:, self._searched].astype(np.int64)
-        flows[:, :, self._searched] = self._graph.loads(times)[:, direction, self._link]
+        direction = (tails > heads)[:, searched].astype(np.int64)
+        flows[:, :, searched] = arcs[:, direction, np.arange(arcs.shape[2])]
         onward, squares, outset = flows
 
         # Whoever searches from a class also counts the paths between its twins. What needs no search is in share 0.
-        own = behind * np.where(self._searched, times[tails] > 0, share == 0)
-        direct = np.where(self._searched, outset / self._copies[heads] + self._to_twins[tails], self._weights[::-1])
+        own = behind * np.where(searched, times[tails] > 0, is_first)
+        direct = np.where(searched, outset / self._copies[heads] + self._to_twins[tails], self._weights[::-1, part])
         at_twins = np.maximum(times[heads] - behind[::-1], 0)
         last_step = (self._to_twins / np.maximum(self._copies - 1, 1))[heads]
         parallel = self._copies[tails].prod(axis=0, dtype=float)
@@ -128,26 +146,47 @@ def scores_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     What is given as a block is first cut into true ones, so it may be a whole component.
     """
-    if edges := task_table(batches):
-        ends, weights = _ends_by_block(edges), _rows(edges, "src_weight", "dst_weight")
-        scores = Reduced(ends, *find_blocks(ends, weights)).scores(*_rows(edges, "share", "shares"))
-        yield from edges.select(["src", "dst", "component"]).append_column("betweenness", [scores]).to_batches()
+    if edges := _task_edges(batches, "src_weight", "dst_weight", "share", "shares"):
+        weights, shares = np.split(edges.figures, 2)
+        yield from edges.named(betweenness=Reduced(edges.ends, *find_blocks(edges.ends, weights)).scores(*shares))
 
 
 def loads_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Like ``scores_in_task``, for the ``Reduced.loads`` of the ``src_roots`` and ``dst_roots`` behind the ends."""
-    if edges := task_table(batches):
-        ends = _ends_by_block(edges)
-        _, behind = find_blocks(ends, _rows(edges, "src_roots", "dst_roots"))
-        reduced = Reduced(ends, *find_blocks(ends, _rows(edges, "src_weight", "dst_weight")))
-        loads = dict(zip(("forward", "backward", "squares"), reduced.loads(behind, *_rows(edges, "share", "shares"))))
-        yield from pa.table({name: edges[name] for name in ("src", "dst", "component")} | loads).to_batches()
-
-
-def _ends_by_block(edges: pa.Table) -> np.ndarray:
-    _, src, dst = number_vertices(edges)
-    return _apart(np.array([src, dst]), edges["block"].combine_chunks().dictionary_encode().indices.to_numpy())
-
-
-def _rows(edges: pa.Table, *names: str) -> np.ndarray:
-    return np.array([edges[name].to_numpy() for name in names])
+    if edges := _task_edges(batches, "src_roots", "dst_roots", "src_weight", "dst_weight", "share", "shares"):
+        roots, weights, shares = np.split(edges.figures, 3)
+        behind = find_blocks(edges.ends, roots)[1]
+        forward, backward, squares = Reduced(edges.ends, *find_blocks(edges.ends, weights)).loads(behind, *shares)
+        yield from edges.named(forward=forward, backward=backward, squares=squares)
+
+
+class _TaskEdges(NamedTuple):
+    """A task's edges: their dictionary-encoded ``names``, their ``ends`` numbered by block, and rows of ``figures``."""
+
+    names: pa.Table
+    ends: np.ndarray
+    figures: np.ndarray
+
+    def named(self, **results: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``(src, dst, component)`` with the given values for each edge."""
+        for first in range(0, len(self.names), _EDGES_AT_ONCE):
+            part = slice(first, first + _EDGES_AT_ONCE)
+            names = {name: self.names[name].chunk(0)[part].dictionary_decode() for name in self.names.column_names}
+            yield pa.record_batch(names | {name: values[part] for name, values in results.items()})
+
+
+def _task_edges(batches: Iterator[pa.RecordBatch], *figures: str) -> _TaskEdges | None:
+    """All rows of a task, if any, with each name held once. The ``figures`` are counts."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return None
+    rows = pa.Table.from_batches(batches)
+    ids, *ends = number_vertices(rows)
+    component, block = (rows[name].dictionary_encode().combine_chunks() for name in ("component", "block"))
+    src, dst = (pa.DictionaryArray.from_arrays(end.astype(np.int32), ids) for end in ends)
+    names = pa.table({"src": src, "dst": dst, "component": component})
+    narrowest = np.min_scalar_type(max(pc.max(rows[name]).as_py() for name in figures))
+    values = np.array([rows[name].cast(pa.from_numpy_dtype(narrowest)).to_numpy() for name in figures])
+    del batches, rows
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return _TaskEdges(names, _apart(np.array(ends), block.indices.to_numpy()), values)
