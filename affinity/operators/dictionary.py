@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from affinity.functions.expressions import by_kind
-from affinity.operators.relational import count_by
+from affinity.operators.relational import count_by, with_both_ids
 from affinity.plans.ordering import with_position
 from affinity.plans.skew import balanced_join, balanced_lookups
 from affinity.plans.stored import Table, measured, store
@@ -80,6 +80,47 @@ class Dictionaries:
         return balanced_lookups(df, tables).drop(*tables)
 
 
+@dataclass(frozen=True)
+class NumberedMatrix(Table):
+    """A rating matrix whose ``user_id`` and ``business_id`` hold the numbers of ``ids``, which are cheaper to move.
+
+    Numbers keep the order of the strings, so ties fall as before. A matrix that may be broadcast, or whose ids are no
+    strings, stays as it is and has no ``ids``.
+    """
+
+    ids: Dictionaries | None = None
+
+    @classmethod
+    def of(cls, matrix: Table) -> "NumberedMatrix":
+        """Number the users and the businesses."""
+        if matrix.is_small or not {("user_id", "string"), ("business_id", "string")} <= set(matrix.df.dtypes):
+            return cls(matrix.df, matrix.rows, matrix.stats, matrix.size)
+        ids = Dictionaries.of(matrix.df)
+        encoded = ids.encode(matrix.df).withColumnsRenamed({"user_idx": "user_id", "business_idx": "business_id"})
+        numbered = store(encoded.select(*matrix.df.columns))
+        return cls(numbered.df, numbered.rows, matrix.stats, numbered.size, ids)
+
+    def encode(self, pairs: DataFrame) -> DataFrame:
+        """The rows with both ids, numbered like the matrix. An unknown id gets a new negative number in each row."""
+        pairs = with_both_ids(pairs)
+        if self.ids is None:
+            return pairs
+        tables = {f"{kind}_id": self._dictionary(kind) for kind in ("user", "business")}
+        numbers = {name: F.coalesce(name, -1 - F.monotonically_increasing_id()) for name in tables}
+        return store(_translated(pairs, tables, "id", "idx", "left").withColumns(numbers)).df
+
+    def decode(self, df: DataFrame, **columns: str) -> DataFrame:
+        """Put the strings back into some columns, each said to hold a ``"user"`` or a ``"business"``."""
+        if self.ids is None:
+            return df
+        tables = {column: self._dictionary(kind) for column, kind in columns.items()}
+        rows = df if all(table.is_small for table in tables.values()) else store(df).df
+        return _translated(rows, tables, "idx", "id")
+
+    def _dictionary(self, kind: str) -> Table:
+        return self.ids.users if kind == "user" else self.ids.businesses
+
+
 @dataclass(frozen=True)
 class NumberedSets:
     """``(id, member)`` rows with numbers in place of strings, which makes their many shuffles several times smaller.
@@ -113,7 +154,10 @@ class NumberedSets:
         return _translated(store(df).df, tables, "idx", "id") if tables else df
 
 
-def _translated(df: DataFrame, dictionaries: Mapping[str, Table], given: str, wanted: str) -> DataFrame:
+def _translated(
+    df: DataFrame, dictionaries: Mapping[str, Table], given: str, wanted: str, how: str = "inner"
+) -> DataFrame:
     """Replace the values of some columns by way of each one's ``id_dictionary``."""
     tables = {name: table.select(f"{given} AS {name}", f"{wanted} AS _{name}") for name, table in dictionaries.items()}
-    return balanced_lookups(df, tables).withColumns({name: F.col(f"_{name}") for name in tables}).select(*df.columns)
+    found = balanced_lookups(df, tables, how)
+    return found.withColumns({name: F.col(f"_{name}") for name in tables}).select(*df.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from affinity.functions.expressions import by_kind, named, ordered_pair
 from affinity.functions.weights import COSINE, COSINE_TERMS, DEVIATION, LEAVE_ONE_OUT_DEVIATION, sums_of
 from affinity.operators.cooccurrence import cooccurrence_pairs
+from affinity.operators.dictionary import NumberedMatrix
 from affinity.operators.relational import lookup_or_default, with_both_ids
 from affinity.operators.setjoins import overlap_join
 from affinity.operators.sets import shared_members, with_sizes
@@ -123,7 +124,13 @@ def similarity_weights(matrix: Table, by: str, min_shared: int = 1, pairs: DataF
 
 
 def nearest_neighbours(matrix: Table, by: str, k: int = 10, min_shared: int = 3, min_weight: float = 0.1) -> DataFrame:
-    """For each ``id`` its ``k`` neighbours of highest weight above ``min_weight``, ties by ``neighbour_id``."""
-    strong = similarity_weights(matrix, by, min_shared).where(f"weight > {min_weight}D")
-    both_ways = strong.selectExpr("stack(2, id_1, id_2, id_2, id_1) AS (id, neighbour_id)", "weight", "shared")
-    return top_k_per_group(both_ways, ["id"], "weight DESC, neighbour_id", k)
+    """For each ``id`` its ``k`` neighbours of highest weight above ``min_weight``, ties by ``neighbour_id``.
+
+    A large matrix is compared and ranked as numbers, and only the chosen neighbours get their ids back.
+    """
+    numbered = NumberedMatrix.of(matrix)
+    # A filter below the stack would be pushed into the join, which would then work out every weight a second time.
+    both_ways = "stack(2, id_1, id_2, weight, id_2, id_1, weight) AS (id, neighbour_id, weight)"
+    weights = similarity_weights(numbered, by, min_shared).selectExpr(both_ways, "shared")
+    nearest = top_k_per_group(weights.where(f"weight > {min_weight}D"), ["id"], "weight DESC, neighbour_id", k)
+    return numbered.decode(nearest, id=by, neighbour_id=by)

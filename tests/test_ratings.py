@@ -174,3 +174,16 @@ def test_a_profile_goes_to_a_task_once_for_all_its_members(spark):
     with stage_figures(spark, "shuffleWriteBytes") as shuffled:
         assert_rows(model.predict(matrix.df.where("user_id = 2")).select("prediction"), [(3.0,)] * 500)
     assert max(shuffled) < 100 * matrix.rows
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_neighbours_in_a_large_matrix_are_found_as_numbers(spark, configure, watch, broadcast_rows):
+    # Businesses that are five apart are rated alike, so ids have to settle many ties.
+    rows = [(f"u{u}", f"b{b}", float(1 + u * b % 5)) for u in range(8) for b in range(20) if (u + b) % 7]
+    matrix = ratings.rating_matrix(frame(spark, rows))
+    expected = ratings.nearest_neighbours(matrix, "business", k=2).collect()
+    configure(limits.BROADCAST_ROWS.key, broadcast_rows)
+    compared = watch(ratings, "similarity_weights")
+    assert_rows(ratings.nearest_neighbours(matrix, "business", k=2), expected)
+    assert len(expected) > 20
+    assert "string" not in dict(compared[0][0].df.dtypes).values()
