@@ -2,15 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from affinity.operators import evaluation
+from affinity.operators.dictionary import Dictionaries
 from affinity.operators.factors import FactorModel, factor_model
 from affinity.operators.recommending import recommend_from_factors
+from affinity.plans.limits import BROADCAST_ROWS
 from affinity.plans.stored import store
 from affinity.queries import inputs
 from affinity.queries import ratings as queries
 from affinity.sources.tables import read_table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +104,31 @@ def test_all_predictors_beat_the_mean_on_the_same_rows(matrix, held_out):
     compared = evaluation.compare_predictors(matrix, held_out).collect()
     assert {row.predictor for row in compared} == set(evaluation.PREDICTORS)
     assert all(row.test_rows == rows and row.rmse < spread and 0 < row.fallback_share < 0.2 for row in compared)
+
+
+def dense_ratings(spark):
+    ids = ("concat('u', id % 31) AS user_id", "concat('b', id DIV 31) AS business_id")
+    return spark.range(31 * 24).selectExpr(*ids, "double(1 + pmod(hash(id), 5)) AS stars")
+
+
+def test_few_business_blocks_give_the_same_model_with_fewer_messages(spark, monkeypatch):
+    matrix = store(dense_ratings(spark))
+    monkeypatch.setattr("affinity.operators.factors._RATINGS_PER_CELL", matrix.rows // 7**2)
+    with shuffled_rows(spark) as shuffles:
+        users = factor_model(matrix, max_iter=2).vectors("user").df.orderBy("user_id").collect()
+    square = ALS(rank=5, maxIter=2, seed=42, nonnegative=True, userCol="user_idx", itemCol="business_idx")
+    fitted = square.setRatingCol("stars").setNumBlocks(7).fit(Dictionaries.of(matrix.df).encode(matrix.df))
+    expected = [row.features for row in fitted.userFactors.orderBy("id").collect()]
+    assert np.allclose([row.factors for row in users], expected, atol=1e-5)
+    assert shuffles.count(7 * 4) >= 4 and 7 * 7 not in shuffles
+
+
+def test_a_large_matrix_is_tuned_as_numbers(spark, configure, watch):
+    rows = dense_ratings(spark)
+    matrix = store(rows.where("hash(user_id, business_id) % 4 != 0"), mean_stars="avg(stars)")
+    test = rows.union(spark.createDataFrame([("new", "b1", 5.0), ("u1", None, 5.0), ("u1", "b1", 2.0)], rows.schema))
+    expected = evaluation.tune_factor_model(matrix, test, ranks=[3], regs=[0.1], max_iter=2).collect()
+    configure(BROADCAST_ROWS.key, matrix.rows - 1)
+    scored = watch(FactorModel, "predict")
+    assert_rows(evaluation.tune_factor_model(matrix, test, ranks=[3], regs=[0.1], max_iter=2), expected)
+    assert "string" not in dict(scored[0][1].dtypes).values()
