@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from affinity.jobs.result import JobResult
 from affinity.operators import recommending
 from affinity.operators.baskets import basket_items
-from affinity.operators.dictionary import NumberedSets
+from affinity.operators.dictionary import NumberedMatrix, NumberedSets
 from affinity.operators.evaluation import later_likes, list_quality
 from affinity.operators.factors import factor_model
 from affinity.operators.itemsets import association_rules, frequent_itemsets
-from affinity.operators.ratings import nearest_neighbours, rating_matrix, with_valid_stars
+from affinity.operators.ratings import nearest_neighbours, one_rating_per_pair, rating_matrix, with_valid_stars
 from affinity.operators.relational import count_by, lookup_or_default
 from affinity.plans.concurrency import concurrently
 from affinity.plans.stored import store
@@ -40,9 +40,11 @@ def judge_recommenders(ratings: DataFrame, test_pairs: DataFrame, length: int, o
     """Compare the popular, item-based and factor-model lists, made from ``ratings`` alone, with what users later liked.
 
     The report is CSV. The lists of all judged users go to ``<output_path>/lists``, each entry marked ``is_hit`` or not.
+    A large matrix is numbered once for all three recommenders, and only these lists get their ids back.
     """
-    matrix = rating_matrix(with_valid_stars(ratings))
-    likes = later_likes(matrix, test_pairs)
+    matrix = NumberedMatrix.of(rating_matrix(with_valid_stars(ratings)))
+    # Repeats go first, as those of an unknown business could not be recognised by their numbers.
+    likes = later_likes(matrix, matrix.encode(one_rating_per_pair(with_valid_stars(test_pairs))))
     judged = store(count_by(likes.df, ["user_id"], "likes"))
     recommenders = {
         "popular": lambda: recommending.recommend_popular(matrix, judged, length),
@@ -59,7 +61,8 @@ def judge_recommenders(ratings: DataFrame, test_pairs: DataFrame, length: int, o
         return store(lookup_or_default(listed, hits, ["user_id", "business_id"], {"is_hit": False})).df
 
     parts = concurrently(matrix.spark, *(partial(judged_lists, name) for name in recommenders))
-    lists = write_table(reduce(DataFrame.union, parts), output_path, "lists")
+    lists = reduce(DataFrame.union, parts)
+    write_table(matrix.decode(lists, user_id="user", business_id="business"), output_path, "lists")
     report = store(list_quality(lists, list(recommenders), judged.rows, matrix, length)).df
     write_csv(report, output_path, report.columns, order_by=["recommender"])
     return JobResult(report, 0)

@@ -11,7 +11,7 @@ from affinity.kernels.products import best_in_band
 from affinity.operators.baskets import containing_baskets
 from affinity.operators.dictionary import decode_ids, encode_ids, id_dictionary
 from affinity.operators.factors import FactorModel
-from affinity.operators.relational import count_by
+from affinity.operators.relational import count_by, lookup_or_default
 from affinity.plans.ordering import top_k_per_group, with_position
 from affinity.plans.skew import balanced_join, task_count, with_slices
 from affinity.plans.stored import Table, store
@@ -82,13 +82,18 @@ def recommend_from_rules(rules: DataFrame, items: Table, k: int = 5) -> DataFram
 def recommend_popular(matrix: Table, users: Table, k: int = 5) -> DataFrame:
     """For each ``user_id`` the ``k`` most rated businesses that they have not rated, ties by id, scored by count.
 
-    A user with ``n`` ratings finds these among the first ``n + k``, so the work is linear in the ratings.
+    A user with ``n`` ratings finds these among the first ``n + k``, so the longest history bounds the part of the
+    ranking that anyone reaches. Only ratings within that part can displace an offer, and only they are joined to them.
     """
+    raters = balanced_join(count_by(matrix.df, ["user_id"]), users, ["user_id"], "left_semi", keys_from=users.df)
+    raters = store(raters, longest="coalesce(max(count), 0)")
     counts = count_by(matrix.df, ["business_id"], "score")
     ranking = with_position(counts, [F.desc("score"), "business_id"]).select("position place", "business_id", "score")
-    own = matrix.derive(balanced_join(matrix.df, users, ["user_id"], "left_semi"))
-    places = count_by(own.df, ["user_id"]).selectExpr("user_id", f"explode(sequence(1, count + {k})) AS place")
-    offered = balanced_join(places, ranking, ["place"]).join(own.joinable, ["user_id", "business_id"], "left_anti")
+    reached = store(ranking.df.where(f"place <= {raters.stats['longest'] + k}"))
+    own = matrix.derive(balanced_join(matrix.df, reached, ["business_id"]).select("user_id", "place"))
+    askers = lookup_or_default(raters.df, own.aggregate("user_id", taken="count(*)"), ["user_id"], {"taken": 0})
+    places = askers.selectExpr("user_id", f"explode(sequence(1, taken + {k})) AS place")
+    offered = balanced_join(places, reached, ["place"]).join(own.joinable, ["user_id", "place"], "left_anti")
     return top_k_per_group(offered, ["user_id"], "place", k).select(*_COLUMNS)
 
 

@@ -1,11 +1,11 @@
 """What the recommenders move between tasks."""
 
-from affinity.jobs.recommendations import recommend_by_rules
+from affinity.jobs.recommendations import judge_recommenders, recommend_by_rules
 from affinity.operators import recommending
 from affinity.operators.recommending import recommend_from_neighbours
 from affinity.plans.limits import BROADCAST_ROWS
 from affinity.plans.stored import store
-from tests.comparison import assert_rows, stage_figures
+from tests.comparison import assert_rows, shuffled_rows, stage_figures
 
 
 def test_the_ids_of_neighbours_are_not_copied_for_every_rating(spark):
@@ -31,3 +31,36 @@ def test_rules_of_large_inputs_are_applied_as_numbers(spark, tmp_path, configure
     rules = spark.read.parquet(f"{tmp_path}/out/rules").where("consequent = 'a'")
     assert_rows(rules, [(list(antecedent), "a", 3, 0.75, 1.0) for antecedent in ("b", "c", "bc")])
     assert {kind for _, kind in joins[0][1].df.dtypes} == {"bigint"}
+
+
+def test_ratings_beyond_the_popular_businesses_are_not_joined_to_offers(spark, configure):
+    # Each of 1,000 users rates 20 of 2,000 obscure businesses, and one of the two favourites -1 and -2.
+    configure(BROADCAST_ROWS.key, 5_000)
+    business = "IF(id < 1000, -1 - id % 2, id DIV 10) AS business_id"
+    matrix = store(spark.range(21_000, numPartitions=1).selectExpr("id % 1000 AS user_id", business))
+    users = store(spark.range(1, 1_001).toDF("user_id"))
+    with shuffled_rows(spark) as shuffles:
+        best = recommending.recommend_popular(matrix, users, k=2).collect()
+    lists = ([(user, 1, user % 2 - 2, 500), (user, 2, 100 + (user < 10), 10)] for user in range(1, 1_000))
+    assert_rows(best, [row for listed in lists for row in listed])
+    assert max(shuffles) < matrix.rows / 5
+
+
+def test_recommenders_of_a_large_matrix_are_judged_as_numbers(spark, tmp_path, configure, watch):
+    schema = "user_id string, business_id string, stars double"
+    rows = [(f"u{u}", f"b{b}", float(1 + (u * b + u // 3) % 5)) for u in range(14) for b in range(12)]
+    known, later = [row for place, row in enumerate(rows) if place % 5], rows[::5]
+    later += [("u1", "new", 5.0), ("u1", "new", 4.0), ("u1", "newer", 5.0), ("new", "b1", 5.0), ("u1", None, 5.0)]
+
+    def judged(folder):
+        tables = (spark.createDataFrame(table, schema) for table in (known, later))
+        report = judge_recommenders(*tables, 2, f"{tmp_path}/{folder}").rows.collect()
+        return report, spark.read.parquet(f"{tmp_path}/{folder}/lists").collect()
+
+    expected = judged("small")
+    configure(BROADCAST_ROWS.key, len(known) - 1)
+    calls = watch(recommending, "recommend_from_neighbours")
+    for found, wanted in zip(judged("large"), expected):
+        assert_rows(found, wanted)
+    assert all(row.hits for row in expected[0])
+    assert "string" not in dict(calls[0][0].df.dtypes).values()
