@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named, ordered_pair
 from affinity.functions.hashing import affine_hashes, salted_hashes
-from affinity.kernels.cells import signature_matches
+from affinity.kernels.cells import bucket_matches, signature_matches
 from affinity.operators.dictionary import encode_ids, id_dictionary
 from affinity.operators.relational import filter_groups
 from affinity.operators.sets import side
@@ -101,35 +101,43 @@ class Signatures:
         """The bands whose bucket holds more than one set, with that ``bucket_size``."""
         return filter_groups(self.bands(rows).df, _bucket(rows), 2, "bucket_size")
 
-    def candidates(self, rows: int = 2) -> DataFrame:
+    def candidates(self, rows: int = 2, labels: Table | None = None) -> DataFrame:
         """The pairs that share a bucket, lower id first, with their ``shared_bands`` and ``signature_agreement``.
 
         Signatures travel to their shared buckets, and a pair is measured and reported in the first that it shares, so
         no pair is ever shuffled. Buckets with the same lowest member have much the same members, and form one cell
         that gets each signature once. A crowded bucket is cut into slices, and each two slices meet in a cell.
+
+        ``labels`` gives each ``serial`` the ``id`` to report. The same pairs then come without their agreement, and in
+        place of a signature only the numbers of a set's shared buckets travel.
         """
         bands, bucket, spark = self.bands(rows, "serial").df, ", ".join(_bucket(rows)), self.table.spark
-        # Buckets with the same hash merely share a cell, where the bands themselves are compared.
-        hashed = bands.selectExpr("serial", "band", f"hash({bucket}) AS bucket")
-        together = "OVER (PARTITION BY bucket, band)"
-        sized = hashed.selectExpr("serial", "band", f"count(*) {together} AS size", f"min(serial) {together} AS anchor")
+        if labels is None:
+            # Buckets with the same hash merely share a cell, where the bands themselves are compared.
+            bands, bucket = bands.selectExpr("serial", "band", f"hash({bucket}) AS bucket"), "bucket, band"
+        together = f"OVER (PARTITION BY {bucket})"
+        sized = bands.selectExpr("serial", "band", f"count(*) {together} AS size", f"min(serial) {together} AS anchor")
         slices = f"ceil(size / {math.isqrt(SLICE_PAIRS.of(spark))})"
         shared = store(sized.where("size > 1"), load=f"coalesce(sum(size / 2 + {_PAIRS_PER_ROW} * {slices}), 0)")
         seat = named(cell="struct(anchor, least(own, other), greatest(own, other))", waits="own <= other")
-        met = (
+        seats = (
             shared.df.repartition("serial")
             .selectExpr("*", f"pmod(xxhash64(serial), {slices}) AS own", f"explode(sequence(0, {slices} - 1)) AS other")
             .groupBy("serial", *seat, *named(home="own = other"))
             .agg(*named(bands="collect_list(band)"))
-            .join(self.numbered.joinable, "serial")
-            .drop("serial")
-            .repartition(task_count(spark, shared.stats["load"], *_PAIRS_PER_TASK), "cell")
-            .sortWithinPartitions("cell.anchor", "cell", F.desc("waits"))
         )
+        if labels is None:
+            met = seats.join(self.numbered.joinable, "serial").drop("serial")
+            compare = partial(signature_matches, band_length=rows)
+        else:
+            met = _with_buckets(seats).join(labels.joinable, "serial")
+            compare = partial(bucket_matches, band_count=self.length // rows)
+        met = met.repartition(task_count(spark, shared.stats["load"], *_PAIRS_PER_TASK), "cell")
+        met = met.sortWithinPartitions("cell.anchor", "cell", F.desc("waits"))
         measures = ("shared_bands", "signature_agreement")
         schema = met.selectExpr("id", "id", "0L", "0D").toDF("id_1", "id_2", *measures).schema.toNullable()
-        found = met.mapInArrow(partial(signature_matches, band_length=rows), schema)
-        return found.selectExpr(*ordered_pair("id_1", "id_2"), *measures)
+        found = met.mapInArrow(compare, schema).selectExpr(*ordered_pair("id_1", "id_2"), *measures)
+        return found if labels is None else found.drop("signature_agreement")
 
     def agreement(self, pairs: DataFrame) -> DataFrame:
         """Give any pairs their ``signature_agreement``, the share of equal values, which estimates similarity."""
@@ -139,6 +147,13 @@ class Signatures:
         return measured.drop("signature_1", "signature_2")
 
 
+def _with_buckets(seats: DataFrame) -> DataFrame:
+    """Give each seat all ``busy_bands`` in which its set is not alone, and their ``buckets``, named by their anchors."""
+    homes = "collect_list(IF(home, struct(bands, array_repeat(cell.anchor, size(bands)) AS anchors), NULL))"
+    listed = seats.selectExpr("*", f"{homes} OVER (PARTITION BY serial) AS homes")
+    return listed.selectExpr("* EXCEPT (homes)", "flatten(homes.bands) busy_bands", "flatten(homes.anchors) buckets")
+
+
 def _bucket(rows: int) -> list[str]:
     """The columns that name a bucket. The most selective come first, which speeds up sorting by them."""
     return [*(f"value_{place + 1}" for place in range(rows)), "band"]

@@ -4,7 +4,7 @@ Sets are the ``(id, member)`` rows of ``sets.sets_of``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from affinity.functions.expressions import named, ordered_pair
 from affinity.functions.weights import JACCARD
 from affinity.operators.components import arcs, connected_components
+from affinity.operators.dictionary import NumberedSets
 from affinity.operators.minhash import Signatures, minhash
 from affinity.operators.relational import lookup_or_default
 from affinity.operators.setjoins import OUTLINE, jaccard_join, may_be_similar
@@ -112,8 +113,9 @@ def banding_quality(
     """For each band length, how precisely and completely its candidates cover the truly similar pairs.
 
     Only distinct sets are joined. A pair of them counts for all their copies, and copies always find each other.
+    No id is reported, so many sets are compared as numbers. Salted hashes need the members as they are.
     """
-    copies = Copies.of(sets)
+    copies = Copies.of(NumberedSets.of(sets, ("id", "member") if family == "affine" else ("id",)).sets)
     equal_pairs = copies.groups.stats["pairs"]
     counts = copies.groups.select("original AS id", "copies")
 
@@ -124,11 +126,11 @@ def banding_quality(
         return store(weighted, pairs="coalesce(sum(found), 0)")
 
     similar, signatures = concurrently(sets.spark, exact, lambda: Signatures.of(copies.originals, num_hashes, family))
-    signatures = replace(signatures, numbered=copies.counted(signatures.numbered))
+    labels = copies.counted(signatures.numbered.select("id", "serial"))
 
     def tally(rows: int) -> DataFrame:
         return (
-            signatures.candidates(rows)
+            signatures.candidates(rows, labels)
             .selectExpr("id_1.id AS id_1", "id_2.id AS id_2", "id_1.copies * id_2.copies AS pairs")
             .join(similar.joinable, ["id_1", "id_2"], "left")
             .selectExpr(

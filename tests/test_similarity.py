@@ -108,3 +108,16 @@ def test_signatures_are_made_without_shuffling_them(spark):
     with shuffled_rows(spark) as shuffles:
         Signatures.of(sets, num_hashes=4)
     assert sum(shuffles) == sets.rows
+
+
+def test_labelled_candidates_are_the_same_pairs(sets, any_scale, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    signatures = Signatures.of(sets, family="affine")
+    expected = [(a, b, equal) for a in SETS for b in SETS if a < b and (equal := equal_bands(a, b, 3))]
+    assert_rows(signatures.candidates(3, labels=signatures.numbered.select("id", "serial")), expected)
+
+
+def test_banding_quality_sends_no_signature_to_a_bucket(sets, watch):
+    compared = watch(type(sets.df), "mapInArrow")
+    similarity.banding_quality(sets, [2], num_hashes=8)
+    assert compared and all("signature" not in rows.columns for rows, *_ in compared)
