@@ -12,7 +12,7 @@ from affinity.functions.expressions import named, ordered_pair
 from affinity.kernels.subgraph import pieces_in_task
 from affinity.plans.limits import CONTRACTED_EDGES
 from affinity.plans.skew import balanced_join, balanced_lookups
-from affinity.plans.stored import Table, store
+from affinity.plans.stored import Table, repeated_joins, store
 from affinity.plans.workspace import tidy
 
 
@@ -28,6 +28,7 @@ def at_both_ends(edges: DataFrame, values: Table, src_name: str, dst_name: str)
 
 
 @tidy
+@repeated_joins()
 def connected_components(edges: Table, vertices: DataFrame | None = None) -> Table:
     """``(vertex, degree, component, component_size, component_edges)``; a component is named by its smallest id.
 
@@ -46,6 +47,7 @@ def connected_components(edges: Table, vertices: DataFrame | None = None) -> Tab
         edges = edges.like(contracted) if edges.rows <= limit else store(contracted)
 
     labels = edges.like(label_within_partitions(edges.df.coalesce(1)), times=2)
+    labels = labels.derive(labels.df)
     for leaders in reversed(steps):
         followed = balanced_join(leaders.df, labels.select("vertex AS leader", "label"), ["leader"], "left")
         labels = leaders.derive(followed.selectExpr("vertex", "degree", "coalesce(label, leader) AS label"))

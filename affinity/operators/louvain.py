@@ -23,11 +23,12 @@ from affinity.operators.components import arcs, at_both_ends
 from affinity.operators.dictionary import id_dictionary
 from affinity.plans.limits import CONTRACTED_EDGES
 from affinity.plans.skew import balanced_join
-from affinity.plans.stored import Table, store
+from affinity.plans.stored import Table, repeated_joins, store
 from affinity.plans.workspace import tidy
 
 
 @tidy
+@repeated_joins()
 def louvain(edges: Table) -> Table:
     """``(vertex, community)``, a community being named by its smallest id."""
     placed = id_dictionary(arcs(edges.df), "src").select("id AS vertex", "idx AS community")
@@ -37,7 +38,8 @@ def louvain(edges: Table) -> Table:
     for depth in count():
         if depth and level.rows <= CONTRACTED_EDGES.of(edges.spark):
             finish = partial(merge_in_task, first_depth=depth)
-            placed = _follow(placed, level.like(level.df.coalesce(1).mapInArrow(finish, "node long, community long")))
+            merged = level.derive(level.df.coalesce(1).mapInArrow(finish, "node long, community long"))
+            placed = _follow(placed, merged)
             break
         nodes = _divide(level, total, depth)
         if nodes is None:
@@ -49,18 +51,18 @@ def louvain(edges: Table) -> Table:
 
 
 class _TableDivision:
-    """A ``merging.Division`` of the ``(node, degree, community)`` rows of a level."""
+    """A ``merging.Division`` of the ``(node, degree, community)`` rows of a level whose arcs know their ``src_degree``."""
 
     def __init__(self, level: Table, total: int, nodes: Table):
         self._level, self._total = level, total
         volumes = nodes.aggregate("community", volume="sum(degree)")
         seats = nodes.derive(balanced_join(nodes.df, volumes, ["community"]))
-        offers = at_both_ends(level.df, seats.select("node", "struct(degree, community, volume)"), "mover", "host")
+        offers = balanced_join(level.df, seats.select("node AS dst", "community", "volume"), ["dst"])
         ties = "IF(src = dst, 0, weight)"
         worth = f"double(sum(ties)) * {total} - double(degree) * (volume - IF(bool_or(own), degree, 0))"
         choices = (
             seats.df.selectExpr("node", "degree", "community", "volume", "0L AS weight", "0L AS ties", "true AS own")
-            .union(offers.selectExpr("src", "mover.degree", "host.community", "host.volume", "weight", ties, "false"))
+            .union(offers.selectExpr("src", "src_degree", "community", "volume", "weight", ties, "false"))
             .groupBy("node", "degree", F.col("community").alias("option"), "volume")
             .agg(*named(weight="sum(weight)", own="bool_or(own)", worth=worth))
             .groupBy("node", "degree")
@@ -86,7 +88,8 @@ class _TableDivision:
 def _divide(level: Table, total: int, depth: int) -> Table | None:
     """``(node, community)`` for a level, or ``None`` if its nodes are best left alone."""
     alone = level.aggregate("src", degree="sum(weight)").select("src AS node", "degree", "src AS community")
-    division = _TableDivision(level, total, alone)
+    with_degrees = store(balanced_join(level.df, alone.select("node AS src", "degree AS src_degree"), ["src"]))
+    division = _TableDivision(with_degrees, total, alone)
     return None if division.keenest is None else climb(division, depth).nodes.select("node", "community")
 
 

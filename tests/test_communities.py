@@ -5,8 +5,10 @@ from functools import partial
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.operators import communities
+from affinity.operators.components import connected_components
 from affinity.operators.graph import Graph
 from affinity.operators.louvain import louvain
 from affinity.plans import limits
@@ -136,3 +138,14 @@ def test_the_giant_component_is_divided_well(spark, data_root):
     score = naive.modularity([e for e in edges if e[0] in giant], {row.business_id: row.community_id for row in rows})
     assert rows[0].modularity == pytest.approx(float(score))
     assert score > 0.8
+
+
+def test_loops_do_not_broadcast_tables_near_the_limit(spark, configure, watch):
+    configure(limits.BROADCAST_ROWS.key, 30)
+    cliques = [edge for start in (0, 4, 8) for edge in combinations(range(start, start + 4), 2)]
+    edges = store(spark.createDataFrame([*cliques, (3, 4), (7, 8)], "src int, dst int"))
+    broadcasts = watch(F, "broadcast")
+    assert_rows(connected_components(edges).df.select("vertex", "component"), [(vertex, 0) for vertex in range(12)])
+    assert_rows(louvain(edges).df, [(vertex, vertex // 4 * 4) for vertex in range(12)])
+    assert not broadcasts
+    assert edges.is_small
