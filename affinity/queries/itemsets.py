@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from affinity.operators import baskets, itemsets
 from affinity.operators.cooccurrence import cooccurrence_pairs
+from affinity.operators.dictionary import NumberedSets
 from affinity.operators.relational import distinct_interactions, filter_groups
 from affinity.operators.reviews import in_each_state
 from affinity.plans.skew import balanced_join
@@ -91,7 +92,9 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of businesses that are not part of a larger one, a short summary of them all."""
-    return itemsets.maximal_itemsets(itemsets.frequent_itemsets(inputs.visitors(spark, data_dir), inputs.SUPPORT))
+    numbered = NumberedSets.of(inputs.visitors(spark, data_dir))
+    maximal = itemsets.maximal_itemsets(itemsets.frequent_itemsets(numbered.sets, inputs.SUPPORT))
+    return numbered.decode(maximal, itemset="id")
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from affinity.operators import baskets, itemsets
 from affinity.plans import limits
 from affinity.queries.inputs_sql import VISITS
-from affinity.queries.itemsets import approx_frequent_itemsets
+from affinity.queries.itemsets import approx_frequent_itemsets, maximal_itemsets
 from affinity.queries.itemsets_sql import frequent_in
 from tests import naive
 from tests.comparison import assert_rows, duckdb_over
@@ -134,3 +134,14 @@ def test_trends_of_large_inputs_are_counted_as_numbers(items, configure, watch):
     supports = naive.itemsets(BASKETS.values(), 4)
     assert_rows(trends, [(itemset, 2020, count, count / len(BASKETS), None) for itemset, count in supports.items()])
     assert joins[0][0].dtypes == [("itemset", "array<bigint>")]
+
+
+def test_maximal_itemsets_of_large_inputs_are_chosen_as_numbers(spark, tmp_path, configure, watch):
+    visits = [(f"{basket} {n}", item) for basket in ("cab", "dc", "e") for item in basket for n in range(6)]
+    visits += [("x", "f"), ("x", None), visits[0]]
+    table = spark.createDataFrame(visits, "user_id string, business_id string")
+    table.write.parquet(f"{tmp_path}/interactions.parquet")
+    configure(limits.BROADCAST_ROWS.key, 30)
+    condensed = watch(itemsets, "maximal_itemsets")
+    assert_rows(maximal_itemsets(spark, str(tmp_path)), [(list(items), len(items), 6) for items in ("abc", "cd", "e")])
+    assert ("itemset", "array<bigint>") in condensed[0][0].dtypes
