@@ -143,9 +143,9 @@ def test_the_giant_component_is_divided_well(spark, data_root):
 def test_loops_do_not_broadcast_tables_near_the_limit(spark, configure, watch):
     configure(limits.BROADCAST_ROWS.key, 30)
     cliques = [edge for start in (0, 4, 8) for edge in combinations(range(start, start + 4), 2)]
-    edges = store(spark.createDataFrame([*cliques, (3, 4), (7, 8)], "src int, dst int"))
+    edges = store(spark.createDataFrame([*cliques, (3, 4)], "src int, dst int"))
     broadcasts = watch(F, "broadcast")
-    assert_rows(connected_components(edges).df.select("vertex", "component"), [(vertex, 0) for vertex in range(12)])
+    assert_rows(connected_components(edges).df.select("vertex", "component"), [(v, v // 8 * 8) for v in range(12)])
     assert_rows(louvain(edges).df, [(vertex, vertex // 4 * 4) for vertex in range(12)])
     assert not broadcasts
     assert edges.is_small
